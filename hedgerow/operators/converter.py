@@ -60,7 +60,7 @@ def quality(answered: DataFrame) -> DataFrame:
     """Per ``list_id``: how many lines converted, and the first reason why each of the others did not."""
     outcomes = {
         "blank": "coalesce(cleaned, '') = ''",
-        "malformed": "NOT well_formed",
+        "malformed": "cleaned != '' AND NOT well_formed",
         "excluded": "well_formed AND excluded",
         "no_area": "postcode_key IS NOT NULL AND area_id IS NULL",
         "converted": "area_id IS NOT NULL",

@@ -17,7 +17,7 @@ PARTNER_SHARE = 0.05
 
 
 def _seats_to_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Geography.of_pairs(spark, data_dir, (OLD_SEATS, DISTRICTS), (NEW_SEATS, DISTRICTS)).combined()
+    return Geography.of(spark, data_dir, (OLD_SEATS, DISTRICTS), (NEW_SEATS, DISTRICTS)).combined()
 
 
 def split_distribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,33 +43,33 @@ def partners_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each crosswalk into a plain lookup: the one area that holds most of each left area."""
-    return crosswalks.best_fit(Geography.of_pairs(spark, data_dir, *PAIRS).combined())
+    return crosswalks.best_fit(Geography.of(spark, data_dir, *PAIRS).combined())
 
 
 def crosswalk_share_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each area's land and people the crosswalks keep, and whom the sliver cut loses."""
-    geography = Geography.of_pairs(spark, data_dir, *PAIRS)
+    geography = Geography.of(spark, data_dir, *PAIRS)
     return crosswalks.audit_shares(*geography.by_area_and_population(), geography.layers.areas, PAIRS)
 
 
 def seat_predecessors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each new seat's main predecessor and measure how much the seat has changed."""
     pairs = (NEW_SEATS, OLD_SEATS), (OLD_SEATS, NEW_SEATS)
-    overlap = scratch.checkpoint(Geography.of_pairs(spark, data_dir, *pairs).by_population(), "overlap")
+    overlap = scratch.checkpoint(Geography.of(spark, data_dir, *pairs).by_population(), "overlap")
     return named_after(crosswalks.predecessors(overlap, NEW_SEATS, OLD_SEATS), left_code=NEW_SEATS)
 
 
 def chain_crosswalks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from old seats through new seats to districts, and compare that with the direct crosswalk."""
     pairs = (OLD_SEATS, NEW_SEATS), (NEW_SEATS, DISTRICTS), (OLD_SEATS, DISTRICTS)
-    overlap = scratch.checkpoint(Geography.of_pairs(spark, data_dir, *pairs).by_population(), "overlap")
+    overlap = scratch.checkpoint(Geography.of(spark, data_dir, *pairs).by_population(), "overlap")
     chained = crosswalks.chain(overlap, OLD_SEATS, NEW_SEATS, DISTRICTS)
     return named_after(chained, left_code=OLD_SEATS, right_code=DISTRICTS)
 
 
 def common_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group old and new seats into the smallest blocks that cover nearly the same people."""
-    geography = Geography.of_pairs(spark, data_dir, (OLD_SEATS, NEW_SEATS))
+    geography = Geography.of(spark, data_dir, (OLD_SEATS, NEW_SEATS))
     linked = geography.by_population().where(F.col("percentage_overlap_pop") > PARTNER_SHARE)
     blocks = graph.connected_groups(
         geography.layers.only(OLD_SEATS, NEW_SEATS).areas.select("area_code", "layer"),

@@ -37,29 +37,34 @@ def named_after(frame: DataFrame, *layers: str, **columns: str) -> DataFrame:
 
 
 class Geography:
-    """Some layers of a data folder, with the postcodes and people in them.
+    """The layers of a data folder, with the postcodes and people in them.
 
-    Boundaries are prepared once, when a step first needs them. The small areas and the data zones,
-    which stand in for Northern Ireland's postcodes, always take part.
+    A postcode in overlapping areas has several lookup rows and is weighted once for each, so
+    population figures depend on every layer in ``names``, not only on those of the ``pairs``.
+    Boundaries are prepared once, when a step first needs them.
     """
 
     def __init__(
-        self, inputs: Inputs, names: Sequence[str] = (), pairs: Sequence[Pair] = (), layers: Layers | None = None
+        self,
+        inputs: Inputs,
+        pairs: Sequence[Pair] = (),
+        names: Sequence[str] = LOOKUP_LAYERS,
+        layers: Layers | None = None,
     ):
         self.inputs = inputs
         self.pairs = list(dict.fromkeys(map(tuple, pairs)))
-        self.names = list(dict.fromkeys([SMALL_AREAS, *names, *(name for pair in pairs for name in pair)]))
+        self.names = list(dict.fromkeys([*names, *(name for pair in pairs for name in pair)]))
         self.layers = (layers or inputs.layers()).only(DATA_ZONES, *self.names)
         self._ground = once(lambda: Ground.of(self.layers))
         self._mask = once(lambda: Mask.of(self.layers.only(*(right for _, right in self.pairs))))
 
     @classmethod
-    def of_pairs(cls, spark: SparkSession, data_dir: str, *pairs: Pair) -> Geography:
-        return cls(Inputs(spark, data_dir), pairs=pairs)
+    def of(cls, spark: SparkSession, data_dir: str, *pairs: Pair) -> Geography:
+        return cls(Inputs(spark, data_dir), pairs)
 
     @classmethod
     def of_layers(cls, spark: SparkSession, data_dir: str, *names: str) -> Geography:
-        return cls(Inputs(spark, data_dir), names)
+        return cls(Inputs(spark, data_dir), names=names)
 
     @property
     def ground(self) -> Ground:

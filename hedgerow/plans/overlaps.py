@@ -44,7 +44,7 @@ def area_overlap(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
     """Measure what share of each area's land lies in each area of another layer."""
-    geography = Geography.of_pairs(spark, data_dir, *pairs)
+    geography = Geography.of(spark, data_dir, *pairs)
     return _save_per_pair(geography.by_area(), geography.pairs, "area", out_dir)
 
 
@@ -52,7 +52,7 @@ def population_overlap(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
     """Measure what share of each area's people lives in each area of another layer."""
-    geography = Geography.of_pairs(spark, data_dir, *pairs)
+    geography = Geography.of(spark, data_dir, *pairs)
     return _save_per_pair(geography.by_population(), geography.pairs, "pop", out_dir)
 
 
@@ -82,7 +82,7 @@ def build_crosswalks(
 
 def stored_crosswalks(spark: SparkSession, data_dir: str, folder: str, pairs: Sequence[Pair]) -> dict[Pair, DataFrame]:
     """``build_crosswalks`` for the stored layers of a data folder."""
-    geography = Geography.of_pairs(spark, data_dir, *pairs)
+    geography = Geography.of(spark, data_dir, *pairs)
     return build_crosswalks(geography, Stages.over(spark, folder, map(geography.inputs.path, CROSSWALK_INPUTS)))
 
 

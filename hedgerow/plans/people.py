@@ -27,7 +27,7 @@ POPULATION_FEATURES = (
 
 def postcode_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the people per postcode of each small area, the weight behind every population figure."""
-    geography = Geography.of_layers(spark, data_dir)
+    geography = Geography.of_layers(spark, data_dir, SMALL_AREAS)
     weights = population.postcode_weights(geography.lookup(), geography.inputs.population(), SMALL_AREAS)
     return named_after(weights, SMALL_AREAS)
 
@@ -35,24 +35,24 @@ def postcode_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the population of every district, old seat and new seat."""
     layers = DISTRICTS, OLD_SEATS, NEW_SEATS
-    return population.per_area(Geography.of_layers(spark, data_dir, *layers).weighted_rows(), SMALL_AREAS, layers)
+    return population.per_area(Geography.of(spark, data_dir).weighted_rows(), SMALL_AREAS, layers)
 
 
 def population_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each new seat's people live on average, which its centroid does not show."""
-    rows = Geography.of_layers(spark, data_dir, NEW_SEATS).weighted_rows(*POSITION)
+    rows = Geography.of(spark, data_dir).weighted_rows(*POSITION)
     return named_after(population.centres(rows, NEW_SEATS), NEW_SEATS)
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of people per postcode in each district, to show where few points carry the figures."""
-    rows = Geography.of_layers(spark, data_dir, DISTRICTS).weighted_rows()
+    rows = Geography.of(spark, data_dir).weighted_rows()
     return named_after(population.weight_quantiles(rows, DISTRICTS, [50, 90, 99]), DISTRICTS)
 
 
 def population_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace where people are lost or added between the population table and the new seats."""
-    geography = Geography.of_layers(spark, data_dir, NEW_SEATS)
+    geography = Geography.of(spark, data_dir)
     with_ground = geography.ground.pieces_of(SMALL_AREAS).selectExpr("area_code", "true AS has_ground").distinct()
     areas = geography.layers.only(SMALL_AREAS).areas.select("area_code").join(with_ground, "area_code", "left")
     traced = population.reconcile(geography.people(), geography.inputs.population(), areas, SMALL_AREAS, NEW_SEATS)
@@ -60,7 +60,7 @@ def population_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _statistics_and_overlap(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFrame, DataFrame]:
-    geography = Geography.of_pairs(spark, data_dir, *((layer, NEW_SEATS) for layer in SOURCE_LAYERS))
+    geography = Geography.of(spark, data_dir, *((layer, NEW_SEATS) for layer in SOURCE_LAYERS))
     chosen = (F.col("metric_kind") == kind) & F.col("layer").isin(*SOURCE_LAYERS)
     statistics = geography.inputs.table("area_statistics").where(chosen)
     return statistics.select("layer", "area_code", *SERIES, "amount").distinct(), geography.by_population()
@@ -81,7 +81,7 @@ def apportion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def areal_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each new seat's population from land shares alone, beside the estimate from postcodes."""
-    geography = Geography.of_pairs(spark, data_dir, (SMALL_AREAS, NEW_SEATS))
+    geography = Geography.of(spark, data_dir, (SMALL_AREAS, NEW_SEATS))
     seats = geography.layers.only(NEW_SEATS).areas
     compared = apportion.compare_estimates(*geography.by_area_and_population(), geography.inputs.population(), seats)
     return named_after(compared, right_code=NEW_SEATS)
@@ -91,7 +91,7 @@ def balance_crosswalk(
     spark: SparkSession, data_dir: str, metric: str = "households", year: int = 2023, passes: int = 30
 ) -> DataFrame:
     """Estimate a count for each old seat and district pair by fitting the crosswalk to both layers' totals."""
-    geography = Geography.of_pairs(spark, data_dir, (OLD_SEATS, DISTRICTS))
+    geography = Geography.of(spark, data_dir, (OLD_SEATS, DISTRICTS))
     seed = geography.by_population().selectExpr("left_code", "right_code", "overlap_pop AS seed")
     totals = (geography.inputs.statistic(layer, metric, year) for layer in (OLD_SEATS, DISTRICTS))
     fitted = apportion.fit_to_totals(seed, *totals, passes).withColumnsRenamed({"seed": "seed_pop", "fitted": metric})

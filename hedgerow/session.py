@@ -33,10 +33,16 @@ _lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("hedgerow").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
+) -> SparkSession:
+    """A session with the recommended settings; results are the same in any other.
+
+    ``memory`` sizes the JVM that this call starts, which in a local session does all the work.
+    """
+    chosen = {"spark.master": master, "spark.driver.memory": memory}
+    given = {name: value for name, value in chosen.items() if value}
+    return SparkSession.builder.appName("hedgerow").config(map={**SETTINGS, **given, **(settings or {})}).getOrCreate()
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -177,6 +177,6 @@ def follow_population_changes(feed: DataFrame, geography: Geography, folder: str
 def stream_population_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the old-to-new-seat population crosswalk current while postcodes are added, moved and ended."""
     folder, pair = f"{scratch.output_folder(spark, out_dir)}/current_overlap", (OLD_SEATS, NEW_SEATS)
-    geography = Geography.of_pairs(spark, data_dir, pair)
+    geography = Geography.of(spark, data_dir, pair)
     stacked = follow_population_changes(_replay(geography.inputs, "postcode_changes", folder), geography, folder)
     return named_after(unstack(stacked, pair), *pair)
