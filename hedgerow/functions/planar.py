@@ -1,8 +1,6 @@
-"""Closed-form geometry of trapezoid and segment rows, as Spark SQL expressions.
+"""Points and segments as Spark SQL expressions.
 
-A trapezoid row has vertical sides at ``min_x`` and ``max_x``, a floor from ``floor0`` to ``floor1``
-and a roof from ``roof0`` to ``roof1``. A segment row runs from ``x0, y0`` to ``x1, y1``. Arguments
-are the aliases of such rows, or the SQL names of coordinates.
+A segment is the alias of a row that runs from ``x0, y0`` to ``x1, y1``; x and y are SQL names.
 """
 
 from __future__ import annotations
@@ -10,118 +8,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hedgerow.kernels.shapes import TOLERANCE
 
-_EPS = f"{TOLERANCE}D"
-
-
-def _height(piece: str, line: str, x: str) -> str:
-    """The y of a floor or roof at x. The lower bound spares rows without width a division by zero."""
-    along = f"({x} - {piece}.min_x) / greatest({piece}.max_x - {piece}.min_x, 1e-300D)"
-    return f"({piece}.{line}0 + ({piece}.{line}1 - {piece}.{line}0) * {along})"
-
-
-def _gaps(a: str, a_line: str, b: str, b_line: str) -> list[str]:
-    """How far a line of one trapezoid is above a line of another, at both ends of their common x range."""
-    ends = f"greatest({a}.min_x, {b}.min_x)", f"least({a}.max_x, {b}.max_x)"
-    return [f"({_height(a, a_line, x)} - {_height(b, b_line, x)})" for x in ends]
-
-
-def holds(piece: str, x: str, y: str) -> Column:
-    """Whether a point is inside an area through this trapezoid; true for at most one per area."""
-    return F.expr(f"""
-        {x} >= {piece}.min_x AND {x} <= {piece}.max_x
-        AND ({x} > {piece}.min_x OR {piece}.owns_west) AND ({x} < {piece}.max_x OR {piece}.owns_east)
-        AND {y} - {_height(piece, "floor", x)} > {_EPS} AND {_height(piece, "roof", x)} - {y} > {_EPS}
-    """)
-
-
-def touch(a: str, b: str) -> Column:
-    """Whether two trapezoids with a common x range meet: neither lies wholly above the other."""
-    clearances = (", ".join(_gaps(upper, "floor", lower, "roof")) for upper, lower in ((a, b), (b, a)))
-    return F.expr(" AND ".join(f"least({clearance}) <= {_EPS}" for clearance in clearances))
-
-
-def shared_area(a: str, b: str) -> Column:
-    """The area in both of two trapezoids with a common x range.
-
-    Two intervals share half of ``|roof a - floor b| + |roof b - floor a| - |roof a - roof b| -
-    |floor a - floor b|``, and the mean of each term over the range has a closed form.
-    """
-
-    def mean_distance(a_line: str, b_line: str) -> str:
-        west, east = _gaps(a, a_line, b, b_line)
-        both = f"(abs({west}) + abs({east}))"
-        return f"({both} * 0.5D + least({west} * {east}, 0D) / greatest({both}, 1e-300D))"
-
-    apart = f"{mean_distance('roof', 'floor')} + {mean_distance('floor', 'roof')}"
-    alike = f"{mean_distance('roof', 'roof')} + {mean_distance('floor', 'floor')}"
-    return F.expr(f"(least({a}.max_x, {b}.max_x) - greatest({a}.min_x, {b}.min_x)) * (({apart}) - ({alike})) * 0.5D")
-
-
-def area_and_moments() -> tuple[Column, Column, Column]:
-    """A trapezoid's area, and that area times the x and the y of its centroid."""
-    width, west, east = "(max_x - min_x)", "(roof0 - floor0)", "(roof1 - floor1)"
-
-    def moment(at_west: str, at_east: str) -> Column:
-        return F.expr(f"{width} * ({at_west} * (2 * {west} + {east}) + {at_east} * ({west} + 2 * {east})) / 6")
-
-    area = F.expr(f"{width} * ({west} + {east}) / 2")
-    return area, moment("min_x", "max_x"), moment("(floor0 + roof0) / 2", "(floor1 + roof1) / 2")
-
-
-def _fraction_along(x: str, y: str, x0: str, y0: str, x1: str, y1: str) -> str:
-    dx, dy = f"({x1} - {x0})", f"({y1} - {y0})"
-    projected = f"(({x} - {x0}) * {dx} + ({y} - {y0}) * {dy}) / greatest({dx} * {dx} + {dy} * {dy}, 1e-300D)"
+def _fraction_along(s: str, x: str, y: str) -> str:
+    dx, dy = f"({s}.x1 - {s}.x0)", f"({s}.y1 - {s}.y0)"
+    projected = f"(({x} - {s}.x0) * {dx} + ({y} - {s}.y0) * {dy}) / greatest({dx} * {dx} + {dy} * {dy}, 1e-300D)"
     return f"least(1D, greatest(0D, {projected}))"
 
 
-def _squared_distance(x: str, y: str, x0: str, y0: str, x1: str, y1: str) -> str:
-    along = _fraction_along(x, y, x0, y0, x1, y1)
-    east, north = f"({x} - {x0} - {along} * ({x1} - {x0}))", f"({y} - {y0} - {along} * ({y1} - {y0}))"
-    return f"({east} * {east} + {north} * {north})"
-
-
-def _ends(segment: str) -> list[str]:
-    return [f"{segment}.{name}" for name in ("x0", "y0", "x1", "y1")]
-
-
 def fraction_along(segment: str, x: str, y: str) -> Column:
     """Where on a segment, from 0 to 1, it comes nearest to a point."""
-    return F.expr(_fraction_along(x, y, *_ends(segment)))
-
+    return F.expr(_fraction_along(segment, x, y))
 
-def distance_to_segment(segment: str, x: str, y: str) -> Column:
-    """The shortest distance from a point to a segment."""
-    return F.expr(f"sqrt({_squared_distance(x, y, *_ends(segment))})")
-
-
-def distance_to_trapezoid(piece: str, x: str, y: str) -> Column:
-    """The shortest distance from a point to a trapezoid, 0 within it."""
-    ring = [("min_x", "floor0"), ("max_x", "floor1"), ("max_x", "roof1"), ("min_x", "roof0")]
-    corners = [[f"{piece}.{name}" for name in corner] for corner in ring]
-    sides = ", ".join(_squared_distance(x, y, *corners[side - 1], *corners[side]) for side in range(4))
-    return F.expr(f"""
-        IF({x} >= {piece}.min_x AND {x} <= {piece}.max_x
-           AND {y} >= {_height(piece, "floor", x)} AND {y} <= {_height(piece, "roof", x)}, 0D, sqrt(least({sides})))
-    """)
 
+def nearest_point(segment: str, x: str, y: str) -> tuple[Column, Column]:
+    """The x and y at which a segment comes nearest to a point."""
+    along = _fraction_along(segment, x, y)
+    return tuple(F.expr(f"{segment}.{c}0 + {along} * ({segment}.{c}1 - {segment}.{c}0)") for c in "xy")
 
-def shared_length(a: str, b: str) -> Column:
-    """The length that two segments have in common, null unless it is positive."""
 
-    def squared_length(segment: str) -> str:
-        x0, y0, x1, y1 = _ends(segment)
-        return f"(({x1} - {x0}) * ({x1} - {x0}) + ({y1} - {y0}) * ({y1} - {y0}))"
-
-    def measured_on(base: str, other: str) -> str:
-        x0, y0, x1, y1 = _ends(base)
-        length = f"sqrt({squared_length(base)})"
-        ends = _ends(other)[:2], _ends(other)[2:]
-        sideways = [f"abs(({x1} - {x0}) * ({y} - {y0}) - ({y1} - {y0}) * ({x} - {x0}))" for x, y in ends]
-        start, end = (_fraction_along(x, y, x0, y0, x1, y1) for x, y in ends)
-        common = f"abs({end} - {start}) * {length}"
-        return f"IF(greatest({', '.join(sideways)}) <= {_EPS} * {length} AND {common} > {_EPS}, {common}, NULL)"
-
-    # The longer segment has the better known direction.
-    return F.expr(f"IF({squared_length(a)} >= {squared_length(b)}, {measured_on(a, b)}, {measured_on(b, a)})")
+def distance_to_segment(segment: str, x: str, y: str) -> Column:
+    """The shortest distance from a point to a segment."""
+    east, north = (foot - F.col(name) for foot, name in zip(nearest_point(segment, x, y), (x, y)))
+    return F.sqrt(east * east + north * north)

@@ -1,11 +1,15 @@
 """Index arithmetic for ragged arrays."""
 
+from itertools import pairwise
+
 import numpy as np
 
 
 def offsets(sizes) -> np.ndarray:
     """Start of each run of the given sizes, followed by the end of the last."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, dtype=np.int64)
+    np.cumsum(sizes, out=bounds[1:])
+    return bounds
 
 
 def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,10 +46,18 @@ def number_within(group: np.ndarray, value: np.ndarray, tolerance: float = 0.0)
     return number, order[fresh]
 
 
+def reduce_by(operation: np.ufunc, key: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in rising order, and the values of each combined by an operation."""
+    order = np.argsort(key)
+    starts = np.flatnonzero(run_starts(key[order]))
+    return key[order[starts]], operation.reduceat(value[order], starts)
+
+
 def bounded_ranges(weights: np.ndarray, budget: int) -> list[tuple[int, int]]:
     """Cut a sequence into consecutive index ranges that each weigh about ``budget``."""
-    cuts = np.flatnonzero(run_starts(offsets(weights)[:-1] // budget)).tolist()
-    return list(zip(cuts, [*cuts[1:], len(weights)]))
+    before = offsets(weights)
+    cuts = np.searchsorted(before, np.arange(0, before[-1] + 1, budget)).tolist()
+    return list(pairwise(sorted({*cuts, len(weights)})))
 
 
 def component_labels(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

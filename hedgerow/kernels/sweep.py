@@ -48,6 +48,8 @@ class Trapezoids(NamedTuple):
     """Disjoint pieces of ground. Names ending in 0 are at the western side, in 1 at the eastern."""
 
     owner: np.ndarray
+    polygon: np.ndarray
+    """The stored polygon that the floor belongs to. Trapezoids come in the order of their floors."""
     x0: np.ndarray
     x1: np.ndarray
     floor0: np.ndarray
@@ -57,6 +59,9 @@ class Trapezoids(NamedTuple):
     floor_slope: np.ndarray
     roof_slope: np.ndarray
 
+    def corners(self) -> tuple[np.ndarray, ...]:
+        return self.x0, self.x1, self.floor0, self.floor1, self.roof0, self.roof1
+
     def areas(self) -> np.ndarray:
         return (self.x1 - self.x0) * ((self.roof0 - self.floor0) + (self.roof1 - self.floor1)) / 2
 
@@ -90,7 +95,7 @@ def trapezoids(shapes: Shapes, within: Shapes | None = None) -> Trapezoids:
     wall, wall_vertex = number_within(ring_owner[shapes.vertex_ring], shapes.x)
     edges, west, east = _edges(shapes)
     if not len(west):
-        return Trapezoids(np.empty(0, dtype=np.int64), *[np.empty(0)] * 8)
+        return Trapezoids(west, west, *[np.empty(0)] * 8)
 
     found = []
     for pieces in _cut_at_walls(np.arange(len(west)), wall[west], wall[east], shapes.x[wall_vertex]):
@@ -103,7 +108,8 @@ def trapezoids(shapes: Shapes, within: Shapes | None = None) -> Trapezoids:
     order = order_within(spans.floor, spans.x0)
     floor, roof, x0, x1, _, _ = _join_spans(_Spans(*(field[order] for field in spans)))
     corners = [edges.height(edge, x) for edge in (floor, roof) for x in (x0, x1)]
-    return Trapezoids(ring_owner[edges.ring[floor]], x0, x1, *corners, edges.slope[floor], edges.slope[roof])
+    ring, slopes = edges.ring[floor], (edges.slope[floor], edges.slope[roof])
+    return Trapezoids(ring_owner[ring], shapes.ring_polygon[ring], x0, x1, *corners, *slopes)
 
 
 def _edges(shapes: Shapes) -> tuple[Edges, np.ndarray, np.ndarray]:

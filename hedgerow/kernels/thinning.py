@@ -12,6 +12,7 @@ from dataclasses import replace
 import numpy as np
 
 from hedgerow.kernels.arrays import number_within, order_within, run_starts
+from hedgerow.kernels.pieces import distance_from_chord
 from hedgerow.kernels.shapes import TOLERANCE, Shapes
 from hedgerow.kernels.sweep import Trapezoids
 
@@ -23,11 +24,6 @@ def _right_of_chord(px, py, cx, cy):
     return (px * cy - py * cx) / np.maximum(np.hypot(cx, cy), TOLERANCE)
 
 
-def _from_chord(px, py, cx, cy):
-    along = np.clip((px * cx + py * cy) / np.maximum(cx * cx + cy * cy, TOLERANCE**2), 0, 1)
-    return np.hypot(px - along * cx, py - along * cy)
-
-
 def _chord_distances(x, y, keep, loose, distance: Distance) -> tuple[np.ndarray, np.ndarray]:
     """For each loose vertex: the kept vertex before it, and its distance from the chord starting there."""
     kept = np.flatnonzero(keep)
@@ -91,11 +87,11 @@ def simplify(shapes: Shapes, tolerance: float) -> tuple[Shapes, np.ndarray]:
 
     loose = np.flatnonzero(~keep)
     while len(loose):
-        farthest, unsettled = _peaks(*_chord_distances(x, y, keep, loose, _from_chord), tolerance)
+        farthest, unsettled = _peaks(*_chord_distances(x, y, keep, loose, distance_from_chord), tolerance)
         keep[loose[farthest]] = True
         loose = loose[unsettled & ~keep[loose]]
 
     dropped, shift = np.flatnonzero(~keep), np.zeros(len(shapes))
-    np.maximum.at(shift, shapes.ring_shape[ring[dropped]], _chord_distances(x, y, keep, dropped, _from_chord)[1])
+    np.maximum.at(shift, shapes.ring_shape[ring[dropped]], _chord_distances(x, y, keep, dropped, distance_from_chord)[1])
     ring_sizes = np.bincount(ring[keep], minlength=len(shapes.ring_sizes))
     return replace(shapes, x=x[keep], y=y[keep], ring_sizes=ring_sizes), shift

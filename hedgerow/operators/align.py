@@ -11,9 +11,11 @@ from hedgerow.kernels.outline import valid_shapes
 from hedgerow.kernels.shapes import TOLERANCE, Shapes
 from hedgerow.operators import reshape
 from hedgerow.operators.batches import Output, map_shapes, spread
-from hedgerow.operators.borders import outline_segments, segment_boxes
+from hedgerow.operators.grid import Grid, Sizing, widened
 from hedgerow.operators.layers import Layers
 
+# Edges are compared one by one within a cell, so cells are small.
+CELLS = Sizing(cell_to_box=3.0, crowded=500)
 _EDGE = "polygon int, ring int, place int, area_before double, x0 double, y0 double, x1 double, y1 double"
 
 
@@ -25,12 +27,12 @@ def align_borders(layer: Layers, guide: Layers, tolerance: float) -> DataFrame:
     neighbours that shared an edge still do. No border moves by more than the tolerance.
     """
     layer.require_metric()
-    borders, grid = outline_segments(guide)
-    edges = map_shapes(spread(layer.areas.select("area_code", "geometry"), "area_code"), _edges, _EDGE)
-    in_reach = F.expr("a.min_y <= b.max_y AND b.min_y <= a.max_y")
+    guide.require_metric()
+    borders, grid = Grid.store_and_fit(_edge_table(guide).select("x0", "y0", "x1", "y1", *geometry.BOX), CELLS)
     moves = (
-        grid.pairs(segment_boxes(edges, tolerance), borders, in_reach, how="left")
-        .groupBy("a.area_code", "area_before", "polygon", "ring", "place")
+        grid.for_reach(tolerance)
+        .pairs(widened(_edge_table(layer), tolerance), borders, how="left")
+        .groupBy("area_code", "area_before", "polygon", "ring", "place")
         .agg(F.min(_target(tolerance)).alias("target"), F.collect_set(_detour(tolerance)).alias("detours"))
     )
 
@@ -53,6 +55,12 @@ def align_borders(layer: Layers, guide: Layers, tolerance: float) -> DataFrame:
     return reshape.make_valid(shapes.withColumnsRenamed(names))
 
 
+def _edge_table(layer: Layers) -> DataFrame:
+    edges = map_shapes(spread(layer.areas.select("area_code", "geometry"), "area_code"), _edges, _EDGE)
+    picks = {"min": "least", "max": "greatest"}
+    return edges.selectExpr("*", *(f"{pick}({c}0, {c}1) AS {end}_{c}" for end, pick in picks.items() for c in "xy"))
+
+
 def _edges(shapes: Shapes) -> Output:
     """The edges of the repaired shapes, numbered within their shape."""
     valid = valid_shapes(shapes)

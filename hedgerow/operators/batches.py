@@ -56,6 +56,15 @@ def map_shapes(frame: DataFrame, kernel: Callable[..., Output], columns: str, ar
     return frame.mapInArrow(run, schema)
 
 
+def runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[object, pa.RecordBatch]]:
+    """Cut batches wherever a sorted column changes; each part comes after its value."""
+    for batch in batches:
+        encoded = pc.run_end_encode(batch[column])
+        ends = encoded.run_ends.to_pylist()
+        for value, start, end in zip(encoded.values.to_pylist(), [0, *ends], ends):
+            yield value, batch.slice(start, end - start)
+
+
 def decode(column: pa.Array) -> Shapes:
     """One shape per row. A list of WKB values is taken as one shape, whose ground is their union."""
     if not pa.types.is_nested(column.type):

@@ -1,92 +1,39 @@
-"""Borders and what lies near them: shared outlines, and distances from points to areas."""
+"""Outlines of areas, and the borders that neighbours share."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
-from hedgerow.functions import planar
-from hedgerow.kernels import sweep
+from hedgerow.kernels import pieces, sweep
 from hedgerow.kernels.outline import Outline
 from hedgerow.kernels.shapes import Shapes
 from hedgerow.operators.batches import Output, map_shapes, spread
+from hedgerow.operators.bundles import BUNDLE, TILES, bundle_rows, sum_over_pairs
 from hedgerow.operators.grid import Grid
-from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers
-from hedgerow.operators.locate import POSITION
 
 
-def outline_segments(layers: Layers) -> tuple[DataFrame, Grid]:
-    """The stored straight stretches of every area's outline, holes included, and a grid that fits them."""
+def outlines(layers: Layers) -> tuple[DataFrame, Grid]:
+    """Stored bundles of the straight stretches of every outline, holes included, and a grid that fits them."""
     layers.require_metric()
 
     def kernel(shapes: Shapes) -> Output:
         outline = Outline(sweep.trapezoids(shapes))
-        tail, head, _, _ = outline.segments()
-        return outline.owner[tail], [outline.x[tail], outline.y[tail], outline.x[head], outline.y[head]]
+        tail, head, _, piece = outline.segments()
+        # Floors and roofs follow the trapezoids that they bound, which lie side by side.
+        order = np.lexsort([piece, outline.owner[tail]])
+        west, east, piece = np.minimum(tail, head)[order], np.maximum(tail, head)[order], piece[order]
+        stretches = pieces.from_columns(outline.x[west], outline.x[east], *(outline.y[west], outline.y[east]) * 2)
+        return bundle_rows(stretches, outline.owner[west], np.where(piece < 0, -1, outline.pieces.polygon[piece]))
 
-    segments = map_shapes(spread(layers.areas, "area_code"), kernel, "x0 double, y0 double, x1 double, y1 double")
-    return Grid.store_and_fit(segments, segment_boxes)
+    return Grid.store_and_fit(map_shapes(spread(layers.areas, "area_code"), kernel, BUNDLE), TILES)
 
 
-def segment_boxes(segments: DataFrame, margin: float = 0.0) -> DataFrame:
-    """Add the bounding boxes of segments, widened by a margin."""
-    sides = (f"least({c}0, {c}1) - {margin}D AS min_{c}" for c in "xy"), (f"greatest({c}0, {c}1) + {margin}D AS max_{c}" for c in "xy")
-    return segments.selectExpr("*", *sides[0], *sides[1])
-
-
-def point_boxes(points: DataFrame, position: tuple[str, str], margin: float) -> DataFrame:
-    """Add the boxes that reach a margin round points."""
-    axes = list(zip("xy", position))
-    lows, highs = ([f"{name} {sign} {margin}D AS {end}_{axis}" for axis, name in axes] for sign, end in (("-", "min"), ("+", "max")))
-    return points.selectExpr("*", *lows, *highs)
-
-
-def adjacency(segments: DataFrame, grid: Grid) -> DataFrame:
-    """Neighbours ``code_a`` < ``code_b`` of one ``layer``, with the ``border_m`` that lies on both outlines.
+def adjacency(bundles: DataFrame, grid: Grid) -> DataFrame:
+    """From ``outlines``: neighbours ``code_a`` < ``code_b`` of one ``layer``, with the ``border_m`` on both.
 
     The two need not store the same vertices there. Meeting at points is not enough.
     """
-    near = F.expr("""
-        least(a.y0, a.y1) <= greatest(b.y0, b.y1) AND least(b.y0, b.y1) <= greatest(a.y0, a.y1)
-        AND a.area_code < b.area_code
-    """)
-    keys = map(F.expr, ("a.layer", "a.area_code AS code_a", "b.area_code AS code_b"))
-    stretches = grid.pairs(segments, segments, near, same="layer").select(*keys, planar.shared_length("a", "b").alias("length"))
-    borders = stretches.groupBy("layer", "code_a", "code_b").agg(F.sum("length").alias("border_m"))
-    return borders.where("border_m IS NOT NULL")
-
-
-def areas_within(
-    points: DataFrame, ground: Ground, layer: str, radius: float, position: tuple[str, str] = POSITION
-) -> DataFrame:
-    """Each distinct point with every ``area_code`` whose ground is at most ``radius`` metres away.
-
-    ``distance_m`` is rounded to millimetres before it is compared, and is 0 on an outline as well
-    as inside; ``is_inside`` tells those apart.
-    """
-    ground.layers.require_metric()
-    reach = radius + 0.001
-    x, y = (f"a.{name}" for name in position)
-    near = F.expr(f"least(b.floor0, b.floor1) - {reach}D <= {y} AND {y} <= greatest(b.roof0, b.roof1) + {reach}D")
-    matches = ground.grid.for_reach(reach).pairs(point_boxes(points, position, reach), ground.pieces_of(layer), near, salt=True)
-    distances = matches.groupBy(*(f"a.{name}" for name in points.columns), "b.area_code").agg(
-        F.round(F.min(planar.distance_to_trapezoid("b", x, y)), 3).alias("distance_m"),
-        F.bool_or(planar.holds("b", x, y)).alias("is_inside"),
-    )
-    return distances.where(F.col("distance_m") <= radius)
-
-
-def nearest_area(points: DataFrame, ground: Ground, layer: str, radius: float, key: str = "postcode") -> DataFrame:
-    """Add the nearest ``area_code`` within ``radius`` and its ``distance_m``; ties go to the smaller code.
-
-    ``key`` identifies a point. The points are read twice.
-    """
-    nearest = areas_within(points, ground, layer, radius).groupBy(key).agg(F.min(F.struct("distance_m", "area_code")).alias("best"))
-    return points.join(nearest.select(key, "best.area_code", "best.distance_m"), key, "left")
-
-
-def near_other_areas(points: DataFrame, ground: Ground, layer: str, radius: float) -> DataFrame:
-    """Points inside an area (``own_code``, the smallest of several) with each other area within ``radius``."""
-    own = F.min(F.when(F.col("is_inside"), F.col("area_code"))).over(Window.partitionBy(*points.columns))
-    return areas_within(points, ground, layer, radius).withColumn("own_code", own).where("area_code != own_code").drop("is_inside")
+    shared = sum_over_pairs(bundles, grid, pieces.shared_length, None)
+    return shared.selectExpr("left_layer AS layer", "left_code AS code_a", "right_code AS code_b", "total AS border_m")

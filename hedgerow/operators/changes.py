@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedgerow.operators.ground import Ground
-from hedgerow.operators.locate import POSITION, locate
+from hedgerow.operators.locate import POSITION, locate_once
 
 
 def _as_states(changes: DataFrame) -> DataFrame:
@@ -52,9 +52,8 @@ def area_history(points: DataFrame, changes: DataFrame, ground: Ground, layer: s
     null while a period is open.
     """
     start = points.selectExpr("postcode", "false AS deleted", *POSITION)
-    events = locate(_as_states(changes).unionByName(start, allowMissingColumns=True), ground, {layer: "area_code"})
-    # Of the change that counts at an instant, the smallest code; a bitwise NOT reverses the order of ids.
-    state = F.expr("min(struct(~change_id AS rank, struct(deleted, IF(deleted, NULL, area_code) AS area_code) AS state)).state")
+    events = locate_once(_as_states(changes).unionByName(start, allowMissingColumns=True), ground, {layer: "area_code"})
+    state = F.expr("max_by(struct(deleted, IF(deleted, NULL, area_code) AS area_code), coalesce(change_id, 0))")
     states = events.groupBy("postcode", "effective_at").agg(state.alias("state"))
 
     # Changes that alter nothing go day by day first, so a restless postcode reaches its one window

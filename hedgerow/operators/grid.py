@@ -1,184 +1,152 @@
-"""A grid that turns spatial joins into equi-joins on a cell number.
+"""A grid that turns spatial joins into joins and groupings on a cell.
 
 Rows with a bounding box are repeated for every cell that it touches, and only rows of the same
-cell are compared (Patel and DeWitt, 1996). Cells are a small multiple of the mean box, so a row
-lands in about two. Crowded cells are divided again by the same rule, which keeps the comparisons
-per row level from open country to a city centre.
+cell are compared (Patel and DeWitt, 1996). Cells are a multiple of the mean box, so a row lands
+in fewer than two on average. Crowded cells are divided again by the same rule, which keeps the
+work per cell level from open country to a city centre.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hedgerow.operators.skew import salted
+from hedgerow.functions.geometry import BOX
 from hedgerow.storage import scratch
 
-# A cell's side over the mean side of the boxes in it.
-CELL_TO_BOX = 3.0
-# Boxes that may start in one cell before it is divided, and how often that may happen.
-CROWDED = 2000
+# How often a crowded cell may be divided.
 MAX_DIVISIONS = 6
 # Parts into which one division cuts a side at most.
 MAX_PARTS = 64
 
+_WORKING = ("_width", "_height", "_column", "_row")
+
+
+class Sizing(NamedTuple):
+    """How large cells should be for the work that is done in them."""
+
+    cell_to_box: float
+    """A cell's side over the mean side of the boxes in it."""
+    crowded: int
+    """Boxes that may start in one cell before it is divided."""
+
+
+def widened(boxes: DataFrame, margin: float) -> DataFrame:
+    """Boxes grown by a margin on every side."""
+    return boxes.withColumns({side: F.expr(f"{side} {sign} {margin}D") for side, sign in zip(BOX, "--++")})
+
 
-def _fitting_side(side: str, least: str) -> str:
+def _fitting_side(side: str, sizing: Sizing, least: str) -> str:
     """SQL for a power of two that suits a group of boxes; powers of two make cells nest exactly.
 
     Where a few boxes are large both ways, cells grow until their area is that of the mean box.
     """
     width, height = "(max_x - min_x)", "(max_y - min_y)"
     unevenness = f"sqrt(try_divide(avg({width} * {height}), avg({width}) * avg({height})))"
-    wanted = f"avg({width if side == 'width' else height}) * greatest({CELL_TO_BOX}D, {unevenness})"
+    wanted = f"avg({width if side == '_width' else height}) * greatest({sizing.cell_to_box}D, {unevenness})"
     return f"pow(2, rint(log2(greatest({wanted}, {least}))))"
 
 
-_TOTALS = (
-    f"{_fitting_side('width', '1e-6D')} AS width",
-    f"{_fitting_side('height', '1e-6D')} AS height",
-    "count(*) AS boxes",
-    "sum(max_x - min_x) AS widths",
-    "sum(max_y - min_y) AS heights",
-    "sum((max_x - min_x) * (max_y - min_y)) AS areas",
-)
-_WORKING = ("_width", "_height", "_column", "_row")
-
-
 @dataclass(frozen=True)
 class Grid:
-    """Cells of ``width`` by ``height``, and per division a table of the cells that are cut finer."""
+    """Cells of ``width`` by ``height``, and per division a stored table of the cells that are cut finer."""
 
     width: float
     height: float
     divisions: tuple[DataFrame, ...] = ()
-    max_rows: float = float("inf")
-    """An upper bound on the rows that ``cover`` makes of the boxes that the grid was fitted to."""
 
     @classmethod
-    def store_and_fit(
-        cls, rows: DataFrame, with_boxes: Callable[[DataFrame], DataFrame], crowded: int | None = None
-    ) -> tuple[DataFrame, Grid]:
-        """Store rows, and size a grid to them on the way.
-
-        ``with_boxes`` adds whichever of ``min_x``, ``min_y``, ``max_x`` and ``max_y`` follow from
-        other columns and so need no storing.
-        """
-        crowded, observation = crowded or CROWDED, Observation()
-        measured = with_boxes(rows).observe(observation, *map(F.expr, _TOTALS)).select(rows.columns)
-        boxes = with_boxes(scratch.checkpoint(measured, "boxes"))
-        totals = observation.get
-        if not totals.get("boxes"):
-            return boxes, cls(1.0, 1.0, max_rows=0)
-
-        # A box touches at most (its width / cell width + 2) * (its height / cell height + 2) cells.
-        width, height = totals["width"], totals["height"]
-        sides = totals["widths"] / width + totals["heights"] / height
-        grid = cls(width, height, max_rows=totals["areas"] / (width * height) + 2 * sides + 4 * totals["boxes"])
-        while totals["boxes"] > crowded and len(grid.divisions) < MAX_DIVISIONS:
-            finer = grid._finer_cells(boxes, crowded)
+    def store_and_fit(cls, boxes: DataFrame, sizing: Sizing) -> tuple[DataFrame, Grid]:
+        """Store rows with a bounding box, and size a grid to them on the way."""
+        observation = Observation()
+        sides = (F.expr(_fitting_side(side, sizing, "1e-6D")).alias(side) for side in _WORKING[:2])
+        boxes = scratch.checkpoint(boxes.observe(observation, F.count("*").alias("rows"), *sides), "boxes")
+        measured = observation.get
+        if not measured.get("rows"):
+            return boxes, cls(1.0, 1.0)
+        grid = cls(measured["_width"], measured["_height"])
+        while measured["rows"] > sizing.crowded and len(grid.divisions) < MAX_DIVISIONS:
+            finer = grid._finer_cells(boxes, sizing)
             if finer is None:
                 break
-            grid = cls(width, height, (*grid.divisions, finer))
+            grid = cls(grid.width, grid.height, (*grid.divisions, finer))
         return boxes, grid
 
-    def _finer_cells(self, boxes: DataFrame, crowded: int) -> DataFrame | None:
+    def for_reach(self, reach: float) -> Grid:
+        """This grid, or a coarser one if boxes widened by so much would touch many cells."""
+        if reach <= min(self.width, self.height):
+            return self
+        side = 2.0 ** math.floor(math.log2(reach))
+        return Grid(max(self.width, side), max(self.height, side))
+
+    def place(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Add each point's ``cell``."""
+        return self._cells(points, x, y, x, y).drop(*_WORKING)
+
+    def cover(self, boxes: DataFrame) -> DataFrame:
+        """Repeat each box for every ``cell`` that it touches."""
+        return self._cells(boxes, *BOX).drop(*_WORKING)
+
+    def tile(self, boxes: DataFrame) -> DataFrame:
+        """Repeat each box for every cell that it touches, with the cell's box in place of its own."""
+        sides = "_column * _width", "_row * _height", "(_column + 1) * _width", "(_row + 1) * _height"
+        others = (name for name in boxes.columns if name not in BOX)
+        return self._cells(boxes, *BOX).selectExpr(*others, *(f"{side} AS {name}" for side, name in zip(sides, BOX)))
+
+    def pairs(self, a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows whose boxes meet, under the aliases ``a`` and ``b``.
+
+        A pair comes once, from the cell that holds the south-western corner of what the boxes share
+        (Dittrich and Seeger, 2000). A left join also keeps a row of ``a`` once for each cell in
+        which it found no partner.
+        """
+        meet = F.expr("""
+            a.cell = b.cell AND a.min_x <= b.max_x AND b.min_x <= a.max_x AND a.min_y <= b.max_y AND b.min_y <= a.max_y
+            AND greatest(a.min_x, b.min_x) >= a._column * a._width AND greatest(a.min_y, b.min_y) >= a._row * a._height
+        """)
+        # Size estimates ignore the repetition per cell, so Spark must not choose a broadcast by them.
+        return self._cells(a, *BOX).alias("a").join(self._cells(b, *BOX).hint("merge").alias("b"), meet, how)
+
+    def _finer_cells(self, boxes: DataFrame, sizing: Sizing) -> DataFrame | None:
         """New sides for the crowded cells whose boxes are small enough to be told apart, if there are any."""
         corners = self._cells(boxes, "min_x", "min_y", "min_x", "min_y")
-        if corners.groupBy("cell").count().where(f"count > {crowded}").isEmpty():
+        if corners.groupBy("cell").count().where(f"count > {sizing.crowded}").isEmpty():
             return None
-        sides = [
-            F.expr(f"least(_{side}, {_fitting_side(side, f'_{side} / {MAX_PARTS}')}) AS _finer_{side}")
-            for side in ("width", "height")
-        ]
+        sides = (
+            F.expr(f"least({side}, {_fitting_side(side, sizing, f'{side} / {MAX_PARTS}')}) AS _finer{side}")
+            for side in _WORKING[:2]
+        )
         cells = corners.groupBy("cell", "_width", "_height").agg(F.count("*").alias("boxes"), *sides)
-        finer = cells.where(f"boxes > {crowded} AND _finer_width * _finer_height < _width * _height")
+        finer = cells.where(f"boxes > {sizing.crowded} AND _finer_width * _finer_height < _width * _height")
         finer = scratch.checkpoint(finer.select("cell", "_finer_width", "_finer_height"), "cells")
         return None if finer.isEmpty() else finer
 
-    def for_reach(self, reach: float) -> Grid:
-        """This grid, or a coarser one if boxes that reach so far round a point would touch many cells."""
-        if reach <= min(self.width, self.height):
-            return self
-        side = 2.0 ** math.floor(math.log2(reach))
-        return Grid(max(self.width, side), max(self.height, side))
-
     def _cells(self, frame: DataFrame, west: str, south: str, east: str, north: str) -> DataFrame:
-        def spanned(low: str, high: str, side: str, parent: str | None) -> str:
+        """Repeat rows for their cells, with each cell's number, sides, column and row."""
+
+        def spanned(low: str, high: str, side: str, index: str, nested: bool) -> str:
             first, last = f"floor({low} / {side})", f"floor({high} / {side})"
             if low == high:
-                return first
-            if parent:
-                parts = f"CAST(_outer{side} / {side} AS BIGINT)"
-                first, last = f"greatest({first}, {parent} * {parts})", f"least({last}, ({parent} + 1) * {parts} - 1)"
-            return f"explode(sequence({first}, {last}))"
+                return f"{first} AS {index}"
+            if nested:
+                parts = f"bigint(_outer{side} / {side})"
+                first = f"greatest({first}, _outer{index} * {parts})"
+                last = f"least({last}, (_outer{index} + 1) * {parts} - 1)"
+            return f"explode(sequence({first}, {last})) AS {index}"
 
         def numbered(rows: DataFrame, nested: bool) -> DataFrame:
-            return (
-                rows.selectExpr("*", f"{spanned(west, east, '_width', nested and '_outer_column')} AS _column")
-                .selectExpr("*", f"{spanned(south, north, '_height', nested and '_outer_row')} AS _row")
-                .selectExpr("*", "xxhash64(_width, _height, _column, _row) AS cell")
-            )
+            indexes = spanned(west, east, "_width", "_column", nested), spanned(south, north, "_height", "_row", nested)
+            return rows.selectExpr("*", *indexes).selectExpr("*", "xxhash64(_width, _height, _column, _row) AS cell")
 
         cells = numbered(frame.selectExpr("*", f"{self.width}D AS _width", f"{self.height}D AS _height"), nested=False)
         outer = {name: f"_outer{name}" for name in _WORKING}
         for finer in self.divisions:
             cells = cells.join(finer, "cell", "left").drop("cell").withColumnsRenamed(outer)
-            sides = (f"coalesce(_finer{side}, _outer{side}) AS {side}" for side in ("_width", "_height"))
+            sides = (f"coalesce(_finer{side}, _outer{side}) AS {side}" for side in _WORKING[:2])
             cells = numbered(cells.selectExpr("*", *sides), nested=True)
             cells = cells.drop("_finer_width", "_finer_height", *outer.values())
         return cells
-
-    def place(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        """Add each point's ``cell``."""
-        return self._cells(points, x, y, x, y).drop(*_WORKING)
-
-    def cover(self, boxes: DataFrame) -> DataFrame:
-        """Repeat each box for every ``cell`` that it touches, and say whether it starts in that cell."""
-        cells = self._cells(boxes, "min_x", "min_y", "max_x", "max_y")
-        starts = "min_x >= _column * _width AS starts_x", "min_y >= _row * _height AS starts_y"
-        return cells.selectExpr("*", *starts).drop(*_WORKING)
-
-    def tile(self, boxes: DataFrame) -> DataFrame:
-        """Repeat each box for every cell that it touches, with the cell's box in place of its own."""
-        sides = {
-            "min_x": "_column * _width",
-            "min_y": "_row * _height",
-            "max_x": "(_column + 1) * _width",
-            "max_y": "(_row + 1) * _height",
-        }
-        cells = self._cells(boxes, *sides)
-        return cells.withColumns({name: F.expr(side) for name, side in sides.items()}).drop("cell", *_WORKING)
-
-    def pairs(
-        self,
-        a: DataFrame,
-        b: DataFrame,
-        condition: Column,
-        same: str | None = None,
-        salt: bool = False,
-        how: str = "inner",
-    ) -> DataFrame:
-        """Rows, aliased ``a`` and ``b``, that agree in the column ``same`` and meet a condition.
-
-        The condition must imply that their boxes meet. Such a pair comes exactly once: in the cell
-        that holds the south-western corner of what the boxes share (Dittrich and Seeger, 2000).
-        ``salt`` is for an ``a`` that the grid was not fitted to, and that may crowd into a few cells.
-        A left join also keeps a row of ``a`` once for each cell in which it found no partner.
-        """
-        a, b = self.cover(a), self.cover(b)
-        if same:
-            a, b = (side.withColumn("cell", F.xxhash64("cell", same)) for side in (a, b))
-        if salt:
-            a, b = salted(a, b, "cell")
-        key = "salted_key" if salt else "cell"
-        candidate = F.expr(f"""
-            a.{key} = b.{key} AND a.min_x <= b.max_x AND b.min_x <= a.max_x
-            AND (a.starts_x OR b.starts_x) AND (a.starts_y OR b.starts_y)
-        """)
-        # Size estimates ignore the repetition per cell, so Spark must not choose a broadcast by them.
-        return a.alias("a").join(b.hint("merge").alias("b"), candidate & condition, how)

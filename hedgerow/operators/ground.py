@@ -1,9 +1,9 @@
-"""The ground of polygon layers as a table of trapezoids, the form that spatial joins work on.
+"""The ground of polygon layers as trapezoids, the form that containment, overlay and distance work on.
 
 An area's ground is the union of its polygons, each a shell less its holes. A ring covers what it
-winds round in the direction of its net area, so spikes and back-twisted loops cover nothing.
-Trapezoid rows are small and of one size however detailed an area is, and every question about
-them has a closed form, so the joins run in generated JVM code and split freely over tasks.
+winds around in the direction of its net area, so spikes and back-twisted loops cover nothing.
+Trapezoids do not overlap and every question about one has a closed form, so answers for a whole
+area are sums and minima that can be taken anywhere and in any order.
 """
 
 from __future__ import annotations
@@ -14,50 +14,37 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.functions import planar
-from hedgerow.kernels import sweep
+from hedgerow.kernels import pieces, sweep
 from hedgerow.kernels.outline import Outline
 from hedgerow.kernels.shapes import Shapes
 from hedgerow.operators.batches import Output, map_shapes, spread
+from hedgerow.operators.bundles import BUNDLE, TILES, bundle_rows
 from hedgerow.operators.grid import Grid
 from hedgerow.operators.layers import Layers
 
-TRAPEZOID = "min_x double, max_x double, floor0 double, floor1 double, roof0 double, roof1 double"
-
-
-def trapezoid_rows(pieces: sweep.Trapezoids) -> Output:
-    """A kernel's trapezoids in the column order of ``TRAPEZOID``."""
-    return pieces.owner, [pieces.x0, pieces.x1, pieces.floor0, pieces.floor1, pieces.roof0, pieces.roof1]
-
-
-def with_boxes(pieces: DataFrame) -> DataFrame:
-    """Complete the bounding boxes of trapezoids."""
-    return pieces.selectExpr("*", "least(floor0, floor1) AS min_y", "greatest(roof0, roof1) AS max_y")
-
 
 def trapezoids(layers: Layers) -> DataFrame:
-    """Disjoint trapezoids that tile each area's ground, about one per vertex.
+    """Bundles of disjoint trapezoids that tile each area's ground, about one trapezoid per vertex.
 
-    ``owns_west`` and ``owns_east`` say whether points on those sides are inside the area through
-    this trapezoid. A stretch of inner wall that no side owns gets a row without width.
+    A stretch of inner wall that no trapezoid's side owns gets a piece without width.
     """
 
     def cut(shapes: Shapes) -> Output:
-        outline = Outline(sweep.trapezoids(shapes))
-        owns_west, owns_east, seams = outline.share_out_seams()
-        rows, corners = trapezoid_rows(outline.pieces)
+        found = sweep.trapezoids(shapes)
+        outline = Outline(found)
+        *owns, seams = outline.share_out_seams()
         x, low, high, owned = outline.x[seams], outline.y[seams], outline.y[seams + 1], np.ones(len(seams), dtype=bool)
-        columns = zip([*corners, owns_west, owns_east], [x, x, low, low, high, high, owned, owned])
-        return np.concatenate([rows, outline.owner[seams]]), [np.concatenate(parts) for parts in columns]
+        walls = outline.owner[seams], -1 - seams, x, x, low, low, high, high, owned, owned
+        owner, part, *columns = map(np.concatenate, zip((found.owner, found.polygon, *found.corners(), *owns), walls))
+        return bundle_rows(pieces.from_columns(*columns), owner, part)
 
-    return map_shapes(spread(layers.areas, "area_code"), cut, f"{TRAPEZOID}, owns_west boolean, owns_east boolean")
+    return map_shapes(spread(layers.areas, "area_code"), cut, BUNDLE)
 
 
-def centroids(pieces: DataFrame) -> DataFrame:
+def centroids(bundles: DataFrame) -> DataFrame:
     """Per ``layer`` and ``area_code`` that has ground: its ``area`` and its centroid ``x`` and ``y``."""
-    area, moment_x, moment_y = map(F.sum, planar.area_and_moments())
-    centre = F.try_divide(moment_x, area).alias("x"), F.try_divide(moment_y, area).alias("y")
-    return pieces.groupBy("layer", "area_code").agg(area.alias("area"), *centre)
+    centre = (F.expr(f"try_divide(sum(moment_{axis}), sum(area)) AS {axis}") for axis in "xy")
+    return bundles.groupBy("layer", "area_code").agg(F.sum("area").alias("area"), *centre)
 
 
 @dataclass(frozen=True)
@@ -65,12 +52,12 @@ class Ground:
     """Layers made ready for any number of joins: their stored trapezoids and a grid that fits them."""
 
     layers: Layers
-    pieces: DataFrame
+    bundles: DataFrame
     grid: Grid
 
     @classmethod
     def of(cls, layers: Layers) -> Ground:
-        return cls(layers, *Grid.store_and_fit(trapezoids(layers), with_boxes))
+        return cls(layers, *Grid.store_and_fit(trapezoids(layers), TILES))
 
-    def pieces_of(self, *names: str) -> DataFrame:
-        return self.pieces.where(F.col("layer").isin(*names))
+    def bundles_of(self, *names: str) -> DataFrame:
+        return self.bundles.where(F.col("layer").isin(*names))

@@ -1,73 +1,121 @@
-"""Point-in-polygon joins.
+"""Joins of points to areas: the areas that a point is inside, and those near it.
 
-A point is inside an area if it lies in its ground and not on its outline. The test is a join
-condition of plain arithmetic, so points never leave the JVM and need no regrouping afterwards.
+A point is inside an area if it lies in its ground and not on its outline. However many layers
+are asked for, the points are shuffled once and every input row gives one output row, until
+``locate`` spreads it over its areas.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.functions import planar
+from hedgerow.kernels import pieces
+from hedgerow.kernels.arrays import offsets, reduce_by
+from hedgerow.operators.bundles import Tile, match_points
+from hedgerow.operators.grid import widened
 from hedgerow.operators.ground import Ground
-from hedgerow.operators.layers import require_columns
-from hedgerow.operators.skew import salted
 
 POSITION = ("eastings", "northings")
 
-# Gridded trapezoids, at about 100 bytes each, that may be broadcast so that points are not shuffled.
-BROADCAST_ROWS = 400_000
 
-
-def locate(
+def containing_areas(
     points: DataFrame,
     ground: Ground,
     columns: Mapping[str, str],
     position: tuple[str, str] = POSITION,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to each point, for each layer, the code of the area that it is inside, or null.
+    """Add for each layer the sorted array of the codes that a point is inside; ``columns`` maps layers to names."""
+    layers = list(columns)
+
+    def kernel(tile: Tile, x: np.ndarray, y: np.ndarray) -> list[pa.Array]:
+        point, area = _inside(tile, x, y)
+        chosen = ((tile.layers == layer)[area] for layer in layers)
+        return [_per_point(point[mask], tile.codes.take(area[mask]), len(x)) for mask in chosen]
+
+    added = ", ".join(f"`{name}` array<string>" for name in columns.values())
+    return match_points(points, position, ground.bundles_of(*layers), ground.grid, kernel, added, like)
+
+
+def one_row_per_area(contained: DataFrame, *columns: str) -> DataFrame:
+    """Spread arrays of codes over a row for each combination, with null for an empty array."""
+    for column in columns:
+        contained = contained.withColumn(column, F.explode_outer(column))
+    return contained
 
-    ``columns`` maps layer names to output columns. A point inside overlapping areas gets a row for
-    each combination. However many layers there are, the points are shuffled once at most.
-    Crowded cells are salted. They are looked for in ``like``, if that is given as a cheaper table
-    of much the same positions.
-    """
-    located, pieces, inside, strategy = _prepare(points, ground, position, like)
-    for layer, column in columns.items():
-        candidates = pieces.where(F.col("layer") == layer).hint(strategy).alias("piece")
-        located = located.alias("point").join(candidates, inside, "left")
-        located = located.select("point.*", F.col("piece.area_code").alias(column))
-    return located.drop("cell", "salted_key")
+
+def locate(
+    points: DataFrame, ground: Ground, columns: Mapping[str, str], position: tuple[str, str] = POSITION
+) -> DataFrame:
+    """Add for each layer the code that a point is inside, or null. Overlapping areas give a row each."""
+    return one_row_per_area(containing_areas(points, ground, columns, position), *columns.values())
 
 
 def locate_once(
     points: DataFrame, ground: Ground, columns: Mapping[str, str], position: tuple[str, str] = POSITION
 ) -> DataFrame:
-    """Like ``locate``, but with one row per distinct point: of several areas the smallest code wins."""
-    smallest = [F.min(column).alias(column) for column in columns.values()]
-    return locate(points, ground, columns, position).groupBy(*points.columns).agg(*smallest)
-
-
-def containing_areas(points: DataFrame, ground: Ground, position: tuple[str, str] = POSITION) -> DataFrame:
-    """One row per point and ``layer`` and ``area_code`` that it is inside; nulls if it is inside none."""
-    placed, pieces, inside, strategy = _prepare(points, ground, position)
-    matches = placed.alias("point").join(pieces.hint(strategy).alias("piece"), inside, "left")
-    return matches.select("point.*", "piece.layer", "piece.area_code").drop("cell", "salted_key")
-
-
-def _prepare(
-    points: DataFrame, ground: Ground, position: tuple[str, str], like: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame, Column, str]:
-    """Both sides with their cells, the join condition and the join strategy."""
-    require_columns(points, position, "the point table")
-    placed, pieces = ground.grid.place(points, *position), ground.grid.cover(ground.pieces)
-    key, strategy = "cell", "broadcast"
-    if ground.grid.max_rows > BROADCAST_ROWS:
-        key, strategy = "salted_key", "merge"
-        placed, pieces = salted(placed, pieces, "cell", None if like is None else ground.grid.place(like, *position))
-    inside = F.expr(f"point.{key} = piece.{key}") & planar.holds("piece", *(f"point.{name}" for name in position))
-    return placed, pieces, inside, strategy
+    """Like ``locate``, but of overlapping areas the smallest code wins."""
+    smallest = {name: F.array_min(name) for name in columns.values()}
+    return containing_areas(points, ground, columns, position).withColumns(smallest)
+
+
+def areas_within(
+    points: DataFrame, ground: Ground, layer: str, radius: float, position: tuple[str, str] = POSITION
+) -> DataFrame:
+    """Add the sorted codes that a point is ``inside``, and as ``nearby`` the areas at most ``radius`` metres away.
+
+    Those are structs of ``distance_m``, rounded to millimetres before it is compared, and ``area_code``.
+    """
+    ground.layers.require_metric()
+    reach = radius + 0.001
+
+    def kernel(tile: Tile, x: np.ndarray, y: np.ndarray) -> list[pa.Array]:
+        codes = tile.codes
+        steps = [reduce_by(np.minimum, key, pieces.distance(*pair)) for key, *pair in _candidates(tile, x, y, reach)]
+        key, distance = reduce_by(np.minimum, *map(np.concatenate, zip(*steps)))
+        distance = distance.round(3)
+        point, area = np.divmod(key[distance <= radius], max(len(codes), 1))
+        nearby = pa.StructArray.from_arrays([distance[distance <= radius], codes.take(area)], ["distance_m", "area_code"])
+        inside_point, inside_area = _inside(tile, x, y)
+        return [_per_point(inside_point, codes.take(inside_area), len(x)), _per_point(point, nearby, len(x))]
+
+    added = "inside array<string>, nearby array<struct<distance_m: double, area_code: string>>"
+    bundles = widened(ground.bundles_of(layer), reach)
+    return match_points(points, position, bundles, ground.grid.for_reach(reach), kernel, added)
+
+
+def nearest_area(points: DataFrame, ground: Ground, layer: str, radius: float) -> DataFrame:
+    """Add the nearest ``area_code`` within ``radius`` and its ``distance_m``; ties go to the smaller code."""
+    nearest = areas_within(points, ground, layer, radius).withColumn("nearest", F.array_min("nearby"))
+    return nearest.select(*points.columns, "nearest.area_code", "nearest.distance_m")
+
+
+def near_other_areas(points: DataFrame, ground: Ground, layer: str, radius: float) -> DataFrame:
+    """Points inside an area (``own_code``, the smallest of several) with each other ``area_code`` within ``radius``."""
+    near = areas_within(points, ground, layer, radius)
+    return near.selectExpr(*points.columns, "array_min(inside) AS own_code", "inline(nearby)").where("area_code != own_code")
+
+
+def _candidates(tile: Tile, x: np.ndarray, y: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pieces and the points within reach of their boxes, after a number for each pair of point and area."""
+    yield tile.area[:0], tile.pieces[:0], x[:0], y[:0]
+    if len(tile.pieces):
+        around = tile.boxes + np.array([[-reach], [-reach], [reach], [reach]])
+        bands = pieces.Bands(around)
+        for piece, point in pieces.meeting(bands.lay_out(around), bands.lay_out(np.array([x, y, x, y]))):
+            yield point * len(tile.codes) + tile.area[piece], tile.pieces.take(piece), x[point], y[point]
+
+
+def _inside(tile: Tile, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points that are inside areas and those areas, sorted."""
+    keys = [key[pieces.holds(*pair)] for key, *pair in _candidates(tile, x, y, 0.0)]
+    return np.divmod(np.sort(np.concatenate(keys)), max(len(tile.codes), 1))
+
+
+def _per_point(point: np.ndarray, values: pa.Array, points: int) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets(np.bincount(point, minlength=points)), values)

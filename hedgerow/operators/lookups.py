@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +10,9 @@ from pyspark.sql import functions as F
 
 from hedgerow.functions import postcodes
 from hedgerow.operators.ground import Ground, centroids
-from hedgerow.operators.locate import containing_areas, locate_once
+from hedgerow.operators.locate import POSITION, containing_areas, locate_once
+
+_QUALIFIED = r"layer || '\t' || {}"
 
 
 def has_position() -> Column:
@@ -19,11 +20,11 @@ def has_position() -> Column:
     return F.expr("eastings IS NOT NULL AND northings IS NOT NULL AND (eastings != 0 OR northings != 0)")
 
 
-def proxy_points(pieces: DataFrame) -> DataFrame:
+def proxy_points(bundles: DataFrame) -> DataFrame:
     """One point per area, for land without postcodes: its centroid cut to whole metres, its code as postcode."""
     # Rounding first keeps a centroid that is exactly whole from falling a metre short.
     whole = (f"CAST(round({axis}, 8) AS BIGINT) AS {name}" for axis, name in (("x", "eastings"), ("y", "northings")))
-    return centroids(pieces).selectExpr("area_code AS postcode", *whole)
+    return centroids(bundles).selectExpr("area_code AS postcode", *whole)
 
 
 def merge_lookups(lookups: Sequence[DataFrame]) -> DataFrame:
@@ -40,7 +41,7 @@ def publishable(points: DataFrame) -> DataFrame:
 
 def published_lookup(points: DataFrame, ground: Ground, layer: str) -> DataFrame:
     """Each publishable postcode once, with the ``short_code`` of its area or null."""
-    return locate_once(publishable(points), ground, {layer: "short_code"}).drop("eastings", "northings")
+    return locate_once(publishable(points).distinct(), ground, {layer: "short_code"}).drop(*POSITION)
 
 
 def prefix_crosswalk(lookup: DataFrame, code: str = "short_code") -> DataFrame:
@@ -57,9 +58,9 @@ def prefix_crosswalk(lookup: DataFrame, code: str = "short_code") -> DataFrame:
 
 def coverage(points: DataFrame, ground: Ground, layers: Sequence[str], group: str) -> DataFrame:
     """Per layer and ``group``: the distinct points without a position, and those in no, one or several areas."""
-    hits = [F.count_if(F.col("layer") == layer).alias(layer) for layer in layers]
-    per_point = containing_areas(points, ground).groupBy(*points.columns).agg(*hits)
-    per_layer = per_point.withColumn("placed", has_position()).unpivot([group, "placed"], list(layers), "layer", "hits")
+    contained = containing_areas(points, ground, {layer: layer for layer in layers})
+    hits = contained.select(group, has_position().alias("placed"), *(F.size(layer).alias(layer) for layer in layers))
+    per_layer = hits.unpivot([group, "placed"], list(layers), "layer", "hits")
     return per_layer.groupBy("layer", group).agg(
         F.expr("count(*) AS postcode_count"),
         F.expr("count_if(NOT placed) AS no_position"),
@@ -72,9 +73,13 @@ def coverage(points: DataFrame, ground: Ground, layers: Sequence[str], group: st
 def count_shared_postcodes(overlaps: DataFrame, points: DataFrame, ground: Ground) -> DataFrame:
     """Add to stored overlaps (``layer``, ``code_a``, ``code_b``) the ``postcode_count`` inside both areas."""
     involved = overlaps.selectExpr("layer", "explode(array(code_a, code_b)) AS area_code")
-    suspects = replace(ground, pieces=ground.pieces.join(involved, ["layer", "area_code"], "left_semi"))
-    inside = containing_areas(points, suspects).where("area_code IS NOT NULL")
-    stacks = inside.groupBy("postcode", "layer").agg(F.array_sort(F.collect_set("area_code")).alias("codes"))
-    stacks = stacks.where("size(codes) > 1").groupBy("layer", "codes").count().withColumn("code_a", F.explode("codes"))
-    shared = F.sum(F.when(F.array_contains("codes", F.col("code_b")), F.col("count")).otherwise(0))
-    return overlaps.join(stacks, ["layer", "code_a"], "left").groupBy(*overlaps.columns).agg(shared.alias("postcode_count"))
+    suspects = ground.bundles.join(involved, ["layer", "area_code"], "left_semi")
+    # Only these areas take part, as one layer whose codes include the layer that they come from.
+    merged = suspects.withColumns({"layer": F.lit("suspects"), "area_code": F.expr(_QUALIFIED.format("area_code"))})
+    stacks = containing_areas(points, Ground(ground.layers, merged, ground.grid), {"suspects": "codes"})
+    stacks = stacks.where("size(codes) > 1").groupBy("codes").agg(F.count_distinct("postcode").alias("postcodes"))
+
+    first, second = _QUALIFIED.format("code_a"), _QUALIFIED.format("code_b")
+    joined = overlaps.join(stacks.withColumn("member", F.explode("codes")), F.expr(f"member = {first}"), "left")
+    shared = F.expr(f"sum(IF(array_contains(codes, {second}), postcodes, 0)) AS postcode_count")
+    return joined.groupBy(*overlaps.columns).agg(shared)

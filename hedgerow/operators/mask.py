@@ -20,11 +20,11 @@ from hedgerow.kernels.outline import valid_shapes
 from hedgerow.kernels.shapes import Shapes
 from hedgerow.operators import reshape
 from hedgerow.operators.batches import Output, decode, map_shapes, spread
-from hedgerow.operators.grid import Grid
-from hedgerow.operators.ground import TRAPEZOID, trapezoid_rows, with_boxes
+from hedgerow.operators.bundles import BUNDLE, trapezoid_rows
+from hedgerow.operators.grid import Grid, Sizing
 from hedgerow.operators.layers import Layers
 
-HULLS_PER_TILE = 1024
+TILES = Sizing(cell_to_box=3.0, crowded=4000)
 
 
 def _rectangles(*box: pa.Array) -> Shapes:
@@ -44,17 +44,18 @@ class Mask:
     @classmethod
     def of(cls, layers: Layers) -> Mask:
         layers.require_metric()
-        hulls, grid = Grid.store_and_fit(reshape.convex_hulls(layers.areas), lambda rows: rows, HULLS_PER_TILE // 2)
-        tiles = reshape.gather(grid.tile(hulls.select("layer", *BOX, "geometry")), ["layer", *BOX], HULLS_PER_TILE)
-        return cls(hulls, spread(tiles, "layer", *BOX), grid)
+        hulls, grid = Grid.store_and_fit(reshape.convex_hulls(layers.areas), TILES)
+        reaching = spread(grid.tile(hulls.select("layer", *BOX, "geometry")), "layer", *BOX)
+        tiles = reaching.groupBy("layer", *BOX).agg(F.expr("sort_array(collect_set(geometry)) AS geometry"))
+        return cls(hulls, tiles, grid)
 
-    def pieces(self) -> DataFrame:
+    def bundles(self) -> DataFrame:
         """Each ``layer``'s mask as disjoint trapezoids."""
 
         def kernel(hulls: Shapes, *box: pa.Array) -> Output:
             return trapezoid_rows(sweep.trapezoids(hulls, within=_rectangles(*box)))
 
-        return with_boxes(map_shapes(self.tiles, kernel, TRAPEZOID, BOX))
+        return map_shapes(self.tiles, kernel, BUNDLE, BOX)
 
     def polygons(self) -> DataFrame:
         """Each ``layer``'s mask as valid shapes that do not overlap, one per tile."""
@@ -68,7 +69,7 @@ class Mask:
         """The valid part of each area within these masks, if it has one, and its whole ``ground_area``."""
         layers.require_metric()
         boxes = geometry.with_summary(layers.areas).select("layer", "area_code", *BOX)
-        near = self.grid.pairs(boxes, self.polygons(), F.expr("a.min_y <= b.max_y AND b.min_y <= a.max_y"))
+        near = self.grid.pairs(boxes, self.polygons())
         windows = near.groupBy("a.layer", "a.area_code").agg(F.array_sort(F.collect_list("b.geometry")).alias("window"))
 
         def kernel(shapes: Shapes, window: pa.Array) -> Output:

@@ -1,23 +1,20 @@
-"""Overlays of polygon layers: which areas meet, and how much land they share.
-
-Grounds are tiled by trapezoids, so the land that two areas share is a join and a sum.
-"""
+"""Overlays of polygon layers: which areas meet, and how much land they share."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hedgerow.functions import planar
-from hedgerow.kernels import sweep
+from hedgerow.kernels import pieces, sweep
 from hedgerow.kernels.arrays import order_within
 from hedgerow.kernels.shapes import Shapes
 from hedgerow.operators.batches import Output, map_shapes, spread
+from hedgerow.operators.bundles import BUNDLE, TILES, sum_over_pairs, trapezoid_rows
 from hedgerow.operators.grid import Grid
-from hedgerow.operators.ground import TRAPEZOID, Ground, trapezoid_rows, with_boxes
+from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers
 from hedgerow.operators.mask import Mask
 from hedgerow.operators.pairs import LEFT_AREA, PAIR_KEY, Pair, is_one_of
@@ -26,57 +23,41 @@ from hedgerow.operators.pairs import LEFT_AREA, PAIR_KEY, Pair, is_one_of
 AREA_NOISE = 1e-8
 SHARE_NOISE = 1e-12
 
+# In an overlay, a layer's mask is a further layer of one area, under the layer's name and this mark.
+_MASK = "\tmask"
 
-def _may_overlap() -> Column:
-    return F.expr("""
-        a.min_x < b.max_x AND b.min_x < a.max_x
-        AND least(a.floor0, a.floor1) < greatest(b.roof0, b.roof1)
-        AND least(b.floor0, b.floor1) < greatest(a.roof0, a.roof1)
-    """)
-
-
-def _for_left_layers(pieces: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """Repeat the pieces of each right layer for every ``left_layer`` that is laid over it."""
-    lefts = {right: [pair[0] for pair in pairs if pair[1] == right] for _, right in pairs}
-    partners = F.coalesce(*(F.when(F.col("layer") == right, F.lit(names)) for right, names in lefts.items()))
-    return pieces.where(F.col("layer").isin(*lefts)).withColumn("left_layer", F.explode(partners))
 
-
-def _shared(ground: Ground, pairs: Sequence[Pair], mask: Mask | None) -> DataFrame:
-    """Shared land of all pairs from one join. A mask counts as an area of its layer with a null code."""
-    ground.layers.require_metric()
+def _shared(bundles: DataFrame, grid: Grid, pairs: Sequence[Pair]) -> DataFrame:
+    """The ``overlap_area`` of all layer pairs from one join. A pair wanted in both directions is overlaid once."""
     pairs = list(dict.fromkeys(pairs))
-    mirrored = [(left, right) for index, (left, right) in enumerate(pairs) if (right, left) in pairs[index + 1 :]]
-    right = _for_left_layers(ground.pieces, [pair for pair in pairs if pair[::-1] not in mirrored])
-    if mask:
-        right = right.unionByName(_for_left_layers(mask.pieces(), pairs), allowMissingColumns=True)
-    left = ground.pieces_of(*{left for left, _ in pairs}).withColumnRenamed("layer", "left_layer")
-
-    matches = ground.grid.pairs(left, right, _may_overlap(), same="left_layer")
-    keys = map(F.expr, ("a.left_layer", "b.layer AS right_layer", "a.area_code AS left_code", "b.area_code AS right_code"))
-    shared = matches.groupBy(*keys).agg(F.sum(planar.shared_area("a", "b")).alias("overlap_area"))
-    shared = shared.where(F.col("overlap_area") > AREA_NOISE)
+    mirrored = [pair for index, pair in enumerate(pairs) if pair[::-1] in pairs[index + 1 :]]
+    shared = sum_over_pairs(bundles, grid, pieces.shared_area, [pair for pair in pairs if pair[::-1] not in mirrored])
+    shared = shared.where(F.col("total") > AREA_NOISE).withColumnRenamed("total", "overlap_area")
     if not mirrored:
         return shared
+    swapped = zip(("right_layer", "left_layer", "right_code", "left_code"), PAIR_KEY)
+    forward, backward = F.struct(*PAIR_KEY), F.struct(*(F.col(source).alias(name) for source, name in swapped))
+    directions = F.when(is_one_of(mirrored), F.array(forward, backward)).otherwise(F.array(forward))
+    return shared.select(F.inline(directions), "overlap_area")
+
 
-    # A pair that is wanted in both directions was overlaid once.
-    forward = F.struct(*PAIR_KEY)
-    backward = F.expr("struct(right_layer AS left_layer, left_layer AS right_layer, right_code AS left_code, left_code AS right_code)")
-    both = is_one_of(mirrored) & F.col("right_code").isNotNull()
-    return shared.select(F.inline(F.when(both, F.array(forward, backward)).otherwise(F.array(forward))), "overlap_area")
+def _bundles_for(ground: Ground, pairs: Sequence[Pair]) -> DataFrame:
+    ground.layers.require_metric()
+    return ground.bundles_of(*sorted({layer for pair in pairs for layer in pair}))
 
 
-def ground_areas(ground: Ground, side: str, name: str) -> DataFrame:
-    """Whole ground areas as the column ``name``, keyed like the left or right ``side`` of an overlay."""
-    keys = F.col("layer").alias(f"{side}_layer"), F.col("area_code").alias(f"{side}_code")
-    return ground.pieces.groupBy(*keys).agg(F.sum(planar.area_and_moments()[0]).alias(name))
+def _with_whole_area(shared: DataFrame, bundles: DataFrame, side: str, name: str) -> DataFrame:
+    keys = {"layer": f"{side}_layer", "area_code": f"{side}_code"}
+    areas = bundles.groupBy(*keys).agg(F.sum("area").alias(name)).withColumnsRenamed(keys)
+    return shared.join(areas, list(keys.values()))
 
 
 def shared_areas(ground: Ground, pairs: Sequence[Pair], min_area: float = 0.0) -> DataFrame:
     """Each ``overlap_area`` above ``min_area``, beside the whole ``left_area`` and ``right_area``."""
-    shared = _shared(ground, pairs, None).where(F.col("overlap_area") > min_area + AREA_NOISE)
+    bundles = _bundles_for(ground, pairs)
+    shared = _shared(bundles, ground.grid, pairs).where(F.col("overlap_area") > min_area + AREA_NOISE)
     for side in ("left", "right"):
-        shared = shared.join(ground_areas(ground, side, f"{side}_area"), [f"{side}_layer", f"{side}_code"])
+        shared = _with_whole_area(shared, bundles, side, f"{side}_area")
     return shared.withColumn("overlap_area", F.least("overlap_area", "left_area", "right_area"))
 
 
@@ -88,15 +69,20 @@ def area_overlap(ground: Ground, pairs: Sequence[Pair], mask: Mask | None, min_s
     ``min_share`` are slivers between differently drawn borders; they are dropped and the rest is
     not rescaled.
     """
+    bundles = _bundles_for(ground, pairs)
     if mask:
-        within_mask = F.max(F.when(F.col("right_code").isNull(), F.col("overlap_area"))).over(Window.partitionBy(*LEFT_AREA))
-        shared = _shared(ground, pairs, mask).withColumn("original_area", within_mask).where("right_code IS NOT NULL")
+        masks = mask.bundles().withColumns({"layer": F.concat("layer", F.lit(_MASK)), "area_code": F.lit(_MASK)})
+        against_masks = [(left, right + _MASK) for left, right in pairs]
+        both = _shared(bundles.unionByName(masks), ground.grid, [*pairs, *against_masks])
+        both, is_mask = both.withColumn("right_layer", F.replace("right_layer", F.lit(_MASK))), F.col("right_code") == _MASK
+        within_mask = F.max(F.when(is_mask, F.col("overlap_area"))).over(Window.partitionBy(*LEFT_AREA))
+        shared = both.withColumn("original_area", within_mask).where(~is_mask)
     else:
-        shared = _shared(ground, pairs, None).join(ground_areas(ground, "left", "original_area"), ["left_layer", "left_code"])
+        shared = _with_whole_area(_shared(bundles, ground.grid, pairs), bundles, "left", "original_area")
+
     overlap = F.least("overlap_area", "original_area")
     share = overlap / F.col("original_area")
-    kept = shared.where(share >= min_share - SHARE_NOISE)
-    return kept.select(
+    return shared.where(share >= min_share - SHARE_NOISE).select(
         *PAIR_KEY,
         overlap.alias("overlap_area"),
         "original_area",
@@ -104,44 +90,41 @@ def area_overlap(ground: Ground, pairs: Sequence[Pair], mask: Mask | None, min_s
     )
 
 
-def approximate_shares(left: Layers, right: Ground, error: float) -> DataFrame:
+def approximate_shares(layers: Layers, pair: Pair, error: float) -> DataFrame:
     """``area_share`` of whole left areas in right areas, right to within ``error``.
 
-    Many of an area's trapezoids are slivers along its border. Leaving out the smallest, up to that
-    fraction of its ground, shrinks the join and can move no share by more than the fraction.
+    Many of a left area's trapezoids are slivers along its border. Leaving out the smallest, up to
+    that fraction of its ground, shrinks the join and can move no share by more than the fraction.
     """
-    left.require_metric()
-    right.layers.require_metric()
+    layers.require_metric()
 
-    def bulk(shapes: Shapes) -> Output:
-        pieces = sweep.trapezoids(shapes)
-        order = order_within(pieces.owner, pieces.areas())
-        owner, areas = pieces.owner[order], pieces.areas()[order]
+    def bulk(shapes: Shapes, neglected) -> Output:
+        found = sweep.trapezoids(shapes)
+        order = order_within(found.owner, found.areas())
+        owner, areas = found.owner[order], found.areas()[order]
         totals = np.bincount(owner, areas, len(shapes))
         so_far = np.cumsum(areas) - (np.cumsum(totals) - totals)[owner]
-        kept = order[so_far > error * totals[owner]]
-        pieces = sweep.Trapezoids(*(field[kept] for field in pieces))
-        rows, corners = trapezoid_rows(pieces)
-        return rows, [*corners, np.bincount(rows, pieces.areas())[rows]]
+        kept = np.sort(order[so_far > (neglected.to_numpy() * totals)[owner]])
+        return trapezoid_rows(sweep.Trapezoids(*(field[kept] for field in found)))
 
-    pieces = with_boxes(map_shapes(spread(left.areas, "area_code"), bulk, f"{TRAPEZOID}, bulk_area double"))
-    matches = right.grid.pairs(pieces, right.pieces, _may_overlap())
-    share = F.least(F.round(F.sum(planar.shared_area("a", "b") / F.col("bulk_area")), 6), F.lit(1.0))
-    keys = F.col("a.area_code").alias("left_code"), F.col("b.area_code").alias("right_code")
-    return matches.groupBy(*keys).agg(share.alias("area_share")).where("area_share > 0")
+    areas = layers.only(*pair).areas.withColumn("neglected", F.when(F.col("layer") == pair[0], error).otherwise(0.0))
+    bundles, grid = Grid.store_and_fit(map_shapes(spread(areas, "area_code"), bulk, BUNDLE, ["neglected"]), TILES)
+    shared = _with_whole_area(_shared(bundles, grid, [pair]), bundles, "left", "bulk_area")
+    shares = shared.selectExpr("left_code", "right_code", "least(round(overlap_area / bulk_area, 6), 1D) AS area_share")
+    return shares.where("area_share > 0")
 
 
 def intersecting(ground: Ground, left: str, right: str) -> DataFrame:
     """Each left area with every right area that it has a point in common with, or with null if none."""
-    meeting = ground.grid.pairs(ground.pieces_of(left), ground.pieces_of(right), planar.touch("a", "b"))
-    codes = meeting.selectExpr("a.area_code AS left_code", "b.area_code AS right_code").distinct()
-    return ground.layers.only(left).areas.selectExpr("area_code AS left_code").join(codes, "left_code", "left")
+    meeting = sum_over_pairs(ground.bundles_of(left, right), ground.grid, pieces.touch, [(left, right)])
+    everyone = ground.layers.only(left).areas.selectExpr("area_code AS left_code")
+    return everyone.join(meeting.select("left_code", "right_code"), "left_code", "left")
 
 
 def overlaps_within_layers(ground: Ground, min_area: float) -> DataFrame:
     """Areas ``code_a`` < ``code_b`` of one ``layer`` whose ``overlap_area`` exceeds ``min_area``."""
     ground.layers.require_metric()
-    matches = ground.grid.pairs(ground.pieces, ground.pieces, _may_overlap() & F.expr("a.area_code < b.area_code"), same="layer")
-    keys = map(F.expr, ("a.layer", "a.area_code AS code_a", "b.area_code AS code_b"))
-    shared = matches.groupBy(*keys).agg(F.sum(planar.shared_area("a", "b")).alias("overlap_area"))
-    return shared.where(F.col("overlap_area") > min_area + AREA_NOISE)
+    shared = sum_over_pairs(ground.bundles, ground.grid, pieces.shared_area, None)
+    return shared.where(F.col("total") > min_area + AREA_NOISE).selectExpr(
+        "left_layer AS layer", "left_code AS code_a", "right_code AS code_b", "total AS overlap_area"
+    )

@@ -1,8 +1,9 @@
 """Population estimates for any areas, from small-area populations spread evenly over postcodes.
 
-A lookup has ``postcode`` and one code column per layer, named after it. A population table has
-``area_code`` and ``pop``. Lookup rows without a small area, or whose small area has no
-population, carry no weight and drop out. A postcode with several rows counts each time.
+The input has one row per postcode and, for each layer, the array of codes that it is inside, as
+``containing_areas`` gives them. It stands for a lookup with a row for every combination of those
+codes, and each such row carries its small area's people per postcode. Rows without a small area,
+or whose small area has no ``pop`` in the population table, carry nothing and drop out.
 """
 
 from __future__ import annotations
@@ -13,57 +14,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedgerow.functions.projection import convert_points
+from hedgerow.operators.locate import one_row_per_area
 from hedgerow.operators.pairs import LEFT_AREA, PAIR_KEY, Pair
-from hedgerow.operators.skew import look_up
 
 
-def _weight() -> Column:
-    """People per postcode in single precision. Where nobody lives it is 1, so that shares stay defined."""
-    return F.expr("CAST(IF(pop = 0, 1, pop / postcode_count) AS FLOAT)")
+def tally(
+    contained: DataFrame, small_area: str, layers: Sequence[str], by: Sequence[str] = (), more: Sequence[str] = ()
+) -> DataFrame:
+    """All that population figures need to know of a lookup, from one aggregation.
 
-
-def _known(population: DataFrame, small_area: str) -> DataFrame:
-    return population.where("pop IS NOT NULL").select(F.col("area_code").alias(small_area), "pop")
-
-
-def postcode_weights(lookup: DataFrame, population: DataFrame, small_area: str) -> DataFrame:
-    """Per small area with a population and a postcode: ``postcode_count``, ``pop`` and ``weight``."""
-    counts = lookup.groupBy(small_area).agg(F.count_distinct("postcode").alias("postcode_count"))
-    return counts.join(_known(population, small_area), small_area).withColumn("weight", _weight())
-
-
-def weighted_rows(lookup: DataFrame, population: DataFrame, small_area: str) -> DataFrame:
-    """The rows of a stored lookup with their ``weight``."""
-    weights = postcode_weights(lookup, population, small_area).select(small_area, F.col("weight").cast("double"))
-    return look_up(lookup, weights, small_area, "inner")
-
-
-def tally(lookup: DataFrame, small_area: str, layers: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """All that population overlaps need to know of a lookup, from one pass over it.
-
-    ``row_count`` is the number of rows with each combination of codes. Over the rows of one small
-    area, ``postcodes`` adds up to its distinct postcodes. Tallies of disjoint sets of postcodes can
-    be added and subtracted, and ``by`` keeps such sets apart.
+    ``row_count`` is the number of lookup rows with each combination of codes. Over the rows of one
+    small area, ``postcodes`` adds up to its distinct postcodes. Tallies of disjoint sets of
+    postcodes can be added and subtracted, and ``by`` keeps such sets apart. ``more`` holds further
+    SQL aggregates.
     """
-    codes = list(dict.fromkeys([*by, small_area, *layers]))
-    groups = lookup.groupingSets([[*by, small_area, "postcode"], codes], *codes, "postcode")
-    counted = groups.agg(F.count("*").alias("rows"), F.grouping("postcode").alias("of_codes"))
-    sums = F.expr("sum(rows * of_codes) AS row_count"), F.expr("sum(1 - of_codes) AS postcodes")
-    return counted.groupBy(*codes).agg(*sums)
+    others = [layer for layer in layers if layer != small_area]
+    rows = contained.withColumns({f"_first_{layer}": F.get(layer, 0) for layer in others})
+    rows = one_row_per_area(rows, small_area, *others).where(F.isnotnull(small_area))
+    is_first = " AND ".join(f"`{layer}` <=> `_first_{layer}`" for layer in others) or "true"
+    sums = "count(*) AS row_count", f"count_if({is_first}) AS postcodes", *more
+    return rows.groupBy(*by, small_area, *others).agg(*map(F.expr, sums))
 
 
 def add_tallies(before: DataFrame, difference: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Move a tally by one that was kept apart by a ``sign`` of 1 or -1. Combinations left empty go."""
     rows = before.withColumn("sign", F.lit(1)).unionByName(difference)
     sums = (F.expr(f"sum(sign * {name}) AS {name}") for name in ("row_count", "postcodes"))
-    return rows.groupBy(*codes).agg(*sums).where("row_count > 0 OR postcodes > 0")
+    return rows.groupBy(*codes).agg(*sums).where("row_count > 0")
 
 
 def weigh(tallied: DataFrame, population: DataFrame, small_area: str) -> DataFrame:
-    """Add to a tally the ``people`` of each combination of codes."""
+    """Add to a tally each small area's ``postcode_count``, ``pop`` and ``weight``, and each row's ``people``.
+
+    The weight is people per postcode in single precision. Where nobody lives it is 1, so that
+    shares stay defined.
+    """
     counted = tallied.withColumn("postcode_count", F.sum("postcodes").over(Window.partitionBy(small_area)))
-    inhabited = counted.where("row_count > 0").join(_known(population, small_area), small_area)
-    return inhabited.withColumn("people", F.col("row_count") * _weight().cast("double"))
+    known = population.where("pop IS NOT NULL").withColumnRenamed("area_code", small_area)
+    weighted = counted.join(known, small_area).selectExpr("*", "float(IF(pop = 0, 1, pop / postcode_count)) AS weight")
+    return weighted.selectExpr("*", "row_count * double(weight) AS people")
 
 
 def population_overlap(weighed: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
@@ -82,38 +71,49 @@ def population_overlap(weighed: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     return totalled.selectExpr(*PAIR_KEY, "overlap_pop / original_pop AS percentage_overlap_pop", "overlap_pop", "original_pop")
 
 
-def per_area(rows: DataFrame, small_area: str, layers: Sequence[str]) -> DataFrame:
-    """Per area of the layers: the population, postcodes and small areas of its weighted rows."""
-    stacked = rows.unpivot(["postcode", small_area, "weight"], list(layers), "layer", "area_code")
+def per_area(contained: DataFrame, population: DataFrame, small_area: str, layers: Sequence[str]) -> DataFrame:
+    """Per area of the layers: the population, distinct postcodes and small areas of its weighted rows."""
+    # Postcodes that are inside the same areas count alike, so each such class is handled as one.
+    classes = contained.withColumn("class", F.struct(small_area, *layers))
+    weighed = weigh(tally(classes, small_area, layers, by=["class"]), population, small_area)
+    stacked = weighed.unpivot(["class", small_area, "row_count", "people"], list(layers), "layer", "area_code")
+    per_class = stacked.where("area_code IS NOT NULL").groupBy("layer", "area_code", "class")
+    per_class = per_class.agg(*map(F.expr, ("sum(people) AS people", "max(row_count) AS postcodes")), F.collect_set(small_area).alias("small"))
     return (
-        stacked.where("area_code IS NOT NULL")
+        per_class.selectExpr("*", "posexplode(small)")
         .groupBy("layer", "area_code")
         .agg(
-            F.sum("weight").alias("population"),
-            F.count_distinct("postcode").alias("postcode_count"),
-            F.count_distinct(small_area).alias("small_area_count"),
+            F.expr("sum(people) FILTER (WHERE pos = 0) AS population"),
+            F.expr("sum(postcodes) FILTER (WHERE pos = 0) AS postcode_count"),
+            F.expr("count(DISTINCT col) AS small_area_count"),
         )
     )
 
 
-def centres(rows: DataFrame, layer: str) -> DataFrame:
+# What ``centres`` needs of a tally.
+POSITION_SUMS = ("sum(double(eastings)) AS sum_x", "sum(double(northings)) AS sum_y")
+
+
+def centres(weighed: DataFrame, layer: str) -> DataFrame:
     """Per area: its population and the weighted mean position of its rows, in the grid and in degrees."""
-    weighted = rows.where(F.isnotnull(layer)).groupBy(layer).agg(
-        F.expr("sum(weight) AS population"),
-        F.expr("sum(weight * eastings) / sum(weight) AS center_x"),
-        F.expr("sum(weight * northings) / sum(weight) AS center_y"),
-    )
-    return convert_points(weighted, ("center_x", "center_y"), ("center_lon", "center_lat"))
+    means = (F.expr(f"sum(double(weight) * sum_{axis}) / sum(people) AS center_{axis}") for axis in "xy")
+    in_grid = weighed.where(F.isnotnull(layer)).groupBy(layer).agg(F.sum("people").alias("population"), *means)
+    return convert_points(in_grid, ("center_x", "center_y"), ("center_lon", "center_lat"))
+
 
+def weight_quantiles(weighed: DataFrame, layer: str, percents: Sequence[int]) -> DataFrame:
+    """Per area: its weighted rows, their greatest weight and percentiles of their weights.
 
-def weight_quantiles(rows: DataFrame, layer: str, percents: Sequence[int], rank_error: float = 0.001) -> DataFrame:
-    """Per area: its rows, greatest weight, and weight percentiles from a mergeable sketch."""
-    sketch = F.percentile_approx("weight", [percent / 100 for percent in percents], round(1 / rank_error))
-    return rows.where(F.isnotnull(layer)).groupBy(layer).agg(
-        F.count("*").alias("row_count"),
-        F.max("weight").alias("max_weight"),
-        *(sketch[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+    All rows of a small area weigh the same, so the tally is already a summary with one entry per
+    small area, and percentiles read from it have no error at all.
+    """
+    steps = weighed.where(F.isnotnull(layer)).groupBy(layer, F.col("weight").cast("double").alias("weight"))
+    per_area = Window.partitionBy(layer)
+    ranked = steps.agg(F.sum("row_count").alias("rows")).withColumns(
+        {"so_far": F.sum("rows").over(per_area.orderBy("weight")), "all_rows": F.sum("rows").over(per_area)}
     )
+    quantiles = (F.expr(f"min(weight) FILTER (WHERE so_far * 100 >= all_rows * {p}) AS p{p}") for p in percents)
+    return ranked.groupBy(layer).agg(F.sum("rows").alias("row_count"), F.max("weight").alias("max_weight"), *quantiles)
 
 
 def reconcile(weighed: DataFrame, population: DataFrame, areas: DataFrame, small_area: str, layer: str) -> DataFrame:

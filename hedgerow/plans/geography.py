@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hedgerow.operators import crosswalks, lookups, overlay, population
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers
-from hedgerow.operators.locate import locate
+from hedgerow.operators.locate import containing_areas
 from hedgerow.operators.mask import Mask
 from hedgerow.operators.pairs import Pair
 from hedgerow.session import once, side_by_side
 from hedgerow.sources.inputs import DATA_ZONES, DISTRICTS, NEW_SEATS, OLD_SEATS, SMALL_AREAS, Inputs
-from hedgerow.storage import scratch
 
 LOOKUP_LAYERS = (SMALL_AREAS, DISTRICTS, OLD_SEATS, NEW_SEATS)
 # The directed layer pairs that a release publishes.
@@ -71,28 +70,25 @@ class Geography:
         return self._ground()
 
     def proxy_points(self) -> DataFrame:
-        return lookups.proxy_points(self.ground.pieces_of(DATA_ZONES))
+        return lookups.proxy_points(self.ground.bundles_of(DATA_ZONES))
 
     def points(self) -> DataFrame:
         """Every postcode and proxy point once."""
         return self.inputs.points().unionByName(self.proxy_points()).distinct()
 
-    def lookup(self) -> DataFrame:
-        """The points with a code column per layer."""
-        return locate(self.points(), self.ground, {name: name for name in self.names}, like=self.inputs.points())
+    def contained(self) -> DataFrame:
+        """The points with, for each layer, the array of codes that they are inside."""
+        columns = {name: name for name in self.names}
+        return containing_areas(self.points(), self.ground, columns, like=self.inputs.points())
 
-    def weighted_rows(self, *columns: str) -> DataFrame:
-        """Some columns of the lookup rows that have a ``weight``, their small area's people per postcode."""
-        stored = scratch.checkpoint(self.lookup().select("postcode", *self.names, *columns), "lookup")
-        return population.weighted_rows(stored, self.inputs.population(), SMALL_AREAS)
-
-    def people(self, lookup: DataFrame | None = None) -> DataFrame:
-        """The ``people`` of each combination of areas, from a stored lookup if one is given."""
-        tallied = population.tally(self.lookup() if lookup is None else lookup, SMALL_AREAS, self.names)
+    def people(self, contained: DataFrame | None = None, more: Sequence[str] = ()) -> DataFrame:
+        """The weighed tally of ``contained``, or of a stored copy of it, with any ``more`` aggregates."""
+        contained = self.contained() if contained is None else contained
+        tallied = population.tally(contained, SMALL_AREAS, self.names, more=more)
         return population.weigh(tallied, self.inputs.population(), SMALL_AREAS)
 
-    def by_population(self, lookup: DataFrame | None = None) -> DataFrame:
-        return population.population_overlap(self.people(lookup), self.pairs)
+    def by_population(self, contained: DataFrame | None = None) -> DataFrame:
+        return population.population_overlap(self.people(contained), self.pairs)
 
     def by_area(self) -> DataFrame:
         ground, mask = side_by_side(self.inputs.spark, self._ground, self._mask)

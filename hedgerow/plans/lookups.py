@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from hedgerow.functions import geometry, postcodes
 from hedgerow.functions.projection import DEGREES, convert_points
-from hedgerow.operators import borders, harmonise, learning, lookups
+from hedgerow.operators import harmonise, learning, lookups
 from hedgerow.operators.batches import spread
 from hedgerow.operators.ground import Ground, trapezoids
 from hedgerow.operators.layers import Layers
-from hedgerow.operators.locate import POSITION, locate, locate_once
+from hedgerow.operators.locate import POSITION, locate, locate_once, near_other_areas, nearest_area
 from hedgerow.plans.geography import LOOKUP_LAYERS, Geography, named_after
 from hedgerow.session import for_each, side_by_side
 from hedgerow.sources.csv_files import POINT_COLUMNS, write_point_files
@@ -119,7 +119,7 @@ def assign_points_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
         return Ground.of(Layers.declare(areas, "seat", epsg=DEGREES))
 
     ground, points = side_by_side(spark, seats, lambda: scratch.checkpoint(reproject_points(spark, data_dir), "points"))
-    placed = locate_once(points, ground, {"seat": "seat"}, IN_DEGREES).withColumn("seat", F.split("seat", "\t", 2))
+    placed = locate_once(points.distinct(), ground, {"seat": "seat"}, IN_DEGREES).withColumn("seat", F.split("seat", "\t", 2))
     name = "IF(startswith(seat[1], '0'), substring(seat[1], 2), NULL) AS seat_name"
     return placed.selectExpr("postcode", *IN_DEGREES, "seat[0] AS nation", name)
 
@@ -130,13 +130,13 @@ def nearest_area_fallback(spark: SparkSession, data_dir: str, radius: float = 50
     ground = Ground.of(inputs.layers(NEW_SEATS))
     placed = locate(inputs.points().where(lookups.has_position()), ground, {NEW_SEATS: "seat"})
     stray = scratch.checkpoint(placed.where("seat IS NULL").drop("seat").distinct(), "stray")
-    return named_after(borders.nearest_area(stray, ground, NEW_SEATS, radius).drop(*POSITION), area_code=NEW_SEATS)
+    return named_after(nearest_area(stray, ground, NEW_SEATS, radius).drop(*POSITION), area_code=NEW_SEATS)
 
 
 def near_border_postcodes(spark: SparkSession, data_dir: str, radius: float = 10.0) -> DataFrame:
     """Flag postcodes so close to another seat that some of their addresses may lie in it."""
     inputs = Inputs(spark, data_dir)
-    near = borders.near_other_areas(inputs.points(), Ground.of(inputs.layers(NEW_SEATS)), NEW_SEATS, radius)
+    near = near_other_areas(inputs.points().distinct(), Ground.of(inputs.layers(NEW_SEATS)), NEW_SEATS, radius)
     flagged = near.selectExpr("postcode", "own_code", "area_code AS other_seat", "distance_m")
     return named_after(flagged, own_code=NEW_SEATS)
 
@@ -145,7 +145,7 @@ def predict_seat_from_postcode(spark: SparkSession, data_dir: str, out_dir: str
     """Guess each postcode's seat from its text and ward and from other postcodes, never from its position."""
     folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)
     points = inputs.table("postcode_points").selectExpr("postcode", *POSITION, "nullif(admin_ward_code, '') AS ward")
-    placed = locate_once(points, Ground.of(inputs.layers(NEW_SEATS)), {NEW_SEATS: "known_seat"})
+    placed = locate_once(points.distinct(), Ground.of(inputs.layers(NEW_SEATS)), {NEW_SEATS: "known_seat"})
     labelled = placed.drop(*POSITION).withColumn("cleaned", postcodes.clean("postcode"))
 
     street, sector = (f"left(cleaned, length(cleaned) - {dropped})" for dropped in (1, 2))

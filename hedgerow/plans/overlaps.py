@@ -57,16 +57,16 @@ def population_overlap(
 
 
 def build_crosswalks(
-    geography: Geography, stages: Stages, lookup: Callable[[], DataFrame] | None = None
+    geography: Geography, stages: Stages, contained: Callable[[], DataFrame] | None = None
 ) -> dict[Pair, DataFrame]:
     """Write each pair's area, population and combined table unless it is done; return the combined ones.
 
-    ``lookup`` supplies a stored wide lookup to use instead of placing the points again.
+    ``contained`` supplies a stored copy of the geography's placed points, if other stages need them too.
     """
     spark = stages.spark
     stacked = {
         "area": once(lambda: scratch.checkpoint(geography.by_area(), "area")),
-        "pop": once(lambda: scratch.checkpoint(geography.by_population(lookup() if lookup else None), "pop")),
+        "pop": once(lambda: scratch.checkpoint(geography.by_population(contained() if contained else None), "pop")),
     }
 
     def build_pair(pair: Pair) -> DataFrame:
@@ -118,8 +118,7 @@ def intersection_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_area_overlap(spark: SparkSession, data_dir: str, error: float = 0.019) -> DataFrame:
     """Preview the land crosswalk from old to new seats, with every share right to within a stated error."""
-    inputs = Inputs(spark, data_dir)
-    shares = overlay.approximate_shares(inputs.layers(OLD_SEATS), Ground.of(inputs.layers(NEW_SEATS)), error)
+    shares = overlay.approximate_shares(Inputs(spark, data_dir).layers(), (OLD_SEATS, NEW_SEATS), error)
     return named_after(shares, left_code=OLD_SEATS, right_code=NEW_SEATS)
 
 

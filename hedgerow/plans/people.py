@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.operators import apportion, learning, population
 from hedgerow.operators.ground import centroids
-from hedgerow.operators.locate import POSITION, locate, locate_once
+from hedgerow.operators.locate import locate, locate_once
 from hedgerow.plans.geography import Geography, named_after
 from hedgerow.sources.inputs import DISTRICTS, NEW_SEATS, OLD_SEATS, SMALL_AREAS
 from hedgerow.storage import scratch, tables
@@ -27,33 +27,32 @@ POPULATION_FEATURES = (
 
 def postcode_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the people per postcode of each small area, the weight behind every population figure."""
-    geography = Geography.of_layers(spark, data_dir, SMALL_AREAS)
-    weights = population.postcode_weights(geography.lookup(), geography.inputs.population(), SMALL_AREAS)
-    return named_after(weights, SMALL_AREAS)
+    weighed = Geography.of_layers(spark, data_dir, SMALL_AREAS).people()
+    return named_after(weighed.select(SMALL_AREAS, "postcode_count", "pop", "weight"), SMALL_AREAS)
 
 
 def population_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the population of every district, old seat and new seat."""
-    layers = DISTRICTS, OLD_SEATS, NEW_SEATS
-    return population.per_area(Geography.of(spark, data_dir).weighted_rows(), SMALL_AREAS, layers)
+    geography, layers = Geography.of(spark, data_dir), (DISTRICTS, OLD_SEATS, NEW_SEATS)
+    return population.per_area(geography.contained(), geography.inputs.population(), SMALL_AREAS, layers)
 
 
 def population_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each new seat's people live on average, which its centroid does not show."""
-    rows = Geography.of(spark, data_dir).weighted_rows(*POSITION)
-    return named_after(population.centres(rows, NEW_SEATS), NEW_SEATS)
+    weighed = Geography.of(spark, data_dir).people(more=population.POSITION_SUMS)
+    return named_after(population.centres(weighed, NEW_SEATS), NEW_SEATS)
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of people per postcode in each district, to show where few points carry the figures."""
-    rows = Geography.of(spark, data_dir).weighted_rows()
-    return named_after(population.weight_quantiles(rows, DISTRICTS, [50, 90, 99]), DISTRICTS)
+    weighed = Geography.of(spark, data_dir).people()
+    return named_after(population.weight_quantiles(weighed, DISTRICTS, [50, 90, 99]), DISTRICTS)
 
 
 def population_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace where people are lost or added between the population table and the new seats."""
     geography = Geography.of(spark, data_dir)
-    with_ground = geography.ground.pieces_of(SMALL_AREAS).selectExpr("area_code", "true AS has_ground").distinct()
+    with_ground = geography.ground.bundles_of(SMALL_AREAS).selectExpr("area_code", "true AS has_ground").distinct()
     areas = geography.layers.only(SMALL_AREAS).areas.select("area_code").join(with_ground, "area_code", "left")
     traced = population.reconcile(geography.people(), geography.inputs.population(), areas, SMALL_AREAS, NEW_SEATS)
     return named_after(traced, area_code=SMALL_AREAS)
@@ -104,11 +103,11 @@ def _small_area_facts(geography: Geography) -> DataFrame:
     proxies = geography.proxy_points().withColumn("is_proxy", F.lit(True))
     points = postcodes.unionByName(proxies, allowMissingColumns=True)
     counts = (
-        locate(points, ground, {SMALL_AREAS: "area_code"}, like=postcodes)
+        locate(points, ground, {SMALL_AREAS: "area_code"})
         .groupBy("area_code")
         .agg(F.count_distinct("postcode").alias("point_count"), F.count_if("is_proxy").alias("proxies"))
     )
-    areas = locate_once(centroids(ground.pieces_of(SMALL_AREAS)), ground, {DISTRICTS: "district"}, ("x", "y"))
+    areas = locate_once(centroids(ground.bundles_of(SMALL_AREAS)), ground, {DISTRICTS: "district"}, ("x", "y"))
     counted = areas.join(counts, "area_code", "left").fillna(0, ["point_count", "proxies"])
     return counted.join(geography.inputs.population(), "area_code", "left")
 
@@ -116,7 +115,7 @@ def _small_area_facts(geography: Geography) -> DataFrame:
 def estimate_missing_population(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn small-area population from postcodes, land and district, to fill the gaps in the population table."""
     folder = scratch.output_folder(spark, out_dir)
-    facts = _small_area_facts(Geography.of_layers(spark, data_dir, DISTRICTS))
+    facts = _small_area_facts(Geography.of_layers(spark, data_dir, SMALL_AREAS, DISTRICTS))
     estimated = learning.estimate_counts(facts, "area_code", "pop", POPULATION_FEATURES, "district").selectExpr(
         "area_code",
         "point_count",

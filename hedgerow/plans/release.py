@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from hedgerow.functions.projection import DEGREES, GRID
 from hedgerow.operators import lookups
 from hedgerow.operators.layers import Layers
-from hedgerow.operators.locate import POSITION
+from hedgerow.operators.locate import POSITION, one_row_per_area
 from hedgerow.operators.pairs import Pair, stack
 from hedgerow.operators.quality import Profile, validate
 from hedgerow.plans.geography import PAIRS, Geography
 from hedgerow.plans.lookups import as_point_file_rows
 from hedgerow.plans.overlaps import CROSSWALK_INPUTS, build_crosswalks, stored_crosswalks, table_name
 from hedgerow.plans.seats import seat_rules, seat_table
-from hedgerow.session import for_each, local_rows, side_by_side
+from hedgerow.session import for_each, local_rows, once, side_by_side
 from hedgerow.sources import geoparquet
 from hedgerow.sources.inputs import DATA_ZONES, DISTRICTS, NEW_SEATS, OLD_SEATS, PUBLISHERS, SMALL_AREAS, Inputs
 from hedgerow.storage import scratch, tables
@@ -79,16 +79,15 @@ def full_release_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     # Whole metres, like the other layers, so that borders which are meant to be the same are.
     layers = inputs.layers(SMALL_AREAS, DISTRICTS, OLD_SEATS, DATA_ZONES) + usable.converted_to(GRID, digits=0)
     geography = Geography(inputs, pairs=PAIRS, layers=layers)
-
-    def wide_lookup() -> DataFrame:
-        return stages.table("wide_lookup.parquet", lambda: geography.lookup().drop(*POSITION))
+    contained = once(lambda: scratch.checkpoint(geography.contained().drop(*POSITION), "contained"))
 
     def published() -> DataFrame:
         return lookups.published_lookup(inputs.points(), geography.ground, NEW_SEATS)
 
     crosswalks, *_ = side_by_side(
         spark,
-        lambda: build_crosswalks(geography, stages, wide_lookup),
+        lambda: build_crosswalks(geography, stages, contained),
+        lambda: stages.table("wide_lookup.parquet", lambda: one_row_per_area(contained(), *geography.names)),
         lambda: stages.table("seat_checks.parquet", lambda: validate(seats, seat_rules())),
         lambda: stages.table("seats_set_aside.parquet", lambda: judged.where("reason IS NOT NULL")),
         lambda: stages.table("proxy_points.parquet", lambda: as_point_file_rows(geography.proxy_points())),

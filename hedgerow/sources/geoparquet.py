@@ -14,7 +14,6 @@ from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
@@ -24,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hedgerow.functions.projection import DEGREES, GRID, require_known
-from hedgerow.operators.batches import spread
+from hedgerow.operators.batches import runs, spread
 from hedgerow.session import ship_package
 from hedgerow.storage import files, tables
 
@@ -53,8 +52,10 @@ def write(layer: DataFrame, folder: str, epsg: int, file_per: str | None = None)
     folder = files.qualified(spark, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, runs in groupby(_runs(batches, file_per), key=lambda run: run[0]):
-            _write_file(folder, name, schema, (batch for _, batch in runs))
+        task = f"{TaskContext.get().partitionId():05d}"
+        labelled = runs(batches, file_per) if file_per else ((task, batch) for batch in batches)
+        for name, parts in groupby(labelled, key=lambda part: quote(str(part[0]), safe="")):
+            _write_file(folder, name, schema, (batch for _, batch in parts))
             yield pa.record_batch({"file": [name]})
 
     ship_package(spark)
@@ -86,18 +87,6 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@"))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], column: str | None) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut batches where a sorted column changes, naming each piece after its value or else its task."""
-    for batch in batches:
-        if column is None:
-            yield f"{TaskContext.get().partitionId():05d}", batch
-            continue
-        runs = pc.run_end_encode(batch[column])
-        ends = runs.run_ends.to_pylist()
-        for value, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield quote(str(value), safe=""), batch.slice(start, end - start)
-
-
 def _write_file(folder: str, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
     """Write under a hidden name and then move into place, so a lost or doubled task leaves one whole file."""
     system, path = _file_system(folder)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hedgerow.operators import changes, lookups, population
 from hedgerow.operators.converter import DEFAULT_OUTPUT, Converter, with_keys
 from hedgerow.operators.ground import Ground
-from hedgerow.operators.locate import POSITION, locate, locate_once
+from hedgerow.operators.locate import POSITION, containing_areas, locate_once
 from hedgerow.operators.pairs import unstack
 from hedgerow.plans.converter import ANSWER_COLUMNS
 from hedgerow.plans.geography import Geography, named_after
@@ -155,12 +155,13 @@ def follow_population_changes(feed: DataFrame, geography: Geography, folder: str
 
     def start() -> None:
         if not tables.current(spark, crosswalk):
-            publish(population.tally(geography.lookup(), SMALL_AREAS, layers), 0)
+            publish(population.tally(geography.contained(), SMALL_AREAS, layers), 0)
 
     def move_tally(deciding: DataFrame, number: int) -> None:
         leaving = points.read(before=number).join(deciding, "postcode", "left_semi").withColumn("sign", F.lit(-1))
         arriving = deciding.where("NOT deleted").selectExpr("postcode", *POSITION, "1 AS sign")
-        moved = locate(leaving.unionByName(arriving), geography.ground, dict(zip(layers, layers)), like=deciding)
+        moves = leaving.unionByName(arriving)
+        moved = containing_areas(moves, geography.ground, {layer: layer for layer in layers}, like=deciding)
         difference = population.tally(moved, SMALL_AREAS, layers, by=["sign"])
         before = tables.load(spark, tally_path(number), difference.drop("sign").schema)
         publish(population.add_tallies(before, difference, layers), number + 1)
