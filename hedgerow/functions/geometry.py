@@ -32,7 +32,7 @@ def summary(geometry: Column | str) -> Column:
         vertices = shapes.sum_per_shape(shapes.ring_sizes).astype(np.int64)
         counts = [shapes.sum_per_shape(shapes.ring_role == role).astype(np.int32) for role in (1, -1)]
         box = [pa.array(side, mask=vertices == 0) for side in shapes.boxes()]
-        return pa.StructArray.from_arrays([*counts, vertices, *box], ["polygon_count", "hole_count", "vertex_count", *BOX])
+        return pa.StructArray.from_arrays([*counts, vertices, *box], ["polygon_count", "hole_count", *EXTENT])
 
     fields = "polygon_count int, hole_count int, vertex_count bigint, " + ", ".join(f"{side} double" for side in BOX)
     return _on_batches(summarise, fields)(geometry)
@@ -60,10 +60,8 @@ def measures(geometry: Column | str, repaired: bool = False) -> Column:
             return shapes.sum_per_shape(shapes.sum_per_ring(values))
 
         area = total(fans)
-        centroid = [
-            pa.array(total(fans * (c[first] + c + c[shapes.next_vertex])) / np.where(area > 0, 3 * area, 1), mask=area <= 0)
-            for c in (shapes.x, shapes.y)
-        ]
+        moments = (total(fans * (c[first] + c + c[shapes.next_vertex])) for c in (shapes.x, shapes.y))
+        centroid = [pa.array(moment / np.where(area > 0, 3 * area, 1), mask=area <= 0) for moment in moments]
         return pa.StructArray.from_arrays([pa.array(area, mask=shapes.kinds == 0), *centroid], ["area", "x", "y"])
 
     return _on_batches(measure, "area double, x double, y double")(geometry)

@@ -1,4 +1,4 @@
-"""Reading, rounding and formatting the numbers of published tables."""
+"""Reading, rounding and formatting the numbers of published tables. Arguments are column names or SQL."""
 
 from __future__ import annotations
 
@@ -6,21 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_count(text: Column | str) -> Column:
+def parse_count(text: str) -> Column:
     """1 to 18 digits, with any thousands separators and outer spaces; null for anything else."""
-    digits = F.trim(F.replace(text, F.lit(",")))
-    return F.when(digits.rlike(r"^[0-9]{1,18}\z"), digits.try_cast("long"))
+    return F.expr(rf"try_cast(regexp_extract(replace({text}, ','), r'^ *([0-9]{{1,18}}) *\z') AS BIGINT)")
 
 
-def round_half_even(value: Column, digits: int) -> Column:
+def round_half_even(value: str, digits: int) -> Column:
     """Scale in double precision, round halves to even and scale back.
 
-    ``bround`` rounds the decimal expansion instead, and so differs on values such as 0.285.
+    ``bround`` rounds the decimal expansion instead, and so differs on values such as 1.015.
     """
-    scale = 10.0**digits
-    return F.rint(value * scale) / scale
+    return F.expr(f"rint(({value}) * 1e{digits}D) / 1e{digits}D")
 
 
-def format_percent(share: Column) -> Column:
+def format_percent(share: str) -> Column:
     """A share as a whole percentage such as ``74%``, halves going to even."""
-    return F.concat(F.rint(share * 100).cast("long").cast("string"), F.lit("%"))
+    return F.expr(f"string(bigint(rint(({share}) * 100))) || '%'")

@@ -1,4 +1,4 @@
-"""Cleaning, testing and ordering postcodes."""
+"""Cleaning, testing and ordering postcodes. Arguments are column names or SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space and the byte order mark.
-BLANKS = r"[\p{IsWhite_Space}\x{FEFF}]+"
+BLANK = r"[\p{IsWhite_Space}\x{FEFF}]"
 # An outward code (A9, A99, A9A, AA9, AA99 or AA9A) followed by 9AA.
 SHAPE = r"^[A-Z]{1,2}[0-9][A-Z0-9]?[0-9][A-Z]{2}\z"
 # Northern Ireland's postcodes, which lookups and the converter leave out.
@@ -17,31 +17,42 @@ KEY_LIMIT = 36**7
 KEYS_PER_OUTWARD_CODE = 36**3
 
 
-def clean(text: Column | str) -> Column:
+def _cleaned(text: str) -> str:
+    return f"upper(regexp_replace({text}, r'{BLANK}+', ''))"
+
+
+def clean(text: str) -> Column:
     """The text without white space, upper-cased."""
-    return F.upper(F.regexp_replace(text, BLANKS, ""))
+    return F.expr(_cleaned(text))
 
 
-def is_well_formed(cleaned: Column | str) -> Column:
+def is_well_formed(cleaned: str) -> Column:
     """Whether cleaned text has the shape of a postcode, existing or not; false for null."""
-    return F.coalesce(F.regexp_like(cleaned, F.lit(SHAPE)), F.lit(False))
+    return F.expr(f"({cleaned} RLIKE r'{SHAPE}') IS TRUE")
 
 
-def is_excluded(cleaned: Column | str) -> Column:
+def is_excluded(cleaned: str) -> Column:
     """Whether cleaned text starts like a postcode of Northern Ireland; false for null."""
-    return F.coalesce(F.startswith(cleaned, F.lit(EXCLUDED_PREFIX)), F.lit(False))
+    return F.expr(f"startswith({cleaned}, '{EXCLUDED_PREFIX}') IS TRUE")
+
+
+def is_publishable(text: str) -> Column:
+    """Whether text would not be excluded once cleaned. Most postcodes pass on a test that needs no cleaning."""
+    letter = EXCLUDED_PREFIX[0]
+    suspect = f"contains({text}, '{letter}') OR contains({text}, '{letter.lower()}')"
+    return F.expr(f"IF({suspect}, NOT startswith({_cleaned(text)}, '{EXCLUDED_PREFIX}'), true)")
 
 
-def key(cleaned: Column | str) -> Column:
+def key(cleaned: str) -> Column:
     """The sortable integer of a well-formed postcode that is not excluded, otherwise null."""
-    return F.when(is_well_formed(cleaned) & ~is_excluded(cleaned), F.conv(cleaned, 36, 10).cast("long"))
+    return F.when(is_well_formed(cleaned) & ~is_excluded(cleaned), F.expr(f"bigint(conv({cleaned}, 36, 10))"))
 
 
-def outward_code(cleaned: Column | str) -> Column:
+def outward_code(cleaned: str) -> Column:
     """``KT13`` for ``KT135PM``."""
-    return F.left(cleaned, F.length(cleaned) - 3)
+    return F.expr(f"left({cleaned}, length({cleaned}) - 3)")
 
 
-def sector(cleaned: Column | str) -> Column:
+def sector(cleaned: str) -> Column:
     """``KT13 5`` for ``KT135PM``."""
-    return F.concat(outward_code(cleaned), F.lit(" "), F.substring(cleaned, -3, 1))
+    return F.concat(outward_code(cleaned), F.expr(f"' ' || substring({cleaned}, -3, 1)"))

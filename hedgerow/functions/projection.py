@@ -7,12 +7,12 @@ expressions, and the vertices inside a geometry as NumPy arrays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 GRID = 27700
 DEGREES = 4326
@@ -34,15 +34,32 @@ SHIFT_METRES = (446.448, -125.157, 542.060)
 ROTATION_ARC_SECONDS = (0.1502, 0.2470, 0.8421)
 SCALE_PPM = -20.4894
 
-_MATHS = ("sin", "cos", "sinh", "cosh", "tanh", "asin", "atan2", "atanh", "sqrt", "hypot", "radians", "degrees")
+_UNARY = ("sin", "cos", "sinh", "cosh", "asin", "atanh", "sqrt", "radians", "degrees")
+_ARITY = dict.fromkeys(_UNARY, 1) | {"atan2": 2, "hypot": 2}
 
 
-def _maths(library, let) -> SimpleNamespace:
-    """The functions of NumPy or Spark; ``let`` marks a value that is used more than once."""
-    return SimpleNamespace(let=let, **{name: getattr(library, name) for name in _MATHS})
+class _Term:
+    """SQL text that Python's arithmetic operators extend."""
 
+    def __init__(self, text: str):
+        self.text = text
 
-_NUMPY = _maths(np, lambda value: value)
+    def __repr__(self) -> str:
+        return self.text
+
+    @staticmethod
+    def template(form: str) -> Callable[..., _Term]:
+        return lambda *terms: _Term(form.format(*(t if isinstance(t, _Term) else f"{t!r}D" for t in terms)))
+
+    __add__, __radd__ = template("({0} + {1})"), template("({1} + {0})")
+    __sub__, __rsub__ = template("({0} - {1})"), template("({1} - {0})")
+    __mul__, __rmul__ = template("({0} * {1})"), template("({1} * {0})")
+    __truediv__, __rtruediv__ = template("({0} / {1})"), template("({1} / {0})")
+
+
+# The formulas get their functions as ``m``, where ``m.let`` marks a value that is used more than once.
+_NUMPY = SimpleNamespace(let=lambda value: value, **{name: getattr(np, name) for name in _ARITY})
+_SQL = {name: _Term.template(f"{name}({', '.join(['{}'] * arity)})") for name, arity in _ARITY.items()}
 
 _N = (AIRY_1830.a - AIRY_1830.b) / (AIRY_1830.a + AIRY_1830.b)
 _RADIUS = SCALE_FACTOR * AIRY_1830.a / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
@@ -140,15 +157,15 @@ def convert_points(
 ) -> DataFrame:
     """Add the converted (x, y) ``columns`` as the columns ``into``."""
     require_known(source, target)
-    steps = []
+    steps: dict[str, _Term] = {}
 
-    def let(value):
+    def let(value: _Term) -> _Term:
         name = f"_step{len(steps)}"
-        steps.append(value.alias(name))
-        return F.col(name)
+        steps[name] = value
+        return _Term(name)
 
-    converted = [F.col(name).cast("double") for name in columns]
+    converted = [_Term(f"double({name})") for name in columns]
     if source != target:
-        converted = _CONVERSIONS[source, target](_maths(F, let), *converted)
-    worked = points.select("*", *steps).withColumns(dict(zip(into, converted)))
-    return worked.drop(*(f"_step{number}" for number in range(len(steps))))
+        converted = _CONVERSIONS[source, target](SimpleNamespace(let=let, **_SQL), *converted)
+    named = steps | dict(zip(into, converted))
+    return points.selectExpr("*", *(f"{value} AS {name}" for name, value in named.items())).drop(*steps)

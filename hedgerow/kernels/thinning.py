@@ -92,6 +92,7 @@ def simplify(shapes: Shapes, tolerance: float) -> tuple[Shapes, np.ndarray]:
         loose = loose[unsettled & ~keep[loose]]
 
     dropped, shift = np.flatnonzero(~keep), np.zeros(len(shapes))
-    np.maximum.at(shift, shapes.ring_shape[ring[dropped]], _chord_distances(x, y, keep, dropped, distance_from_chord)[1])
+    _, distances = _chord_distances(x, y, keep, dropped, distance_from_chord)
+    np.maximum.at(shift, shapes.ring_shape[ring[dropped]], distances)
     ring_sizes = np.bincount(ring[keep], minlength=len(shapes.ring_sizes))
     return replace(shapes, x=x[keep], y=y[keep], ring_sizes=ring_sizes), shift

@@ -25,22 +25,24 @@ def _with_overlap(statistics: DataFrame, overlap: DataFrame, how: str) -> DataFr
     return statistics.where("amount IS NOT NULL").join(sources, ["layer", "area_code"], how)
 
 
-def counts(statistics: DataFrame, overlap: DataFrame, series: Sequence[str], share: str = "percentage_overlap_pop") -> DataFrame:
+def counts(statistics: DataFrame, overlap: DataFrame, series: Sequence[str]) -> DataFrame:
     """Share out amounts that add up. What no right area takes goes to a null ``right_code``."""
-    return _with_overlap(statistics, overlap, "left").groupBy("layer", *series, "right_code").agg(
-        F.sum(F.col("amount") * F.coalesce(share, F.lit(1.0))).alias("amount"), F.count("*").alias("source_areas")
+    shares = _with_overlap(statistics, overlap, "left")
+    return shares.groupBy("layer", *series, "right_code").agg(
+        F.expr("sum(amount * coalesce(percentage_overlap_pop, 1D)) AS amount"), F.expr("count(*) AS source_areas")
     )
 
 
 def rates(statistics: DataFrame, overlap: DataFrame, series: Sequence[str]) -> DataFrame:
     """Population-weighted means, with the people that have a figure and their share. The overlap is read twice."""
     placed = overlap.where("right_code IS NOT NULL")
-    means = _with_overlap(statistics, placed, "inner").groupBy("layer", *series, "right_code").agg(
-        F.expr("least(max(amount), greatest(min(amount), sum(amount * overlap_pop) / sum(overlap_pop))) AS amount"),
-        F.sum("overlap_pop").alias("covered_pop"),
-    )
-    everyone = placed.groupBy(F.col("left_layer").alias("layer"), "right_code").agg(F.sum("overlap_pop").alias("all_pop"))
-    return means.join(everyone, ["layer", "right_code"]).selectExpr(*means.columns, "covered_pop / all_pop AS covered_share")
+    # The bounds only keep rounding from carrying a mean past the amounts behind it.
+    mean = F.expr("least(max(amount), greatest(min(amount), sum(amount * overlap_pop) / sum(overlap_pop))) AS amount")
+    weighted = _with_overlap(statistics, placed, "inner")
+    means = weighted.groupBy("layer", *series, "right_code").agg(mean, F.expr("sum(overlap_pop) AS covered_pop"))
+    everyone = placed.groupBy(F.expr("left_layer AS layer"), "right_code").agg(F.expr("sum(overlap_pop) AS all_pop"))
+    compared = means.join(everyone, ["layer", "right_code"])
+    return compared.selectExpr(*means.columns, "covered_pop / all_pop AS covered_share")
 
 
 def compare_estimates(by_area: DataFrame, by_people: DataFrame, population: DataFrame, areas: DataFrame) -> DataFrame:
@@ -64,8 +66,8 @@ def fit_to_totals(seed: DataFrame, left_totals: DataFrame, right_totals: DataFra
     for side, totals in (("left", left_totals), ("right", right_totals)):
         targets = totals.where("amount > 0").selectExpr(f"area_code AS {side}_code", f"amount AS {side}_total")
         seed = seed.join(targets, f"{side}_code")
-    cells = scratch.checkpoint(seed, "cells")
-    fit = _fit_in_one_task if cells.count() <= CELLS_PER_TASK else _fit_by_joins
+    cells, count = scratch.checkpoint_and_count(seed, "cells")
+    fit = _fit_in_one_task if count <= CELLS_PER_TASK else _fit_by_joins
     return fit(cells, passes).select("left_code", "right_code", "seed", "fitted")
 
 
@@ -82,7 +84,8 @@ def _fit_by_joins(cells: DataFrame, passes: int) -> DataFrame:
         if remaining % PASSES_PER_CHECKPOINT == 0:
             left = scratch.checkpoint(left, "factors")
         right = rescale("right", "left", left)
-    return cells.join(left, "left_code").join(right, "right_code").withColumn("fitted", F.expr("seed * left_factor * right_factor"))
+    scaled = cells.join(left, "left_code").join(right, "right_code")
+    return scaled.selectExpr("*", "seed * left_factor * right_factor AS fitted")
 
 
 def _fit_in_one_task(cells: DataFrame, passes: int) -> DataFrame:

@@ -33,7 +33,9 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(cores if spark.sparkContext.master.startswith("local") else max(cores, shuffled), *keys)
 
 
-def map_shapes(frame: DataFrame, kernel: Callable[..., Output], columns: str, arguments: Sequence[str] = ()) -> DataFrame:
+def map_shapes(
+    frame: DataFrame, kernel: Callable[..., Output], columns: str, arguments: Sequence[str] = ()
+) -> DataFrame:
     """Replace ``geometry`` by the ``columns`` that a kernel derives from it, any number of rows per shape.
 
     The kernel gets the decoded shapes, then the ``arguments`` columns as Arrow arrays. All other

@@ -34,7 +34,7 @@ PIECES_PER_BUNDLE = 128
 TILES = Sizing(cell_to_box=6.0, crowded=20_000)
 BUNDLE = """min_x double, min_y double, max_x double, max_y double,
             area double, moment_x double, moment_y double, pieces binary"""
-_AREA = ("layer", "area_code")
+_PACKED = ("layer", "area_code", "pieces")
 
 Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -84,11 +84,14 @@ class Tile:
         present = ((self.boxes[:2] < high) & (self.boxes[2:] >= low)).all(axis=0)
         starts_x, starts_y = self.boxes[:2] >= low
         bands = planar.Bands(self.boxes, open_sides=measure is planar.shared_area)
-        laid_out = {layer: bands.lay_out(self.boxes, present & (self.layers == layer)[self.area]) for layer in set(self.layers)}
+        laid_out = {
+            layer: bands.lay_out(self.boxes, present & (self.layers == layer)[self.area]) for layer in set(self.layers)
+        }
+        wanted = [pair for pair in pairs or zip(laid_out, laid_out) if set(pair) <= laid_out.keys()]
 
         steps = [(self.area[:0], np.empty(0))]
-        for left, right in pairs or zip(laid_out, laid_out):
-            for i, j in planar.meeting(laid_out[left], laid_out[right]) if {left, right} <= laid_out.keys() else ():
+        for left, right in wanted:
+            for i, j in planar.meeting(laid_out[left], laid_out[right]):
                 # A pair counts in the one tile that holds the south-western corner of what its boxes share.
                 ours = (starts_x[i] | starts_x[j]) & (starts_y[i] | starts_y[j])
                 ours = np.flatnonzero(ours if pairs else ours & (self.area[i] < self.area[j]))
@@ -99,7 +102,8 @@ class Tile:
                 steps.append(reduce_by(np.add, keys, values[found].astype(float)))
         keys, totals = reduce_by(np.add, *map(np.concatenate, zip(*steps)))
         sides = np.divmod(keys, len(self.codes))
-        return [*(pa.array(self.layers[side], pa.string()) for side in sides), *map(self.codes.take, sides), pa.array(totals)]
+        layers = (pa.array(self.layers[side], pa.string()) for side in sides)
+        return [*layers, *map(self.codes.take, sides), pa.array(totals)]
 
 
 def sum_over_pairs(bundles: DataFrame, grid: Grid, measure: Measure, pairs: Sequence[Pair] | None) -> DataFrame:
@@ -110,11 +114,11 @@ def sum_over_pairs(bundles: DataFrame, grid: Grid, measure: Measure, pairs: Sequ
     schema = ", ".join([*(f"{name} string" for name in PAIR_KEY), "total double"])
 
     def join_tile(box: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        tile = Tile.unpack(rows.select([*_AREA, "pieces"]))
+        tile = Tile.unpack(rows.select(_PACKED))
         return pa.table(tile.sum_over_pairs([side.as_py() for side in box], measure, pairs), [*PAIR_KEY, "total"])
 
     ship_package(bundles.sparkSession)
-    tiles = spread(grid.tile(bundles.selectExpr(*_AREA, *BOX, "pieces")), *BOX).groupBy(*BOX)
+    tiles = spread(grid.tile(bundles, *_PACKED), *BOX).groupBy(*BOX)
     return tiles.applyInArrow(join_tile, schema).groupBy(*PAIR_KEY).agg(F.expr("sum(total) AS total"))
 
 
@@ -135,7 +139,7 @@ def match_points(
     """
     require_columns(points, position, "the point table")
     schema = StructType(points.schema.toNullable().fields + StructType.fromDDL(columns).fields)
-    own, packed = points.columns, ["_layer", "_area_code", "_pieces"]
+    own, packed = points.columns, [f"_{name}" for name in _PACKED]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in groupby(runs(batches, "_order"), key=lambda run: run[0] >> 1):
@@ -148,11 +152,11 @@ def match_points(
                 x, y = (batch[name].to_numpy(zero_copy_only=False).astype(float) for name in position)
                 yield pa.record_batch([*batch.select(own).columns, *kernel(tile, x, y)], schema.names)
 
-    covering = grid.cover(bundles).select("cell", *_AREA, "pieces").toDF("cell", *packed)
+    covering = grid.cover(bundles, *(f"{name} AS _{name}" for name in _PACKED))
     sample = None if like is None else grid.place(like, *position)
     placed, covering = salted(grid.place(points, *position), covering, "cell", sample)
     # One number orders by tile and then puts bundles first, which lets Spark use its radix sort.
-    order = F.expr("shiftleft(salted_key, 1) | int(_pieces IS NULL) AS _order")
-    both = placed.unionByName(covering, allowMissingColumns=True).select(*own, *packed, order)
+    order = "shiftleft(salted_key, 1) | int(_pieces IS NULL) AS _order"
+    both = placed.unionByName(covering, allowMissingColumns=True).selectExpr("* EXCEPT (cell, salted_key)", order)
     ship_package(points.sparkSession)
     return spread(both, F.shiftright("_order", 1)).sortWithinPartitions("_order").mapInArrow(match, schema)

@@ -6,7 +6,7 @@ those of one instant the greatest ``change_id`` counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.operators.ground import Ground
@@ -23,9 +23,8 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     It is a plain aggregate, so on a stream it keeps one row of state per postcode.
     """
     latest = F.max(F.struct("effective_at", "change_id", "deleted", *POSITION)).alias("latest")
-    return _as_states(changes).groupBy("postcode").agg(latest).selectExpr(
-        "postcode", "latest.eastings", "latest.northings", "latest.change_id AS last_change_id", "latest.deleted"
-    )
+    decided = _as_states(changes).groupBy("postcode").agg(latest).select("postcode", "latest.*")
+    return decided.selectExpr("postcode", *POSITION, "change_id AS last_change_id", "deleted")
 
 
 def upsert(table: DataFrame, rows: DataFrame, key: str | list[str] = "postcode") -> DataFrame:
@@ -42,7 +41,8 @@ def lookup_differences(lookup: DataFrame, rows: DataFrame, code: str = "short_co
         CASE WHEN deleted THEN IF(known, 'removed', NULL) WHEN known IS NULL THEN 'added'
              WHEN NOT old_code <=> new_code THEN 'reassigned' END AS outcome
     """
-    return new.join(old, "postcode", "left").selectExpr("postcode", outcome, "old_code", "new_code").where("outcome IS NOT NULL")
+    compared = new.join(old, "postcode", "left").selectExpr("postcode", outcome, "old_code", "new_code")
+    return compared.where("outcome IS NOT NULL")
 
 
 def area_history(points: DataFrame, changes: DataFrame, ground: Ground, layer: str) -> DataFrame:
@@ -50,16 +50,31 @@ def area_history(points: DataFrame, changes: DataFrame, ground: Ground, layer: s
 
     ``valid_from`` is inclusive and null for the starting ``points``; ``valid_to`` is exclusive and
     null while a period is open.
+
+    Periods are first found day by day. Only the first and last of each day then meet in a window
+    over the whole postcode, so one that changes without end never fills a task.
     """
-    start = points.selectExpr("postcode", "false AS deleted", *POSITION)
-    events = locate_once(_as_states(changes).unionByName(start, allowMissingColumns=True), ground, {layer: "area_code"})
-    state = F.expr("max_by(struct(deleted, IF(deleted, NULL, area_code) AS area_code), coalesce(change_id, 0))")
-    states = events.groupBy("postcode", "effective_at").agg(state.alias("state"))
-
-    # Changes that alter nothing go day by day first, so a restless postcode reaches its one window
-    # with little more than the periods that it really has.
-    timeline = Window.partitionBy("postcode").orderBy("effective_at")
-    for window in (Window.partitionBy("postcode", F.to_date("effective_at")).orderBy("effective_at"), timeline):
-        states = states.withColumn("before", F.lag("state").over(window)).where("NOT state <=> before")
-    periods = states.withColumn("valid_to", F.lead("effective_at").over(timeline)).where("NOT state.deleted")
-    return periods.selectExpr("postcode", "effective_at AS valid_from", "valid_to", "state.area_code")
+    start = points.selectExpr("postcode", "0L AS change_id", "false AS deleted", *POSITION)
+    counting = (F.expr(f"max_by({name}, change_id) AS {name}") for name in ("deleted", *POSITION))
+    events = _as_states(changes).unionByName(start, allowMissingColumns=True)
+    placed = locate_once(events.groupBy("postcode", "effective_at").agg(*counting), ground, {layer: "area_code"})
+    state = "struct(deleted, IF(deleted, NULL, area_code) AS area_code) AS state"
+
+    in_day = "OVER (PARTITION BY postcode, date(valid_from) ORDER BY valid_from)"
+    daily = (
+        placed.selectExpr("postcode", "effective_at AS valid_from", state)
+        .selectExpr("*", f"lag(state) {in_day} AS before")
+        .where("NOT state <=> before")
+        .selectExpr("*", f"lead(valid_from) {in_day} AS until")
+    )
+
+    # A period in the middle of its day is complete, and gets a partition of its own.
+    across_days = "PARTITION BY postcode, IF(before IS NOT NULL AND until IS NOT NULL, valid_from, NULL)"
+    previous = f"coalesce(before, lag(state) OVER ({across_days} ORDER BY valid_from))"
+    following = f"lead(IF(is_new, valid_from, until)) IGNORE NULLS OVER ({across_days} ORDER BY valid_from)"
+    return (
+        daily.selectExpr("*", f"NOT state <=> {previous} AS is_new")
+        .selectExpr("*", f"coalesce(until, {following}) AS valid_to")
+        .where("is_new AND NOT state.deleted")
+        .select("postcode", "valid_from", "valid_to", "state.area_code")
+    )

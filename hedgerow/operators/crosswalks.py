@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.numbers import format_percent, round_half_even
-from hedgerow.operators.pairs import LEFT_AREA, PAIR_KEY, Pair, is_one_of
+from hedgerow.functions.sql_text import quoted
+from hedgerow.operators.pairs import LEFT_AREA, PAIR_KEY, Pair, is_pair
 
 POPULATION_MEASURES = ("percentage_overlap_pop", "overlap_pop", "original_pop")
 # The area measures, and the decimals beyond which they depend on the order of summing.
@@ -21,17 +22,20 @@ def combine(area: DataFrame, population: DataFrame, keys: Sequence[str] = PAIR_K
     Land decides which pairs there are. A pair without postcodes has 0 in all three population
     columns, ``original_pop`` included, and people of a pair cut as a sliver are lost.
     """
-    steady = {name: F.round(name, decimals) for name, decimals in AREA_MEASURES.items()}
-    filled = {name: F.coalesce(name, F.lit(0.0)) for name in POPULATION_MEASURES}
+    steady = {name: f"round({name}, {decimals})" for name, decimals in AREA_MEASURES.items()}
+    filled = {name: f"coalesce({name}, 0D)" for name in POPULATION_MEASURES}
     rounded = (round_half_even(value, digits).alias(name) for name, value in (steady | filled).items())
     return area.join(population, list(keys), "left").select(*keys, *rounded)
 
 
 def best_fit(crosswalk: DataFrame) -> DataFrame:
     """For each left area the right area with most of its people, then most of its land, then the smaller code."""
-    best = F.expr("""min(struct(-overlap_pop AS by_pop, -overlap_area AS by_area, right_code,
-                                percentage_overlap_pop, percentage_overlap_area)) AS best""")
-    return crosswalk.groupBy(*LEFT_AREA).agg(best, F.expr("int(count(*)) AS candidates")).selectExpr(
+    ranking = "-overlap_pop AS by_pop, -overlap_area AS by_area, right_code"
+    chosen = crosswalk.groupBy(*LEFT_AREA).agg(
+        F.expr(f"min(struct({ranking}, percentage_overlap_pop, percentage_overlap_area)) AS best"),
+        F.expr("int(count(*)) AS candidates"),
+    )
+    return chosen.selectExpr(
         *LEFT_AREA,
         "best.right_code",
         "IF(best.by_pop < 0, 'population', 'area') AS basis",
@@ -42,10 +46,14 @@ def best_fit(crosswalk: DataFrame) -> DataFrame:
 
 
 def partners(crosswalk: DataFrame, min_share: float) -> DataFrame:
-    """For each left area the right areas that hold more than ``min_share`` of its people, largest first."""
-    entry = F.struct(-F.col("overlap_pop"), "right_code", "percentage_overlap_pop")
-    found = F.array_sort(F.collect_list(F.when(F.col("percentage_overlap_pop") > min_share, entry)))
-    return crosswalk.groupBy(*LEFT_AREA).agg(found.alias("found")).selectExpr(
+    """For each left area the right areas that hold more than ``min_share`` of its people, largest first.
+
+    Shares add up to 1, so the list of an area holds about ``1 / min_share`` entries at most.
+    """
+    entry = "struct(-overlap_pop AS by_pop, right_code, percentage_overlap_pop)"
+    found = f"sort_array(collect_list(IF(percentage_overlap_pop > {min_share}D, {entry}, NULL))) AS found"
+    listed = crosswalk.groupBy(*LEFT_AREA).agg(F.expr(found))
+    return listed.selectExpr(
         *LEFT_AREA,
         "size(found) AS partner_count",
         "IF(size(found) > 0, array_join(found.right_code, '|'), NULL) AS partner_codes",
@@ -59,25 +67,26 @@ def split_distribution(crosswalk: DataFrame, labels: Mapping[str, str], min_shar
 
     ``labels`` maps each left layer to the name of its count column.
     """
-    per_area = crosswalk.groupBy(*LEFT_AREA).agg(F.count_if(F.col("percentage_overlap_pop") > min_share).cast("int").alias("partners"))
-    counts = per_area.groupBy("partners").agg(*(F.count_if(F.col("left_layer") == layer).alias(label) for layer, label in labels.items()))
+    spanned = F.expr(f"int(count_if(percentage_overlap_pop > {min_share}D)) AS partners")
+    counts = (F.expr(f"count_if(left_layer = {quoted(layer)}) AS {label}") for layer, label in labels.items())
+    histogram = crosswalk.groupBy(*LEFT_AREA).agg(spanned).groupBy("partners").agg(*counts)
     # The window spans the histogram, which has one row per number of partners.
-    shares = {f"{label}_pct": F.try_divide(F.col(label), F.sum(label).over(Window.partitionBy())) for label in labels.values()}
-    return counts.withColumns({name: format_percent(share) for name, share in shares.items()}).where("partners > 0")
+    shares = {f"{name}_pct": format_percent(f"try_divide({name}, sum({name}) OVER ())") for name in labels.values()}
+    return histogram.withColumns(shares).where("partners > 0")
 
 
 def minority_share(crosswalk: DataFrame, layers: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
     """Per threshold and left layer: the people whose right area holds less than that share of their left area."""
 
-    def sides(layer: str, threshold: float):
-        below = F.col("percentage_overlap_pop") < threshold
-        sums = (F.sum(F.when((F.col("left_layer") == layer) & side, F.col("overlap_pop"))) for side in (below, ~below))
-        below_pop, rest_pop = (F.coalesce(total, F.lit(0.0)) for total in sums)
-        labels = F.lit(float(threshold)).alias("threshold"), F.lit(layer).alias("left_layer")
-        return F.struct(*labels, below_pop.alias("below_pop"), rest_pop.alias("rest_pop"))
+    def case(layer: str, threshold: float) -> str:
+        tests = (f"left_layer = {quoted(layer)} AND percentage_overlap_pop {sign} {threshold}D" for sign in ("<", ">="))
+        below, rest = (f"coalesce(sum(overlap_pop) FILTER (WHERE {test}), 0D)" for test in tests)
+        labels = f"{threshold}D AS threshold, {quoted(layer)} AS left_layer"
+        return f"struct({labels}, {below} AS below_pop, {rest} AS rest_pop)"
 
-    cases = F.array(*(sides(layer, threshold) for threshold in thresholds for layer in layers))
-    return crosswalk.agg(cases.alias("cases")).select(F.inline("cases")).selectExpr(
+    cases = ", ".join(case(layer, threshold) for threshold in thresholds for layer in layers)
+    sides = crosswalk.selectExpr(f"array({cases}) AS cases").selectExpr("inline(cases)")
+    return sides.selectExpr(
         "*",
         "below_pop + rest_pop AS total_pop",
         "try_divide(below_pop, below_pop + rest_pop) AS below_share",
@@ -86,24 +95,28 @@ def minority_share(crosswalk: DataFrame, layers: Sequence[str], thresholds: Sequ
 
 
 def _placed(overlap: DataFrame, pair: Pair) -> DataFrame:
-    return overlap.where(is_one_of([pair]) & F.isnotnull("right_code"))
+    return overlap.where(f"{is_pair(pair)} AND right_code IS NOT NULL")
 
 
 def predecessors(overlap: DataFrame, new: str, old: str) -> DataFrame:
     """For each new area the old one that it shares most people with, and how alike the two are.
 
-    ``overlap`` is a stored population overlap with the pair in both directions.
+    ``overlap`` is a stored population overlap with the pair in both directions. People are
+    compared at two decimals, and ties go to the smaller code.
     """
-    best = F.expr("min(struct(-rint(overlap_pop * 100), right_code, overlap_pop, original_pop)) AS best")
+    best = F.expr("min(struct(-rint(overlap_pop * 100), right_code AS predecessor, overlap_pop, original_pop)) AS best")
     main = _placed(overlap, (new, old)).groupBy("left_code").agg(best, F.expr("int(count(*)) AS predecessor_count"))
-    old_people = _placed(overlap, (old, new)).selectExpr("right_code AS left_code", "left_code AS predecessor", "original_pop AS old_pop")
-    return main.withColumn("predecessor", F.col("best.right_code")).join(old_people, ["left_code", "predecessor"]).selectExpr(
+    old_people = _placed(overlap, (old, new)).selectExpr(
+        "right_code AS left_code", "left_code AS predecessor", "original_pop AS old_pop"
+    )
+    both = main.selectExpr("*", "best.*").join(old_people, ["left_code", "predecessor"])
+    return both.selectExpr(
         "left_code",
         "predecessor",
         "predecessor_count",
-        "best.overlap_pop / best.original_pop AS share_of_new",
-        "best.overlap_pop / old_pop AS share_of_old",
-        "best.overlap_pop / (best.original_pop + old_pop - best.overlap_pop) AS similarity",
+        "overlap_pop / original_pop AS share_of_new",
+        "overlap_pop / old_pop AS share_of_old",
+        "overlap_pop / (original_pop + old_pop - overlap_pop) AS similarity",
     )
 
 
@@ -116,19 +129,22 @@ def chain(overlap: DataFrame, start: str, via: str, end: str) -> DataFrame:
     def leg(pair: Pair, *names: str) -> DataFrame:
         return _placed(overlap, pair).select("left_code", "right_code", "percentage_overlap_pop").toDF(*names)
 
-    routes = leg((start, via), "left_code", "middle", "first").join(leg((via, end), "middle", "right_code", "second"), "middle")
-    both = routes.unionByName(leg((start, end), "left_code", "right_code", "direct"), allowMissingColumns=True)
+    there, onward = leg((start, via), "left_code", "stop", "there"), leg((via, end), "stop", "right_code", "onward")
+    direct = leg((start, end), "left_code", "right_code", "direct")
+    both = there.join(onward, "stop").unionByName(direct, allowMissingColumns=True)
     return both.groupBy("left_code", "right_code").agg(
-        F.expr("coalesce(sum(first * second), 0D) AS chained_share"),
+        F.expr("coalesce(sum(there * onward), 0D) AS chained_share"),
         F.expr("coalesce(sum(direct), 0D) AS direct_share"),
-        F.expr("int(count(middle)) AS route_count"),
+        F.expr("int(count(stop)) AS route_count"),
     )
 
 
 def audit_shares(area: DataFrame, population: DataFrame, areas: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """For every left area among ``areas``: the land and people that its crosswalk keeps, cuts or cannot place."""
-    rights = F.array_compact(F.array(*(F.when(F.col("layer") == left, F.lit(right)) for left, right in pairs)))
-    everyone = areas.select(F.col("layer").alias("left_layer"), F.explode(rights).alias("right_layer"), F.col("area_code").alias("left_code"))
+    rights = ", ".join(f"IF(layer = {quoted(left)}, {quoted(right)}, NULL)" for left, right in pairs)
+    everyone = areas.selectExpr(
+        "layer AS left_layer", f"explode(array_compact(array({rights}))) AS right_layer", "area_code AS left_code"
+    )
     rows = area.join(population, list(PAIR_KEY), "full").unionByName(everyone, allowMissingColumns=True)
     groups = {
         "kept_pop": "overlap_area IS NOT NULL",

@@ -1,8 +1,7 @@
-"""Algorithms on links between areas, given as rows of ``code_a`` and ``code_b``."""
+"""Algorithms on links between areas, given once each as rows of ``code_a`` and ``code_b``."""
 
 from __future__ import annotations
 
-import itertools
 from functools import reduce
 
 import numpy as np
@@ -19,16 +18,6 @@ from hedgerow.storage import scratch
 LINKS_PER_TASK = 200_000
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, code_a, code_b, code_b, code_a) AS (area_code, neighbour)")
-
-
-def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace codes by their labels; a code without one stays."""
-    labelled = look_up(frame, labels.toDF(column, "_label"), column)
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
 def connected_groups(areas: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
     """Add to each ``area_code`` the smallest code that it reaches over links, as ``group_code``.
 
@@ -36,29 +25,23 @@ def connected_groups(areas: DataFrame, links: DataFrame, *aggregates: Column) ->
 
     The graph shrinks by random contraction (Bögeholz, Brand and Todor, 2020): every node merges
     into whichever of itself and its neighbours has the least hash. That takes a logarithmic number
-    of steps however long the chains are, and ends once the remaining links fit in one task.
+    of steps however long the chains are, and ends once the counted links fit in one task.
     """
-    steps = []
-    links = scratch.checkpoint(links.select("code_a", "code_b"), "links")
-    degrees = _both_ways(links).groupBy("area_code").agg(F.count("*").cast("int").alias("neighbour_count"))
-    while links.count() > LINKS_PER_TASK:
-        own, other = (f"struct(xxhash64({code}, {len(steps)}) AS rank, {code} AS code)" for code in ("area_code", "neighbour"))
-        merged = _both_ways(links).groupBy("area_code").agg(F.expr(f"min(least({own}, {other})).code AS label"))
-        steps.append(scratch.checkpoint(merged, "merged"))
-        links = _relabel(_relabel(links, "code_a", steps[-1]), "code_b", steps[-1]).where("code_a != code_b")
-        links = links.selectExpr("least(code_a, code_b) AS code_a", "greatest(code_a, code_b) AS code_b")
-        links = scratch.checkpoint(links.distinct(), "links")
-
-    def finish(remaining: pd.DataFrame) -> pd.DataFrame:
-        ends, codes = pd.factorize(pd.concat([remaining["code_a"], remaining["code_b"]]), sort=True)
-        return pd.DataFrame({"area_code": codes, "label": codes[component_labels(len(codes), *np.split(ends, 2))]})
+    links, remaining = scratch.checkpoint_and_count(links.select("code_a", "code_b"), "links")
+    degrees = _both_ways(links).groupBy("area_code").count()
+    members = areas.join(degrees, "area_code", "left").selectExpr(
+        *areas.columns, "int(coalesce(count, 0)) AS neighbour_count", "area_code AS _group"
+    )
+    while remaining > LINKS_PER_TASK:
+        merged = scratch.checkpoint(_least_neighbours(links, seed=remaining), "merged")
+        members = scratch.checkpoint(_relabel(members, "_group", merged), "members")
+        between = _relabel(_relabel(links, "code_a", merged), "code_b", merged).where("code_a != code_b")
+        ordered = between.selectExpr("least(code_a, code_b) AS code_a", "greatest(code_a, code_b) AS code_b")
+        links, remaining = scratch.checkpoint_and_count(ordered.distinct(), "links")
 
     ship_package(links.sparkSession)
-    steps.append(links.groupBy().applyInPandas(finish, "area_code string, label string"))
-    members = areas.join(degrees, "area_code", "left").fillna(0, ["neighbour_count"])
-    members = members.withColumn("_group", F.col("area_code"))
-    for labels in steps:
-        members = scratch.checkpoint(_relabel(members, "_group", labels), "members")
+    labels = links.groupBy().applyInPandas(_label_components, "area_code string, label string")
+    members = scratch.checkpoint(_relabel(members, "_group", labels), "members")
     groups = members.groupBy("_group").agg(F.min("area_code").alias("group_code"), *aggregates)
     return look_up(members, groups, "_group").drop("_group")
 
@@ -71,16 +54,35 @@ def fill_from_neighbours(values: DataFrame, links: DataFrame) -> DataFrame:
     that lead into gaps.
     """
     values = scratch.checkpoint(values.select("area_code", "amount"), "values")
-    gaps = values.where("amount IS NULL").select("area_code")
+    gaps = values.where("amount IS NULL")
     into_gaps = scratch.checkpoint(_both_ways(links).join(gaps, "area_code", "left_semi"), "links")
-    waves = [values.where("amount IS NOT NULL").withColumn("fill_round", F.lit(0))]
-    for number in itertools.count(1):
-        offers = into_gaps.join(waves[-1].withColumnRenamed("area_code", "neighbour"), "neighbour")
+    waves, filled = [values.where("amount IS NOT NULL").withColumn("fill_round", F.lit(0))], True
+    while filled:
+        offers = into_gaps.join(waves[-1].selectExpr("area_code AS neighbour", "amount"), "neighbour")
+        means = offers.groupBy("area_code").agg(F.avg("amount").alias("amount"), F.lit(len(waves)).alias("fill_round"))
         # A neighbour of the newest wave is in that wave, in the one before it, or still empty.
-        recent = reduce(DataFrame.union, waves[-2:])
-        means = offers.groupBy("area_code").agg(F.avg("amount").alias("amount"), F.lit(number).alias("fill_round"))
-        wave = scratch.checkpoint(means.join(recent, "area_code", "left_anti"), "wave")
-        if wave.isEmpty():
-            break
+        fresh = means.join(reduce(DataFrame.union, waves[-2:]), "area_code", "left_anti") if waves[1:] else means
+        wave, filled = scratch.checkpoint_and_count(fresh, "wave")
         waves.append(wave)
     return values.select("area_code").join(reduce(DataFrame.union, waves), "area_code", "left")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, code_a, code_b, code_b, code_a) AS (area_code, neighbour)")
+
+
+def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Each node with the ``label`` of least hash among itself and its neighbours."""
+    own, other = (f"struct(xxhash64({code}, {seed}) AS rank, {code} AS code)" for code in ("area_code", "neighbour"))
+    return _both_ways(links).groupBy("area_code").agg(F.expr(f"min(least({own}, {other})).code AS label"))
+
+
+def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace codes by their labels; a code without one stays."""
+    labelled = look_up(frame, labels.toDF(column, "_label"), column)
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _label_components(links: pd.DataFrame) -> pd.DataFrame:
+    ends, codes = pd.factorize(pd.concat([links["code_a"], links["code_b"]]), sort=True)
+    return pd.DataFrame({"area_code": codes, "label": codes[component_labels(len(codes), *np.split(ends, 2))]})

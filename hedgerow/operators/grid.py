@@ -12,7 +12,7 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.geometry import BOX
@@ -23,7 +23,9 @@ MAX_DIVISIONS = 6
 # Parts into which one division cuts a side at most.
 MAX_PARTS = 64
 
-_WORKING = ("_width", "_height", "_column", "_row")
+_SIDES = ("_width", "_height")
+_WORKING = (*_SIDES, "_column", "_row")
+_CELL = f"xxhash64({', '.join(_WORKING)}) AS cell"
 
 
 class Sizing(NamedTuple):
@@ -62,11 +64,9 @@ class Grid:
     @classmethod
     def store_and_fit(cls, boxes: DataFrame, sizing: Sizing) -> tuple[DataFrame, Grid]:
         """Store rows with a bounding box, and size a grid to them on the way."""
-        observation = Observation()
-        sides = (F.expr(_fitting_side(side, sizing, "1e-6D")).alias(side) for side in _WORKING[:2])
-        boxes = scratch.checkpoint(boxes.observe(observation, F.count("*").alias("rows"), *sides), "boxes")
-        measured = observation.get
-        if not measured.get("rows"):
+        sides = (f"{_fitting_side(side, sizing, '1e-6D')} AS {side}" for side in _SIDES)
+        boxes, measured = scratch.checkpoint_and_measure(boxes, "boxes", "count(*) AS rows", *sides)
+        if not measured["rows"]:
             return boxes, cls(1.0, 1.0)
         grid = cls(measured["_width"], measured["_height"])
         while measured["rows"] > sizing.crowded and len(grid.divisions) < MAX_DIVISIONS:
@@ -85,17 +85,16 @@ class Grid:
 
     def place(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Add each point's ``cell``."""
-        return self._cells(points, x, y, x, y).drop(*_WORKING)
+        return self._cells(points, x, y, x, y).selectExpr(f"* EXCEPT ({', '.join(_WORKING)})", _CELL)
 
-    def cover(self, boxes: DataFrame) -> DataFrame:
-        """Repeat each box for every ``cell`` that it touches."""
-        return self._cells(boxes, *BOX).drop(*_WORKING)
+    def cover(self, boxes: DataFrame, *columns: str) -> DataFrame:
+        """Repeat some SQL columns of each box for every ``cell`` that it touches."""
+        return self._cells(boxes, *BOX).selectExpr(*columns, _CELL)
 
-    def tile(self, boxes: DataFrame) -> DataFrame:
-        """Repeat each box for every cell that it touches, with the cell's box in place of its own."""
+    def tile(self, boxes: DataFrame, *columns: str) -> DataFrame:
+        """Repeat some SQL columns of each box for every cell that it touches, beside that cell's box."""
         sides = "_column * _width", "_row * _height", "(_column + 1) * _width", "(_row + 1) * _height"
-        others = (name for name in boxes.columns if name not in BOX)
-        return self._cells(boxes, *BOX).selectExpr(*others, *(f"{side} AS {name}" for side, name in zip(sides, BOX)))
+        return self._cells(boxes, *BOX).selectExpr(*columns, *(f"{side} AS {name}" for side, name in zip(sides, BOX)))
 
     def pairs(self, a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
         """The rows whose boxes meet, under the aliases ``a`` and ``b``.
@@ -109,16 +108,16 @@ class Grid:
             AND greatest(a.min_x, b.min_x) >= a._column * a._width AND greatest(a.min_y, b.min_y) >= a._row * a._height
         """)
         # Size estimates ignore the repetition per cell, so Spark must not choose a broadcast by them.
-        return self._cells(a, *BOX).alias("a").join(self._cells(b, *BOX).hint("merge").alias("b"), meet, how)
+        return self.cover(a, "*").alias("a").join(self.cover(b, "*").hint("merge").alias("b"), meet, how)
 
     def _finer_cells(self, boxes: DataFrame, sizing: Sizing) -> DataFrame | None:
         """New sides for the crowded cells whose boxes are small enough to be told apart, if there are any."""
-        corners = self._cells(boxes, "min_x", "min_y", "min_x", "min_y")
+        corners = self._cells(boxes, "min_x", "min_y", "min_x", "min_y").selectExpr("*", _CELL)
         if corners.groupBy("cell").count().where(f"count > {sizing.crowded}").isEmpty():
             return None
         sides = (
             F.expr(f"least({side}, {_fitting_side(side, sizing, f'{side} / {MAX_PARTS}')}) AS _finer{side}")
-            for side in _WORKING[:2]
+            for side in _SIDES
         )
         cells = corners.groupBy("cell", "_width", "_height").agg(F.count("*").alias("boxes"), *sides)
         finer = cells.where(f"boxes > {sizing.crowded} AND _finer_width * _finer_height < _width * _height")
@@ -126,27 +125,23 @@ class Grid:
         return None if finer.isEmpty() else finer
 
     def _cells(self, frame: DataFrame, west: str, south: str, east: str, north: str) -> DataFrame:
-        """Repeat rows for their cells, with each cell's number, sides, column and row."""
+        """Repeat rows for their cells, with each cell's sides, column and row."""
 
-        def spanned(low: str, high: str, side: str, index: str, nested: bool) -> str:
-            first, last = f"floor({low} / {side})", f"floor({high} / {side})"
-            if low == high:
-                return f"{first} AS {index}"
+        def along(low: str, high: str, side: str, index: str, length: str, nested: bool) -> list[str]:
+            first, last = f"floor({low} / {length})", f"floor({high} / {length})"
             if nested:
-                parts = f"bigint(_outer{side} / {side})"
-                first = f"greatest({first}, _outer{index} * {parts})"
-                last = f"least({last}, (_outer{index} + 1) * {parts} - 1)"
-            return f"explode(sequence({first}, {last})) AS {index}"
+                parts = f"bigint({side} / {length})"
+                first, last = f"greatest({first}, {index} * {parts})", f"least({last}, ({index} + 1) * {parts} - 1)"
+            spanned = first if low == high else f"explode(sequence({first}, {last}))"
+            return [f"{length} AS {side}", f"{spanned} AS {index}"]
 
-        def numbered(rows: DataFrame, nested: bool) -> DataFrame:
-            indexes = spanned(west, east, "_width", "_column", nested), spanned(south, north, "_height", "_row", nested)
-            return rows.selectExpr("*", *indexes).selectExpr("*", "xxhash64(_width, _height, _column, _row) AS cell")
+        def level(width: str, height: str, nested: bool) -> list[str]:
+            columns = along(west, east, "_width", "_column", width, nested)
+            return columns + along(south, north, "_height", "_row", height, nested)
 
-        cells = numbered(frame.selectExpr("*", f"{self.width}D AS _width", f"{self.height}D AS _height"), nested=False)
-        outer = {name: f"_outer{name}" for name in _WORKING}
+        cells = frame.selectExpr("*", *level(f"{self.width}D", f"{self.height}D", nested=False))
         for finer in self.divisions:
-            cells = cells.join(finer, "cell", "left").drop("cell").withColumnsRenamed(outer)
-            sides = (f"coalesce(_finer{side}, _outer{side}) AS {side}" for side in _WORKING[:2])
-            cells = numbered(cells.selectExpr("*", *sides), nested=True)
-            cells = cells.drop("_finer_width", "_finer_height", *outer.values())
+            marked = cells.selectExpr("*", _CELL).join(finer, "cell", "left")
+            own = f"* EXCEPT ({', '.join([*finer.columns, *_WORKING])})"
+            cells = marked.selectExpr(own, *level(*(f"coalesce(_finer{s}, {s})" for s in _SIDES), nested=True))
         return cells

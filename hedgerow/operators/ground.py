@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hedgerow.functions.sql_text import is_among
 from hedgerow.kernels import pieces, sweep
 from hedgerow.kernels.outline import Outline
 from hedgerow.kernels.shapes import Shapes
@@ -60,4 +61,4 @@ class Ground:
         return cls(layers, *Grid.store_and_fit(trapezoids(layers), TILES))
 
     def bundles_of(self, *names: str) -> DataFrame:
-        return self.bundles.where(F.col("layer").isin(*names))
+        return self.bundles.where(is_among("layer", names))

@@ -11,12 +11,26 @@ from pyspark.sql import functions as F
 
 from hedgerow.functions import geometry
 from hedgerow.functions.projection import DEGREES, GRID, convert_points, require_known
+from hedgerow.functions.sql_text import quoted
 from hedgerow.operators.batches import spread
 from hedgerow.operators.layers import require_columns
 
 SEAT_COLUMNS = (
-    "full_code", "short_code", "name", "name_cy", "gss_code", "three_code", "nation", "region",
-    "con_type", "electorate", "area", "density", "center_lat", "center_lon", "geometry",
+    "full_code",
+    "short_code",
+    "name",
+    "name_cy",
+    "gss_code",
+    "three_code",
+    "nation",
+    "region",
+    "con_type",
+    "electorate",
+    "area",
+    "density",
+    "center_lat",
+    "center_lon",
+    "geometry",
 )
 LISTS = ("borough", "correction", "gss", "gss_override", "three")
 
@@ -44,19 +58,19 @@ class Publisher:
         used = (self.name, self.electorate, self.welsh_name, self.region, self.seat_type, "geometry")
         require_columns(table, filter(None, used), f"the source for {self.nation}")
         require_known(self.epsg)
-        nothing = F.lit(None).cast("string")
+        nothing = "CAST(NULL AS STRING)"
         columns = {
-            "nation": F.lit(self.nation),
-            "name": table[self.name],
-            "name_cy": table[self.welsh_name] if self.welsh_name else nothing,
-            "region": table[self.region] if self.region else F.lit(self.nation),
-            "con_type": F.expr(self.tidy_type.format(f"`{self.seat_type}`")) if self.seat_type else nothing,
-            "electorate": table[self.electorate].cast("double"),
-            "states_type": F.lit(self.seat_type is not None),
-            "misspells_names": F.lit(self.misspells_names),
-            "epsg": F.lit(self.epsg),
+            "nation": quoted(self.nation),
+            "name": f"`{self.name}`",
+            "name_cy": f"`{self.welsh_name}`" if self.welsh_name else nothing,
+            "region": f"`{self.region}`" if self.region else quoted(self.nation),
+            "con_type": self.tidy_type.format(f"`{self.seat_type}`") if self.seat_type else nothing,
+            "electorate": f"double(`{self.electorate}`)",
+            "states_type": self.seat_type is not None,
+            "misspells_names": self.misspells_names,
+            "epsg": self.epsg,
         }
-        return table.select(*(value.alias(name) for name, value in columns.items()), "geometry")
+        return table.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()), "geometry")
 
 
 def stack_deliveries(deliveries: Mapping[Publisher, DataFrame]) -> DataFrame:
@@ -73,24 +87,26 @@ def current_entries(lookups: DataFrame) -> DataFrame:
 def with_codes(seats: DataFrame, lookups: DataFrame, id_prefix: str, namespace: str) -> DataFrame:
     """Give stacked deliveries their types, corrected names and codes. What is unlisted stays null."""
     entries = current_entries(lookups)
-    corrected = seats.join(entries, "name", "left").withColumns({
-        "con_type": F.expr("CASE WHEN states_type THEN con_type WHEN borough IS NULL THEN 'county' ELSE 'borough' END"),
-        "name": F.expr("IF(misspells_names AND correction IS NOT NULL, correction.entry_value, name)"),
-    })
-    short_code = F.concat(F.lit(id_prefix), "three.entry_value")
-    coded = corrected.drop(*LISTS).join(entries, "name", "left").withColumns({
-        "gss_code": F.expr("coalesce(gss_override, gss).entry_value"),
-        "three_code": F.col("three.entry_value"),
-        "short_code": short_code,
-        "full_code": F.lower(F.concat(F.lit(namespace), short_code)),
-    })
-    return coded.drop(*LISTS)
+    corrected = seats.join(entries, "name", "left").selectExpr(
+        *(name for name in seats.columns if name not in ("name", "con_type")),
+        "CASE WHEN states_type THEN con_type WHEN borough IS NULL THEN 'county' ELSE 'borough' END AS con_type",
+        "IF(misspells_names AND correction IS NOT NULL, correction.entry_value, name) AS name",
+    )
+    short_code = f"{quoted(id_prefix)} || three.entry_value"
+    return corrected.join(entries, "name", "left").selectExpr(
+        *corrected.columns,
+        "coalesce(gss_override, gss).entry_value AS gss_code",
+        "three.entry_value AS three_code",
+        f"{short_code} AS short_code",
+        f"lower({quoted(namespace)} || {short_code}) AS full_code",
+    )
 
 
 def with_measures(seats: DataFrame) -> DataFrame:
     """Complete coded seats to ``SEAT_COLUMNS``: area in km², electors per km², centre and geometry in degrees."""
     ground = geometry.measures(geometry.reproject("geometry", F.col("epsg"), GRID), repaired=True)
-    measured = spread(seats).withColumns({"ground": ground, "geometry": geometry.reproject("geometry", F.col("epsg"), DEGREES)})
+    in_degrees = geometry.reproject("geometry", F.col("epsg"), DEGREES)
+    measured = spread(seats).withColumns({"ground": ground, "geometry": in_degrees})
     centred = convert_points(measured, ("ground.x", "ground.y"), ("center_lon", "center_lat"))
     area = F.col("ground.area") / 1e6
     return centred.withColumns({"area": area, "density": F.try_divide("electorate", area)}).select(*SEAT_COLUMNS)

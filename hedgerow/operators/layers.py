@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.functions import geometry
 from hedgerow.functions.projection import GRID, require_known
+from hedgerow.functions.sql_text import is_among
 
 
 def require_columns(frame: DataFrame, needed: Iterable[str], what: str) -> None:
@@ -52,7 +53,7 @@ class Layers:
         return Layers(self.areas.unionByName(other.areas), self.epsg)
 
     def only(self, *names: str) -> Layers:
-        return Layers(self.areas.where(F.col("layer").isin(*names)), self.epsg)
+        return Layers(self.areas.where(is_among("layer", names)), self.epsg)
 
     def converted_to(self, epsg: int, digits: int | None = None) -> Layers:
         """The layers in another coordinate system, with vertices rounded to ``digits`` if given."""

@@ -84,22 +84,31 @@ def predict_by_vote(rows: DataFrame, label: str, contexts: Sequence[Sequence[str
         for index, context in enumerate([*contexts, []])
     }
     voters = scratch.checkpoint(rows.withColumns(keys), "voters")
-    # Doubt is the negative of confidence, so the least struct is the surest guess with the smallest label.
-    doubt = f"(int(leader.label <=> {label}) - leader.count) / (_votes - int({label} IS NOT NULL) + 0.5D)"
-    surest = f"array_min(transform(_leaders, leader -> struct({doubt} AS doubt, leader.label AS label)))"
-
-    guessed = voters.withColumn("_best", F.expr("CAST(NULL AS struct<doubt: double, label: string>)"))
+    guessed = voters.selectExpr("*", "CAST(NULL AS STRING) AS predicted", "0D AS confidence")
     for key in keys:
-        votes = voters.where(F.isnotnull(label)).groupBy(key, label).count()
-        ranked = votes.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(F.desc("count"), label)))
-        leaders = ranked.groupBy(key).agg(
-            F.sum("count").alias("_votes"),
-            F.expr(f"collect_list(IF(place <= 2, struct(count, {label} AS label), NULL)) AS _leaders"),
+        # Without a row's own vote, the leader may fall behind the runner-up; ties go to the smaller label.
+        lead = f"_first_votes - int(_first <=> {label})"
+        overtaken = f"_first <=> {label} AND (_second_votes > {lead} OR _second_votes = {lead} AND _second < _first)"
+        sureness = f"IF({overtaken}, _second_votes, {lead}) / (_votes - int({label} IS NOT NULL) + 0.5D)"
+        guessed = look_up(guessed, _leaders(voters, key, label), key, like=voters).selectExpr(
+            *voters.columns,
+            f"IF({sureness} > confidence, IF({overtaken}, _second, _first), predicted) AS predicted",
+            f"greatest({sureness}, confidence) AS confidence",
         )
-        guessed = look_up(guessed, leaders, key, like=voters)
-        guessed = guessed.withColumn("_best", F.expr(f"least(_best, {surest})")).drop("_votes", "_leaders")
-    return guessed.selectExpr(
-        *rows.columns,
-        "IF(_best.doubt < 0, _best.label, NULL) AS predicted",
-        "coalesce(abs(_best.doubt), 0D) AS confidence",
+    return guessed.drop(*keys)
+
+
+def _leaders(voters: DataFrame, key: str, label: str) -> DataFrame:
+    """Per context: all its votes, and its first and second label with theirs."""
+    votes = voters.where(f"{label} IS NOT NULL").groupBy(key, label).count()
+    in_order = f"PARTITION BY {key} ORDER BY count DESC, {label}"
+    ranked = votes.selectExpr(
+        key,
+        f"sum(count) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _votes",
+        f"{label} AS _first",
+        "count AS _first_votes",
+        f"lead({label}) OVER ({in_order}) AS _second",
+        f"lead(count) OVER ({in_order}) AS _second_votes",
+        f"row_number() OVER ({in_order}) AS _place",
     )
+    return ranked.where("_place = 1").drop("_place")

@@ -44,9 +44,8 @@ def containing_areas(
 
 def one_row_per_area(contained: DataFrame, *columns: str) -> DataFrame:
     """Spread arrays of codes over a row for each combination, with null for an empty array."""
-    for column in columns:
-        contained = contained.withColumn(column, F.explode_outer(column))
-    return contained
+    spread = {name: f"explode_outer(`{name}`) AS `{name}`" for name in columns}
+    return contained.selectExpr(*(spread.get(name, f"`{name}`") for name in contained.columns))
 
 
 def locate(
@@ -78,9 +77,9 @@ def areas_within(
         codes = tile.codes
         steps = [reduce_by(np.minimum, key, pieces.distance(*pair)) for key, *pair in _candidates(tile, x, y, reach)]
         key, distance = reduce_by(np.minimum, *map(np.concatenate, zip(*steps)))
-        distance = distance.round(3)
-        point, area = np.divmod(key[distance <= radius], max(len(codes), 1))
-        nearby = pa.StructArray.from_arrays([distance[distance <= radius], codes.take(area)], ["distance_m", "area_code"])
+        near = distance.round(3) <= radius
+        point, area = np.divmod(key[near], max(len(codes), 1))
+        nearby = pa.StructArray.from_arrays([distance[near].round(3), codes.take(area)], ["distance_m", "area_code"])
         inside_point, inside_area = _inside(tile, x, y)
         return [_per_point(inside_point, codes.take(inside_area), len(x)), _per_point(point, nearby, len(x))]
 
@@ -98,7 +97,8 @@ def nearest_area(points: DataFrame, ground: Ground, layer: str, radius: float) -
 def near_other_areas(points: DataFrame, ground: Ground, layer: str, radius: float) -> DataFrame:
     """Points inside an area (``own_code``, the smallest of several) with each other ``area_code`` within ``radius``."""
     near = areas_within(points, ground, layer, radius)
-    return near.selectExpr(*points.columns, "array_min(inside) AS own_code", "inline(nearby)").where("area_code != own_code")
+    listed = near.selectExpr(*points.columns, "array_min(inside) AS own_code", "inline(nearby)")
+    return listed.where("area_code != own_code")
 
 
 def _candidates(tile: Tile, x: np.ndarray, y: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, ...]]:

@@ -36,7 +36,7 @@ def merge_lookups(lookups: Sequence[DataFrame]) -> DataFrame:
 
 def publishable(points: DataFrame) -> DataFrame:
     """The rows whose postcodes may be published, which those of Northern Ireland may not."""
-    return points.where(~postcodes.is_excluded(postcodes.clean("postcode")))
+    return points.where(postcodes.is_publishable("postcode"))
 
 
 def published_lookup(points: DataFrame, ground: Ground, layer: str) -> DataFrame:
@@ -46,10 +46,12 @@ def published_lookup(points: DataFrame, ground: Ground, layer: str) -> DataFrame
 
 def prefix_crosswalk(lookup: DataFrame, code: str = "short_code") -> DataFrame:
     """How the postcodes of each outward code and sector divide among areas, and which area is the main one."""
-    cleaned = lookup.select(postcodes.clean("postcode").alias("cleaned"), code).where(postcodes.is_well_formed("cleaned"))
+    cleaned = lookup.select(postcodes.clean("postcode").alias("cleaned"), code)
     levels = {"outward": postcodes.outward_code("cleaned"), "sector": postcodes.sector("cleaned")}
-    prefixes = cleaned.withColumns(levels).unpivot(code, list(levels), "prefix_level", "prefix")
-    counts = prefixes.groupBy("prefix_level", "prefix", code).agg(F.count("*").alias("postcode_count"))
+    well_formed = F.count_if(postcodes.is_well_formed("cleaned")).alias("postcodes")
+    sectors = cleaned.withColumns(levels).groupBy(*levels, code).agg(well_formed).where("postcodes > 0")
+    prefixes = sectors.unpivot([code, "postcodes"], list(levels), "prefix_level", "prefix")
+    counts = prefixes.groupBy("prefix_level", "prefix", code).agg(F.sum("postcodes").alias("postcode_count"))
 
     prefix, count = Window.partitionBy("prefix_level", "prefix"), F.col("postcode_count")
     place = F.row_number().over(prefix.orderBy(F.isnull(code), count.desc(), code))

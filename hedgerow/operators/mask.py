@@ -45,7 +45,7 @@ class Mask:
     def of(cls, layers: Layers) -> Mask:
         layers.require_metric()
         hulls, grid = Grid.store_and_fit(reshape.convex_hulls(layers.areas), TILES)
-        reaching = spread(grid.tile(hulls.select("layer", *BOX, "geometry")), "layer", *BOX)
+        reaching = spread(grid.tile(hulls, "layer", "geometry"), "layer", *BOX)
         tiles = reaching.groupBy("layer", *BOX).agg(F.expr("sort_array(collect_set(geometry)) AS geometry"))
         return cls(hulls, tiles, grid)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.kernels import pieces, sweep
@@ -17,7 +18,7 @@ from hedgerow.operators.grid import Grid
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers
 from hedgerow.operators.mask import Mask
-from hedgerow.operators.pairs import LEFT_AREA, PAIR_KEY, Pair, is_one_of
+from hedgerow.operators.pairs import PAIR_KEY, Pair, is_pair
 
 # Sums over trapezoids carry rounding noise of up to about these, in square metres and in shares.
 AREA_NOISE = 1e-8
@@ -36,9 +37,9 @@ def _shared(bundles: DataFrame, grid: Grid, pairs: Sequence[Pair]) -> DataFrame:
     if not mirrored:
         return shared
     swapped = zip(("right_layer", "left_layer", "right_code", "left_code"), PAIR_KEY)
-    forward, backward = F.struct(*PAIR_KEY), F.struct(*(F.col(source).alias(name) for source, name in swapped))
-    directions = F.when(is_one_of(mirrored), F.array(forward, backward)).otherwise(F.array(forward))
-    return shared.select(F.inline(directions), "overlap_area")
+    forward, backward = ", ".join(PAIR_KEY), ", ".join(f"{source} AS {name}" for source, name in swapped)
+    directions = f"slice(array(struct({forward}), struct({backward})), 1, IF({is_pair(*mirrored)}, 2, 1))"
+    return shared.selectExpr(f"inline({directions})", "overlap_area")
 
 
 def _bundles_for(ground: Ground, pairs: Sequence[Pair]) -> DataFrame:
@@ -71,25 +72,28 @@ def area_overlap(ground: Ground, pairs: Sequence[Pair], mask: Mask | None, min_s
     """
     bundles = _bundles_for(ground, pairs)
     if mask:
-        masks = mask.bundles().withColumns({"layer": F.concat("layer", F.lit(_MASK)), "area_code": F.lit(_MASK)})
-        against_masks = [(left, right + _MASK) for left, right in pairs]
-        both = _shared(bundles.unionByName(masks), ground.grid, [*pairs, *against_masks])
-        both, is_mask = both.withColumn("right_layer", F.replace("right_layer", F.lit(_MASK))), F.col("right_code") == _MASK
-        within_mask = F.max(F.when(is_mask, F.col("overlap_area"))).over(Window.partitionBy(*LEFT_AREA))
-        shared = both.withColumn("original_area", within_mask).where(~is_mask)
+        shared = _shared_within_masks(bundles, ground.grid, pairs, mask)
     else:
         shared = _with_whole_area(_shared(bundles, ground.grid, pairs), bundles, "left", "original_area")
-
-    overlap = F.least("overlap_area", "original_area")
-    share = overlap / F.col("original_area")
-    return shared.where(share >= min_share - SHARE_NOISE).select(
+    overlap = "least(overlap_area, original_area)"
+    return shared.where(f"overlap_area / original_area >= {min_share - SHARE_NOISE}D").selectExpr(
         *PAIR_KEY,
-        overlap.alias("overlap_area"),
+        f"{overlap} AS overlap_area",
         "original_area",
-        F.greatest(share, F.lit(min_share)).alias("percentage_overlap_area"),
+        f"greatest({overlap} / original_area, {min_share}D) AS percentage_overlap_area",
     )
 
 
+def _shared_within_masks(bundles: DataFrame, grid: Grid, pairs: Sequence[Pair], mask: Mask) -> DataFrame:
+    """``_shared``, and from the same join each left area's ``original_area`` within the right layer's mask."""
+    masks = mask.bundles().selectExpr("* EXCEPT (layer)", f"layer || '{_MASK}' AS layer", f"'{_MASK}' AS area_code")
+    against_masks = [(left, right + _MASK) for left, right in pairs]
+    both = _shared(bundles.unionByName(masks), grid, [*pairs, *against_masks])
+    same_left_area = f"PARTITION BY left_layer, replace(right_layer, '{_MASK}'), left_code"
+    within_mask = f"max(IF(right_code = '{_MASK}', overlap_area, NULL)) OVER ({same_left_area}) AS original_area"
+    return both.selectExpr("*", within_mask).where(f"right_code != '{_MASK}'")
+
+
 def approximate_shares(layers: Layers, pair: Pair, error: float) -> DataFrame:
     """``area_share`` of whole left areas in right areas, right to within ``error``.
 
@@ -98,7 +102,7 @@ def approximate_shares(layers: Layers, pair: Pair, error: float) -> DataFrame:
     """
     layers.require_metric()
 
-    def bulk(shapes: Shapes, neglected) -> Output:
+    def bulk(shapes: Shapes, neglected: pa.Array) -> Output:
         found = sweep.trapezoids(shapes)
         order = order_within(found.owner, found.areas())
         owner, areas = found.owner[order], found.areas()[order]

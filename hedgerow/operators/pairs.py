@@ -6,11 +6,12 @@ of them stacked in one table, so that several cost one pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from hedgerow.functions.sql_text import quoted
 
 Pair = tuple[str, str]
 
@@ -18,28 +19,28 @@ LEFT_AREA = ("left_layer", "right_layer", "left_code")
 PAIR_KEY = (*LEFT_AREA, "right_code")
 
 
-def is_one_of(pairs: Sequence[Pair]) -> Column:
-    """Whether a stacked row belongs to one of the layer pairs."""
-    tests = ((F.col("left_layer") == left) & (F.col("right_layer") == right) for left, right in pairs)
-    return reduce(lambda a, b: a | b, tests)
+def is_pair(*pairs: Pair) -> str:
+    """SQL for whether a stacked row belongs to one of the layer pairs."""
+    tests = (f"left_layer = {quoted(left)} AND right_layer = {quoted(right)}" for left, right in pairs)
+    return f"({' OR '.join(tests)})"
+
+
+def pair_key(pair: Pair) -> list[str]:
+    """SQL for the ``PAIR_KEY`` of a row whose code columns are named after their layers."""
+    values = *map(quoted, pair), *(f"`{layer}`" for layer in pair)
+    return [f"{value} AS {name}" for value, name in zip(values, PAIR_KEY)]
 
 
 def unstack(stacked: DataFrame, pair: Pair) -> DataFrame:
     """One pair's rows, with the two code columns named after their layers."""
-    names = dict(zip(("left_code", "right_code"), pair))
-    return stacked.where(is_one_of([pair])).drop("left_layer", "right_layer").withColumnsRenamed(names)
+    measures = (name for name in stacked.columns if name not in PAIR_KEY)
+    return stacked.where(is_pair(pair)).selectExpr(f"left_code AS `{pair[0]}`", f"right_code AS `{pair[1]}`", *measures)
 
 
-def stack(crosswalks: dict[Pair, DataFrame]) -> DataFrame:
+def stack(crosswalks: Mapping[Pair, DataFrame]) -> DataFrame:
     """The inverse of ``unstack``."""
     parts = (
-        table.select(
-            F.lit(left).alias("left_layer"),
-            F.lit(right).alias("right_layer"),
-            table[left].alias("left_code"),
-            table[right].alias("right_code"),
-            *(name for name in table.columns if name not in (left, right)),
-        )
-        for (left, right), table in crosswalks.items()
+        table.selectExpr(*pair_key(pair), *(name for name in table.columns if name not in pair))
+        for pair, table in crosswalks.items()
     )
     return reduce(DataFrame.unionByName, parts)

@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.projection import convert_points
 from hedgerow.operators.locate import one_row_per_area
-from hedgerow.operators.pairs import LEFT_AREA, PAIR_KEY, Pair
+from hedgerow.operators.pairs import LEFT_AREA, PAIR_KEY, Pair, pair_key
+from hedgerow.operators.ranking import running_totals
+
+# The further aggregates that ``centres`` needs of a tally.
+POSITION_SUMS = ("sum(double(eastings)) AS sum_x", "sum(double(northings)) AS sum_y")
 
 
 def tally(
@@ -29,18 +33,18 @@ def tally(
     SQL aggregates.
     """
     others = [layer for layer in layers if layer != small_area]
-    rows = contained.withColumns({f"_first_{layer}": F.get(layer, 0) for layer in others})
-    rows = one_row_per_area(rows, small_area, *others).where(F.isnotnull(small_area))
+    marked = contained.selectExpr("*", *(f"get(`{layer}`, 0) AS `_first_{layer}`" for layer in others))
+    rows = one_row_per_area(marked, small_area, *others).where(f"`{small_area}` IS NOT NULL")
     is_first = " AND ".join(f"`{layer}` <=> `_first_{layer}`" for layer in others) or "true"
     sums = "count(*) AS row_count", f"count_if({is_first}) AS postcodes", *more
     return rows.groupBy(*by, small_area, *others).agg(*map(F.expr, sums))
 
 
-def add_tallies(before: DataFrame, difference: DataFrame, codes: Sequence[str]) -> DataFrame:
+def add_tallies(before: DataFrame, difference: DataFrame, layers: Sequence[str]) -> DataFrame:
     """Move a tally by one that was kept apart by a ``sign`` of 1 or -1. Combinations left empty go."""
     rows = before.withColumn("sign", F.lit(1)).unionByName(difference)
     sums = (F.expr(f"sum(sign * {name}) AS {name}") for name in ("row_count", "postcodes"))
-    return rows.groupBy(*codes).agg(*sums).where("row_count > 0")
+    return rows.groupBy(*layers).agg(*sums).where("row_count > 0")
 
 
 def weigh(tallied: DataFrame, population: DataFrame, small_area: str) -> DataFrame:
@@ -49,10 +53,12 @@ def weigh(tallied: DataFrame, population: DataFrame, small_area: str) -> DataFra
     The weight is people per postcode in single precision. Where nobody lives it is 1, so that
     shares stay defined.
     """
-    counted = tallied.withColumn("postcode_count", F.sum("postcodes").over(Window.partitionBy(small_area)))
-    known = population.where("pop IS NOT NULL").withColumnRenamed("area_code", small_area)
-    weighted = counted.join(known, small_area).selectExpr("*", "float(IF(pop = 0, 1, pop / postcode_count)) AS weight")
-    return weighted.selectExpr("*", "row_count * double(weight) AS people")
+    known = population.selectExpr(f"area_code AS `{small_area}`", "pop").where("pop IS NOT NULL")
+    counted = tallied.selectExpr("*", f"sum(postcodes) OVER (PARTITION BY `{small_area}`) AS postcode_count")
+    weight = "float(IF(pop = 0, 1, pop / postcode_count))"
+    return counted.join(known, small_area).selectExpr(
+        "*", f"{weight} AS weight", f"row_count * double({weight}) AS people"
+    )
 
 
 def population_overlap(weighed: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
@@ -60,40 +66,33 @@ def population_overlap(weighed: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
 
     People in no right area form a group with a null code, so a left area's shares add up to 1.
     """
-
-    def keyed(left: str, right: str) -> Column:
-        values = F.lit(left), F.lit(right), F.col(left), F.col(right)
-        return F.struct(*(value.alias(name) for value, name in zip(values, PAIR_KEY)))
-
-    stacked = weighed.select(F.inline(F.array(*(keyed(*pair) for pair in dict.fromkeys(pairs)))), "people")
-    shared = stacked.where("left_code IS NOT NULL").groupBy(*PAIR_KEY).agg(F.sum("people").alias("overlap_pop"))
-    totalled = shared.withColumn("original_pop", F.sum("overlap_pop").over(Window.partitionBy(*LEFT_AREA)))
-    return totalled.selectExpr(*PAIR_KEY, "overlap_pop / original_pop AS percentage_overlap_pop", "overlap_pop", "original_pop")
+    keys = ", ".join(f"struct({', '.join(pair_key(pair))})" for pair in dict.fromkeys(pairs))
+    stacked = weighed.selectExpr(f"inline(array({keys}))", "people").where("left_code IS NOT NULL")
+    shared = stacked.groupBy(*PAIR_KEY).agg(F.expr("sum(people) AS overlap_pop"))
+    everyone = f"sum(overlap_pop) OVER (PARTITION BY {', '.join(LEFT_AREA)})"
+    return shared.selectExpr(
+        *PAIR_KEY, f"overlap_pop / {everyone} AS percentage_overlap_pop", "overlap_pop", f"{everyone} AS original_pop"
+    )
 
 
 def per_area(contained: DataFrame, population: DataFrame, small_area: str, layers: Sequence[str]) -> DataFrame:
     """Per area of the layers: the population, distinct postcodes and small areas of its weighted rows."""
-    # Postcodes that are inside the same areas count alike, so each such class is handled as one.
+    # Postcodes that are inside the same areas form a class, and every tally row of a class counts them all.
     classes = contained.withColumn("class", F.struct(small_area, *layers))
     weighed = weigh(tally(classes, small_area, layers, by=["class"]), population, small_area)
-    stacked = weighed.unpivot(["class", small_area, "row_count", "people"], list(layers), "layer", "area_code")
-    per_class = stacked.where("area_code IS NOT NULL").groupBy("layer", "area_code", "class")
-    per_class = per_class.agg(*map(F.expr, ("sum(people) AS people", "max(row_count) AS postcodes")), F.collect_set(small_area).alias("small"))
     return (
-        per_class.selectExpr("*", "posexplode(small)")
+        weighed.unpivot(["class", small_area, "row_count", "people"], list(layers), "layer", "area_code")
+        .where("area_code IS NOT NULL")
+        .selectExpr("*", "row_number() OVER (PARTITION BY layer, area_code, class ORDER BY people) AS mention")
         .groupBy("layer", "area_code")
         .agg(
-            F.expr("sum(people) FILTER (WHERE pos = 0) AS population"),
-            F.expr("sum(postcodes) FILTER (WHERE pos = 0) AS postcode_count"),
-            F.expr("count(DISTINCT col) AS small_area_count"),
+            F.expr("sum(people) AS population"),
+            F.expr("sum(IF(mention = 1, row_count, 0)) AS postcode_count"),
+            F.expr(f"count(DISTINCT `{small_area}`) AS small_area_count"),
         )
     )
 
 
-# What ``centres`` needs of a tally.
-POSITION_SUMS = ("sum(double(eastings)) AS sum_x", "sum(double(northings)) AS sum_y")
-
-
 def centres(weighed: DataFrame, layer: str) -> DataFrame:
     """Per area: its population and the weighted mean position of its rows, in the grid and in degrees."""
     means = (F.expr(f"sum(double(weight) * sum_{axis}) / sum(people) AS center_{axis}") for axis in "xy")
@@ -104,15 +103,12 @@ def centres(weighed: DataFrame, layer: str) -> DataFrame:
 def weight_quantiles(weighed: DataFrame, layer: str, percents: Sequence[int]) -> DataFrame:
     """Per area: its weighted rows, their greatest weight and percentiles of their weights.
 
-    All rows of a small area weigh the same, so the tally is already a summary with one entry per
-    small area, and percentiles read from it have no error at all.
+    All rows of a small area weigh the same, so the tally is already a summary far smaller than the
+    rows, and percentiles read from it have no error at all.
     """
-    steps = weighed.where(F.isnotnull(layer)).groupBy(layer, F.col("weight").cast("double").alias("weight"))
-    per_area = Window.partitionBy(layer)
-    ranked = steps.agg(F.sum("row_count").alias("rows")).withColumns(
-        {"so_far": F.sum("rows").over(per_area.orderBy("weight")), "all_rows": F.sum("rows").over(per_area)}
-    )
-    quantiles = (F.expr(f"min(weight) FILTER (WHERE so_far * 100 >= all_rows * {p}) AS p{p}") for p in percents)
+    weights = weighed.where(F.isnotnull(layer)).groupBy(layer, F.expr("double(weight) AS weight"))
+    ranked = running_totals(weights.agg(F.sum("row_count").alias("rows")), [layer], ["weight"], "rows")
+    quantiles = (F.expr(f"min(weight) FILTER (WHERE so_far * 100 >= in_all * {p}) AS p{p}") for p in percents)
     return ranked.groupBy(layer).agg(F.sum("rows").alias("row_count"), F.max("weight").alias("max_weight"), *quantiles)
 
 
@@ -123,11 +119,13 @@ def reconcile(weighed: DataFrame, population: DataFrame, areas: DataFrame, small
     the first reason why people are lost or added, or is ``spread``.
     """
     spread = weighed.groupBy(F.col(small_area).alias("area_code")).agg(
-        F.sum("people").alias("spread_pop"), F.sum(F.when(F.isnotnull(layer), F.col("people"))).alias("seated_pop")
+        F.expr("sum(people) AS spread"), F.expr(f"sum(people) FILTER (WHERE `{layer}` IS NOT NULL) AS seated")
     )
     status = """
         CASE WHEN has_ground IS NOT TRUE THEN 'no_boundary' WHEN pop IS NULL THEN 'no_population'
-             WHEN spread_pop IS NULL THEN 'no_postcodes' WHEN pop = 0 THEN 'zero_filled' ELSE 'spread' END AS status
+             WHEN spread IS NULL THEN 'no_postcodes' WHEN pop = 0 THEN 'zero_filled' ELSE 'spread' END AS status
     """
     traced = areas.join(population, "area_code", "full").join(spread, "area_code", "left")
-    return traced.selectExpr("area_code", status, "pop", "spread_pop", "seated_pop").fillna(0.0, ["spread_pop", "seated_pop"])
+    return traced.selectExpr(
+        "area_code", status, "pop", "coalesce(spread, 0D) AS spread_pop", "coalesce(seated, 0D) AS seated_pop"
+    )

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from hedgerow.functions.sql_text import is_among, quoted
 from hedgerow.operators.ranking import row_numbers
 from hedgerow.session import local_rows
 
@@ -20,44 +21,48 @@ MAX_ENUM_VALUES = 12
 
 @dataclass(frozen=True)
 class Rule:
-    """A count over a table, and the value that it should have."""
+    """A SQL count over a table, and the value that it should have."""
 
     name: str
-    observed: Column
+    observed: str
     expected: int = 0
 
     @classmethod
-    def row_count(cls, name: str, expected: int, where: Column | None = None) -> Rule:
-        return cls(name, F.count("*") if where is None else F.count_if(where), expected)
+    def row_count(cls, name: str, expected: int, **equal: str) -> Rule:
+        """The number of rows, or of those whose named columns have the given values."""
+        tests = " AND ".join(f"{column} = {quoted(value)}" for column, value in equal.items())
+        return cls(name, f"count_if({tests})" if equal else "count(*)", expected)
 
     @classmethod
     def filled(cls, name: str, column: str) -> Rule:
-        return cls(name, F.count_if(F.isnull(column)))
+        return cls(name, f"count_if({column} IS NULL)")
 
     @classmethod
     def unique(cls, column: str) -> Rule:
         """Every repeat and every null counts against it."""
-        return cls(f"unique_{column}", F.count("*") - F.count_distinct(column))
+        return cls(f"unique_{column}", f"count(*) - count(DISTINCT {column})")
 
     @classmethod
-    def one_of(cls, column: str, allowed: Sequence[str]) -> Rule:
-        return cls(f"enum_{column}", F.count_if(~F.col(column).isin(*allowed)))
+    def one_of(cls, column: str, allowed: Iterable[str]) -> Rule:
+        return cls(f"enum_{column}", f"count_if(NOT {is_among(column, allowed)})")
 
 
 def validate(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, from one pass over the table. A failed rule is a row, not an error."""
-    results = (
-        F.struct(F.lit(rule.name).alias("rule"), rule.observed.alias("observed"), F.lit(rule.expected).cast("long").alias("expected"))
-        for rule in rules
-    )
-    outcomes = table.agg(F.array(*results).alias("results")).select(F.inline("results"))
-    return outcomes.selectExpr("*", "observed = expected AS passed")
+    results = ", ".join(f"struct({quoted(r.name)} AS a, {r.observed} AS b, bigint({r.expected}) AS c)" for r in rules)
+    outcomes = table.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
+    return outcomes.toDF("rule", "observed", "expected").selectExpr("*", "observed = expected AS passed")
 
 
 def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each non-null value of the columns occurs, ranked from the most frequent."""
-    texts = table.select(*(F.col(name).cast("string") for name in columns)).unpivot([], list(columns), "column_name", "value_text")
-    counts = texts.where("value_text IS NOT NULL").groupBy("column_name", "value_text").agg(F.count("*").alias("row_count"))
+    counts = (
+        table.select(*(F.col(name).cast("string") for name in columns))
+        .unpivot([], list(columns), "column_name", "value_text")
+        .where("value_text IS NOT NULL")
+        .groupBy("column_name", "value_text")
+        .agg(F.count("*").alias("row_count"))
+    )
     return row_numbers(counts, ["column_name"], [F.desc("row_count"), "value_text"], "value_rank")
 
 
@@ -123,13 +128,15 @@ class Profile:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per column."""
-        rows = [
-            (f.name, f.type, self.row_count, f.null_count, f.distinct_count, f.is_unique, f.example, f.enum and "|".join(f.enum), self.content_hash)
-            for f in self.fields
-        ]
+
+        def row(field: Field) -> tuple:
+            counts = self.row_count, field.null_count, field.distinct_count, field.is_unique
+            enum = "|".join(field.enum) if field.enum else None
+            return field.name, field.type, *counts, field.example, enum, self.content_hash
+
         schema = """column_name string, field_type string, row_count bigint, null_count bigint, distinct_count bigint,
                     is_unique boolean, example string, enum_values string, content_hash string"""
-        return local_rows(spark, rows, schema)
+        return local_rows(spark, map(row, self.fields), schema)
 
 
 def _as_text(value: object) -> str | None:
@@ -144,26 +151,29 @@ def diff_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     Rows are matched by a unique ``key``. For that field ``values_changed`` counts the keys of only
     one version; for the others, the matched rows that differ.
     """
-    before, after = (version.withColumn("_present", F.lit(True)).alias(name) for version, name in ((old, "old"), (new, "new")))
-    matched = F.expr("old._present IS NOT NULL AND new._present IS NOT NULL")
+    before = old.selectExpr("*", "true AS _in_old").alias("old")
+    after = new.selectExpr("*", "true AS _in_new").alias("new")
 
-    def verdict(name: str) -> Column:
-        changed, status = F.lit(None).cast("long"), F.lit("removed" if name in old.columns else "added")
+    def verdict(name: str) -> str:
+        changed, status = "bigint(NULL)", "'removed'" if name in old.columns else "'added'"
         if name in old.columns and name in new.columns:
-            changed = F.count_if(~matched if name == key else matched & F.expr(f"NOT old.`{name}` <=> new.`{name}`"))
-            status = F.when(changed > 0, "changed").otherwise("unchanged")
-        return F.struct(F.lit(name).alias("field_name"), status.alias("status"), changed.alias("values_changed"))
-
-    totals = before.join(after, F.expr(f"old.`{key}` = new.`{key}`"), "full").agg(
-        F.array(*map(verdict, dict.fromkeys(old.columns + new.columns))).alias("fields"),
-        F.count("old._present").alias("old_rows"),
-        F.count("new._present").alias("new_rows"),
+            differs = f"_in_old AND _in_new AND NOT old.`{name}` <=> new.`{name}`"
+            changed = "count_if(_in_old IS NULL OR _in_new IS NULL)" if name == key else f"count_if({differs})"
+            status = f"IF({changed} > 0, 'changed', 'unchanged')"
+        return f"struct({quoted(name)} AS field_name, {status} AS status, {changed} AS values_changed)"
+
+    totals = before.join(after, F.expr(f"old.`{key}` = new.`{key}`"), "full").selectExpr(
+        f"array({', '.join(map(verdict, dict.fromkeys(old.columns + new.columns)))}) AS fields",
+        "count(_in_old) AS old_rows",
+        "count(_in_new) AS new_rows",
     )
-    return totals.select(F.inline("fields"), "old_rows", "new_rows")
+    return totals.selectExpr("inline(fields)", "old_rows", "new_rows")
 
 
 def change_log_entry(differences: DataFrame) -> dict:
     """Sum up the result of ``diff_versions``, which has one row per field."""
     fields = differences.collect()
-    named = {f"{status}_fields": [f.field_name for f in fields if f.status == status] for status in ("added", "removed", "changed")}
-    return named | {"data_changed": bool(named["changed_fields"]), "old_rows": fields[0].old_rows, "new_rows": fields[0].new_rows}
+    entry = {"old_rows": fields[0].old_rows, "new_rows": fields[0].new_rows}
+    for status in ("added", "removed", "changed"):
+        entry[f"{status}_fields"] = [field.field_name for field in fields if field.status == status]
+    return entry | {"data_changed": bool(entry["changed_fields"])}

@@ -9,62 +9,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions import postcodes
 from hedgerow.operators.ranking import row_numbers
 from hedgerow.operators.skew import look_up
+from hedgerow.session import local_rows
 from hedgerow.storage import scratch
 
 # Positions that one task packs, and that one line of the JSON text holds.
 POSITIONS_PER_BLOCK = 10_000
 
 
-def _outward(key: str) -> Column:
-    """The outward code of a key, as a number; keys that no postcode can have share the two outermost."""
-    return F.expr(f"floor(least(greatest({key}, -1), {postcodes.KEY_LIMIT}) / {postcodes.KEYS_PER_OUTWARD_CODE}D)")
+def _outward(key: str) -> str:
+    """SQL for the outward code of a key, as a number; keys that no postcode can have share the two outermost."""
+    return f"floor(least(greatest({key}, -1), {postcodes.KEY_LIMIT}) / {postcodes.KEYS_PER_OUTWARD_CODE}D) AS outward"
 
 
 def build(lookup: DataFrame, code: str) -> DataFrame:
-    """Ranges of consecutive well-formed postcodes with the same ``code``, null included, and their ``postcode_count``."""
-    keyed = lookup.select(postcodes.clean("postcode").alias("cleaned"), code).select(postcodes.key("cleaned").alias("key"), code)
-    entries = keyed.groupBy("key").agg(F.min(code).alias("area_id")).where("key IS NOT NULL").withColumn("outward", _outward("key"))
-
-    # Runs within an outward code. ``place`` counts its postcodes and ``run`` its runs, from 0.
-    in_order, area = Window.partitionBy("outward").orderBy("key"), F.struct("area_id")
-    marked = entries.withColumns({
-        "opens": ~area.eqNullSafe(F.lag(area).over(in_order)),
-        "place": F.row_number().over(in_order) - 1,
-        "size": F.count("*").over(Window.partitionBy("outward")),
-    })
-    runs = marked.where("opens").withColumns({"run": F.row_number().over(in_order) - 1, "next_place": F.lead("place").over(in_order)})
-    runs = scratch.checkpoint(runs.drop("opens"), "runs")
+    """Ranges of consecutive well-formed postcodes with the same ``code``, null included.
 
-    # An outward code's first run continues the range before it if both have the same area.
+    Postcodes with the same key count once in ``postcode_count``, with their smallest code.
+    """
+    runs = scratch.checkpoint(_runs(lookup, code), "runs")
     summaries = runs.groupBy("outward").agg(
-        F.max("size").alias("size"),
-        F.count("*").alias("runs"),
-        F.min("next_place").alias("second_place"),
-        F.min_by(area, "run").alias("first_area"),
-        F.max_by(area, "run").alias("last_area"),
+        F.expr("max(size) AS size"),
+        F.expr("count(*) AS runs"),
+        F.expr("min(next_place) AS second_place"),
+        F.expr("min_by(struct(area_id), run) AS first_area"),
+        F.expr("max_by(struct(area_id), run) AS last_area"),
     )
-    stitched = summaries.selectExpr(
+    # An outward code's first run continues the range before it if both have the same area.
+    linked = summaries.selectExpr(
         "*",
         "int(first_area <=> lag(last_area) OVER (ORDER BY outward)) AS continued",
         "sum(size) OVER (ORDER BY outward) - size AS places_before",
         "sum(size) OVER () AS all_places",
-    ).selectExpr(
+    )
+    later = "OVER (ORDER BY outward DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    next_opening = f"coalesce(min(places_before + IF(continued = 1, second_place, 0)) {later}, all_places)"
+    stitched = linked.selectExpr(
         "outward",
         "continued",
         "sum(runs - continued) OVER (ORDER BY outward) - runs AS pos_offset",
-        """coalesce(
-            min(places_before + IF(continued = 1, second_place, 0))
-                OVER (ORDER BY outward DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-            all_places
-        ) - places_before AS closing_place""",
+        f"{next_opening} - places_before AS closing_place",
     )
-    return runs.join(F.broadcast(stitched), "outward").where("run >= continued").selectExpr(
+    opening = runs.join(stitched, "outward").where("run >= continued")
+    return opening.selectExpr(
         "pos_offset + run AS pos",
         "key AS range_start",
         "area_id",
@@ -72,25 +64,51 @@ def build(lookup: DataFrame, code: str) -> DataFrame:
     )
 
 
+def _runs(lookup: DataFrame, code: str) -> DataFrame:
+    """Runs of one area within an outward code. ``place`` counts its keys and ``run`` its runs, from 0."""
+    cleaned = lookup.select(postcodes.clean("postcode").alias("cleaned"), F.col(code).alias("area_id"))
+    entries = cleaned.select(postcodes.key("cleaned").alias("key"), "area_id").distinct()
+    in_order = "OVER (PARTITION BY outward ORDER BY key, area_id NULLS LAST)"
+    keys = (
+        entries.selectExpr("*", _outward("key"))
+        .selectExpr("*", f"key != lag(key, 1, -1) {in_order} AS is_first")
+        .where("is_first")
+    )
+    marked = keys.selectExpr(
+        "outward",
+        "key",
+        "area_id",
+        f"NOT struct(area_id) <=> lag(struct(area_id)) {in_order} AS opens",
+        f"row_number() {in_order} - 1 AS place",
+        "count(*) OVER (PARTITION BY outward) AS size",
+    )
+    numbers = f"row_number() {in_order} - 1 AS run", f"lead(place) {in_order} AS next_place"
+    return marked.where("opens").selectExpr("* EXCEPT (opens)", *numbers)
+
+
 def find(keys: DataFrame, ranges: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """For each distinct ``postcode_key``, the columns of the range with the greatest start at or below it.
 
-    Among equal starts the greatest ``tie_breakers`` win. Keys below every start get no row. The
-    ranges are read twice.
+    Among equal starts the greatest ``tie_breakers`` win. Keys below every start get no row.
     """
-    columns = list(dict.fromkeys(["range_start", *tie_breakers, *ranges.columns]))
-    entries = ranges.where("range_start IS NOT NULL").select(F.col("range_start").alias("postcode_key"), F.struct(*columns).alias("range"))
-    asked = keys.select("postcode_key", F.lit(True).alias("asked"))
-    events = asked.unionByName(entries, allowMissingColumns=True).groupBy("postcode_key")
-    events = events.agg(F.max("asked").alias("asked"), F.max("range").alias("range"))
-    events = scratch.checkpoint(events, "keys").where("postcode_key IS NOT NULL").withColumn("outward", _outward("postcode_key"))
+    found = f"struct({', '.join(dict.fromkeys([*tie_breakers, *ranges.columns]))}) AS found"
+    starts = ranges.selectExpr("range_start AS postcode_key", "false AS asked", found)
+    events = starts.union(keys.select("postcode_key").distinct().selectExpr("postcode_key", "true", "NULL"))
+    in_order = "PARTITION BY outward ORDER BY postcode_key, asked, found"
+    swept = events.selectExpr("*", _outward("postcode_key")).selectExpr(
+        "outward",
+        "postcode_key",
+        "asked AND postcode_key IS NOT NULL AS wanted",
+        f"last(IF(postcode_key IS NULL, NULL, found), true) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS latest",
+        f"lead(asked) OVER ({in_order}) IS NULL AS is_last",
+    )
+    swept = scratch.checkpoint(swept.where("wanted OR is_last"), "swept")
 
-    earlier = Window.orderBy("outward").rowsBetween(Window.unboundedPreceding, -1)
-    carried = events.groupBy("outward").agg(F.max("range").alias("last")).select("outward", F.max("last").over(earlier).alias("carried"))
-    so_far = Window.partitionBy("outward").orderBy("postcode_key").rowsBetween(Window.unboundedPreceding, 0)
-    answers = events.withColumn("range", F.last("range", ignorenulls=True).over(so_far)).where("asked")
-    answers = answers.join(carried, "outward").select("postcode_key", F.coalesce("range", "carried").alias("range"))
-    return answers.where("range IS NOT NULL").select("postcode_key", "range.*")
+    # Keys before the first start of their outward code take the last range of an earlier one.
+    earlier = "OVER (ORDER BY outward ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = swept.where("is_last").selectExpr("outward", f"last(latest, true) {earlier} AS carried")
+    answers = swept.where("wanted").join(carried, "outward").selectExpr("*", "coalesce(latest, carried) AS answer")
+    return answers.where("answer IS NOT NULL").select("postcode_key", "answer.*")
 
 
 def unpack(payloads: DataFrame) -> DataFrame:
@@ -100,15 +118,16 @@ def unpack(payloads: DataFrame) -> DataFrame:
     of ``value_values`` from 1, except that from the third position on a 0 repeats the number two
     positions back. The windows are per folder, so none holds more than one input row did.
     """
-    entries = payloads.selectExpr("folder", "posexplode_outer(arrays_zip(postcode_keys, value_key)) AS (pos, entry)")
-    entries = entries.selectExpr("folder", "pos", "entry.postcode_keys AS key_delta", "entry.value_key")
+    zipped = payloads.selectExpr("folder", "posexplode_outer(arrays_zip(postcode_keys, value_key)) AS (pos, entry)")
+    entries = zipped.selectExpr("folder", "pos", "entry.postcode_keys AS key_delta", "entry.value_key")
     so_far = "OVER (PARTITION BY folder ORDER BY pos ROWS UNBOUNDED PRECEDING)"
-    even, odd = (f"last(IF(pos % 2 = {parity} AND (value_key != 0 OR pos < 2), value_key, NULL), true) {so_far}" for parity in (0, 1))
+    stated = "(value_key != 0 OR pos < 2)"
+    even, odd = (f"last(IF(pos % 2 = {parity} AND {stated}, value_key, NULL), true) {so_far}" for parity in (0, 1))
     resolved = entries.where("key_delta IS NOT NULL").selectExpr(
         "*", f"try_sum(key_delta) {so_far} AS range_start", f"IF(pos % 2 = 0, {even}, {odd}) AS number"
     )
-    ids = payloads.selectExpr("folder", "posexplode_outer(value_values) AS (place, area_id)")
-    ids = ids.selectExpr("folder", "place + 1 AS number", "area_id")
+    listed = payloads.selectExpr("folder", "posexplode_outer(value_values) AS (place, area_id)")
+    ids = listed.selectExpr("folder", "place + 1 AS number", "area_id")
     return resolved.join(ids, ["folder", "number"], "left").drop("number")
 
 
@@ -119,13 +138,13 @@ def pack(ranges: DataFrame) -> DataFrame:
     """
     # Null sorts last, which gives it the number just past the end of the list.
     ids = row_numbers(ranges.select("area_id").distinct(), [], [F.asc_nulls_last("area_id")], "number")
-    by_area = (frame.withColumn("area", F.struct("area_id")).drop("area_id") for frame in (ranges, ids))
+    ids = scratch.checkpoint(ids, "ids")
+    by_area = (frame.selectExpr("* EXCEPT (area_id)", "struct(area_id) AS area") for frame in (ranges, ids))
     numbered = look_up(*by_area, "area", "inner")
 
     # The last two positions of a block also visit the next, whose first two look back at them.
-    size = POSITIONS_PER_BLOCK
+    size, in_block = POSITIONS_PER_BLOCK, "OVER (PARTITION BY block ORDER BY pos)"
     visits = numbered.selectExpr("*", f"explode(sequence(pos DIV {size}, (pos + 2) DIV {size})) AS block")
-    in_block = "OVER (PARTITION BY block ORDER BY pos)"
     entries = visits.selectExpr(
         "block",
         "pos",
@@ -133,14 +152,12 @@ def pack(ranges: DataFrame) -> DataFrame:
         f"string(IF(number = lag(number, 2) {in_block}, 0, number)) AS value_key",
     ).where(f"block = pos DIV {size}")
 
-    items = entries.selectExpr("pos", "stack(2, 0, key_delta, 1, value_key) AS (part, item)").unionByName(
-        ids.where("area_id IS NOT NULL")
-        .selectExpr("number - 1 AS pos", "to_json(array(area_id)) AS json")
-        .selectExpr("pos", "2 AS part", "substring(json, 2, length(json) - 2) AS item")
-    )
-    lines = items.groupBy("part", F.expr(f"pos DIV {size} AS block")).agg(
-        F.expr("concat(IF(min(pos) > 0, ',', ''), array_join(sort_array(collect_list(struct(pos, item))).item, ',')) AS text")
+    as_json = ids.where("area_id IS NOT NULL").selectExpr("number", "to_json(array(area_id)) AS json")
+    items = entries.selectExpr("pos", "stack(2, 0, key_delta, 1, value_key) AS (part, item)").union(
+        as_json.selectExpr("number - 1", "2", "substring(json, 2, length(json) - 2)")
     )
-    openings = F.lit(['{"postcode_keys":[', '],"value_key":[', '],"value_values":[', "]}"])
-    frame = ranges.sparkSession.range(-1, 0, numPartitions=1).select(F.col("id").alias("block"), F.posexplode(openings).alias("part", "text"))
-    return lines.unionByName(frame)
+    text = "IF(min(pos) > 0, ',', '') || array_join(sort_array(collect_list(struct(pos, item))).item, ',') AS text"
+    lines = items.groupBy("part", F.expr(f"pos DIV {size} AS block")).agg(F.expr(text))
+    between = enumerate(['{"postcode_keys":[', '],"value_key":[', '],"value_values":[', "]}"])
+    frame = [(part, -1, text) for part, text in between]
+    return lines.union(local_rows(ranges.sparkSession, frame, "part int, block bigint, text string"))

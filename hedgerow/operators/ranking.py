@@ -1,28 +1,39 @@
-"""Numbering the rows of groups that are too large for a window."""
+"""Running totals and row numbers within groups that are too large for a window."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.storage import scratch
 
 
-def row_numbers(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's rows from 1, like ``row_number`` but without taking a group into one task.
+def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
+    """Add the sum of a SQL expression over a row's group, ``so_far`` in some order and ``in_all``.
 
-    A range sort spreads a group over blocks. A row's number is its place in its block plus the
-    group's rows in earlier blocks, and only those block counts pass through a window.
+    A range sort spreads a group over blocks, so no task gets all of it. A row's total is that
+    within its block plus the totals of the group's earlier blocks, of which there is at most one
+    per partition. The blocks are stored, so running a task again cannot move a row to another.
     """
-    placed = frame.orderBy(*keys, *order).withColumns(
-        {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
     # A struct compares null keys as equal.
-    placed = scratch.checkpoint(placed, "sorted").withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
-    blocks = placed.groupBy("_group", "_block").agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
-    earlier = F.sum("rows").over(Window.partitionBy("_group").orderBy("_block")) - F.col("rows")
-    offsets = blocks.select("_group", "_block", (earlier - F.col("first") + 1).alias("_offset"))
-    numbered = placed.join(offsets, ["_group", "_block"])
-    return numbered.select(*frame.columns, (F.col("_place") + F.col("_offset")).alias(name))
+    group = f"struct({', '.join(['0 AS _all', *keys])}) AS _group"
+    marks = "spark_partition_id() AS _block", "monotonically_increasing_id() AS _place"
+    placed = scratch.checkpoint(frame.orderBy(*keys, *order).selectExpr("*", *marks), "sorted").selectExpr("*", group)
+
+    blocks = placed.groupBy("_group", "_block").agg(F.expr(f"sum({amount}) AS total"))
+    earlier = blocks.selectExpr(
+        "_group",
+        "_block",
+        "sum(total) OVER (PARTITION BY _group ORDER BY _block) - total AS _earlier",
+        "sum(total) OVER (PARTITION BY _group) AS in_all",
+    )
+    in_block = f"sum({amount}) OVER (PARTITION BY _group, _block ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+    totalled = placed.join(earlier, ["_group", "_block"])
+    return totalled.selectExpr(*frame.columns, f"_earlier + {in_block} AS so_far", "in_all")
+
+
+def row_numbers(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows from 1, like ``row_number`` but without taking a group into one task."""
+    return running_totals(frame, keys, order, "1").selectExpr(*frame.columns, f"so_far AS {name}")

@@ -69,7 +69,7 @@ def simplify(areas: DataFrame, tolerance: float) -> DataFrame:
     return map_shapes(spread(areas), kernel, columns)
 
 
-def gather(shapes: DataFrame, keys: Sequence[str], fan_in: int) -> DataFrame:
+def _gather(shapes: DataFrame, keys: Sequence[str], fan_in: int) -> DataFrame:
     """Per group, a ``geometry`` list of at most ``fan_in`` shapes that cover what all its shapes cover.
 
     A larger group is first united in a tree. Its shapes are lined up along a Z-order curve through
@@ -92,4 +92,5 @@ def dissolve(areas: DataFrame, keys: Sequence[str], fan_in: int = 128) -> DataFr
     """Per group with any ground: the valid union of its areas, and the ``area_count`` of those with ground."""
     valid = scratch.checkpoint(make_valid(areas.select(*keys, "geometry")), "valid")
     counts = valid.groupBy(F.struct(*keys).alias("_group")).agg(F.count("*").alias("area_count"))
-    return make_valid(gather(valid, keys, fan_in)).withColumn("_group", F.struct(*keys)).join(counts, "_group").drop("_group")
+    united = make_valid(_gather(valid, keys, fan_in))
+    return united.withColumn("_group", F.struct(*keys)).join(counts, "_group").drop("_group")

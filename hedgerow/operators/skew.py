@@ -25,7 +25,7 @@ def salted(
     """
     like = facts if like is None else like
     if _estimated_bytes(like) < SALT_FROM_BYTES:
-        return facts.withColumn("salted_key", F.col(key)), dimension.withColumn("salted_key", F.col(key))
+        return facts.selectExpr("*", f"{key} AS salted_key"), dimension.selectExpr("*", f"{key} AS salted_key")
 
     hashed = F.xxhash64(key)
     counts = like.groupBy(hashed.alias("_hot_key")).count().where(F.col("count") > ROWS_PER_SALT)

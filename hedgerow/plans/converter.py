@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.operators import converter, range_index
-from hedgerow.plans.lookups import seat_lookup
+from hedgerow.operators.ground import Ground
+from hedgerow.operators.locate import locate_once
 from hedgerow.sources import converter_files
 from hedgerow.sources.converter_files import read_converter
-from hedgerow.sources.inputs import Inputs
+from hedgerow.sources.inputs import NEW_SEATS, Inputs
 from hedgerow.storage import scratch, tables
 
 ANSWER_COLUMNS = ("line_id", "list_id", "line_no", "area_id", "result")
@@ -30,7 +31,10 @@ def _answered_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 def build_range_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compress the published lookup into ranges of consecutive postcodes with the same seat."""
-    ranges = range_index.build(seat_lookup(Inputs(spark, data_dir)), "short_code")
+    inputs = Inputs(spark, data_dir)
+    # Building takes each key once and none of Northern Ireland, so the lookup need not be tidied first.
+    lookup = locate_once(inputs.points(), Ground.of(inputs.layers(NEW_SEATS)), {NEW_SEATS: "short_code"})
+    ranges = range_index.build(lookup, "short_code")
     return tables.save(ranges, f"{scratch.output_folder(spark, out_dir)}/seat_ranges.parquet")
 
 
@@ -39,7 +43,11 @@ def encode_range_payload(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = scratch.output_folder(spark, out_dir)
     ranges = build_range_index(spark, data_dir, folder)
     return converter_files.save_ranges(ranges, f"{folder}/converter_files", "seats").selectExpr(
-        "bigint(pos) AS pos", "key_delta", "int(value_key) AS value_key", "value_key = 0 AS is_back_reference", "area_id"
+        "bigint(pos) AS pos",
+        "key_delta",
+        "int(value_key) AS value_key",
+        "value_key = 0 AS is_back_reference",
+        "area_id",
     )
 
 

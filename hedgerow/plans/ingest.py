@@ -77,13 +77,13 @@ def _good_point_lines(inputs: Inputs, folder: str) -> DataFrame:
     lines = scratch.checkpoint(csv_files.read_point_lines(inputs.downloads("points"), "points"), "lines")
     bad = lines.where("problem IS NOT NULL").select("file_path", "record_no", "record", "problem")
     tables.save(bad, f"{folder}/quarantined_lines.parquet")
-    return lines.where("problem IS NULL").drop("record", "problem")
+    return lines.where("problem IS NULL").drop("record_no", "record", "problem")
 
 
 def read_headerless_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load folders of headerless postcode files, by the column names in the header file beside them."""
     folder = scratch.output_folder(spark, out_dir)
-    return tables.save(_good_point_lines(Inputs(spark, data_dir), folder).drop("record_no"), f"{folder}/points.parquet")
+    return tables.save(_good_point_lines(Inputs(spark, data_dir), folder), f"{folder}/points.parquet")
 
 
 def read_population_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,6 +110,5 @@ def postcode_lookup_from_files(spark: SparkSession, data_dir: str, out_dir: str
         return ground
 
     ground, lines = side_by_side(spark, parishes, lambda: _good_point_lines(inputs, folder))
-    points = lines.select("file_path", "record_no", "postcode", *POSITION)
-    lookup = locate_once(points, ground, {"parishes": "parish_code"}).drop("file_path", "record_no")
-    return tables.save(lookup, f"{folder}/postcode_parishes.parquet", ["postcode"])
+    lookup = locate_once(lines.select("postcode", *POSITION), ground, {"parishes": "parish_code"})
+    return tables.save(scratch.checkpoint(lookup, "lookup"), f"{folder}/postcode_parishes.parquet", ["postcode"])

@@ -13,7 +13,7 @@ from hedgerow.operators import harmonise, learning, lookups
 from hedgerow.operators.batches import spread
 from hedgerow.operators.ground import Ground, trapezoids
 from hedgerow.operators.layers import Layers
-from hedgerow.operators.locate import POSITION, locate, locate_once, near_other_areas, nearest_area
+from hedgerow.operators.locate import POSITION, locate, locate_once, near_other_areas, nearest_area, one_row_per_area
 from hedgerow.plans.geography import LOOKUP_LAYERS, Geography, named_after
 from hedgerow.session import for_each, side_by_side
 from hedgerow.sources.csv_files import POINT_COLUMNS, write_point_files
@@ -38,6 +38,8 @@ def assign_points(
     inputs = Inputs(spark, data_dir)
     areas = Layers.declare(inputs.table("boundaries").where(F.col("layer") == layer), id_column, layer)
     lookup = locate(inputs.points(), Ground.of(areas), {layer: output_column or layer.lower()}).drop(*POSITION)
+    # A sort samples its input first, which would place every point twice.
+    lookup = scratch.checkpoint(lookup, "lookup")
     return tables.save(lookup, f"{scratch.output_folder(spark, out_dir)}/{output_name}", ["postcode"])
 
 
@@ -60,10 +62,10 @@ def multi_layer_lookup(
 ) -> DataFrame:
     """Write a lookup of all postcode and proxy points for each layer, and merge them into a wide one."""
     folder, geography = scratch.output_folder(spark, out_dir), Geography.of_layers(spark, data_dir, *layers)
-    points = scratch.checkpoint(geography.points(), "points")
+    contained = scratch.checkpoint(geography.contained().drop(*POSITION), "contained")
 
     def write_lookup(layer: str) -> DataFrame:
-        lookup = locate(points, geography.ground, {layer: layer.lower()}).drop(*POSITION)
+        lookup = named_after(one_row_per_area(contained.select("postcode", layer), layer), layer)
         return tables.save(lookup, f"{folder}/{layer}_lookup.parquet", ["postcode"])
 
     return tables.save(lookups.merge_lookups(for_each(spark, write_lookup, layers)), f"{folder}/wide_lookup.parquet")
@@ -118,8 +120,12 @@ def assign_points_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return Ground.of(Layers.declare(areas, "seat", epsg=DEGREES))
 
-    ground, points = side_by_side(spark, seats, lambda: scratch.checkpoint(reproject_points(spark, data_dir), "points"))
-    placed = locate_once(points.distinct(), ground, {"seat": "seat"}, IN_DEGREES).withColumn("seat", F.split("seat", "\t", 2))
+    def converted() -> DataFrame:
+        distinct = Inputs(spark, data_dir).points().distinct()
+        return scratch.checkpoint(convert_points(distinct, POSITION, IN_DEGREES).drop(*POSITION), "points")
+
+    ground, points = side_by_side(spark, seats, converted)
+    placed = locate_once(points, ground, {"seat": "seat"}, IN_DEGREES).withColumn("seat", F.split("seat", "\t", 2))
     name = "IF(startswith(seat[1], '0'), substring(seat[1], 2), NULL) AS seat_name"
     return placed.selectExpr("postcode", *IN_DEGREES, "seat[0] AS nation", name)
 

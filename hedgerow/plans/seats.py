@@ -42,10 +42,10 @@ def seat_rules(expected: Mapping[str, int] = SEAT_COUNTS) -> list[Rule]:
     nations = {table.removeprefix("review_"): publisher.nation for table, publisher in PUBLISHERS.items()}
     return [
         Rule.row_count("rows_total", expected["total"]),
-        *(Rule.row_count(f"rows_{key}", expected[key], F.col("nation") == nation) for key, nation in nations.items()),
+        *(Rule.row_count(f"rows_{key}", expected[key], nation=nation) for key, nation in nations.items()),
         Rule.filled("gss_filled", "gss_code"),
         *map(Rule.unique, ("full_code", "short_code", "name", "gss_code", "three_code")),
-        Rule.one_of("nation", list(nations.values())),
+        Rule.one_of("nation", nations.values()),
         Rule.one_of("con_type", SEAT_TYPES),
     ]
 

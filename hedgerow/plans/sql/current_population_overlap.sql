@@ -6,6 +6,7 @@ WITH weighted AS (
     FROM (FROM merge_postcode_changes UNION ALL BY NAME FROM proxy_points)
     JOIN (FROM containment WHERE layer = 'LSOA11') AS small USING (eastings, northings)
     JOIN usable_population ON lsoa11 = small.area_code AND pop IS NOT NULL
+    LEFT JOIN (FROM containment WHERE layer = 'LAD23') AS district USING (eastings, northings)
     LEFT JOIN (FROM containment WHERE layer = 'PARL10') AS old USING (eastings, northings)
     LEFT JOIN (FROM containment WHERE layer = 'PARL25') AS new USING (eastings, northings)
 )

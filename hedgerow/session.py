@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording where each Column was made costs more than making it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _lock = threading.Lock()

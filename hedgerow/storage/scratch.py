@@ -10,10 +10,14 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hedgerow.storage import files
 
+# Types on which trying a Parquet dictionary is wasted time.
+_SELDOM_REPEATED = ("double", "binary")
+
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -61,7 +65,19 @@ def checkpoint(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, label)
-    # Measured values seldom repeat, and trying a dictionary on them takes a third of the write.
-    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind == "double"}
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind in _SELDOM_REPEATED}
     frame.write.options(**plain).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint_and_measure(frame: DataFrame, label: str, *aggregates: str) -> tuple[DataFrame, dict]:
+    """``checkpoint``, and the values of some named SQL aggregates from the same pass."""
+    observation = Observation()
+    stored = checkpoint(frame.observe(observation, *map(F.expr, aggregates)), label)
+    return stored, observation.get
+
+
+def checkpoint_and_count(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``checkpoint``, and the number of rows."""
+    stored, measured = checkpoint_and_measure(frame, label, "count(*) AS rows")
+    return stored, measured["rows"]

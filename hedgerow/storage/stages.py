@@ -25,23 +25,24 @@ class Stages:
         state = repr([settings, *((path, files.signature(spark, path)) for path in inputs)])
         return cls(spark, folder, "_INPUTS_" + hashlib.sha256(state.encode()).hexdigest()[:24])
 
-    def is_done(self, name: str) -> bool:
+    def finished(self, name: str) -> str | None:
+        """The folder of a stage that was finished from these inputs."""
         version = tables.current(self.spark, f"{self.folder}/{name}")
-        return version is not None and files.exists(self.spark, f"{version}/{self.stamp}")
+        return version if version and files.exists(self.spark, f"{version}/{self.stamp}") else None
 
     def run(self, name: str, write: Callable[[str], object]) -> str:
-        """Let ``write`` fill the stage's folder unless it is done, and return that folder."""
+        """Let ``write`` fill the stage's folder unless it is finished, and return that folder."""
+        return self.finished(name) or self._write(name, write)
 
-        def write_and_stamp(version: str) -> None:
+    def table(self, name: str, build: Callable[[], DataFrame], order_by: Sequence[str] = ()) -> DataFrame:
+        """The stage's Parquet table as read back, built first unless it is finished."""
+        if version := self.finished(name):
+            return self.spark.read.parquet(version)
+        frame = tables.in_order(build(), order_by)
+        return self.spark.read.schema(frame.schema).parquet(self._write(name, frame.write.parquet))
+
+    def _write(self, name: str, write: Callable[[str], object]) -> str:
+        with tables.new_version(self.spark, f"{self.folder}/{name}") as version:
             write(version)
             files.write_bytes(self.spark, f"{version}/{self.stamp}", b"")
-
-        path = f"{self.folder}/{name}"
-        return tables.current(self.spark, path) if self.is_done(name) else tables.publish(self.spark, path, write_and_stamp)
-
-    def table(self, name: str, build: Callable[[], DataFrame], order_by: Sequence[str] = ()) -> DataFrame:
-        """The stage's Parquet table as read back, built first unless it is done."""
-        if self.is_done(name):
-            return tables.load(self.spark, f"{self.folder}/{name}")
-        frame = build()
-        return self.spark.read.schema(frame.schema).parquet(self.run(name, tables.in_order(frame, order_by).write.parquet))
+        return version

@@ -159,6 +159,10 @@ def distance_to_edge(p, a, b):
     return math.hypot(px - t * dx, py - t * dy)
 
 
+def height(a, b, x):
+    return a[1] + Fraction(x - a[0]) * (b[1] - a[1]) / (b[0] - a[0])
+
+
 def cells(*shapes):
     """Quadrilaterals that tile the ground that all the shapes have in common."""
     if not all(map(vertices, shapes)):
@@ -169,7 +173,7 @@ def cells(*shapes):
     xs = {p[0] for e in slanted for p in e} | {p[0] for e, f in combinations(slanted, 2) for p in meeting_points(e, f)}
     for x0, x1 in pairwise(sorted(x for x in xs if west <= x <= east)):
         spanning = [(a, b) for a, b in slanted if a[0] <= x0 and x1 <= b[0]]
-        heights = {tuple(a[1] + Fraction(x - a[0]) * (b[1] - a[1]) / (b[0] - a[0]) for x in (x0, x1)) for a, b in spanning}
+        heights = {(height(*edge, x0), height(*edge, x1)) for edge in spanning}
         for low, high in pairwise(sorted(heights)):
             if all(covers(shape, (Fraction(x0 + x1) / 2, (sum(low) + sum(high)) / 4)) for shape in shapes):
                 yield ring((x0, low[0]), (x1, low[1]), (x1, high[1]), (x0, high[0]))
@@ -202,9 +206,8 @@ def hull(points):
 def is_simple(points):
     """Whether a ring neither crosses, touches nor retraces itself."""
     sides = edges([[points]])
-    return all(
-        len(meeting_points(e, f)) == (j - i in (1, len(sides) - 1)) for (i, e), (j, f) in combinations(enumerate(sides), 2)
-    )
+    pairs = combinations(enumerate(sides), 2)
+    return all(len(meeting_points(e, f)) == (j - i in (1, len(sides) - 1)) for (i, e), (j, f) in pairs)
 
 
 def exactly(shape, denominator=100_000):
