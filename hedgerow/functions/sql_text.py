@@ -10,8 +10,9 @@ from collections.abc import Iterable
 
 
 def quoted(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. A dollar sign is escaped too, or Spark would take ``${name}`` for a variable."""
+    escapes = {"\\": r"\\", "'": r"\'", "$": r"\u0024"}
+    return f"'{text.translate(str.maketrans(escapes))}'"
 
 
 def is_among(column: str, texts: Iterable[str]) -> str:

@@ -42,12 +42,14 @@ def widened(boxes: DataFrame, margin: float) -> DataFrame:
     return boxes.withColumns({side: F.expr(f"{side} {sign} {margin}D") for side, sign in zip(BOX, "--++")})
 
 
-def _fitting_side(side: str, sizing: Sizing, least: str) -> str:
+def _fitting_side(side: str, sizing: Sizing, within_cell: bool) -> str:
     """SQL for a power of two that suits a group of boxes; powers of two make cells nest exactly.
 
     Where a few boxes are large both ways, cells grow until their area is that of the mean box.
     """
-    width, height = "(max_x - min_x)", "(max_y - min_y)"
+    width, height, least = "(max_x - min_x)", "(max_y - min_y)", "1e-6D"
+    if within_cell:
+        width, height, least = f"least({width}, _width)", f"least({height}, _height)", f"{side} / {MAX_PARTS}"
     unevenness = f"sqrt(try_divide(avg({width} * {height}), avg({width}) * avg({height})))"
     wanted = f"avg({width if side == '_width' else height}) * greatest({sizing.cell_to_box}D, {unevenness})"
     return f"pow(2, rint(log2(greatest({wanted}, {least}))))"
@@ -64,7 +66,7 @@ class Grid:
     @classmethod
     def store_and_fit(cls, boxes: DataFrame, sizing: Sizing) -> tuple[DataFrame, Grid]:
         """Store rows with a bounding box, and size a grid to them on the way."""
-        sides = (f"{_fitting_side(side, sizing, '1e-6D')} AS {side}" for side in _SIDES)
+        sides = (f"{_fitting_side(side, sizing, within_cell=False)} AS {side}" for side in _SIDES)
         boxes, measured = scratch.checkpoint_and_measure(boxes, "boxes", "count(*) AS rows", *sides)
         if not measured["rows"]:
             return boxes, cls(1.0, 1.0)
@@ -116,7 +118,7 @@ class Grid:
         if corners.groupBy("cell").count().where(f"count > {sizing.crowded}").isEmpty():
             return None
         sides = (
-            F.expr(f"least({side}, {_fitting_side(side, sizing, f'{side} / {MAX_PARTS}')}) AS _finer{side}")
+            F.expr(f"least({side}, {_fitting_side(side, sizing, within_cell=True)}) AS _finer{side}")
             for side in _SIDES
         )
         cells = corners.groupBy("cell", "_width", "_height").agg(F.count("*").alias("boxes"), *sides)

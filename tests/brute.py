@@ -110,7 +110,7 @@ def covers(shape, p):
     return any(rings and ring_covers(rings[0]) and not any(map(ring_covers, rings[1:])) for rings in shape)
 
 
-def sectors_round(shape, p):
+def sectors_around(shape, p):
     """Whether each sector between the edges that pass through a point is ground."""
     rays = {(q[0] - p[0], q[1] - p[1]) for edge in edges(shape) if on_edge(p, *edge) for q in edge if q != p}
     probes = [(p[0] + HAIR * (dx - HAIR * dy), p[1] + HAIR * (dy + HAIR * dx)) for dx, dy in rays]
@@ -118,16 +118,16 @@ def sectors_round(shape, p):
 
 
 def inside(shape, p):
-    return all(sectors_round(shape, p))
+    return all(sectors_around(shape, p))
 
 
-def meets(first, second):
-    """Whether two grounds, outlines included, have a point in common."""
-    one, other = outline(first), outline(second)
+def meets(first, second, outlines=None):
+    """Whether two grounds have a point in common; their outlines count, and may be given if known."""
+    one, other = outlines or (outline(first), outline(second))
     return (
         any(meeting_points(e, f) for e in one for f in other)
-        or any(any(sectors_round(second, a)) for a, _ in one)
-        or any(any(sectors_round(first, a)) for a, _ in other)
+        or any(any(sectors_around(second, a)) for a, _ in one if extents_meet(extent(second), a * 2))
+        or any(any(sectors_around(first, a)) for a, _ in other if extents_meet(extent(first), a * 2))
     )
 
 

@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from hedgerow.operators import borders, ground, mask, skew
+from hedgerow.operators.grid import Sizing
 from hedgerow.session import build_session
 from tests.support import Tables
 
@@ -36,3 +38,19 @@ def tiny():
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def salting(monkeypatch):
+    """Treat every key of more than a few rows as hot."""
+    monkeypatch.setattr(skew, "SALT_FROM_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+
+
+@pytest.fixture(params=["large tiles", "small, divided and salted tiles"])
+def any_tiling(request, monkeypatch):
+    """Run a test also with the tiling that only large and skewed data would get."""
+    if request.param != "large tiles":
+        request.getfixturevalue("salting")
+        for module in (borders, ground, mask):
+            monkeypatch.setattr(module, "TILES", Sizing(cell_to_box=0.9, crowded=2))

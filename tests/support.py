@@ -2,6 +2,7 @@
 
 import inspect
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -63,6 +64,24 @@ def layers_of(spark, **layers):
     return Layers.declare(table, "area_code", F.col("layer"))
 
 
+def downloads_of(spark, files):
+    """A table of files from a dictionary of paths and their text or bytes."""
+    rows = [(path, content.encode() if isinstance(content, str) else content) for path, content in files.items()]
+    return local_rows(spark, rows, "file_path string, file_bytes binary")
+
+
+@contextmanager
+def settings(spark, values):
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def tuples(rows):
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
