@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.functions import projection
+from hedgerow.kernels.arrays import offsets
 from hedgerow.kernels.outline import valid_shapes
 from hedgerow.kernels.shapes import MULTIPOLYGON, POLYGON, Shapes
 from hedgerow.session import ship_package
@@ -98,8 +99,21 @@ def from_coordinates(polygons: Column, is_multi: Column) -> Column:
             sizes.append(nested.value_lengths().fill_null(0).to_numpy())
             nested = nested.flatten()
         shape_sizes, polygon_sizes, ring_sizes, dimensions = sizes
-        flat, starts = nested.to_numpy(), np.cumsum(dimensions) - dimensions
+        flat, starts = nested.to_numpy(), offsets(dimensions)[:-1]
         shapes = Shapes(flat[starts], flat[starts + 1], ring_sizes, polygon_sizes, shape_sizes, kinds)
         return pa.array(shapes.to_wkb(), pa.binary())
 
     return _on_batches(encode, "binary")(polygons, is_multi)
+
+
+def to_coordinates(geometry: Column | str) -> Column:
+    """The inverse of ``from_coordinates``."""
+
+    def nest(wkb: pa.Array) -> pa.Array:
+        shapes = Shapes.from_wkb(wkb.to_pylist())
+        nested = pa.array(np.column_stack([shapes.x, shapes.y]).ravel())
+        for sizes in (np.full(len(shapes.x), 2), shapes.ring_sizes, shapes.polygon_sizes):
+            nested = pa.ListArray.from_arrays(offsets(sizes), nested)
+        return pa.ListArray.from_arrays(offsets(shapes.shape_sizes), nested, mask=pa.array(shapes.kinds == 0))
+
+    return _on_batches(nest, "array<array<array<array<double>>>>")(geometry)

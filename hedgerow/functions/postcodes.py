@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 BLANK = r"[\p{IsWhite_Space}\x{FEFF}]"
 # An outward code (A9, A99, A9A, AA9, AA99 or AA9A) followed by 9AA.
 SHAPE = r"^[A-Z]{1,2}[0-9][A-Z0-9]?[0-9][A-Z]{2}\z"
+ANY_KEY = r"^[A-Z0-9]{1,7}\z"
 # Northern Ireland's postcodes, which lookups and the converter leave out.
 EXCLUDED_PREFIX = "BT"
 
@@ -43,9 +44,14 @@ def is_publishable(text: str) -> Column:
     return F.expr(f"IF({suspect}, NOT startswith({_cleaned(text)}, '{EXCLUDED_PREFIX}'), true)")
 
 
-def key(cleaned: str) -> Column:
-    """The sortable integer of a well-formed postcode that is not excluded, otherwise null."""
-    return F.when(is_well_formed(cleaned) & ~is_excluded(cleaned), F.expr(f"bigint(conv({cleaned}, 36, 10))"))
+def key(cleaned: str, check_shape: bool = True) -> Column:
+    """The sortable integer of a well-formed postcode that is not excluded, otherwise null.
+
+    Without ``check_shape``, any one to seven letters and digits count as well-formed.
+    """
+    pattern = SHAPE if check_shape else ANY_KEY
+    usable = f"{cleaned} RLIKE r'{pattern}' AND NOT startswith({cleaned}, '{EXCLUDED_PREFIX}')"
+    return F.expr(f"IF({usable}, bigint(conv({cleaned}, 36, 10)), NULL)")
 
 
 def outward_code(cleaned: str) -> Column:

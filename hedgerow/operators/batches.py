@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +26,14 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Share rows among all cores.
 
     Spark sizes partitions by bytes, which leaves rows that are small to store but costly to
-    process, such as polygons and compressed files, in too few tasks.
+    process, such as polygons and compressed files, in too few tasks. A cluster may still be
+    growing, so there the count is at least ``spark.sql.shuffle.partitions``.
     """
     spark = frame.sparkSession
-    cores, shuffled = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(cores if spark.sparkContext.master.startswith("local") else max(cores, shuffled), *keys)
+    partitions = spark.sparkContext.defaultParallelism
+    if not spark.sparkContext.master.startswith("local"):
+        partitions = max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(partitions, *keys)
 
 
 def map_shapes(
@@ -67,6 +70,19 @@ def runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[objec
             yield value, batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], share: Callable[[pa.RecordBatch], float]) -> Iterator[pa.Table]:
+    """Join consecutive batches into tables; a table is full once the ``share`` of its batches adds up to 1."""
+    waiting, filled = [], 0.0
+    for batch in batches:
+        waiting.append(batch)
+        filled += share(batch)
+        if filled >= 1:
+            yield pa.Table.from_batches(waiting)
+            waiting, filled = [], 0.0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def decode(column: pa.Array) -> Shapes:
     """One shape per row. A list of WKB values is taken as one shape, whose ground is their union."""
     if not pa.types.is_nested(column.type):

@@ -35,5 +35,5 @@ def adjacency(bundles: DataFrame, grid: Grid) -> DataFrame:
 
     The two need not store the same vertices there. Meeting at points is not enough.
     """
-    shared = sum_over_pairs(bundles, grid, pieces.shared_length, None)
+    shared = sum_over_pairs(bundles, grid, pieces.shared_length, None, touching=True)
     return shared.selectExpr("left_layer AS layer", "left_code AS code_a", "right_code AS code_b", "total AS border_m")

@@ -22,7 +22,7 @@ from hedgerow.functions.geometry import BOX
 from hedgerow.kernels import pieces as planar
 from hedgerow.kernels.arrays import expand, reduce_by, run_starts
 from hedgerow.kernels.sweep import Trapezoids
-from hedgerow.operators.batches import Output, runs, spread
+from hedgerow.operators.batches import Output, gathered, runs, spread
 from hedgerow.operators.grid import Grid, Sizing
 from hedgerow.operators.layers import require_columns
 from hedgerow.operators.pairs import PAIR_KEY, Pair
@@ -30,8 +30,11 @@ from hedgerow.operators.skew import salted
 from hedgerow.session import ship_package
 
 PIECES_PER_BUNDLE = 128
-# The work in a tile grows about linearly, so tiles are large; a crowded one holds 140 MB at the very most.
-TILES = Sizing(cell_to_box=6.0, crowded=20_000)
+# The work in a tile grows about linearly, so tiles are large; one is crowded at 30 MB of pieces at most.
+TILES = Sizing(cell_to_box=6.0, crowded=4000)
+# Points of one tile that are gathered for a kernel call.
+POINTS_PER_CALL = 1 << 17
+
 BUNDLE = """min_x double, min_y double, max_x double, max_y double,
             area double, moment_x double, moment_y double, pieces binary"""
 _PACKED = ("layer", "area_code", "pieces")
@@ -78,12 +81,14 @@ class Tile:
         names = np.array(areas, dtype=object).reshape(-1, 2)
         return cls(pieces, planar.boxes(pieces), area, names[:, 0], pa.array(names[:, 1], pa.string()))
 
-    def sum_over_pairs(self, box: Sequence[float], measure: Measure, pairs: Sequence[Pair] | None) -> list[pa.Array]:
-        """This tile's part of ``sum_over_pairs``, as columns."""
+    def pair_totals(
+        self, box: Sequence[float], measure: Measure, pairs: Sequence[Pair] | None, touching: bool
+    ) -> dict[str, pa.Array]:
+        """This tile's part of ``sum_over_pairs``."""
         low, high = np.reshape(box, (2, 2, 1))
         present = ((self.boxes[:2] < high) & (self.boxes[2:] >= low)).all(axis=0)
         starts_x, starts_y = self.boxes[:2] >= low
-        bands = planar.Bands(self.boxes, open_sides=measure is planar.shared_area)
+        bands = planar.Bands(self.boxes, open_sides=not touching)
         laid_out = {
             layer: bands.lay_out(self.boxes, present & (self.layers == layer)[self.area]) for layer in set(self.layers)
         }
@@ -102,24 +107,42 @@ class Tile:
                 steps.append(reduce_by(np.add, keys, values[found].astype(float)))
         keys, totals = reduce_by(np.add, *map(np.concatenate, zip(*steps)))
         sides = np.divmod(keys, len(self.codes))
-        layers = (pa.array(self.layers[side], pa.string()) for side in sides)
-        return [*layers, *map(self.codes.take, sides), pa.array(totals)]
+        names = *(pa.array(self.layers[side], pa.string()) for side in sides), *map(self.codes.take, sides)
+        return dict(zip(PAIR_KEY, names), total=pa.array(totals))
 
 
-def sum_over_pairs(bundles: DataFrame, grid: Grid, measure: Measure, pairs: Sequence[Pair] | None) -> DataFrame:
+def sum_over_pairs(
+    bundles: DataFrame, grid: Grid, measure: Measure, pairs: Sequence[Pair] | None, touching: bool = False
+) -> DataFrame:
     """Per left and right area, the ``total`` of a measure over their pieces whose boxes meet, where it is positive.
 
     Without layer ``pairs`` every layer is paired with itself, and the smaller code is the left one.
+    ``touching`` says whether the measure can be positive for pieces that only share a vertical side.
     """
-    schema = ", ".join([*(f"{name} string" for name in PAIR_KEY), "total double"])
-
-    def join_tile(box: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        tile = Tile.unpack(rows.select(_PACKED))
-        return pa.table(tile.sum_over_pairs([side.as_py() for side in box], measure, pairs), [*PAIR_KEY, "total"])
+    tiles, blocks = grid.tile(bundles, *_PACKED), ()
+    if grid.stacked:
+        # Areas on top of each other cannot be parted by position. They are dealt into blocks
+        # instead, and every two blocks meet in a group of their own.
+        tiles, blocks = tiles.join(grid.stacked, list(BOX), "left").fillna(1, "times"), ("times", "low", "high")
+        own = _block_of("area_code")
+        met = tiles.selectExpr("*", "explode(sequence(0, times - 1)) AS other")
+        tiles = met.selectExpr("*", f"least({own}, other) AS low", f"greatest({own}, other) AS high")
+
+    def join_tile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        found = Tile.unpack(rows.select(_PACKED)).pair_totals([k.as_py() for k in key[:4]], measure, pairs, touching)
+        return pa.table(found | {name: pa.repeat(value, len(found["total"])) for name, value in zip(blocks, key[4:])})
 
     ship_package(bundles.sparkSession)
-    tiles = spread(grid.tile(bundles, *_PACKED), *BOX).groupBy(*BOX)
-    return tiles.applyInArrow(join_tile, schema).groupBy(*PAIR_KEY).agg(F.expr("sum(total) AS total"))
+    columns = *(f"{name} string" for name in PAIR_KEY), "total double", *(f"{name} bigint" for name in blocks)
+    totals = spread(tiles, *BOX, *blocks).groupBy(*BOX, *blocks).applyInArrow(join_tile, ", ".join(columns))
+    if blocks:
+        left, right = map(_block_of, PAIR_KEY[2:])
+        totals = totals.where(f"least({left}, {right}) = low AND greatest({left}, {right}) = high")
+    return totals.groupBy(*PAIR_KEY).agg(F.expr("sum(total) AS total"))
+
+
+def _block_of(code: str) -> str:
+    return f"pmod(xxhash64({code}), times)"
 
 
 def match_points(
@@ -144,13 +167,14 @@ def match_points(
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in groupby(runs(batches, "_order"), key=lambda run: run[0] >> 1):
             held, tile = [], None
-            for order, batch in parts:
-                if not order & 1:
-                    held.append(batch)
-                    continue
-                tile = tile or Tile.unpack(pa.Table.from_batches(held, batch.schema).select(packed))
-                x, y = (batch[name].to_numpy(zero_copy_only=False).astype(float) for name in position)
-                yield pa.record_batch([*batch.select(own).columns, *kernel(tile, x, y)], schema.names)
+            for are_points, same_kind in groupby(parts, key=lambda run: run[0] & 1):
+                for rows in gathered((batch for _, batch in same_kind), lambda b: len(b) / POINTS_PER_CALL):
+                    if not are_points:
+                        held.append(rows)
+                        continue
+                    tile = tile or Tile.unpack(pa.concat_tables([rows[:0], *held]).select(packed))
+                    x, y = (rows[name].to_numpy().astype(float) for name in position)
+                    yield from pa.table([*rows.select(own).columns, *kernel(tile, x, y)], schema.names).to_batches()
 
     covering = grid.cover(bundles, *(f"{name} AS _{name}" for name in _PACKED))
     sample = None if like is None else grid.place(like, *position)

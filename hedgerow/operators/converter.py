@@ -16,13 +16,14 @@ ATTRIBUTES = ("name", "gss_code", "three_code", "name_cy")
 DEFAULT_OUTPUT = "name"
 
 
-def with_keys(lines: DataFrame, text: str = "raw_text") -> DataFrame:
+def with_keys(lines: DataFrame, text: str = "raw_text", check_shape: bool = True) -> DataFrame:
     """Add the ``cleaned`` text, whether it is ``well_formed`` and ``excluded``, and its ``postcode_key``."""
-    return lines.withColumn("cleaned", postcodes.clean(text)).withColumns({
+    derived = {
         "well_formed": postcodes.is_well_formed("cleaned"),
         "excluded": postcodes.is_excluded("cleaned"),
-        "postcode_key": postcodes.key("cleaned"),
-    })
+        "postcode_key": postcodes.key("cleaned", check_shape),
+    }
+    return lines.withColumn("cleaned", postcodes.clean(text)).withColumns(derived)
 
 
 @dataclass(frozen=True)
@@ -31,18 +32,19 @@ class Converter:
 
     ranges: DataFrame
     attributes: DataFrame
+    check_shape: bool = True
 
     def with_areas(self, lines: DataFrame, text: str = "raw_text") -> DataFrame:
         """Add to every line the columns of ``with_keys`` and its ``area_id``, null if it has none.
 
         A well-formed postcode that does not exist takes the area of the one before it.
         """
-        keyed = with_keys(lines, text)
+        keyed = with_keys(lines, text, self.check_shape)
         return look_up(keyed, self._answers(keyed).drop("folder"), "postcode_key")
 
     def convert(self, lines: DataFrame, text: str = "raw_text", output: str = "output_type") -> DataFrame:
         """Like ``with_areas``, and add as ``result`` the id or attribute that the column ``output`` names."""
-        keyed = with_keys(lines, text)
+        keyed = with_keys(lines, text, self.check_shape)
         answers = self._answers(keyed).join(self.attributes, ["folder", "area_id"], "left")
         choices = F.struct(F.col("area_id").alias("id"), *ATTRIBUTES).alias("_choices")
         answered = look_up(keyed, answers.select("postcode_key", "area_id", choices), "postcode_key")
@@ -72,19 +74,21 @@ def quality(answered: DataFrame) -> DataFrame:
 
 def area_counts(answered: DataFrame) -> DataFrame:
     """Per ``list_id`` and area: its lines, distinct postcodes, share of the list and rank in it."""
-    counts = answered.where("area_id IS NOT NULL").groupBy("list_id", "area_id").agg(
+    converted = answered.where("area_id IS NOT NULL")
+    counts = converted.groupBy("list_id", "area_id").agg(
         F.count("*").alias("line_count"), F.count_distinct("postcode_key").alias("postcode_count")
     )
+    # However long a list is, its window holds one row per area of the index at most.
     per_list = Window.partitionBy("list_id")
-    return counts.withColumns({
-        "share": F.col("line_count") / F.sum("line_count").over(per_list),
-        "area_rank": F.row_number().over(per_list.orderBy(F.desc("line_count"), "area_id")),
-    })
+    share = F.col("line_count") / F.sum("line_count").over(per_list)
+    rank = F.row_number().over(per_list.orderBy(F.desc("line_count"), "area_id"))
+    return counts.withColumns({"share": share, "area_rank": rank})
 
 
 def guesses(answered: DataFrame, points: DataFrame) -> DataFrame:
     """Postcodes that got an area although ``points`` does not know them, with their use."""
-    used = answered.where("area_id IS NOT NULL").groupBy("cleaned", "area_id").agg(
+    converted = answered.where("area_id IS NOT NULL")
+    used = converted.groupBy("cleaned", "area_id").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("list_id").alias("list_count"),
         F.min("pasted_at").cast("date").alias("first_day"),
@@ -98,7 +102,8 @@ def distinct_estimates(answered: DataFrame) -> DataFrame:
     HyperLogLog sketches of 2¹⁴ registers have a standard error under 1%, and stay small while an
     area has few postcodes.
     """
-    return answered.where("area_id IS NOT NULL").rollup("area_id").agg(
+    converted = answered.where("area_id IS NOT NULL")
+    return converted.rollup("area_id").agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("postcode_key", 14)).alias("postcode_estimate"),
     )

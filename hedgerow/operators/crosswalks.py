@@ -62,16 +62,20 @@ def partners(crosswalk: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def split_distribution(crosswalk: DataFrame, labels: Mapping[str, str], min_share: float) -> DataFrame:
+def split_distribution(
+    crosswalk: DataFrame, labels: Mapping[str, str], min_share: float, total: int | None = None
+) -> DataFrame:
     """How many left areas have 1, 2, 3 or more ``partners``, as counts and as percentages of all left areas.
 
-    ``labels`` maps each left layer to the name of its count column.
+    ``labels`` maps each left layer to the name of its count column. A ``total`` replaces the number of
+    left areas found as the base of the percentages.
     """
     spanned = F.expr(f"int(count_if(percentage_overlap_pop > {min_share}D)) AS partners")
     counts = (F.expr(f"count_if(left_layer = {quoted(layer)}) AS {label}") for layer, label in labels.items())
     histogram = crosswalk.groupBy(*LEFT_AREA).agg(spanned).groupBy("partners").agg(*counts)
     # The window spans the histogram, which has one row per number of partners.
-    shares = {f"{name}_pct": format_percent(f"try_divide({name}, sum({name}) OVER ())") for name in labels.values()}
+    bases = {name: total or f"sum({name}) OVER ()" for name in labels.values()}
+    shares = {f"{name}_pct": format_percent(f"try_divide({name}, {base})") for name, base in bases.items()}
     return histogram.withColumns(shares).where("partners > 0")
 
 

@@ -9,7 +9,7 @@ work per cell level from open country to a city centre.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from hedgerow.functions.geometry import BOX
 from hedgerow.storage import scratch
 
+# Crowded cells are not looked for in a table that could not fill one more than this many times over.
+TOLERATED_CROWDING = 5
 # How often a crowded cell may be divided.
 MAX_DIVISIONS = 6
 # Parts into which one division cuts a side at most.
@@ -26,6 +28,12 @@ MAX_PARTS = 64
 _SIDES = ("_width", "_height")
 _WORKING = (*_SIDES, "_column", "_row")
 _CELL = f"xxhash64({', '.join(_WORKING)}) AS cell"
+_CELL_BOX = (
+    "_column * _width AS min_x",
+    "_row * _height AS min_y",
+    "(_column + 1) * _width AS max_x",
+    "(_row + 1) * _height AS max_y",
+)
 
 
 class Sizing(NamedTuple):
@@ -62,21 +70,28 @@ class Grid:
     width: float
     height: float
     divisions: tuple[DataFrame, ...] = ()
+    stacked: DataFrame | None = None
+    """Cells that stay crowded because their boxes lie on top of each other, and how many times over."""
 
     @classmethod
     def store_and_fit(cls, boxes: DataFrame, sizing: Sizing) -> tuple[DataFrame, Grid]:
         """Store rows with a bounding box, and size a grid to them on the way."""
         sides = (f"{_fitting_side(side, sizing, within_cell=False)} AS {side}" for side in _SIDES)
         boxes, measured = scratch.checkpoint_and_measure(boxes, "boxes", "count(*) AS rows", *sides)
-        if not measured["rows"]:
-            return boxes, cls(1.0, 1.0)
-        grid = cls(measured["_width"], measured["_height"])
-        while measured["rows"] > sizing.crowded and len(grid.divisions) < MAX_DIVISIONS:
-            finer = grid._finer_cells(boxes, sizing)
-            if finer is None:
-                break
-            grid = cls(grid.width, grid.height, (*grid.divisions, finer))
-        return boxes, grid
+        grid = cls(measured["_width"], measured["_height"]) if measured["rows"] else cls(1.0, 1.0)
+        if measured["rows"] <= TOLERATED_CROWDING * sizing.crowded:
+            return boxes, grid
+
+        while True:
+            crowded, found = scratch.checkpoint_and_measure(
+                grid._crowded_cells(boxes, sizing), "cells", "count(*) AS cells", "count_if(divisible) AS divisible"
+            )
+            if not found["cells"]:
+                return boxes, grid
+            if not found["divisible"] or len(grid.divisions) == MAX_DIVISIONS:
+                return boxes, replace(grid, stacked=crowded.select(*BOX, "times"))
+            finer = crowded.where("divisible").select("cell", "_finer_width", "_finer_height")
+            grid = replace(grid, divisions=(*grid.divisions, finer))
 
     def for_reach(self, reach: float) -> Grid:
         """This grid, or a coarser one if boxes widened by so much would touch many cells."""
@@ -95,8 +110,7 @@ class Grid:
 
     def tile(self, boxes: DataFrame, *columns: str) -> DataFrame:
         """Repeat some SQL columns of each box for every cell that it touches, beside that cell's box."""
-        sides = "_column * _width", "_row * _height", "(_column + 1) * _width", "(_row + 1) * _height"
-        return self._cells(boxes, *BOX).selectExpr(*columns, *(f"{side} AS {name}" for side, name in zip(sides, BOX)))
+        return self._cells(boxes, *BOX).selectExpr(*columns, *_CELL_BOX)
 
     def pairs(self, a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
         """The rows whose boxes meet, under the aliases ``a`` and ``b``.
@@ -112,19 +126,16 @@ class Grid:
         # Size estimates ignore the repetition per cell, so Spark must not choose a broadcast by them.
         return self.cover(a, "*").alias("a").join(self.cover(b, "*").hint("merge").alias("b"), meet, how)
 
-    def _finer_cells(self, boxes: DataFrame, sizing: Sizing) -> DataFrame | None:
-        """New sides for the crowded cells whose boxes are small enough to be told apart, if there are any."""
-        corners = self._cells(boxes, "min_x", "min_y", "min_x", "min_y").selectExpr("*", _CELL)
-        if corners.groupBy("cell").count().where(f"count > {sizing.crowded}").isEmpty():
-            return None
-        sides = (
-            F.expr(f"least({side}, {_fitting_side(side, sizing, within_cell=True)}) AS _finer{side}")
-            for side in _SIDES
+    def _crowded_cells(self, boxes: DataFrame, sizing: Sizing) -> DataFrame:
+        """The crowded cells with finer sides; they are ``divisible`` if their boxes are small enough to tell apart."""
+        sides = (f"least({s}, {_fitting_side(s, sizing, within_cell=True)}) AS _finer{s}" for s in _SIDES)
+        return (
+            self._cells(boxes, "min_x", "min_y", "min_x", "min_y")
+            .groupBy(*_WORKING)
+            .agg(*map(F.expr, (f"ceil(count(*) / {sizing.crowded}) AS times", *sides)))
+            .where("times > 1")
+            .selectExpr("*", _CELL, *_CELL_BOX, "_finer_width * _finer_height < _width * _height AS divisible")
         )
-        cells = corners.groupBy("cell", "_width", "_height").agg(F.count("*").alias("boxes"), *sides)
-        finer = cells.where(f"boxes > {sizing.crowded} AND _finer_width * _finer_height < _width * _height")
-        finer = scratch.checkpoint(finer.select("cell", "_finer_width", "_finer_height"), "cells")
-        return None if finer.isEmpty() else finer
 
     def _cells(self, frame: DataFrame, west: str, south: str, east: str, north: str) -> DataFrame:
         """Repeat rows for their cells, with each cell's sides, column and row."""

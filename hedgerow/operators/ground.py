@@ -39,7 +39,7 @@ def trapezoids(layers: Layers) -> DataFrame:
         owner, part, *columns = map(np.concatenate, zip((found.owner, found.polygon, *found.corners(), *owns), walls))
         return bundle_rows(pieces.from_columns(*columns), owner, part)
 
-    return map_shapes(spread(layers.areas, "area_code"), cut, BUNDLE)
+    return map_shapes(spread(layers.areas, "area_code", "geometry"), cut, BUNDLE)
 
 
 def centroids(bundles: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def require_columns(frame: DataFrame, needed: Iterable[str], what: str) -> None:
 class Layers:
     """One or more layers, stacked as rows of ``layer``, ``area_code`` and WKB ``geometry``.
 
-    An area code must be unique within its layer.
+    An area code must be unique within its layer, unless only the smallest code around a point is asked for.
     """
 
     areas: DataFrame
@@ -40,12 +40,16 @@ class Layers:
         epsg: int = GRID,
         geometry_column: str = "geometry",
     ) -> Layers:
-        """Take a table as a layer. ``name`` defaults to the id column's; a Column names each row's layer."""
+        """Take a table's rows that have an id as a layer.
+
+        ``name`` defaults to that of the id column. A Column in its place names each row's layer.
+        """
         require_columns(table, [id_column, geometry_column], "the layer")
         require_known(epsg)
         layer = F.lit(id_column if name is None else name).alias("layer")
         code = table[id_column].cast("string").alias("area_code")
-        return cls(table.select(layer, code, table[geometry_column].alias("geometry")), epsg)
+        areas = table.select(layer, code, table[geometry_column].alias("geometry"))
+        return cls(areas.where("area_code IS NOT NULL"), epsg)
 
     def __add__(self, other: Layers) -> Layers:
         if self.epsg != other.epsg:

@@ -45,9 +45,11 @@ class Mask:
     def of(cls, layers: Layers) -> Mask:
         layers.require_metric()
         hulls, grid = Grid.store_and_fit(reshape.convex_hulls(layers.areas), TILES)
-        reaching = spread(grid.tile(hulls, "layer", "geometry"), "layer", *BOX)
-        tiles = reaching.groupBy("layer", *BOX).agg(F.expr("sort_array(collect_set(geometry)) AS geometry"))
-        return cls(hulls, tiles, grid)
+        reaching, keys = grid.tile(hulls, "layer", "geometry"), ["layer", *BOX]
+        if grid.stacked:
+            return cls(hulls, spread(reshape.gather(reaching, keys), *keys), grid)
+        distinct = F.expr("sort_array(collect_set(geometry)) AS geometry")
+        return cls(hulls, spread(reaching, *keys).groupBy(*keys).agg(distinct), grid)
 
     def bundles(self) -> DataFrame:
         """Each ``layer``'s mask as disjoint trapezoids."""

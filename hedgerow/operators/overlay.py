@@ -20,6 +20,8 @@ from hedgerow.operators.layers import Layers
 from hedgerow.operators.mask import Mask
 from hedgerow.operators.pairs import PAIR_KEY, Pair, is_pair
 
+# A smaller share of an area's land is taken for a sliver between differently drawn borders.
+SLIVER_SHARE = 0.01
 # Sums over trapezoids carry rounding noise of up to about these, in square metres and in shares.
 AREA_NOISE = 1e-8
 SHARE_NOISE = 1e-12
@@ -62,13 +64,14 @@ def shared_areas(ground: Ground, pairs: Sequence[Pair], min_area: float = 0.0) -
     return shared.withColumn("overlap_area", F.least("overlap_area", "left_area", "right_area"))
 
 
-def area_overlap(ground: Ground, pairs: Sequence[Pair], mask: Mask | None, min_share: float = 0.01) -> DataFrame:
+def area_overlap(
+    ground: Ground, pairs: Sequence[Pair], mask: Mask | None, min_share: float = SLIVER_SHARE
+) -> DataFrame:
     """The share of each left area's land that lies in each right area, for directed layer pairs.
 
     With the right layers' ``mask``, a left area counts only as far as it lies within that mask, so
     sea that one layer takes in does not dilute its shares. With None it counts whole. Shares under
-    ``min_share`` are slivers between differently drawn borders; they are dropped and the rest is
-    not rescaled.
+    ``min_share`` are dropped, and the rest is not rescaled.
     """
     bundles = _bundles_for(ground, pairs)
     if mask:
@@ -94,6 +97,20 @@ def _shared_within_masks(bundles: DataFrame, grid: Grid, pairs: Sequence[Pair],
     return both.selectExpr("*", within_mask).where(f"right_code != '{_MASK}'")
 
 
+def share_histogram(overlap: DataFrame, bounds: Sequence[float]) -> DataFrame:
+    """Per layer pair and band of land shares: the area pairs in it, their left areas and the land that they hold.
+
+    A band starts at ``share_from``, which is 0 or one of the ``bounds``.
+    """
+    reached = (f"IF(percentage_overlap_area >= {bound - SHARE_NOISE}D, {bound}D, 0D)" for bound in bounds)
+    band = F.expr(f"greatest(0D, {', '.join(reached)}) AS share_from")
+    return overlap.groupBy("left_layer", "right_layer", band).agg(
+        F.expr("count(*) AS pair_count"),
+        F.expr("count(DISTINCT left_code) AS left_area_count"),
+        F.expr("sum(overlap_area) AS overlap_area"),
+    )
+
+
 def approximate_shares(layers: Layers, pair: Pair, error: float) -> DataFrame:
     """``area_share`` of whole left areas in right areas, right to within ``error``.
 
@@ -120,7 +137,7 @@ def approximate_shares(layers: Layers, pair: Pair, error: float) -> DataFrame:
 
 def intersecting(ground: Ground, left: str, right: str) -> DataFrame:
     """Each left area with every right area that it has a point in common with, or with null if none."""
-    meeting = sum_over_pairs(ground.bundles_of(left, right), ground.grid, pieces.touch, [(left, right)])
+    meeting = sum_over_pairs(ground.bundles_of(left, right), ground.grid, pieces.touch, [(left, right)], touching=True)
     everyone = ground.layers.only(left).areas.selectExpr("area_code AS left_code")
     return everyone.join(meeting.select("left_code", "right_code"), "left_code", "left")
 

@@ -15,6 +15,8 @@ from hedgerow.operators.batches import Output, map_shapes, spread
 from hedgerow.operators.ranking import row_numbers
 from hedgerow.storage import scratch
 
+# Shapes that are united in one step at most.
+FAN_IN = 128
 # The columns that describe a valid shape.
 DESCRIBED = (
     "area double, outline double, polygon_count int, hole_count int, vertex_count bigint, "
@@ -69,7 +71,7 @@ def simplify(areas: DataFrame, tolerance: float) -> DataFrame:
     return map_shapes(spread(areas), kernel, columns)
 
 
-def _gather(shapes: DataFrame, keys: Sequence[str], fan_in: int) -> DataFrame:
+def gather(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
     """Per group, a ``geometry`` list of at most ``fan_in`` shapes that cover what all its shapes cover.
 
     A larger group is first united in a tree. Its shapes are lined up along a Z-order curve through
@@ -88,9 +90,9 @@ def _gather(shapes: DataFrame, keys: Sequence[str], fan_in: int) -> DataFrame:
     return shapes.groupBy(*keys).agg(members)
 
 
-def dissolve(areas: DataFrame, keys: Sequence[str], fan_in: int = 128) -> DataFrame:
+def dissolve(areas: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
     """Per group with any ground: the valid union of its areas, and the ``area_count`` of those with ground."""
     valid = scratch.checkpoint(make_valid(areas.select(*keys, "geometry")), "valid")
     counts = valid.groupBy(F.struct(*keys).alias("_group")).agg(F.count("*").alias("area_count"))
-    united = make_valid(_gather(valid, keys, fan_in))
+    united = make_valid(gather(valid, keys, fan_in))
     return united.withColumn("_group", F.struct(*keys)).join(counts, "_group").drop("_group")

@@ -72,27 +72,27 @@ class Geography:
     def proxy_points(self) -> DataFrame:
         return lookups.proxy_points(self.ground.bundles_of(DATA_ZONES))
 
-    def points(self) -> DataFrame:
-        """Every postcode and proxy point once."""
-        return self.inputs.points().unionByName(self.proxy_points()).distinct()
+    def points(self, *columns: str) -> DataFrame:
+        """Every postcode and proxy point once, with any further SQL ``columns`` of the postcode table."""
+        return self.inputs.points(*columns).distinct().unionByName(self.proxy_points(), allowMissingColumns=True)
 
-    def contained(self) -> DataFrame:
-        """The points with, for each layer, the array of codes that they are inside."""
-        columns = {name: name for name in self.names}
-        return containing_areas(self.points(), self.ground, columns, like=self.inputs.points())
+    def contained(self, *columns: str) -> DataFrame:
+        """The ``points`` with, for each layer, the array of codes that they are inside."""
+        layers = {name: name for name in self.names}
+        return containing_areas(self.points(*columns), self.ground, layers, like=self.inputs.points())
 
-    def people(self, contained: DataFrame | None = None, more: Sequence[str] = ()) -> DataFrame:
-        """The weighed tally of ``contained``, or of a stored copy of it, with any ``more`` aggregates."""
+    def people(self, contained: DataFrame | None = None, by: Sequence[str] = (), more: Sequence[str] = ()) -> DataFrame:
+        """The weighed ``tally`` of the ``contained`` points, or of a given copy of them."""
         contained = self.contained() if contained is None else contained
-        tallied = population.tally(contained, SMALL_AREAS, self.names, more=more)
+        tallied = population.tally(contained, SMALL_AREAS, self.names, by, more)
         return population.weigh(tallied, self.inputs.population(), SMALL_AREAS)
 
     def by_population(self, contained: DataFrame | None = None) -> DataFrame:
         return population.population_overlap(self.people(contained), self.pairs)
 
-    def by_area(self) -> DataFrame:
-        ground, mask = side_by_side(self.inputs.spark, self._ground, self._mask)
-        return overlay.area_overlap(ground, self.pairs, mask)
+    def by_area(self, min_share: float = overlay.SLIVER_SHARE, clip: bool = True) -> DataFrame:
+        ground, mask = side_by_side(self.inputs.spark, self._ground, self._mask) if clip else (self.ground, None)
+        return overlay.area_overlap(ground, self.pairs, mask, min_share)
 
     def by_area_and_population(self) -> list[DataFrame]:
         return side_by_side(self.inputs.spark, self.by_area, self.by_population)

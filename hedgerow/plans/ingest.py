@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hedgerow.functions import geometry
 from hedgerow.functions.numbers import parse_count
@@ -23,7 +22,7 @@ ATTRIBUTES = {ID_COLUMN: "string", "name": "string", "electors": "bigint"}
 
 def _read_format(spark: SparkSession, data_dir: str, out_dir: str | None, suffix: str) -> DataFrame:
     files = VectorFiles.read(Inputs(spark, data_dir).downloads("layers"), (suffix,))
-    tables.save(files.problems(), f"{scratch.output_folder(spark, out_dir)}/unreadable_{suffix}_files.parquet")
+    tables.report(files.problems(), f"{scratch.output_folder(spark, out_dir)}/unreadable_{suffix}_files.parquet")
     features = geometry.with_summary(files.features(ATTRIBUTES))
     return features.select(*(name for name in features.columns if name != "geometry"), "geometry")
 
@@ -67,7 +66,7 @@ def convert_layers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     stored, _ = side_by_side(
         spark,
         lambda: geoparquet.save(layers, f"{folder}/layers.parquet", DEGREES, file_per="dataset"),
-        lambda: tables.save(files.skipped_datasets(found), f"{folder}/skipped_datasets.parquet"),
+        lambda: tables.report(files.skipped_datasets(found), f"{folder}/skipped_datasets.parquet"),
     )
     return geometry.with_summary(stored).select("dataset", "used_format", *ATTRIBUTES, *geometry.EXTENT)
 
@@ -76,7 +75,7 @@ def _good_point_lines(inputs: Inputs, folder: str) -> DataFrame:
     """The good lines of the point files, after the bad ones have been set aside."""
     lines = scratch.checkpoint(csv_files.read_point_lines(inputs.downloads("points"), "points"), "lines")
     bad = lines.where("problem IS NOT NULL").select("file_path", "record_no", "record", "problem")
-    tables.save(bad, f"{folder}/quarantined_lines.parquet")
+    tables.report(bad, f"{folder}/quarantined_lines.parquet")
     return lines.where("problem IS NULL").drop("record_no", "record", "problem")
 
 
@@ -100,12 +99,12 @@ def postcode_lookup_from_files(spark: SparkSession, data_dir: str, out_dir: str
     def parishes() -> Ground:
         chosen = vectors.preferred_files(inputs.downloads("layers"))
         files = VectorFiles.read(chosen)
-        # A code may come twice here, which does no harm where the smallest code wins.
-        coded = files.converted({ID_COLUMN: "string"}, GRID).where(F.isnotnull(ID_COLUMN))
+        coded = files.converted({ID_COLUMN: "string"}, GRID).select(ID_COLUMN, "geometry").distinct()
+        faulty = files.check(chosen, ID_COLUMN).where("status != 'ok'")
         ground, _ = side_by_side(
             spark,
             lambda: Ground.of(Layers.declare(coded, ID_COLUMN, "parishes")),
-            lambda: tables.save(files.check(chosen, ID_COLUMN).where("status != 'ok'"), f"{folder}/bad_files.parquet"),
+            lambda: tables.report(faulty, f"{folder}/faulty_layer_files.parquet"),
         )
         return ground
 

@@ -100,7 +100,7 @@ def partial_postcode_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per layer and country the postcodes that land in no area, one area or several."""
     inputs = Inputs(spark, data_dir)
-    points = inputs.table("postcode_points").select("postcode", *POSITION, "country_code").distinct()
+    points = inputs.points("country_code").distinct()
     return lookups.coverage(points, Ground.of(inputs.layers(*LOOKUP_LAYERS)), LOOKUP_LAYERS, "country_code")
 
 
@@ -118,7 +118,7 @@ def assign_points_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(r"nation || '\t' || coalesce('0' || name, '1') AS seat"),
             geometry.reproject("geometry", F.col("epsg"), DEGREES).alias("geometry"),
         )
-        return Ground.of(Layers.declare(areas, "seat", epsg=DEGREES))
+        return Ground.of(Layers.declare(areas.distinct(), "seat", epsg=DEGREES))
 
     def converted() -> DataFrame:
         distinct = Inputs(spark, data_dir).points().distinct()
@@ -150,7 +150,7 @@ def near_border_postcodes(spark: SparkSession, data_dir: str, radius: float = 10
 def predict_seat_from_postcode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Guess each postcode's seat from its text and ward and from other postcodes, never from its position."""
     folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)
-    points = inputs.table("postcode_points").selectExpr("postcode", *POSITION, "nullif(admin_ward_code, '') AS ward")
+    points = inputs.points("nullif(admin_ward_code, '') AS ward")
     placed = locate_once(points.distinct(), Ground.of(inputs.layers(NEW_SEATS)), {NEW_SEATS: "known_seat"})
     labelled = placed.drop(*POSITION).withColumn("cleaned", postcodes.clean("postcode"))
 

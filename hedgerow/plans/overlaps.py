@@ -41,11 +41,24 @@ def _save_per_pair(stacked: DataFrame, pairs: Sequence[Pair], kind: str, out_dir
 
 
 def area_overlap(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pairs: Sequence[Pair] = PAIRS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pairs: Sequence[Pair] = PAIRS,
+    min_share: float = overlay.SLIVER_SHARE,
+    clip: bool = True,
 ) -> DataFrame:
     """Measure what share of each area's land lies in each area of another layer."""
-    geography = Geography.of(spark, data_dir, *pairs)
-    return _save_per_pair(geography.by_area(), geography.pairs, "area", out_dir)
+    geography = Geography(Inputs(spark, data_dir), pairs, names=())
+    return _save_per_pair(geography.by_area(min_share, clip), geography.pairs, "area", out_dir)
+
+
+def sliver_profile(
+    spark: SparkSession, data_dir: str, bounds: Sequence[float] = (0.001, 0.005, 0.01, 0.02, 0.05, 0.5)
+) -> DataFrame:
+    """Count the area pairs by the size of their land share, to show where slivers end and the cut should lie."""
+    overlap = Geography.of(spark, data_dir, *PAIRS).by_area(min_share=0.0)
+    return overlay.share_histogram(overlap.where(f"round(overlap_area, 6) > {LEAST_SHARED_AREA}D"), bounds)
 
 
 def population_overlap(

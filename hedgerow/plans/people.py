@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,15 @@ def population_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return named_after(traced, area_code=SMALL_AREAS)
 
 
+def admin_area_crosswalk(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("admin_district_code", "admin_ward_code")
+) -> DataFrame:
+    """Map administrative areas that have no boundaries to the new seats, by the codes that postcodes carry."""
+    geography = Geography.of(spark, data_dir)
+    coded = geography.contained(*(f"nullif({name}, '') AS {name}" for name in columns))
+    return population.population_overlap(geography.people(coded, by=columns), [(name, NEW_SEATS) for name in columns])
+
+
 def _statistics_and_overlap(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFrame, DataFrame]:
     geography = Geography.of(spark, data_dir, *((layer, NEW_SEATS) for layer in SOURCE_LAYERS))
     chosen = (F.col("metric_kind") == kind) & F.col("layer").isin(*SOURCE_LAYERS)

@@ -15,9 +15,9 @@ from hedgerow.operators.harmonise import Publisher
 from hedgerow.operators.layers import require_columns
 from hedgerow.operators.quality import Rule, validate
 from hedgerow.session import for_each, side_by_side
-from hedgerow.sources import geoparquet
+from hedgerow.sources import downloads, geoparquet, vectors
 from hedgerow.sources.inputs import PUBLISHERS, Inputs
-from hedgerow.storage import scratch
+from hedgerow.storage import scratch, tables
 
 # What goes before a seat's letter code in its short code, and before that in its full code.
 ID_PREFIX = "UKPARL.2025."
@@ -77,6 +77,19 @@ def validate_seat_table(
     return validate(geoparquet.save(seat_table(Inputs(spark, data_dir)), path, DEGREES), seat_rules(expected))
 
 
+def export_seats_geojson(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_per_file: int = 1000
+) -> DataFrame:
+    """Publish the merged seats as GeoJSON for web maps, and list them as read back from those files."""
+    seats = scratch.checkpoint(seat_table(Inputs(spark, data_dir)), "seats")
+    with tables.new_version(spark, f"{scratch.output_folder(spark, out_dir)}/seats.geojson") as folder:
+        vectors.write_geojson(seats, folder, features_per_file)
+    written = downloads.read_folder(spark, folder).selectExpr("file_path || '.geojson' AS file_path", "file_bytes")
+    shown = {"short_code": "string", "name": "string", "nation": "string", "electorate": "double"}
+    features = vectors.VectorFiles.read(written, ("geojson",)).features(shown)
+    return geometry.with_summary(features).select(*shown, *geometry.EXTENT)
+
+
 def electorate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the merged seats by region and nation: seats, electorates, land and density."""
     return harmonise.electorate_rollup(seat_table(Inputs(spark, data_dir)))

@@ -1,4 +1,7 @@
-"""Jobs that bring stored tables up to date with the table of postcode changes."""
+"""Jobs that bring stored tables up to date with the table of postcode changes.
+
+That table is the whole feed so far, not only its news, so a job may be run on it any number of times.
+"""
 
 from __future__ import annotations
 

@@ -59,7 +59,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = scratch.new_folder(spark, "hedgerow") + ".zip"
+        path = files.OwnFolder(spark, scratch.shared_folder(spark), "hedgerow-code").path + "/hedgerow-package.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied_applications.add(application)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.operators.batches import spread
 from hedgerow.sources import downloads
-from hedgerow.storage import files, scratch, tables
+from hedgerow.storage import files, tables
 
 # The columns of a postcode point file, in their usual order.
 POINT_COLUMNS = {
@@ -80,11 +80,13 @@ def write_point_files(points: DataFrame, folder: str, name: str) -> None:
     Files of an earlier run under that name are overwritten, or emptied if there are fewer now.
     """
     spark = points.sparkSession
-    staging = scratch.new_folder_in(spark, folder, "_staging") + "/parts"
+    own = files.OwnFolder(spark, folder, "_staging")
+    staging = f"{own.path}/parts"
     tables.write_csv(points.select(*POINT_COLUMNS), staging, header=False)
     parts = [part for part in files.names_in(spark, staging) if part.endswith(".csv")]
     for number, part in enumerate(parts):
         files.move_over(spark, f"{staging}/{part}", f"{folder}/{name}-{number:05d}.csv")
+    own.remove()
     number = len(parts)
     while files.exists(spark, stale := f"{folder}/{name}-{number:05d}.csv"):
         files.write_bytes(spark, stale, b"")

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hedgerow.functions.projection import DEGREES, GRID, require_known
-from hedgerow.operators.batches import runs, spread
+from hedgerow.operators.batches import gathered, runs, spread
 from hedgerow.session import ship_package
 from hedgerow.storage import files, tables
 
@@ -92,13 +92,6 @@ def _write_file(folder: str, name: str, schema: pa.Schema, batches: Iterable[pa.
     system, path = _file_system(folder)
     hidden = f"{path}/.{uuid.uuid4().hex}.tmp"
     with pq.ParquetWriter(hidden, schema, filesystem=system, compression="gzip", compression_level=4) as writer:
-        waiting, size = [], 0
-        for batch in batches:
-            waiting.append(batch.cast(schema))
-            size += batch.nbytes
-            if size >= ROW_GROUP_BYTES:
-                writer.write_table(pa.Table.from_batches(waiting))
-                waiting, size = [], 0
-        if waiting:
-            writer.write_table(pa.Table.from_batches(waiting))
+        for rows in gathered(batches, lambda batch: batch.nbytes / ROW_GROUP_BYTES):
+            writer.write_table(rows.cast(schema))
     system.move(hidden, f"{path}/part-{name}.parquet")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,8 @@ from hedgerow.operators.harmonise import Publisher
 from hedgerow.operators.layers import Layers
 from hedgerow.session import for_each
 from hedgerow.sources.csv_files import POINT_COLUMNS
+from hedgerow.sources.downloads import read_folder
+from hedgerow.storage import files
 
 # The layers of the ``boundaries`` table.
 SMALL_AREAS = "LSOA11"
@@ -21,11 +21,11 @@ OLD_SEATS = "PARL10"
 NEW_SEATS = "PARL25"
 DATA_ZONES = "DZ21"
 
+# Tables of fixed layout. Those with boundaries come from outside, so they are read as found and then checked.
 SCHEMAS = {
     "postcode_points": ", ".join(f"{name} {kind}" for name, kind in POINT_COLUMNS.items()),
     "postcode_changes": """change_id bigint, postcode string, change_type string, eastings bigint, northings bigint,
                            effective_at timestamp_ntz, received_at timestamp_ntz""",
-    "boundaries": "area_code string, layer string, area_name string, geometry binary",
     "seat_lookups": "entry_id bigint, list_name string, seat_name string, entry_value string",
     "small_area_population": "lsoa string, pop string",
     "area_statistics": """area_code string, layer string, metric string, metric_kind string, stat_year int,
@@ -35,7 +35,6 @@ SCHEMAS = {
     "source_files": "file_path string, file_bytes binary",
 }
 
-# The publishers' tables. Their layouts are not ours, so they are read as found and then checked.
 PUBLISHERS = {
     "review_england": Publisher(
         "England",
@@ -61,26 +60,30 @@ PUBLISHERS = {
 }
 
 
-@dataclass(frozen=True)
 class Inputs:
-    spark: SparkSession
-    folder: str
+    """The tables of one data folder, each looked up when it is first needed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(self.path(name))
+        if name not in self._tables:
+            reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+            self._tables[name] = reader.parquet(self.path(name))
+        return self._tables[name]
 
     def layers(self, *names: str) -> Layers:
         """The named boundary layers, or all of them."""
         layers = Layers.declare(self.table("boundaries"), "area_code", F.col("layer"), GRID)
         return layers.only(*names) if names else layers
 
-    def points(self) -> DataFrame:
-        """Postcodes and their positions as stored, copies included."""
-        return self.table("postcode_points").select("postcode", "eastings", "northings")
+    def points(self, *columns: str) -> DataFrame:
+        """Postcodes, their positions and any further SQL ``columns`` as stored, copies included."""
+        return self.table("postcode_points").selectExpr("postcode", "eastings", "northings", *columns)
 
     def population(self) -> DataFrame:
         """Each small area's ``area_code`` and ``pop``, which is null where the text is no usable number."""
@@ -96,5 +99,7 @@ class Inputs:
         return dict(zip(PUBLISHERS.values(), for_each(self.spark, self.table, PUBLISHERS)))
 
     def downloads(self, folder: str) -> DataFrame:
-        """The downloaded files below a folder."""
-        return self.table("source_files").where(F.col("file_path").startswith(f"{folder}/"))
+        """The downloaded files below a folder, from a plain ``source_files`` folder or else from that table."""
+        plain = f"{self.folder}/source_files"
+        found = read_folder(self.spark, plain) if files.exists(self.spark, plain) else self.table("source_files")
+        return found.where(F.col("file_path").startswith(f"{folder}/"))

@@ -1,4 +1,4 @@
-"""Reading folders of GeoPackage, shapefile, GeoJSON and GeoParquet files as one table of features."""
+"""Reading GeoPackage, shapefile, GeoJSON and GeoParquet files as one table of features, and writing GeoJSON."""
 
 from __future__ import annotations
 
@@ -108,6 +108,20 @@ class VectorFiles:
         return listed.select("file_path", status.alias("status"), count, "epsg", "columns", "problem")
 
 
+def write_geojson(layer: DataFrame, folder: str, features_per_file: int) -> None:
+    """Write a stored layer in degrees as ``.json`` files of one FeatureCollection each; its columns are properties."""
+    properties = F.struct(*(name for name in layer.columns if name != "geometry")).alias("properties")
+    nested = layer.select(properties, geometry.to_coordinates("geometry").alias("coordinates"))
+    shape = "IF(coordinates IS NULL, NULL, struct('MultiPolygon' AS type, coordinates))"
+    features = nested.selectExpr(
+        f"struct(spark_partition_id(), monotonically_increasing_id() DIV {features_per_file}) AS file",
+        f"struct('Feature' AS type, properties, {shape} AS geometry) AS feature",
+    )
+    listed = F.lit("FeatureCollection").alias("type"), F.collect_list("feature").alias("features")
+    collections = features.groupBy("file").agg(*listed).drop("file")
+    collections.write.option("maxRecordsPerFile", 1).json(folder, ignoreNullFields=False)
+
+
 def _parse_binary(downloads: DataFrame, suffixes: list[str]) -> DataFrame:
     # A companion is filed under the path of its .shp, so one shuffle brings each file together.
     companions = formats.SHAPEFILE_COMPANIONS if "shp" in suffixes else ()

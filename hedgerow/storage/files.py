@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -76,10 +78,14 @@ def move_over(spark: SparkSession, source: str, destination: str) -> None:
     context.rename(_open(spark, source)[1], target, options)
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Create a folder that goes when the application ends. An existing path is refused."""
-    system, target = _open(spark, folder)
-    if system.exists(target):
-        raise FileExistsError(folder)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
+class OwnFolder:
+    """A folder of a new name that this run creates, and may therefore remove. It goes at the latest on exit."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = qualified(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._system, self._target = _open(spark, self.path)
+        self._system.mkdirs(self._target)
+        self._system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        self._system.delete(self._target, True)

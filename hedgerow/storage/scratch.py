@@ -19,7 +19,7 @@ from hedgerow.storage import files
 _SELDOM_REPEATED = ("double", "binary")
 
 _lock = threading.Lock()
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], files.OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,20 +32,20 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def new_folder_in(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder of a new name, which is removed when the application ends."""
-    folder = files.qualified(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-    files.remove_at_exit(spark, folder)
-    return folder
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under this application's own folder, which is removed when the application ends."""
+def new_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's own folder, which is removed when the application ends."""
     key = spark.sparkContext.applicationId, shared_folder(spark)
     with _lock:
         if key not in _application_folders:
-            _application_folders[key] = new_folder_in(spark, key[1], "hedgerow")
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+            _application_folders[key] = files.OwnFolder(spark, key[1], "hedgerow")
+        return f"{_application_folders[key].path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def clear(spark: SparkSession) -> None:
+    """Remove this application's intermediate results now. DataFrames built on them can no longer be read."""
+    with _lock:
+        if folder := _application_folders.pop((spark.sparkContext.applicationId, shared_folder(spark)), None):
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -64,7 +64,7 @@ def checkpoint(frame: DataFrame, label: str) -> DataFrame:
     filters into it and know its size.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, label)
+    path = new_path(spark, label)
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind in _SELDOM_REPEATED}
     frame.write.options(**plain).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -8,11 +8,12 @@ stores too, and it replaces a table without deleting anything.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,6 +65,14 @@ def save(frame: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(publish(spark, path, in_order(frame, order_by).write.parquet))
 
 
+def report(problems: DataFrame, path: str) -> None:
+    """Publish the rows that a job had to set aside, and log a warning if there are any."""
+    observation = Observation()
+    save(problems.observe(observation, F.count("*").alias("rows")), path)
+    if rows := observation.get["rows"]:
+        logging.getLogger("hedgerow").warning("%d problems are listed in %s", rows, path)
+
+
 def write_csv(frame: DataFrame, folder: str, header: bool = True) -> None:
     """Write standard CSV: quotes are doubled, text is not trimmed, and only null is an empty field."""
     frame.write.csv(folder, header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -4,6 +4,7 @@ import csv
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -47,6 +48,13 @@ def test_a_stage_is_redone_only_when_its_inputs_change(spark, tmp_path, out):
         assert Stages.over(spark, out, [str(source)]).table("t", spark.range(offered).distinct).count() == expected
 
 
+def test_intermediate_results_lie_in_the_shared_folder_until_cleared(spark):
+    stored = Path(urlparse(scratch.checkpoint(spark.range(1), "test").inputFiles()[0]).path)
+    assert stored.is_relative_to(urlparse(scratch.shared_folder(spark)).path) and stored.exists()
+    scratch.clear(spark)
+    assert not stored.exists() and scratch.checkpoint(spark.range(1), "test").count() == 1
+
+
 def test_a_cluster_needs_a_shared_folder():
     def session(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

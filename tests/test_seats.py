@@ -1,3 +1,4 @@
+import json
 import random
 from functools import cache
 
@@ -13,7 +14,7 @@ from hedgerow.storage import tables
 from tests import brute
 from tests.geodesy import grid_to_degrees
 from tests.shapes import ELL
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, written_files
 
 
 @cache
@@ -117,6 +118,18 @@ def test_merged_seats_are_measured_in_the_grid_and_stored_in_degrees(spark, data
         assert epsg == DEGREES and 49 < brute.extent(brute.from_wkb(wkb))[1] < 61
 
 
+def test_exported_geojson_holds_every_seat_with_its_exact_shape(spark, data, out):
+    table = seats.harmonise_boundaries(spark, data.folder, out).collect()
+    listed = seats.export_seats_geojson(spark, data.folder, out, features_per_file=5)
+    assert_same_rows(listed["short_code", "name", "nation"], [(s.short_code, s.name, s.nation) for s in table])
+    documents = [json.loads(file.read_bytes()) for file in written_files(spark, f"{out}/seats.geojson", "*.json")]
+    assert all(found["type"] == "FeatureCollection" and len(found["features"]) <= 5 for found in documents)
+    features = [feature for found in documents for feature in found["features"]]
+    written = [[*f["properties"].values(), f["geometry"] and f["geometry"]["coordinates"]] for f in features]
+    stored = [[*seat[:-1], seat.geometry and brute.from_wkb(seat.geometry)] for seat in table]
+    assert sorted(map(json.dumps, written)) == sorted(map(json.dumps, stored))
+
+
 def test_the_rollup_adds_up_the_seat_table(spark, data, out):
     table = seats.harmonise_boundaries(spark, data.folder, out).collect()
     groups = {}

@@ -206,6 +206,12 @@ def test_point_files_replace_their_own_earlier_output_only(spark, tmp_path):
         assert_same_rows(found.select("postcode", "problem"), [(name, None) for name in ["kept", *names]])
 
 
+def test_jobs_read_a_plain_folder_of_downloads(spark, tmp_path, out):
+    (tmp_path / "source_files" / "layers").mkdir(parents=True)
+    (tmp_path / "source_files" / "layers" / "my parishes.gpkg").write_bytes(geopackage(FEATURES))
+    assert tuples(ingest.check_layer_files(spark, str(tmp_path), out)) == [("layers/my parishes.gpkg", "ok", 3, GRID)]
+
+
 def texts(data, pattern):
     rows = data.rows("source_files")
     return {row["file_path"]: row["file_bytes"].decode("utf-8-sig") for row in rows if re.fullmatch(pattern, row["file_path"])}
