@@ -57,7 +57,8 @@ def area_history(points: DataFrame, changes: DataFrame, ground: Ground, layer: s
     start = points.selectExpr("postcode", "0L AS change_id", "false AS deleted", *POSITION)
     counting = (F.expr(f"max_by({name}, change_id) AS {name}") for name in ("deleted", *POSITION))
     events = _as_states(changes).unionByName(start, allowMissingColumns=True)
-    placed = locate_once(events.groupBy("postcode", "effective_at").agg(*counting), ground, {layer: "area_code"})
+    instants = events.groupBy("postcode", "effective_at").agg(*counting)
+    placed = locate_once(instants, ground, {layer: "area_code"}, like=events)
     state = "struct(deleted, IF(deleted, NULL, area_code) AS area_code) AS state"
 
     in_day = "OVER (PARTITION BY postcode, date(valid_from) ORDER BY valid_from)"

@@ -1,4 +1,7 @@
-"""Converting free-text postcodes to areas through a range index, and reporting on the outcome."""
+"""Converting free-text postcodes to areas through a range index, and reporting on the outcome.
+
+The reports take lines as ``Converter.with_areas`` answers them. Rows with the same ``line_id`` are copies.
+"""
 
 from __future__ import annotations
 
@@ -67,14 +70,20 @@ def quality(answered: DataFrame) -> DataFrame:
         "no_area": "postcode_key IS NOT NULL AND area_id IS NULL",
         "converted": "area_id IS NOT NULL",
     }
-    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in outcomes.items())
-    per_list = answered.groupBy("list_id").agg(F.count("*").alias("line_count"), *counts)
+    judged = answered.selectExpr("line_id", "list_id", *(f"{test} AS {name}" for name, test in outcomes.items()))
+    counts = (F.count_if(name).alias(name) for name in outcomes)
+    per_list = judged.distinct().groupBy("list_id").agg(F.count("*").alias("line_count"), *counts)
     return per_list.selectExpr("*", "converted / line_count AS converted_share")
 
 
+def _converted_once(answered: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the lines that got an area, without their copies."""
+    return answered.where("area_id IS NOT NULL").select("line_id", "list_id", "area_id", *columns).distinct()
+
+
 def area_counts(answered: DataFrame) -> DataFrame:
     """Per ``list_id`` and area: its lines, distinct postcodes, share of the list and rank in it."""
-    converted = answered.where("area_id IS NOT NULL")
+    converted = _converted_once(answered, "postcode_key")
     counts = converted.groupBy("list_id", "area_id").agg(
         F.count("*").alias("line_count"), F.count_distinct("postcode_key").alias("postcode_count")
     )
@@ -87,7 +96,7 @@ def area_counts(answered: DataFrame) -> DataFrame:
 
 def guesses(answered: DataFrame, points: DataFrame) -> DataFrame:
     """Postcodes that got an area although ``points`` does not know them, with their use."""
-    converted = answered.where("area_id IS NOT NULL")
+    converted = _converted_once(answered, "cleaned", "pasted_at")
     used = converted.groupBy("cleaned", "area_id").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("list_id").alias("list_count"),

@@ -74,28 +74,29 @@ def held_out_errors(rows: DataFrame, label: str, estimate: str) -> dict:
 def predict_by_vote(rows: DataFrame, label: str, contexts: Sequence[Sequence[str]]) -> DataFrame:
     """Add the ``predicted`` label that is commonest among the other rows of the same context, and a ``confidence``.
 
-    A context is a list of SQL expressions in which rows agree. Each gives a guess with the
-    confidence ``votes / (voters + 1/2)``, and the surest guess wins. The whole table is always a
+    A context is a list of SQL expressions in which a few rows agree. Each gives a guess with the
+    confidence ``votes / (voters + 1/2)``, and the surest guess wins. The whole table is a last
     context, so a guess is null only if no other row has a label. A row's own vote is taken out,
     for which the two leading labels of a context are enough.
     """
-    keys = {
-        f"_context{index}": F.expr(f"xxhash64({', '.join([str(index), *context])})")
-        for index, context in enumerate([*contexts, []])
-    }
-    voters = scratch.checkpoint(rows.withColumns(keys), "voters")
+    keys = {f"_context{index}": F.expr(f"xxhash64({', '.join(context)})") for index, context in enumerate(contexts)}
+    voters = scratch.checkpoint(rows.withColumns(keys | {"_everyone": F.lit(0)}), "voters")
+    leaders = {key: _leaders(voters, key, label) for key in keys}
+    # The whole table has one row of leaders.
+    leaders["_everyone"] = F.broadcast(_leaders(voters, "_everyone", label))
+
     guessed = voters.selectExpr("*", "CAST(NULL AS STRING) AS predicted", "0D AS confidence")
-    for key in keys:
+    for key, leading in leaders.items():
         # Without a row's own vote, the leader may fall behind the runner-up; ties go to the smaller label.
         lead = f"_first_votes - int(_first <=> {label})"
         overtaken = f"_first <=> {label} AND (_second_votes > {lead} OR _second_votes = {lead} AND _second < _first)"
         sureness = f"IF({overtaken}, _second_votes, {lead}) / (_votes - int({label} IS NOT NULL) + 0.5D)"
-        guessed = look_up(guessed, _leaders(voters, key, label), key, like=voters).selectExpr(
+        guessed = guessed.join(leading, key, "left").selectExpr(
             *voters.columns,
             f"IF({sureness} > confidence, IF({overtaken}, _second, _first), predicted) AS predicted",
             f"greatest({sureness}, confidence) AS confidence",
         )
-    return guessed.drop(*keys)
+    return guessed.drop(*leaders)
 
 
 def _leaders(voters: DataFrame, key: str, label: str) -> DataFrame:

@@ -30,7 +30,11 @@ def containing_areas(
     position: tuple[str, str] = POSITION,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add for each layer the sorted array of the codes that a point is inside; ``columns`` maps layers to names."""
+    """Add for each layer the sorted array of the codes that a point is inside; ``columns`` maps layers to names.
+
+    Large tables are read once more to find their crowded places. If the points are costly to
+    compute, ``like`` can give a cheaper table of much the same positions for that.
+    """
     layers = list(columns)
 
     def kernel(tile: Tile, x: np.ndarray, y: np.ndarray) -> list[pa.Array]:
@@ -56,11 +60,15 @@ def locate(
 
 
 def locate_once(
-    points: DataFrame, ground: Ground, columns: Mapping[str, str], position: tuple[str, str] = POSITION
+    points: DataFrame,
+    ground: Ground,
+    columns: Mapping[str, str],
+    position: tuple[str, str] = POSITION,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``locate``, but of overlapping areas the smallest code wins."""
     smallest = {name: F.array_min(name) for name in columns.values()}
-    return containing_areas(points, ground, columns, position).withColumns(smallest)
+    return containing_areas(points, ground, columns, position, like).withColumns(smallest)
 
 
 def areas_within(

@@ -41,7 +41,7 @@ def publishable(points: DataFrame) -> DataFrame:
 
 def published_lookup(points: DataFrame, ground: Ground, layer: str) -> DataFrame:
     """Each publishable postcode once, with the ``short_code`` of its area or null."""
-    return locate_once(publishable(points).distinct(), ground, {layer: "short_code"}).drop(*POSITION)
+    return locate_once(publishable(points).distinct(), ground, {layer: "short_code"}, like=points).drop(*POSITION)
 
 
 def prefix_crosswalk(lookup: DataFrame, code: str = "short_code") -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this size, one task gets through all the facts sooner than their keys can be counted.
-SALT_FROM_BYTES = 16 << 20
+# Below this size, one task gets through all the facts sooner than their keys can be counted. It is low
+# because Spark estimates from compressed files, and skewed data compresses well.
+SALT_FROM_BYTES = 2 << 20
 # Rows of one key that a single task is left to handle.
 ROWS_PER_SALT = 100_000
 # Keys that are salted at most, which bounds the broadcast. Any other key holds under 1/100,000 of the table.
@@ -42,11 +43,9 @@ def salted(
     )
 
 
-def look_up(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", like: DataFrame | None = None
-) -> DataFrame:
+def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """An inner or left join on one column in which the facts may be heavily skewed."""
-    facts, dimension = salted(facts, dimension, key, like)
+    facts, dimension = salted(facts, dimension, key)
     return facts.join(dimension, [key, "salted_key"], how).drop("salted_key")
 
 

@@ -23,10 +23,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).table("pasted_postcodes")
 
 
-def _answered_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Every line once, with its list, its area and any other ``columns``."""
-    lines = _lines(spark, data_dir).select("line_id", "list_id", "raw_text", *columns)
-    return read_converter(_files(spark, data_dir)).with_areas(lines.distinct())
+def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_converter(_files(spark, data_dir)).with_areas(_lines(spark, data_dir))
 
 
 def build_range_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,19 +73,19 @@ def convert_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the owner of each list how many lines converted, and why the others did not."""
-    return converter.quality(_answered_once(spark, data_dir))
+    return converter.quality(_answered(spark, data_dir))
 
 
 def list_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each list's entries per seat, as a campaign does to see where its supporters live."""
-    return converter.area_counts(_answered_once(spark, data_dir))
+    return converter.area_counts(_answered(spark, data_dir))
 
 
 def range_index_guesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pasted postcodes that the index answers although no such postcode is known."""
-    return converter.guesses(_answered_once(spark, data_dir, "pasted_at"), Inputs(spark, data_dir).points())
+    return converter.guesses(_answered(spark, data_dir), Inputs(spark, data_dir).points())
 
 
 def approx_distinct_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different postcodes users have converted, per seat and overall."""
-    return converter.distinct_estimates(read_converter(_files(spark, data_dir)).with_areas(_lines(spark, data_dir)))
+    return converter.distinct_estimates(_answered(spark, data_dir))

@@ -155,7 +155,7 @@ def predict_seat_from_postcode(spark: SparkSession, data_dir: str, out_dir: str
     labelled = placed.drop(*POSITION).withColumn("cleaned", postcodes.clean("postcode"))
 
     street, sector = (f"left(cleaned, length(cleaned) - {dropped})" for dropped in (1, 2))
-    guessed = learning.predict_by_vote(labelled, "known_seat", [[street, "ward"], [sector, "ward"], [sector], ["ward"]])
+    guessed = learning.predict_by_vote(labelled, "known_seat", [[street, "ward"], [sector, "ward"], [sector]])
     guesses = guessed.selectExpr("postcode", "known_seat", "predicted AS predicted_seat", "confidence")
     result = tables.save(guesses, f"{folder}/predicted_seats.parquet")
 

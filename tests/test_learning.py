@@ -25,7 +25,7 @@ def test_an_estimate_does_not_depend_on_its_own_label(spark):
     assert before[200] == pytest.approx(1500, rel=0.01)
 
 
-def test_a_vote_leaves_out_the_row_itself(spark, salting):
+def test_a_vote_leaves_out_the_row_itself(spark):
     streets = {"one": ["A", "A", "B", None], "two": ["B", "C"], "three": ["D"]}
     rows = [(street, label) for street, labels in streets.items() for label in labels]
     found = learning.predict_by_vote(local_rows(spark, rows, "street string, seat string"), "seat", [["street"]])
