@@ -14,7 +14,7 @@ def parse_count(text: str) -> Column:
 def round_half_even(value: str, digits: int) -> Column:
     """Scale in double precision, round halves to even and scale back.
 
-    ``bround`` rounds the decimal expansion instead, and so differs on values such as 1.015.
+    ``bround`` works on the decimal expansion instead, and so differs on values such as 1.015.
     """
     return F.expr(f"rint(({value}) * 1e{digits}D) / 1e{digits}D")
 

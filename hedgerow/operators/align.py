@@ -10,7 +10,7 @@ from hedgerow.functions import geometry, planar
 from hedgerow.kernels.outline import valid_shapes
 from hedgerow.kernels.shapes import TOLERANCE, Shapes
 from hedgerow.operators import reshape
-from hedgerow.operators.batches import Output, map_shapes, spread
+from hedgerow.operators.batches import Output, map_shapes, spread_if_small
 from hedgerow.operators.grid import Grid, Sizing, widened
 from hedgerow.operators.layers import Layers
 
@@ -56,7 +56,7 @@ def align_borders(layer: Layers, guide: Layers, tolerance: float) -> DataFrame:
 
 
 def _edge_table(layer: Layers) -> DataFrame:
-    edges = map_shapes(spread(layer.areas.select("area_code", "geometry"), "area_code"), _edges, _EDGE)
+    edges = map_shapes(spread_if_small(layer.areas.select("area_code", "geometry")), _edges, _EDGE)
     picks = {"min": "least", "max": "greatest"}
     return edges.selectExpr("*", *(f"{pick}({c}0, {c}1) AS {end}_{c}" for end, pick in picks.items() for c in "xy"))
 

@@ -7,33 +7,44 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from hedgerow.kernels.arrays import bounded_ranges, offsets
 from hedgerow.kernels.shapes import Shapes
-from hedgerow.session import ship_package
+from hedgerow.session import input_bytes, ship_package
 
 # WKB bytes per kernel call: enough to amortise NumPy's overhead, few enough to stay in the cache.
 BYTES_PER_CALL = 1 << 19
+# What Spark puts into one partition of a scan by default.
+FULL_PARTITION_BYTES = 128 << 20
 
 # A kernel's answer: for each output row the index of its input row, and the new columns.
 Output = tuple[np.ndarray, Sequence]
 
 
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """Share rows among all cores.
+    """Shuffle rows to all cores, by some keys or else evenly.
 
     Spark sizes partitions by bytes, which leaves rows that are small to store but costly to
-    process, such as polygons and compressed files, in too few tasks. A cluster may still be
-    growing, so there the count is at least ``spark.sql.shuffle.partitions``.
+    process, such as polygons and compressed files, in too few tasks.
     """
-    spark = frame.sparkSession
-    partitions = spark.sparkContext.defaultParallelism
-    if not spark.sparkContext.master.startswith("local"):
-        partitions = max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(_task_count(frame.sparkSession), *keys)
+
+
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """``spread`` a scan that is too small to give every core a partition of its own; a large one is not shuffled."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return spread(frame) if input_bytes(frame) < cores * FULL_PARTITION_BYTES else frame
+
+
+def _task_count(spark: SparkSession) -> int:
+    """A cluster may still be growing, so there the count is at least ``spark.sql.shuffle.partitions``."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def map_shapes(

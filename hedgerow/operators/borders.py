@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from hedgerow.kernels import pieces, sweep
 from hedgerow.kernels.outline import Outline
 from hedgerow.kernels.shapes import Shapes
-from hedgerow.operators.batches import Output, map_shapes, spread
+from hedgerow.operators.batches import Output, map_shapes, spread_if_small
 from hedgerow.operators.bundles import BUNDLE, TILES, bundle_rows, sum_over_pairs
 from hedgerow.operators.grid import Grid
 from hedgerow.operators.layers import Layers
@@ -27,7 +27,7 @@ def outlines(layers: Layers) -> tuple[DataFrame, Grid]:
         stretches = pieces.from_columns(outline.x[west], outline.x[east], *(outline.y[west], outline.y[east]) * 2)
         return bundle_rows(stretches, outline.owner[west], np.where(piece < 0, -1, outline.pieces.polygon[piece]))
 
-    return Grid.store_and_fit(map_shapes(spread(layers.areas, "area_code"), kernel, BUNDLE), TILES)
+    return Grid.store_and_fit(map_shapes(spread_if_small(layers.areas), kernel, BUNDLE), TILES)
 
 
 def adjacency(bundles: DataFrame, grid: Grid) -> DataFrame:

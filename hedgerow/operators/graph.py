@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.kernels.arrays import component_labels
+from hedgerow.operators.batches import gathered
 from hedgerow.operators.skew import look_up
-from hedgerow.session import ship_package
+from hedgerow.session import ship_package, side_by_side
 from hedgerow.storage import scratch
 
-# Links, at about 100 bytes each, that one task may finish off.
+# Links, at about 100 bytes each, that a task holds at a time.
 LINKS_PER_TASK = 200_000
 
 
@@ -23,25 +27,25 @@ def connected_groups(areas: DataFrame, links: DataFrame, *aggregates: Column) ->
 
     Its ``neighbour_count`` and any ``aggregates`` over its group's rows are added too.
 
-    The graph shrinks by random contraction (Bögeholz, Brand and Todor, 2020): every node merges
-    into whichever of itself and its neighbours has the least hash. That takes a logarithmic number
-    of steps however long the chains are, and ends once the counted links fit in one task.
+    The graph shrinks by contraction. Each task finds the components of a bounded share of the
+    links, and every node merges into the member of least hash that any task linked it to. Codes
+    that follow geography collapse in a step or two; the hashes make any others take a logarithmic
+    number of steps, however long their chains are (Bögeholz, Brand and Todor, 2020).
     """
     links, remaining = scratch.checkpoint_and_count(links.select("code_a", "code_b"), "links")
     degrees = _both_ways(links).groupBy("area_code").count()
     members = areas.join(degrees, "area_code", "left").selectExpr(
         *areas.columns, "int(coalesce(count, 0)) AS neighbour_count", "area_code AS _group"
     )
-    while remaining > LINKS_PER_TASK:
-        merged = scratch.checkpoint(_least_neighbours(links, seed=remaining), "merged")
-        members = scratch.checkpoint(_relabel(members, "_group", merged), "members")
+    while remaining:
+        merged = scratch.checkpoint(_merge_locally(links, remaining), "merged")
         between = _relabel(_relabel(links, "code_a", merged), "code_b", merged).where("code_a != code_b")
         ordered = between.selectExpr("least(code_a, code_b) AS code_a", "greatest(code_a, code_b) AS code_b")
-        links, remaining = scratch.checkpoint_and_count(ordered.distinct(), "links")
-
-    ship_package(links.sparkSession)
-    labels = links.groupBy().applyInPandas(_label_components, "area_code string, label string")
-    members = scratch.checkpoint(_relabel(members, "_group", labels), "members")
+        members, (links, remaining) = side_by_side(
+            links.sparkSession,
+            partial(scratch.checkpoint, _relabel(members, "_group", merged), "members"),
+            partial(scratch.checkpoint_and_count, ordered.distinct(), "links"),
+        )
     groups = members.groupBy("_group").agg(F.min("area_code").alias("group_code"), *aggregates)
     return look_up(members, groups, "_group").drop("_group")
 
@@ -71,18 +75,25 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, code_a, code_b, code_b, code_a) AS (area_code, neighbour)")
 
 
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with the ``label`` of least hash among itself and its neighbours."""
-    own, other = (f"struct(xxhash64({code}, {seed}) AS rank, {code} AS code)" for code in ("area_code", "neighbour"))
-    return _both_ways(links).groupBy("area_code").agg(F.expr(f"min(least({own}, {other})).code AS label"))
+def _merge_locally(links: DataFrame, count: int) -> DataFrame:
+    """Each linked ``area_code`` with the ``label`` that it merges into."""
+
+    def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in gathered(batches, lambda batch: len(batch) / LINKS_PER_TASK):
+            ends = pa.concat_tables(share.select([code, code + 2]).rename_columns(["code", "rank"]) for code in (0, 1))
+            nodes = ends.group_by(["rank", "code"]).aggregate([]).sort_by("rank")
+            numbers = pc.index_in(ends["code"], nodes["code"].combine_chunks()).to_numpy()
+            roots = nodes.take(component_labels(len(nodes), *np.split(numbers, 2)))
+            yield from pa.table({"area_code": nodes["code"], "rank": roots["rank"], "root": roots["code"]}).to_batches()
+
+    ship_package(links.sparkSession)
+    shares = links.repartitionByRange(math.ceil(count / LINKS_PER_TASK), "code_a", "code_b")
+    ranked = shares.selectExpr("*", *(f"xxhash64({code}, {count}) AS {code}_rank" for code in links.columns))
+    found = ranked.mapInArrow(label_components, "area_code string, rank bigint, root string")
+    return found.groupBy("area_code").agg(F.expr("min(struct(rank, root)).root AS label"))
 
 
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace codes by their labels; a code without one stays."""
     labelled = look_up(frame, labels.toDF(column, "_label"), column)
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_components(links: pd.DataFrame) -> pd.DataFrame:
-    ends, codes = pd.factorize(pd.concat([links["code_a"], links["code_b"]]), sort=True)
-    return pd.DataFrame({"area_code": codes, "label": codes[component_labels(len(codes), *np.split(ends, 2))]})

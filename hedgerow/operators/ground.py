@@ -18,7 +18,7 @@ from hedgerow.functions.sql_text import is_among
 from hedgerow.kernels import pieces, sweep
 from hedgerow.kernels.outline import Outline
 from hedgerow.kernels.shapes import Shapes
-from hedgerow.operators.batches import Output, map_shapes, spread
+from hedgerow.operators.batches import Output, map_shapes, spread_if_small
 from hedgerow.operators.bundles import BUNDLE, TILES, bundle_rows
 from hedgerow.operators.grid import Grid
 from hedgerow.operators.layers import Layers
@@ -39,7 +39,7 @@ def trapezoids(layers: Layers) -> DataFrame:
         owner, part, *columns = map(np.concatenate, zip((found.owner, found.polygon, *found.corners(), *owns), walls))
         return bundle_rows(pieces.from_columns(*columns), owner, part)
 
-    return map_shapes(spread(layers.areas, "area_code", "geometry"), cut, BUNDLE)
+    return map_shapes(spread_if_small(layers.areas), cut, BUNDLE)
 
 
 def centroids(bundles: DataFrame) -> DataFrame:

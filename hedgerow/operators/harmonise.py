@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hedgerow.functions import geometry
 from hedgerow.functions.projection import DEGREES, GRID, convert_points, require_known
 from hedgerow.functions.sql_text import quoted
-from hedgerow.operators.batches import spread
+from hedgerow.operators.batches import spread_if_small
 from hedgerow.operators.layers import require_columns
 
 SEAT_COLUMNS = (
@@ -106,7 +106,7 @@ def with_measures(seats: DataFrame) -> DataFrame:
     """Complete coded seats to ``SEAT_COLUMNS``: area in km², electors per km², centre and geometry in degrees."""
     ground = geometry.measures(geometry.reproject("geometry", F.col("epsg"), GRID), repaired=True)
     in_degrees = geometry.reproject("geometry", F.col("epsg"), DEGREES)
-    measured = spread(seats).withColumns({"ground": ground, "geometry": in_degrees})
+    measured = spread_if_small(seats).withColumns({"ground": ground, "geometry": in_degrees})
     centred = convert_points(measured, ("ground.x", "ground.y"), ("center_lon", "center_lat"))
     area = F.col("ground.area") / 1e6
     return centred.withColumns({"area": area, "density": F.try_divide("electorate", area)}).select(*SEAT_COLUMNS)

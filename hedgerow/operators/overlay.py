@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hedgerow.kernels import pieces, sweep
 from hedgerow.kernels.arrays import order_within
 from hedgerow.kernels.shapes import Shapes
-from hedgerow.operators.batches import Output, map_shapes, spread
+from hedgerow.operators.batches import Output, map_shapes, spread_if_small
 from hedgerow.operators.bundles import BUNDLE, TILES, sum_over_pairs, trapezoid_rows
 from hedgerow.operators.grid import Grid
 from hedgerow.operators.ground import Ground
@@ -129,7 +129,7 @@ def approximate_shares(layers: Layers, pair: Pair, error: float) -> DataFrame:
         return trapezoid_rows(sweep.Trapezoids(*(field[kept] for field in found)))
 
     areas = layers.only(*pair).areas.withColumn("neglected", F.when(F.col("layer") == pair[0], error).otherwise(0.0))
-    bundles, grid = Grid.store_and_fit(map_shapes(spread(areas, "area_code"), bulk, BUNDLE, ["neglected"]), TILES)
+    bundles, grid = Grid.store_and_fit(map_shapes(spread_if_small(areas), bulk, BUNDLE, ["neglected"]), TILES)
     shared = _with_whole_area(_shared(bundles, grid, [pair]), bundles, "left", "bulk_area")
     shares = shared.selectExpr("left_code", "right_code", "least(round(overlap_area / bulk_area, 6), 1D) AS area_share")
     return shares.where("area_share > 0")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hedgerow.kernels import sweep, thinning
 from hedgerow.kernels.outline import has_faulty_ring, valid_shapes
 from hedgerow.kernels.shapes import Shapes
-from hedgerow.operators.batches import Output, map_shapes, spread
+from hedgerow.operators.batches import Output, map_shapes, spread, spread_if_small
 from hedgerow.operators.ranking import row_numbers
 from hedgerow.storage import scratch
 
@@ -45,7 +45,7 @@ def repair(areas: DataFrame) -> DataFrame:
     def kernel(shapes: Shapes) -> Output:
         return described_rows(valid_shapes(shapes), has_faulty_ring(shapes))
 
-    return map_shapes(spread(areas), kernel, f"{DESCRIBED}, had_fault boolean")
+    return map_shapes(spread_if_small(areas), kernel, f"{DESCRIBED}, had_fault boolean")
 
 
 def convex_hulls(areas: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def convex_hulls(areas: DataFrame) -> DataFrame:
     def kernel(shapes: Shapes) -> Output:
         return described_rows(thinning.convex_hulls(sweep.trapezoids(shapes), len(shapes)))
 
-    return map_shapes(spread(areas), kernel, DESCRIBED)
+    return map_shapes(spread_if_small(areas), kernel, DESCRIBED)
 
 
 def simplify(areas: DataFrame, tolerance: float) -> DataFrame:
@@ -68,7 +68,7 @@ def simplify(areas: DataFrame, tolerance: float) -> DataFrame:
         return rows, [*counts, shift[rows], [wkb[row] for row in rows]]
 
     columns = "vertices_before bigint, vertices_after bigint, max_shift_m double, geometry binary"
-    return map_shapes(spread(areas), kernel, columns)
+    return map_shapes(spread_if_small(areas), kernel, columns)
 
 
 def gather(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:

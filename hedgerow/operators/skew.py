@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this size, one task gets through all the facts sooner than their keys can be counted. It is low
-# because Spark estimates from compressed files, and skewed data compresses well.
-SALT_FROM_BYTES = 2 << 20
+from hedgerow.session import input_bytes
+
+# With input files below this size, one task gets through all the facts sooner than their keys can be counted.
+SALT_FROM_BYTES = 6 << 20
 # Rows of one key that a single task is left to handle.
 ROWS_PER_SALT = 100_000
 # Keys that are salted at most, which bounds the broadcast. Any other key holds under 1/100,000 of the table.
@@ -25,7 +26,7 @@ def salted(
     a cheaper table with keys ``like`` theirs.
     """
     like = facts if like is None else like
-    if _estimated_bytes(like) < SALT_FROM_BYTES:
+    if input_bytes(like) < SALT_FROM_BYTES:
         return facts.selectExpr("*", f"{key} AS salted_key"), dimension.selectExpr("*", f"{key} AS salted_key")
 
     hashed = F.xxhash64(key)
@@ -47,7 +48,3 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     """An inner or left join on one column in which the facts may be heavily skewed."""
     facts, dimension = salted(facts, dimension, key)
     return facts.join(dimension, [key, "salted_key"], how).drop("salted_key")
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

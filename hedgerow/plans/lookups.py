@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hedgerow.functions import geometry, postcodes
 from hedgerow.functions.projection import DEGREES, convert_points
 from hedgerow.operators import harmonise, learning, lookups
-from hedgerow.operators.batches import spread
+from hedgerow.operators.batches import spread_if_small
 from hedgerow.operators.ground import Ground, trapezoids
 from hedgerow.operators.layers import Layers
 from hedgerow.operators.locate import POSITION, locate, locate_once, near_other_areas, nearest_area, one_row_per_area
@@ -106,7 +106,7 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproject_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every postcode point from grid metres to longitude and latitude."""
-    return convert_points(spread(Inputs(spark, data_dir).points()), POSITION, IN_DEGREES).drop(*POSITION)
+    return convert_points(spread_if_small(Inputs(spark, data_dir).points()), POSITION, IN_DEGREES).drop(*POSITION)
 
 
 def assign_points_in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

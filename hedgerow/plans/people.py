@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.operators import apportion, learning, population
 from hedgerow.operators.ground import centroids
-from hedgerow.operators.locate import locate, locate_once
+from hedgerow.operators.locate import containing_areas, locate_once
 from hedgerow.plans.geography import Geography, named_after
 from hedgerow.sources.inputs import DISTRICTS, NEW_SEATS, OLD_SEATS, SMALL_AREAS
 from hedgerow.storage import scratch, tables
@@ -114,7 +114,8 @@ def _small_area_facts(geography: Geography) -> DataFrame:
     proxies = geography.proxy_points().withColumn("is_proxy", F.lit(True))
     points = postcodes.unionByName(proxies, allowMissingColumns=True)
     counts = (
-        locate(points, ground, {SMALL_AREAS: "area_code"})
+        containing_areas(points, ground, {SMALL_AREAS: "codes"}, like=postcodes)
+        .withColumn("area_code", F.explode_outer("codes"))
         .groupBy("area_code")
         .agg(F.count_distinct("postcode").alias("point_count"), F.count_if("is_proxy").alias("proxies"))
     )

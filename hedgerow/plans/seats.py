@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hedgerow.functions import geometry
 from hedgerow.functions.projection import DEGREES, GRID
 from hedgerow.operators import harmonise, names, reshape
-from hedgerow.operators.batches import spread
+from hedgerow.operators.batches import spread_if_small
 from hedgerow.operators.harmonise import Publisher
 from hedgerow.operators.layers import require_columns
 from hedgerow.operators.quality import Rule, validate
@@ -104,7 +104,7 @@ def unmatched_seat_names(spark: SparkSession, data_dir: str, max_distance: int =
 
 def reproject_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the publishers' seats from their different coordinate systems into the metric grid."""
-    seats = spread(harmonise.stack_deliveries(Inputs(spark, data_dir).deliveries()))
+    seats = spread_if_small(harmonise.stack_deliveries(Inputs(spark, data_dir).deliveries()))
     in_grid = seats.select("nation", "name", geometry.reproject("geometry", F.col("epsg"), GRID).alias("geometry"))
     return geometry.with_summary(in_grid).select("nation", "name", *geometry.EXTENT, "geometry")
 

@@ -88,6 +88,12 @@ def once(step: Callable[[], T]) -> Callable[[], T]:
     return result
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of what a frame reads, as Spark knows it without running anything; huge if it does not know."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow keeps them in the JVM, with no Python tasks to read them."""
     schema = StructType.fromDDL(columns)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +38,20 @@ def replay(table: DataFrame, path: str, folder: str, batches: int) -> DataFrame:
     return read_deliveries(spark, path, table.schema, max(1, math.ceil(file_count / batches)))
 
 
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """Each row of a stream once; rows with the same ``key``, if one is given, are copies.
+
+    Spark's stateful deduplication shuffles every row. Thinning out copies where they are read
+    keeps a row that comes millions of times from falling on one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema.toNullable()).dropDuplicates(list(key or stream.columns))
+
+
 def process_available(stream: DataFrame, folder: str, mode: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Hand every batch that has arrived to ``handle``, going on from the progress recorded in ``folder``."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")

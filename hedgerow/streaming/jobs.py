@@ -22,7 +22,7 @@ from hedgerow.session import side_by_side
 from hedgerow.sources import converter_files
 from hedgerow.sources.inputs import DISTRICTS, NEW_SEATS, OLD_SEATS, SMALL_AREAS, Inputs
 from hedgerow.storage import scratch, tables
-from hedgerow.streaming.batches import BatchTable, process_available, replay
+from hedgerow.streaming.batches import BatchTable, first_arrivals, process_available, replay
 
 REPLAY_BATCHES = 3
 
@@ -40,7 +40,7 @@ def follow_points(points: DataFrame, ground: Ground, columns: Mapping[str, str],
     def add(batch: DataFrame, number: int) -> None:
         lookup.add(locate_once(scratch.checkpoint(batch, "batch"), ground, columns).drop(*POSITION), number)
 
-    process_available(points.select("postcode", *POSITION).dropDuplicates(["postcode"]), folder, "append", add)
+    process_available(first_arrivals(points.select("postcode", *POSITION), "postcode"), folder, "append", add)
     return lookup.read()
 
 
@@ -63,7 +63,7 @@ def follow_lines(lines: DataFrame, converter: Converter, folder: str) -> DataFra
     def add(batch: DataFrame, number: int) -> None:
         answers.add(converter.convert(scratch.checkpoint(batch, "batch")).select(*ANSWER_COLUMNS), number)
 
-    process_available(lines.dropDuplicates(["line_id"]), folder, "append", add)
+    process_available(first_arrivals(lines, "line_id"), folder, "append", add)
     return answers.read()
 
 
@@ -94,7 +94,7 @@ def follow_usage(lines: DataFrame, folder: str) -> DataFrame:
         "stack(2, true, line_id, well_formed, false, list_id, false) AS (is_line, id, is_well_formed)",
     )
     counts = (
-        evidence.dropDuplicates()
+        first_arrivals(evidence)
         .groupBy(*key)
         .agg(
             F.expr("count_if(is_line) AS line_count"),

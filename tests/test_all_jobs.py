@@ -22,7 +22,8 @@ FIXED_ROWS = {
 @pytest.fixture(scope="module")
 def without_input(request, spark, tiny, tmp_path_factory):
     """The row counts of the selected jobs on tables without rows, run a few at a time."""
-    empty = tiny.copy_with(tmp_path_factory.mktemp("empty"), **{p.stem: [] for p in Path(tiny.folder).glob("*.parquet")})
+    no_rows = {path.stem: [] for path in Path(tiny.folder).glob("*.parquet")}
+    empty = tiny.copy_with(tmp_path_factory.mktemp("empty"), **no_rows)
 
     def count(name, out):
         return len(run(JOBS[name], spark, empty, str(out)).collect())

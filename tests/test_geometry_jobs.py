@@ -137,7 +137,11 @@ def test_points_convert_to_degrees_and_land_in_the_publishers_seats(spark, tiny)
     points = [(row["postcode"], *converted(row["eastings"], row["northings"])) for row in tiny.rows("postcode_points")]
     assert_same_rows(lookups.reproject_points(spark, tiny.folder), points)
 
-    delivered = [(p, row[p.name], brute.from_wkb(row["geometry"])) for t, p in PUBLISHERS.items() for row in tiny.rows(t)]
+    delivered = [
+        (publisher, row[publisher.name], brute.from_wkb(row["geometry"]))
+        for table, publisher in PUBLISHERS.items()
+        for row in tiny.rows(table)
+    ]
     placed = {row.postcode: row for row in lookups.assign_points_in_degrees(spark, tiny.folder).collect()}
     assert_same_rows([row[:3] for row in placed.values()], set(points))
     for postcode, x, y in distinct_points(tiny):

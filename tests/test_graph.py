@@ -43,7 +43,7 @@ def filled_step_by_step(amounts, links):
     return [(code, *known.get(code, (None, None))) for code in amounts]
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 5], ids=["in one task", "contracted"])
+@pytest.mark.parametrize("links_per_task", [1000, 5], ids=["in one step", "in several steps"])
 def test_groups_span_long_chains_and_stars(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(graph, "LINKS_PER_TASK", links_per_task)
     codes = [f"c{number:03d}" for number in range(70)]

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from statistics import mean, median
 
 import pytest
@@ -41,9 +42,9 @@ def test_the_only_labelled_row_gets_no_guess(spark):
 def test_population_estimates_beat_the_median_on_held_out_areas(spark, data, out):
     rows = people.estimate_missing_population(spark, data.folder, out).collect()
     inside = {(row["lsoa11"], row["postcode"]) for row in data.defined("multi_layer_lookup").to_pylist()}
-    counts, known = [area for area, _ in inside], dict(tuples(data.defined("usable_population")))
+    counts, known = Counter(area for area, _ in inside), dict(tuples(data.defined("usable_population")))
     areas = [row["area_code"] for row in data.defined("ground_measures").to_pylist() if row["layer"] == "LSOA11"]
-    assert_same_rows([row[:3] for row in rows], [(area, counts.count(area), known.get(area)) for area in areas])
+    assert_same_rows([row[:3] for row in rows], [(area, counts[area], known.get(area)) for area in areas])
     assert all(0 <= row.estimated_pop < math.inf for row in rows)
     assert all(row.filled_pop == (row.estimated_pop if row.known_pop is None else row.known_pop) for row in rows)
 

@@ -122,7 +122,8 @@ def test_a_release_is_built_against_the_publishers_seats_and_survives_a_stop(spa
     codes = data.defined("coded_seats").to_pylist()
     usable = [seat for seat in codes if [other["short_code"] for other in codes].count(seat["short_code"]) == 1]
     code_of = {(seat["nation"], seat["name"]): seat["short_code"] for seat in usable if seat["short_code"]}
-    corrections = {e["seat_name"]: e["entry_value"] for e in data.rows("seat_lookups") if e["list_name"] == "correction"}
+    entries = data.defined("list_entries").to_pylist()
+    corrections = {e["seat_name"]: e["entry_value"] for e in entries if e["list_name"] == "correction"}
     areas = [row for row in data.rows("boundaries") if row["layer"] != "PARL25"]
     for seat in seats.reproject_layer(spark, data.folder).collect():
         name = corrections.get(seat.name, seat.name) if seat.nation == "Wales" else seat.name
@@ -136,8 +137,13 @@ def test_a_release_is_built_against_the_publishers_seats_and_survives_a_stop(spa
         release.full_release_build(spark, data.folder, out)
     assert_same_rows(release.full_release_build(spark, data.folder, out), expected.defined("crosswalk_batch"))
     assert set(versions(out).values()) == {1}
-    definitions = {"wide_lookup": "multi_layer_lookup", "postcode_seats": "published_lookup"}
-    for table, definition in (definitions | {"proxy_points": "proxy_points", "seat_checks": "validate_seat_table"}).items():
+    definitions = {
+        "seat_checks": "validate_seat_table",
+        "proxy_points": "proxy_points",
+        "wide_lookup": "multi_layer_lookup",
+        "postcode_seats": "published_lookup",
+    }
+    for table, definition in definitions.items():
         assert_same_rows(written_rows(spark, f"{out}/{table}.parquet"), expected.defined(definition))
     assert len(written_rows(spark, f"{out}/seats_set_aside.parquet")) == len(codes) - len(code_of)
 

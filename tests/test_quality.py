@@ -20,7 +20,8 @@ def test_rules_count_what_breaks_them(spark):
         Rule.unique("kind"),
         Rule.one_of("kind", ["x", "y"]),
     ]
-    found = {rule: (observed, passed) for rule, observed, _, passed in tuples(validate(local_rows(spark, ROWS, COLUMNS), rules))}
+    results = validate(local_rows(spark, ROWS, COLUMNS), rules)
+    found = {rule: (observed, passed) for rule, observed, _, passed in tuples(results)}
     failing = {"of_kind": (1, False), "filled": (2, False), "unique_kind": (1, False), "enum_kind": (1, False)}
     assert found == {"all": (3, True), "unique_id": (0, True)} | failing
 
@@ -45,9 +46,11 @@ def test_the_content_hash_depends_on_values_and_not_on_order(spark):
 
 
 def test_versions_are_compared_field_by_field(spark):
-    old = local_rows(spark, [(1, None, "x", 0), (2, "a", None, 0), (3, "a", "x", 0)], "id int, p string, q string, r int")
-    new = local_rows(spark, [(1, None, "x", 0), (2, "a", "y", 0)], "id int, p string, q string, s int")
-    verdicts = [("id", "changed", 1), ("p", "unchanged", 0), ("q", "changed", 1), ("r", "removed", None), ("s", "added", None)]
+    shared = "id int, p string, q string"
+    old = local_rows(spark, [(1, None, "x", 0), (2, "a", None, 0), (3, "a", "x", 0)], f"{shared}, r int")
+    new = local_rows(spark, [(1, None, "x", 0), (2, "a", "y", 0)], f"{shared}, s int")
+    verdicts = [("id", "changed", 1), ("p", "unchanged", 0), ("q", "changed", 1)]
+    verdicts += [("r", "removed", None), ("s", "added", None)]
     assert_same_rows(diff_versions(old, new, "id"), [(*verdict, 3, 2) for verdict in verdicts])
 
 

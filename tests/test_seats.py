@@ -42,7 +42,10 @@ def test_types_corrections_and_codes_follow_the_latest_entries(spark):
         "review_scotland": ([("Ynys Mon", 1.0, "BURGH", None)], "name string, electors double, designatio string"),
         "review_wales": ([("Ynys Mon", 1.0, "Môn", None)], "official_n string, electors double, alternativ string"),
     }
-    deliveries = {PUBLISHERS[t]: local_rows(spark, rows, f"{ddl}, geometry binary") for t, (rows, ddl) in sources.items()}
+    deliveries = {
+        PUBLISHERS[table]: local_rows(spark, rows, f"{columns}, geometry binary")
+        for table, (rows, columns) in sources.items()
+    }
     entries = [
         ("gss", "Hill", "G0"),
         ("gss_override", "Hill", None),
@@ -89,14 +92,16 @@ def test_unmatched_seat_names(spark, data):
 @pytest.fixture(scope="module")
 def in_grid(spark, data):
     """Each seat's nation and its shape in the grid."""
-    return [(row.nation, brute.from_wkb(row.geometry), row) for row in seats.reproject_layer(spark, data.folder).collect()]
+    rows = seats.reproject_layer(spark, data.folder).collect()
+    return [(row.nation, brute.from_wkb(row.geometry), row) for row in rows]
 
 
 def test_sources_come_into_the_grid_vertex_by_vertex(data, in_grid):
     assert all((len(brute.vertices(shape)), *brute.extent(shape)) == row[2:7] for _, shape, row in in_grid)
     for table, publisher in PUBLISHERS.items():
         back = (lambda x, y: (x, y)) if publisher.epsg == GRID else grid_to_degrees
-        found = [[back(*p) for p in brute.vertices(shape)] for nation, shape, _ in in_grid if nation == publisher.nation]
+        own = [shape for nation, shape, _ in in_grid if nation == publisher.nation]
+        found = [[back(*point) for point in brute.vertices(shape)] for shape in own]
         given = [brute.vertices(brute.from_wkb(row["geometry"])) for row in data.rows(table)]
         for one, other in zip(sorted(found), sorted(given), strict=True):
             assert sum(one, ()) == pytest.approx(sum(other, ()), abs=2e-8)
@@ -108,7 +113,7 @@ def test_merged_seats_are_measured_in_the_grid_and_stored_in_degrees(spark, data
     for nation, shape, _ in in_grid:
         if nation in ("Scotland", "Wales"):
             cells = list(brute.cells(brute.exactly(shape, 100)))
-            centre = grid_to_degrees(*map(float, brute.centroid((cell, 1) for cell in cells))) if cells else (None, None)
+            centre = grid_to_degrees(*brute.centroid((cell, 1) for cell in cells)) if cells else (None, None)
             expected.append((nation, float(sum(map(brute.signed_area, cells))) / 1e6 or None, *centre))
     chosen = merged.where("nation IN ('Scotland', 'Wales')").select("nation", "area", "center_lon", "center_lat")
     assert_same_rows(chosen, expected, tolerance=5e-6)

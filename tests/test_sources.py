@@ -90,7 +90,7 @@ def parquet(features, **column):
 
 
 def test_every_format_gives_the_same_features(spark):
-    files = {"a.gpkg": geopackage(FEATURES), "a.geojson": "﻿" + geojson(FEATURES), "a.parquet": parquet(FEATURES)}
+    files = {"a.gpkg": geopackage(FEATURES), "a.geojson": "\ufeff" + geojson(FEATURES), "a.parquet": parquet(FEATURES)}
     files |= shapefile("a", FEATURES * 2, deleted=(4, 5))
     found = VectorFiles.read(downloads_of(spark, files)).features(ATTRIBUTES)
     systems = {"a.gpkg": GRID, "a.shp": GRID, "a.geojson": DEGREES, "a.parquet": DEGREES}
@@ -160,7 +160,7 @@ def test_records_may_hold_commas_quotes_and_line_breaks(spark, monkeypatch):
     monkeypatch.setattr(csv_files, "RECORDS_PER_BLOCK", 2)
     long = 'x,"\n' * 20_000
     files = {
-        "a": '﻿"pop",code,name\r\n"1,234",P1,"A, ""B""\r\nC"\r\n,"", x"y \r\n\r\nn/a,P2',
+        "a": '\ufeff"pop",code,name\r\n"1,234",P1,"A, ""B""\r\nC"\r\n,"", x"y \r\n\r\nn/a,P2',
         "b": 'name,pop,code\n"' + long.replace('"', '""') + '",1,P3\n',
         "header only": "code,name,pop",
         "nothing": "",
@@ -212,9 +212,13 @@ def test_jobs_read_a_plain_folder_of_downloads(spark, tmp_path, out):
     assert tuples(ingest.check_layer_files(spark, str(tmp_path), out)) == [("layers/my parishes.gpkg", "ok", 3, GRID)]
 
 
+def summary(shape):
+    return len(shape), len(sum(shape, [])) - len(shape), len(brute.vertices(shape)), *brute.extent(shape)
+
+
 def texts(data, pattern):
-    rows = data.rows("source_files")
-    return {row["file_path"]: row["file_bytes"].decode("utf-8-sig") for row in rows if re.fullmatch(pattern, row["file_path"])}
+    files = (row.values() for row in data.rows("source_files"))
+    return {path: content.decode("utf-8-sig") for path, content in files if re.fullmatch(pattern, path)}
 
 
 def test_downloaded_population_files_read_like_the_csv_module_reads_them(spark, data, out):
@@ -252,11 +256,11 @@ def test_downloaded_geojson_reads_like_the_json_module_reads_it(spark, data, out
         for number, feature in enumerate(features, 1):
             geometry = feature["geometry"] or {"type": None, "coordinates": []}
             shape = [geometry["coordinates"]] if geometry["type"] == "Polygon" else geometry["coordinates"]
-            counts = len(shape), len(sum(shape, [])) - len(shape), len(brute.vertices(shape))
             values = map(feature["properties"].get, ATTRIBUTES)
-            expected.append((path, number, *values, DEGREES, *counts, *brute.extent(shape)))
+            expected.append((path, number, *values, DEGREES, *summary(shape)))
     assert_same_rows(ingest.read_geojson(spark, data.folder, out).drop("geometry"), expected, tolerance=0)
-    assert sorted(row[0] for row in written_rows(spark, f"{out}/unreadable_geojson_files.parquet")) == sorted(unreadable)
+    reported = written_rows(spark, f"{out}/unreadable_geojson_files.parquet")
+    assert sorted(path for path, _ in reported) == sorted(unreadable)
 
 
 @pytest.fixture(scope="module")
@@ -282,8 +286,7 @@ def chosen_features(data, downloaded_features):
 
 def test_the_file_check_agrees_with_the_readers(spark, data, downloaded_features, out):
     for row in downloaded_features:
-        shape = brute.from_wkb(row.geometry)
-        assert row[6:13] == (len(shape), len(sum(shape, [])) - len(shape), len(brute.vertices(shape)), *brute.extent(shape))
+        assert row[6:13] == summary(brute.from_wkb(row.geometry))
     for path, status, count, epsg in tuples(ingest.check_layer_files(spark, data.folder, out)):
         own = [row for row in downloaded_features if row.file_path == path]
         assert len(own) == (count or 0) and all(row.epsg == epsg for row in own)
