@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,7 +67,7 @@ class VectorFiles:
 
     def features(self, attributes: Mapping[str, str]) -> DataFrame:
         """One row per feature: its ``attributes`` (name to SQL type), null where absent, and its WKB as stored."""
-        typed = (F.col("attributes")[name].try_cast(kind).alias(name) for name, kind in attributes.items())
+        typed = (_attribute(name, kind) for name, kind in attributes.items())
         return self.rows.where("feature_no IS NOT NULL").select("file_path", "feature_no", *typed, "epsg", "geometry")
 
     def converted(self, attributes: Mapping[str, str], epsg: int) -> DataFrame:
@@ -152,14 +152,16 @@ def _file_rows(suffix: str, parts: Mapping[str, bytes]) -> Iterator[dict]:
         return
     yield {"epsg": epsg, "columns": columns}
     for number, attributes, wkb in features:
-        texts = {name: _as_text(value) for name, value in attributes.items()}
+        texts = {name: str(value) for name, value in attributes.items() if value is not None}
         yield {"feature_no": number, "attributes": texts, "geometry": wkb, "epsg": epsg}
 
 
-def _as_text(value: object) -> str | None:
-    if isinstance(value, float) and value.is_integer():
-        value = int(value)
-    return None if value is None else str(value)
+def _attribute(name: str, kind: str) -> Column:
+    """An attribute's text as a SQL type. Formats without integers write whole numbers as ``12.0``."""
+    text = F.col("attributes")[name]
+    if kind in ("int", "bigint"):
+        text = F.regexp_replace(text, r"\.0*\z", "")
+    return text.try_cast(kind).alias(name)
 
 
 def _parse_geojson(downloads: DataFrame) -> DataFrame:

@@ -148,14 +148,13 @@ def follow_population_changes(feed: DataFrame, geography: Geography, folder: str
     def tally_path(batches_done: int) -> str:
         return f"{folder}/tally/after_{batches_done:010d}_batches"
 
-    def publish(tally: DataFrame, batches_done: int) -> None:
-        stored = tables.save(tally, tally_path(batches_done))
-        people = population.weigh(stored, geography.inputs.population(), SMALL_AREAS)
+    def publish(tally: DataFrame) -> None:
+        people = population.weigh(tally, geography.inputs.population(), SMALL_AREAS)
         tables.save(population.population_overlap(people, geography.pairs), crosswalk)
 
-    def start() -> None:
-        if not tables.current(spark, crosswalk):
-            publish(population.tally(geography.contained(), SMALL_AREAS, layers), 0)
+    def start_tally() -> None:
+        if not tables.current(spark, tally_path(0)):
+            tables.save(population.tally(geography.contained(), SMALL_AREAS, layers), tally_path(0))
 
     def move_tally(deciding: DataFrame, number: int) -> None:
         leaving = points.read(before=number).join(deciding, "postcode", "left_semi").withColumn("sign", F.lit(-1))
@@ -164,14 +163,16 @@ def follow_population_changes(feed: DataFrame, geography: Geography, folder: str
         moved = containing_areas(moves, geography.ground, {layer: layer for layer in layers}, like=deciding)
         difference = population.tally(moved, SMALL_AREAS, layers, by=["sign"])
         before = tables.load(spark, tally_path(number), difference.drop("sign").schema)
-        publish(population.add_tallies(before, difference, layers), number + 1)
+        publish(tables.save(population.add_tallies(before, difference, layers), tally_path(number + 1)))
 
     def apply(batch: DataFrame, number: int) -> None:
         deciding = scratch.checkpoint(batch.drop("last_change_id"), "batch")
         side_by_side(spark, lambda: move_tally(deciding, number), lambda: points.add(deciding, number))
 
-    side_by_side(spark, start, lambda: points.start_with(geography.inputs.points().distinct))
+    side_by_side(spark, start_tally, lambda: points.start_with(geography.inputs.points().distinct))
     process_available(changes.deciding_changes(feed), folder, "update", apply)
+    if not tables.current(spark, crosswalk):
+        publish(tables.load(spark, tally_path(0)))
     return tables.load(spark, crosswalk)
 
 

@@ -98,11 +98,14 @@ def meeting_points(first, second):
 
 def covers(shape, p):
     """Whether a point that lies on no edge is ground."""
+    # Edges that are plainly above or below the point are passed over without rational arithmetic.
+    below, above = float(p[1]) - 1e-3, float(p[1]) + 1e-3
 
     def ring_covers(points):
         winding = sum(
             (1 if b[1] > a[1] else -1)
             for a, b in pairwise(points)
+            if (float(a[1]) > below or float(b[1]) > below) and (float(a[1]) < above or float(b[1]) < above)
             if (a[1] <= p[1]) != (b[1] <= p[1]) and cross(a, b, p) * (b[1] - a[1]) > 0
         )
         return winding != 0 and winding * signed_area(points) > 0

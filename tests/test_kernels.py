@@ -1,6 +1,7 @@
 """The batch kernels against exact arithmetic, on rings full of crossings, spikes and touches."""
 
 import struct
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from hedgerow.kernels import sweep
 from hedgerow.kernels.arrays import component_labels
 from hedgerow.kernels.outline import Outline, has_faulty_ring
+from hedgerow.kernels.pieces import Bands, meeting
 from hedgerow.kernels.shapes import Shapes
 from hedgerow.kernels.thinning import convex_hulls, simplify
 from tests import brute
@@ -113,6 +115,19 @@ def test_simplified_rings_stay_within_the_tolerance(batch, tolerance):
             assert max(nearest) <= shift + 1e-9
 
 
+boxes = st.lists(st.lists(points, min_size=2, max_size=2).map(lambda two: brute.extent([[two]])), min_size=1)
+
+
+@thorough
+@given(boxes, boxes)
+def test_boxes_that_meet_are_paired_exactly_once(first, second):
+    a, b = (np.array(side, dtype=float).T for side in (first, second))
+    bands = Bands(a)
+    found = [pair for i, j in meeting(bands.lay_out(a), bands.lay_out(b)) for pair in zip(i.tolist(), j.tolist())]
+    everyone = product(range(len(first)), range(len(second)))
+    assert sorted(found) == [(i, j) for i, j in everyone if brute.extents_meet(first[i], second[j])]
+
+
 @thorough
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19))))
 def test_components_are_named_after_their_smallest_node(links):

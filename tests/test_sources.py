@@ -28,7 +28,7 @@ from tests.support import assert_same_rows, downloads_of, tuples, written_files,
 
 # Shells run clockwise and holes anticlockwise, as shapefiles need.
 ISLANDS = [[box(0, 0, 9, 9)[::-1], box(1, 1, 2, 2)], [box(20, 0, 21.5, 1)[::-1]]]
-FEATURES = [("P1", 'Môr "Old"', 7, ISLANDS), ("P2", None, None, None), ("P3", "Plain", 0, ISLANDS[1:])]
+FEATURES = [("P1", 'Môr "Old"', 7.0, ISLANDS), ("P2", None, None, None), ("P3", "Plain", 0, ISLANDS[1:])]
 
 
 def geopackage(features, id_column="code", epsg=GRID):
