@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from hedgerow.kernels.arrays import component_labels, expand, number_within, order_within, run_starts
+from hedgerow.kernels.arrays import component_labels, expand, number_within, run_starts
 from hedgerow.kernels.shapes import TOLERANCE, Shapes
 from hedgerow.kernels.sweep import Trapezoids, trapezoids
 
@@ -105,30 +106,38 @@ class Outline:
             side[low[piece] + place] = piece
         return component_labels(len(self.floor0), *beside[:, (beside >= 0).all(axis=0)])
 
+    def _successors(self, segments: Segments, is_junction: np.ndarray) -> list[int | None]:
+        """Each segment's next one around the same face: at a junction, the sharpest turn to the left."""
+        tail, head, heading, _ = segments
+        successor = self._leaving(tail)[head].tolist()
+        exits = defaultdict(list)
+        for segment in np.flatnonzero(is_junction[tail]).tolist():
+            exits[tail[segment]].append(segment)
+        for segment in np.flatnonzero(is_junction[head]).tolist():
+            choices = exits[head[segment]]
+            turns = (heading[choices] - heading[segment] - np.pi) % (2 * np.pi)
+            successor[segment] = choices.pop(turns.argmax())
+        return successor
+
     def _loops(self, segments: Segments) -> Iterator[list[int]]:
-        """Walk round each face, and close a ring whenever the walk comes back to a node."""
-        tail, head, heading = segments.tail.tolist(), segments.head.tolist(), segments.heading.tolist()
-        exits: dict[int, list[int]] = {}
-        for segment, node in enumerate(tail):
-            exits.setdefault(node, []).append(segment)
-        successor = []
-        for segment, node in enumerate(head):
-            choices = exits[node]
-            if len(choices) > 1:
-                back = heading[segment] + np.pi
-                choices.sort(key=lambda choice, back=back: (heading[choice] - back) % (2 * np.pi))
-            successor.append(choices.pop())
-
-        for segment in order_within(segments.tail, segments.heading).tolist():
-            path: dict[int, int] = {}
+        """Walk around each face, and close a ring whenever the walk comes back to a node."""
+        is_junction = self._per_node(segments.tail) > 1
+        successor = self._successors(segments, is_junction)
+        junction_before = np.where(is_junction[segments.tail], segments.tail, -1).tolist()
+        for segment in np.argsort(segments.tail, kind="stable").tolist():
+            if successor[segment] is None:
+                continue
+            path, passed = [], {}
             while successor[segment] is not None:
-                path[tail[segment]] = segment
-                if head[segment] in path:
-                    loop = []
-                    while head[segment] in path:
-                        loop.append(path.popitem()[1])
-                    yield loop[::-1]
+                if (junction := junction_before[segment]) >= 0:
+                    start = passed.setdefault(junction, len(path))
+                    yield path[start:]
+                    del path[start:]
+                    while next(reversed(passed)) != junction:
+                        passed.popitem()
+                path.append(segment)
                 successor[segment], segment = None, successor[segment]
+            yield path
 
 
 def valid_shapes(shapes: Shapes, within: Shapes | None = None) -> Shapes:

@@ -49,7 +49,7 @@ def repair(areas: DataFrame) -> DataFrame:
 
 
 def convex_hulls(areas: DataFrame) -> DataFrame:
-    """One hull round the whole ground of each row that has any."""
+    """One hull around the whole ground of each row that has any."""
 
     def kernel(shapes: Shapes) -> Output:
         return described_rows(thinning.convex_hulls(sweep.trapezoids(shapes), len(shapes)))
