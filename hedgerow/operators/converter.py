@@ -96,13 +96,15 @@ def area_counts(answered: DataFrame) -> DataFrame:
 
 def guesses(answered: DataFrame, points: DataFrame) -> DataFrame:
     """Postcodes that got an area although ``points`` does not know them, with their use."""
-    converted = _converted_once(answered, "cleaned", "pasted_at")
-    used = converted.groupBy("cleaned", "area_id").agg(
+    converted = _converted_once(answered, "postcode_key", "cleaned", "pasted_at")
+    used = converted.groupBy("postcode_key", "cleaned", "area_id").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("list_id").alias("list_count"),
         F.min("pasted_at").cast("date").alias("first_day"),
     )
-    return used.join(points.select(postcodes.clean("postcode").alias("cleaned")), "cleaned", "left_anti")
+    # The point table is far larger in memory than on disk, so it must not be broadcast by its estimate.
+    known = with_keys(points, "postcode", check_shape=False).select("postcode_key").distinct().hint("merge")
+    return used.join(known, "postcode_key", "left_anti").drop("postcode_key")
 
 
 def distinct_estimates(answered: DataFrame) -> DataFrame:

@@ -69,6 +69,8 @@ def _closest(names: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
         .where(f"size >= 0 AND abs(growth - shift) <= {limit} - segment AND {start} + shift >= 0")
         .selectExpr(signature("text", "shift"), "list_name", "name", "text")
     )
-    pairs = look_up(sought, offered, "signature", "inner").withColumn("distance", F.levenshtein("text", "known", limit))
+    # Size estimates ignore the signatures per name, so Spark must not choose a broadcast by them.
+    pairs = look_up(sought, offered, "signature", "inner", strategy="merge")
+    pairs = pairs.withColumn("distance", F.levenshtein("text", "known", limit))
     best = F.expr("min(IF(distance >= 0, struct(distance, suggestion, suggested_code), NULL)) AS best")
     return names.join(pairs.groupBy("list_name", "name").agg(best), ["list_name", "name"], "left")

@@ -24,7 +24,7 @@ from hedgerow.operators.pairs import PAIR_KEY, Pair, is_pair
 SLIVER_SHARE = 0.01
 # Sums over trapezoids carry rounding noise of up to about these, in square metres and in shares.
 AREA_NOISE = 1e-8
-SHARE_NOISE = 1e-12
+SHARE_NOISE = 1e-11
 
 # In an overlay, a layer's mask is a further layer of one area, under the layer's name and this mark.
 _MASK = "\tmask"

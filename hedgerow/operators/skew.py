@@ -44,7 +44,9 @@ def salted(
     )
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """An inner or left join on one column in which the facts may be heavily skewed."""
+def look_up(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", strategy: str | None = None
+) -> DataFrame:
+    """An inner or left join on one column in which the facts may be heavily skewed; ``strategy`` is a join hint."""
     facts, dimension = salted(facts, dimension, key)
-    return facts.join(dimension, [key, "salted_key"], how).drop("salted_key")
+    return facts.join(dimension.hint(strategy) if strategy else dimension, [key, "salted_key"], how).drop("salted_key")
