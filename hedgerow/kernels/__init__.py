@@ -1,6 +1,5 @@
-"""NumPy helpers that turn one Arrow batch of WKB into flat rows and back.
+"""NumPy arithmetic on one Arrow batch of shapes, or on the pieces in one grid cell.
 
-Spark has no functions that look inside a polygon, so this step runs in Python. Everything that
-relates one row to another (containment, overlay, adjacency, distance) is a Spark join in
-``hedgerow.operators``.
+Spark has no functions that look inside a polygon, so these steps run in Python tasks. Which rows
+meet in a task, and how their results add up, is decided by Spark in ``hedgerow.operators``.
 """

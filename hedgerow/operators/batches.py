@@ -7,13 +7,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from hedgerow.kernels.arrays import bounded_ranges, offsets
 from hedgerow.kernels.shapes import Shapes
-from hedgerow.session import input_bytes, ship_package
+from hedgerow.session import input_bytes, ship_package, task_count
 
 # WKB bytes per kernel call: enough to amortise NumPy's overhead, few enough to stay in the cache.
 BYTES_PER_CALL = 1 << 19
@@ -30,7 +30,7 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     Spark sizes partitions by bytes, which leaves rows that are small to store but costly to
     process, such as polygons and compressed files, in too few tasks.
     """
-    return frame.repartition(_task_count(frame.sparkSession), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def spread_if_small(frame: DataFrame) -> DataFrame:
@@ -39,14 +39,6 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
     return spread(frame) if input_bytes(frame) < cores * FULL_PARTITION_BYTES else frame
 
 
-def _task_count(spark: SparkSession) -> int:
-    """A cluster may still be growing, so there the count is at least ``spark.sql.shuffle.partitions``."""
-    cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local"):
-        return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def map_shapes(
     frame: DataFrame, kernel: Callable[..., Output], columns: str, arguments: Sequence[str] = ()
 ) -> DataFrame:

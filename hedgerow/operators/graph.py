@@ -20,6 +20,7 @@ from hedgerow.storage import scratch
 
 # Links, at about 100 bytes each, that a task holds at a time.
 LINKS_PER_TASK = 200_000
+_ENDS = ("code_a", "code_b")
 
 
 def connected_groups(areas: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
@@ -32,7 +33,7 @@ def connected_groups(areas: DataFrame, links: DataFrame, *aggregates: Column) ->
     that follow geography collapse in a step or two; the hashes make any others take a logarithmic
     number of steps, however long their chains are (Bögeholz, Brand and Todor, 2020).
     """
-    links, remaining = scratch.checkpoint_and_count(links.select("code_a", "code_b"), "links")
+    links, remaining = scratch.checkpoint_and_count(links.select(*_ENDS), "links")
     degrees = _both_ways(links).groupBy("area_code").count()
     members = areas.join(degrees, "area_code", "left").selectExpr(
         *areas.columns, "int(coalesce(count, 0)) AS neighbour_count", "area_code AS _group"
@@ -80,15 +81,16 @@ def _merge_locally(links: DataFrame, count: int) -> DataFrame:
 
     def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share in gathered(batches, lambda batch: len(batch) / LINKS_PER_TASK):
-            ends = pa.concat_tables(share.select([code, code + 2]).rename_columns(["code", "rank"]) for code in (0, 1))
+            ends = pa.concat_tables(pa.table({"code": share[end], "rank": share[f"{end}_rank"]}) for end in _ENDS)
             nodes = ends.group_by(["rank", "code"]).aggregate([]).sort_by("rank")
             numbers = pc.index_in(ends["code"], nodes["code"].combine_chunks()).to_numpy()
             roots = nodes.take(component_labels(len(nodes), *np.split(numbers, 2)))
             yield from pa.table({"area_code": nodes["code"], "rank": roots["rank"], "root": roots["code"]}).to_batches()
 
     ship_package(links.sparkSession)
-    shares = links.repartitionByRange(math.ceil(count / LINKS_PER_TASK), "code_a", "code_b")
-    ranked = shares.selectExpr("*", *(f"xxhash64({code}, {count}) AS {code}_rank" for code in links.columns))
+    shares = links.repartitionByRange(math.ceil(count / LINKS_PER_TASK), *_ENDS)
+    # The count falls with every step, so as a seed it gives each step new hashes.
+    ranked = shares.selectExpr("*", *(f"xxhash64({end}, {count}) AS {end}_rank" for end in _ENDS))
     found = ranked.mapInArrow(label_components, "area_code string, rank bigint, root string")
     return found.groupBy("area_code").agg(F.expr("min(struct(rank, root)).root AS label"))
 

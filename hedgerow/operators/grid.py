@@ -3,7 +3,7 @@
 Rows with a bounding box are repeated for every cell that it touches, and only rows of the same
 cell are compared (Patel and DeWitt, 1996). Cells are a multiple of the mean box, so a row lands
 in fewer than two on average. Crowded cells are divided again by the same rule, which keeps the
-work per cell level from open country to a city centre.
+work per cell level from open country to a city centre. A cell with its rows is called a tile.
 """
 
 from __future__ import annotations

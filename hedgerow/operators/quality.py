@@ -88,7 +88,10 @@ class Profile:
 
     @classmethod
     def of(cls, table: DataFrame) -> Profile:
-        """Profile a table in two passes; the first proves which columns have few enough values to list."""
+        """Profile a table in two passes; the first proves which columns have few enough values to list.
+
+        Each pass collects one small entry per column.
+        """
         numeric = [isinstance(field.dataType, NumericType) for field in table.schema]
         columns = [f"c{index}" for index in range(len(numeric))]
         plain = table.toDF(*columns)
@@ -104,11 +107,10 @@ class Profile:
         row_hash = f"xxhash64({', '.join(f'{c} IS NULL, {c}' for c in columns)})"
         totals = "count(*)", f"sum(CAST({row_hash} AS DECIMAL(38, 0)))"
         rows, hash_sum, *found = plain.selectExpr(*totals, *(facts(*entry) for entry in enumerate(columns))).first()
-        fields = [
-            Field(name, "number" if numeric[index] else "string", nulls, count, count == rows, _as_text(least), enum)
-            for index, (name, (nulls, least, enum)) in enumerate(zip(table.columns, found))
-            for count in [distinct.get(index, 0)]
-        ]
+        fields = []
+        for index, (name, (nulls, least, enum)) in enumerate(zip(table.columns, found)):
+            kind, count = "number" if numeric[index] else "string", distinct.get(index, 0)
+            fields.append(Field(name, kind, nulls, count, count == rows, _as_text(least), enum))
         return cls(rows, hashlib.sha256(f"{table.dtypes} {rows} {hash_sum}".encode()).hexdigest()[:32], fields)
 
     def descriptor(self, file_name: str) -> dict:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -80,13 +81,13 @@ def gather(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> Data
     largest = shapes.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     members = F.array_sort(F.collect_list("geometry")).alias("geometry")
     if largest > fan_in:
-        # Binary digits read in base 4 have a gap after each, into which the other axis fits.
-        x, y = (f"CAST(conv(bin(floor({axis}) & 1073741823), 4, 10) AS BIGINT)" for axis in ("min_x", "min_y"))
+        # The lowest 30 binary digits, read in base 4, have a gap after each into which the other axis fits.
+        x, y = (f"bigint(conv(bin(floor({axis}) & {2**30 - 1}), 4, 10))" for axis in ("min_x", "min_y"))
         lined_up = shapes.select(*keys, "geometry", F.expr(f"{x} + 2 * {y} AS _curve")).distinct()
         shapes = row_numbers(lined_up, keys, ["_curve", F.xxhash64("geometry")], "_branch")
     while largest > fan_in:
         branches = shapes.groupBy(*keys, F.expr(f"(_branch - 1) DIV {fan_in} + 1 AS _branch")).agg(members)
-        shapes, largest = make_valid(branches), -(-largest // fan_in)
+        shapes, largest = make_valid(branches), math.ceil(largest / fan_in)
     return shapes.groupBy(*keys).agg(members)
 
 

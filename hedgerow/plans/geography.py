@@ -40,7 +40,7 @@ class Geography:
 
     A postcode in overlapping areas has several lookup rows and is weighted once for each, so
     population figures depend on every layer in ``names``, not only on those of the ``pairs``.
-    Boundaries are prepared once, when a step first needs them.
+    Without ``names`` only land can be measured. Boundaries are prepared once, when a step first needs them.
     """
 
     def __init__(
@@ -53,7 +53,8 @@ class Geography:
         self.inputs = inputs
         self.pairs = list(dict.fromkeys(map(tuple, pairs)))
         self.names = list(dict.fromkeys([*names, *(name for pair in pairs for name in pair)]))
-        self.layers = (layers or inputs.layers()).only(DATA_ZONES, *self.names)
+        proxied = [DATA_ZONES] if names else []
+        self.layers = (layers or inputs.layers()).only(*proxied, *self.names)
         self._ground = once(lambda: Ground.of(self.layers))
         self._mask = once(lambda: Mask.of(self.layers.only(*(right for _, right in self.pairs))))
 

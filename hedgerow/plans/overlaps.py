@@ -57,7 +57,7 @@ def sliver_profile(
     spark: SparkSession, data_dir: str, bounds: Sequence[float] = (0.001, 0.005, 0.01, 0.02, 0.05, 0.5)
 ) -> DataFrame:
     """Count the area pairs by the size of their land share, to show where slivers end and the cut should lie."""
-    overlap = Geography.of(spark, data_dir, *PAIRS).by_area(min_share=0.0)
+    overlap = Geography(Inputs(spark, data_dir), PAIRS, names=()).by_area(min_share=0.0)
     return overlay.share_histogram(overlap.where(f"round(overlap_area, 6) > {LEAST_SHARED_AREA}D"), bounds)
 
 

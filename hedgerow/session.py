@@ -6,8 +6,9 @@ import functools
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -33,7 +34,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_lock = threading.Lock()
+_setting_lock = threading.RLock()
+_shipping_lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
@@ -52,7 +54,7 @@ def build_session(
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application."""
     package = Path(__file__).parent
-    with _lock:
+    with _shipping_lock:
         application = spark.sparkContext.applicationId
         # A package that is no folder came as an archive through --py-files, which executors have too.
         if application in _supplied_applications or not package.is_dir():
@@ -90,6 +92,29 @@ def once(step: Callable[[], T]) -> Callable[[], T]:
     return result
 
 
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a step that Spark cannot resize as it runs: one per core.
+
+    A cluster may still be growing, so there it is at least ``spark.sql.shuffle.partitions``.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for a moment, one thread at a time."""
+    with _setting_lock:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def input_bytes(frame: DataFrame) -> int:
     """The size of what a frame reads, as Spark knows it without running anything; huge if it does not know."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()

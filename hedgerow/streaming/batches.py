@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hedgerow.operators.changes import upsert
+from hedgerow.session import setting, task_count
 from hedgerow.storage import files, tables
 
 # Batches that may pile up on a keyed table before they are folded into a new snapshot.
@@ -55,7 +56,10 @@ def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
 def process_available(stream: DataFrame, folder: str, mode: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Hand every batch that has arrived to ``handle``, going on from the progress recorded in ``folder``."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    # A query keeps the number of state partitions that it first starts with, and each costs a commit per batch.
+    with setting(stream.sparkSession, "spark.sql.shuffle.partitions", task_count(stream.sparkSession)):
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
     }
     # Tests are too short for the optimising compiler to earn back its time.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
-    session = build_session("local[*]", settings, memory="4g")
+    session = build_session("local[*,2]", settings, memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -2,7 +2,6 @@
 
 import inspect
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -70,18 +69,6 @@ def downloads_of(spark, files):
     return local_rows(spark, rows, "file_path string, file_bytes binary")
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def tuples(rows):
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 from hedgerow.operators.quality import Profile, Rule, diff_versions, validate
 from hedgerow.operators.ranking import running_totals
 from hedgerow.plans import describe
-from hedgerow.session import local_rows
-from tests.support import assert_same_rows, settings, tuples
+from hedgerow.session import local_rows, setting
+from tests.support import assert_same_rows, tuples
 
 COLUMNS = "id string, kind string, other string, size double"
 ROWS = [("a", "x", None, 1e21), ("b", "", "x", 2.5e22), ("c", None, None, None)]
@@ -58,7 +58,7 @@ def test_running_totals_over_blocks_equal_those_of_one_window(spark):
     table = spark.range(500).selectExpr("IF(id % 10 = 0, NULL, int(id % 10 = 1)) AS key", "id * 37 % 501 AS amount")
     group = Window.partitionBy("key")
     expected = table.select("*", F.sum("amount").over(group.orderBy(F.desc("amount"))), F.sum("amount").over(group))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         assert_same_rows(running_totals(table, ["key"], [F.desc("amount")], "amount"), expected)
 
 

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from hedgerow.functions.projection import DEGREES, GRID
 from hedgerow.plans import ingest
@@ -156,6 +157,18 @@ def test_geoparquet_is_compressed_names_its_system_and_replaces_earlier_files(sp
     assert {footer.row_group(0).column(1).compression for footer in footers} == {"GZIP"}
 
 
+def test_a_task_that_fails_midway_leaves_no_half_written_file(spark, out):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("stopped by the test")
+
+    layer = spark.range(50_000, numPartitions=2).selectExpr("id", "binary(NULL) AS geometry")
+    stored = geoparquet.save(layer.mapInArrow(fail_once, layer.schema), out, GRID)
+    assert stored.selectExpr("count(*)", "count(DISTINCT id)").first() == (50_000, 50_000)
+    assert len(written_files(spark, out)) == 2
+
+
 def test_records_may_hold_commas_quotes_and_line_breaks(spark, monkeypatch):
     monkeypatch.setattr(csv_files, "RECORDS_PER_BLOCK", 2)
     long = 'x,"\n' * 20_000
