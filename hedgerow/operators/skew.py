@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.session import input_bytes
-
-# With input files below this size, one task gets through all the facts sooner than their keys can be counted.
-SALT_FROM_BYTES = 6 << 20
 # Rows of one key that a single task is left to handle.
 ROWS_PER_SALT = 100_000
 # Keys that are salted at most, which bounds the broadcast. Any other key holds under 1/100,000 of the table.
@@ -26,9 +22,6 @@ def salted(
     a cheaper table with keys ``like`` theirs.
     """
     like = facts if like is None else like
-    if input_bytes(like) < SALT_FROM_BYTES:
-        return facts.selectExpr("*", f"{key} AS salted_key"), dimension.selectExpr("*", f"{key} AS salted_key")
-
     hashed = F.xxhash64(key)
     counts = like.groupBy(hashed.alias("_hot_key")).count().where(F.col("count") > ROWS_PER_SALT)
     hot = counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_HOT_KEYS)

@@ -49,7 +49,6 @@ def out(tmp_path):
 @pytest.fixture
 def salting(monkeypatch):
     """Treat every key of more than a few rows as hot."""
-    monkeypatch.setattr(skew, "SALT_FROM_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
 
 
