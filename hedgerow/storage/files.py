@@ -89,3 +89,4 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._system.delete(self._target, True)
+        self._system.cancelDeleteOnExit(self._target)

@@ -9,6 +9,9 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ _SELDOM_REPEATED = ("double", "binary")
 
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], files.OwnFolder] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,13 +36,29 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def new_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own folder, which is removed when the application ends."""
+def _own_folder(spark: SparkSession) -> str:
     key = spark.sparkContext.applicationId, shared_folder(spark)
     with _lock:
         if key not in _application_folders:
             _application_folders[key] = files.OwnFolder(spark, key[1], "hedgerow")
-        return f"{_application_folders[key].path}/{label}-{uuid.uuid4().hex[:12]}"
+        return _scope_folder.get() or _application_folders[key].path
+
+
+def new_path(spark: SparkSession, label: str) -> str:
+    """An unused path, which is removed at the end of the enclosing ``scope`` or else of the application."""
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the intermediate results that are written inside."""
+    folder = files.OwnFolder(spark, _own_folder(spark), "scope")
+    entered = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(entered)
+        folder.remove()
 
 
 def clear(spark: SparkSession) -> None:
@@ -63,11 +83,20 @@ def checkpoint(frame: DataFrame, label: str) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, the copy is Parquet: later steps prune its columns, push
     filters into it and know its size.
     """
-    spark = frame.sparkSession
+    return _store(frame, new_path(frame.sparkSession, label))
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``checkpoint`` the frame that ``build`` returns, and remove the intermediate results that led to it."""
     path = new_path(spark, label)
+    with scope(spark):
+        return _store(build(), path)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind in _SELDOM_REPEATED}
     frame.write.options(**plain).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def checkpoint_and_measure(frame: DataFrame, label: str, *aggregates: str) -> tuple[DataFrame, dict]:
