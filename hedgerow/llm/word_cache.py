@@ -8,6 +8,7 @@ a small part of a corpus.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -75,5 +76,5 @@ class WordCache:
 
 def as_runs(lists: list[list[int]]) -> Runs:
     """Python lists of ids as runs."""
-    bounds = offsets([len(ids) for ids in lists])
-    return Runs(np.fromiter((number for ids in lists for number in ids), np.int32, bounds[-1]), bounds)
+    bounds = offsets(list(map(len, lists)))
+    return Runs(np.fromiter(chain.from_iterable(lists), np.int32, bounds[-1]), bounds)
