@@ -111,14 +111,15 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields each batch as a sequence of NumPy arrays, Arrow arrays or lists."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    types = to_arrow_schema(schema).types
+    types, names = to_arrow_schema(schema).types, frame.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values in produce(batches):
+        for values in produce(batch.rename_columns(names) for batch in batches):
             yield pa.RecordBatch.from_arrays(list(map(pa.array, values, types)), schema.names)
 
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(run, schema)
+    # PySpark would take a dot in a column's name for a field access.
+    return frame.toDF(*(f"c{index}" for index in range(len(names)))).mapInArrow(run, schema)
 
 
 def derive(
