@@ -27,14 +27,18 @@ def components(links: DataFrame) -> DataFrame:
     In every round, each task unites a bounded share of the links under the member of least hash.
     Every node moves to the least root that any task gave it, and links inside a root fall away.
     New hashes in each round make the number of rounds logarithmic, however long the chains are.
+    The last round is the one in which no two shares have a node in common.
     """
     links, remaining = scratch.checkpoint_and_count(links.select("a", "b"), "links")
     labels = None
     while True:
-        shares = max(1, math.ceil(remaining / LINKS_PER_TASK))
-        roots = scratch.checkpoint(_unite(links.repartitionByRange(shares, "a", "b"), seed=remaining), "roots")
+        shares = math.ceil(remaining / LINKS_PER_TASK)
+        offers = _unite(links.repartitionByRange(shares, "a", "b") if shares > 1 else links.coalesce(1), seed=remaining)
+        roots = offers.groupBy("id").agg(F.min_by("root", "rank").alias("component"), F.count("*").alias("offers"))
+        roots, found = scratch.checkpoint_and_measure(roots, "roots", "count_if(offers > 1) AS shared")
+        roots = roots.drop("offers")
         labels = roots if labels is None else scratch.checkpoint(relabel(labels, "component", roots), "labels")
-        if shares == 1:
+        if not found["shared"]:
             break
         moved = relabel(relabel(links, "a", roots), "b", roots).where("a != b")
         ordered = moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
@@ -58,5 +62,4 @@ def _unite(links: DataFrame, seed: int) -> DataFrame:
             root = component_labels(len(ranks), *np.split(numbers, 2))
             yield ends[first], ends[first[root]], ranks[root]
 
-    offers = map_batches(links, unite, "id long, root long, rank long")
-    return offers.groupBy("id").agg(F.min_by("root", "rank").alias("component"))
+    return map_batches(links, unite, "id long, root long, rank long")
