@@ -28,10 +28,10 @@ def align_borders(layer: Layers, guide: Layers, tolerance: float) -> DataFrame:
     """
     layer.require_metric()
     guide.require_metric()
-    borders, grid = Grid.store_and_fit(_edge_table(guide).select("x0", "y0", "x1", "y1", *geometry.BOX), CELLS)
+    reaching = widened(_edge_table(guide).select("x0", "y0", "x1", "y1", *geometry.BOX), tolerance)
+    borders, grid = Grid.store_and_fit(reaching, CELLS)
     moves = (
-        grid.for_reach(tolerance)
-        .pairs(widened(_edge_table(layer), tolerance), borders, how="left")
+        grid.pairs(_edge_table(layer), borders, how="left")
         .groupBy("area_code", "area_before", "polygon", "ring", "place")
         .agg(F.min(_target(tolerance)).alias("target"), F.collect_set(_detour(tolerance)).alias("detours"))
     )

@@ -19,6 +19,8 @@ from hedgerow.session import input_bytes, ship_package, task_count
 BYTES_PER_CALL = 1 << 19
 # What Spark puts into one partition of a scan by default.
 FULL_PARTITION_BYTES = 128 << 20
+# Compressed input per task of a spatial shuffle. Sorted as rows, it takes ten to twenty times that.
+INPUT_BYTES_PER_TASK = 16 << 20
 
 # A kernel's answer: for each output row the index of its input row, and the new columns.
 Output = tuple[np.ndarray, Sequence]
@@ -28,9 +30,10 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle rows to all cores, by some keys or else evenly.
 
     Spark sizes partitions by bytes, which leaves rows that are small to store but costly to
-    process, such as polygons and compressed files, in too few tasks.
+    process, such as polygons and compressed files, in too few tasks. It cannot resize a fixed
+    number of partitions either, so that number grows with the input.
     """
-    return frame.repartition(task_count(frame.sparkSession), *keys)
+    return frame.repartition(max(task_count(frame.sparkSession), input_bytes(frame) // INPUT_BYTES_PER_TASK), *keys)
 
 
 def spread_if_small(frame: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ BUNDLE = """min_x double, min_y double, max_x double, max_y double,
 _PACKED = ("layer", "area_code", "pieces")
 
 Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+PointKernel = Callable[["Tile", np.ndarray, np.ndarray], Sequence[pa.Array]]
 
 
 def bundle_rows(pieces: np.ndarray, owner: np.ndarray, part: np.ndarray) -> Output:
@@ -123,7 +124,8 @@ def sum_over_pairs(
     if grid.stacked:
         # Areas on top of each other cannot be parted by position. They are dealt into blocks
         # instead, and every two blocks meet in a group of their own.
-        tiles, blocks = tiles.join(grid.stacked, list(BOX), "left").fillna(1, "times"), ("times", "low", "high")
+        tiles = tiles.join(grid.stacked.drop("cell"), list(BOX), "left").fillna(1, "times")
+        blocks = "times", "low", "high"
         own = _block_of("area_code")
         met = tiles.selectExpr("*", "explode(sequence(0, times - 1)) AS other")
         tiles = met.selectExpr("*", f"least({own}, other) AS low", f"greatest({own}, other) AS high")
@@ -150,19 +152,47 @@ def match_points(
     position: tuple[str, str],
     bundles: DataFrame,
     grid: Grid,
-    kernel: Callable[[Tile, np.ndarray, np.ndarray], Sequence[pa.Array]],
+    kernel: PointKernel,
     columns: str,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to every point the ``columns`` that a kernel derives from its tile and from x and y, NaN where null.
+    """Add to every point the array ``columns`` that a kernel derives from its tile and from x and y, NaN where null.
 
     A tile's bundles are sorted ahead of its points, which then stream past them in batches, so no
     number of points in one place fills memory. Tiles with very many are salted over several tasks;
     they are looked for in ``like``, if that is given as a cheaper table of much the same positions.
     """
     require_columns(points, position, "the point table")
-    schema = StructType(points.schema.toNullable().fields + StructType.fromDDL(columns).fields)
-    own, packed = points.columns, [f"_{name}" for name in _PACKED]
+    placed, covering = grid.place(points, *position), grid.cover(bundles, *(f"{name} AS _{name}" for name in _PACKED))
+    sample = None if like is None else grid.place(like, *position)
+    if not grid.stacked:
+        return _match_in_cells(placed, position, covering, kernel, columns, sample)
+
+    # Areas on top of each other are dealt into blocks. Each distinct point there visits every
+    # block, and what it finds is put together again.
+    stacked = grid.stacked.select("cell", "times")
+    plain = [side.join(stacked, "cell", "left_anti") for side in (placed, covering)]
+    distinct = placed.join(stacked, "cell").groupBy(*placed.columns, "times").agg(F.count("*").alias("_copies"))
+    visits = distinct.withColumn("cell", F.expr("explode(transform(sequence(0L, times - 1), b -> xxhash64(cell, b)))"))
+    blocks = covering.join(stacked, "cell").withColumn("cell", F.expr(f"xxhash64(cell, {_block_of('_area_code')})"))
+    found = _match_in_cells(visits.drop("times"), position, blocks.drop("times"), kernel, columns)
+    merged = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in StructType.fromDDL(columns).names)
+    whole = found.groupBy(*points.columns, "_copies").agg(*merged)
+    copied = whole.withColumn("_copies", F.expr("explode(sequence(1L, _copies))")).drop("_copies")
+    return _match_in_cells(plain[0], position, plain[1], kernel, columns, sample).unionByName(copied)
+
+
+def _match_in_cells(
+    placed: DataFrame,
+    position: tuple[str, str],
+    covering: DataFrame,
+    kernel: PointKernel,
+    columns: str,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    carried = [field for field in placed.schema.toNullable() if field.name != "cell"]
+    schema = StructType(carried + StructType.fromDDL(columns).fields)
+    own, packed = [field.name for field in carried], [f"_{name}" for name in _PACKED]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in groupby(runs(batches, "_order"), key=lambda run: run[0] >> 1):
@@ -176,11 +206,9 @@ def match_points(
                     x, y = (rows[name].to_numpy().astype(float) for name in position)
                     yield from pa.table([*rows.select(own).columns, *kernel(tile, x, y)], schema.names).to_batches()
 
-    covering = grid.cover(bundles, *(f"{name} AS _{name}" for name in _PACKED))
-    sample = None if like is None else grid.place(like, *position)
-    placed, covering = salted(grid.place(points, *position), covering, "cell", sample)
+    placed, covering = salted(placed, covering, "cell", sample)
     # One number orders by tile and then puts bundles first, which lets Spark use its radix sort.
     order = "shiftleft(salted_key, 1) | int(_pieces IS NULL) AS _order"
     both = placed.unionByName(covering, allowMissingColumns=True).selectExpr("* EXCEPT (cell, salted_key)", order)
-    ship_package(points.sparkSession)
+    ship_package(placed.sparkSession)
     return spread(both, F.shiftright("_order", 1)).sortWithinPartitions("_order").mapInArrow(match, schema)

@@ -8,7 +8,6 @@ work per cell level from open country to a city centre. A cell with its rows is
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 from hedgerow.functions.geometry import BOX
 from hedgerow.storage import scratch
 
-# Crowded cells are not looked for in a table that could not fill one more than this many times over.
-TOLERATED_CROWDING = 5
 # How often a crowded cell may be divided.
 MAX_DIVISIONS = 6
 # Parts into which one division cuts a side at most.
@@ -72,6 +69,8 @@ class Grid:
     divisions: tuple[DataFrame, ...] = ()
     stacked: DataFrame | None = None
     """Cells that stay crowded because their boxes lie on top of each other, and how many times over."""
+    wanted: DataFrame | None = None
+    """The only cells that ``cover`` gives, if not all."""
 
     @classmethod
     def store_and_fit(cls, boxes: DataFrame, sizing: Sizing) -> tuple[DataFrame, Grid]:
@@ -79,9 +78,6 @@ class Grid:
         sides = (f"{_fitting_side(side, sizing, within_cell=False)} AS {side}" for side in _SIDES)
         boxes, measured = scratch.checkpoint_and_measure(boxes, "boxes", "count(*) AS rows", *sides)
         grid = cls(measured["_width"], measured["_height"]) if measured["rows"] else cls(1.0, 1.0)
-        if measured["rows"] <= TOLERATED_CROWDING * sizing.crowded:
-            return boxes, grid
-
         while True:
             crowded, found = scratch.checkpoint_and_measure(
                 grid._crowded_cells(boxes, sizing), "cells", "count(*) AS cells", "count_if(divisible) AS divisible"
@@ -89,16 +85,13 @@ class Grid:
             if not found["cells"]:
                 return boxes, grid
             if not found["divisible"] or len(grid.divisions) == MAX_DIVISIONS:
-                return boxes, replace(grid, stacked=crowded.select(*BOX, "times"))
+                return boxes, replace(grid, stacked=crowded.select("cell", *BOX, "times"))
             finer = crowded.where("divisible").select("cell", "_finer_width", "_finer_height")
             grid = replace(grid, divisions=(*grid.divisions, finer))
 
-    def for_reach(self, reach: float) -> Grid:
-        """This grid, or a coarser one if boxes widened by so much would touch many cells."""
-        if reach <= min(self.width, self.height):
-            return self
-        side = 2.0 ** math.floor(math.log2(reach))
-        return Grid(max(self.width, side), max(self.height, side))
+    def around(self, points: DataFrame, x: str, y: str) -> Grid:
+        """This grid for joins with just these points. Boxes in other cells are dropped before they are shuffled."""
+        return replace(self, wanted=scratch.checkpoint(self.place(points, x, y).select("cell").distinct(), "cells"))
 
     def place(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Add each point's ``cell``."""
@@ -106,7 +99,8 @@ class Grid:
 
     def cover(self, boxes: DataFrame, *columns: str) -> DataFrame:
         """Repeat some SQL columns of each box for every ``cell`` that it touches."""
-        return self._cells(boxes, *BOX).selectExpr(*columns, _CELL)
+        covering = self._cells(boxes, *BOX).selectExpr(*columns, _CELL)
+        return covering.join(self.wanted, "cell", "left_semi") if self.wanted else covering
 
     def tile(self, boxes: DataFrame, *columns: str) -> DataFrame:
         """Repeat some SQL columns of each box for every cell that it touches, beside that cell's box."""

@@ -8,14 +8,17 @@ area are sums and minima that can be taken anywhere and in any order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hedgerow.functions.geometry import BOX
 from hedgerow.functions.sql_text import is_among
-from hedgerow.kernels import pieces, sweep
+from hedgerow.kernels import pieces, sweep, thinning
 from hedgerow.kernels.outline import Outline
 from hedgerow.kernels.shapes import Shapes
 from hedgerow.operators.batches import Output, map_shapes, spread_if_small
@@ -24,22 +27,34 @@ from hedgerow.operators.grid import Grid
 from hedgerow.operators.layers import Layers
 
 
-def trapezoids(layers: Layers) -> DataFrame:
+def trapezoids(layers: Layers, hulls_of: Sequence[str] = ()) -> DataFrame:
     """Bundles of disjoint trapezoids that tile each area's ground, about one trapezoid per vertex.
 
-    A stretch of inner wall that no trapezoid's side owns gets a piece without width.
+    A stretch of inner wall that no trapezoid's side owns gets a piece without width. In the layers
+    ``hulls_of``, the first bundle of each area also has its convex ``hull``, from the same sweep.
     """
 
-    def cut(shapes: Shapes) -> Output:
+    def cut(shapes: Shapes, wants_hull: pa.Array) -> Output:
         found = sweep.trapezoids(shapes)
         outline = Outline(found)
         *owns, seams = outline.share_out_seams()
         x, low, high, owned = outline.x[seams], outline.y[seams], outline.y[seams + 1], np.ones(len(seams), dtype=bool)
         walls = outline.owner[seams], -1 - seams, x, x, low, low, high, high, owned, owned
         owner, part, *columns = map(np.concatenate, zip((found.owner, found.polygon, *found.corners(), *owns), walls))
-        return bundle_rows(pieces.from_columns(*columns), owner, part)
+        rows, bundles = bundle_rows(pieces.from_columns(*columns), owner, part)
+        return rows, [*bundles, _hulls(found, wants_hull.to_numpy(zero_copy_only=False), rows)]
 
-    return map_shapes(spread_if_small(layers.areas), cut, BUNDLE)
+    areas = spread_if_small(layers.areas).selectExpr("*", f"{is_among('layer', hulls_of)} AS wants_hull")
+    hull = f"hull struct<{', '.join(f'{side}: double' for side in BOX)}, geometry: binary>"
+    return map_shapes(areas, cut, f"{BUNDLE}, {hull}", ["wants_hull"])
+
+
+def _hulls(found: sweep.Trapezoids, wanted: np.ndarray, rows: np.ndarray) -> pa.Array:
+    """For bundles of the shapes ``rows``: the hull of each ``wanted`` shape at its first bundle, and else null."""
+    hulls = thinning.convex_hulls(sweep.Trapezoids(*(field[wanted[found.owner]] for field in found)), len(wanted))
+    described = pa.StructArray.from_arrays([*hulls.boxes(), pa.array(hulls.to_wkb(), pa.binary())], [*BOX, "geometry"])
+    is_first = np.isin(np.arange(len(rows)), np.unique(rows, return_index=True)[1])
+    return described.take(pa.array(rows, mask=~(is_first & wanted[rows])))
 
 
 def centroids(bundles: DataFrame) -> DataFrame:
@@ -57,8 +72,16 @@ class Ground:
     grid: Grid
 
     @classmethod
-    def of(cls, layers: Layers) -> Ground:
-        return cls(layers, *Grid.store_and_fit(trapezoids(layers), TILES))
+    def of(cls, layers: Layers, hulls_of: Sequence[str] = ()) -> Ground:
+        return cls(layers, *Grid.store_and_fit(trapezoids(layers, hulls_of), TILES))
+
+    def around(self, points: DataFrame, position: tuple[str, str]) -> Ground:
+        """This ground for placing a few stored points, which then costs no shuffle of all bundles."""
+        return replace(self, grid=self.grid.around(points, *position))
+
+    def hulls(self) -> DataFrame:
+        """The ``layer``, box and ``geometry`` of the convex hulls that were asked for."""
+        return self.bundles.where("hull.geometry IS NOT NULL").select("layer", "hull.*")
 
     def bundles_of(self, *names: str) -> DataFrame:
         return self.bundles.where(is_among("layer", names))

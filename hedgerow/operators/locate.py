@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.kernels import pieces
-from hedgerow.kernels.arrays import offsets, reduce_by
-from hedgerow.operators.bundles import Tile, match_points
-from hedgerow.operators.grid import widened
+from hedgerow.kernels.arrays import offsets, reduce_by, run_starts
+from hedgerow.operators.bundles import TILES, PointKernel, Tile, match_points
+from hedgerow.operators.grid import Grid, widened
 from hedgerow.operators.ground import Ground
 
 POSITION = ("eastings", "northings")
+# The parts of the radius within which the nearest area is looked for, until one is found.
+SEARCH_STEPS = (1 / 64, 1 / 16, 1 / 4, 1)
+_MILLIMETRE = 0.001
+_NEARBY = "nearby array<struct<distance_m: double, area_code: string>>"
 
 
 def containing_areas(
@@ -32,7 +36,7 @@ def containing_areas(
 ) -> DataFrame:
     """Add for each layer the sorted array of the codes that a point is inside; ``columns`` maps layers to names.
 
-    Large tables are read once more to find their crowded places. If the points are costly to
+    The points are read once more to find their crowded places. If the points are costly to
     compute, ``like`` can give a cheaper table of much the same positions for that.
     """
     layers = list(columns)
@@ -78,27 +82,30 @@ def areas_within(
 
     Those are structs of ``distance_m``, rounded to millimetres before it is compared, and ``area_code``.
     """
-    ground.layers.require_metric()
-    reach = radius + 0.001
 
     def kernel(tile: Tile, x: np.ndarray, y: np.ndarray) -> list[pa.Array]:
-        codes = tile.codes
-        steps = [reduce_by(np.minimum, key, pieces.distance(*pair)) for key, *pair in _candidates(tile, x, y, reach)]
-        key, distance = reduce_by(np.minimum, *map(np.concatenate, zip(*steps)))
-        near = distance.round(3) <= radius
-        point, area = np.divmod(key[near], max(len(codes), 1))
-        nearby = pa.StructArray.from_arrays([distance[near].round(3), codes.take(area)], ["distance_m", "area_code"])
-        inside_point, inside_area = _inside(tile, x, y)
-        return [_per_point(inside_point, codes.take(inside_area), len(x)), _per_point(point, nearby, len(x))]
+        point, area = _inside(tile, x, y)
+        return [_per_point(point, tile.codes.take(area), len(x)), _nearby(tile, *_distances(tile, x, y, radius), len(x))]
 
-    added = "inside array<string>, nearby array<struct<distance_m: double, area_code: string>>"
-    bundles = widened(ground.bundles_of(layer), reach)
-    return match_points(points, position, bundles, ground.grid.for_reach(reach), kernel, added)
+    return _match_within(points, position, ground, layer, radius, kernel, f"inside array<string>, {_NEARBY}")
 
 
 def nearest_area(points: DataFrame, ground: Ground, layer: str, radius: float) -> DataFrame:
     """Add the nearest ``area_code`` within ``radius`` and its ``distance_m``; ties go to the smaller code."""
-    nearest = areas_within(points, ground, layer, radius).withColumn("nearest", F.array_min("nearby"))
+
+    def kernel(tile: Tile, x: np.ndarray, y: np.ndarray) -> list[pa.Array]:
+        best_area, best_distance = np.full(len(x), -1), np.zeros(len(x))
+        for part in SEARCH_STEPS:
+            seeking = np.flatnonzero(best_area < 0)
+            point, area, distance = _distances(tile, x[seeking], y[seeking], radius * part)
+            order = np.lexsort([area, distance, point])
+            best = order[run_starts(point[order])]
+            best_area[seeking[point[best]]], best_distance[seeking[point[best]]] = area[best], distance[best]
+        found = np.flatnonzero(best_area >= 0)
+        return [_nearby(tile, found, best_area[found], best_distance[found], len(x))]
+
+    near = _match_within(points, POSITION, ground, layer, radius, kernel, _NEARBY)
+    nearest = near.withColumn("nearest", F.array_min("nearby"))
     return nearest.select(*points.columns, "nearest.area_code", "nearest.distance_m")
 
 
@@ -109,6 +116,35 @@ def near_other_areas(points: DataFrame, ground: Ground, layer: str, radius: floa
     return listed.where("area_code != own_code")
 
 
+def _match_within(
+    points: DataFrame,
+    position: tuple[str, str],
+    ground: Ground,
+    layer: str,
+    radius: float,
+    kernel: PointKernel,
+    columns: str,
+) -> DataFrame:
+    """``match_points`` with all of a layer's pieces within a radius, on a grid that is fitted to that reach."""
+    ground.layers.require_metric()
+    bundles, grid = Grid.store_and_fit(widened(ground.bundles_of(layer), radius + _MILLIMETRE), TILES)
+    return match_points(points, position, bundles, grid, kernel, columns)
+
+
+def _distances(tile: Tile, x: np.ndarray, y: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
+    """The points and areas that are at most ``radius`` apart, sorted, and their distances in whole millimetres."""
+    pairs = _candidates(tile, x, y, radius + _MILLIMETRE)
+    steps = [reduce_by(np.minimum, key, pieces.distance(*pair)) for key, *pair in pairs]
+    key, distance = reduce_by(np.minimum, *map(np.concatenate, zip(*steps)))
+    near = distance.round(3) <= radius
+    return *np.divmod(key[near], max(len(tile.codes), 1)), distance[near].round(3)
+
+
+def _nearby(tile: Tile, point: np.ndarray, area: np.ndarray, distance: np.ndarray, points: int) -> pa.Array:
+    found = pa.StructArray.from_arrays([distance, tile.codes.take(area)], ["distance_m", "area_code"])
+    return _per_point(point, found, points)
+
+
 def _candidates(tile: Tile, x: np.ndarray, y: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Pieces and the points within reach of their boxes, after a number for each pair of point and area."""
     yield tile.area[:0], tile.pieces[:0], x[:0], y[:0]

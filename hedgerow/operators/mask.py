@@ -44,7 +44,11 @@ class Mask:
     @classmethod
     def of(cls, layers: Layers) -> Mask:
         layers.require_metric()
-        hulls, grid = Grid.store_and_fit(reshape.convex_hulls(layers.areas), TILES)
+        return cls.of_hulls(reshape.convex_hulls(layers.areas))
+
+    @classmethod
+    def of_hulls(cls, hulls: DataFrame) -> Mask:
+        hulls, grid = Grid.store_and_fit(hulls, TILES)
         reaching, keys = grid.tile(hulls, "layer", "geometry"), ["layer", *BOX]
         if grid.stacked:
             return cls(hulls, spread(reshape.gather(reaching, keys), *keys), grid)

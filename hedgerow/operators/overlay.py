@@ -4,19 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.kernels import pieces, sweep
-from hedgerow.kernels.arrays import order_within
-from hedgerow.kernels.shapes import Shapes
-from hedgerow.operators.batches import Output, map_shapes, spread_if_small
-from hedgerow.operators.bundles import BUNDLE, TILES, sum_over_pairs, trapezoid_rows
+from hedgerow.kernels import pieces
+from hedgerow.operators.bundles import sum_over_pairs
 from hedgerow.operators.grid import Grid
 from hedgerow.operators.ground import Ground
-from hedgerow.operators.layers import Layers
 from hedgerow.operators.mask import Mask
 from hedgerow.operators.pairs import PAIR_KEY, Pair, is_pair
 
@@ -91,7 +85,7 @@ def _shared_within_masks(bundles: DataFrame, grid: Grid, pairs: Sequence[Pair],
     """``_shared``, and from the same join each left area's ``original_area`` within the right layer's mask."""
     masks = mask.bundles().selectExpr("* EXCEPT (layer)", f"layer || '{_MASK}' AS layer", f"'{_MASK}' AS area_code")
     against_masks = [(left, right + _MASK) for left, right in pairs]
-    both = _shared(bundles.unionByName(masks), grid, [*pairs, *against_masks])
+    both = _shared(bundles.drop("hull").unionByName(masks), grid, [*pairs, *against_masks])
     same_left_area = f"PARTITION BY left_layer, replace(right_layer, '{_MASK}'), left_code"
     within_mask = f"max(IF(right_code = '{_MASK}', overlap_area, NULL)) OVER ({same_left_area}) AS original_area"
     return both.selectExpr("*", within_mask).where(f"right_code != '{_MASK}'")
@@ -111,30 +105,6 @@ def share_histogram(overlap: DataFrame, bounds: Sequence[float]) -> DataFrame:
     )
 
 
-def approximate_shares(layers: Layers, pair: Pair, error: float) -> DataFrame:
-    """``area_share`` of whole left areas in right areas, right to within ``error``.
-
-    Many of a left area's trapezoids are slivers along its border. Leaving out the smallest, up to
-    that fraction of its ground, shrinks the join and can move no share by more than the fraction.
-    """
-    layers.require_metric()
-
-    def bulk(shapes: Shapes, neglected: pa.Array) -> Output:
-        found = sweep.trapezoids(shapes)
-        order = order_within(found.owner, found.areas())
-        owner, areas = found.owner[order], found.areas()[order]
-        totals = np.bincount(owner, areas, len(shapes))
-        so_far = np.cumsum(areas) - (np.cumsum(totals) - totals)[owner]
-        kept = np.sort(order[so_far > (neglected.to_numpy() * totals)[owner]])
-        return trapezoid_rows(sweep.Trapezoids(*(field[kept] for field in found)))
-
-    areas = layers.only(*pair).areas.withColumn("neglected", F.when(F.col("layer") == pair[0], error).otherwise(0.0))
-    bundles, grid = Grid.store_and_fit(map_shapes(spread_if_small(areas), bulk, BUNDLE, ["neglected"]), TILES)
-    shared = _with_whole_area(_shared(bundles, grid, [pair]), bundles, "left", "bulk_area")
-    shares = shared.selectExpr("left_code", "right_code", "least(round(overlap_area / bulk_area, 6), 1D) AS area_share")
-    return shares.where("area_share > 0")
-
-
 def intersecting(ground: Ground, left: str, right: str) -> DataFrame:
     """Each left area with every right area that it has a point in common with, or with null if none."""
     meeting = sum_over_pairs(ground.bundles_of(left, right), ground.grid, pieces.touch, [(left, right)], touching=True)

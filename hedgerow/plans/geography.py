@@ -55,8 +55,8 @@ class Geography:
         self.names = list(dict.fromkeys([*names, *(name for pair in pairs for name in pair)]))
         proxied = [DATA_ZONES] if names else []
         self.layers = (layers or inputs.layers()).only(*proxied, *self.names)
-        self._ground = once(lambda: Ground.of(self.layers))
-        self._mask = once(lambda: Mask.of(self.layers.only(*(right for _, right in self.pairs))))
+        self._ground = once(lambda: Ground.of(self.layers, hulls_of=[right for _, right in self.pairs]))
+        self._mask = once(lambda: Mask.of_hulls(self.ground.hulls()))
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, *pairs: Pair) -> Geography:
@@ -73,14 +73,18 @@ class Geography:
     def proxy_points(self) -> DataFrame:
         return lookups.proxy_points(self.ground.bundles_of(DATA_ZONES))
 
-    def points(self, *columns: str) -> DataFrame:
-        """Every postcode and proxy point once, with any further SQL ``columns`` of the postcode table."""
-        return self.inputs.points(*columns).distinct().unionByName(self.proxy_points(), allowMissingColumns=True)
+    def points(self, *columns: str, postcodes: DataFrame | None = None) -> DataFrame:
+        """Every postcode and proxy point once, with any further SQL ``columns`` of the postcode table.
 
-    def contained(self, *columns: str) -> DataFrame:
+        Other ``postcodes`` may take the place of that table.
+        """
+        postcodes = postcodes or self.inputs.points(*columns)
+        return postcodes.distinct().unionByName(self.proxy_points(), allowMissingColumns=True)
+
+    def contained(self, *columns: str, postcodes: DataFrame | None = None) -> DataFrame:
         """The ``points`` with, for each layer, the array of codes that they are inside."""
-        layers = {name: name for name in self.names}
-        return containing_areas(self.points(*columns), self.ground, layers, like=self.inputs.points())
+        layers, like = {name: name for name in self.names}, postcodes or self.inputs.points()
+        return containing_areas(self.points(*columns, postcodes=postcodes), self.ground, layers, like=like)
 
     def people(self, contained: DataFrame | None = None, by: Sequence[str] = (), more: Sequence[str] = ()) -> DataFrame:
         """The weighed ``tally`` of the ``contained`` points, or of a given copy of them."""
@@ -92,8 +96,7 @@ class Geography:
         return population.population_overlap(self.people(contained), self.pairs)
 
     def by_area(self, min_share: float = overlay.SLIVER_SHARE, clip: bool = True) -> DataFrame:
-        ground, mask = side_by_side(self.inputs.spark, self._ground, self._mask) if clip else (self.ground, None)
-        return overlay.area_overlap(ground, self.pairs, mask, min_share)
+        return overlay.area_overlap(self.ground, self.pairs, self._mask() if clip else None, min_share)
 
     def by_area_and_population(self) -> list[DataFrame]:
         return side_by_side(self.inputs.spark, self.by_area, self.by_population)

@@ -35,6 +35,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What Spark answers for a source without statistics.
+_UNKNOWN_SIZE = 2**63 - 1
+
 _setting_lock = threading.RLock()
 _shipping_lock = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -94,7 +97,7 @@ def once(step: Callable[[], T]) -> Callable[[], T]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a step that Spark cannot resize as it runs: one per core.
+    """The fewest partitions for a step that Spark cannot resize as it runs: one per core.
 
     A cluster may still be growing, so there it is at least ``spark.sql.shuffle.partitions``.
     """
@@ -108,18 +111,22 @@ def task_count(spark: SparkSession) -> int:
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a session setting for a moment, one thread at a time."""
     with _setting_lock:
-        before = spark.conf.get(name)
+        before = spark.conf.get(name, None)
         spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(name, before)
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 def input_bytes(frame: DataFrame) -> int:
-    """The size of what a frame reads, as Spark knows it without running anything; huge if it does not know."""
+    """The size of what a frame reads, as far as Spark knows it without running anything."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
+    sizes = (int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

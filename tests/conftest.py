@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from hedgerow.operators import borders, ground, mask, skew
+from hedgerow.operators import borders, ground, locate, mask, skew
 from hedgerow.operators.grid import Sizing
 from hedgerow.session import build_session
 from tests.support import Tables
@@ -57,5 +57,5 @@ def any_tiling(request, monkeypatch):
     """Run a test also with the tiling that only large and skewed data would get."""
     if request.param != "large tiles":
         request.getfixturevalue("salting")
-        for module in (borders, ground, mask):
+        for module in (borders, ground, locate, mask):
             monkeypatch.setattr(module, "TILES", Sizing(cell_to_box=0.9, crowded=2))

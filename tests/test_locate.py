@@ -9,7 +9,7 @@ from hedgerow.operators import lookups
 from hedgerow.operators.grid import Grid, Sizing
 from hedgerow.operators.ground import Ground, trapezoids
 from hedgerow.operators.layers import Layers
-from hedgerow.operators.locate import areas_within, containing_areas, locate, locate_once
+from hedgerow.operators.locate import areas_within, containing_areas, locate, locate_once, nearest_area
 from hedgerow.operators.skew import look_up, salted
 from hedgerow.session import local_rows
 from tests import brute
@@ -66,7 +66,8 @@ def test_containment_is_exact_on_tangled_rings(spark, any_tiling):
 
 def test_distances_are_those_to_the_ground(spark, any_tiling):
     areas, radius = tangled(3, "a", 12), 2.0
-    near = areas_within(points_at(spark, LATTICE), Ground.of(layers_of(spark, A=areas)), "A", radius)
+    points, ground = points_at(spark, LATTICE), Ground.of(layers_of(spark, A=areas))
+    near = areas_within(points, ground, "A", radius)
     expected = []
     for code, shape in drawn(areas).items():
         outline = brute.outline(shape)
@@ -74,6 +75,17 @@ def test_distances_are_those_to_the_ground(spark, any_tiling):
             gap = 0.0 if brute.inside(shape, point) else min(brute.distance_to_edge(point, *e) for e in outline)
             expected += [(*point, round(gap, 3), code)] * (round(gap, 3) <= radius)
     assert_same_rows(near.selectExpr("eastings", "northings", "inline(nearby)"), expected)
+    nearest = [min((row for row in expected if row[:2] == point), default=(*point, None, None)) for point in LATTICE]
+    assert_same_rows(nearest_area(points, ground, "A", radius).select(*points.columns, "distance_m", "area_code"), nearest)
+
+
+def test_points_meet_stacked_areas_block_by_block_and_keep_their_copies(spark):
+    layers = layers_of(spark, A={f"a{number}": SQUARE for number in range(10)} | {"far": rectangle(900, 0, 999, 99)})
+    ground = Ground(layers, *Grid.store_and_fit(trapezoids(layers), Sizing(cell_to_box=2.0, crowded=3)))
+    assert tuples(ground.grid.stacked.select("times")) == [(4,)]
+    found = containing_areas(points_at(spark, [(5, 5), (5, 5), (0, 5), (950, 5), (None, 5)]), ground, {"A": "a"})
+    stacked = [(5, 5, [f"a{number}" for number in range(10)])] * 2
+    assert_same_rows(found, [*stacked, (0, 5, []), (950, 5, ["far"]), (None, 5, [])])
 
 
 def test_proxy_points_are_truncated_centroids(spark):

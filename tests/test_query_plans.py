@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from hedgerow.operators import batches
 from hedgerow.operators.locate import locate
 from hedgerow.plans import boundaries, converter, overlaps, seats
 from hedgerow.plans.geography import LOOKUP_LAYERS, PAIRS, Geography
@@ -35,12 +36,24 @@ def test_points_are_pruned_and_shuffled_once_for_all_layers(spark, tiny, plan_of
     geography = Geography.of(spark, tiny.folder)
     plan = plan_of(locate(geography.inputs.points(), geography.ground, {layer: layer for layer in LOOKUP_LAYERS}))
     assert "ReadSchema: struct<postcode:string,eastings:bigint,northings:bigint>" in plan
-    assert steps(plan, "Exchange") == steps(plan, "MapInArrow") == 1
+    # The only other shuffle is of the cells' partial counts.
+    assert plan.count("REPARTITION_BY_NUM") == steps(plan, "MapInArrow") == 1
+
+
+def test_a_spatial_join_has_more_partitions_for_more_input(spark, tiny, plan_of, monkeypatch):
+    geography = Geography.of_layers(spark, tiny.folder, "PARL25")
+    points, ground = geography.inputs.points(), geography.ground
+    monkeypatch.setattr(batches, "INPUT_BYTES_PER_TASK", 10_000)
+
+    def partitions(table):
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan_of(locate(table, ground, {"PARL25": "seat"})))[1])
+
+    assert spark.sparkContext.defaultParallelism < partitions(points) < partitions(points.union(points))
 
 
 def test_all_layer_pairs_share_one_overlay_and_one_pass_over_the_points(spark, tiny, plan_of):
     plan = plan_of(Geography.of(spark, tiny.folder, *PAIRS).combined())
-    assert steps(plan, "FlatMapGroupsInArrow") == plan.count("postcode_points.parquet") == 1
+    assert steps(plan, "FlatMapGroupsInArrow") == plan.count("ReadSchema: struct<postcode:string") == 1
 
 
 def test_layers_and_folders_are_chosen_in_the_scan(spark, tiny, plan_of):
