@@ -82,9 +82,9 @@ def export_seats_geojson(
 ) -> DataFrame:
     """Publish the merged seats as GeoJSON for web maps, and list them as read back from those files."""
     seats = scratch.checkpoint(seat_table(Inputs(spark, data_dir)), "seats")
-    with tables.new_version(spark, f"{scratch.output_folder(spark, out_dir)}/seats.geojson") as folder:
-        vectors.write_geojson(seats, folder, features_per_file)
-    written = downloads.read_folder(spark, folder).selectExpr("file_path || '.geojson' AS file_path", "file_bytes")
+    path = f"{scratch.output_folder(spark, out_dir)}/seats.geojson"
+    tables.publish(spark, path, lambda folder: vectors.write_geojson(seats, folder, features_per_file))
+    written = downloads.read_folder(spark, path).selectExpr("file_path || '.geojson' AS file_path", "file_bytes")
     shown = {"short_code": "string", "name": "string", "nation": "string", "electorate": "double"}
     features = vectors.VectorFiles.read(written, ("geojson",)).features(shown)
     return geometry.with_summary(features).select(*shown, *geometry.EXTENT)

@@ -10,6 +10,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from fnmatch import fnmatch
 from itertools import groupby
 from urllib.parse import quote
 
@@ -22,15 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hedgerow.functions.projection import DEGREES, GRID, require_known
+from hedgerow.functions.projection import DEGREES, GRID, IRISH_GRID, require_known
 from hedgerow.operators.batches import gathered, runs, spread
 from hedgerow.session import ship_package
 from hedgerow.storage import files, tables
 
 # How the footer identifies each coordinate system, in PROJJSON.
 _CRS = {
-    GRID: {"type": "ProjectedCRS", "name": "OSGB36 / British National Grid", "id": {"authority": "EPSG", "code": GRID}},
-    DEGREES: {"type": "GeographicCRS", "name": "WGS 84", "id": {"authority": "EPSG", "code": DEGREES}},
+    GRID: {"type": "ProjectedCRS", "name": "OSGB36 / British National Grid"},
+    IRISH_GRID: {"type": "ProjectedCRS", "name": "TM75 / Irish Grid"},
+    DEGREES: {"type": "GeographicCRS", "name": "WGS 84"},
 }
 ROW_GROUP_BYTES = 64 << 20
 
@@ -39,39 +41,49 @@ def save(layer: DataFrame, path: str, epsg: int, file_per: str | None = None) ->
     """Publish a layer in place of any earlier one, and return it as read back with its ``epsg``."""
     with tables.new_version(layer.sparkSession, path) as folder:
         write(layer, folder, epsg, file_per)
-    return read(layer.sparkSession, folder, layer.schema)
+    return read(layer.sparkSession, path, layer.schema, tables.OWN_FILES)
 
 
 def write(layer: DataFrame, folder: str, epsg: int, file_per: str | None = None) -> None:
-    """Write a layer's rows as GZIP-compressed GeoParquet: a file per partition, or per value of ``file_per``."""
+    """Write a layer's rows as GZIP-compressed GeoParquet: a file per partition, or per value of ``file_per``.
+
+    The worker of a failed task may take its cut-off input for whole. So each attempt writes under a
+    name of its own, and only the files that Spark reports from successful tasks are moved into place.
+    """
     require_known(epsg)
     spark = layer.sparkSession
-    column = {"encoding": "WKB", "geometry_types": ["Polygon", "MultiPolygon"], "crs": _CRS[epsg]}
+    crs = _CRS[epsg] | {"id": {"authority": "EPSG", "code": epsg}}
+    column = {"encoding": "WKB", "geometry_types": ["Polygon", "MultiPolygon"], "crs": crs}
     footer = {"version": "1.0.0", "primary_column": "geometry", "columns": {"geometry": column}}
     schema = to_arrow_schema(layer.schema.toNullable()).with_metadata({"geo": json.dumps(footer)})
-    folder = files.qualified(spark, folder)
+    own = files.OwnFolder(spark, folder, "_attempts")
+    attempts = own.path
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = f"{TaskContext.get().partitionId():05d}"
         labelled = runs(batches, file_per) if file_per else ((task, batch) for batch in batches)
         for name, parts in groupby(labelled, key=lambda part: quote(str(part[0]), safe="")):
-            _write_file(folder, name, schema, (batch for _, batch in parts))
-            yield pa.record_batch({"file": [name]})
+            attempt = f"{attempts}/{uuid.uuid4().hex}"
+            _write_file(attempt, schema, (batch for _, batch in parts))
+            yield pa.record_batch({"attempt": [attempt], "name": [name]})
 
     ship_package(spark)
-    files.make_folder(spark, folder)
     arranged = spread(layer, file_per).sortWithinPartitions(file_per) if file_per else layer
-    if not arranged.mapInArrow(write_partition, "file string").count():
-        _write_file(folder, "empty", schema, [])
+    written = arranged.mapInArrow(write_partition, "attempt string, name string").collect()
+    for attempt, name in written:
+        files.move(spark, attempt, f"{folder}/part-{name}.parquet")
+    own.remove()
+    if not written:
+        _write_file(files.qualified(spark, f"{folder}/part-empty.parquet"), schema, [])
 
 
-def read(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+def read(spark: SparkSession, folder: str, schema: StructType | None = None, pattern: str = "*.parquet") -> DataFrame:
     """A folder of parts of one layer, with ``geometry`` and ``epsg`` as the footer of its first file gives them."""
     system, path = _file_system(files.qualified(spark, folder))
-    first = min(info.path for info in system.get_file_info(FileSelector(path)) if info.extension == "parquet")
+    first = min(info.path for info in system.get_file_info(FileSelector(path)) if fnmatch(info.base_name, pattern))
     column, epsg = primary_geometry(pq.read_metadata(first, filesystem=system))
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(folder).withColumnRenamed(column, "geometry").withColumn("epsg", F.lit(epsg))
+    layer = (spark.read.schema(schema) if schema else spark.read).parquet(folder, pathGlobFilter=pattern)
+    return layer.withColumnRenamed(column, "geometry").withColumn("epsg", F.lit(epsg))
 
 
 def primary_geometry(metadata: pq.FileMetaData) -> tuple[str, int]:
@@ -87,11 +99,8 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@"))
 
 
-def _write_file(folder: str, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
-    """Write under a hidden name and then move into place, so a lost or doubled task leaves one whole file."""
-    system, path = _file_system(folder)
-    hidden = f"{path}/.{uuid.uuid4().hex}.tmp"
-    with pq.ParquetWriter(hidden, schema, filesystem=system, compression="gzip", compression_level=4) as writer:
+def _write_file(file: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
+    system, path = _file_system(file)
+    with pq.ParquetWriter(path, schema, filesystem=system, compression="gzip", compression_level=4) as writer:
         for rows in gathered(batches, lambda batch: batch.nbytes / ROW_GROUP_BYTES):
             writer.write_table(rows.cast(schema))
-    system.move(hidden, f"{path}/part-{name}.parquet")

@@ -27,6 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, target = _open(spark, path)
+    return system.isDirectory(target)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, target = _open(spark, folder)
@@ -78,6 +83,13 @@ def move_over(spark: SparkSession, source: str, destination: str) -> None:
     context.rename(_open(spark, source)[1], target, options)
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    system, target = _open(spark, destination)
+    if system.exists(target) or not system.rename(_open(spark, source)[1], target):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
 class OwnFolder:
     """A folder of a new name that this run creates, and may therefore remove. It goes at the latest on exit."""
 

@@ -27,8 +27,8 @@ class Stages:
 
     def finished(self, name: str) -> str | None:
         """The folder of a stage that was finished from these inputs."""
-        version = tables.current(self.spark, f"{self.folder}/{name}")
-        return version if version and files.exists(self.spark, f"{version}/{self.stamp}") else None
+        path = f"{self.folder}/{name}"
+        return path if tables.exists(self.spark, path) and files.exists(self.spark, f"{path}/{self.stamp}") else None
 
     def run(self, name: str, write: Callable[[str], object]) -> str:
         """Let ``write`` fill the stage's folder unless it is finished, and return that folder."""
@@ -36,13 +36,13 @@ class Stages:
 
     def table(self, name: str, build: Callable[[], DataFrame], order_by: Sequence[str] = ()) -> DataFrame:
         """The stage's Parquet table as read back, built first unless it is finished."""
-        if version := self.finished(name):
-            return self.spark.read.parquet(version)
+        if path := self.finished(name):
+            return tables.load(self.spark, path)
         frame = tables.in_order(build(), order_by)
-        return self.spark.read.schema(frame.schema).parquet(self._write(name, frame.write.parquet))
+        return tables.load(self.spark, self._write(name, frame.write.parquet), frame.schema)
 
     def _write(self, name: str, write: Callable[[str], object]) -> str:
-        with tables.new_version(self.spark, f"{self.folder}/{name}") as version:
+        with tables.new_version(self.spark, path := f"{self.folder}/{name}") as version:
             write(version)
             files.write_bytes(self.spark, f"{version}/{self.stamp}", b"")
-        return version
+        return path

@@ -1,15 +1,15 @@
-"""Publishing tables so that readers see the old one or the new one, never half of either.
+"""Publishing tables so that any reader finds the old one or the new one at their path, never a mixture.
 
-A table is a folder of numbered versions. A write makes a new version and marks it as finished
-last; the newest finished version is the table. That needs no atomic rename, so it holds on object
-stores too, and it replaces a table without deleting anything.
+A table is a plain folder of files. It is written in a hidden ``_versions`` folder beside its path,
+and swapped in by two renames once it is whole. The table that it replaces is not deleted but kept
+in that hidden folder. Files that someone else put into a table's folder stay there.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
-import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -19,34 +19,72 @@ from pyspark.sql.types import StructType
 
 from hedgerow.storage import files
 
-_VERSION = re.compile(r"v\d{8}")
-_FINISHED = "_PUBLISHED"
+# The names that a write put into a table's folder.
+_MANIFEST = "_PUBLISHED"
+OWN_FILES = "part-*.parquet"
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in files.names_in(spark, path) if _VERSION.fullmatch(name)]
+def _hidden(path: str) -> tuple[str, str]:
+    """The hidden folder beside a path, and the path's name."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_versions", name
 
 
-def current(spark: SparkSession, path: str) -> str | None:
-    """The folder that holds a table's files, or None if no write has finished."""
-    newest_first = (f"{path}/{name}" for name in reversed(_versions(spark, path)))
-    return next((folder for folder in newest_first if files.exists(spark, f"{folder}/{_FINISHED}")), None)
+def _finished(path: str) -> str:
+    """Where a whole table waits to be swapped in."""
+    return "{}/{}.next".format(*_hidden(path))
+
+
+def _place_to_keep(spark: SparkSession, path: str) -> str:
+    places = ("{}/{}.v{:08d}".format(*_hidden(path), number) for number in itertools.count(1))
+    return next(place for place in places if not files.exists(spark, place))
+
+
+def _swap_in(spark: SparkSession, path: str, replaced_to: str | None = None) -> None:
+    """Put the finished table at its path. If this is stopped midway, it can simply be done again."""
+    if files.exists(spark, path):
+        published = files.exists(spark, f"{path}/{_MANIFEST}")
+        own = {_MANIFEST, *json.loads(files.read_bytes(spark, f"{path}/{_MANIFEST}"))} if published else set()
+        for name in set(files.names_in(spark, path)) - own - set(files.names_in(spark, _finished(path))):
+            files.move(spark, f"{path}/{name}", f"{_finished(path)}/{name}")
+        files.move(spark, path, replaced_to or _place_to_keep(spark, path))
+    files.move(spark, _finished(path), path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been published. If a run was stopped between its two renames, this does the second."""
+    if not files.exists(spark, path) and files.exists(spark, _finished(path)):
+        _swap_in(spark, path)
+    return files.exists(spark, f"{path}/{_MANIFEST}")
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a folder to fill, which becomes the current version unless an error is raised."""
-    number = max((int(name[1:]) for name in _versions(spark, path)), default=0) + 1
-    folder = f"{path}/v{number:08d}"
-    yield folder
-    files.write_bytes(spark, f"{folder}/{_FINISHED}", b"")
+def new_version(spark: SparkSession, path: str, replaced_to: str | None = None) -> Iterator[str]:
+    """Yield a folder to fill, which becomes the table at ``path`` unless an error is raised.
+
+    The table that it replaces goes to the hidden folder, or else to ``replaced_to``.
+    """
+    if files.exists(spark, _finished(path)):
+        _swap_in(spark, path)
+    if files.exists(spark, path) and not exists(spark, path):
+        if not files.is_folder(spark, path) or any(name.startswith("part-") for name in files.names_in(spark, path)):
+            raise FileExistsError(f"{path} holds data that this library did not write")
+    hidden, name = _hidden(path)
+    staging = files.OwnFolder(spark, hidden, f"{name}.writing")
+    try:
+        yield (folder := f"{staging.path}/{name}")
+        files.write_bytes(spark, f"{folder}/{_MANIFEST}", json.dumps(files.names_in(spark, folder)).encode())
+        files.move(spark, folder, _finished(path))
+    finally:
+        staging.remove()
+    _swap_in(spark, path, replaced_to)
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
-    """Let ``write`` fill a new version, and return its folder."""
+    """Let ``write`` fill a new version of a table, and return its path."""
     with new_version(spark, path) as folder:
         write(folder)
-    return folder
+    return path
 
 
 def in_order(frame: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -62,7 +100,7 @@ def require_parquet_path(path: str) -> None:
 def save(frame: DataFrame, path: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Publish a frame as Parquet and return it as read back."""
     spark = frame.sparkSession
-    return spark.read.schema(frame.schema).parquet(publish(spark, path, in_order(frame, order_by).write.parquet))
+    return load(spark, publish(spark, path, in_order(frame, order_by).write.parquet), frame.schema)
 
 
 def report(problems: DataFrame, path: str) -> None:
@@ -88,21 +126,48 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
 
 
 def save_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Publish a small JSON document, such as a descriptor."""
-    publish(spark, path, lambda folder: write_json(spark, f"{folder}/document.json", document))
-
-
-def _required(spark: SparkSession, path: str) -> str:
-    folder = current(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"no finished table at {path}")
-    return folder
+    """Publish a small JSON file, such as a descriptor. An earlier one is kept in the hidden folder."""
+    write_json(spark, _finished(path), document)
+    if files.exists(spark, path):
+        files.move(spark, path, _place_to_keep(spark, path))
+    files.move(spark, _finished(path), path)
 
 
 def load(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current version of a Parquet table."""
-    return (spark.read.schema(schema) if schema else spark.read).parquet(_required(spark, path))
+    """A published Parquet table."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"no finished table at {path}")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path, pathGlobFilter=OWN_FILES)
 
 
 def load_document(spark: SparkSession, path: str) -> dict:
-    return json.loads(files.read_bytes(spark, f"{_required(spark, path)}/document.json"))
+    return json.loads(files.read_bytes(spark, path))
+
+
+class Rolling:
+    """Tables that one run keeps replacing. Outdated ones are removed if this very object wrote them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: dict[str, list[str]] = {}
+
+    def save(self, frame: DataFrame, path: str) -> DataFrame:
+        with self._bin_for(path) as outdated, new_version(self._spark, path, outdated) as folder:
+            frame.write.parquet(folder)
+        self._written[path] = sorted([_MANIFEST, *load_document(self._spark, f"{path}/{_MANIFEST}")])
+        return load(self._spark, path, frame.schema)
+
+    def discard(self, path: str) -> None:
+        with self._bin_for(path) as outdated:
+            if outdated:
+                files.move(self._spark, path, outdated)
+
+    @contextmanager
+    def _bin_for(self, path: str) -> Iterator[str | None]:
+        """A place that is emptied afterwards, if the path holds just what was written here."""
+        if self._written.pop(path, None) != files.names_in(self._spark, path):
+            yield None
+            return
+        folder = files.OwnFolder(self._spark, _hidden(path)[0], "outdated")
+        yield f"{folder.path}/table"
+        folder.remove()

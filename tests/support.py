@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from hedgerow.operators.layers import Layers
 from hedgerow.plans import sql
 from hedgerow.session import local_rows
-from hedgerow.storage import tables
 from tests import brute
 
 
@@ -95,10 +94,10 @@ def assert_same_rows(found, expected, tolerance=1e-6):
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def written_files(spark, path, pattern="*.parquet"):
+def written_files(path, pattern="*.parquet"):
     """The files of a published table, in the order of their rows."""
-    return sorted(Path(tables.current(spark, path)).glob(pattern))
+    return sorted(Path(path).glob(pattern))
 
 
-def written_rows(spark, path):
-    return [row for file in written_files(spark, path) for row in tuples(pq.read_table(file))]
+def written_rows(path):
+    return [row for file in written_files(path) for row in tuples(pq.read_table(file))]

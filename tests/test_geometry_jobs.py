@@ -188,7 +188,7 @@ def test_the_split_layer_reads_back_whole(spark, data, out):
         for code, shape in data.shapes("LSOA11").items()
     ]
     assert_same_rows(boundaries.split_layer_files(spark, data.folder, out), expected)
-    assert len(written_files(spark, f"{out}/small_areas.parquet")) > 1
+    assert len(written_files(f"{out}/small_areas.parquet")) > 1
 
 
 def test_alignment_removes_nearly_all_slivers(spark, data, out):

@@ -10,7 +10,6 @@ from hedgerow.plans import seats
 from hedgerow.session import local_rows
 from hedgerow.sources import geoparquet
 from hedgerow.sources.inputs import PUBLISHERS, SCHEMAS
-from hedgerow.storage import tables
 from tests import brute
 from tests.geodesy import grid_to_degrees
 from tests.shapes import ELL
@@ -118,7 +117,7 @@ def test_merged_seats_are_measured_in_the_grid_and_stored_in_degrees(spark, data
     chosen = merged.where("nation IN ('Scotland', 'Wales')").select("nation", "area", "center_lon", "center_lat")
     assert_same_rows(chosen, expected, tolerance=5e-6)
     for table in ["seats", *PUBLISHERS]:
-        copy = geoparquet.read(spark, tables.current(spark, f"{out}/{table}.parquet")).where("geometry IS NOT NULL")
+        copy = geoparquet.read(spark, f"{out}/{table}.parquet").where("geometry IS NOT NULL")
         wkb, epsg = copy.select("geometry", "epsg").first()
         assert epsg == DEGREES and 49 < brute.extent(brute.from_wkb(wkb))[1] < 61
 
@@ -127,7 +126,7 @@ def test_exported_geojson_holds_every_seat_with_its_exact_shape(spark, data, out
     table = seats.harmonise_boundaries(spark, data.folder, out).collect()
     listed = seats.export_seats_geojson(spark, data.folder, out, features_per_file=5)
     assert_same_rows(listed["short_code", "name", "nation"], [(s.short_code, s.name, s.nation) for s in table])
-    documents = [json.loads(file.read_bytes()) for file in written_files(spark, f"{out}/seats.geojson", "*.json")]
+    documents = [json.loads(file.read_bytes()) for file in written_files(f"{out}/seats.geojson", "*.json")]
     assert all(found["type"] == "FeatureCollection" and len(found["features"]) <= 5 for found in documents)
     features = [feature for found in documents for feature in found["features"]]
     written = [[*f["properties"].values(), f["geometry"] and f["geometry"]["coordinates"]] for f in features]
