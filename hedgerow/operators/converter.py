@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hedgerow.functions import postcodes
 from hedgerow.operators import range_index
 from hedgerow.operators.skew import look_up
+from hedgerow.storage import scratch
 
 # What a line may ask for besides "id", and what it gets if it asks for nothing.
 ATTRIBUTES = ("name", "gss_code", "three_code", "name_cy")
@@ -61,6 +62,44 @@ class Converter:
         return range_index.find(keyed, ranges, ["folder", "pos"]).select("postcode_key", "folder", "area_id")
 
 
+def as_of(lines: DataFrame, history: DataFrame, code: str, time: str = "pasted_at") -> DataFrame:
+    """Add to every line the ``code`` that its postcode had at its ``time``, and a ``status`` that says why it has none.
+
+    ``history`` has periods from ``valid_from`` up to ``valid_to``, where null is open. Only the very
+    postcode counts. If several stored ones clean alike, the smallest code that holds wins.
+
+    Lines are not paired with all periods of their postcode. A period holds between its start and its
+    end, so those and the distinct times asked for are swept in order, day by day.
+    """
+    keyed = with_keys(lines)
+    asked = scratch.checkpoint(keyed.selectExpr("postcode_key", f"{time} AS at").dropna().distinct(), "asked")
+    periods = with_keys(history, "postcode").join(asked.select("postcode_key").distinct(), "postcode_key")
+    periods = scratch.checkpoint(periods.select("postcode_key", "postcode", "valid_from", "valid_to", code), "periods")
+
+    # At one instant, an end comes before a start, and both before a question.
+    state = f"struct({{}} AS live, {code} AS code)"
+    ends = periods.where("valid_to IS NOT NULL").selectExpr("postcode", "valid_to AS at", "0 AS turn", state.format(False))
+    starts = periods.selectExpr("postcode", "valid_from", "1", state.format(True))
+    spellings = periods.select("postcode_key", "postcode").distinct()
+    questions = look_up(asked, spellings, "postcode_key", "inner").selectExpr("postcode", "at", "2", "NULL")
+    events = ends.union(starts).union(questions).toDF("postcode", "at", "turn", "state").withColumn("day", F.to_date("at"))
+
+    days = events.groupBy("postcode", "day").agg(F.expr("max_by(state, IF(turn < 2, (at, turn), NULL)) AS last"))
+    earlier = "PARTITION BY postcode ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    mornings = days.selectExpr("postcode", "day", f"last(last, true) OVER ({earlier}) AS morning")
+    today = "last(state, true) OVER (PARTITION BY postcode, day ORDER BY at, turn ROWS UNBOUNDED PRECEDING) AS today"
+    swept = events.selectExpr("*", today).where("turn = 2").join(mornings, ["postcode", "day"])
+    holding = with_keys(swept, "postcode").selectExpr("(postcode_key, at) AS question", "coalesce(today, morning) AS s")
+    answers = holding.groupBy("question").agg(F.expr("any(s.live IS TRUE) live"), F.expr("min(IF(s.live, s.code, NULL)) code"))
+
+    status = """
+        CASE WHEN NOT well_formed THEN 'malformed' WHEN excluded THEN 'excluded' WHEN live IS NULL THEN 'unknown'
+             WHEN NOT live THEN 'not_live' WHEN code IS NULL THEN 'no_seat' ELSE 'converted' END AS status
+    """
+    answered = look_up(keyed.selectExpr("*", f"(postcode_key, {time} AS at) AS question"), answers, "question")
+    return answered.selectExpr(*lines.columns, status, f"code AS {code}")
+
+
 def quality(answered: DataFrame) -> DataFrame:
     """Per ``list_id``: how many lines converted, and the first reason why each of the others did not."""
     outcomes = {
@@ -96,15 +135,15 @@ def area_counts(answered: DataFrame) -> DataFrame:
 
 def guesses(answered: DataFrame, points: DataFrame) -> DataFrame:
     """Postcodes that got an area although ``points`` does not know them, with their use."""
-    converted = _converted_once(answered, "postcode_key", "cleaned", "pasted_at")
-    used = converted.groupBy("postcode_key", "cleaned", "area_id").agg(
+    converted = _converted_once(answered, "cleaned", "pasted_at")
+    used = converted.groupBy("cleaned", "area_id").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("list_id").alias("list_count"),
         F.min("pasted_at").cast("date").alias("first_day"),
     )
     # The point table is far larger in memory than on disk, so it must not be broadcast by its estimate.
-    known = with_keys(points, "postcode", check_shape=False).select("postcode_key").distinct().hint("merge")
-    return used.join(known, "postcode_key", "left_anti").drop("postcode_key")
+    known = points.select(postcodes.clean("postcode").alias("cleaned")).distinct().hint("merge")
+    return used.join(known, "cleaned", "left_anti")
 
 
 def distinct_estimates(answered: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ from hedgerow.storage import scratch
 
 # Positions that one task packs, and that one line of the JSON text holds.
 POSITIONS_PER_BLOCK = 10_000
+# The lines of the JSON text around its three lists.
+_FRAME = ('{"postcode_keys":[', '],"value_key":[', '],"value_values":[', "]}")
+_ENTRY = ("key_delta", "value_key")
+_STATED = "(value_key != 0 OR pos < 2)"
 
 
 def _outward(key: str) -> str:
@@ -111,6 +115,20 @@ def find(keys: DataFrame, ranges: DataFrame, tie_breakers: Sequence[str] = ()) -
     return answers.where("answer IS NOT NULL").select("postcode_key", "answer.*")
 
 
+def closing_ranges(ranges: DataFrame) -> DataFrame:
+    """The ranges with the last start of each outward code, which are all that keys of other outward codes can find."""
+    placed = ranges.selectExpr("*", _outward("range_start"))
+    ranked = placed.selectExpr("*", "rank() OVER (PARTITION BY outward ORDER BY range_start DESC) AS _rank")
+    return ranked.where("_rank = 1").select(ranges.columns)
+
+
+def ranges_near(keys: DataFrame, ranges: DataFrame, closing: DataFrame) -> DataFrame:
+    """Enough ranges to ``find`` a few keys: those of their outward codes, and the ``closing_ranges``."""
+    touched = scratch.checkpoint(keys.selectExpr(_outward("postcode_key")).distinct(), "outward")
+    near = ranges.selectExpr("*", _outward("range_start")).join(touched, "outward", "left_semi")
+    return near.drop("outward").unionByName(closing)
+
+
 def unpack(payloads: DataFrame) -> DataFrame:
     """The ranges of each ``folder``'s three lists, beside the stored ``key_delta`` and ``value_key``.
 
@@ -120,17 +138,53 @@ def unpack(payloads: DataFrame) -> DataFrame:
     """
     zipped = payloads.selectExpr("folder", "posexplode_outer(arrays_zip(postcode_keys, value_key)) AS (pos, entry)")
     entries = zipped.selectExpr("folder", "pos", "entry.postcode_keys AS key_delta", "entry.value_key")
-    so_far = "OVER (PARTITION BY folder ORDER BY pos ROWS UNBOUNDED PRECEDING)"
-    stated = "(value_key != 0 OR pos < 2)"
-    even, odd = (f"last(IF(pos % 2 = {parity} AND {stated}, value_key, NULL), true) {so_far}" for parity in (0, 1))
-    resolved = entries.where("key_delta IS NOT NULL").selectExpr(
-        "*", f"try_sum(key_delta) {so_far} AS range_start", f"IF(pos % 2 = 0, {even}, {odd}) AS number"
-    )
+    resolved = _resolve_within(entries.where("key_delta IS NOT NULL"), "folder")
     listed = payloads.selectExpr("folder", "posexplode_outer(value_values) AS (place, area_id)")
     ids = listed.selectExpr("folder", "place + 1 AS number", "area_id")
     return resolved.join(ids, ["folder", "number"], "left").drop("number")
 
 
+def _resolve_within(entries: DataFrame, group: str) -> DataFrame:
+    """Add ``range_start`` and the ``number`` of the area, as far as the earlier entries of a group tell them."""
+    so_far = f"OVER (PARTITION BY {group} ORDER BY pos ROWS UNBOUNDED PRECEDING)"
+    even, odd = (f"last(IF(pos % 2 = {parity} AND {_STATED}, value_key, NULL), true) {so_far}" for parity in (0, 1))
+    start, number = f"try_sum(key_delta) {so_far} AS range_start", f"IF(pos % 2 = 0, {even}, {odd}) AS number"
+    return entries.selectExpr("*", start, number)
+
+
+def unpack_lines(lines: DataFrame) -> DataFrame:
+    """Like ``unpack``, for one document as ``pack`` lays it out, given as lines of ``text`` in rising ``place``.
+
+    Blocks are parsed and resolved side by side. Only the sum of a block's differences and its last
+    two stated numbers are carried on to later ones, in windows of one small row per line or block.
+    """
+    lines = scratch.checkpoint(lines.withColumn("is_frame", F.col("text").isin(*_FRAME)), "lines")
+    parts = lines.selectExpr("place", "is_frame", "count_if(is_frame) OVER (ORDER BY place) - 1 AS part")
+    numbers = parts.where("NOT is_frame").selectExpr("*", "row_number() OVER (PARTITION BY part ORDER BY place) - 1L n")
+    items = lines.join(numbers, "place").selectExpr(
+        "part", "n AS block", "posexplode(from_json('[' || trim(LEADING ',' FROM text) || ']', 'array<string>'))"
+    )
+    items = scratch.checkpoint(items.withColumn("pos", F.expr(f"block * {POSITIONS_PER_BLOCK} + pos")), "items")
+
+    lists = (F.expr(f"bigint(max(IF(part = {part}, col, NULL))) AS {name}") for part, name in enumerate(_ENTRY))
+    entries = items.where("part < 2").repartition("block").groupBy("block", "pos").agg(*lists)
+    last = (f"max_by(value_key, IF(pos % 2 = {parity} AND {_STATED}, pos, NULL)) AS last{parity}" for parity in (0, 1))
+    earlier = "OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = entries.groupBy("block").agg(*map(F.expr, ["sum(key_delta) AS total", *last])).selectExpr(
+        "block",
+        f"coalesce(sum(total) {earlier}, 0) AS start_before",
+        f"array(last(last0, true) {earlier}, last(last1, true) {earlier}) AS numbers_before",
+    )
+    resolved = _resolve_within(entries, "block").join(carried, "block").selectExpr(
+        "pos",
+        *_ENTRY,
+        "start_before + range_start AS range_start",
+        "coalesce(number, numbers_before[int(pos % 2)]) AS number",
+    )
+    ids = items.where("part = 2").selectExpr("pos + 1 AS number", "col AS area_id")
+    return look_up(scratch.checkpoint(resolved, "resolved"), ids, "number").drop("number")
+
+
 def pack(ranges: DataFrame) -> DataFrame:
     """The JSON document that ``unpack`` reads, as lines of ``text`` in the order of ``part`` and ``block``.
 
@@ -158,6 +212,5 @@ def pack(ranges: DataFrame) -> DataFrame:
     )
     text = "IF(min(pos) > 0, ',', '') || array_join(sort_array(collect_list(struct(pos, item))).item, ',') AS text"
     lines = items.groupBy("part", F.expr(f"pos DIV {size} AS block")).agg(F.expr(text))
-    between = enumerate(['{"postcode_keys":[', '],"value_key":[', '],"value_values":[', "]}"])
-    frame = [(part, -1, text) for part, text in between]
+    frame = [(part, -1, text) for part, text in enumerate(_FRAME)]
     return lines.union(local_rows(ranges.sparkSession, frame, "part int, block bigint, text string"))

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedgerow.operators import changes, lookups, quality
+from hedgerow.operators import changes, converter, lookups, quality
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.locate import locate_once
 from hedgerow.plans.geography import named_after
@@ -21,7 +21,7 @@ from hedgerow.storage import scratch, tables
 
 def _stored(spark: SparkSession, path: str, start: Callable[[], DataFrame]) -> DataFrame:
     """The table at a path, which a first run fills with its starting rows."""
-    return tables.load(spark, path) if tables.current(spark, path) else tables.save(start(), path)
+    return tables.load(spark, path) if tables.exists(spark, path) else tables.save(start(), path)
 
 
 def _unchanged_points(inputs: Inputs) -> DataFrame:
@@ -54,8 +54,9 @@ def refresh_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         return scratch.checkpoint(locate_once(deciding, ground, {NEW_SEATS: "short_code"}), "placed")
 
     old, placed = side_by_side(spark, old_lookup, placed_changes)
+    differences = scratch.checkpoint(changes.lookup_differences(old, placed), "differences")
     tables.save(changes.upsert(old, placed), path)
-    return changes.lookup_differences(old, placed)
+    return differences
 
 
 def postcode_seat_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,6 +67,13 @@ def postcode_seat_history(spark: SparkSession, data_dir: str, out_dir: str | Non
     return tables.save(named_after(history, area_code=NEW_SEATS), path)
 
 
+def convert_postcodes_as_of(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert each pasted line to the seat that its postcode lay in when it was pasted, from the seat history."""
+    lines, code = Inputs(spark, data_dir).table("pasted_postcodes"), NEW_SEATS.lower()
+    answered = converter.as_of(lines, postcode_seat_history(spark, data_dir, out_dir), code)
+    return answered.select("line_id", "list_id", "line_no", "pasted_at", "status", code)
+
+
 def diff_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the point table before and after the changes, and write the entry for its change log."""
     folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)

@@ -43,8 +43,8 @@ def read_converter(found: DataFrame) -> Converter:
 def save_ranges(ranges: DataFrame, path: str, folder: str) -> DataFrame:
     """Publish stored ranges as ``converter/folder/ranges.json`` and return them as unpacked from that file.
 
-    The text is made in parallel. The format is a single file, so one task streams the finished
-    lines into it. A file that does not give the ranges back is not published.
+    The text is made and read back in parallel. The format is a single file, so one task streams the
+    finished lines into it. A file that does not give the ranges back is not published.
     """
     spark = ranges.sparkSession
     with tables.new_version(spark, path) as version:
@@ -53,7 +53,9 @@ def save_ranges(ranges: DataFrame, path: str, folder: str) -> DataFrame:
         (part,) = (name for name in files.names_in(spark, target) if name.startswith("part-"))
         files.move_over(spark, f"{target}/{part}", f"{target}/ranges.json")
 
-        unpacked = scratch.checkpoint(read_ranges(downloads.read_folder(spark, version)), "unpacked")
+        place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
+        lines = spark.read.text(f"{target}/ranges.json").selectExpr("value AS text", place)
+        unpacked = scratch.checkpoint(range_index.unpack_lines(lines), "unpacked")
         compared = ranges.alias("a").join(unpacked.alias("b"), "pos", "full")
         if not compared.where("NOT (a.range_start <=> b.range_start AND a.area_id <=> b.area_id)").isEmpty():
             raise RuntimeError(f"{target}/ranges.json does not unpack to the ranges that were packed")

@@ -5,9 +5,8 @@ from itertools import groupby
 from pathlib import Path
 
 from hedgerow.operators import range_index
-from hedgerow.session import local_rows
+from hedgerow.session import local_rows, setting
 from hedgerow.sources import converter_files
-from hedgerow.storage import tables
 from tests.support import assert_same_rows, downloads_of, tuples
 
 PAYLOAD = {
@@ -102,8 +101,18 @@ def test_the_packed_file_is_plain_json_whatever_the_block_size(spark, out, monke
     ranges = local_rows(spark, [(pos, 10 + pos * pos, area) for pos, area in enumerate(areas)], RANGES)
     unpacked = converter_files.save_ranges(ranges, out, "seats")
     assert sorted(tuples(unpacked.select(ranges.columns))) == tuples(ranges)
-    assert json.loads(Path(tables.current(spark, out), "converter/seats/ranges.json").read_bytes()) == {
+    assert json.loads(Path(out, "converter/seats/ranges.json").read_bytes()) == {
         "postcode_keys": [10, 1, 3, 5, 7, 9, 11, 13, 15],
         "value_key": [2, 5, 0, 0, 1, 0, 3, 4, 0],
         "value_values": ['Môn "a"', "b", "c", "d"],
     }
+
+
+def test_back_references_are_followed_across_blocks_that_are_read_by_different_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr(range_index, "POSITIONS_PER_BLOCK", 3)
+    areas = ["a", None] * 10 + ["a", "b"] * 10
+    ranges = local_rows(spark, [(pos, 10 + pos * pos, area) for pos, area in enumerate(areas)], RANGES)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 40):
+        unpacked = converter_files.save_ranges(ranges, out, "seats")
+    assert unpacked.where("value_key != 0").count() == 3
+    assert sorted(tuples(unpacked.select(ranges.columns))) == tuples(ranges)
