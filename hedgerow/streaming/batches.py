@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,20 @@ from pyspark.sql.types import StructType
 
 from hedgerow.operators.changes import upsert
 from hedgerow.session import setting, task_count
-from hedgerow.storage import files, tables
+from hedgerow.storage import files, scratch, tables
 
 # Batches that may pile up on a keyed table before they are folded into a new snapshot.
 BATCHES_PER_SNAPSHOT = 20
 # The number under which a table's starting rows are kept, before batch 0.
 START = -1
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch then uploads its own changes only.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_deliveries(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
@@ -35,7 +43,9 @@ def replay(table: DataFrame, path: str, folder: str, batches: int) -> DataFrame:
     """
     spark, file_count = table.sparkSession, len(table.inputFiles())
     if file_count < batches:
-        path = tables.current(spark, folder) or tables.publish(spark, folder, table.repartition(batches).write.parquet)
+        path = folder
+        if not tables.exists(spark, folder):
+            tables.save(table.repartition(batches), folder)
     return read_deliveries(spark, path, table.schema, max(1, math.ceil(file_count / batches)))
 
 
@@ -54,11 +64,22 @@ def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
 
 
 def process_available(stream: DataFrame, folder: str, mode: str, handle: Callable[[DataFrame, int], object]) -> None:
-    """Hand every batch that has arrived to ``handle``, going on from the progress recorded in ``folder``."""
+    """Hand every batch that has arrived to ``handle``, going on from the progress recorded in ``folder``.
+
+    State is kept in RocksDB, so it may outgrow memory. A batch's intermediate results go when it is done.
+    """
+    spark = stream.sparkSession
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch.scope(spark):
+            handle(batch, number)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
-    # A query keeps the number of state partitions that it first starts with, and each costs a commit per batch.
-    with setting(stream.sparkSession, "spark.sql.shuffle.partitions", task_count(stream.sparkSession)):
-        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    with ExitStack() as changed:
+        # A query keeps the number of state partitions that it first starts with, and each costs a commit per batch.
+        for name, value in (_STATE_SETTINGS | {"spark.sql.shuffle.partitions": task_count(spark)}).items():
+            changed.enter_context(setting(spark, name, value))
+        query = writer.foreachBatch(handle_and_tidy).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -68,6 +89,7 @@ class BatchTable:
 
     Without a ``key`` the table is all its batches. With one, a batch's rows replace those of their
     key, or remove them where they are marked ``deleted``; reading lays them over the last snapshot.
+    What this run wrote before that snapshot is removed.
     """
 
     spark: SparkSession
@@ -75,26 +97,45 @@ class BatchTable:
     schema: str
     key: tuple[str, ...] = ()
 
+    @cached_property
+    def _tables(self) -> tables.Rolling:
+        return tables.Rolling(self.spark)
+
     def start_with(self, build: Callable[[], DataFrame]) -> None:
         """Store the starting rows unless an earlier run has."""
-        path = self._path("snapshot", START)
-        if not tables.current(self.spark, path):
-            tables.save(build(), path)
+        if not self._finished("snapshot", -math.inf, math.inf):
+            self.replace(build(), START)
 
     def add(self, rows: DataFrame, batch: int) -> None:
-        tables.save(rows, self._path("batch", batch))
+        self._tables.save(rows, self._path("batch", batch))
         if self.key and (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
-            tables.save(self.read(before=batch + 1), self._path("snapshot", batch))
+            self.replace(self.read(before=batch + 1), batch)
+
+    def replace(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the whole table as it is after a batch.
+
+        The snapshot before stays, in case the batch is run again. Anything older is no longer needed.
+        """
+        earlier = self._finished("snapshot", -math.inf, batch)
+        taken = max(earlier, default=START)
+        for path in [*self._finished("batch", START, taken + 1).values(), *(earlier[n] for n in earlier if n < taken)]:
+            self._tables.discard(path)
+        return self._tables.save(rows, self._path("snapshot", batch))
+
+    def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
+        """The table as it was before a batch, or as it is now. With ``only``, just the rows that have its keys."""
+
+        def scan(schema: str, *folders: str | None) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*filter(None, folders))
+            return rows.join(only, list(self.key), "left_semi").select(rows.columns) if only else rows
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it was before a batch, or as it is now."""
         taken, snapshot = max(self._finished("snapshot", -math.inf, before).items(), default=(START, None))
         batches = self._finished("batch", taken, before)
         if not (self.key and batches):
-            return self._scan(self.schema, snapshot, *batches.values())
+            return scan(self.schema, snapshot, *batches.values())
 
-        table, marked = self._scan(self.schema, snapshot), f"{self.schema}, deleted boolean"
-        changes = (self._scan(marked, path).withColumn("batch", F.lit(number)) for number, path in batches.items())
+        table, marked = scan(self.schema, snapshot), f"{self.schema}, deleted boolean"
+        changes = (scan(marked, path).withColumn("batch", F.lit(number)) for number, path in batches.items())
         row = F.struct(*(name for name in table.columns if name not in self.key), F.expr("deleted IS TRUE AS deleted"))
         latest = reduce(DataFrame.union, changes).groupBy(*self.key).agg(F.max_by(row, "batch").alias("row"))
         return upsert(table, latest.select(*self.key, "row.*"), list(self.key))
@@ -106,7 +147,4 @@ class BatchTable:
         """The folders of the finished snapshots or batches between two batch numbers."""
         names = (name.partition("_") for name in files.names_in(self.spark, self.folder))
         numbers = (int(number) for prefix, _, number in names if prefix == kind and after < int(number) < before)
-        return {n: version for n in numbers if (version := tables.current(self.spark, self._path(kind, n)))}
-
-    def _scan(self, schema: str, *folders: str | None) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*filter(None, folders))
+        return {n: path for n in numbers if tables.exists(self.spark, path := self._path(kind, n))}

@@ -7,11 +7,12 @@ The job beside it replays a table of the data folder through that function.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedgerow.operators import changes, lookups, population
+from hedgerow.operators import changes, lookups, population, range_index
 from hedgerow.operators.converter import DEFAULT_OUTPUT, Converter, with_keys
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.locate import POSITION, containing_areas, locate_once
@@ -32,13 +33,19 @@ def _replay(inputs: Inputs, table: str, folder: str, *columns: str) -> DataFrame
     return replay(rows, inputs.path(table), f"{folder}/deliveries", REPLAY_BATCHES)
 
 
+def _locate_batch(batch: DataFrame, ground: Ground, columns: Mapping[str, str]) -> DataFrame:
+    """Replace a batch's positions by their areas, moving only the bundles of the cells that it touches."""
+    points = scratch.checkpoint(batch, "batch")
+    return locate_once(points, ground.around(points, POSITION), columns).drop(*POSITION)
+
+
 def follow_points(points: DataFrame, ground: Ground, columns: Mapping[str, str], folder: str) -> DataFrame:
     """Add each postcode to a stored lookup when it first arrives. ``columns`` maps layers to column names."""
     schema = ", ".join(f"{name} string" for name in ("postcode", *columns.values()))
     lookup = BatchTable(points.sparkSession, f"{folder}/lookup", schema)
 
     def add(batch: DataFrame, number: int) -> None:
-        lookup.add(locate_once(scratch.checkpoint(batch, "batch"), ground, columns).drop(*POSITION), number)
+        lookup.add(_locate_batch(batch, ground, columns), number)
 
     process_available(first_arrivals(points.select("postcode", *POSITION), "postcode"), folder, "append", add)
     return lookup.read()
@@ -59,9 +66,12 @@ def follow_lines(lines: DataFrame, converter: Converter, folder: str) -> DataFra
     """Append the answer to each pasted line when it first arrives."""
     schema = "line_id bigint, list_id bigint, line_no int, area_id string, result string"
     answers = BatchTable(lines.sparkSession, f"{folder}/answers", schema)
+    closing = scratch.checkpoint(range_index.closing_ranges(converter.ranges), "closing")
 
     def add(batch: DataFrame, number: int) -> None:
-        answers.add(converter.convert(scratch.checkpoint(batch, "batch")).select(*ANSWER_COLUMNS), number)
+        batch = scratch.checkpoint(batch, "batch")
+        ranges = range_index.ranges_near(with_keys(batch, check_shape=converter.check_shape), converter.ranges, closing)
+        answers.add(replace(converter, ranges=ranges).convert(batch).select(*ANSWER_COLUMNS), number)
 
     process_available(first_arrivals(lines, "line_id"), folder, "append", add)
     return answers.read()
@@ -120,8 +130,7 @@ def follow_lookup_changes(feed: DataFrame, points: DataFrame, ground: Ground, la
     lookup.start_with(lambda: lookups.published_lookup(points, ground, layer))
 
     def apply(deciding: DataFrame, number: int) -> None:
-        placed = locate_once(scratch.checkpoint(deciding, "batch"), ground, {layer: "short_code"})
-        lookup.add(placed.drop(*POSITION), number)
+        lookup.add(_locate_batch(deciding, ground, {layer: "short_code"}), number)
 
     process_available(changes.deciding_changes(lookups.publishable(feed)), folder, "update", apply)
     return lookup.read()
@@ -144,35 +153,35 @@ def follow_population_changes(feed: DataFrame, geography: Geography, folder: str
     """
     spark, layers, crosswalk = feed.sparkSession, geography.names, f"{folder}/crosswalk"
     points = BatchTable(spark, f"{folder}/points", "postcode string, eastings bigint, northings bigint", ("postcode",))
+    codes = ", ".join(f"`{layer}` string" for layer in layers)
+    tally = BatchTable(spark, f"{folder}/tally", f"{codes}, row_count bigint, postcodes bigint")
+    crosswalks = tables.Rolling(spark)
 
-    def tally_path(batches_done: int) -> str:
-        return f"{folder}/tally/after_{batches_done:010d}_batches"
-
-    def publish(tally: DataFrame) -> None:
-        people = population.weigh(tally, geography.inputs.population(), SMALL_AREAS)
-        tables.save(population.population_overlap(people, geography.pairs), crosswalk)
-
-    def start_tally() -> None:
-        if not tables.current(spark, tally_path(0)):
-            tables.save(population.tally(geography.contained(), SMALL_AREAS, layers), tally_path(0))
+    def publish(tallied: DataFrame) -> None:
+        people = population.weigh(tallied, geography.inputs.population(), SMALL_AREAS)
+        crosswalks.save(population.population_overlap(people, geography.pairs), crosswalk)
 
     def move_tally(deciding: DataFrame, number: int) -> None:
-        leaving = points.read(before=number).join(deciding, "postcode", "left_semi").withColumn("sign", F.lit(-1))
+        leaving = points.read(before=number, only=deciding).withColumn("sign", F.lit(-1))
         arriving = deciding.where("NOT deleted").selectExpr("postcode", *POSITION, "1 AS sign")
-        moves = leaving.unionByName(arriving)
-        moved = containing_areas(moves, geography.ground, {layer: layer for layer in layers}, like=deciding)
+        moves = scratch.checkpoint(leaving.unionByName(arriving), "moves")
+        moved = containing_areas(moves, ground.around(moves, POSITION), {layer: layer for layer in layers})
         difference = population.tally(moved, SMALL_AREAS, layers, by=["sign"])
-        before = tables.load(spark, tally_path(number), difference.drop("sign").schema)
-        publish(tables.save(population.add_tallies(before, difference, layers), tally_path(number + 1)))
+        publish(tally.replace(population.add_tallies(tally.read(before=number), difference, layers), number))
 
     def apply(batch: DataFrame, number: int) -> None:
         deciding = scratch.checkpoint(batch.drop("last_change_id"), "batch")
         side_by_side(spark, lambda: move_tally(deciding, number), lambda: points.add(deciding, number))
 
-    side_by_side(spark, start_tally, lambda: points.start_with(geography.inputs.points().distinct))
+    ground, *_ = side_by_side(
+        spark,
+        lambda: geography.ground,
+        lambda: tally.start_with(lambda: population.tally(geography.contained(), SMALL_AREAS, layers)),
+        lambda: points.start_with(geography.inputs.points().distinct),
+    )
     process_available(changes.deciding_changes(feed), folder, "update", apply)
-    if not tables.current(spark, crosswalk):
-        publish(tables.load(spark, tally_path(0)))
+    if not tables.exists(spark, crosswalk):
+        publish(tally.read())
     return tables.load(spark, crosswalk)
 
 
