@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hedgerow.operators.ranking import running_totals
+from hedgerow.operators.skew import look_up
 from hedgerow.storage import scratch
 
-# Cells, at about 100 bytes each, up to which proportional fitting runs in one task.
-CELLS_PER_TASK = 200_000
-# Distributed fitting passes between two checkpoints.
+# Fitting passes between two checkpoints.
 PASSES_PER_CHECKPOINT = 3
 
 
@@ -45,6 +44,24 @@ def rates(statistics: DataFrame, overlap: DataFrame, series: Sequence[str]) -> D
     return compared.selectExpr(*means.columns, "covered_pop / all_pop AS covered_share")
 
 
+def decile_profile(statistics: DataFrame, overlap: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Per right area and ``decile`` of the left areas' amounts: those areas, their people there, and their share.
+
+    An area's decile is 1 plus the whole tenths of its series that lie strictly below it, so ties share one.
+    """
+    distinct = statistics.groupBy(*series, "amount").count()
+    value = f"struct({', '.join(series)}, amount + 0D AS amount) AS value"
+    deciles = running_totals(distinct, series, ["amount"], "count").selectExpr(
+        value, "int(1 + 10 * (so_far - count) DIV in_all) AS decile"
+    )
+    ranked = look_up(statistics.selectExpr("*", value), deciles, "value", "inner")
+    parts = _with_overlap(ranked, overlap.where("right_code IS NOT NULL"), "inner")
+    sums = F.count("*").alias("small_area_count"), F.sum("overlap_pop").alias("population")
+    # The window holds ten rows at most.
+    share = f"population / sum(population) OVER (PARTITION BY {', '.join(series)}, right_code) AS share"
+    return parts.groupBy(*series, "right_code", "decile").agg(*sums).selectExpr("*", share)
+
+
 def compare_estimates(by_area: DataFrame, by_people: DataFrame, population: DataFrame, areas: DataFrame) -> DataFrame:
     """For each of the right ``areas``: its people by the land shares of the left areas, by postcodes, and the ratio."""
     land = by_area.join(population.withColumnRenamed("area_code", "left_code"), "left_code")
@@ -62,17 +79,12 @@ def fit_to_totals(seed: DataFrame, left_totals: DataFrame, right_totals: DataFra
 
     Totals are rows of ``area_code`` and ``amount``; cells without two positive totals drop out. Each
     pass scales every left area to its total and then every right area, which gives ``fitted``.
+    A cell is its seed times a factor of each of its areas, so only the factors change between passes.
     """
     for side, totals in (("left", left_totals), ("right", right_totals)):
         targets = totals.where("amount > 0").selectExpr(f"area_code AS {side}_code", f"amount AS {side}_total")
         seed = seed.join(targets, f"{side}_code")
-    cells, count = scratch.checkpoint_and_count(seed, "cells")
-    fit = _fit_in_one_task if count <= CELLS_PER_TASK else _fit_by_joins
-    return fit(cells, passes).select("left_code", "right_code", "seed", "fitted")
-
-
-def _fit_by_joins(cells: DataFrame, passes: int) -> DataFrame:
-    """A cell is its seed times a factor of each of its areas, so only the factors change between passes."""
+    cells = scratch.checkpoint(seed, "cells")
 
     def rescale(side: str, other: str, other_factors: DataFrame) -> DataFrame:
         factor = F.expr(f"max({side}_total) / sum(seed * {other}_factor) AS {side}_factor")
@@ -85,17 +97,4 @@ def _fit_by_joins(cells: DataFrame, passes: int) -> DataFrame:
             left = scratch.checkpoint(left, "factors")
         right = rescale("right", "left", left)
     scaled = cells.join(left, "left_code").join(right, "right_code")
-    return scaled.selectExpr("*", "seed * left_factor * right_factor AS fitted")
-
-
-def _fit_in_one_task(cells: DataFrame, passes: int) -> DataFrame:
-    """For a table that was counted and is small, where two shuffles per pass would be all of the cost."""
-
-    def fit(table: pd.DataFrame) -> pd.DataFrame:
-        sides = [(pd.factorize(table[f"{side}_code"])[0], table[f"{side}_total"]) for side in ("left", "right")]
-        fitted = table["seed"]
-        for area, total in sides * passes:
-            fitted = fitted * total / fitted.groupby(area).transform("sum")
-        return table.assign(fitted=fitted)
-
-    return cells.groupBy().applyInPandas(fit, cells.withColumn("fitted", F.col("seed")).schema)
+    return scaled.selectExpr("left_code", "right_code", "seed", "seed * left_factor * right_factor AS fitted")

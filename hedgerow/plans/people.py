@@ -89,6 +89,15 @@ def apportion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return named_after(means.withColumnRenamed("layer", "source_layer"), right_code=NEW_SEATS)
 
 
+def seat_decile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all small areas on each rate, and show what share of each new seat's people lives in each national tenth."""
+    geography = Geography.of(spark, data_dir, (SMALL_AREAS, NEW_SEATS))
+    rates = geography.inputs.table("area_statistics").where("metric_kind = 'rate' AND abs(amount) < double('inf')")
+    current = rates.distinct().join(geography.layers.only(SMALL_AREAS).areas, ["layer", "area_code"], "left_semi")
+    profile = apportion.decile_profile(scratch.checkpoint(current, "rates"), geography.by_population(), SERIES)
+    return named_after(profile, right_code=NEW_SEATS)
+
+
 def areal_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each new seat's population from land shares alone, beside the estimate from postcodes."""
     geography = Geography.of(spark, data_dir, (SMALL_AREAS, NEW_SEATS))

@@ -88,9 +88,7 @@ def test_splits_ignore_shares_at_the_threshold(spark):
     assert_same_rows(found, [(partners, old, new, 0, *shares, None) for partners, (old, new, shares) in counts])
 
 
-@pytest.mark.parametrize("cells_per_task", [1000, 0], ids=["in one task", "by joins"])
-def test_proportional_fitting_matches_matrix_scaling(spark, monkeypatch, cells_per_task):
-    monkeypatch.setattr(apportion, "CELLS_PER_TASK", cells_per_task)
+def test_thirty_rounds_of_proportional_fitting_match_matrix_scaling(spark):
     seed = np.array([[5.0, 1, 0], [0, 2, 7], [3, 0, 4]])
     totals = {"l": [10.0, 20, 30], "r": [25.0, 15, 40]}
     cells = [(f"l{i}", f"r{j}", float(seed[i, j])) for i, j in zip(*seed.nonzero())]
@@ -101,8 +99,8 @@ def test_proportional_fitting_matches_matrix_scaling(spark, monkeypatch, cells_p
         amounts = [(f"{side}{index}", amount) for index, amount in enumerate([*totals[side], 0.0, None])]
         return local_rows(spark, amounts, "area_code string, amount double")
 
-    for _ in range(4):
+    for _ in range(30):
         seed *= (totals["l"] / seed.sum(axis=1))[:, None]
         seed *= totals["r"] / seed.sum(axis=0)
     expected = [(left, right, start, float(seed[int(left[1]), int(right[1])])) for left, right, start in cells]
-    assert_same_rows(apportion.fit_to_totals(table, targets("l"), targets("r"), passes=4), expected)
+    assert_same_rows(apportion.fit_to_totals(table, targets("l"), targets("r"), passes=30), expected)
