@@ -52,20 +52,34 @@ def measures(geometry: Column | str, repaired: bool = False) -> Column:
 
     def measure(wkb: pa.Array) -> pa.Array:
         shapes = Shapes.from_wkb(wkb.to_pylist())
-        if repaired:
-            shapes = valid_shapes(shapes)
-        fans = shapes.fan_areas() * (np.sign(shapes.ring_areas()) * shapes.ring_role)[shapes.vertex_ring]
-        first = shapes.ring_starts[shapes.vertex_ring]
+        return _measure(valid_shapes(shapes) if repaired else shapes)
 
-        def total(values: np.ndarray) -> np.ndarray:
-            return shapes.sum_per_shape(shapes.sum_per_ring(values))
+    return _on_batches(measure, "area double, x double, y double")(geometry)
 
-        area = total(fans)
-        moments = (total(fans * (c[first] + c + c[shapes.next_vertex])) for c in (shapes.x, shapes.y))
-        centroid = [pa.array(moment / np.where(area > 0, 3 * area, 1), mask=area <= 0) for moment in moments]
-        return pa.StructArray.from_arrays([pa.array(area, mask=shapes.kinds == 0), *centroid], ["area", "x", "y"])
 
-    return _on_batches(measure, "area double, x double, y double")(geometry)
+def _measure(shapes: Shapes) -> pa.StructArray:
+    fans = shapes.fan_areas() * (np.sign(shapes.ring_areas()) * shapes.ring_role)[shapes.vertex_ring]
+    first = shapes.ring_starts[shapes.vertex_ring]
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return shapes.sum_per_shape(shapes.sum_per_ring(values))
+
+    area = total(fans)
+    moments = (total(fans * (c[first] + c + c[shapes.next_vertex])) for c in (shapes.x, shapes.y))
+    centroid = [pa.array(moment / np.where(area > 0, 3 * area, 1), mask=area <= 0) for moment in moments]
+    return pa.StructArray.from_arrays([pa.array(area, mask=shapes.kinds == 0), *centroid], ["area", "x", "y"])
+
+
+def measured_in_degrees(geometry: Column | str, source: Column) -> Column:
+    """A struct of the repaired ``measures`` in the grid, as ``ground``, and of the ``geometry`` in degrees."""
+
+    def both(wkb: pa.Array, epsg: pa.Array) -> pa.Array:
+        shapes = Shapes.from_wkb(wkb.to_pylist())
+        ground = _measure(valid_shapes(_converted(shapes, epsg, projection.GRID)))
+        in_degrees = pa.array(_converted(shapes, epsg, projection.DEGREES).to_wkb(), pa.binary())
+        return pa.StructArray.from_arrays([ground, in_degrees], ["ground", "geometry"])
+
+    return _on_batches(both, "ground struct<area: double, x: double, y: double>, geometry binary")(geometry, source)
 
 
 def reproject(geometry: Column | str, source: Column | int, target: int, digits: int | None = None) -> Column:
@@ -77,18 +91,21 @@ def reproject(geometry: Column | str, source: Column | int, target: int, digits:
             return F.col(geometry) if isinstance(geometry, str) else geometry
 
     def convert(wkb: pa.Array, epsg: pa.Array) -> pa.Array:
-        shapes = Shapes.from_wkb(wkb.to_pylist())
-        codes = epsg.to_numpy()[shapes.ring_shape[shapes.vertex_ring]]
-        points = np.empty((2, len(codes)))
-        for code in np.unique(codes).tolist():
-            chosen = codes == code
-            points[:, chosen] = projection.convert_arrays(shapes.x[chosen], shapes.y[chosen], code, target)
-        x, y = points if digits is None else points.round(digits)
-        return pa.array(replace(shapes, x=x, y=y).to_wkb(), pa.binary())
+        return pa.array(_converted(Shapes.from_wkb(wkb.to_pylist()), epsg, target, digits).to_wkb(), pa.binary())
 
     return _on_batches(convert, "binary")(geometry, F.lit(source))
 
 
+def _converted(shapes: Shapes, epsg: pa.Array, target: int, digits: int | None = None) -> Shapes:
+    codes = epsg.to_numpy()[shapes.ring_shape[shapes.vertex_ring]]
+    points = np.empty((2, len(codes)))
+    for code in np.unique(codes).tolist():
+        chosen = codes == code
+        points[:, chosen] = projection.convert_arrays(shapes.x[chosen], shapes.y[chosen], code, target)
+    x, y = points if digits is None else points.round(digits)
+    return replace(shapes, x=x, y=y)
+
+
 def from_coordinates(polygons: Column, is_multi: Column) -> Column:
     """WKB from arrays nested as polygon, ring, vertex and coordinate."""
 

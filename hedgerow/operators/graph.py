@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,20 +57,26 @@ def fill_from_neighbours(values: DataFrame, links: DataFrame) -> DataFrame:
 
     ``fill_round`` is 0 for a given amount, otherwise the number of links to the nearest given one.
     Areas that no amount reaches keep nulls. Each step joins only the newest values to the links
-    that lead into gaps.
+    that still lead into gaps.
     """
+    spark, folder = values.sparkSession, scratch.new_path(values.sparkSession, "waves")
     values = scratch.checkpoint(values.select("area_code", "amount"), "values")
-    gaps = values.where("amount IS NULL")
-    into_gaps = scratch.checkpoint(_both_ways(links).join(gaps, "area_code", "left_semi"), "links")
-    waves, filled = [values.where("amount IS NOT NULL").withColumn("fill_round", F.lit(0))], True
-    while filled:
-        offers = into_gaps.join(waves[-1].selectExpr("area_code AS neighbour", "amount"), "neighbour")
-        means = offers.groupBy("area_code").agg(F.avg("amount").alias("amount"), F.lit(len(waves)).alias("fill_round"))
-        # A neighbour of the newest wave is in that wave, in the one before it, or still empty.
-        fresh = means.join(reduce(DataFrame.union, waves[-2:]), "area_code", "left_anti") if waves[1:] else means
-        wave, filled = scratch.checkpoint_and_count(fresh, "wave")
-        waves.append(wave)
-    return values.select("area_code").join(reduce(DataFrame.union, waves), "area_code", "left")
+
+    def store(wave: DataFrame, number: int) -> DataFrame:
+        wave.write.parquet(f"{folder}/fill_round={number}")
+        return spark.read.schema(values.schema).parquet(f"{folder}/fill_round={number}")
+
+    wave, before = store(values.where("amount IS NOT NULL"), 0), None
+    into_gaps = _both_ways(links).join(values.where("amount IS NULL"), "area_code", "left_semi")
+    for number in itertools.count(1):
+        into_gaps, remaining = scratch.checkpoint_and_count(into_gaps, "links")
+        if remaining in (0, before):
+            break
+        offers = into_gaps.join(wave.withColumnRenamed("area_code", "neighbour"), "neighbour")
+        wave, before = store(offers.groupBy("area_code").agg(F.avg("amount").alias("amount")), number), remaining
+        into_gaps = into_gaps.join(wave, "area_code", "left_anti")
+    waves = spark.read.schema(f"{values.schema.toDDL()}, fill_round int").parquet(folder)
+    return values.select("area_code").join(waves, "area_code", "left")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -104,9 +104,8 @@ def with_codes(seats: DataFrame, lookups: DataFrame, id_prefix: str, namespace:
 
 def with_measures(seats: DataFrame) -> DataFrame:
     """Complete coded seats to ``SEAT_COLUMNS``: area in km², electors per km², centre and geometry in degrees."""
-    ground = geometry.measures(geometry.reproject("geometry", F.col("epsg"), GRID), repaired=True)
-    in_degrees = geometry.reproject("geometry", F.col("epsg"), DEGREES)
-    measured = spread_if_small(seats).withColumns({"ground": ground, "geometry": in_degrees})
+    measured = spread_if_small(seats).withColumn("geometry", geometry.measured_in_degrees("geometry", F.col("epsg")))
+    measured = measured.selectExpr("* EXCEPT (geometry)", "geometry.*")
     centred = convert_points(measured, ("ground.x", "ground.y"), ("center_lon", "center_lat"))
     area = F.col("ground.area") / 1e6
     return centred.withColumns({"area": area, "density": F.try_divide("electorate", area)}).select(*SEAT_COLUMNS)

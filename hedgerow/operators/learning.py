@@ -81,9 +81,9 @@ def predict_by_vote(rows: DataFrame, label: str, contexts: Sequence[Sequence[str
     """
     keys = {f"_context{index}": F.expr(f"xxhash64({', '.join(context)})") for index, context in enumerate(contexts)}
     voters = scratch.checkpoint(rows.withColumns(keys | {"_everyone": F.lit(0)}), "voters")
-    leaders = {key: _leaders(voters, key, label) for key in keys}
-    # The whole table has one row of leaders.
-    leaders["_everyone"] = F.broadcast(_leaders(voters, "_everyone", label))
+    votes = {key: voters.where(F.isnotnull(label)).groupBy(key, label).count() for key in (*keys, "_everyone")}
+    leaders = {key: _leaders(votes[key], key, label) for key in keys}
+    leaders["_everyone"] = F.broadcast(_overall_leaders(votes["_everyone"], label))
 
     guessed = voters.selectExpr("*", "CAST(NULL AS STRING) AS predicted", "0D AS confidence")
     for key, leading in leaders.items():
@@ -99,9 +99,14 @@ def predict_by_vote(rows: DataFrame, label: str, contexts: Sequence[Sequence[str
     return guessed.drop(*leaders)
 
 
-def _leaders(voters: DataFrame, key: str, label: str) -> DataFrame:
+def _overall_leaders(votes: DataFrame, label: str) -> DataFrame:
+    """The one row of ``_leaders`` for the whole table, from a top two and a sum in place of a sort in one task."""
+    top = _leaders(votes.orderBy(F.desc("count"), label).limit(2), "_everyone", label).drop("_votes")
+    return top.join(votes.groupBy("_everyone").agg(F.sum("count").alias("_votes")), "_everyone")
+
+
+def _leaders(votes: DataFrame, key: str, label: str) -> DataFrame:
     """Per context: all its votes, and its first and second label with theirs."""
-    votes = voters.where(f"{label} IS NOT NULL").groupBy(key, label).count()
     in_order = f"PARTITION BY {key} ORDER BY count DESC, {label}"
     ranked = votes.selectExpr(
         key,

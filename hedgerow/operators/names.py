@@ -46,28 +46,38 @@ def unmatched_names(
 def _closest(names: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
     """Per name the ``best`` candidate of its list within ``limit`` edits, ignoring case.
 
-    A candidate is cut into ``limit + 1`` segments. Some segment ``i`` then survives with at most
-    ``i`` edits before it and ``limit - i`` after it (Li, Deng, Wang and Feng, 2011), so joining
-    segments to the substrings at those places finds every pair without comparing all of them.
+    A candidate is cut into ``limit + 2`` segments. Some two, ``i`` and ``j``, then survive with at
+    most ``i`` edits before them, ``j - i - 1`` between and ``limit + 1 - j`` after, by the argument
+    of Li, Deng, Wang and Feng (2011) for one. So joining pairs of segments to the substrings at those
+    places finds every match, and far fewer other names than single segments would.
     """
-    start, end = (f"int(size * ({segment}) DIV {limit + 1})" for segment in ("segment", "segment + 1"))
-    segments = f"explode(sequence(0, {limit})) AS segment"
+    segments = f"explode(sequence(0, {limit})) AS i", f"explode(sequence(1, {limit + 1})) AS j"
 
-    def signature(text: str, shift: str) -> str:
-        piece = f"substring({text}, {start} + {shift} + 1, {end} - {start})"
-        return f"xxhash64(list_name, size, segment, {piece}) AS signature"
+    def start(segment: str) -> str:
+        return f"int(size * ({segment}) DIV {limit + 2})"
+
+    def signature(text: str, *shifts: str) -> str:
+        pieces = (
+            f"substring({text}, {start(segment)} + {shift} + 1, {start(f'{segment} + 1')} - {start(segment)})"
+            for segment, shift in zip("ij", shifts)
+        )
+        return f"xxhash64(list_name, size, i, j, {', '.join(pieces)}) AS signature"
 
     offered = (
         candidates.selectExpr("*", "lower(suggestion) AS known")
-        .selectExpr("*", "length(known) AS size", segments)
-        .selectExpr(signature("known", "0"), "known", "suggestion", "suggested_code")
+        .selectExpr("*", "length(known) AS size", *segments)
+        .where("i < j")
+        .selectExpr(signature("known", "0", "0"), "known", "suggestion", "suggested_code")
     )
     sought = (
-        names.selectExpr("*", "lower(name) AS text", f"explode(sequence(-{limit}, {limit})) AS growth")
-        .selectExpr("*", "length(text) - growth AS size", segments)
-        .selectExpr("*", "explode(sequence(-segment, segment)) AS shift")
-        .where(f"size >= 0 AND abs(growth - shift) <= {limit} - segment AND {start} + shift >= 0")
-        .selectExpr(signature("text", "shift"), "list_name", "name", "text")
+        names.selectExpr("*", "lower(name) AS text", *segments)
+        .where("i < j")
+        .selectExpr("*", "explode(sequence(-i, i)) AS shift_i")
+        .selectExpr("*", "explode(sequence(shift_i - (j - i - 1), shift_i + (j - i - 1))) AS shift_j")
+        .selectExpr("*", f"explode(sequence(shift_j - ({limit + 1} - j), shift_j + ({limit + 1} - j))) AS growth")
+        .selectExpr("*", "length(text) - growth AS size")
+        .where(f"size >= 0 AND {start('i')} + shift_i >= 0 AND {start('j')} + shift_j >= 0")
+        .selectExpr(signature("text", "shift_i", "shift_j"), "list_name", "name", "text")
     )
     # Size estimates ignore the signatures per name, so Spark must not choose a broadcast by them.
     pairs = look_up(sought, offered, "signature", "inner", strategy="merge")
