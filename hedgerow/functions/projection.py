@@ -1,4 +1,4 @@
-"""Conversion between the British National Grid and longitude and latitude.
+"""Conversion between national grids and longitude and latitude.
 
 The projection is Krüger's series for the Transverse Mercator, and the datum change a
 seven-parameter Helmert shift. The formulas are written once: point tables evaluate them as Spark
@@ -7,6 +7,7 @@ expressions, and the vertices inside a geometry as NumPy arrays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from types import SimpleNamespace
@@ -15,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 GRID = 27700
+IRISH_GRID = 29903
 DEGREES = 4326
 
 
@@ -24,15 +26,42 @@ class Ellipsoid:
     b: float
 
 
-# The definition of EPSG:27700, and the position-vector shift from its datum to that of EPSG:4326.
-AIRY_1830 = Ellipsoid(6377563.396, 6356256.909)
+@dataclass(frozen=True)
+class NationalGrid:
+    """A Transverse Mercator grid in metres, and the position-vector shift from its datum to that of EPSG:4326."""
+
+    ellipsoid: Ellipsoid
+    origin_degrees: tuple[float, float]
+    origin_metres: tuple[float, float]
+    scale_factor: float
+    shift_metres: tuple[float, float, float]
+    rotation_arc_seconds: tuple[float, float, float]
+    scale_ppm: float
+
+
 WGS_84 = Ellipsoid(6378137.0, 6356752.314245179)
-ORIGIN_LATITUDE, ORIGIN_LONGITUDE = 49.0, -2.0
-ORIGIN_EASTING, ORIGIN_NORTHING = 400000.0, -100000.0
-SCALE_FACTOR = 0.9996012717
-SHIFT_METRES = (446.448, -125.157, 542.060)
-ROTATION_ARC_SECONDS = (0.1502, 0.2470, 0.8421)
-SCALE_PPM = -20.4894
+# The published definitions of the British National Grid and the Irish Grid.
+GRIDS = {
+    GRID: NationalGrid(
+        Ellipsoid(6377563.396, 6356256.909),
+        origin_degrees=(-2.0, 49.0),
+        origin_metres=(400000.0, -100000.0),
+        scale_factor=0.9996012717,
+        shift_metres=(446.448, -125.157, 542.060),
+        rotation_arc_seconds=(0.1502, 0.2470, 0.8421),
+        scale_ppm=-20.4894,
+    ),
+    IRISH_GRID: NationalGrid(
+        Ellipsoid(6377340.189, 6356034.447),
+        origin_degrees=(-8.0, 53.5),
+        origin_metres=(200000.0, 250000.0),
+        scale_factor=1.000035,
+        shift_metres=(482.5, -130.6, 564.6),
+        rotation_arc_seconds=(-1.042, -0.214, -0.631),
+        scale_ppm=8.15,
+    ),
+}
+KNOWN = (*GRIDS, DEGREES)
 
 _UNARY = ("sin", "cos", "sinh", "cosh", "asin", "atanh", "sqrt", "radians", "degrees")
 _ARITY = dict.fromkeys(_UNARY, 1) | {"atan2": 2, "hypot": 2}
@@ -61,15 +90,6 @@ class _Term:
 _NUMPY = SimpleNamespace(let=lambda value: value, **{name: getattr(np, name) for name in _ARITY})
 _SQL = {name: _Term.template(f"{name}({', '.join(['{}'] * arity)})") for name, arity in _ARITY.items()}
 
-_N = (AIRY_1830.a - AIRY_1830.b) / (AIRY_1830.a + AIRY_1830.b)
-_RADIUS = SCALE_FACTOR * AIRY_1830.a / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
-_TO_PLANE = {2: _N / 2 - 2 * _N**2 / 3 + 5 * _N**3 / 16, 4: 13 * _N**2 / 48 - 3 * _N**3 / 5, 6: 61 * _N**3 / 240}
-_FROM_PLANE = {2: -_N / 2 + 2 * _N**2 / 3 - 37 * _N**3 / 96, 4: -(_N**2) / 48 - _N**3 / 15, 6: -17 * _N**3 / 480}
-_TO_LATITUDE = {2: 2 * _N - 2 * _N**2 / 3 - 2 * _N**3, 4: 7 * _N**2 / 3 - 8 * _N**3 / 5, 6: 56 * _N**3 / 15}
-_MERIDIAN = float(np.radians(ORIGIN_LONGITUDE))
-_RX, _RY, _RZ = np.radians(np.array(ROTATION_ARC_SECONDS) / 3600)
-_HELMERT = (1 + SCALE_PPM / 1e6) * np.array([[1, -_RZ, _RY], [_RZ, 1, -_RX], [-_RY, _RX, 1]])
-
 
 def _series(m, north, east, terms):
     north, east = m.let(north), m.let(east)
@@ -79,17 +99,6 @@ def _series(m, north, east, terms):
     )
 
 
-def _to_plane(m, longitude, latitude):
-    """Distances from the equator and the central meridian, in radii."""
-    eccentricity = 2 * _N**0.5 / (1 + _N)
-    sine, turn = m.let(m.sin(latitude)), m.let(longitude - _MERIDIAN)
-    isometric = m.let(m.atanh(sine) - eccentricity * m.atanh(eccentricity * sine))
-    return _series(m, m.atan2(m.sinh(isometric), m.cos(turn)), m.atanh(m.sin(turn) / m.cosh(isometric)), _TO_PLANE)
-
-
-_EQUATOR_NORTHING = ORIGIN_NORTHING - _RADIUS * float(_to_plane(_NUMPY, _MERIDIAN, np.radians(ORIGIN_LATITUDE))[0])
-
-
 def _to_space(m, longitude, latitude, ellipsoid: Ellipsoid, height=0.0):
     squash = (ellipsoid.b / ellipsoid.a) ** 2
     sine = m.let(m.sin(latitude))
@@ -113,43 +122,93 @@ def _affine(m, matrix: np.ndarray, shift: np.ndarray, point):
     return [m.let(a * x + b * y + c * z + t) for (a, b, c), t in zip(matrix.tolist(), shift.tolist())]
 
 
-def _grid_to_degrees(m, x, y):
-    north, east = _series(m, (y - _EQUATOR_NORTHING) / _RADIUS, (x - ORIGIN_EASTING) / _RADIUS, _FROM_PLANE)
-    conformal = m.let(m.asin(m.sin(north) / m.cosh(east)))
-    latitude = m.let(sum((c * m.sin(k * conformal) for k, c in _TO_LATITUDE.items()), conformal))
-    longitude = m.let(m.atan2(m.sinh(east), m.cos(north)) + _MERIDIAN)
-    shifted = _affine(m, _HELMERT, np.array(SHIFT_METRES), _to_space(m, longitude, latitude, AIRY_1830))
-    return tuple(map(m.degrees, _from_space(m, *shifted, WGS_84)))
+class _Projection:
+    """The conversions between one national grid and degrees."""
+
+    def __init__(self, grid: NationalGrid):
+        self.ellipsoid, self.shift = grid.ellipsoid, np.array(grid.shift_metres)
+        n = (grid.ellipsoid.a - grid.ellipsoid.b) / (grid.ellipsoid.a + grid.ellipsoid.b)
+        self.eccentricity = 2 * n**0.5 / (1 + n)
+        self.radius = grid.scale_factor * grid.ellipsoid.a / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+        self.forward = {2: n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16, 4: 13 * n**2 / 48 - 3 * n**3 / 5, 6: 61 * n**3 / 240}
+        self.backward = {2: -n / 2 + 2 * n**2 / 3 - 37 * n**3 / 96, 4: -(n**2) / 48 - n**3 / 15, 6: -17 * n**3 / 480}
+        self.to_latitude = {2: 2 * n - 2 * n**2 / 3 - 2 * n**3, 4: 7 * n**2 / 3 - 8 * n**3 / 5, 6: 56 * n**3 / 15}
+        rx, ry, rz = np.radians(np.array(grid.rotation_arc_seconds) / 3600)
+        self.helmert = (1 + grid.scale_ppm / 1e6) * np.array([[1, -rz, ry], [rz, 1, -rx], [-ry, rx, 1]])
+        self.meridian, latitude = np.radians(grid.origin_degrees).tolist()
+        self.easting, northing = grid.origin_metres
+        self.equator = northing - self.radius * float(self._to_plane(_NUMPY, self.meridian, latitude)[0])
+
+    def _to_plane(self, m, longitude, latitude):
+        """Distances from the equator and the central meridian, in radii."""
+        sine, turn = m.let(m.sin(latitude)), m.let(longitude - self.meridian)
+        isometric = m.let(m.atanh(sine) - self.eccentricity * m.atanh(self.eccentricity * sine))
+        north, east = m.atan2(m.sinh(isometric), m.cos(turn)), m.atanh(m.sin(turn) / m.cosh(isometric))
+        return _series(m, north, east, self.forward)
+
+    def to_degrees(self, m, x, y):
+        north, east = _series(m, (y - self.equator) / self.radius, (x - self.easting) / self.radius, self.backward)
+        conformal = m.let(m.asin(m.sin(north) / m.cosh(east)))
+        latitude = m.let(sum((c * m.sin(k * conformal) for k, c in self.to_latitude.items()), conformal))
+        longitude = m.let(m.atan2(m.sinh(east), m.cos(north)) + self.meridian)
+        shifted = _affine(m, self.helmert, self.shift, _to_space(m, longitude, latitude, self.ellipsoid))
+        return tuple(map(m.degrees, _from_space(m, *shifted, WGS_84)))
+
+    def from_degrees(self, m, x, y):
+        longitude, latitude = m.let(m.radians(x)), m.let(m.radians(y))
+        inverse, a, b = np.linalg.inv(self.helmert), self.ellipsoid.a, self.ellipsoid.b
+
+        def unshifted(height):
+            return _affine(m, inverse, -inverse @ self.shift, _to_space(m, longitude, latitude, WGS_84, height))
+
+        # Degrees carry no height. A first try finds the one at which the grid's ellipsoid is met.
+        u, v, w = unshifted(0.0)
+        height = m.let(a - m.hypot(m.hypot(u, v), w * (a / b)))
+        north, east = self._to_plane(m, *_from_space(m, *unshifted(height), self.ellipsoid))
+        return east * self.radius + self.easting, north * self.radius + self.equator
+
+
+def _convert(m, x, y, source: int, target: int):
+    """From one grid to another, the way is through degrees."""
+    if source not in (target, DEGREES):
+        x, y = _Projection(GRIDS[source]).to_degrees(m, x, y)
+    if target not in (source, DEGREES):
+        x, y = _Projection(GRIDS[target]).from_degrees(m, x, y)
+    return x, y
 
 
-def _degrees_to_grid(m, x, y):
-    longitude, latitude = m.let(m.radians(x)), m.let(m.radians(y))
-    inverse = np.linalg.inv(_HELMERT)
-
-    def unshifted(height):
-        return _affine(m, inverse, -inverse @ SHIFT_METRES, _to_space(m, longitude, latitude, WGS_84, height))
-
-    # Degrees carry no height. A first try finds the one at which the grid's ellipsoid is met.
-    u, v, w = unshifted(0.0)
-    height = m.let(AIRY_1830.a - m.hypot(m.hypot(u, v), w * (AIRY_1830.a / AIRY_1830.b)))
-    north, east = _to_plane(m, *_from_space(m, *unshifted(height), AIRY_1830))
-    return east * _RADIUS + ORIGIN_EASTING, north * _RADIUS + _EQUATOR_NORTHING
+def require_known(*codes: int) -> None:
+    """Refuse a coordinate system that cannot be converted."""
+    for code in codes:
+        if code not in KNOWN:
+            raise ValueError(f"unknown coordinate system EPSG:{code}; known are {KNOWN}")
 
 
-_CONVERSIONS = {(GRID, DEGREES): _grid_to_degrees, (DEGREES, GRID): _degrees_to_grid}
+def identify(wkt: str) -> int | None:
+    """The known system that a ``.prj`` file's text defines, by its parameters and whatever it is called; or None."""
+    named = re.findall(r'(\w+)\s*\[\s*"([^"]*)"((?:\s*,\s*[-+.0-9e]+)*)', wkt.lower())
+    # Of the two units in a grid's definition, the later is its own.
+    found = {name if kind == "parameter" else kind: list(map(float, rest.split(",")[1:])) for kind, name, rest in named}
 
+    def defines(ellipsoid: Ellipsoid, **values: float) -> bool:
+        wanted = {name: [value] for name, value in values.items()}
+        wanted |= {"primem": [0.0], "spheroid": [ellipsoid.a, ellipsoid.a / (ellipsoid.a - ellipsoid.b)]}
+        return all(len(found.get(k, ())) == len(v) and np.allclose(found[k], v, rtol=1e-7) for k, v in wanted.items())
 
-def require_known(*codes: int) -> None:
-    """Refuse a coordinate system that cannot be converted."""
-    for code in codes:
-        if code not in (GRID, DEGREES):
-            raise ValueError(f"unknown coordinate system EPSG:{code}; known are EPSG:{GRID} and EPSG:{DEGREES}")
+    if not named or named[0][0] == "geogcs":
+        return DEGREES if defines(WGS_84, unit=np.radians(1)) else None
+    for code, grid in GRIDS.items():
+        names = "central_meridian", "latitude_of_origin", "false_easting", "false_northing", "scale_factor", "unit"
+        values = dict(zip(names, (*grid.origin_degrees, *grid.origin_metres, grid.scale_factor, 1.0)))
+        if ("projection", "transverse_mercator", "") in named and defines(grid.ellipsoid, **values):
+            return code
+    return None
 
 
 def convert_arrays(x: np.ndarray, y: np.ndarray, source: int, target: int) -> tuple[np.ndarray, np.ndarray]:
     """Convert coordinate arrays; x is the easting or longitude."""
     require_known(source, target)
-    return (x, y) if source == target else _CONVERSIONS[source, target](_NUMPY, x, y)
+    return _convert(_NUMPY, x, y, source, target)
 
 
 def convert_points(
@@ -164,8 +223,6 @@ def convert_points(
         steps[name] = value
         return _Term(name)
 
-    converted = [_Term(f"double({name})") for name in columns]
-    if source != target:
-        converted = _CONVERSIONS[source, target](SimpleNamespace(let=let, **_SQL), *converted)
+    converted = _convert(SimpleNamespace(let=let, **_SQL), *(_Term(f"double({c})") for c in columns), source, target)
     named = steps | dict(zip(into, converted))
     return points.selectExpr("*", *(f"{value} AS {name}" for name, value in named.items())).drop(*steps)

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from hedgerow.functions import geometry
 from hedgerow.functions.numbers import parse_count
 from hedgerow.functions.projection import DEGREES, GRID
+from hedgerow.operators import crosswalks, reshape
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers
-from hedgerow.operators.locate import POSITION, locate_once
+from hedgerow.operators.locate import POSITION, locate_once, one_row_per_area
+from hedgerow.operators.pairs import unstack
+from hedgerow.plans.geography import Geography, named_after
+from hedgerow.plans.overlaps import table_name
 from hedgerow.session import side_by_side
 from hedgerow.sources import csv_files, downloads, geoparquet, vectors
-from hedgerow.sources.inputs import Inputs
+from hedgerow.sources.inputs import DATA_ZONES, NEW_SEATS, SMALL_AREAS, Inputs
 from hedgerow.sources.vectors import VectorFiles
 from hedgerow.storage import scratch, tables
 
@@ -71,6 +75,23 @@ def convert_layers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return geometry.with_summary(stored).select("dataset", "used_format", *ATTRIBUTES, *geometry.EXTENT)
 
 
+def place_by_declaration(shapefiles: DataFrame, folder: str) -> DataFrame:
+    """Convert a table of downloaded shapefiles to GeoParquet in degrees, each from the system that its ``.prj`` defines.
+
+    Files in an unknown system are reported with what they declare. Their features stay, with a null
+    ``epsg`` and no geometry, so nothing is put in a wrong place.
+    """
+    files = VectorFiles.read(shapefiles, ("shp",))
+    features = files.placed({ID_COLUMN: "string"}, DEGREES).withColumnRenamed("epsg", "declared_epsg")
+    stored, _ = side_by_side(
+        shapefiles.sparkSession,
+        lambda: geoparquet.save(features, f"{folder}/placed_features.parquet", DEGREES),
+        lambda: tables.report(files.problems(), f"{folder}/unplaced_files.parquet"),
+    )
+    names = "file_path", "feature_no", ID_COLUMN, "declared_epsg AS epsg"
+    return geometry.with_summary(stored).selectExpr(*names, *geometry.BOX, "geometry")
+
+
 def _good_point_lines(inputs: Inputs, folder: str) -> DataFrame:
     """The good lines of the point files, after the bad ones have been set aside."""
     lines = scratch.checkpoint(csv_files.read_point_lines(inputs.downloads("points"), "points"), "lines")
@@ -111,3 +132,42 @@ def postcode_lookup_from_files(spark: SparkSession, data_dir: str, out_dir: str
     ground, lines = side_by_side(spark, parishes, lambda: _good_point_lines(inputs, folder))
     lookup = locate_once(lines.select("postcode", *POSITION), ground, {"parishes": "parish_code"})
     return tables.save(scratch.checkpoint(lookup, "lookup"), f"{folder}/postcode_parishes.parquet", ["postcode"])
+
+
+def crosswalk_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    id_column: str = ID_COLUMN,
+    output_name: str = "parish_code",
+    right: str = NEW_SEATS,
+) -> DataFrame:
+    """Build a land and population crosswalk from your own boundary files to a stored layer.
+
+    The files are those below ``files_dir``, or else the data folder's downloaded layers. Features
+    with the same ``id_column``, in any file, are one area, and those without an id are left out.
+    """
+    folder, inputs, pair = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir), (output_name, right)
+    if output_name.upper() in (SMALL_AREAS, DATA_ZONES, right.upper()):
+        raise ValueError(f"the output name {output_name} is that of a stored layer")
+    found = downloads.read_folder(spark, files_dir) if files_dir else inputs.downloads("layers")
+    files = VectorFiles.read(vectors.preferred_files(found))
+    # Whole metres, like the stored layers, so that borders which are meant to be the same are.
+    features = Layers.declare(files.converted({id_column: "string"}, GRID, digits=0), id_column).areas
+    own = scratch.checkpoint(reshape.dissolve(features, ["area_code"]).select("area_code", "geometry"), "areas")
+    layers = inputs.layers(SMALL_AREAS, DATA_ZONES, right) + Layers.declare(own, "area_code", output_name)
+    geography = Geography(inputs, [pair], (output_name, SMALL_AREAS, right), layers)
+
+    def by_population() -> DataFrame:
+        contained = scratch.checkpoint(geography.contained().drop(*POSITION), "contained")
+        lookup = named_after(one_row_per_area(contained, *geography.names), SMALL_AREAS, right)
+        tables.save(lookup, f"{folder}/{output_name}_lookup.parquet")
+        return geography.by_population(contained)
+
+    def report() -> None:
+        tables.report(files.skipped_datasets(found, id_column), f"{folder}/skipped_datasets.parquet")
+
+    area, people, _ = side_by_side(spark, geography.by_area, by_population, report)
+    crosswalk = scratch.checkpoint(named_after(unstack(crosswalks.combine(area, people), pair), right), "crosswalk")
+    return tables.save(crosswalk, f"{folder}/{table_name(pair, 'combo')}", pair)

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hedgerow.functions import geometry
-from hedgerow.functions.projection import DEGREES, GRID
+from hedgerow.functions.projection import DEGREES, KNOWN
 from hedgerow.operators.batches import spread
 from hedgerow.session import ship_package
 from hedgerow.sources import formats
@@ -25,7 +26,7 @@ FORMATS = ("gpkg", "shp", "geojson", "parquet")
 
 # Parsing gives one row per feature, and one without a ``feature_no`` that describes the file.
 _PARSED = """file_path string, feature_no bigint, attributes map<string, string>, geometry binary,
-             epsg int, columns array<string>, problem string"""
+             epsg int, declared string, columns array<string>, problem string"""
 _FEATURE_COLLECTION = """struct<type: string, features: array<struct<
     properties: map<string, string>, geometry: struct<type: string, coordinates: string>>>>"""
 
@@ -70,22 +71,29 @@ class VectorFiles:
         typed = (_attribute(name, kind) for name, kind in attributes.items())
         return self.rows.where("feature_no IS NOT NULL").select("file_path", "feature_no", *typed, "epsg", "geometry")
 
-    def converted(self, attributes: Mapping[str, str], epsg: int) -> DataFrame:
-        """The features in one coordinate system, without those of files in an unknown one."""
-        known = self.features(attributes).where(F.col("epsg").isin(GRID, DEGREES))
-        return known.withColumn("geometry", geometry.reproject("geometry", F.col("epsg"), epsg)).drop("epsg")
-
-    def problems(self) -> DataFrame:
-        """The ``file_path`` and ``problem`` of files that are unreadable or in an unknown coordinate system."""
-        unknown = f"IF(epsg NOT IN ({GRID}, {DEGREES}), 'unknown coordinate system EPSG:' || epsg, NULL)"
-        files = self.rows.where("feature_no IS NULL")
-        return files.selectExpr("file_path", f"coalesce(problem, {unknown}) AS problem").where("problem IS NOT NULL")
+    def placed(self, attributes: Mapping[str, str], epsg: int, digits: int | None = None) -> DataFrame:
+        """The features with their geometry in one coordinate system; both it and ``epsg`` are null for an unknown one."""
+        known = F.col("epsg").isin(*KNOWN)
+        shape = geometry.reproject(F.when(known, F.col("geometry")), F.coalesce("epsg", F.lit(epsg)), epsg, digits)
+        return self.features(attributes).withColumns({"geometry": shape, "epsg": F.when(known, F.col("epsg"))})
 
-    def skipped_datasets(self, downloads: DataFrame) -> DataFrame:
-        """Each ``dataset`` of ``downloads`` of which nothing could be read, with the ``problem``."""
+    def converted(self, attributes: Mapping[str, str], epsg: int, digits: int | None = None) -> DataFrame:
+        """The features in one coordinate system, without those of files in an unknown one."""
+        return self.placed(attributes, epsg, digits).where("epsg IS NOT NULL").drop("epsg")
+
+    def problems(self, id_column: str | None = None) -> DataFrame:
+        """The ``file_path`` and ``problem`` of files that are unreadable, in an unknown system or lack ``id_column``."""
+        unknown = F.expr(f"IF(epsg IN {KNOWN}, NULL, 'unknown coordinate system ' || declared)")
+        columns = F.concat(F.lit(f"no column {id_column}; there are: "), F.array_join("columns", ", "))
+        unnamed = F.when(~F.array_contains("columns", F.lit(id_column).cast("string")), columns)
+        files = self.rows.where("feature_no IS NULL").withColumn("problem", F.coalesce("problem", unknown, unnamed))
+        return files.select("file_path", "problem").where("problem IS NOT NULL")
+
+    def skipped_datasets(self, downloads: DataFrame, id_column: str | None = None) -> DataFrame:
+        """Each ``dataset`` of ``downloads`` of which nothing can be used, with the ``problem``."""
         supported = F.bool_or(F.col("suffix").isin(*FORMATS)).alias("supported")
         unsupported = main_files(downloads).groupBy("dataset").agg(supported).where("NOT supported")
-        unread = with_names(self.problems()).select("dataset", "problem")
+        unread = with_names(self.problems(id_column)).select("dataset", "problem")
         return unread.union(unsupported.selectExpr("dataset", "'no file of a supported format'"))
 
     def check(self, downloads: DataFrame, id_column: str) -> DataFrame:
@@ -129,31 +137,39 @@ def _parse_binary(downloads: DataFrame, suffixes: list[str]) -> DataFrame:
     main_path = F.when(F.col("suffix").isin(*suffixes), F.col("file_path")).otherwise(F.expr(f"{_STEM} || '.shp'"))
     bundles = spread(named.withColumn("file_path", main_path), "file_path").groupBy("file_path")
     bundles = bundles.agg(F.expr("map_from_entries(collect_list(struct(suffix, file_bytes))) AS parts"))
-    schema = StructType.fromDDL(_PARSED)
+    schema = to_arrow_schema(StructType.fromDDL(_PARSED))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
             for path, bundle in zip(batch["file_path"].to_pylist(), batch["parts"]):
                 suffix, parts = path.rpartition(".")[2], dict(bundle.as_py())
                 if suffix in parts:
-                    rows.extend({"file_path": path} | row for row in _file_rows(suffix, parts))
-            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+                    yield from _file_batches(path, suffix, parts, schema)
 
     ship_package(downloads.sparkSession)
-    return bundles.mapInArrow(parse, schema)
+    return bundles.mapInArrow(parse, _PARSED)
 
 
-def _file_rows(suffix: str, parts: Mapping[str, bytes]) -> Iterator[dict]:
+def _file_batches(path: str, suffix: str, parts: Mapping[str, bytes], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The row that describes a file, and then its features."""
+
+    def rows(count: int, **columns: object) -> pa.RecordBatch:
+        filled = {field.name: pa.nulls(count, field.type) for field in schema}
+        return pa.record_batch(filled | {"file_path": pa.repeat(path, count)} | columns, schema)
+
     try:
-        epsg, columns, features = formats.parse(suffix, parts)
+        epsg, declared, numbers, attributes, shapes = formats.parse(suffix, parts)
     except formats.Unreadable as error:
-        yield {"problem": str(error)}
+        yield rows(1, problem=[str(error)])
         return
-    yield {"epsg": epsg, "columns": columns}
-    for number, attributes, wkb in features:
-        texts = {name: str(value) for name, value in attributes.items() if value is not None}
-        yield {"feature_no": number, "attributes": texts, "geometry": wkb, "epsg": epsg}
+    yield rows(1, epsg=[epsg], declared=[declared], columns=[list(attributes)])
+
+    count = len(numbers)
+    row, column = np.indices((count, len(attributes))).reshape(2, -1)
+    names = pa.array(list(attributes), pa.string())
+    values = pa.concat_arrays([names[:0], *attributes.values()]).take(column * count + row)
+    entries = pa.MapArray.from_arrays(np.arange(count + 1) * len(names), names.take(column), values)
+    yield rows(count, feature_no=numbers, attributes=entries, geometry=shapes, epsg=[epsg] * count)
 
 
 def _attribute(name: str, kind: str) -> Column:
@@ -192,6 +208,7 @@ def _parse_geojson(downloads: DataFrame) -> DataFrame:
     described = judged.selectExpr(
         "file_path",
         f"IF(readable, {DEGREES}, NULL) AS epsg",
+        "string(NULL) AS declared",
         f"IF(readable, {names}, NULL) AS columns",
         "IF(readable, NULL, 'not a whole FeatureCollection of polygons') AS problem",
         "concat(array(NULL), IF(readable, features, array())) AS entries",

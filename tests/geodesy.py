@@ -2,14 +2,26 @@
 
 from math import atan2, cos, degrees, hypot, radians, sin, sqrt, tan
 
+# A grid's ellipsoid and scale, its origin, and its datum's shift in metres, arc seconds and parts per million.
+BRITISH = (
+    (6377563.396, 6356256.909, 0.9996012717),
+    (radians(-2), radians(49), 400000, -100000),
+    ((446.448, -125.157, 542.060), (0.1502, 0.2470, 0.8421), -20.4894),
+)
+IRISH = (
+    (6377340.189, 6356034.447, 1.000035),
+    (radians(-8), radians(53.5), 200000, 250000),
+    ((482.5, -130.6, 564.6), (-1.042, -0.214, -0.631), 8.15),
+)
 
-def grid_to_degrees(easting, northing):
-    a, b, scale, origin = 6377563.396, 6356256.909, 0.9996012717, radians(49)
+
+def grid_to_degrees(easting, northing, grid=BRITISH):
+    (a, b, scale), (meridian, origin, east, north), ((tx, ty, tz), rotation, ppm) = grid
     e2, n = 1 - (b / a) ** 2, (a - b) / (a + b)
 
     lat, arc = origin, 0
     for _ in range(10):
-        lat += (northing + 100000 - arc) / (a * scale)
+        lat += (northing - north - arc) / (a * scale)
         less, more = lat - origin, lat + origin
         terms = (
             (1 + n + 5 / 4 * n**2 + 5 / 4 * n**3) * less,
@@ -20,16 +32,16 @@ def grid_to_degrees(easting, northing):
         arc = b * scale * sum(terms)
 
     nu = a * scale / sqrt(1 - e2 * sin(lat) ** 2)
-    ratio, t, d = (1 - e2 * sin(lat) ** 2) / (1 - e2), tan(lat), (easting - 400000) / nu
+    ratio, t, d = (1 - e2 * sin(lat) ** 2) / (1 - e2), tan(lat), (easting - east) / nu
     turn = d - d**3 / 6 * (ratio + 2 * t**2) + d**5 / 120 * (5 + 28 * t**2 + 24 * t**4)
-    lon = radians(-2) + (turn - d**7 / 5040 * (61 + 662 * t**2 + 1320 * t**4 + 720 * t**6)) / cos(lat)
+    lon = meridian + (turn - d**7 / 5040 * (61 + 662 * t**2 + 1320 * t**4 + 720 * t**6)) / cos(lat)
     drop = d**2 / 2 - d**4 / 24 * (5 + 3 * t**2 + (ratio - 1) * (1 - 9 * t**2))
     lat -= t * ratio * (drop + d**6 / 720 * (61 + 90 * t**2 + 45 * t**4))
 
     nu = a / sqrt(1 - e2 * sin(lat) ** 2)
     x, y, z = nu * cos(lat) * cos(lon), nu * cos(lat) * sin(lon), nu * (1 - e2) * sin(lat)
-    (rx, ry, rz), s = (radians(seconds / 3600) for seconds in (0.1502, 0.2470, 0.8421)), 1 - 20.4894e-6
-    x, y, z = 446.448 + s * x - rz * y + ry * z, -125.157 + rz * x + s * y - rx * z, 542.060 - ry * x + rx * y + s * z
+    (rx, ry, rz), s = (radians(seconds / 3600) for seconds in rotation), 1 + ppm / 1e6
+    x, y, z = tx + s * x - rz * y + ry * z, ty + rz * x + s * y - rx * z, tz - ry * x + rx * y + s * z
 
     a, e2 = 6378137.0, 0.00669437999014
     for _ in range(10):

@@ -9,12 +9,13 @@ import struct
 from contextlib import closing
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from hedgerow.functions.projection import DEGREES, GRID
+from hedgerow.functions.projection import DEGREES, GRID, IRISH_GRID, convert_arrays, identify
 from hedgerow.plans import ingest
 from hedgerow.plans.ingest import ATTRIBUTES
 from hedgerow.session import local_rows
@@ -24,12 +25,18 @@ from hedgerow.sources.inputs import SCHEMAS
 from hedgerow.sources.vectors import VectorFiles
 from tests import brute
 from tests.brute import box
-from tests.geodesy import grid_to_degrees
+from tests.geodesy import IRISH, grid_to_degrees
 from tests.support import assert_same_rows, downloads_of, tuples, written_files, written_rows
 
 # Shells run clockwise and holes anticlockwise, as shapefiles need.
 ISLANDS = [[box(0, 0, 9, 9)[::-1], box(1, 1, 2, 2)], [box(20, 0, 21.5, 1)[::-1]]]
 FEATURES = [("P1", 'Môr "Old"', 7.0, ISLANDS), ("P2", None, None, None), ("P3", "Plain", 0, ISLANDS[1:])]
+GRID_DEFINITION = (
+    'PROJCS["Grid",GEOGCS["Old",DATUM["Old",SPHEROID["Airy",6377563.396,299.3249646]],PRIMEM["Greenwich",0],'
+    'UNIT["Degree",0.0174532925199433]],PROJECTION["Transverse_Mercator"],PARAMETER["False_Easting",400000.0],'
+    'PARAMETER["False_Northing",-100000.0],PARAMETER["Central_Meridian",-2.0],PARAMETER["Scale_Factor",0.9996012717],'
+    'PARAMETER["Latitude_Of_Origin",49.0],UNIT["Meter",1.0]]'
+)
 
 
 def geopackage(features, id_column="code", epsg=GRID):
@@ -68,7 +75,7 @@ def shapefile(stem, features, deleted=()):
         rows += (b"*" if number in deleted else b" ") + b"".join(text.encode().center(20) for text in texts)
     fields = b"".join(struct.pack("11sc4xB15x", name.encode(), b"C", 20) for name in ATTRIBUTES)
     dbf = struct.pack("<4xIHH20x", len(features), 33 + len(fields), 61) + fields + b"\r" + rows
-    parts = {"shp": with_header(shp), "shx": with_header(shx), "dbf": dbf, "prj": b'PROJCS["Grid"]'}
+    parts = {"shp": with_header(shp), "shx": with_header(shx), "dbf": dbf, "prj": GRID_DEFINITION.encode()}
     return {f"{stem}.{suffix}": content for suffix, content in parts.items()}
 
 
@@ -152,7 +159,7 @@ def test_geoparquet_is_compressed_names_its_system_and_replaces_earlier_files(sp
     layer = local_rows(spark, rows, "dataset string, geometry binary")
     assert geoparquet.save(layer.limit(0), path, DEGREES).isEmpty()
     assert_same_rows(geoparquet.save(layer, path, GRID, file_per="dataset"), [(*row, GRID) for row in rows])
-    footers = [pq.read_metadata(file) for file in written_files(spark, path)]
+    footers = [pq.read_metadata(file) for file in written_files(path)]
     assert [geoparquet.primary_geometry(footer) for footer in footers] == [("geometry", GRID)] * 3
     assert {footer.row_group(0).column(1).compression for footer in footers} == {"GZIP"}
 
@@ -166,7 +173,7 @@ def test_a_task_that_fails_midway_leaves_no_half_written_file(spark, out):
     layer = spark.range(50_000, numPartitions=2).selectExpr("id", "binary(NULL) AS geometry")
     stored = geoparquet.save(layer.mapInArrow(fail_once, layer.schema), out, GRID)
     assert stored.selectExpr("count(*)", "count(DISTINCT id)").first() == (50_000, 50_000)
-    assert len(written_files(spark, out)) == 2
+    assert len(written_files(out)) == 2
 
 
 def test_records_may_hold_commas_quotes_and_line_breaks(spark, monkeypatch):
@@ -255,7 +262,7 @@ def test_downloaded_point_files_read_like_the_csv_module_reads_them(spark, data,
             except ValueError:
                 bad += 1
     assert_same_rows(ingest.read_headerless_csv(spark, data.folder, out), good)
-    assert len(written_rows(spark, f"{out}/quarantined_lines.parquet")) == bad > 0
+    assert len(written_rows(f"{out}/quarantined_lines.parquet")) == bad > 0
 
 
 def test_downloaded_geojson_reads_like_the_json_module_reads_it(spark, data, out):
@@ -272,7 +279,7 @@ def test_downloaded_geojson_reads_like_the_json_module_reads_it(spark, data, out
             values = map(feature["properties"].get, ATTRIBUTES)
             expected.append((path, number, *values, DEGREES, *summary(shape)))
     assert_same_rows(ingest.read_geojson(spark, data.folder, out).drop("geometry"), expected, tolerance=0)
-    reported = written_rows(spark, f"{out}/unreadable_geojson_files.parquet")
+    reported = written_rows(f"{out}/unreadable_geojson_files.parquet")
     assert sorted(path for path, _ in reported) == sorted(unreadable)
 
 
@@ -313,7 +320,7 @@ def test_datasets_are_converted_to_degrees_and_a_second_run_gives_the_same(spark
     ]
     for _ in range(2):
         assert_same_rows(ingest.convert_layers(spark, data.folder, out), expected, tolerance=1e-7)
-    assert len(written_files(spark, f"{out}/layers.parquet")) == len({row[0] for row in expected})
+    assert len(written_files(f"{out}/layers.parquet")) == len({row[0] for row in expected})
 
 
 def test_points_from_files_land_in_the_parishes_from_files(spark, data, chosen_features, out):
@@ -326,3 +333,28 @@ def test_points_from_files_land_in_the_parishes_from_files(spark, data, chosen_f
         near = [(own, shape) for own, shape, extent in parishes if brute.extents_meet(extent, point * 2, 1e-6)]
         if code != min((own for own, shape in near if brute.covers(shape, point)), default=None):
             assert min(brute.distance_to_edge(point, *edge) for _, shape in near for edge in brute.edges(shape)) < 9e-7
+
+
+def test_a_coordinate_system_is_known_by_all_its_parameters_and_not_by_its_name():
+    assert identify(GRID_DEFINITION) == identify(GRID_DEFINITION.lower().replace(",", ", ")) == GRID
+    for own, other in (("49.0", "49.5"), ("6377563", "6378137"), ('r",1.0', 'r",0.3048'), ("Transverse_", "")):
+        assert identify(GRID_DEFINITION.replace(own, other)) is None
+    assert identify('PROJCS["British_National_Grid"]') is identify(GRID_DEFINITION[14:]) is identify("") is None
+
+
+def test_the_irish_grid_converts_as_by_another_series_and_back():
+    position = np.array([[309_958.0], [371_707.0]])
+    found = np.ravel(convert_arrays(*position, IRISH_GRID, DEGREES))
+    assert found == pytest.approx(grid_to_degrees(*position.ravel(), IRISH), abs=1e-7)
+    back = convert_arrays(*convert_arrays(*position, IRISH_GRID, GRID), GRID, IRISH_GRID)
+    assert np.array(back) == pytest.approx(position, abs=0.005)
+
+
+def test_a_shapefile_in_an_unknown_system_is_reported_and_not_placed(spark, out):
+    files = shapefile("grid", FEATURES[:1]) | shapefile("site", FEATURES[:1]) | {"site.prj": 'PROJCS["Site"]'}
+    placed = ingest.place_by_declaration(downloads_of(spark, files), out).collect()
+    assert {(row.file_path, row.epsg, row.geometry is None) for row in placed} == {
+        ("grid.shp", GRID, False),
+        ("site.shp", None, True),
+    }
+    assert written_rows(f"{out}/unplaced_files.parquet") == [("site.shp", 'unknown coordinate system PROJCS["Site"]')]
