@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hedgerow.operators import crosswalks, lookups, overlay
+from hedgerow.operators import crosswalks, gaps, lookups, overlay
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.pairs import Pair, stack, unstack
 from hedgerow.plans.geography import PAIRS, Geography, named_after
@@ -129,10 +129,11 @@ def intersection_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return named_after(measures, left_code=NEW_SEATS, right_code=DISTRICTS)
 
 
-def approx_area_overlap(spark: SparkSession, data_dir: str, error: float = 0.019) -> DataFrame:
-    """Preview the land crosswalk from old to new seats, with every share right to within a stated error."""
-    shares = overlay.approximate_shares(Inputs(spark, data_dir).layers(), (OLD_SEATS, NEW_SEATS), error)
-    return named_after(shares, left_code=OLD_SEATS, right_code=NEW_SEATS)
+def approx_area_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the land crosswalk from old to new seats: shares of whole seats to six decimals, without the mask."""
+    overlap = Geography(Inputs(spark, data_dir), [(OLD_SEATS, NEW_SEATS)], names=()).by_area(min_share=0.0, clip=False)
+    shares = overlap.selectExpr("left_code", "right_code", "round(percentage_overlap_area, 6) AS area_share")
+    return named_after(shares.where("area_share > 0"), left_code=OLD_SEATS, right_code=NEW_SEATS)
 
 
 def polygon_intersects_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +149,9 @@ def layer_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ground = Ground.of(inputs.layers())
     overlaps = scratch.checkpoint(overlay.overlaps_within_layers(ground, LEAST_SHARED_AREA), "overlaps")
     return lookups.count_shared_postcodes(overlaps, inputs.points(), ground)
+
+
+def layer_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find land that a layer encloses but none of its areas covers, and the postcodes that are lost there."""
+    inputs = Inputs(spark, data_dir)
+    return gaps.enclosed_gaps(inputs.layers(), inputs.points().where(lookups.has_position()), LEAST_SHARED_AREA)
