@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BinaryType, NumericType
 
 from hedgerow.functions.sql_text import is_among, quoted
 from hedgerow.operators.ranking import row_numbers
@@ -17,6 +17,9 @@ from hedgerow.session import local_rows
 
 # A text column with at most this many different values has them listed as its allowed values.
 MAX_ENUM_VALUES = 12
+# A column that is declared as such a list is refused beyond this many.
+MAX_DECLARED_VALUES = 100_000
+CHANGE_COUNTS = ("old_rows", "new_rows", "rows_added", "rows_removed", "rows_changed")
 
 
 @dataclass(frozen=True)
@@ -87,10 +90,11 @@ class Profile:
     fields: list[Field]
 
     @classmethod
-    def of(cls, table: DataFrame) -> Profile:
+    def of(cls, table: DataFrame, enumerated: Sequence[str] | None = None) -> Profile:
         """Profile a table in two passes; the first proves which columns have few enough values to list.
 
-        Each pass collects one small entry per column.
+        Each pass collects one small entry per column. Given the ``enumerated`` columns, just their
+        values are listed. A binary column counts as text, with an empty example.
         """
         numeric = [isinstance(field.dataType, NumericType) for field in table.schema]
         columns = [f"c{index}" for index in range(len(numeric))]
@@ -99,9 +103,13 @@ class Profile:
         distinct = dict(values.where("col IS NOT NULL").distinct().groupBy("pos").count().collect())
 
         def facts(index: int, c: str) -> str:
-            listed = not numeric[index] and 0 < distinct.get(index, 0) <= MAX_ENUM_VALUES
-            enum = f"sort_array(collect_set(string({c})))" if listed else "NULL"
-            return f"struct(count_if({c} IS NULL) AS nulls, min({c}) AS least, {enum} AS enum)"
+            field, count = table.schema[index], distinct.get(index, 0)
+            listed = not numeric[index] and count <= MAX_ENUM_VALUES if enumerated is None else field.name in enumerated
+            if listed and count > MAX_DECLARED_VALUES:
+                raise ValueError(f"{field.name} has {count} different values, too many for a descriptor to list")
+            enum = f"sort_array(collect_set(string({c})))" if listed and count else "NULL"
+            least = "''" if isinstance(field.dataType, BinaryType) else f"min({c})"
+            return f"struct(count_if({c} IS NULL) AS nulls, {least} AS least, {enum} AS enum)"
 
         # The hash function skips nulls, so each column also says whether it is one.
         row_hash = f"xxhash64({', '.join(f'{c} IS NULL, {c}' for c in columns)})"
@@ -172,6 +180,15 @@ def diff_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return totals.selectExpr("inline(fields)", "old_rows", "new_rows")
 
 
+def count_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of ``CHANGE_COUNTS``. Rows are matched by a unique key, and compared in the columns that both have."""
+    shared = [f"`{name}`" for name in old.columns if name in new.columns]
+    identity = f"struct({', '.join(f'`{name}`' for name in key)}) AS key"
+    before, after = (table.selectExpr(identity, f"struct({', '.join(shared)})") for table in (old, new))
+    counts = "count(old)", "count(new)", "count_if(old IS NULL)", "count_if(new IS NULL)", "count_if(old != new)"
+    return before.join(after, "key", "full").toDF("key", "old", "new").selectExpr(*counts).toDF(*CHANGE_COUNTS)
+
+
 def change_log_entry(differences: DataFrame) -> dict:
     """Sum up the result of ``diff_versions``, which has one row per field."""
     fields = differences.collect()

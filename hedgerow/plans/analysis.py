@@ -8,42 +8,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.operators import crosswalks, graph
+from hedgerow.operators.pairs import Pair, stack
 from hedgerow.plans.geography import PAIRS, Geography, named_after
+from hedgerow.plans.overlaps import stored_crosswalks
 from hedgerow.sources.inputs import DISTRICTS, NEW_SEATS, OLD_SEATS
 from hedgerow.storage import scratch, tables
 
 # An area really spans another only where more than this share of its people live there.
 PARTNER_SHARE = 0.05
+SEATS_TO_DISTRICTS = ((OLD_SEATS, DISTRICTS), (NEW_SEATS, DISTRICTS))
 
 
-def _seats_to_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Geography.of(spark, data_dir, (OLD_SEATS, DISTRICTS), (NEW_SEATS, DISTRICTS)).combined()
+def _combined(spark: SparkSession, data_dir: str, build_dir: str | None, pairs: Sequence[Pair]) -> DataFrame:
+    """Combined crosswalks. A ``build_dir`` supplies those that are finished there, and keeps the others."""
+    if build_dir:
+        return stack(stored_crosswalks(spark, data_dir, build_dir, pairs))
+    return Geography.of(spark, data_dir, *pairs).combined()
 
 
-def split_distribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def split_distribution(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, build_dir: str | None = None
+) -> DataFrame:
     """Compare how many old and new seats are split across one, two, three or more districts."""
     labels = {OLD_SEATS: "cons_2010", NEW_SEATS: "cons_2025"}
-    splits = crosswalks.split_distribution(_seats_to_districts(spark, data_dir), labels, PARTNER_SHARE)
-    splits = scratch.checkpoint(splits, "splits")
+    crosswalk = _combined(spark, data_dir, build_dir, SEATS_TO_DISTRICTS)
+    splits = scratch.checkpoint(crosswalks.split_distribution(crosswalk, labels, PARTNER_SHARE), "splits")
     tables.save_csv(splits, f"{scratch.output_folder(spark, out_dir)}/split_distribution.csv", ["partners"])
     return splits
 
 
-def minority_share(spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (0.5,)) -> DataFrame:
+def minority_share(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (0.5,), build_dir: str | None = None
+) -> DataFrame:
     """Count the people whose district holds under half of their seat, under the old and the new seats."""
-    shares = crosswalks.minority_share(_seats_to_districts(spark, data_dir), [OLD_SEATS, NEW_SEATS], thresholds)
+    crosswalk = _combined(spark, data_dir, build_dir, SEATS_TO_DISTRICTS)
+    shares = crosswalks.minority_share(crosswalk, [OLD_SEATS, NEW_SEATS], thresholds)
     return shares.withColumnRenamed("left_layer", "parl")
 
 
-def partners_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def partners_per_area(spark: SparkSession, data_dir: str, build_dir: str | None = None) -> DataFrame:
     """List the districts that each old and new seat really spans, and its main one."""
-    found = crosswalks.partners(_seats_to_districts(spark, data_dir), PARTNER_SHARE).drop("right_layer")
+    crosswalk = _combined(spark, data_dir, build_dir, SEATS_TO_DISTRICTS)
+    found = crosswalks.partners(crosswalk, PARTNER_SHARE).drop("right_layer")
     return found.withColumnsRenamed({"left_layer": "layer", "left_code": "seat_code", "main_partner": "main_district"})
 
 
-def best_fit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_fit_lookup(spark: SparkSession, data_dir: str, build_dir: str | None = None) -> DataFrame:
     """Turn each crosswalk into a plain lookup: the one area that holds most of each left area."""
-    return crosswalks.best_fit(Geography.of(spark, data_dir, *PAIRS).combined())
+    return crosswalks.best_fit(_combined(spark, data_dir, build_dir, PAIRS))
 
 
 def crosswalk_share_audit(spark: SparkSession, data_dir: str) -> DataFrame:

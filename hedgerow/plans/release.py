@@ -2,48 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.functions.projection import DEGREES, GRID
-from hedgerow.operators import lookups
+from hedgerow.operators import changes, crosswalks, lookups
+from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers
 from hedgerow.operators.locate import POSITION, one_row_per_area
-from hedgerow.operators.pairs import Pair, stack
-from hedgerow.operators.quality import Profile, validate
+from hedgerow.operators.pairs import Pair, stack, unstack
+from hedgerow.operators.quality import CHANGE_COUNTS, validate
 from hedgerow.plans.geography import PAIRS, Geography
 from hedgerow.plans.lookups import as_point_file_rows
 from hedgerow.plans.overlaps import CROSSWALK_INPUTS, build_crosswalks, stored_crosswalks, table_name
 from hedgerow.plans.seats import seat_rules, seat_table
 from hedgerow.session import for_each, local_rows, once, side_by_side
-from hedgerow.sources import geoparquet
+from hedgerow.sources import geoparquet, packages
 from hedgerow.sources.inputs import DATA_ZONES, DISTRICTS, NEW_SEATS, OLD_SEATS, PUBLISHERS, SMALL_AREAS, Inputs
+from hedgerow.sources.packages import Resource
 from hedgerow.storage import scratch, tables
 from hedgerow.storage.stages import Stages
 
+FIRST_VERSION = "1.0.0"
+# The columns of the seat table whose allowed values its descriptor lists.
+SEAT_ENUMS = ("nation", "region", "con_type")
 
-def _add_resource(package: str, pair: Pair, table: DataFrame) -> dict:
-    """Write a crosswalk into a package as Parquet, CSV and a descriptor, which is returned."""
-    spark, name = table.sparkSession, table_name(pair, "combo")
-    stem, ordered = f"{package}/{name.removesuffix('.parquet')}", tables.in_order(table, pair)
-    profile, *_ = side_by_side(
-        spark,
-        lambda: Profile.of(table),
-        lambda: ordered.write.parquet(f"{stem}.parquet"),
-        lambda: tables.write_csv(ordered, f"{stem}.csv"),
-    )
-    descriptor = profile.descriptor(name)
-    tables.write_json(spark, f"{stem}.resource.json", descriptor)
-    return descriptor
+
+def _crosswalk_resources(combined: Mapping[Pair, DataFrame]) -> list[Resource]:
+    return [Resource(table_name(pair, "combo").removesuffix(".parquet"), rows, pair) for pair, rows in combined.items()]
 
 
-def publish_crosswalk_package(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_crosswalk_package(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = FIRST_VERSION
+) -> DataFrame:
     """Publish the crosswalks as a data package of Parquet, CSV and descriptors, which appears whole or not at all."""
     folder = scratch.output_folder(spark, out_dir)
-    crosswalks = stored_crosswalks(spark, data_dir, folder, PAIRS)
-    with tables.new_version(spark, f"{folder}/package") as package:
-        descriptors = for_each(spark, lambda pair: _add_resource(package, pair, crosswalks[pair]), PAIRS)
-        tables.write_json(spark, f"{package}/datapackage.json", {"name": "crosswalks", "resources": descriptors})
+    resources = _crosswalk_resources(stored_crosswalks(spark, data_dir, folder, PAIRS))
+    descriptors = packages.publish(spark, f"{folder}/package", "crosswalks", version, resources)
 
     def facts(descriptor: dict) -> tuple:
         left, right, *_ = descriptor["schema"]["fields"]
@@ -62,6 +60,100 @@ def _with_reason(seats: DataFrame) -> DataFrame:
     return seats.join(shared, "short_code", "left").withColumn("reason", F.expr(reason)).drop("count")
 
 
+def _as_layer(judged: DataFrame) -> Layers:
+    """The usable seats in whole metres, like the other layers, so that borders which are meant to be the same are."""
+    return Layers.declare(judged.where("reason IS NULL"), "short_code", NEW_SEATS, DEGREES).converted_to(GRID, digits=0)
+
+
+def publish_seat_packages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = FIRST_VERSION
+) -> DataFrame:
+    """Publish the merged seats and their postcode lookup as two data packages, and list the fields they describe.
+
+    The seat rules are checked on the packaged table. Failed ones are recorded and do not stop the job.
+    """
+    folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)
+    seats = scratch.checkpoint(seat_table(inputs), "seats")
+
+    def publish(resource: Resource) -> dict:
+        return packages.publish(spark, f"{folder}/{resource.name}_package", resource.name, version, [resource])[0]
+
+    def publish_seats() -> dict:
+        descriptor = publish(Resource("seats", seats, epsg=DEGREES, enumerated=SEAT_ENUMS))
+        packaged = geoparquet.read(spark, f"{folder}/seats_package/{descriptor['path']}", seats.schema)
+        tables.save(validate(packaged, seat_rules()), f"{folder}/seat_checks.parquet")
+        return descriptor
+
+    def publish_lookup() -> dict:
+        lookup = lookups.published_lookup(inputs.points(), Ground.of(_as_layer(_with_reason(seats))), NEW_SEATS)
+        return publish(Resource("postcode_lookup", scratch.checkpoint(lookup, "lookup"), ["postcode"], enumerated=()))
+
+    def rows(descriptor: dict) -> Iterator[tuple]:
+        for number, field in enumerate(descriptor["schema"]["fields"], 1):
+            example, rules = field["example"], field["constraints"]
+            examples = (None, example and float(example)) if field["type"] == "number" else (example, None)
+            facts = descriptor["row_count"], rules["unique"], *examples, rules.get("enum") and "|".join(rules["enum"])
+            yield descriptor["name"], field["name"], number, field["type"], *facts, descriptor["hash"]
+
+    columns = """resource string, field_name string, field_no int, field_type string, row_count bigint,
+                 is_unique boolean, example_text string, example_number double, enum_values string, content_hash string"""
+    return local_rows(spark, chain(*map(rows, side_by_side(spark, publish_seats, publish_lookup))), columns)
+
+
+def log_changes(spark: SparkSession, old: str, new: str, log_dir: str) -> DataFrame:
+    """Compare two stored packages by resource, and write the change log's one entry for the new one's version."""
+    version = tables.load_document(spark, f"{new}/{packages.DESCRIPTOR}")["version"]
+    found = packages.compare(spark, old, new)
+    entry = {"version": version, "data_changed": [each["resource"] for each in found if each["status"] == "changed"]}
+    for kind in ("fields_added", "fields_removed"):
+        entry[kind] = {each["resource"]: each[kind] for each in found if each[kind]}
+    tables.save_document(spark, f"{log_dir}/{version}.json", entry)
+
+    rows = (tuple(each[name] for name in ("resource", "status", *CHANGE_COUNTS)) for each in found)
+    return local_rows(spark, rows, "resource string, status string, " + ", ".join(f"{n} bigint" for n in CHANGE_COUNTS))
+
+
+def release_change_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, old: str = FIRST_VERSION, new: str = "1.1.0"
+) -> DataFrame:
+    """Publish a release before and after the postcode changes, and log which of its resources differ.
+
+    An ``old`` release that is already stored is compared as it is.
+    """
+    if old == new:
+        raise ValueError("the two releases need different versions")
+    folder, geography = scratch.output_folder(spark, out_dir), Geography.of(spark, data_dir, *PAIRS)
+    inputs, by_area = geography.inputs, once(lambda: scratch.checkpoint(geography.by_area(), "area"))
+    seats = inputs.table("boundaries").where(F.col("layer") == NEW_SEATS).select("area_code", "area_name", "geometry")
+
+    def publish(version: str, points: DataFrame) -> None:
+        def combined() -> DataFrame:
+            by_people = geography.by_population(geography.contained(postcodes=points))
+            return scratch.checkpoint(crosswalks.combine(by_area(), by_people), "combined")
+
+        def published() -> DataFrame:
+            return scratch.checkpoint(lookups.published_lookup(points, geography.ground, NEW_SEATS), "lookup")
+
+        stacked, lookup = side_by_side(spark, combined, published)
+        resources = [
+            Resource("seat_boundaries", seats, ["area_code"], GRID, enumerated=()),
+            Resource("published_lookup", lookup, ["postcode"]),
+            *_crosswalk_resources({pair: unstack(stacked, pair) for pair in PAIRS}),
+        ]
+        packages.publish(spark, f"{folder}/releases/{version}", "release", version, resources)
+
+    def publish_old() -> None:
+        if not tables.exists(spark, f"{folder}/releases/{old}"):
+            publish(old, inputs.points())
+
+    def publish_new() -> None:
+        deciding = changes.deciding_changes(inputs.table("postcode_changes"))
+        publish(new, scratch.checkpoint(changes.upsert(inputs.points().distinct(), deciding), "points"))
+
+    side_by_side(spark, publish_old, publish_new)
+    return log_changes(spark, f"{folder}/releases/{old}", f"{folder}/releases/{new}", f"{folder}/change_log")
+
+
 def full_release_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the publishers' seats, place all postcodes and build every crosswalk against those seats.
 
@@ -73,18 +165,16 @@ def full_release_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     stages = Stages.over(spark, scratch.output_folder(spark, out_dir), sources)
 
     written = stages.run("seats.parquet", lambda folder: geoparquet.write(seat_table(inputs), folder, DEGREES))
-    seats = geoparquet.read(spark, written).drop("epsg")
+    seats = geoparquet.read(spark, written, pattern=tables.OWN_FILES).drop("epsg")
     judged = _with_reason(seats)
-    usable = Layers.declare(judged.where("reason IS NULL"), "short_code", NEW_SEATS, DEGREES)
-    # Whole metres, like the other layers, so that borders which are meant to be the same are.
-    layers = inputs.layers(SMALL_AREAS, DISTRICTS, OLD_SEATS, DATA_ZONES) + usable.converted_to(GRID, digits=0)
+    layers = inputs.layers(SMALL_AREAS, DISTRICTS, OLD_SEATS, DATA_ZONES) + _as_layer(judged)
     geography = Geography(inputs, pairs=PAIRS, layers=layers)
     contained = once(lambda: scratch.checkpoint(geography.contained().drop(*POSITION), "contained"))
 
     def published() -> DataFrame:
         return lookups.published_lookup(inputs.points(), geography.ground, NEW_SEATS)
 
-    crosswalks, *_ = side_by_side(
+    combined, *_ = side_by_side(
         spark,
         lambda: build_crosswalks(geography, stages, contained),
         lambda: stages.table("wide_lookup.parquet", lambda: one_row_per_area(contained(), *geography.names)),
@@ -93,4 +183,4 @@ def full_release_build(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: stages.table("proxy_points.parquet", lambda: as_point_file_rows(geography.proxy_points())),
         lambda: stages.table("postcode_seats.parquet", published, ["postcode"]),
     )
-    return stack(crosswalks)
+    return stack(combined)

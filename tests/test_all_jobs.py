@@ -15,6 +15,8 @@ FIXED_ROWS = {
     "minority_share": 2,
     "profile_table": 10,
     "publish_crosswalk_package": 5,
+    "publish_seat_packages": 17,
+    "release_change_log": 7,
     "validate_seat_table": 13,
 }
 

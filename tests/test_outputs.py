@@ -6,19 +6,22 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pandas as pd
 import pytest
 
 from hedgerow import cli
-from hedgerow.plans import lookups, overlaps, release, seats
+from hedgerow.plans import analysis, boundaries, ingest, lookups, overlaps, release, seats
 from hedgerow.plans.geography import PAIRS
-from hedgerow.storage import scratch, tables
+from hedgerow.storage import files, scratch, tables
 from hedgerow.storage.stages import Stages
 from tests import brute
 from tests.support import assert_same_rows, tuples, written_files, written_rows
 
 
 def versions(folder):
-    return {path.name: len(list(path.glob("v*"))) for path in Path(folder).iterdir()}
+    """How often each table of a folder has been written."""
+    published = (path for path in Path(folder).iterdir() if path.name[0] not in "._")
+    return {path.name: 1 + len(list(Path(folder).glob(f"_versions/{path.name}.v*"))) for path in published}
 
 
 def csv_rows(files):
@@ -40,6 +43,64 @@ def test_a_write_that_stops_leaves_the_old_table(spark, out):
     assert tables.load(spark, out).count() == 3
 
 
+def test_a_run_that_stops_between_its_two_renames_is_finished_by_the_next(spark, out, monkeypatch):
+    tables.save(spark.range(2), out)
+    move = files.move
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", lambda spark, source, target: stop() if target == out else move(spark, source, target))
+        tables.save(spark.range(3), out)
+    assert tables.load(spark, out).count() == 3
+
+
+def test_files_of_others_stay_and_their_tables_are_not_replaced(spark, tmp_path, out):
+    tables.save(spark.range(2), out)
+    Path(out, "notes.txt").write_text("mine")
+    assert tables.save(spark.range(3), out).count() == 3 and Path(out, "notes.txt").read_text() == "mine"
+
+    spark.range(1).write.parquet(foreign := str(tmp_path / "foreign"))
+    with pytest.raises(FileExistsError):
+        tables.save(spark.range(2), foreign)
+    assert len(pd.read_parquet(foreign)) == 1
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (seats.harmonise_boundaries, "seats.parquet"),
+        (boundaries.split_layer_files, "*.parquet"),
+        (ingest.convert_layers, "layers.parquet"),
+        (release.publish_crosswalk_package, "package/PARL10_PARL25_combo_overlap.parquet"),
+    ],
+)
+def test_any_reader_finds_one_copy_after_a_rerun_and_after_a_stop(spark, tiny, out, monkeypatch, job, table):
+    job(spark, tiny.folder, out)
+    (path,) = Path(out).glob(table)
+    rows = len(pd.read_parquet(path))
+    job(spark, tiny.folder, out)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stop)
+        job(spark, tiny.folder, out)
+    assert len(pd.read_parquet(path)) == spark.read.parquet(str(path)).count() == rows > 0
+    assert not list(Path(out).glob("_versions/*.writing*"))
+
+
+def test_the_seat_packages_say_what_their_files_hold(spark, tiny, out):
+    found = release.publish_seat_packages(spark, tiny.folder, out).drop("content_hash")
+    expected = []
+    for resource in ("seats", "postcode_lookup"):
+        table = pd.read_parquet(f"{out}/{resource}_package/{resource}.parquet")
+        assert sum(len(pd.read_csv(f)) for f in written_files(f"{out}/{resource}_package/{resource}.csv", "*.csv")) == len(table)
+        for number, (name, column) in enumerate(table.items(), 1):
+            values = sorted(column.dropna().unique())
+            least = "" if name == "geometry" else next(iter(values), None)
+            kind, *examples = ("number", None, least) if column.dtype == float else ("string", least, None)
+            listed = "|".join(values) if name in release.SEAT_ENUMS else None
+            expected.append((resource, name, number, kind, len(table), len(values) == len(table), *examples, listed))
+    assert_same_rows(found, expected)
+    assert table["postcode"].is_monotonic_increasing and table["short_code"].str.startswith(seats.ID_PREFIX).any()
+    assert_same_rows(written_rows(f"{out}/seat_checks.parquet"), tiny.defined("validate_seat_table"))
+
+
 def test_a_stage_is_redone_only_when_its_inputs_change(spark, tmp_path, out):
     source = tmp_path / "input"
     for content, offered, expected in (("a", 1, 1), (None, 2, 1), ("ab", 3, 3)):
@@ -72,7 +133,7 @@ def test_a_lookup_takes_any_layer_and_checks_its_arguments_first(spark, tiny, ou
     assert not Path(out).exists()
     lookup = lookups.assign_points(spark, tiny.folder, out, "LAD23", "area_name", "district")
     assert lookup.columns == ["postcode", "district"]
-    written = written_rows(spark, f"{out}/postcode_lookup.parquet")
+    written = written_rows(f"{out}/postcode_lookup.parquet")
     assert written == sorted(written, key=lambda row: row[0])
     names = {row["area_code"]: row["area_name"] for row in tiny.rows("boundaries")}
     districts = tuples(tiny.defined("multi_layer_lookup").select(["postcode", "lad23"]))
@@ -81,9 +142,9 @@ def test_a_lookup_takes_any_layer_and_checks_its_arguments_first(spark, tiny, ou
 
 def test_the_published_lookup_is_sorted_counted_and_unique(spark, tiny, tmp_path, out):
     lookups.published_lookup(spark, tiny.folder, out)
-    rows = written_rows(spark, f"{out}/postcode_seats.parquet")
+    rows = written_rows(f"{out}/postcode_seats.parquet")
     assert rows == sorted(rows)
-    assert csv_rows(written_files(spark, f"{out}/postcode_seats.csv", "*.csv")) == [(p, code or "") for p, code in rows]
+    assert csv_rows(written_files(f"{out}/postcode_seats.csv", "*.csv")) == [(p, code or "") for p, code in rows]
     assert tables.load_document(spark, f"{out}/postcode_seats.json") == {"row_count": len(rows)}
 
     first = tiny.rows("postcode_points")[0]
@@ -101,17 +162,18 @@ def test_a_stopped_batch_keeps_its_tables_and_its_package_appears_whole(spark, t
 
     monkeypatch.setattr(overlaps.Ground, "of", stop)
     assert_same_rows(overlaps.crosswalk_batch(spark, tiny.folder, out), tiny.defined("crosswalk_batch"))
+    assert_same_rows(analysis.best_fit_lookup(spark, tiny.folder, build_dir=out), tiny.defined("best_fit_lookup"))
     assert list(versions(out).values()) == [1] * 3 * len(PAIRS)
     for kind, key in (("area", lambda row: row[4]), ("pop", lambda row: row[2]), ("combo", lambda row: row[:2])):
-        rows = written_rows(spark, f"{out}/LSOA11_PARL25_{kind}_overlap.parquet")
+        rows = written_rows(f"{out}/LSOA11_PARL25_{kind}_overlap.parquet")
         assert rows == sorted(rows, key=key)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "write_json", stop)
         release.publish_crosswalk_package(spark, tiny.folder, out)
-    assert tables.current(spark, f"{out}/package") is None
+    assert not Path(out, "package").exists()
     release.publish_crosswalk_package(spark, tiny.folder, out)
-    package = Path(tables.current(spark, f"{out}/package"))
+    package = Path(out, "package")
     for resource in json.loads((package / "datapackage.json").read_text())["resources"]:
         table = package / resource["path"]
         assert json.loads(table.with_suffix(".resource.json").read_text()) == resource
@@ -144,12 +206,12 @@ def test_a_release_is_built_against_the_publishers_seats_and_survives_a_stop(spa
         "postcode_seats": "published_lookup",
     }
     for table, definition in definitions.items():
-        assert_same_rows(written_rows(spark, f"{out}/{table}.parquet"), expected.defined(definition))
-    assert len(written_rows(spark, f"{out}/seats_set_aside.parquet")) == len(codes) - len(code_of)
+        assert_same_rows(written_rows(f"{out}/{table}.parquet"), expected.defined(definition))
+    assert len(written_rows(f"{out}/seats_set_aside.parquet")) == len(codes) - len(code_of)
 
 
 def test_the_command_line_runs_a_job_with_its_parameters(spark, tiny, out):
     cli.main(["preview_points", tiny.folder, "--out", out, "--set", "rows=2"])
-    assert len(written_rows(spark, f"{out}/results/preview_points.parquet")) == 2
+    assert len(written_rows(f"{out}/results/preview_points.parquet")) == 2
     with pytest.raises(SystemExit):
         cli.main(["preview_points", tiny.folder, "--set", "colour=red"])
