@@ -20,7 +20,9 @@ matches AS (
         unnest(range(len(gaps))) AS number
     FROM (
         SELECT
-            *, regexp_extract_all(text, pattern) AS found, regexp_extract_all(text, pattern, measured_group) AS measured,
+            *,
+            regexp_extract_all(text, pattern) AS found,
+            regexp_extract_all(text, pattern, measured_group) AS measured,
             regexp_split_to_array(text, pattern) AS gaps
         FROM documents, kinds
     )
@@ -126,6 +128,7 @@ kept AS (
     GROUP BY doc_id
 )
 SELECT
-    doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed, sha256(coalesce(joined, '')) AS kept_sha256
+    doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(joined, '')) AS kept_sha256
 FROM words LEFT JOIN kept USING (doc_id)
 """

@@ -56,7 +56,8 @@ class KdSharding:
         table gives an empty result.
         """
         corpus = Corpus.of(documents)
-        marked, found = corpus.attach(settle(documents.sparkSession, lambda: self._places(corpus, dimensions), "shards"))
+        places = settle(documents.sparkSession, lambda: self._places(corpus, dimensions), "shards")
+        marked, found = corpus.attach(places)
         return marked.withColumns({name: F.col(found)[name] for name in ("size", "shard", "slot")}).drop(found)
 
     def _places(self, corpus: Corpus, dimensions: Sequence[Column | str]) -> DataFrame:
@@ -73,7 +74,7 @@ class KdSharding:
             points = keyed.join(F.broadcast(cuts), "shard", "left").selectExpr(
                 *points.columns[:-2],
                 "int(if(key > cut, shard + leaves DIV 2, shard)) AS shard",
-                "int(CASE WHEN key > cut THEN leaves - leaves DIV 2 WHEN key <= cut THEN leaves DIV 2 ELSE 1 END) leaves",
+                "int(if(key > cut, leaves - leaves DIV 2, greatest(leaves DIV 2, 1))) AS leaves",
             )
         numbered = row_numbers(points.select("doc", "size", "shard"), ["shard"], ["doc"], "slot")
         return numbered.withColumn("slot", F.col("slot") - 1)
@@ -128,5 +129,6 @@ def _medians(keyed: DataFrame, slack: float) -> DataFrame:
         left = bins.selectExpr("shard", "low", "high", "bytes", f"coalesce(wanted, {at_first}) - ({before}) AS wanted")
         too_coarse = f"count_if(low < high AND bytes > {2 * slack}) AS unsettled"
         ranges, found = scratch.checkpoint_and_measure(left.where("wanted > 0 AND wanted <= bytes"), "cuts", too_coarse)
-        inside, unsettled = keyed.join(F.broadcast(ranges), "shard").where("key BETWEEN low AND high"), found["unsettled"]
+        inside = keyed.join(F.broadcast(ranges), "shard").where("key BETWEEN low AND high")
+        unsettled = found["unsettled"]
     return ranges.selectExpr("shard", "if(2 * wanted >= bytes, high, low - 1) AS cut")

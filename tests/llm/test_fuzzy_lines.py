@@ -28,7 +28,8 @@ def test_lines_are_grouped_as_by_all_pairs(spark, small_tasks):
     first = similar_components([shingle_set(line.lower(), 5) for line in lines])
     places = [range(start, start + 5) for start in range(0, len(lines), 5)]
     found = FuzzyLines().remove(documents(spark, ["\n".join(lines[i] for i in own) for own in places]))
-    assert [row[1] for row in sorted(tuples(found))] == ["\n".join(lines[i] for i in own if first[i] == i) for own in places]
+    expected = ["\n".join(lines[i] for i in own if first[i] == i) for own in places]
+    assert [row[1] for row in sorted(tuples(found))] == expected
 
 
 def test_odd_rows(spark):

@@ -65,7 +65,7 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, tiny, tmp_path):
         "\n".join(" ".join(words[start : start + 100]) + "." for start in range(0, 400, 100)),
         f"{prose(5, 60)} {question.upper()} {prose(6, 60)}",
     ]
-    rows = [{"doc_id": i, "text": text, "lang": "xx", "source": "s", "n_chars": len(text)} for i, text in enumerate(texts)]
+    rows = [{"doc_id": i, "text": text, "lang": "xx", "n_chars": len(text)} for i, text in enumerate(texts)]
     folder = tiny.copy_with(tmp_path, documents=rows, benchmark=[{"item_id": 0, "text": question}]).folder
 
     docs = jobs.read_table(spark, folder, "documents")
@@ -79,7 +79,7 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, tiny, tmp_path):
     assert [row.text for row in found[1:]] == [f"{prose(2, 50)}\n{prose(3, 9)}", prose(4, 50)]
 
     encoded = sorted(corpus_pipeline.run(spark, folder).collect())
-    assert [(row.doc_id, row.n_chars, row.round_trip) for row in encoded] == [(r.doc_id, r.n_chars, True) for r in found]
+    assert [(r.doc_id, r.n_chars, r.round_trip) for r in encoded] == [(r.doc_id, r.n_chars, True) for r in found]
 
 
 @pytest.mark.parametrize(

@@ -30,7 +30,8 @@ def as_unigram(tidy):
     for piece in kept:
         proto.pieces.add(piece=piece.piece, type=piece.type, score=-5 - 9 * chance.random())
     if tidy:
-        proto.normalizer_spec.ParseFromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
+        normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc")
+        proto.normalizer_spec.ParseFromString(normaliser.serialized_normalizer_spec())
         for option in ("add_dummy_prefix", "remove_extra_whitespaces", "escape_whitespaces"):
             setattr(proto.normalizer_spec, option, True)
     return proto.SerializeToString()
