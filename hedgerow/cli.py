@@ -16,18 +16,22 @@ from hedgerow import plans
 from hedgerow.session import build_session
 from hedgerow.storage import tables
 
+JOB_MODULES = (
+    *(f"{plans.__name__}.{module.name}" for module in pkgutil.iter_modules(plans.__path__)),
+    "hedgerow.streaming.jobs",
+)
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that needs only a session and a data folder."""
+
+def jobs(modules: Sequence[str] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of some modules that needs only a session and a data folder."""
 
     def is_job(function: Callable) -> bool:
         parameters = inspect.signature(function).parameters.values()
         return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
 
-    modules = [f"{plans.__name__}.{module.name}" for module in pkgutil.iter_modules(plans.__path__)]
     return {
         name: function
-        for module in map(importlib.import_module, [*modules, "hedgerow.streaming.jobs"])
+        for module in map(importlib.import_module, modules)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and not name.startswith("_") and is_job(function)
     }
@@ -59,8 +63,8 @@ def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    available = jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> None:
+    available = jobs(modules)
     parser = _parser(available)
     arguments = parser.parse_args(argv)
     job, options = available[arguments.job], dict(arguments.set)

@@ -67,37 +67,42 @@ def as_of(lines: DataFrame, history: DataFrame, code: str, time: str = "pasted_a
 
     ``history`` has periods from ``valid_from`` up to ``valid_to``, where null is open. Only the very
     postcode counts. If several stored ones clean alike, the smallest code that holds wins.
-
-    Lines are not paired with all periods of their postcode. A period holds between its start and its
-    end, so those and the distinct times asked for are swept in order, day by day.
     """
-    keyed = with_keys(lines)
-    asked = scratch.checkpoint(keyed.selectExpr("postcode_key", f"{time} AS at").dropna().distinct(), "asked")
+    keyed = with_keys(lines).selectExpr("*", f"struct(postcode_key, {time} AS at) AS question")
+    asked = scratch.checkpoint(keyed.select("question.*").dropna().distinct(), "asked")
     periods = with_keys(history, "postcode").join(asked.select("postcode_key").distinct(), "postcode_key")
-    periods = scratch.checkpoint(periods.select("postcode_key", "postcode", "valid_from", "valid_to", code), "periods")
+    periods = periods.selectExpr("postcode_key", "postcode", "valid_from", "valid_to", f"{code} AS code")
+    states = _states_at(asked, scratch.checkpoint(periods, "periods"))
+    answers = states.groupBy(F.struct("postcode_key", "at").alias("question")).agg(
+        F.expr("any(state.live IS TRUE) AS live"), F.expr("min(IF(state.live, state.code, NULL)) AS code")
+    )
+    status = """
+        CASE WHEN NOT well_formed THEN 'malformed' WHEN excluded THEN 'excluded' WHEN live IS NULL THEN 'unknown'
+             WHEN NOT live THEN 'not_live' WHEN code IS NULL THEN 'no_seat' ELSE 'converted' END AS status
+    """
+    return look_up(keyed, answers, "question").selectExpr(*lines.columns, status, f"code AS {code}")
+
+
+def _states_at(asked: DataFrame, periods: DataFrame) -> DataFrame:
+    """For each ``postcode_key`` and time ``at``, the ``state`` of every stored postcode with that key.
 
+    Times are not paired with all periods of their postcode. They are swept in order with the periods'
+    starts and ends, day by day, so a postcode that is pasted and changed without end fills no task.
+    """
+    own = ["postcode_key", "postcode"]
     # At one instant, an end comes before a start, and both before a question.
-    state = f"struct({{}} AS live, {code} AS code)"
-    ends = periods.where("valid_to IS NOT NULL").selectExpr("postcode", "valid_to AS at", "0 AS turn", state.format(False))
-    starts = periods.selectExpr("postcode", "valid_from", "1", state.format(True))
-    spellings = periods.select("postcode_key", "postcode").distinct()
-    questions = look_up(asked, spellings, "postcode_key", "inner").selectExpr("postcode", "at", "2", "NULL")
-    events = ends.union(starts).union(questions).toDF("postcode", "at", "turn", "state").withColumn("day", F.to_date("at"))
-
-    days = events.groupBy("postcode", "day").agg(F.expr("max_by(state, IF(turn < 2, (at, turn), NULL)) AS last"))
+    ends = periods.dropna(subset="valid_to").selectExpr(*own, "valid_to", "0", "struct(false AS live, code)")
+    starts = periods.selectExpr(*own, "valid_from", "1", "struct(true AS live, code)")
+    questions = look_up(asked, periods.select(own).distinct(), "postcode_key", "inner")
+    events = ends.union(starts).union(questions.selectExpr(*own, "at", "2", "NULL")).toDF(*own, "at", "turn", "state")
+    events = events.withColumn("day", F.to_date("at"))
+
+    days = events.groupBy("postcode", "day").agg(F.expr("max_by(state, IF(turn < 2, (at, turn), NULL)) AS evening"))
     earlier = "PARTITION BY postcode ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    mornings = days.selectExpr("postcode", "day", f"last(last, true) OVER ({earlier}) AS morning")
+    mornings = days.selectExpr("postcode", "day", f"last(evening, true) OVER ({earlier}) AS morning")
     today = "last(state, true) OVER (PARTITION BY postcode, day ORDER BY at, turn ROWS UNBOUNDED PRECEDING) AS today"
     swept = events.selectExpr("*", today).where("turn = 2").join(mornings, ["postcode", "day"])
-    holding = with_keys(swept, "postcode").selectExpr("(postcode_key, at) AS question", "coalesce(today, morning) AS s")
-    answers = holding.groupBy("question").agg(F.expr("any(s.live IS TRUE) live"), F.expr("min(IF(s.live, s.code, NULL)) code"))
-
-    status = """
-        CASE WHEN NOT well_formed THEN 'malformed' WHEN excluded THEN 'excluded' WHEN live IS NULL THEN 'unknown'
-             WHEN NOT live THEN 'not_live' WHEN code IS NULL THEN 'no_seat' ELSE 'converted' END AS status
-    """
-    answered = look_up(keyed.selectExpr("*", f"(postcode_key, {time} AS at) AS question"), answers, "question")
-    return answered.selectExpr(*lines.columns, status, f"code AS {code}")
+    return swept.selectExpr("postcode_key", "at", "coalesce(today, morning) AS state")
 
 
 def quality(answered: DataFrame) -> DataFrame:

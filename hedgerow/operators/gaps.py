@@ -46,18 +46,21 @@ def enclosed_gaps(layers: Layers, points: DataFrame, min_area: float) -> DataFra
     shared = scratch.checkpoint(shared.where(F.col("code_a").startswith(_PART)), "borders")
     between_parts = F.col("code_b").startswith(_PART)
 
-    joined = graph.connected_groups(parts.drop("geometry"), shared.where(between_parts), F.max("is_open").alias("is_sea"))
+    is_sea = F.max("is_open").alias("is_sea")
+    joined = graph.connected_groups(parts.drop("geometry"), shared.where(between_parts), is_sea)
     enclosed = scratch.checkpoint(joined.where("NOT is_sea"), "enclosed")
     extremes = (F.expr(f"{side[:3]}({side}) AS {side}") for side in BOX)
     gaps = enclosed.groupBy("layer", "group_code").agg(F.sum("area").alias("gap_area"), *extremes)
 
-    neighbours = shared.join(enclosed, F.expr("code_a = area_code")).where(~between_parts).groupBy("group_code")
-    neighbours = neighbours.agg(F.count_distinct("code_b").alias("neighbour_count"), F.min("code_b").alias("first_neighbour"))
+    shores = shared.where(~between_parts).join(enclosed, F.expr("code_a = area_code"))
+    neighbours = shores.groupBy("group_code").agg(
+        F.count_distinct("code_b").alias("neighbour_count"), F.min("code_b").alias("first_neighbour")
+    )
     ground = Ground.of(Layers.declare(parts.join(enclosed, "area_code", "left_semi"), "area_code", "gaps"))
     lost = locate(points, ground, {"gaps": "area_code"}).join(enclosed, "area_code")
     counts = lost.groupBy("group_code").agg(F.count_distinct("postcode").alias("postcode_count"))
-    described = gaps.where(F.round("gap_area", 8) > min_area).join(neighbours, "group_code").join(counts, "group_code", "left")
-    return described.fillna(0, "postcode_count").drop("group_code")
+    described = gaps.join(neighbours, "group_code").join(counts, "group_code", "left").fillna(0, "postcode_count")
+    return described.where(F.round("gap_area", 8) > min_area).drop("group_code")
 
 
 def _uncovered_parts(layers: Layers) -> DataFrame:

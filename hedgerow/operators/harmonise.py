@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions import geometry
-from hedgerow.functions.projection import DEGREES, GRID, convert_points, require_known
+from hedgerow.functions.projection import convert_points, require_known
 from hedgerow.functions.sql_text import quoted
 from hedgerow.operators.batches import spread_if_small
 from hedgerow.operators.layers import require_columns

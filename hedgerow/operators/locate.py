@@ -85,7 +85,8 @@ def areas_within(
 
     def kernel(tile: Tile, x: np.ndarray, y: np.ndarray) -> list[pa.Array]:
         point, area = _inside(tile, x, y)
-        return [_per_point(point, tile.codes.take(area), len(x)), _nearby(tile, *_distances(tile, x, y, radius), len(x))]
+        nearby = _nearby(tile, *_distances(tile, x, y, radius), len(x))
+        return [_per_point(point, tile.codes.take(area), len(x)), nearby]
 
     return _match_within(points, position, ground, layer, radius, kernel, f"inside array<string>, {_NEARBY}")
 

@@ -76,7 +76,7 @@ def convert_layers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def place_by_declaration(shapefiles: DataFrame, folder: str) -> DataFrame:
-    """Convert a table of downloaded shapefiles to GeoParquet in degrees, each from the system that its ``.prj`` defines.
+    """Convert a table of shapefiles to GeoParquet in degrees, each from the system that its ``.prj`` defines.
 
     Files in an unknown system are reported with what they declare. Their features stay, with a null
     ``epsg`` and no geometry, so nothing is put in a wrong place.

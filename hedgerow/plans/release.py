@@ -19,7 +19,7 @@ from hedgerow.plans.geography import PAIRS, Geography
 from hedgerow.plans.lookups import as_point_file_rows
 from hedgerow.plans.overlaps import CROSSWALK_INPUTS, build_crosswalks, stored_crosswalks, table_name
 from hedgerow.plans.seats import seat_rules, seat_table
-from hedgerow.session import for_each, local_rows, once, side_by_side
+from hedgerow.session import local_rows, once, side_by_side
 from hedgerow.sources import geoparquet, packages
 from hedgerow.sources.inputs import DATA_ZONES, DISTRICTS, NEW_SEATS, OLD_SEATS, PUBLISHERS, SMALL_AREAS, Inputs
 from hedgerow.sources.packages import Resource
@@ -96,13 +96,14 @@ def publish_seat_packages(
             yield descriptor["name"], field["name"], number, field["type"], *facts, descriptor["hash"]
 
     columns = """resource string, field_name string, field_no int, field_type string, row_count bigint,
-                 is_unique boolean, example_text string, example_number double, enum_values string, content_hash string"""
+                 is_unique boolean, example_text string, example_number double, enum_values string,
+                 content_hash string"""
     return local_rows(spark, chain(*map(rows, side_by_side(spark, publish_seats, publish_lookup))), columns)
 
 
 def log_changes(spark: SparkSession, old: str, new: str, log_dir: str) -> DataFrame:
     """Compare two stored packages by resource, and write the change log's one entry for the new one's version."""
-    version = tables.load_document(spark, f"{new}/{packages.DESCRIPTOR}")["version"]
+    version = packages.describe(spark, new)["version"]
     found = packages.compare(spark, old, new)
     entry = {"version": version, "data_changed": [each["resource"] for each in found if each["status"] == "changed"]}
     for kind in ("fields_added", "fields_removed"):

@@ -53,7 +53,12 @@ def publish(spark: SparkSession, path: str, name: str, version: str, resources:
         described = for_each(spark, lambda resource: resource.write(package), resources)
         descriptor = {"name": name, "version": version, "formats": ["parquet", "csv"], "resources": described}
         tables.write_json(spark, f"{package}/{DESCRIPTOR}", descriptor)
-    return tables.load_document(spark, f"{path}/{DESCRIPTOR}")["resources"]
+    return describe(spark, path)["resources"]
+
+
+def describe(spark: SparkSession, path: str) -> dict:
+    """The descriptor of a stored package."""
+    return tables.load_document(spark, f"{path}/{DESCRIPTOR}")
 
 
 def compare(spark: SparkSession, old: str, new: str) -> list[dict]:
@@ -61,10 +66,7 @@ def compare(spark: SparkSession, old: str, new: str) -> list[dict]:
 
     A resource that only one package has counts as empty in the other. Without a key, whole rows are matched.
     """
-    listed = {
-        path: {resource["name"]: resource for resource in tables.load_document(spark, f"{path}/{DESCRIPTOR}")["resources"]}
-        for path in (old, new)
-    }
+    listed = {path: {each["name"]: each for each in describe(spark, path)["resources"]} for path in (old, new)}
 
     def compare_resource(name: str) -> dict:
         found = {path: resources[name] for path, resources in listed.items() if name in resources}

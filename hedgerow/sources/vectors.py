@@ -72,7 +72,7 @@ class VectorFiles:
         return self.rows.where("feature_no IS NOT NULL").select("file_path", "feature_no", *typed, "epsg", "geometry")
 
     def placed(self, attributes: Mapping[str, str], epsg: int, digits: int | None = None) -> DataFrame:
-        """The features with their geometry in one coordinate system; both it and ``epsg`` are null for an unknown one."""
+        """The features in one coordinate system. Those of an unknown one have no ``epsg`` and no geometry."""
         known = F.col("epsg").isin(*KNOWN)
         shape = geometry.reproject(F.when(known, F.col("geometry")), F.coalesce("epsg", F.lit(epsg)), epsg, digits)
         return self.features(attributes).withColumns({"geometry": shape, "epsg": F.when(known, F.col("epsg"))})
@@ -82,7 +82,7 @@ class VectorFiles:
         return self.placed(attributes, epsg, digits).where("epsg IS NOT NULL").drop("epsg")
 
     def problems(self, id_column: str | None = None) -> DataFrame:
-        """The ``file_path`` and ``problem`` of files that are unreadable, in an unknown system or lack ``id_column``."""
+        """The ``file_path`` and ``problem`` of files that are unreadable, in an unknown system or without the id."""
         unknown = F.expr(f"IF(epsg IN {KNOWN}, NULL, 'unknown coordinate system ' || declared)")
         columns = F.concat(F.lit(f"no column {id_column}; there are: "), F.array_join("columns", ", "))
         unnamed = F.when(~F.array_contains("columns", F.lit(id_column).cast("string")), columns)

@@ -36,7 +36,8 @@ def flooded(covered, size):
 def test_gaps_are_found_across_small_and_divided_tiles(spark, monkeypatch):
     monkeypatch.setattr(gaps, "TILES", Sizing(cell_to_box=0.7, crowded=3))
     covered = set(random.Random(0).sample(list(product(range(14), repeat=2)), 105))
-    shore = {f"r{x} {y}": rectangle(x, y, x + 5, y + 5) for x, y in product(range(0, 105, 5), repeat=2) if {x, y} & {0, 100}}
+    corners = product(range(0, 105, 5), repeat=2)
+    shore = {f"r{x} {y}": rectangle(x, y, x + 5, y + 5) for x, y in corners if {x, y} & {0, 100}}
     layers = layers_of(
         spark,
         squares={f"{x} {y}": rectangle(10 * x, 10 * y, 10 * x + 10, 10 * y + 10) for x, y in covered},
@@ -61,7 +62,8 @@ def test_gaps_are_found_across_small_and_divided_tiles(spark, monkeypatch):
 def test_every_hole_of_a_dissolved_layer_holds_a_gap_of_its_box(spark, data):
     found = overlaps.layer_gap_audit(spark, data.folder).collect()
     united = reshape.dissolve(Inputs(spark, data.folder).layers().areas, ["layer"]).where(F.col("hole_count") > 0)
-    holes = [(row.layer, hole) for row in united.collect() for rings in brute.from_wkb(row.geometry) for hole in rings[1:]]
+    polygons = [(row.layer, rings) for row in united.collect() for rings in brute.from_wkb(row.geometry)]
+    holes = [(layer, hole) for layer, rings in polygons for hole in rings[1:]]
     assert holes
     for layer, hole in holes:
         xs, ys = zip(*hole)

@@ -76,7 +76,8 @@ def test_distances_are_those_to_the_ground(spark, any_tiling):
             expected += [(*point, round(gap, 3), code)] * (round(gap, 3) <= radius)
     assert_same_rows(near.selectExpr("eastings", "northings", "inline(nearby)"), expected)
     nearest = [min((row for row in expected if row[:2] == point), default=(*point, None, None)) for point in LATTICE]
-    assert_same_rows(nearest_area(points, ground, "A", radius).select(*points.columns, "distance_m", "area_code"), nearest)
+    found = nearest_area(points, ground, "A", radius)
+    assert_same_rows(found.select(*points.columns, "distance_m", "area_code"), nearest)
 
 
 def test_points_meet_stacked_areas_block_by_block_and_keep_their_copies(spark):

@@ -47,7 +47,7 @@ def test_a_run_that_stops_between_its_two_renames_is_finished_by_the_next(spark,
     tables.save(spark.range(2), out)
     move = files.move
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "move", lambda spark, source, target: stop() if target == out else move(spark, source, target))
+        patch.setattr(files, "move", lambda *arguments: stop() if arguments[-1] == out else move(*arguments))
         tables.save(spark.range(3), out)
     assert tables.load(spark, out).count() == 3
 
@@ -88,8 +88,9 @@ def test_the_seat_packages_say_what_their_files_hold(spark, tiny, out):
     found = release.publish_seat_packages(spark, tiny.folder, out).drop("content_hash")
     expected = []
     for resource in ("seats", "postcode_lookup"):
-        table = pd.read_parquet(f"{out}/{resource}_package/{resource}.parquet")
-        assert sum(len(pd.read_csv(f)) for f in written_files(f"{out}/{resource}_package/{resource}.csv", "*.csv")) == len(table)
+        stem = f"{out}/{resource}_package/{resource}"
+        table = pd.read_parquet(f"{stem}.parquet")
+        assert sum(len(pd.read_csv(file)) for file in written_files(f"{stem}.csv", "*.csv")) == len(table)
         for number, (name, column) in enumerate(table.items(), 1):
             values = sorted(column.dropna().unique())
             least = "" if name == "geometry" else next(iter(values), None)

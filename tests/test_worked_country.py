@@ -265,11 +265,12 @@ def country(tiny, tmp_path_factory):
 
     wards = {"A": "WA", "B": "WB", "C": ""}
     points = [
-        {"postcode": name, "country_code": "E", "admin_ward_code": wards[name[0]]} | at(x) for name, x in POSTCODES.items()
+        {"postcode": name, "country_code": "E", "admin_ward_code": wards[name[0]]} | at(x)
+        for name, x in POSTCODES.items()
     ]
     points += [points[0], {"postcode": "0L1 1AA", "admin_ward_code": "", "eastings": 0, "northings": 0}]
     lines = [
-        {"line_id": number, "list_id": owner, "line_no": number, "raw_text": text, "pasted_at": time, "received_at": time}
+        {"line_id": number, "list_id": owner, "line_no": number, "raw_text": text, "pasted_at": time}
         for number, (owner, text, time) in enumerate(LINES, 1)
     ]
     starts = [0, *(int(text, 36) for text in ("A11AA", "B11AA", "C11AA", "L11AA"))]
@@ -292,12 +293,12 @@ def country(tiny, tmp_path_factory):
         ],
         postcode_points=points,
         postcode_changes=[
-            {"change_id": number, "postcode": name, "change_type": kind, "effective_at": time, "received_at": APRIL} | at(x)
+            {"change_id": number, "postcode": name, "change_type": kind, "effective_at": time} | at(x)
             for number, (name, kind, x, time) in enumerate(CHANGES, 1)
         ],
         small_area_population=[{"lsoa": code, "pop": pop} for code, pop in residents.items()],
         area_statistics=[
-            {"area_code": code, "layer": layer, "metric": metric, "metric_kind": kind, "stat_year": 2023, "amount": amount}
+            dict(area_code=code, layer=layer, metric=metric, metric_kind=kind, stat_year=2023, amount=amount)
             for (layer, metric, kind), amounts in STATISTICS.items()
             for code, amount in amounts
         ],
