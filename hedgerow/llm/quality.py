@@ -137,12 +137,13 @@ class QualityRules:
 
             return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-        def count(windows: Column) -> Column:
-            placed = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-            # Most texts repeat nothing, which a hash set tells without sorting.
-            repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-            return F.when(repeats, let(let(F.sort_array(placed), repeated_starts), covered))
-
-        starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-        windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
-        return F.coalesce(F.when(F.size(words) > width, let(windows, count)), F.lit(0))
+        # ``slice`` would copy all words for each window.
+        def window(start: Column) -> list[Column]:
+            return [words[start + place] for place in range(width)]
+
+        starts = F.sequence(F.lit(0), F.size(words) - width)
+        placed = F.transform(starts, lambda i: F.struct(F.concat_ws(" ", *window(i)).alias("window"), i.alias("start")))
+        # Most texts repeat nothing, which a set of hashes tells without building and sorting the windows.
+        hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start))))
+        may_repeat = (F.size(words) > width) & (F.size(hashes) <= F.size(words) - width)
+        return F.when(may_repeat, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
