@@ -7,7 +7,6 @@ import os
 import re
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -151,8 +150,7 @@ class _Backend:
         pieces = {piece.piece for piece in proto.pieces}
         spans_words = MARKER not in pieces or any(MARKER in piece.lstrip(MARKER) for piece in pieces)
         by_word = proto.normalizer_spec.add_dummy_prefix and not spans_words
-        # A word on its own gets the marker from the dummy prefix, in place of its space.
-        self._cache = WordCache(lambda words: self._encode(pc.utf8_slice_codeunits(words, 1))) if by_word else None
+        self._cache = WordCache(self._encode_words, len(proto.pieces)) if by_word else None
 
     def encode(self, texts: pa.Array) -> Runs:
         if not self._cache:
@@ -166,6 +164,10 @@ class _Backend:
         texts = Runs(spelled.values, spelled.bounds[ids.bounds]).each()
         return pa.array([_readable(text.tobytes().removeprefix(self._prefix)) for text in texts], pa.string())
 
+    def _encode_words(self, words: pa.Array) -> Runs:
+        """A word on its own gets the marker from the dummy prefix, in place of its space."""
+        return self._encode(pc.utf8_slice_codeunits(words, 1))
+
     def _encode(self, texts: pa.Array) -> Runs:
         texts = texts.to_pylist()
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

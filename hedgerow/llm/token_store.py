@@ -59,7 +59,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: bytes, end_id: int)
             *("doc_ids", "sizes", "n_ids", "counts.id AS used", "packed"),
         )
         blocks = map_batches(placed, compress, _BLOCKS).sortWithinPartitions("part", "start")
-        blocks.write.partitionBy("part").parquet(f"{path}/blocks", compression="none")
+        writer = blocks.write.partitionBy("part").option("parquet.enable.dictionary", False)
+        writer.parquet(f"{path}/blocks", compression="none")
     used = np.flatnonzero(table.slots)
     frequencies = pa.table({"id": used, "slots": table.slots[used].astype(np.int64)})
     spark.createDataFrame(frequencies, _FREQUENCIES).coalesce(1).write.parquet(f"{path}/frequencies")

@@ -29,6 +29,8 @@ def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
 @functools.lru_cache(maxsize=1)
 def text_encoder(definition: bytes) -> TextEncoder:
     """This worker's encoder, whose cache lasts from task to task."""
+    # Spark gives a task one core, and more threads would only contend for it.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(definition)
 
 
@@ -42,13 +44,24 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words) if _splits_at_spaces(json.loads(definition)) else None
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._in_added_token = np.isin(np.arange(256), list(added.encode()))
+        self._cache = None
+        if _splits_at_spaces(json.loads(definition)):
+            self._cache = WordCache(self._encode_words, len(self._token_bytes))
 
     def encode(self, texts: pa.Array) -> Runs:
         """The ids of each text; null has none."""
-        return self._cache.ids_of(split_words(utf8(texts))) if self._cache else self._encode(texts.fill_null(""))
+        return self._cache.ids_of(self._split(utf8(texts))) if self._cache else self._encode(texts.fill_null(""))
+
+    def _split(self, text: Runs) -> Runs:
+        """Words, parted from ASCII punctuation after a letter as in the standard split, so that fewer are new."""
+        is_letter = (text.values | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+        is_mark = ~is_letter & (text.values < 0x80) & (text.values != 0x20)
+        marks = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+        return split_words(text, also=marks[~self._in_added_token[text.values[marks]]])
 
     def _encode(self, texts: pa.Array) -> Runs:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
@@ -57,7 +70,7 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> Runs:
         """Encode words strung together, which saves a third of the time, and part the ids by the tokens' lengths."""
         text = utf8(words)
-        rejoined = utf8(split_words(Runs(text.values, text.bounds[[0, -1]])).values).bounds
+        rejoined = utf8(self._split(Runs(text.values, text.bounds[[0, -1]])).values).bounds
         apart = ~np.isin(text.bounds, rejoined)
         apart[::_WORDS_PER_SEQUENCE] = apart[-1] = True
         ids = self._encode(strings(Runs(text.values, text.bounds[apart]))).values

@@ -25,8 +25,11 @@ CACHE_BYTES = 32 << 20
 _CALL_BYTES = 1 << 17
 
 
-def split_words(text: Runs) -> Runs:
-    """Cut texts before each space that has no white space on either side; the values are an Arrow array."""
+def split_words(text: Runs, also: np.ndarray | None = None) -> Runs:
+    """Cut texts before each space that has no white space on either side, and ``also`` before some other bytes.
+
+    The values are an Arrow array.
+    """
     data = text.values
     spaces = np.flatnonzero(data[1:-1] == 0x20) + 1
     before, after = data[spaces - 1], data[spaces + 1]
@@ -34,6 +37,8 @@ def split_words(text: Runs) -> Runs:
     doubtful = (before <= 0x20) | (before == 0x81) | (after <= 0x20) | (after == 0xC2) | (after - np.uint8(0xE1) < 3)
     starts = np.zeros(len(data) + 1, dtype=bool)
     starts[spaces[~doubtful]] = starts[text.bounds] = True
+    if also is not None:
+        starts[also] = True
     cuts = np.flatnonzero(starts)
     return Runs(strings(Runs(data, cuts)), np.searchsorted(cuts, text.bounds))
 
@@ -41,22 +46,24 @@ def split_words(text: Runs) -> Runs:
 class WordCache:
     """Remembers the ids that ``encode`` gives words. When it is full, it forgets the least used quarter."""
 
-    def __init__(self, encode: Callable[[pa.Array], Runs]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[pa.Array], Runs], greatest_id: int):
+        self._encode, self._id_type = encode, np.min_scalar_type(greatest_id)
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        # Each word's ids as bytes, which Arrow gathers several times faster than lists.
+        self._ids = pa.array([], pa.binary())
         self._uses = np.zeros(0, dtype=np.float32)
 
     def ids_of(self, words: Runs) -> Runs:
         """The ids of each text, given its words."""
         encoded = words.values.dictionary_encode()
         entries = self._entries(encoded.dictionary)
-        ids = Runs.from_lists(self._ids.take(entries).take(encoded.indices))
+        packed = utf8(self._ids.take(entries).take(encoded.indices).view(pa.string()))
         self._uses[entries] += 1
         while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             kept = np.sort(np.argsort(self._uses, kind="stable")[len(self._uses) // 4 + 1 :])
             self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] * 0.9
-        return Runs(ids.values, ids.bounds[words.bounds])
+        ids = packed.values.view(self._id_type)
+        return Runs(ids.astype(np.int32), packed.bounds[words.bounds] // ids.itemsize)
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each word is in the cache, after adding those that are not."""
@@ -68,11 +75,15 @@ class WordCache:
 
         new = distinct.take(missing)
         calls = bounded_ranges(utf8(new).sizes, _CALL_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *(self._encode(new[start:end]).to_lists() for start, end in calls)])
+        self._ids = pa.concat_arrays([self._ids, *(self._packed(new[start:end]) for start, end in calls)])
         self._words = pa.concat_arrays([self._words, new])
         self._uses = np.pad(self._uses, (0, len(new)))
         return entries
 
+    def _packed(self, words: pa.Array) -> pa.Array:
+        ids = self._encode(words)
+        return strings(Runs(ids.values.astype(self._id_type), ids.bounds * self._id_type.itemsize)).view(pa.binary())
+
 
 def as_runs(lists: list[list[int]]) -> Runs:
     """Python lists of ids as runs."""
