@@ -67,7 +67,7 @@ class KdSharding:
             raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}, not {shards}")
 
         # A node is named by its first shard, and ``leaves`` is the number of its shards.
-        points = points.selectExpr("*", "0 AS shard", f"{shards} AS leaves")
+        points = points.withColumn("leaves", F.lit(shards))
         for _ in range((shards - 1).bit_length()):
             keyed = _along_widest(points, len(dimensions))
             cuts = _medians(keyed, slack=self.tolerance * total / shards)
@@ -81,7 +81,7 @@ class KdSharding:
 
 
 def _points(corpus: Corpus, dimensions: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """Each document's ``size``, whole-number ``coordinates`` and ``tie`` bits; and the sum of the sizes."""
+    """Each document's ``size``, whole-number ``coordinates`` and ``tie`` bits, in ``shard`` 0; and all their bytes."""
     chosen = [F.col(dimension) if isinstance(dimension, str) else dimension for dimension in dimensions]
     values = []
     for column, field in zip(chosen, corpus.frame.select(chosen).schema):
@@ -93,15 +93,16 @@ def _points(corpus: Corpus, dimensions: Sequence[Column | str]) -> tuple[DataFra
     raw = corpus.frame.select(number, document_size(), tie, F.array(values)).toDF("doc", "size", "tie", "raw")
 
     axes = range(len(values))
-    limits = [f"{end}(raw[{axis}]) AS {end}{axis}" for axis in axes for end in ("min", "max")]
-    raw, found = scratch.checkpoint_and_measure(raw, "points", "sum(size) AS bytes", *limits)
+    measures = ["sum(size) AS bytes", *(f"{end}(raw[{i}]) AS {end}{i}" for i in axes for end in ("min", "max"))]
+    raw, found = scratch.checkpoint_and_measure(raw.withColumn("shard", F.lit(0)), "points", *measures)
 
     def coordinate(axis: int) -> Column:
         low, high = found[f"min{axis}"] or 0.0, found[f"max{axis}"] or 0.0
         share = F.try_divide(F.col("raw")[axis] - low, F.lit(high - low))
         return F.coalesce(F.floor(share * (2**_COORDINATE_BITS - 2)) + 1, F.col("raw")[axis].isNotNull().cast("long"))
 
-    return raw.select("doc", "size", "tie", F.array(*map(coordinate, axes)).alias("coordinates")), found["bytes"] or 0
+    coordinates = F.array(*map(coordinate, axes)).alias("coordinates")
+    return raw.select("doc", "size", "tie", coordinates, "shard"), found["bytes"] or 0
 
 
 def _along_widest(points: DataFrame, axes: int) -> DataFrame:
