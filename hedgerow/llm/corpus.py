@@ -21,6 +21,8 @@ from hedgerow.storage import scratch
 WORD = r"[^\x20\x09-\x0D]+"
 # Text per NumPy call: enough to amortise the call, little enough for its arrays to stay in the cache.
 SLICE_BYTES = 1 << 18
+# The 64-bit words of a filter of documents, which bounds its broadcast at about 40 MB.
+FILTER_WORDS = 1 << 20
 
 
 def words_of(text: Column) -> Column:
@@ -85,6 +87,17 @@ class Corpus:
         """Some columns after the document's number, which is called ``doc``."""
         return self.frame.select(F.col(self.number).alias("doc"), *columns)
 
+    def with_text(self, wanted: DataFrame) -> DataFrame:
+        """Add the ``text`` of its ``doc`` to each row of a stored table.
+
+        A bit filter of fixed greatest size drops most other texts before the join shuffles them.
+        """
+        word = F.expr(f"pmod(shiftright(xxhash64(doc), 6), {FILTER_WORDS})")
+        bit = "shiftleft(1L, int(xxhash64(doc) & 63))"
+        bits = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits")))
+        likely = self.select("text").join(bits, (word == F.col("word")) & F.expr(f"bits & {bit} != 0"), "left_semi")
+        return likely.join(wanted, "doc")
+
     def attach(self, findings: DataFrame) -> tuple[DataFrame, str]:
         """The documents with their row of ``findings``, matched by ``doc``, as a struct; and that column's name."""
         name = unused_name()

@@ -52,36 +52,41 @@ class NearDuplicates:
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for part in slices(batches, "text"):
             sets = distinct(self._shingle(part["text"]))
-            digests = np.column_stack([sets.sums(sets.values), sets.sums(mix(sets.values))])
+            digest = (sets.sums(hashes).view(np.int64) for hashes in (sets.values, mix(sets.values)))
             keys = self.banding.keys(super_min_hash(sets, self.banding.size))
-            yield part["doc"], part["doc_id"], sets.sizes, list(map(bytes, digests)), list(map(bytes, keys))
+            yield part["doc"], part["doc_id"], sets.sizes, *digest, list(map(bytes, keys))
 
     def _band_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for part in slices(batches, "bands"):
             keys = np.frombuffer(b"".join(part["bands"].to_pylist()), np.uint64)
-            yield part["doc"].to_numpy(), keys.reshape(-1, self.banding.bands)
+            yield part["id"].to_numpy(), keys.reshape(-1, self.banding.bands)
 
     def _classify(self, corpus: Corpus) -> DataFrame:
         def build() -> DataFrame:
-            columns = "doc long, doc_id long, n_shingles long, digest binary, bands binary"
-            sketches = scratch.checkpoint(map_batches(corpus.select("doc_id", "text"), self._sketch, columns), "sketch")
-            # Documents with the same set are one node, so copies cost nothing from here on.
-            firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc").alias("id"))
-            nodes, count = scratch.checkpoint_and_count(firsts, "nodes")
-
-            banded = sketches.select("doc", "bands").join(nodes.selectExpr("id AS doc"), "doc", "left_semi")
-            members = neighbourhoods(banded, self._band_keys, count * self.banding.bands)
-            texts = corpus.select("text").toDF("id", "text").join(members, "id", "left_semi")
-            groups = similar_groups(members, texts, Similarity(self._shingle, self.percent))
-
-            leaders = look_up(groups, sketches.selectExpr("doc AS component", "doc_id AS leader_id"), "component")
-            named = nodes.join(sketches.selectExpr("doc AS id", "doc_id AS node_id"), "id").join(leaders, "id", "left")
-            return look_up(sketches.drop("bands"), named, "digest").selectExpr(
+            # ``id`` and ``check`` are two hashes of the set, so all its copies are one node of the search.
+            columns = "doc long, doc_id long, n_shingles long, id long, check long, bands binary"
+            sketches = map_batches(corpus.select("doc_id", "text"), self._sketch, columns)
+            sketches, count = scratch.checkpoint_and_count(sketches, "sketches")
+            sketches = sketches.withColumn("digest", F.struct("id", "check"))
+            filled = sketches.where("n_shingles > 0")
+            firsts = filled.groupBy("id", "digest").agg(F.expr("min(struct(doc, doc_id)) AS first"))
+            nodes = scratch.checkpoint(firsts, "nodes")
+
+            members = neighbourhoods(filled.select("id", "bands"), self._band_keys, count * self.banding.bands)
+            chosen = nodes.join(members, "id", "left_semi").groupBy("id").agg(F.min("first").alias("first"))
+            candidates = scratch.checkpoint(chosen.withColumn("doc", F.col("first.doc")), "candidates")
+            groups = similar_groups(members, corpus.with_text(candidates), Similarity(self._shingle, self.percent))
+
+            grouped = scratch.checkpoint(groups.join(candidates, "id"), "grouped")
+            leaders = look_up(grouped, grouped.groupBy("component").agg(F.min("first").alias("leader")), "component")
+            led = nodes.join(leaders.select("doc", "leader"), F.expr("doc = first.doc"), "left")
+            classes = led.selectExpr("digest", "coalesce(leader, first) AS leader")
+            return look_up(sketches.drop("bands"), classes, "digest").selectExpr(
                 "doc",
                 "doc_id",
                 "n_shingles",
-                "coalesce(leader_id, node_id, doc_id) AS component_id",
-                "doc = coalesce(component, id, doc) AS kept",
+                "coalesce(leader.doc_id, doc_id) AS component_id",
+                "coalesce(leader.doc = doc, true) AS kept",
             )
 
         return settle(corpus.frame.sparkSession, build, "near-duplicates")
