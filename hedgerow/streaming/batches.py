@@ -17,7 +17,7 @@ from hedgerow.operators.changes import upsert
 from hedgerow.session import setting, task_count
 from hedgerow.storage import files, scratch, tables
 
-# Batches that may pile up on a keyed table before they are folded into a new snapshot.
+# Batches that may pile up on a table before they are compacted.
 BATCHES_PER_SNAPSHOT = 20
 # The number under which a table's starting rows are kept, before batch 0.
 START = -1
@@ -87,9 +87,9 @@ def process_available(stream: DataFrame, folder: str, mode: str, handle: Callabl
 class BatchTable:
     """A stored table to which each batch adds only its own rows.
 
-    Without a ``key`` the table is all its batches. With one, a batch's rows replace those of their
-    key, or remove them where they are marked ``deleted``; reading lays them over the last snapshot.
-    What this run wrote before that snapshot is removed.
+    Without a ``key`` the table is all its batches, which are folded into fewer files from time to
+    time. With one, a batch's rows replace those of their key, or remove them where they are marked
+    ``deleted``; reading lays them over the last snapshot. What this run wrote and no longer needs is removed.
     """
 
     spark: SparkSession
@@ -108,8 +108,20 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch: int) -> None:
         self._tables.save(rows, self._path("batch", batch))
-        if self.key and (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
+        if (batch + 1) % BATCHES_PER_SNAPSHOT:
+            return
+        if self.key:
             self.replace(self.read(before=batch + 1), batch)
+        else:
+            self._fold(batch)
+
+    def _fold(self, batch: int) -> None:
+        """Rewrite the batches since the last fold as one, so that each row is rewritten once."""
+        folded = max(self._finished("fold", START, batch), default=START)
+        for path in self._finished("batch", START, folded + 1).values():
+            self._tables.discard(path)
+        recent = self._finished("batch", folded, batch + 1).values()
+        self._tables.save(self.spark.read.schema(self.schema).parquet(*recent), self._path("fold", batch))
 
     def replace(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the whole table as it is after a batch.
@@ -130,9 +142,10 @@ class BatchTable:
             return rows.join(only, list(self.key), "left_semi").select(rows.columns) if only else rows
 
         taken, snapshot = max(self._finished("snapshot", -math.inf, before).items(), default=(START, None))
-        batches = self._finished("batch", taken, before)
+        folds = self._finished("fold", taken, before)
+        batches = self._finished("batch", max([taken, *folds]), before)
         if not (self.key and batches):
-            return scan(self.schema, snapshot, *batches.values())
+            return scan(self.schema, snapshot, *folds.values(), *batches.values())
 
         table, marked = scan(self.schema, snapshot), f"{self.schema}, deleted boolean"
         changes = (scan(marked, path).withColumn("batch", F.lit(number)) for number, path in batches.items())
