@@ -74,20 +74,27 @@ class Grid:
 
     @classmethod
     def store_and_fit(cls, boxes: DataFrame, sizing: Sizing) -> tuple[DataFrame, Grid]:
-        """Store rows with a bounding box, and size a grid to them on the way."""
+        """Store rows with a bounding box, and fit a grid to them."""
+        boxes, grid = cls.store_and_size(boxes, sizing)
+        return boxes, grid.divided(boxes, sizing)
+
+    @classmethod
+    def store_and_size(cls, boxes: DataFrame, sizing: Sizing) -> tuple[DataFrame, Grid]:
+        """Store rows with a bounding box, and size undivided cells to them on the way."""
         sides = (f"{_fitting_side(side, sizing, within_cell=False)} AS {side}" for side in _SIDES)
         boxes, measured = scratch.checkpoint_and_measure(boxes, "boxes", "count(*) AS rows", *sides)
-        grid = cls(measured["_width"], measured["_height"]) if measured["rows"] else cls(1.0, 1.0)
-        while True:
-            crowded, found = scratch.checkpoint_and_measure(
-                grid._crowded_cells(boxes, sizing), "cells", "count(*) AS cells", "count_if(divisible) AS divisible"
-            )
-            if not found["cells"]:
-                return boxes, grid
-            if not found["divisible"] or len(grid.divisions) == MAX_DIVISIONS:
-                return boxes, replace(grid, stacked=crowded.select("cell", *BOX, "times"))
-            finer = crowded.where("divisible").select("cell", "_finer_width", "_finer_height")
-            grid = replace(grid, divisions=(*grid.divisions, finer))
+        return boxes, cls(measured["_width"], measured["_height"]) if measured["rows"] else cls(1.0, 1.0)
+
+    def divided(self, boxes: DataFrame, sizing: Sizing) -> Grid:
+        """This grid with the cells that stored boxes crowd cut finer, until none is crowded or can be cut."""
+        crowded = self._crowded_cells(boxes, sizing)
+        if crowded.isEmpty():
+            return self
+        crowded, found = scratch.checkpoint_and_measure(crowded, "cells", "count_if(divisible) AS divisible")
+        if not found["divisible"] or len(self.divisions) == MAX_DIVISIONS:
+            return replace(self, stacked=crowded.select("cell", *BOX, "times"))
+        finer = crowded.where("divisible").select("cell", "_finer_width", "_finer_height")
+        return replace(self, divisions=(*self.divisions, finer)).divided(boxes, sizing)
 
     def around(self, points: DataFrame, x: str, y: str) -> Grid:
         """This grid for joins with just these points. Boxes in other cells are dropped before they are shuffled."""

@@ -42,21 +42,26 @@ def trapezoids(layers: Layers, hulls_of: Sequence[str] = ()) -> DataFrame:
         walls = outline.owner[seams], -1 - seams, x, x, low, low, high, high, owned, owned
         owner, part, *columns = map(np.concatenate, zip((found.owner, found.polygon, *found.corners(), *owns), walls))
         rows, bundles = bundle_rows(pieces.from_columns(*columns), owner, part)
-        return rows, [*bundles, _hulls(found, wants_hull.to_numpy(zero_copy_only=False), rows)]
+        return rows, [*bundles, _hull_column(found, wants_hull.to_numpy(zero_copy_only=False), rows)]
 
     areas = spread_if_small(layers.areas).selectExpr("*", f"{is_among('layer', hulls_of)} AS wants_hull")
     hull = f"hull struct<{', '.join(f'{side}: double' for side in BOX)}, geometry: binary>"
     return map_shapes(areas, cut, f"{BUNDLE}, {hull}", ["wants_hull"])
 
 
-def _hulls(found: sweep.Trapezoids, wanted: np.ndarray, rows: np.ndarray) -> pa.Array:
+def _hull_column(found: sweep.Trapezoids, wanted: np.ndarray, rows: np.ndarray) -> pa.Array:
     """For bundles of the shapes ``rows``: the hull of each ``wanted`` shape at its first bundle, and else null."""
-    hulls = thinning.convex_hulls(sweep.Trapezoids(*(field[wanted[found.owner]] for field in found)), len(wanted))
-    described = pa.StructArray.from_arrays([*hulls.boxes(), pa.array(hulls.to_wkb(), pa.binary())], [*BOX, "geometry"])
+    drawn = thinning.convex_hulls(sweep.Trapezoids(*(field[wanted[found.owner]] for field in found)), len(wanted))
+    described = pa.StructArray.from_arrays([*drawn.boxes(), pa.array(drawn.to_wkb(), pa.binary())], [*BOX, "geometry"])
     is_first = np.isin(np.arange(len(rows)), np.unique(rows, return_index=True)[1])
     return described.take(pa.array(rows, mask=~(is_first & wanted[rows])))
 
 
+def hulls(bundles: DataFrame) -> DataFrame:
+    """The ``layer``, box and ``geometry`` of the convex hulls that ``trapezoids`` was asked for."""
+    return bundles.where("hull.geometry IS NOT NULL").select("layer", "hull.*")
+
+
 def centroids(bundles: DataFrame) -> DataFrame:
     """Per ``layer`` and ``area_code`` that has ground: its ``area`` and its centroid ``x`` and ``y``."""
     centre = (F.expr(f"try_divide(sum(moment_{axis}), sum(area)) AS {axis}") for axis in "xy")
@@ -72,16 +77,12 @@ class Ground:
     grid: Grid
 
     @classmethod
-    def of(cls, layers: Layers, hulls_of: Sequence[str] = ()) -> Ground:
-        return cls(layers, *Grid.store_and_fit(trapezoids(layers, hulls_of), TILES))
+    def of(cls, layers: Layers) -> Ground:
+        return cls(layers, *Grid.store_and_fit(trapezoids(layers), TILES))
 
     def around(self, points: DataFrame, position: tuple[str, str]) -> Ground:
         """This ground for placing a few stored points, which then costs no shuffle of all bundles."""
         return replace(self, grid=self.grid.around(points, *position))
 
-    def hulls(self) -> DataFrame:
-        """The ``layer``, box and ``geometry`` of the convex hulls that were asked for."""
-        return self.bundles.where("hull.geometry IS NOT NULL").select("layer", "hull.*")
-
     def bundles_of(self, *names: str) -> DataFrame:
         return self.bundles.where(is_among("layer", names))

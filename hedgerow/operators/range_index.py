@@ -71,6 +71,7 @@ def build(lookup: DataFrame, code: str) -> DataFrame:
 def _runs(lookup: DataFrame, code: str) -> DataFrame:
     """Runs of one area within an outward code. ``place`` counts its keys and ``run`` its runs, from 0."""
     cleaned = lookup.select(postcodes.clean("postcode").alias("cleaned"), F.col(code).alias("area_id"))
+    # Copies of one postcode could fill a task of the window, so they are thinned out first.
     entries = cleaned.select(postcodes.key("cleaned").alias("key"), "area_id").distinct()
     in_order = "OVER (PARTITION BY outward ORDER BY key, area_id NULLS LAST)"
     keys = (

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.operators import crosswalks, lookups, overlay, population
-from hedgerow.operators.ground import Ground
+from hedgerow.operators.bundles import TILES
+from hedgerow.operators.grid import Grid
+from hedgerow.operators.ground import Ground, hulls, trapezoids
 from hedgerow.operators.layers import Layers
 from hedgerow.operators.locate import containing_areas
 from hedgerow.operators.mask import Mask
@@ -55,8 +57,14 @@ class Geography:
         self.names = list(dict.fromkeys([*names, *(name for pair in pairs for name in pair)]))
         proxied = [DATA_ZONES] if names else []
         self.layers = (layers or inputs.layers()).only(*proxied, *self.names)
-        self._ground = once(lambda: Ground.of(self.layers, hulls_of=[right for _, right in self.pairs]))
-        self._mask = once(lambda: Mask.of_hulls(self.ground.hulls()))
+        masked = [right for _, right in self.pairs]
+        swept = once(lambda: Grid.store_and_size(trapezoids(self.layers, masked), TILES))
+
+        def ground() -> Ground:
+            bundles, grid = swept()
+            return Ground(self.layers, bundles, grid.divided(bundles, TILES))
+
+        self._ground, self._mask = once(ground), once(lambda: Mask.of_hulls(hulls(swept()[0])))
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, *pairs: Pair) -> Geography:
@@ -96,7 +104,8 @@ class Geography:
         return population.population_overlap(self.people(contained), self.pairs)
 
     def by_area(self, min_share: float = overlay.SLIVER_SHARE, clip: bool = True) -> DataFrame:
-        return overlay.area_overlap(self.ground, self.pairs, self._mask() if clip else None, min_share)
+        ground, mask = side_by_side(self.inputs.spark, self._ground, self._mask) if clip else (self.ground, None)
+        return overlay.area_overlap(ground, self.pairs, mask, min_share)
 
     def by_area_and_population(self) -> list[DataFrame]:
         return side_by_side(self.inputs.spark, self.by_area, self.by_population)
