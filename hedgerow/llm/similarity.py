@@ -30,10 +30,11 @@ from hedgerow.storage import scratch
 
 # What a block holds on average at most. A meeting has one block or two.
 BLOCK_BYTES = 1 << 20
-BLOCK_MEMBERS = 1024
+BLOCK_MEMBERS = 512
 # The envoys of a crowd weigh as much as one such part of a block.
 ENVOY_PART = 32
 _MATRIX_CELLS = 1 << 21
+_OUTER_BLOCKS = "ceil(sum(if(node = main, 0, weight)))"
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity)
     """
     weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_MEMBERS)) / BLOCK_BYTES
     texts = scratch.checkpoint(texts.select("id", "text", F.least(weight, F.lit(1)).alias("weight")), "texts")
-    weighed = members.join(texts.select("id", "weight"), "id")
+    weighed = scratch.checkpoint(members.join(texts.select("id", "weight"), "id"), "weighed")
     blocks = weighed.groupBy("pivot").agg(F.ceil(F.sum("weight")).alias("blocks"))
     crowds, crowd_count = scratch.checkpoint_and_count(blocks.where("blocks > 1"), "crowds")
 
@@ -80,7 +81,7 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity)
     if not crowd_count:
         return groups
     crowded = look_up(weighed, crowds.select("pivot"), "pivot", "inner").withColumn("node", F.col("id"))
-    crowded = scratch.checkpoint(relabel(crowded, "node", groups), "crowded")
+    crowded = _merge_crowds(scratch.checkpoint(relabel(crowded, "node", groups), "crowded"))
     further, found = scratch.checkpoint_and_count(_meet(_further_meetings(crowded), texts, similarity), "links")
     return components(groups.toDF("a", "b").union(further)) if found else groups
 
@@ -94,20 +95,32 @@ def _first_meetings(members: DataFrame, crowds: DataFrame) -> DataFrame:
     return seats.selectExpr("xxhash64(pivot, block) AS meeting", "id", "id AS node")
 
 
-def _further_meetings(crowded: DataFrame) -> DataFrame:
-    """Meetings of each block of a crowd's outsiders with its other blocks; ``node`` is a member's group so far."""
+def _merge_crowds(crowded: DataFrame) -> DataFrame:
+    """The members of crowds that have outsiders, with the ``main`` group; ``node`` is a member's group so far.
+
+    One group of near copies fills many crowds. Those are made one wherever that takes fewer seats.
+    """
     groups = crowded.groupBy("pivot", "node").agg(F.sum("weight").alias("weight"))
-    layout = groups.groupBy("pivot").agg(
-        F.expr("max(struct(weight, node)).node AS main"),
-        F.expr("ceil(max(weight)) AS inner_blocks"),
-        F.expr("ceil(sum(weight) - max(weight)) AS outer_blocks"),
-    )
-    seats = look_up(crowded, layout.where("outer_blocks > 0"), "pivot", "inner").selectExpr(
+    mains = groups.groupBy("pivot").agg(F.expr("if(count(*) > 1, max(struct(weight, node)).node, NULL) AS main"))
+    apart = scratch.checkpoint(look_up(crowded, mains.dropna(), "pivot", "inner"), "crowded")
+    both = apart.union(apart.withColumn("pivot", F.lit(None)).distinct())
+    seats = both.groupBy("main", "pivot").agg(F.expr(f"sum(weight) * {_OUTER_BLOCKS} AS seats"))
+    choices = seats.groupBy("main").agg(F.expr("sum(if(pivot IS NULL, -seats, seats)) > 0 AS merged"))
+    crowd = "xxhash64(main, if(merged, NULL, pivot)) AS crowd"
+    chosen = look_up(apart, choices, "main").selectExpr(crowd, "main", "id", "node", "weight")
+    return scratch.checkpoint(chosen.distinct(), "crowded")
+
+
+def _further_meetings(crowded: DataFrame) -> DataFrame:
+    """Meetings of each block of a crowd's outsiders with each of its other blocks."""
+    inner_blocks = "ceil(sum(if(node = main, weight, 0))) AS inner_blocks"
+    layout = crowded.groupBy("crowd").agg(F.expr(inner_blocks), F.expr(f"{_OUTER_BLOCKS} AS outer_blocks"))
+    seats = look_up(crowded, layout, "crowd").selectExpr(
         "*",
         "if(node = main, outer_blocks + pmod(xxhash64(id), inner_blocks), pmod(xxhash64(id), outer_blocks)) AS own",
         "explode(sequence(0L, outer_blocks + if(node = main, 0, inner_blocks) - 1)) AS other",
     )
-    meeting = "xxhash64(pivot, least(own, other), greatest(own, other)) AS meeting"
+    meeting = "xxhash64(crowd, least(own, other), greatest(own, other)) AS meeting"
     return seats.where("own != other").selectExpr(meeting, "id", "node")
 
 
