@@ -13,22 +13,26 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hedgerow.kernels.arrays import run_starts
 from hedgerow.llm.corpus import map_batches
-from hedgerow.llm.hashing import mix, scale
+from hedgerow.llm.hashing import Runs, mix, scale
 from hedgerow.session import task_count
 
 # Records that a task sorts before it sends them, that a range of keys holds, and ranges per receiving task.
 RECORDS_PER_SORT = 1 << 19
 RECORDS_PER_RANGE = 1 << 18
 RANGES_PER_TASK = 4
+_PARCELS = "key_range long, settled boolean, width int, records binary"
+
+Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
 
 def shared_records(
     frame: DataFrame,
-    produce: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
+    produce: Producer,
     present: Callable[[np.ndarray], Iterable],
     columns: str,
     expected: int,
@@ -42,10 +46,10 @@ def shared_records(
     twice. ``expected`` is about the number of records, and decides only how they are partitioned.
 
     A frequent key does not gather anywhere. Once a sender has seen it in two records, it needs no
-    answer for the others, and deals them out over all ranges as settled.
+    answer for the others, and deals them out over all ranges as settled. A task that is run again must
+    deal them alike, so the rows of ``frame`` must come in a fixed order, as from a scan or a sort.
     """
-    ranges = max(1, math.ceil(expected / RECORDS_PER_RANGE))
-    names = StructType.fromDDL(columns).names
+    ranges = _range_count(expected)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for records in _stacked(produce(batches)):
@@ -54,22 +58,30 @@ def shared_records(
             settled[1:] &= ~first[:-1]
             yield _parcels(records.compress(~settled, 0), scale(records[~settled, 0], ranges), settled=False)
             records = records.compress(settled, 0)
-            anywhere = scale(mix(records.sum(axis=1)), ranges)
-            order = np.argsort(anywhere)
-            yield _parcels(records.take(order, 0), anywhere[order], settled=True)
+            yield _settled_parcels(records, records.sum(axis=1), ranges)
 
-    def receive(parcels: pa.Table) -> pa.Table:
-        def unpack(chosen: np.ndarray) -> np.ndarray:
-            packed = b"".join(parcels["records"].filter(chosen).to_pylist())
-            return np.frombuffer(packed, np.uint64).reshape(-1, parcels["width"][0].as_py())
+    def sift(parcels: pa.Table) -> Iterable:
+        records, first = _sorted(_unpack(parcels, settled=False), key_width)
+        return present(np.concatenate([records.compress(_shared(first), 0), _unpack(parcels, settled=True)]))
 
-        settled = parcels["settled"].to_numpy()
-        records, first = _sorted(unpack(~settled), key_width)
-        return pa.table(list(present(np.concatenate([records.compress(_shared(first), 0), unpack(settled)]))), names)
+    return _by_range(map_batches(frame, send, _PARCELS), ranges, sift, columns)
 
-    parcels = map_batches(frame, send, "key_range long, settled boolean, width int, records binary")
-    tasks = max(math.ceil(ranges / RANGES_PER_TASK), min(ranges, task_count(frame.sparkSession)))
-    return parcels.repartition(tasks, "key_range").groupBy("key_range").applyInArrow(receive, columns)
+
+def shared_places(frame: DataFrame, produce: Producer, expected: int, key_width: int = 1) -> DataFrame:
+    """``shared_records`` of a key, a document and a position, as the ``starts`` of each ``doc`` that has any."""
+    ranges = _range_count(expected)
+
+    def send_back(records: np.ndarray) -> list:
+        return _settled_parcels(records[:, key_width:], records[:, key_width], ranges)
+
+    def collect(parcels: pa.Table) -> tuple:
+        documents, places = _unpack(parcels, settled=True).view(np.int64).T
+        order = np.argsort(documents)
+        firsts = np.flatnonzero(run_starts(documents[order]))
+        return documents[order[firsts]], Runs(places[order].astype(np.int32), np.append(firsts, len(order))).to_lists()
+
+    shared = shared_records(frame, produce, send_back, _PARCELS, expected, key_width)
+    return _by_range(shared, ranges, collect, "doc long, starts array<int>")
 
 
 def as_records(*columns: np.ndarray) -> np.ndarray:
@@ -104,7 +116,35 @@ def _sorted(records: np.ndarray, key_width: int) -> tuple[np.ndarray, np.ndarray
     return records, run_starts(*records.T[:key_width])
 
 
+def _range_count(records: int) -> int:
+    return max(1, math.ceil(records / RECORDS_PER_RANGE))
+
+
 def _parcels(records: np.ndarray, key_range: np.ndarray, settled: bool) -> list:
+    """Records in the order of their ranges, packed byte position by byte position so that their zeros compress."""
     starts = np.flatnonzero(run_starts(key_range))
-    packed = [part.tobytes() for part in np.split(records, starts)[1:]]
+    packed = [part.T.copy().tobytes() for part in np.split(records.view(np.uint8), starts)[1:]]
     return [key_range[starts], [settled] * len(starts), [records.shape[1]] * len(starts), packed]
+
+
+def _settled_parcels(records: np.ndarray, dealt_by: np.ndarray, ranges: int) -> list:
+    key_range = scale(mix(dealt_by), ranges)
+    order = np.argsort(key_range)
+    return _parcels(records.take(order, 0), key_range[order], settled=True)
+
+
+def _unpack(parcels: pa.Table, settled: bool) -> np.ndarray:
+    chosen = parcels["records"].filter(parcels["settled"].to_numpy() == settled).to_pylist()
+    record_bytes = 8 * parcels["width"][0].as_py()
+    parts = [np.frombuffer(packed, np.uint8).reshape(record_bytes, -1).T.copy() for packed in (b"", *chosen)]
+    return np.concatenate(parts).view(np.uint64)
+
+
+def _by_range(parcels: DataFrame, ranges: int, handle: Callable[[pa.Table], Iterable], columns: str) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def receive(own: pa.Table) -> pa.Table:
+        return pa.table(list(handle(own)), schema=schema)
+
+    tasks = max(math.ceil(ranges / RANGES_PER_TASK), min(ranges, task_count(parcels.sparkSession)))
+    return parcels.repartition(tasks, "key_range").groupBy("key_range").applyInArrow(receive, columns)

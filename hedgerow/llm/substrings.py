@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.kernels.arrays import expand, run_starts
+from hedgerow.kernels.arrays import expand
 from hedgerow.llm.corpus import Corpus, derive, settle, slices
 from hedgerow.llm.hashing import GOLDEN, MIX_B, Runs, Words, mix, spaced_hashes, strings
-from hedgerow.llm.sieve import as_records, shared_records
+from hedgerow.llm.sieve import as_records, shared_places
 from hedgerow.storage import scratch
 
 # Perfect difference sets by period: every residue is the difference of two members.
@@ -75,15 +75,15 @@ class RepeatedPassages:
 
     def _repeats(self, corpus: Corpus) -> DataFrame:
         """Per ``doc``, the ``starts`` of its repeated windows."""
-        texts, columns = corpus.select("text"), "doc long, starts array<int>"
+        texts = corpus.select("text")
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         anchors = size // _WORD_BYTES * len(DIFFERENCE_COVERS[self.period]) // self.period
-        recurring = _per_document(shared_records(texts, self._anchors, _by_document, columns, anchors))
+        recurring = shared_places(texts, self._anchors, anchors)
         recurring, total = scratch.checkpoint_and_measure(recurring, "anchors", "sum(size(starts)) AS anchors")
 
         windows = (total["anchors"] or 0) * self.period // len(DIFFERENCE_COVERS[self.period])
-        anchored = texts.join(recurring, "doc")
-        return _per_document(shared_records(anchored, self._extend, _by_document, columns, windows, key_width=2))
+        anchored = corpus.with_text(recurring).sortWithinPartitions("doc")
+        return shared_places(anchored, self._extend, windows, key_width=2)
 
     def _anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         in_cover = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])
@@ -128,15 +128,3 @@ class RepeatedPassages:
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in any of some half-open ranges."""
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
-
-
-def _by_document(records: np.ndarray) -> tuple:
-    """Records that end in a document and a position, as a list of positions per document."""
-    documents, places = records.view(np.int64).T[-2:]
-    order = np.argsort(documents)
-    firsts = np.flatnonzero(run_starts(documents[order]))
-    return documents[order[firsts]], Runs(places[order].astype(np.int32), np.append(firsts, len(order))).to_lists()
-
-
-def _per_document(lists: DataFrame) -> DataFrame:
-    return lists.groupBy("doc").agg(F.flatten(F.collect_list("starts")).alias("starts"))
