@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,10 @@ from hedgerow.session import task_count
 RECORDS_PER_SORT = 1 << 19
 RECORDS_PER_RANGE = 1 << 18
 RANGES_PER_TASK = 4
-_PARCELS = "key_range long, settled boolean, width int, records binary"
+# Parcels that a sender makes at most. More ranges are reached in several shuffles, or parcels would be nearly empty.
+FAN_OUT = 4096
+_SETTLED_PARCELS = 64
+_PARCELS = "address long, settled boolean, width int, records binary"
 
 Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
@@ -46,42 +50,50 @@ def shared_records(
     twice. ``expected`` is about the number of records, and decides only how they are partitioned.
 
     A frequent key does not gather anywhere. Once a sender has seen it in two records, it needs no
-    answer for the others, and deals them out over all ranges as settled. A task that is run again must
+    answer for the others, and deals them out over other ranges as settled. A task that is run again must
     deal them alike, so the rows of ``frame`` must come in a fixed order, as from a scan or a sort.
     """
-    ranges = _range_count(expected)
+    route = _Route(expected)
+
+    def forward(records: np.ndarray, settled: np.ndarray, span: int) -> list:
+        records, first = _sorted(records, key_width)
+        surplus = ~(first | np.roll(first, 1))
+        asking, settled = records.compress(~surplus, 0), np.concatenate([settled, records.compress(surplus, 0)])
+        parcels = route.pack(asking, asking[:, 0], span), route.pack(settled, _anywhere(settled), 1, settled=True)
+        return [a + b for a, b in zip(*parcels)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for records in _stacked(produce(batches)):
-            records, first = _sorted(records, key_width)
-            settled = ~first
-            settled[1:] &= ~first[:-1]
-            yield _parcels(records.compress(~settled, 0), scale(records[~settled, 0], ranges), settled=False)
-            records = records.compress(settled, 0)
-            yield _settled_parcels(records, records.sum(axis=1), ranges)
+        return (forward(records, records[:0], route.spans[0]) for records in _stacked(produce(batches)))
+
+    def relay(span: int, parcels: pa.Table) -> list:
+        return forward(_unpack(parcels), _unpack(parcels, settled=True), span)
 
     def sift(parcels: pa.Table) -> Iterable:
-        records, first = _sorted(_unpack(parcels, settled=False), key_width)
+        records, first = _sorted(_unpack(parcels), key_width)
         return present(np.concatenate([records.compress(_shared(first), 0), _unpack(parcels, settled=True)]))
 
-    return _by_range(map_batches(frame, send, _PARCELS), ranges, sift, columns)
+    return route.deliver(map_batches(frame, send, _PARCELS), relay, sift, columns)
 
 
 def shared_places(frame: DataFrame, produce: Producer, expected: int, key_width: int = 1) -> DataFrame:
     """``shared_records`` of a key, a document and a position, as the ``starts`` of each ``doc`` that has any."""
-    ranges = _range_count(expected)
+    route = _Route(expected)
+
+    def send(records: np.ndarray) -> list:
+        return route.pack(records[:, key_width:], mix(records[:, key_width]), route.spans[0])
 
-    def send_back(records: np.ndarray) -> list:
-        return _settled_parcels(records[:, key_width:], records[:, key_width], ranges)
+    def relay(span: int, parcels: pa.Table) -> list:
+        places = _unpack(parcels)
+        return route.pack(places, mix(places[:, 0]), span)
 
     def collect(parcels: pa.Table) -> tuple:
-        documents, places = _unpack(parcels, settled=True).view(np.int64).T
+        documents, places = _unpack(parcels).view(np.int64).T
         order = np.argsort(documents)
         firsts = np.flatnonzero(run_starts(documents[order]))
         return documents[order[firsts]], Runs(places[order].astype(np.int32), np.append(firsts, len(order))).to_lists()
 
-    shared = shared_records(frame, produce, send_back, _PARCELS, expected, key_width)
-    return _by_range(shared, ranges, collect, "doc long, starts array<int>")
+    shared = shared_records(frame, produce, send, _PARCELS, expected, key_width)
+    return route.deliver(shared, relay, collect, "doc long, starts array<int>")
 
 
 def as_records(*columns: np.ndarray) -> np.ndarray:
@@ -89,6 +101,61 @@ def as_records(*columns: np.ndarray) -> np.ndarray:
     return np.column_stack([column.astype(np.uint64, copy=False) for column in columns])
 
 
+class _Route:
+    """The way of records to their ranges. Each shuffle brings a record to within a smaller span of ranges."""
+
+    def __init__(self, records: int):
+        self.ranges, self.spans = max(1, math.ceil(records / RECORDS_PER_RANGE)), [1]
+        while self.spans[0] * FAN_OUT < self.ranges:
+            self.spans.insert(0, self.spans[0] * FAN_OUT)
+
+    def pack(self, records: np.ndarray, hashes: np.ndarray, span: int, settled: bool = False) -> list[list]:
+        """A parcel for each span of ranges that the hashes fall into, addressed to any range of that span.
+
+        Records are packed byte position by byte position, so that their many zeros compress.
+        """
+        branches = scale(hashes, self.ranges) // span
+        order = np.argsort(branches.astype(np.uint16), kind="stable")
+        starts = np.flatnonzero(run_starts(branches[order]))
+        addresses = branches[order[starts]] * span + scale(mix(np.add.reduceat(hashes[order], starts)), span)
+        packed = [part.T.copy().tobytes() for part in np.split(records.take(order, 0).view(np.uint8), starts)[1:]]
+        return [addresses.tolist(), [settled] * len(starts), [records.shape[1]] * len(starts), packed]
+
+    def deliver(
+        self,
+        parcels: DataFrame,
+        relay: Callable[[int, pa.Table], list],
+        receive: Callable[[pa.Table], Iterable],
+        columns: str,
+    ) -> DataFrame:
+        """Let ``relay`` repack parcels for each further span, and ``receive`` turn a range's into ``columns``."""
+        for span in self.spans[1:]:
+            parcels = self._by_address(parcels, partial(relay, span), _PARCELS)
+        return self._by_address(parcels, receive, columns)
+
+    def _by_address(self, parcels: DataFrame, handle: Callable[[pa.Table], Iterable], columns: str) -> DataFrame:
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+
+        def receive(own: pa.Table) -> pa.Table:
+            return pa.table(list(handle(own)), schema=schema)
+
+        tasks = max(math.ceil(self.ranges / RANGES_PER_TASK), min(self.ranges, task_count(parcels.sparkSession)))
+        return parcels.repartition(tasks, "address").groupBy("address").applyInArrow(receive, columns)
+
+
+def _unpack(parcels: pa.Table, settled: bool = False) -> np.ndarray:
+    chosen = parcels["records"].filter(parcels["settled"].to_numpy() == settled).to_pylist()
+    record_bytes = 8 * parcels["width"][0].as_py()
+    parts = [np.frombuffer(packed, np.uint8).reshape(record_bytes, -1).T.copy() for packed in (b"", *chosen)]
+    return np.concatenate(parts).view(np.uint64)
+
+
+def _anywhere(records: np.ndarray) -> np.ndarray:
+    """Hashes that deal records out over a few ranges, others for other records, whatever their order."""
+    hashes = mix(records.sum(axis=1))
+    return mix(scale(hashes, _SETTLED_PARCELS).view(np.uint64) + hashes.sum())
+
+
 def _stacked(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     waiting, count = [], 0
     for matrix in matrices:
@@ -114,37 +181,3 @@ def _sorted(records: np.ndarray, key_width: int) -> tuple[np.ndarray, np.ndarray
     records[tied] = ties.take(np.lexsort(ties.T[::-1]), 0)
     records = records.compress(run_starts(*records.T), 0)
     return records, run_starts(*records.T[:key_width])
-
-
-def _range_count(records: int) -> int:
-    return max(1, math.ceil(records / RECORDS_PER_RANGE))
-
-
-def _parcels(records: np.ndarray, key_range: np.ndarray, settled: bool) -> list:
-    """Records in the order of their ranges, packed byte position by byte position so that their zeros compress."""
-    starts = np.flatnonzero(run_starts(key_range))
-    packed = [part.T.copy().tobytes() for part in np.split(records.view(np.uint8), starts)[1:]]
-    return [key_range[starts], [settled] * len(starts), [records.shape[1]] * len(starts), packed]
-
-
-def _settled_parcels(records: np.ndarray, dealt_by: np.ndarray, ranges: int) -> list:
-    key_range = scale(mix(dealt_by), ranges)
-    order = np.argsort(key_range)
-    return _parcels(records.take(order, 0), key_range[order], settled=True)
-
-
-def _unpack(parcels: pa.Table, settled: bool) -> np.ndarray:
-    chosen = parcels["records"].filter(parcels["settled"].to_numpy() == settled).to_pylist()
-    record_bytes = 8 * parcels["width"][0].as_py()
-    parts = [np.frombuffer(packed, np.uint8).reshape(record_bytes, -1).T.copy() for packed in (b"", *chosen)]
-    return np.concatenate(parts).view(np.uint64)
-
-
-def _by_range(parcels: DataFrame, ranges: int, handle: Callable[[pa.Table], Iterable], columns: str) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-
-    def receive(own: pa.Table) -> pa.Table:
-        return pa.table(list(handle(own)), schema=schema)
-
-    tasks = max(math.ceil(ranges / RANGES_PER_TASK), min(ranges, task_count(parcels.sparkSession)))
-    return parcels.repartition(tasks, "key_range").groupBy("key_range").applyInArrow(receive, columns)

@@ -10,3 +10,4 @@ def small_tasks(monkeypatch, salting):
     monkeypatch.setattr(similarity, "ENVOY_PART", 4)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 150)
     monkeypatch.setattr(sieve, "RECORDS_PER_RANGE", 1000)
+    monkeypatch.setattr(sieve, "FAN_OUT", 4)
