@@ -18,6 +18,7 @@ from hedgerow.session import setting, ship_package
 from hedgerow.storage import scratch
 
 # A word is a run of anything but ASCII white space.
+WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 # Text per NumPy call: enough to amortise the call, little enough for its arrays to stay in the cache.
 SLICE_BYTES = 1 << 18
@@ -30,6 +31,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text is more than white space. Unlike a pattern, this does not decode all of the text."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once. Inside a lambda, Spark would compute it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.llm.corpus import WORD, Corpus, let, settle, slices, with_fields
-from hedgerow.llm.hashing import Runs, code_points, shingles
+from hedgerow.llm.corpus import WHITE_SPACE, Corpus, has_word, let, settle, slices, with_fields
+from hedgerow.llm.hashing import Runs, lower_code_points, shingles
 from hedgerow.llm.signatures import Banding, min_hash
 from hedgerow.llm.similarity import Similarity, neighbourhoods, similar_groups
 from hedgerow.storage import scratch
@@ -51,18 +53,20 @@ class FuzzyLines:
         corpus = Corpus.of(documents)
         return corpus.attach(settle(documents.sparkSession, lambda: self._kept_lines(corpus), "kept-lines"))
 
-    def _shingle(self, lines: pa.Array) -> Runs:
-        cleaned = [line.strip(" \t\r\f\v").lower() for line in lines.to_pylist()]
-        return shingles(code_points(cleaned), self.shingle_chars)
+    def _shingle(self, lines: pa.Array, kind: type = np.uint64) -> Runs:
+        points, bounds = lower_code_points(pc.ascii_trim(lines, WHITE_SPACE))
+        return shingles(Runs(points.astype(kind, copy=False), bounds), self.shingle_chars)
 
     def _band_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for part in slices(batches, "text"):
-            yield part["id"].to_numpy(), self.banding.keys(min_hash(self._shingle(part["text"]), self.banding.size))
+            # Signatures only propose candidates, so hashes of half the width do, which vectorise far better.
+            signatures = min_hash(self._shingle(part["text"], np.uint32), self.banding.size)
+            yield part["id"].to_numpy(), self.banding.keys(signatures)
 
     def _kept_lines(self, corpus: Corpus) -> DataFrame:
         """Per ``doc``, the ``line_numbers`` of its lines that are the first of their group."""
         split = corpus.select("text").select("doc", F.posexplode(F.split("text", "\n")).alias("line_number", "text"))
-        lines = split.where(F.col("text").rlike(WORD)).withColumn("id", F.xxhash64("text"))
+        lines = split.where(has_word(F.col("text"))).withColumn("id", F.xxhash64("text"))
         # Equal lines are told by two hashes, since a large corpus has different lines that share one.
         places = lines.groupBy("id", F.xxhash64("id", "text").alias("check"))
         places = places.agg(F.expr("min(struct(doc, line_number)) AS place"), F.expr("count(*) AS copies"))
@@ -107,7 +111,7 @@ def _remainder(line_numbers: Column) -> Column:
         )
 
     def rebuild(lines: Column) -> Column:
-        numbered = F.transform(lines, lambda line, number: F.when(~line.rlike(WORD), number))
+        numbered = F.transform(lines, lambda line, number: F.when(~has_word(line), number))
         return let(F.array_compact(numbered), lambda blank: summarise(lines, blank))
 
     return let(F.split("text", "\n"), rebuild)

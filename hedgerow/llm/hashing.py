@@ -1,18 +1,26 @@
-"""Words, characters and shingles of a slice of texts, as 64-bit numbers in flat NumPy arrays."""
+"""Words, characters and shingles of a slice of texts, as numbers in flat NumPy arrays."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hedgerow.kernels.arrays import expand, offsets
 
 # The constants of the SplitMix64 generator. Any of them also serves as the base of a polynomial hash.
 GOLDEN, MIX_A, MIX_B = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
+# Shifts and factors that scramble numbers of eight bytes (SplitMix64) and of four (MurmurHash3).
+_MIXERS = {8: (30, MIX_A, 27, MIX_B, 31), 4: (16, 0x85EBCA6B, 13, 0xC2B2AE35, 16)}
+# The capitals whose lower case is longer, or depends on their neighbours.
+_IRREGULAR_CAPITALS = "İΣ"
+# Only the first two planes of Unicode have letters with case.
+_CASED_POINTS = 0x20000
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
@@ -43,17 +51,20 @@ class Runs(NamedTuple):
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers one to one, so that every bit depends on all others."""
-    values = values ^ (values >> np.uint64(30))
-    values *= MIX_A
-    values ^= values >> np.uint64(27)
-    values *= MIX_B
-    values ^= values >> np.uint64(31)
+    """Scramble unsigned 64-bit or 32-bit numbers one to one, so that every bit depends on all others."""
+    first, factor_a, second, factor_b, third = _MIXERS[values.itemsize]
+    values = values ^ (values >> first)
+    values *= factor_a
+    values ^= values >> second
+    values *= factor_b
+    values ^= values >> third
     return values
 
 
 def scale(hashes: np.ndarray, size: int) -> np.ndarray:
     """Map hashes evenly onto ``range(size)`` by their high bits, keeping their order."""
+    if hashes.itemsize == 4:
+        return hashes // np.uint32(-(-(2**32) // size)) if size > 1 else np.zeros_like(hashes)
     return ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view(np.int64)
 
 
@@ -70,10 +81,21 @@ def strings(text: Runs) -> pa.Array:
     return pa.StringArray.from_buffers(len(text.bounds) - 1, *buffers)
 
 
-def code_points(texts: Sequence[str]) -> Runs:
-    """The characters of each text."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-    return Runs(points.astype(np.uint64), offsets([len(text) for text in texts]))
+def lower_code_points(texts: pa.Array) -> Runs:
+    """The characters that ``str.lower`` makes of each text, as 32-bit numbers; null has none."""
+    texts = pc.ascii_lower(texts).fill_null("")
+    joined = str(utf8(texts).values, "utf-8")
+    if any(capital in joined for capital in _IRREGULAR_CAPITALS):
+        return lower_code_points(pa.array([text.lower() for text in texts.to_pylist()], texts.type))
+    points = np.frombuffer(joined.encode("utf-32-le"), "<u4").copy()
+    wide = np.flatnonzero(points - np.uint32(0x80) < _CASED_POINTS - 0x80)
+    points[wide] = _lower_case_table()[points[wide]]
+    return Runs(points, offsets(pc.utf8_length(texts).to_numpy()))
+
+
+@cache
+def _lower_case_table() -> np.ndarray:
+    return np.array([ord(chr(point).lower()[0]) for point in range(_CASED_POINTS)], dtype=np.uint32)
 
 
 class Words(NamedTuple):
@@ -116,17 +138,23 @@ class Words(NamedTuple):
 def spaced_hashes(values: np.ndarray, places: Sequence[int], base: np.uint64 = GOLDEN) -> np.ndarray:
     """For each start, a hash of the values at the given rising distances from it, for as long as they are in range."""
     count = max(len(values) - places[-1], 0)
-    hashes = np.zeros(count, dtype=np.uint64)
-    for place in places:
+    base = base.astype(values.dtype)
+    hashes = values[places[0] : places[0] + count] * base
+    for place in places[1:]:
         hashes += values[place : place + count]
         hashes *= base
     return hashes
 
 
 def shingles(tokens: Runs, width: int) -> Runs:
-    """A hash of every ``width`` consecutive tokens. A shorter text is one shingle, and an empty one has none."""
+    """A hash, of the tokens' type, of every ``width`` consecutive tokens.
+
+    A shorter text is one shingle, and an empty one has none.
+    """
     missing = np.where(tokens.sizes > 0, np.maximum(width - tokens.sizes, 0), 0)
-    values = np.insert(tokens.values, np.repeat(tokens.bounds[1:], missing), MIX_A) if missing.any() else tokens.values
+    values = tokens.values
+    if missing.any():
+        values = np.insert(values, np.repeat(tokens.bounds[1:], missing), MIX_A.astype(values.dtype))
     sizes = tokens.sizes + missing
     fits = np.ones(len(values), dtype=bool)
     fits[np.cumsum(sizes)[sizes > 0, None] - np.arange(1, width)] = False

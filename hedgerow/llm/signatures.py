@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -92,17 +93,27 @@ def min_hash(sets: Runs, size: int) -> np.ndarray:
 
     Elements may repeat. Each falls into one of ``size`` bins, which keeps its least. An empty bin
     takes the value of the first filled one in a random order of its own, the same for all sets.
+    Signatures have the type of the elements, which are hashes of 64 or 32 bits.
     """
-    bins = np.full(len(sets.sizes) * size, EMPTY)
-    np.minimum.at(bins, np.repeat(np.arange(0, len(bins), size), sets.sizes) + scale(sets.values, size), sets.values)
+    vacant = np.iinfo(sets.values.dtype).max
+    bins = np.full(len(sets.sizes) * size, vacant, dtype=sets.values.dtype)
+    places = np.repeat(np.arange(0, len(bins), size), sets.sizes)
+    places += scale(sets.values, size)
+    np.minimum.at(bins, places, sets.values)
 
-    orders = np.argsort(draw(np.arange(size * size, dtype=np.uint64), 0).reshape(size, size))
-    signatures, empty = bins.copy(), np.flatnonzero(bins == EMPTY)
+    signatures, empty = bins.copy(), np.flatnonzero(bins == vacant)
     own = empty % size
-    for lenders in orders.T - np.arange(size):
+    for lenders in _lenders(size):
         if not len(empty):
             break
         signatures[empty] = lent = bins[empty + lenders[own]]
-        refused = np.flatnonzero(lent == EMPTY)
+        refused = np.flatnonzero(lent == vacant)
         empty, own = empty[refused], own[refused]
     return signatures.reshape(-1, size)
+
+
+@cache
+def _lenders(size: int) -> np.ndarray:
+    """Row ``i`` has, for each bin, the distance to the ``i``-th bin that it asks for a value."""
+    orders = np.argsort(draw(np.arange(size * size, dtype=np.uint64), 0).reshape(size, size))
+    return np.ascontiguousarray(orders.T - np.arange(size))

@@ -34,6 +34,8 @@ BLOCK_MEMBERS = 512
 # The envoys of a crowd weigh as much as one such part of a block.
 ENVOY_PART = 32
 _MATRIX_CELLS = 1 << 21
+# Up to this many comparisons per set, merging two sets at a time is cheaper than a matrix product.
+_MERGES_PER_SET = 2
 _OUTER_BLOCKS = "ceil(sum(if(node = main, 0, weight)))"
 
 
@@ -47,6 +49,15 @@ class Similarity:
     def holds(self, shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
         return 100 * shared >= self.percent * (size_a + size_b - shared)
 
+    def links(self, a: np.ndarray, b: np.ndarray) -> bool:
+        """Whether two sorted sets are linked."""
+        if not self.holds(min(len(a), len(b)), len(a), len(b)):
+            return False
+        both = np.concatenate([a, b])
+        # The stable sort finds the two sorted runs, and only merges them.
+        both.sort(kind="stable")
+        return self.holds(int(np.count_nonzero(both[1:] == both[:-1])), len(a), len(b))
+
 
 def neighbourhoods(
     frame: DataFrame, band_keys: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], expected: int
@@ -156,15 +167,20 @@ def _cluster(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
 
     All are compared with the first set, and only those that differ from it with all others.
     """
-    labels = np.arange(len(sets))
-    for index, other in enumerate(sets[1:], 1):
-        both = np.concatenate([sets[0], other])
-        both.sort()
-        if similarity.holds(np.count_nonzero(both[1:] == both[:-1]), len(sets[0]), len(other)):
-            labels[index] = 0
-    if len(sets) < 3 or not labels.any():
+    labels = np.array([0, *(0 if similarity.links(sets[0], sets[index]) else index for index in range(1, len(sets)))])
+    if len(sets) < 3:
+        return labels
+    apart = np.flatnonzero(labels)
+    comparisons = len(apart) * (len(sets) - 1) - len(apart) * (len(apart) + 1) // 2
+    if comparisons <= _MERGES_PER_SET * len(sets):
+        others = set(range(1, len(sets)))
+        for a in apart.tolist():
+            others.remove(a)
+            for b in others:
+                if labels[a] != labels[b] and similarity.links(sets[a], sets[b]):
+                    labels[labels == max(labels[a], labels[b])] = min(labels[a], labels[b])
         return labels
-    apart, sizes = np.flatnonzero(labels), np.array([len(members) for members in sets])
+    sizes = np.array([len(members) for members in sets])
     a, b = np.nonzero(similarity.holds(_intersections(sets, sizes, apart), sizes[apart, None], sizes))
     return component_labels(len(sets), apart[a], labels[b])[labels]
 
@@ -172,9 +188,9 @@ def _cluster(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
 def _intersections(sets: list[np.ndarray], sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """How many elements each chosen set shares with each other set, as products of 0/1 matrices."""
     elements = np.concatenate(sets)
-    order = np.argsort(elements)
+    order = np.argsort(elements, kind="stable")
     first = run_starts(elements[order])
-    shared = ~(first & np.roll(first, -1))
+    shared = ~(first & np.append(first[1:], True))
     rows, columns = np.repeat(np.arange(len(sets)), sizes)[order[shared]], np.cumsum(first[shared]) - 1
 
     counts = np.zeros((len(chosen), len(sets)))

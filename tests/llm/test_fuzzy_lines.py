@@ -21,6 +21,14 @@ def test_the_first_of_similar_lines_stays_and_blank_ones_are_left_alone(spark):
     ]
 
 
+def test_case_is_ignored_in_any_script_and_only_ascii_white_space_is_blank(spark):
+    texts = ["ЖУК É\nΟΔΟΣ\n\xa0\n\v\f\t", "жук é\nοδος\n\xa0\n\v\f\t\n\x1c"]
+    assert sorted(tuples(FuzzyLines().remove(documents(spark, texts)))) == [
+        (0, texts[0], 3, 0),
+        (1, "\v\f\t\n\x1c", 4, 3),
+    ]
+
+
 def test_lines_are_grouped_as_by_all_pairs(spark, small_tasks):
     lines = [" ".join(edited(invented_words(seed % 3, 30), seed, seed % 5)) for seed in range(150)]
     lines += [samples.prose(seed, 8) for seed in range(10, 50)] + ["Everywhere."] * 110
