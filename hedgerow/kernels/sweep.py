@@ -3,6 +3,8 @@
 A vertical wall through every vertex and every crossing divides a shape into slabs in which edges
 only lie above one another. Counting edges from the bottom of a slab says which gaps are ground,
 so spikes, twisted loops and overlapping parts need no separate repair.
+
+On a jagged coast a wall would cut thousands of edges, so there walls end at the nearest open inlet.
 """
 
 from __future__ import annotations
@@ -17,6 +19,10 @@ from hedgerow.kernels.shapes import TOLERANCE, Shapes
 
 # Edge pieces sorted at a time. It bounds the memory that a shape of any size needs.
 PIECES_PER_STEP = 1 << 15
+# Edges that a wall may cut before it is worth ending at inlets. This divides the work, and changes no ground.
+EDGES_PER_WALL = 48
+# What counts as touching when inlets are looked for; well above the rounding of the sweep.
+_INLET_MARGIN = 16 * TOLERANCE
 
 
 class Edges(NamedTuple):
@@ -66,6 +72,20 @@ class Trapezoids(NamedTuple):
         return (self.x1 - self.x0) * ((self.roof0 - self.floor0) + (self.roof1 - self.floor1)) / 2
 
 
+class _Parts(NamedTuple):
+    """Stretches of edges from a western to an eastern wall, and the wall that each vertical edge stands on."""
+
+    edge: np.ndarray
+    west: np.ndarray
+    east: np.ndarray
+    wall_x: np.ndarray
+    upright_wall: np.ndarray
+
+    def depths(self) -> np.ndarray:
+        """How many parts cross the slab to the east of each wall."""
+        return _depths(self.west, self.east, len(self.wall_x))
+
+
 class _Pieces(NamedTuple):
     """Edges cut at the walls of their slabs, ordered by edge and then x."""
 
@@ -97,8 +117,13 @@ def trapezoids(shapes: Shapes, within: Shapes | None = None) -> Trapezoids:
     if not len(west):
         return Trapezoids(west, west, *[np.empty(0)] * 8)
 
+    upright = np.flatnonzero(shapes.x[shapes.next_vertex] == shapes.x)
+    parts, work = _Parts(np.arange(len(west)), wall[west], wall[east], shapes.x[wall_vertex], wall[upright]), np.inf
+    while (depth := parts.depths()).max() > EDGES_PER_WALL and 2 * depth.sum() < work:
+        parts, work = _headlands(parts, edges, shapes.y[upright], shapes.y[shapes.next_vertex[upright]]), depth.sum()
+
     found = []
-    for pieces in _cut_at_walls(np.arange(len(west)), wall[west], wall[east], shapes.x[wall_vertex]):
+    for pieces in _cut_at_walls(parts.edge, parts.west, parts.east, parts.wall_x):
         waiting = [pieces]
         while waiting:
             spans, tangled = _sweep(waiting.pop(), edges, shapes, quorum)
@@ -125,11 +150,87 @@ def _edges(shapes: Shapes) -> tuple[Edges, np.ndarray, np.ndarray]:
     return Edges(x[west], y[west], x[east], y[east], slope, shapes.vertex_ring[start], step[start]), west, east
 
 
+def _headlands(parts: _Parts, edges: Edges, from_y: np.ndarray, to_y: np.ndarray) -> _Parts:
+    """Give each headland walls of its own. The vertical edges run ``from_y`` ``to_y``.
+
+    Crowded slabs are gathered into strips so narrow that many edges run right through. An inlet is
+    a gap between two of these that no ring winds around and no other edge reaches. The headlands
+    between inlets do not affect one another.
+    """
+    edge, west, east, wall_x, wall = parts
+    depth = parts.depths()
+    crowded = depth > EDGES_PER_WALL
+    turnover = np.cumsum(crowded * np.bincount(np.append(west, east), minlength=len(wall_x)) / np.maximum(depth, 1))
+    opens_strip = run_starts(crowded, turnover.astype(np.int64))
+    strip_at, sides = np.cumsum(opens_strip) - 1, np.append(np.flatnonzero(opens_strip), len(wall_x))
+
+    part, place = expand(strip_at[east - 1] - strip_at[west] + 1)
+    edge, strip = edge[part], strip_at[west[part]] + place
+    west, east = np.maximum(west[part], sides[strip]), np.minimum(east[part], sides[strip + 1])
+    y0, y1 = edges.height(edge, wall_x[west]), edges.height(edge, wall_x[east])
+    runs_through = (west == sides[strip]) & (east == sides[strip + 1])
+    through, short = np.flatnonzero(runs_through), np.flatnonzero(~runs_through)
+    through = through[order_within(strip[through], (y0 + y1)[through])]
+    gaps = _Gaps(edges, edge[through], np.searchsorted(strip[through], np.arange(len(sides))))
+
+    # Each part is filed under the gap below it, or the lowest that it reaches.
+    gap = np.empty_like(edge)
+    gap[through] = np.arange(len(through)) + strip[through]
+    gap[short], beyond = gaps.reached(strip[short], wall_x[west[short]], y0[short], wall_x[east[short]], y1[short])
+    upright_gap, above_upright = gaps.reached(strip_at[wall], wall_x[wall], from_y, wall_x[wall], to_y)
+    entering = np.flatnonzero(west == sides[strip])
+    entering = entering[order_within(edges.ring[edge[entering]], gap[entering])]
+    wound = np.flatnonzero(np.cumsum(edges.step[edge[entering]]))
+    wound_around = gap[entering[wound]] + 1, gap[entering[wound + 1]] + 1
+    closed = (gap[short], beyond), (upright_gap, above_upright), wound_around
+
+    is_inlet = _depths(*map(np.concatenate, zip(*closed)), len(through) + len(sides)) == 0
+    for y in y0, y1:
+        level, _ = number_within(strip[through], y[through], _INLET_MARGIN)
+        is_inlet[gap[through[1:]]] &= np.maximum.accumulate(level)[:-1] < np.minimum.accumulate(level[::-1])[::-1][1:]
+    # The lowest gap of each strip begins a headland in any case.
+    is_inlet[gaps.bounds + np.arange(len(sides))] = True
+    ends = np.concatenate([west, east, wall])
+    own_wall, witness = number_within(np.cumsum(is_inlet)[np.concatenate([gap, gap, upright_gap])], ends)
+    west, east, wall = np.split(own_wall, [len(edge), 2 * len(edge)])
+    return _Parts(edge, west, east, wall_x[ends[witness]], wall)
+
+
+class _Gaps(NamedTuple):
+    """The gaps below, between and above the edges that run through strips, numbered upwards strip by strip."""
+
+    edges: Edges
+    through: np.ndarray
+    bounds: np.ndarray
+    """Strip ``i`` has the edges ``through[bounds[i]:bounds[i + 1]]``, from the bottom up."""
+
+    def reached(self, strip, x0, y0, x1, y1) -> tuple[np.ndarray, np.ndarray]:
+        """The half-open range of gaps that each line lies in or touches."""
+        lowest = np.minimum(self._at(strip, x0, y0 - _INLET_MARGIN), self._at(strip, x1, y1 - _INLET_MARGIN))
+        highest = np.maximum(self._at(strip, x0, y0 + _INLET_MARGIN), self._at(strip, x1, y1 + _INLET_MARGIN))
+        return lowest, highest + 1
+
+    def _at(self, strip: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        low, high = self.bounds[strip], self.bounds[strip + 1]
+        while len(searching := np.flatnonzero(low < high)):
+            middle = (low[searching] + high[searching]) // 2
+            above = y[searching] > self.edges.height(self.through[middle], x[searching])
+            low[searching[above]], high[searching[~above]] = middle[above] + 1, middle[~above]
+        return low + strip
+
+
+def _depths(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """How many of some half-open ranges hold each of ``size`` places."""
+    return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
+
+
 def _cut_at_walls(edge: np.ndarray, west: np.ndarray, east: np.ndarray, wall_x: np.ndarray) -> Iterator[_Pieces]:
     """Cut edges at every wall between their ends, a bounded run of slabs at a time."""
-    per_slab = np.cumsum(np.bincount(west, minlength=len(wall_x)) - np.bincount(east, minlength=len(wall_x)))
-    for low, high in bounded_ranges(per_slab, PIECES_PER_STEP):
-        chosen = np.flatnonzero((west < high) & (east > low))
+    arriving = np.argsort(west)
+    arrivals, chosen = west[arriving], arriving[:0]
+    for low, high in bounded_ranges(_depths(west, east, len(wall_x)), PIECES_PER_STEP):
+        arrived = arriving[slice(*np.searchsorted(arrivals, [low, high]))]
+        chosen = np.sort(np.append(chosen[east[chosen] > low], arrived))
         first = np.maximum(west[chosen], low)
         run, place = expand(np.minimum(east[chosen], high) - first)
         slab = first[run] + place

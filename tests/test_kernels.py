@@ -2,6 +2,7 @@
 
 import struct
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -76,6 +77,49 @@ def test_the_step_size_does_not_change_the_trapezoids(monkeypatch):
     np.testing.assert_array_equal(whole, sweep.trapezoids(batch))
 
 
+def jagged_coast(vertices, seed=0, radius=50_000, sway=0.0):
+    """A ring of long thin headlands; with ``sway`` they lean across one another."""
+    chance = np.random.default_rng(seed)
+    angle = (np.arange(vertices) + chance.normal(0, sway, vertices)) * 2 * np.pi / vertices
+    reach = radius * chance.uniform(0.7, 1, vertices)
+    return ring(*np.rint([400_000 + reach * np.cos(angle), 900_000 + reach * np.sin(angle)]).T.astype(int).tolist())
+
+
+def swept(edges_per_wall, *shapes):
+    with mock.patch.object(sweep, "EDGES_PER_WALL", edges_per_wall):
+        return sweep.trapezoids(*shapes)
+
+
+@thorough
+@given(batches)
+def test_ending_walls_at_inlets_keeps_the_ground_of_faulty_rings(batch):
+    pieces = swept(0, load(batch))
+    areas = np.bincount(pieces.owner, pieces.areas(), len(batch))
+    assert areas == pytest.approx([float(brute.area(shape)) for shape in batch], abs=1e-7)
+
+
+@pytest.mark.parametrize("radius", [30, 300, 50_000])
+@pytest.mark.parametrize("sway", [0, 0.5, 3])
+def test_ending_walls_at_inlets_keeps_the_outline_of_jagged_coasts(radius, sway):
+    coasts = [jagged_coast(300, seed, radius // (1 + seed % 2), sway) for seed in range(6)]
+    pier = box(400_000 + radius * 5 // 6, 900_000 - radius, 400_001 + radius * 5 // 6, 900_000)
+    batch = load([[[coasts[0]]], [coasts[2:4]], [[coasts[4]], [pier]], [[coasts[1]], [coasts[5]]]])
+    parted, whole = swept(0, batch), swept(np.inf, batch)
+    assert np.bincount(parted.owner, parted.areas()) == pytest.approx(np.bincount(whole.owner, whole.areas()), rel=1e-9)
+    rings_of = [np.sort(Outline(found).polygons(len(batch)).ring_areas()) for found in (parted, whole)]
+    assert rings_of[0] == pytest.approx(rings_of[1], abs=1e-3)
+
+
+def test_the_work_on_a_jagged_coast_grows_like_its_vertices():
+    def pieces_per_vertex(vertices):
+        coast = load([[[jagged_coast(vertices)]]])
+        with mock.patch.object(sweep, "_sweep", wraps=sweep._sweep) as step:
+            assert sweep.trapezoids(coast).areas().sum() == pytest.approx(abs(coast.ring_areas()[0]), rel=1e-9)
+        return sum(len(call.args[0].edge) for call in step.call_args_list) / vertices
+
+    assert pieces_per_vertex(32_000) < 1.2 * pieces_per_vertex(4_000)
+
+
 @thorough
 @given(batches)
 def test_traced_polygons_are_valid_and_cover_the_same_ground(batch):
