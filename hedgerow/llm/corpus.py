@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hedgerow.kernels.arrays import bounded_ranges
+from hedgerow.kernels.arrays import bounded_ranges, offsets
 from hedgerow.session import setting, ship_package
 from hedgerow.storage import scratch
 
@@ -117,14 +118,21 @@ class Corpus:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into parts with about ``size`` bytes of a text column, or items of a list. No row is cut."""
+    """Cut batches into parts with about ``size`` bytes or numbers in a column. No row is cut."""
     for batch in batches:
-        measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
-        lengths = measure(batch[column]).fill_null(0).to_numpy()
-        for start, end in bounded_ranges(lengths + 16, size):
+        for start, end in bounded_ranges(_lengths(batch[column]) + 16, size):
             yield batch.slice(start, end - start)
 
 
+def _lengths(column: pa.Array) -> np.ndarray:
+    if not pa.types.is_nested(column.type):
+        return pc.binary_length(column).fill_null(0).to_numpy()
+    items = pc.list_value_length(column).fill_null(0).to_numpy()
+    if pa.types.is_primitive(column.type.value_type):
+        return items
+    return np.diff(offsets(_lengths(column.flatten()))[offsets(items)])
+
+
 def map_batches(
     frame: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], columns: str | StructType
 ) -> DataFrame:
@@ -142,14 +150,20 @@ def map_batches(
 
 
 def derive(
-    frame: DataFrame, source: str, compute: Callable[[pa.RecordBatch], Iterable], columns: str, size: int = SLICE_BYTES
+    frame: DataFrame,
+    source: str,
+    compute: Callable[[pa.RecordBatch], Iterable],
+    columns: str,
+    size: int = SLICE_BYTES,
+    consumed: bool = False,
 ) -> DataFrame:
     """Add the ``columns`` that a function computes for slices of rows, in place of any of the same names.
 
-    Slices hold about ``size`` bytes of the ``source`` column.
+    Slices hold about ``size`` bytes of the ``source`` column, which does not come back if it is ``consumed``.
     """
     added = StructType.fromDDL(columns)
-    carried = [field for field in frame.schema if field.name.lower() not in added.names]
+    replaced = [*added.names, source] if consumed else added.names
+    carried = [field for field in frame.schema if field.name.lower() not in replaced]
 
     def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in slices(batches, source, size):

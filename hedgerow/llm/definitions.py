@@ -132,3 +132,86 @@ SELECT
     sha256(coalesce(joined, '')) AS kept_sha256
 FROM words LEFT JOIN kept USING (doc_id)
 """
+
+VALIDATED_PERSONAL_DATA = r"""
+WITH kinds (rank, kind, pattern) AS (
+    VALUES
+        (1, 'email', '[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+'),
+        (2, 'ip', '[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)'),
+        (3, 'card', '[0-9]([ -]?[0-9])+'),
+        (4, 'phone', '\+[0-9][ ().0-9-]+[0-9]')
+),
+matches AS (
+    SELECT doc_id, rank, kind, unnest(found) AS found_text, unnest(gaps) AS gap, unnest(range(len(gaps))) AS number
+    FROM (
+        SELECT *, regexp_extract_all(text, pattern) AS found, regexp_split_to_array(text, pattern) AS gaps
+        FROM documents, kinds
+    )
+),
+spans AS (
+    SELECT
+        doc_id, rank, kind, length(found_text) AS size,
+        sum(length(gap) + length(found_text)) OVER (PARTITION BY doc_id, rank ORDER BY number) AS finish
+    FROM (SELECT *, regexp_extract_all(reverse(found_text), '[0-9]')::INT[] AS digits FROM matches)
+    QUALIFY CASE kind
+        WHEN 'email' THEN found_text IS NOT NULL
+        WHEN 'ip' THEN list_max(try_cast(string_split(found_text, '.') AS DOUBLE[])) <= 255
+        WHEN 'phone' THEN len(digits) BETWEEN 8 AND 15
+        ELSE len(digits) BETWEEN 16 AND 19
+            AND list_sum([IF(place % 2 = 1, d, 2 * d % 10 + d // 5) FOR d, place IN digits]) % 10 = 0
+    END
+)
+SELECT
+    doc_id,
+    count(*) FILTER (kind = 'email') AS n_email,
+    count(*) FILTER (kind = 'ip') AS n_ip,
+    count(*) FILTER (kind = 'card') AS n_card,
+    count(*) FILTER (kind = 'phone') AS n_phone,
+    sha256(coalesce(string_agg(kind || ':' || finish - size || ':' || finish, ',' ORDER BY rank, finish), ''))
+        AS base_sha256
+FROM documents LEFT JOIN spans USING (doc_id)
+GROUP BY doc_id
+"""
+
+FILTER_ORDER_COUNTS = f"""
+WITH RECURSIVE {_WORDS},
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders (filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)
+),
+judged AS (
+    SELECT
+        coalesce(source, '') AS part,
+        concat(
+            IF(len(words) < 200, 'A', ''),
+            IF(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+            IF(100 * len(regexp_extract_all(w.text, '[A-Z]')) > 2 * length(w.text), 'C', ''),
+            IF(regexp_matches(w.text, '[#$%&*|]'), 'D', ''),
+            IF(doc_id > min(doc_id) OVER (PARTITION BY w.text), 'E', '')
+        ) AS failed,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic
+    FROM words AS w JOIN documents USING (doc_id)
+),
+fates AS (
+    SELECT *, coalesce(list_min([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])]), 6) AS goes_at
+    FROM judged, orders
+    WHERE length(filter_order) = 5
+),
+steps AS (
+    SELECT
+        part, filter_order, step::INT AS step,
+        count(*) FILTER (goes_at > step) AS kept,
+        count(*) FILTER (goes_at = step) AS removed,
+        count(*) FILTER (goes_at < step AND contains(failed, filter_order[step])) AS redundant,
+        count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+        count(*) FILTER (goes_at = step AND is_good) AS good_lost,
+        count(*) FILTER (goes_at = step AND is_toxic) AS toxic_lost
+    FROM fates, range(1, 6) AS numbers (step)
+    GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley, filter_order[step] AS filter
+FROM steps
+"""

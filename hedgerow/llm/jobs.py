@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedgerow.llm import token_store
+from hedgerow.llm import filter_audit, token_store
+from hedgerow.llm.alignment import Alignment
 from hedgerow.llm.corpus import words_of
 from hedgerow.llm.credentials import DETECTORS, CredentialScan
 from hedgerow.llm.decontamination import Decontamination
 from hedgerow.llm.fuzzy_lines import FuzzyLines
 from hedgerow.llm.html_text import extract_text
+from hedgerow.llm.mentions import SEED_KINDS
 from hedgerow.llm.near_duplicates import NearDuplicates
+from hedgerow.llm.personal_data import LEARNED, Bootstrap
 from hedgerow.llm.quality import QualityRules
 from hedgerow.llm.sentence_pieces import SentencePieces
 from hedgerow.llm.sharding import KdSharding, document_size
@@ -36,24 +41,31 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(read_table(spark, data_dir, "pages"))
 
 
-def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's credentials as ``kind:start:end``, with counts and a digest of the strong ones."""
-    strong = [detector.kind for detector in DETECTORS if not detector.weak]
+def _count(spans: str, counts: Callable[[Column], Column]) -> Column:
+    return F.size(F.filter(spans, counts)).cast("long")
+
 
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+def _span_summary(spans: str, certain: Sequence[str]) -> list[Column]:
+    """The number of spans of each ``certain`` kind, a digest of those spans, and all spans as text."""
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    found = CredentialScan().find(_texts(spark, data_dir))
-    return found.select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong),
-        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-        F.size(F.filter("secrets", lambda span: span["linked"])).cast("long").alias("n_linked"),
-    )
+    def is_of(*kinds: str) -> Callable[[Column], Column]:
+        return lambda span: span["kind"].isin(*kinds)
+
+    return [
+        *(_count(spans, is_of(kind)).alias(f"n_{kind}") for kind in certain),
+        F.sha2(listed(F.filter(spans, is_of(*certain))), 256).alias("base_sha256"),
+        listed(F.col(spans)).alias("spans"),
+    ]
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's credentials as ``kind:start:end``, with counts and a digest of the strong ones."""
+    strong = [detector.kind for detector in DETECTORS if not detector.weak]
+    linked = _count("secrets", lambda span: span["linked"]).alias("n_linked")
+    return CredentialScan().find(_texts(spark, data_dir)).select("doc_id", *_span_summary("secrets", strong), linked)
 
 
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +119,30 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     # Shards are balanced by bytes, so nothing is promised about a document's place among more shards.
     law, grown = "'bytes' AS law", "int(NULL) AS grown_shard"
     return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data as ``kind:start:end``, with counts and a digest of the validated kinds."""
+    found = Bootstrap().run(_texts(spark, data_dir)).marked()
+    learned = _count("personal_data", lambda span: span["kind"] == LEARNED).alias(f"n_{LEARNED}")
+    return found.select("doc_id", *_span_summary("personal_data", SEED_KINDS), learned)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and tell how usual its links are in the corpus."""
+    vocabularies = (read_vocabulary(spark, name, tokenizer_dir) for name in (BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE))
+    return Alignment.of(_texts(spark, data_dir), *vocabularies).summary()
+
+
+def audit_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per source what five filters keep, remove and cost in labelled documents, in each of their orders."""
+    filters = {
+        "A": filter_audit.few_words(200),
+        "B": filter_audit.few_distinct_words(percent=50),
+        "C": filter_audit.many_capitals(percent=2),
+        "D": filter_audit.holds("[#$%&*|]"),
+        "E": filter_audit.copied_text(),
+    }
+    labels = read_table(spark, data_dir, "labels")
+    audit = filter_audit.FilterAudit.of(read_table(spark, data_dir, "documents"), filters)
+    return audit.report({"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")})

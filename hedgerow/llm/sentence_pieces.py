@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -117,8 +118,12 @@ def _bpe(proto: ModelProto) -> models.BPE:
     )
 
 
+def piece_spellings(proto: ModelProto) -> pa.Array:
+    """The bytes that each id adds to a decoded text."""
+    return pa.array([_spelling(piece, proto) for piece in proto.pieces], pa.binary())
+
+
 def _spelling(piece: _Piece, proto: ModelProto) -> bytes:
-    """What a piece adds to a decoded text."""
     if piece.type == _Piece.BYTE:
         return bytes([int(piece.piece.strip("<>"), 16)])
     special = {_Piece.CONTROL: "", _Piece.UNKNOWN: proto.trainer_spec.unk_surface}
@@ -140,13 +145,18 @@ def _backend(options: SentencePieces) -> _Backend:
     return _Backend(options)
 
 
-class _Backend:
-    def __init__(self, options: SentencePieces):
-        proto = ModelProto.FromString(options.model)
-        self._tokenizer = build_tokenizer(proto)
-        self._original = SentencePieceProcessor(model_proto=options.model) if options.verify else None
-        self._spellings = pa.array([_spelling(piece, proto) for piece in proto.pieces], pa.binary())
-        self._prefix = b" " if proto.normalizer_spec.add_dummy_prefix else b""
+@functools.lru_cache(maxsize=1)
+def piece_encoder(model: bytes) -> PieceEncoder:
+    """This worker's encoder that asks the SentencePiece library itself."""
+    library = SentencePieceProcessor(model_proto=model)
+    return PieceEncoder(ModelProto.FromString(model), functools.partial(library.encode, num_threads=1))
+
+
+class PieceEncoder:
+    """Gives the ids that a function gives texts. Where the model allows it, that is asked about new words only."""
+
+    def __init__(self, proto: ModelProto, ids_of: Callable[[list[str]], list[list[int]]]):
+        self._ids_of = ids_of
         pieces = {piece.piece for piece in proto.pieces}
         spans_words = MARKER not in pieces or any(MARKER in piece.lstrip(MARKER) for piece in pieces)
         by_word = proto.normalizer_spec.add_dummy_prefix and not spans_words
@@ -154,24 +164,33 @@ class _Backend:
 
     def encode(self, texts: pa.Array) -> Runs:
         if not self._cache:
-            return self._encode(texts)
+            return as_runs(self._ids_of(texts.to_pylist()))
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         return self._cache.ids_of(split_words(utf8(spaced)))
 
+    def _encode_words(self, words: pa.Array) -> Runs:
+        """A word on its own gets the marker from the dummy prefix, in place of its space."""
+        return as_runs(self._ids_of(pc.utf8_slice_codeunits(words, 1).to_pylist()))
+
+
+class _Backend(PieceEncoder):
+    def __init__(self, options: SentencePieces):
+        proto = ModelProto.FromString(options.model)
+        super().__init__(proto, self._verified_ids)
+        self._tokenizer = build_tokenizer(proto)
+        self._original = SentencePieceProcessor(model_proto=options.model) if options.verify else None
+        self._spellings = piece_spellings(proto)
+        self._prefix = b" " if proto.normalizer_spec.add_dummy_prefix else b""
+
     def decode(self, ids: Runs) -> pa.Array:
         """Look the pieces up in one table, which is forty times faster than the library's decoder."""
         spelled = utf8(self._spellings.take(ids.values).view(pa.string()))
         texts = Runs(spelled.values, spelled.bounds[ids.bounds]).each()
         return pa.array([_readable(text.tobytes().removeprefix(self._prefix)) for text in texts], pa.string())
 
-    def _encode_words(self, words: pa.Array) -> Runs:
-        """A word on its own gets the marker from the dummy prefix, in place of its space."""
-        return self._encode(pc.utf8_slice_codeunits(words, 1))
-
-    def _encode(self, texts: pa.Array) -> Runs:
-        texts = texts.to_pylist()
+    def _verified_ids(self, texts: list[str]) -> list[list[int]]:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         if self._original is not None and ids != (expected := self._original.encode(texts, num_threads=1)):
             text = next(text for text, ours, theirs in zip(texts, ids, expected) if ours != theirs)
             raise ParityError(f"the SentencePiece library gives other ids for {text[:200]!r}")
-        return as_runs(ids)
+        return ids

@@ -27,21 +27,36 @@ def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
 
 
 @functools.lru_cache(maxsize=1)
-def text_encoder(definition: bytes) -> TextEncoder:
+def text_encoder(definition: bytes, plain_specials: bool = False) -> TextEncoder:
     """This worker's encoder, whose cache lasts from task to task."""
     # Spark gives a task one core, and more threads would only contend for it.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(definition)
+    return TextEncoder(definition, plain_specials)
+
+
+def byte_level_spellings(definition: dict) -> pa.Array:
+    """The bytes of each id of a byte-level tokenizer."""
+    # Printable Latin-1 characters stand for themselves, and the other bytes follow in order from U+0100.
+    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
+    stand_ins = dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
+    vocabulary = definition["model"]["vocab"]
+    if not isinstance(vocabulary, dict) or not set(map(ord, "".join(vocabulary))) <= {*printable, *stand_ins}:
+        raise ValueError("the tokenizer's vocabulary is not byte-level")
+    spellings = {number: token.translate(stand_ins).encode("latin-1") for token, number in vocabulary.items()}
+    spellings |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+    return pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], pa.binary())
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
     A plain byte-level BPE splits at spaces by itself, so it is asked only about words not seen before.
+    With ``plain_specials``, the strings of special tokens are encoded like any other text.
     """
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, plain_specials: bool = False):
         self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()

@@ -19,6 +19,8 @@ DEFINED = {
     jobs.apply_quality_rules: definitions.QUALITY_COUNTS,
     jobs.group_near_duplicates: definitions.WORD_PAIR_COMPONENTS,
     jobs.remove_repeated_passages: definitions.WORDS_OUTSIDE_REPEATED_PASSAGES,
+    jobs.find_personal_data: definitions.VALIDATED_PERSONAL_DATA,
+    jobs.audit_filter_orders: definitions.FILTER_ORDER_COUNTS,
 }
 OTHERS = (
     jobs.extract_page_text,
@@ -27,6 +29,7 @@ OTHERS = (
     jobs.remove_similar_lines,
     jobs.encode_sentence_pieces,
     jobs.shard_documents,
+    jobs.align_tokenizers,
     corpus_pipeline.run,
 )
 
