@@ -145,14 +145,14 @@ def valid_shapes(shapes: Shapes, within: Shapes | None = None) -> Shapes:
     return Outline(trapezoids(shapes, within)).polygons(len(shapes))
 
 
-def has_faulty_ring(shapes: Shapes) -> np.ndarray:
-    """Whether a ring of each shape crosses, touches or retraces itself.
+def has_faulty_ring(shapes: Shapes, swept_rings: Trapezoids | None = None) -> np.ndarray:
+    """Whether a ring of each shape crosses, touches or retraces itself; its rings may have been swept already.
 
     Taken alone, a ring that crosses or retraces itself is longer than the outline of its ground,
     and one that touches itself passes a node of that outline twice.
     """
-    rings = Shapes.from_rings(shapes.x, shapes.y, shapes.ring_sizes)
-    outline = Outline(trapezoids(rings))
+    rings = shapes.rings_alone()
+    outline = Outline(swept_rings or trapezoids(rings))
     tail, head, _, _ = outline.segments()
     lengths = np.hypot(outline.x[head] - outline.x[tail], outline.y[head] - outline.y[tail])
     kept = np.bincount(outline.owner[tail], lengths, len(rings))

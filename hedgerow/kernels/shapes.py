@@ -62,6 +62,9 @@ class Shapes:
         ones = np.ones(len(ring_sizes), dtype=np.int64)
         return cls.nested(x, y, ring_sizes, ones, ones)
 
+    def rings_alone(self) -> Shapes:
+        return Shapes.from_rings(self.x, self.y, self.ring_sizes)
+
     def to_wkb(self) -> list[bytes | None]:
         """Encode as little-endian WKB."""
         data = np.column_stack([self.x, self.y]).astype("<f8").tobytes()

@@ -4,12 +4,13 @@ A vertical wall through every vertex and every crossing divides a shape into sla
 only lie above one another. Counting edges from the bottom of a slab says which gaps are ground,
 so spikes, twisted loops and overlapping parts need no separate repair.
 
-On a jagged coast a wall would cut thousands of edges, so there walls end at the nearest open inlet.
+On a jagged coast a wall would cut thousands of edges, so there walls end at the nearest inlet, and
+the winding numbers are carried across it. A sweep thus falls into tiles that need nothing of each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from hedgerow.kernels.shapes import TOLERANCE, Shapes
 PIECES_PER_STEP = 1 << 15
 # Edges that a wall may cut before it is worth ending at inlets. This divides the work, and changes no ground.
 EDGES_PER_WALL = 48
+# Rings whose winding numbers are worth carrying across an inlet. A gap inside more is not taken as one.
+RINGS_PER_INLET = 16
 # What counts as touching when inlets are looked for; well above the rounding of the sweep.
 _INLET_MARGIN = 16 * TOLERANCE
 
@@ -33,9 +36,16 @@ class Edges(NamedTuple):
     x1: np.ndarray
     y1: np.ndarray
     slope: np.ndarray
-    ring: np.ndarray
     step: np.ndarray
     """Change in the ring's winding number from below the edge to above it."""
+    ring: np.ndarray
+    role: np.ndarray
+    polygon: np.ndarray
+    cuts: np.ndarray
+    """Whether it belongs to the second shape, the one that the first is cut by."""
+
+    def take(self, chosen: np.ndarray) -> Edges:
+        return Edges(*(field[chosen] for field in self))
 
     def height(self, edge: np.ndarray, x: np.ndarray) -> np.ndarray:
         """The y of edges at x; exact at both ends, and where whole-metre edges meet a whole metre."""
@@ -72,20 +82,6 @@ class Trapezoids(NamedTuple):
         return (self.x1 - self.x0) * ((self.roof0 - self.floor0) + (self.roof1 - self.floor1)) / 2
 
 
-class _Parts(NamedTuple):
-    """Stretches of edges from a western to an eastern wall, and the wall that each vertical edge stands on."""
-
-    edge: np.ndarray
-    west: np.ndarray
-    east: np.ndarray
-    wall_x: np.ndarray
-    upright_wall: np.ndarray
-
-    def depths(self) -> np.ndarray:
-        """How many parts cross the slab to the east of each wall."""
-        return _depths(self.west, self.east, len(self.wall_x))
-
-
 class _Pieces(NamedTuple):
     """Edges cut at the walls of their slabs, ordered by edge and then x."""
 
@@ -95,7 +91,7 @@ class _Pieces(NamedTuple):
     x1: np.ndarray
 
 
-class _Spans(NamedTuple):
+class Spans(NamedTuple):
     """Ground between two edges. A side is pinned where another edge touches its floor or roof."""
 
     floor: np.ndarray
@@ -106,59 +102,116 @@ class _Spans(NamedTuple):
     pinned1: np.ndarray
 
 
+class Tile(NamedTuple):
+    """A sweep, or a share of one that is complete in itself: stretches of edges from a western to an eastern wall."""
+
+    edges: Edges
+    numbers: np.ndarray
+    """Each edge's place in the whole sweep."""
+    edge: np.ndarray
+    west: np.ndarray
+    east: np.ndarray
+    wall_x: np.ndarray
+    upright_wall: np.ndarray
+    upright_y: np.ndarray
+    """Where the vertical edges, each of which stands on a wall, begin and end."""
+    sense: int
+    """1 if ground must lie within the second shape, -1 if outside it, and 0 without one."""
+
+    def depths(self) -> np.ndarray:
+        """How many stretches cross the slab to the east of each wall."""
+        return _depths(self.west, self.east, len(self.wall_x))
+
+    def bands(self, stretches: int) -> Iterator[Tile]:
+        """Upright tiles in which about so many stretches begin, or as many as run into them, so that few are cut."""
+        share = np.bincount(self.west, minlength=len(self.wall_x)) / np.maximum(self.depths(), stretches)
+        return self._between(bounded_ranges(np.diff(np.cumsum(share).astype(np.int64), prepend=0), 1))
+
+    def parted(self) -> Tile:
+        """The same sweep with its walls ended at inlets, for as long as that halves the work."""
+        tile, work = self, np.inf
+        while (depth := tile.depths()).max(initial=0) > EDGES_PER_WALL and 2 * depth.sum() < work:
+            tile, work = _headlands(tile), depth.sum()
+        return tile
+
+    def divided(self, pieces: int) -> Iterator[Tile]:
+        """Tiles that each have about so many edge pieces to sort."""
+        return self._between(bounded_ranges(self.depths(), pieces))
+
+    def spans(self) -> Spans:
+        found = []
+        for pieces in _cut_at_walls(self.edge, self.west, self.east, self.wall_x):
+            waiting = [pieces]
+            while waiting:
+                spans, tangled = _sweep(waiting.pop(), self.edges, self.sense)
+                found.append(_join_spans(spans))
+                waiting.extend(tangled)
+        spans = _all_spans(found)
+        return spans._replace(floor=self.numbers[spans.floor], roof=self.numbers[spans.roof])
+
+    def _between(self, slabs: Iterable[tuple[int, int]]) -> Iterator[Tile]:
+        for low, high, chosen in _crossing(self.west, self.east, slabs):
+            used, edge = np.unique(self.edge[chosen], return_inverse=True)
+            walls = *(np.clip([self.west[chosen], self.east[chosen]], low, high) - low), self.wall_x[low : high + 1]
+            standing = np.flatnonzero((low <= self.upright_wall) & (self.upright_wall <= high))
+            uprights = self.upright_wall[standing] - low, self.upright_y[:, standing]
+            yield Tile(self.edges.take(used), self.numbers[used], edge, *walls, *uprights, self.sense)
+
+
+class Sweep:
+    """Finds the ground of each shape, or its part ``within`` or else ``outside`` the shape of the same number."""
+
+    def __init__(self, shapes: Shapes, within: Shapes | None = None, outside: Shapes | None = None):
+        self._owners, self._sense = len(shapes), (within is not None) - (outside is not None)
+        self._shapes = shapes + (outside if within is None else within) if self._sense else shapes
+        self._edges, self._west, self._east = _edges(self._shapes, self._owners)
+
+    def tile(self) -> Tile:
+        shapes = self._shapes
+        wall, wall_vertex = number_within(shapes.ring_shape[shapes.vertex_ring] % self._owners, shapes.x)
+        upright, numbers = np.flatnonzero(shapes.x[shapes.next_vertex] == shapes.x), np.arange(len(self._west))
+        uprights = wall[upright], shapes.y[[upright, shapes.next_vertex[upright]]]
+        walls = wall[self._west], wall[self._east], shapes.x[wall_vertex]
+        return Tile(self._edges, numbers, numbers, *walls, *uprights, self._sense)
+
+    def trapezoids(self, spans: Iterable[Spans] | None = None) -> Trapezoids:
+        """Put together the ``spans`` of all its tiles, in any order; without them, sweep it here."""
+        floor, roof, x0, x1, _, _ = self.tile().parted().spans() if spans is None else _all_spans(spans)
+        edges = self._edges
+        corners = [edges.height(edge, x) for edge in (floor, roof) for x in (x0, x1)]
+        owner = self._shapes.ring_shape[edges.ring[floor]] % self._owners
+        return Trapezoids(owner, edges.polygon[floor], x0, x1, *corners, edges.slope[floor], edges.slope[roof])
+
+
 def trapezoids(shapes: Shapes, within: Shapes | None = None) -> Trapezoids:
     """The ground of each shape, or only the part of it ``within`` the shape of the same number."""
-    owners, quorum = len(shapes), 1
-    if within is not None:
-        shapes, quorum = shapes + within, 2
-    ring_owner = shapes.ring_shape % owners
-    wall, wall_vertex = number_within(ring_owner[shapes.vertex_ring], shapes.x)
-    edges, west, east = _edges(shapes)
-    if not len(west):
-        return Trapezoids(west, west, *[np.empty(0)] * 8)
-
-    upright = np.flatnonzero(shapes.x[shapes.next_vertex] == shapes.x)
-    parts, work = _Parts(np.arange(len(west)), wall[west], wall[east], shapes.x[wall_vertex], wall[upright]), np.inf
-    while (depth := parts.depths()).max() > EDGES_PER_WALL and 2 * depth.sum() < work:
-        parts, work = _headlands(parts, edges, shapes.y[upright], shapes.y[shapes.next_vertex[upright]]), depth.sum()
-
-    found = []
-    for pieces in _cut_at_walls(parts.edge, parts.west, parts.east, parts.wall_x):
-        waiting = [pieces]
-        while waiting:
-            spans, tangled = _sweep(waiting.pop(), edges, shapes, quorum)
-            found.append(_join_spans(spans))
-            waiting.extend(tangled)
-    spans = _Spans(*map(np.concatenate, zip(*found)))
-    order = order_within(spans.floor, spans.x0)
-    floor, roof, x0, x1, _, _ = _join_spans(_Spans(*(field[order] for field in spans)))
-    corners = [edges.height(edge, x) for edge in (floor, roof) for x in (x0, x1)]
-    ring, slopes = edges.ring[floor], (edges.slope[floor], edges.slope[roof])
-    return Trapezoids(ring_owner[ring], shapes.ring_polygon[ring], x0, x1, *corners, *slopes)
+    return Sweep(shapes, within).trapezoids()
 
 
-def _edges(shapes: Shapes) -> tuple[Edges, np.ndarray, np.ndarray]:
+def _edges(shapes: Shapes, owners: int) -> tuple[Edges, np.ndarray, np.ndarray]:
     """The edges that can bound ground, with their western and eastern vertices."""
     x, y = shapes.x, shapes.y
     heading = np.sign(x[shapes.next_vertex] - x)
     step = (heading * np.sign(shapes.ring_areas())[shapes.vertex_ring]).astype(np.int8)
     start = np.flatnonzero(step)
-    end = shapes.next_vertex[start]
+    end, ring = shapes.next_vertex[start], shapes.vertex_ring[start]
     eastward = heading[start] > 0
     west, east = np.where(eastward, start, end), np.where(eastward, end, start)
     slope = (y[east] - y[west]) / (x[east] - x[west])
-    return Edges(x[west], y[west], x[east], y[east], slope, shapes.vertex_ring[start], step[start]), west, east
+    belonging = ring, shapes.ring_role[ring], shapes.ring_polygon[ring], shapes.ring_shape[ring] >= owners
+    return Edges(x[west], y[west], x[east], y[east], slope, step[start], *belonging), west, east
 
 
-def _headlands(parts: _Parts, edges: Edges, from_y: np.ndarray, to_y: np.ndarray) -> _Parts:
-    """Give each headland walls of its own. The vertical edges run ``from_y`` ``to_y``.
+def _headlands(tile: Tile) -> Tile:
+    """Give each headland walls of its own.
 
     Crowded slabs are gathered into strips so narrow that many edges run right through. An inlet is
-    a gap between two of these that no ring winds around and no other edge reaches. The headlands
-    between inlets do not affect one another.
+    a gap between two of these that is no ground and that no other edge reaches. All that a headland
+    needs to know of the others is how often each ring winds around the inlets on either side. That
+    is a running sum up the strip, and is handed over as level edges below and above everything.
     """
-    edge, west, east, wall_x, wall = parts
-    depth = parts.depths()
+    edges, _, edge, west, east, wall_x, wall, (from_y, to_y), sense = tile
+    depth = tile.depths()
     crowded = depth > EDGES_PER_WALL
     turnover = np.cumsum(crowded * np.bincount(np.append(west, east), minlength=len(wall_x)) / np.maximum(depth, 1))
     opens_strip = run_starts(crowded, turnover.astype(np.int64))
@@ -179,21 +232,36 @@ def _headlands(parts: _Parts, edges: Edges, from_y: np.ndarray, to_y: np.ndarray
     gap[short], beyond = gaps.reached(strip[short], wall_x[west[short]], y0[short], wall_x[east[short]], y1[short])
     upright_gap, above_upright = gaps.reached(strip_at[wall], wall_x[wall], from_y, wall_x[wall], to_y)
     entering = np.flatnonzero(west == sides[strip])
-    entering = entering[order_within(edges.ring[edge[entering]], gap[entering])]
-    wound = np.flatnonzero(np.cumsum(edges.step[edge[entering]]))
+    entering = entering[np.argsort(gap[entering])]
+    covered = np.flatnonzero(_covered_above(edges.step[edge[entering]], edges, edge[entering], sense))
+    ground = gap[entering[covered]] + 1, gap[entering[covered + 1]] + 1
+    entering = entering[np.argsort(edges.ring[edge[entering]], kind="stable")]
+    wound = np.flatnonzero(winding := np.cumsum(edges.step[edge[entering]]))
     wound_around = gap[entering[wound]] + 1, gap[entering[wound + 1]] + 1
-    closed = (gap[short], beyond), (upright_gap, above_upright), wound_around
 
-    is_inlet = _depths(*map(np.concatenate, zip(*closed)), len(through) + len(sides)) == 0
+    closed, size = ((gap[short], beyond), (upright_gap, above_upright), ground), len(through) + len(sides)
+    is_inlet = _depths(*map(np.concatenate, zip(*closed)), size) == 0
+    is_inlet &= _depths(*wound_around, size) <= RINGS_PER_INLET
     for y in y0, y1:
         level, _ = number_within(strip[through], y[through], _INLET_MARGIN)
         is_inlet[gap[through[1:]]] &= np.maximum.accumulate(level)[:-1] < np.minimum.accumulate(level[::-1])[::-1][1:]
     # The lowest gap of each strip begins a headland in any case.
     is_inlet[gaps.bounds + np.arange(len(sides))] = True
-    ends = np.concatenate([west, east, wall])
+
+    inlets = np.flatnonzero(is_inlet)
+    first, end = np.searchsorted(inlets, wound_around)
+    carried, place = expand(end - first)
+    inlet, turns, like = inlets[first[carried] + place], winding[wound[carried]], np.tile(entering[wound[carried]], 2)
+    y = np.repeat([min(y0.min(), y1.min()) - 1, max(y0.max(), y1.max()) + 1], len(inlet))
+    lids = edges.take(edge[like])._replace(y0=y, y1=y, slope=np.zeros(len(y)), step=np.append(turns, -turns))
+    numbers = np.append(tile.numbers, np.full(len(y), -1))
+    edge, gap = np.append(edge, len(tile.numbers) + np.arange(len(y))), np.concatenate([gap, inlet, inlet - 1])
+
+    ends = np.concatenate([west, sides[strip[like]], east, sides[strip[like] + 1], wall])
     own_wall, witness = number_within(np.cumsum(is_inlet)[np.concatenate([gap, gap, upright_gap])], ends)
     west, east, wall = np.split(own_wall, [len(edge), 2 * len(edge)])
-    return _Parts(edge, west, east, wall_x[ends[witness]], wall)
+    edges = Edges(*map(np.append, edges, lids))
+    return Tile(edges, numbers, edge, west, east, wall_x[ends[witness]], wall, tile.upright_y, sense)
 
 
 class _Gaps(NamedTuple):
@@ -224,13 +292,19 @@ def _depths(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
 
 
-def _cut_at_walls(edge: np.ndarray, west: np.ndarray, east: np.ndarray, wall_x: np.ndarray) -> Iterator[_Pieces]:
-    """Cut edges at every wall between their ends, a bounded run of slabs at a time."""
+def _crossing(west: np.ndarray, east: np.ndarray, slabs: Iterable[tuple[int, int]]) -> Iterator[tuple]:
+    """Those of some consecutive ranges of slabs that any stretch crosses, each before these stretches."""
     arriving = np.argsort(west)
     arrivals, chosen = west[arriving], arriving[:0]
-    for low, high in bounded_ranges(_depths(west, east, len(wall_x)), PIECES_PER_STEP):
+    for low, high in slabs:
         arrived = arriving[slice(*np.searchsorted(arrivals, [low, high]))]
-        chosen = np.sort(np.append(chosen[east[chosen] > low], arrived))
+        if len(chosen := np.sort(np.append(chosen[east[chosen] > low], arrived))):
+            yield low, high, chosen
+
+
+def _cut_at_walls(edge: np.ndarray, west: np.ndarray, east: np.ndarray, wall_x: np.ndarray) -> Iterator[_Pieces]:
+    """Cut edges at every wall between their ends, a bounded run of slabs at a time."""
+    for low, high, chosen in _crossing(west, east, bounded_ranges(_depths(west, east, len(wall_x)), PIECES_PER_STEP)):
         first = np.maximum(west[chosen], low)
         run, place = expand(np.minimum(east[chosen], high) - first)
         slab = first[run] + place
@@ -238,7 +312,7 @@ def _cut_at_walls(edge: np.ndarray, west: np.ndarray, east: np.ndarray, wall_x:
             yield _Pieces(edge[chosen][run], slab - low, wall_x[slab], wall_x[slab + 1])
 
 
-def _sweep(pieces: _Pieces, edges: Edges, shapes: Shapes, quorum: int) -> tuple[_Spans, Iterator[_Pieces]]:
+def _sweep(pieces: _Pieces, edges: Edges, sense: int) -> tuple[Spans, Iterator[_Pieces]]:
     """The ground of the slabs in which no edges cross, and the other slabs cut at their crossings."""
     slope = edges.slope[pieces.edge]
     y0 = edges.y0[pieces.edge] + (pieces.x0 - edges.x0[pieces.edge]) * slope
@@ -256,20 +330,20 @@ def _sweep(pieces: _Pieces, edges: Edges, shapes: Shapes, quorum: int) -> tuple[
     remaining = _cut_slabs(_Pieces(*(field[redo] for field in pieces)), cut_slab, cut_x[within])
 
     # Edges that coincide act as one, so a spike or a shared border leaves no trace.
-    covered = _covered_above(np.where(tangled[slab], 0, edges.step[edge]), edges.ring[edge], shapes, quorum)
+    covered = _covered_above(np.where(tangled[slab], 0, edges.step[edge]), edges, edge, sense)
     topmost = np.flatnonzero(np.append(~stacked | (np.maximum(gap0, gap1) > TOLERANCE), True))
     border = topmost[np.diff(covered[topmost], prepend=False)]
 
     by_edge = np.argsort(order[border[0::2]])
     floor, roof = order[border[0::2]][by_edge], order[border[1::2]][by_edge]
     pinned = [_touching(slab[border], y[border])[by_edge] for y in (y0, y1)]
-    return _Spans(pieces.edge[floor], pieces.edge[roof], pieces.x0[floor], pieces.x1[floor], *pinned), remaining
+    return Spans(pieces.edge[floor], pieces.edge[roof], pieces.x0[floor], pieces.x1[floor], *pinned), remaining
 
 
-def _covered_above(step: np.ndarray, ring: np.ndarray, shapes: Shapes, quorum: int) -> np.ndarray:
+def _covered_above(step: np.ndarray, edges: Edges, edge: np.ndarray, sense: int) -> np.ndarray:
     """Whether ground lies above each piece: rings by winding, less holes, united over polygons.
 
-    ``quorum`` shapes must cover a place. Rings are closed, so every running sum is back at zero at the top of a slab.
+    Rings are closed, so every running sum is back at zero at the top of a slab.
     """
 
     def entries_and_exits(steps: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -278,11 +352,11 @@ def _covered_above(step: np.ndarray, ring: np.ndarray, shapes: Shapes, quorum: i
         changes[order] = np.diff((np.cumsum(steps[order]) > 0).view(np.int8), prepend=np.int8(0))
         return changes
 
-    step = entries_and_exits(step, ring)
-    step = entries_and_exits(step * shapes.ring_role[ring], shapes.ring_polygon[ring])
-    if quorum > 1:
-        step = entries_and_exits(step, shapes.ring_shape[ring])
-    return np.cumsum(step) >= quorum
+    step = entries_and_exits(step, edges.ring[edge])
+    step = entries_and_exits(step * edges.role[edge], edges.polygon[edge])
+    if sense:
+        step = entries_and_exits(step, edges.cuts[edge]) * np.where(edges.cuts[edge], sense, 1)
+    return np.cumsum(step) > max(sense, 0)
 
 
 def _touching(slab: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -300,10 +374,17 @@ def _cut_slabs(pieces: _Pieces, cut_slab: np.ndarray, cut_x: np.ndarray) -> Iter
     return _cut_at_walls(pieces.edge, west, east, x[witness])
 
 
-def _join_spans(spans: _Spans) -> _Spans:
+def _all_spans(found: Iterable[Spans]) -> Spans:
+    none = [np.empty(0, dtype=kind) for kind in (np.int64, np.int64, float, float, bool, bool)]
+    spans = Spans(*map(np.concatenate, zip(none, *found)))
+    order = order_within(spans.floor, spans.x0)
+    return _join_spans(Spans(*(field[order] for field in spans)))
+
+
+def _join_spans(spans: Spans) -> Spans:
     """Merge consecutive spans between the same two edges, which leaves about one per vertex."""
     first = run_starts(spans.floor, spans.roof)
     first[1:] |= (spans.x0[1:] != spans.x1[:-1]) | spans.pinned0[1:] | spans.pinned1[:-1]
     first, last = np.flatnonzero(first), np.flatnonzero(np.roll(first, -1))
     floor, roof, x0, x1, pinned0, pinned1 = spans
-    return _Spans(floor[first], roof[first], x0[first], x1[last], pinned0[first], pinned1[last])
+    return Spans(floor[first], roof[first], x0[first], x1[last], pinned0[first], pinned1[last])

@@ -43,12 +43,12 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
 
 
 def map_shapes(
-    frame: DataFrame, kernel: Callable[..., Output], columns: str, arguments: Sequence[str] = ()
+    frame: DataFrame, kernel: Callable[..., Output], columns: str, arguments: Sequence[str] = (), singly: bool = False
 ) -> DataFrame:
     """Replace ``geometry`` by the ``columns`` that a kernel derives from it, any number of rows per shape.
 
     The kernel gets the decoded shapes, then the ``arguments`` columns as Arrow arrays. All other
-    columns are carried over to the rows derived from theirs.
+    columns are carried over to the rows derived from theirs. With ``singly`` it gets one row at a time.
     """
     added = StructType.fromDDL(columns)
     carried = [field for field in frame.schema if field.name not in ("geometry", *arguments)]
@@ -57,7 +57,8 @@ def map_shapes(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in bounded_ranges(_bytes_per_row(batch["geometry"]), BYTES_PER_CALL):
+            sizes = np.full(len(batch), BYTES_PER_CALL) if singly else _bytes_per_row(batch["geometry"])
+            for start, end in bounded_ranges(sizes, BYTES_PER_CALL):
                 part = batch.slice(start, end - start)
                 rows, values = kernel(decode(part["geometry"]), *(part[name] for name in arguments))
                 kept = [part[field.name].take(rows) for field in carried]

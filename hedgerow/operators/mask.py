@@ -19,10 +19,11 @@ from hedgerow.kernels import sweep
 from hedgerow.kernels.outline import valid_shapes
 from hedgerow.kernels.shapes import Shapes
 from hedgerow.operators import reshape
-from hedgerow.operators.batches import Output, decode, map_shapes, spread
+from hedgerow.operators.batches import Output, map_shapes, spread
 from hedgerow.operators.bundles import BUNDLE, trapezoid_rows
 from hedgerow.operators.grid import Grid, Sizing
 from hedgerow.operators.layers import Layers
+from hedgerow.storage import scratch
 
 TILES = Sizing(cell_to_box=3.0, crowded=4000)
 
@@ -77,11 +78,5 @@ class Mask:
         boxes = geometry.with_summary(layers.areas).select("layer", "area_code", *BOX)
         near = self.grid.pairs(boxes, self.polygons())
         windows = near.groupBy("a.layer", "a.area_code").agg(F.array_sort(F.collect_list("b.geometry")).alias("window"))
-
-        def kernel(shapes: Shapes, window: pa.Array) -> Output:
-            whole = sweep.trapezoids(shapes)
-            clipped = valid_shapes(shapes, within=decode(window))
-            return reshape.described_rows(clipped, np.bincount(whole.owner, whole.areas(), len(shapes)))
-
-        framed = spread(layers.areas.join(windows.hint("merge"), ["layer", "area_code"]))
-        return map_shapes(framed, kernel, f"{reshape.DESCRIBED}, ground_area double", ["window"])
+        framed = scratch.checkpoint(layers.areas.join(windows.hint("merge"), ["layer", "area_code"]), "framed")
+        return reshape.cut(framed, "window", keep_within=True)

@@ -9,11 +9,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.kernels import sweep, thinning
-from hedgerow.kernels.outline import has_faulty_ring, valid_shapes
+from hedgerow.kernels import thinning
+from hedgerow.kernels.outline import Outline, has_faulty_ring, valid_shapes
 from hedgerow.kernels.shapes import Shapes
+from hedgerow.kernels.sweep import Sweep, Trapezoids, trapezoids
 from hedgerow.operators.batches import Output, map_shapes, spread, spread_if_small
 from hedgerow.operators.ranking import row_numbers
+from hedgerow.operators.sweeping import map_swept
 from hedgerow.storage import scratch
 
 # Shapes that are united in one step at most.
@@ -41,19 +43,37 @@ def make_valid(areas: DataFrame) -> DataFrame:
 
 
 def repair(areas: DataFrame) -> DataFrame:
-    """Like ``make_valid``, and whether each row ``had_fault``: a ring that crosses, touches or retraces itself."""
+    """Like ``make_valid`` for stored rows, and whether each ``had_fault``: a ring that meets or retraces itself."""
 
-    def kernel(shapes: Shapes) -> Output:
-        return described_rows(valid_shapes(shapes), has_faulty_ring(shapes))
+    def sweeps(shapes: Shapes) -> list[Sweep]:
+        return [Sweep(shapes), Sweep(shapes.rings_alone())]
+
+    def finish(shapes: Shapes, ground: Trapezoids, rings: Trapezoids) -> Output:
+        return described_rows(Outline(ground).polygons(len(shapes)), has_faulty_ring(shapes, rings))
+
+    return map_swept(areas, sweeps, finish, f"{DESCRIBED}, had_fault boolean")
+
+
+def cut(areas: DataFrame, by: str, keep_within: bool) -> DataFrame:
+    """The valid part of each stored row within or else outside the shapes in its column ``by``, if there is one.
+
+    The row's whole ``ground_area`` is added too.
+    """
+
+    def sweeps(shapes: Shapes, others: Shapes) -> list[Sweep]:
+        return [Sweep(shapes), Sweep(shapes, within=others) if keep_within else Sweep(shapes, outside=others)]
+
+    def finish(shapes: Shapes, whole: Trapezoids, part: Trapezoids) -> Output:
+        return described_rows(Outline(part).polygons(len(shapes)), np.bincount(whole.owner, whole.areas(), len(shapes)))
 
-    return map_shapes(spread_if_small(areas), kernel, f"{DESCRIBED}, had_fault boolean")
+    return map_swept(areas, sweeps, finish, f"{DESCRIBED}, ground_area double", [by])
 
 
 def convex_hulls(areas: DataFrame) -> DataFrame:
     """One hull around the whole ground of each row that has any."""
 
     def kernel(shapes: Shapes) -> Output:
-        return described_rows(thinning.convex_hulls(sweep.trapezoids(shapes), len(shapes)))
+        return described_rows(thinning.convex_hulls(trapezoids(shapes), len(shapes)))
 
     return map_shapes(spread_if_small(areas), kernel, DESCRIBED)
 
@@ -62,7 +82,7 @@ def simplify(areas: DataFrame, tolerance: float) -> DataFrame:
     """Each row that has ground, without the vertices that lie within ``tolerance`` of what remains."""
 
     def kernel(shapes: Shapes) -> Output:
-        rows = np.unique(sweep.trapezoids(shapes).owner)
+        rows = np.unique(trapezoids(shapes).owner)
         lighter, shift = thinning.simplify(shapes, tolerance)
         counts = [version.sum_per_shape(version.ring_sizes)[rows] for version in (shapes, lighter)]
         wkb = lighter.to_wkb()

@@ -17,6 +17,7 @@ from hedgerow.kernels.shapes import Shapes
 from hedgerow.kernels.thinning import convex_hulls, simplify
 from tests import brute
 from tests.brute import box, ring
+from tests.shapes import jagged_coast
 
 # A tiny lattice makes coincidences the rule; the offset gives coordinates of a realistic size.
 points = st.tuples(st.integers(400_000, 400_005), st.integers(900_000, 900_005))
@@ -77,14 +78,6 @@ def test_the_step_size_does_not_change_the_trapezoids(monkeypatch):
     np.testing.assert_array_equal(whole, sweep.trapezoids(batch))
 
 
-def jagged_coast(vertices, seed=0, radius=50_000, sway=0.0):
-    """A ring of long thin headlands; with ``sway`` they lean across one another."""
-    chance = np.random.default_rng(seed)
-    angle = (np.arange(vertices) + chance.normal(0, sway, vertices)) * 2 * np.pi / vertices
-    reach = radius * chance.uniform(0.7, 1, vertices)
-    return ring(*np.rint([400_000 + reach * np.cos(angle), 900_000 + reach * np.sin(angle)]).T.astype(int).tolist())
-
-
 def swept(edges_per_wall, *shapes):
     with mock.patch.object(sweep, "EDGES_PER_WALL", edges_per_wall):
         return sweep.trapezoids(*shapes)
@@ -110,6 +103,39 @@ def test_ending_walls_at_inlets_keeps_the_outline_of_jagged_coasts(radius, sway)
     assert rings_of[0] == pytest.approx(rings_of[1], abs=1e-3)
 
 
+@thorough
+@given(shapes, shapes, st.sampled_from(["within", "outside"]))
+def test_tiles_swept_apart_give_the_ground_within_or_outside_another_shape(first, second, side):
+    whole = sweep.Sweep(load([first]), **{side: load([second])})
+    with mock.patch.object(sweep, "EDGES_PER_WALL", 0):
+        tiles = [tile for band in whole.tile().bands(3) for tile in band.parted().divided(20)]
+    shared = brute.area(first, second)
+    expected = float(shared if side == "within" else brute.area(first) - shared)
+    pieces = whole.trapezoids(tile.spans() for tile in reversed(tiles))
+    assert (pieces.areas().sum(), whole.trapezoids().areas().sum()) == pytest.approx((expected, expected), abs=1e-7)
+    brute.assert_valid(*unload(Outline(pieces).polygons(1)))
+
+
+@pytest.mark.parametrize("role", ["hole", "island in a lake", "within", "outside"])
+def test_winding_numbers_carried_across_inlets_keep_the_work_linear(role):
+    frame, lake = box(330_000, 830_000, 470_000, 970_000), box(340_000, 840_000, 460_000, 960_000)
+
+    def pieces_per_vertex(vertices):
+        coast = jagged_coast(vertices)
+        land, whole, shore = float(brute.signed_area(coast)), 140_000**2, 140_000**2 - 120_000**2
+        shape, other, expected = {
+            "hole": ([[frame, coast]], {}, whole - land),
+            "island in a lake": ([[frame, lake], [coast]], {}, shore + land),
+            "within": ([[coast]], {"within": load([[[frame]]])}, land),
+            "outside": ([[frame]], {"outside": load([[[coast]]])}, whole - land),
+        }[role]
+        with mock.patch.object(sweep, "_sweep", wraps=sweep._sweep) as step:
+            assert sweep.Sweep(load([shape]), **other).trapezoids().areas().sum() == pytest.approx(expected, rel=1e-9)
+        return sum(len(call.args[0].edge) for call in step.call_args_list) / vertices
+
+    assert pieces_per_vertex(32_000) < 1.2 * pieces_per_vertex(4_000)
+
+
 def test_the_work_on_a_jagged_coast_grows_like_its_vertices():
     def pieces_per_vertex(vertices):
         coast = load([[[jagged_coast(vertices)]]])
