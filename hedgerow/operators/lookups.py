@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedgerow.functions import postcodes
 from hedgerow.operators.ground import Ground, centroids
+from hedgerow.operators.layers import require_columns
 from hedgerow.operators.locate import POSITION, containing_areas, locate_once
 
 _QUALIFIED = r"layer || '\t' || {}"
@@ -27,11 +28,26 @@ def proxy_points(bundles: DataFrame) -> DataFrame:
     return centroids(bundles).selectExpr("area_code AS postcode", *whole)
 
 
-def merge_lookups(lookups: Sequence[DataFrame]) -> DataFrame:
-    """One wide lookup with every postcode that any of the lookups has."""
+def merge_lookups(lookups: Sequence[DataFrame], key: str = "postcode") -> DataFrame:
+    """The full outer join of any number of lookups, in one shuffle.
+
+    A key with several rows in some lookups gets every combination of them, and a null key matches
+    nothing. A chain of joins would shuffle its growing result again for each lookup, so the lookups
+    are stacked instead, each in a column of its own, and grouped once.
+    """
     if not lookups:
         raise ValueError("there is no lookup to merge")
-    return reduce(lambda merged, lookup: merged.join(lookup, "postcode", "full"), lookups)
+    slots = [f"_from{number}" for number in range(len(lookups))]
+
+    def in_slot(lookup: DataFrame, slot: str) -> DataFrame:
+        require_columns(lookup, [key], "a lookup")
+        return lookup.select(key, F.struct(*(lookup[f"`{name}`"] for name in lookup.drop(key).columns)).alias(slot))
+
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(in_slot, lookups, slots))
+    # Rows without a key are told apart by their content, which also spreads them over the tasks.
+    alone = F.when(F.isnull(key), F.to_json(F.struct(*slots)))
+    groups = stacked.withColumn("_alone", alone).repartition(key, "_alone").groupBy(key, "_alone")
+    return groups.agg(*(F.collect_list(slot).alias(slot) for slot in slots)).select(key, *map(F.inline_outer, slots))
 
 
 def publishable(points: DataFrame) -> DataFrame:
