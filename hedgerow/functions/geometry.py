@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.functions import projection
+from hedgerow.functions.systems import DEGREES, GRID
 from hedgerow.kernels.arrays import offsets
 from hedgerow.kernels.outline import valid_shapes
 from hedgerow.kernels.shapes import MULTIPOLYGON, POLYGON, Shapes
@@ -75,33 +76,37 @@ def measured_in_degrees(geometry: Column | str, source: Column) -> Column:
 
     def both(wkb: pa.Array, epsg: pa.Array) -> pa.Array:
         shapes = Shapes.from_wkb(wkb.to_pylist())
-        ground = _measure(valid_shapes(_converted(shapes, epsg, projection.GRID)))
-        in_degrees = pa.array(_converted(shapes, epsg, projection.DEGREES).to_wkb(), pa.binary())
+        ground = _measure(valid_shapes(_converted(shapes, epsg, GRID)))
+        in_degrees = pa.array(_converted(shapes, epsg, DEGREES).to_wkb(), pa.binary())
         return pa.StructArray.from_arrays([ground, in_degrees], ["ground", "geometry"])
 
     return _on_batches(both, "ground struct<area: double, x: double, y: double>, geometry binary")(geometry, source)
 
 
-def reproject(geometry: Column | str, source: Column | int, target: int, digits: int | None = None) -> Column:
-    """Convert vertex by vertex from one EPSG code, or a column of them, and round to ``digits`` if given."""
+def reproject(geometry: Column | str, source: Column | int | str, target: int, digits: int | None = None) -> Column:
+    """Convert vertex by vertex, and round to ``digits`` if given.
+
+    The ``source`` is an EPSG code or a definition as in a ``.prj`` file, or a column of either.
+    """
     projection.require_known(target)
-    if isinstance(source, int):
+    if not isinstance(source, Column):
         projection.require_known(source)
         if source == target and digits is None:
             return F.col(geometry) if isinstance(geometry, str) else geometry
 
-    def convert(wkb: pa.Array, epsg: pa.Array) -> pa.Array:
-        return pa.array(_converted(Shapes.from_wkb(wkb.to_pylist()), epsg, target, digits).to_wkb(), pa.binary())
+    def convert(wkb: pa.Array, declared: pa.Array) -> pa.Array:
+        return pa.array(_converted(Shapes.from_wkb(wkb.to_pylist()), declared, target, digits).to_wkb(), pa.binary())
 
     return _on_batches(convert, "binary")(geometry, F.lit(source))
 
 
-def _converted(shapes: Shapes, epsg: pa.Array, target: int, digits: int | None = None) -> Shapes:
-    codes = epsg.to_numpy()[shapes.ring_shape[shapes.vertex_ring]]
-    points = np.empty((2, len(codes)))
-    for code in np.unique(codes).tolist():
-        chosen = codes == code
-        points[:, chosen] = projection.convert_arrays(shapes.x[chosen], shapes.y[chosen], code, target)
+def _converted(shapes: Shapes, declared: pa.Array, target: int, digits: int | None = None) -> Shapes:
+    sources = declared.dictionary_encode()
+    of_vertex = sources.indices.to_numpy()[shapes.ring_shape[shapes.vertex_ring]]
+    points = np.empty((2, len(of_vertex)))
+    for number, source in enumerate(sources.dictionary.to_pylist()):
+        chosen = of_vertex == number
+        points[:, chosen] = projection.convert_arrays(shapes.x[chosen], shapes.y[chosen], source, target)
     x, y = points if digits is None else points.round(digits)
     return replace(shapes, x=x, y=y)
 

@@ -1,69 +1,24 @@
-"""Conversion between national grids and longitude and latitude.
+"""Conversion between coordinate systems, by way of longitude and latitude on WGS 84.
 
-The projection is Krüger's series for the Transverse Mercator, and the datum change a
-seven-parameter Helmert shift. The formulas are written once: point tables evaluate them as Spark
-expressions, and the vertices inside a geometry as NumPy arrays.
+The projections are conformal, so each is a function of the isometric latitude; the Transverse
+Mercator is Krüger's series. A datum change is a seven-parameter Helmert shift. The formulas are
+written once: point tables evaluate them as Spark expressions, and the vertices inside a geometry
+as NumPy arrays. A system is given as ``systems.resolve`` takes it, by its code or its definition.
 """
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-GRID = 27700
-IRISH_GRID = 29903
-DEGREES = 4326
-
-
-@dataclass(frozen=True)
-class Ellipsoid:
-    a: float
-    b: float
-
-
-@dataclass(frozen=True)
-class NationalGrid:
-    """A Transverse Mercator grid in metres, and the position-vector shift from its datum to that of EPSG:4326."""
-
-    ellipsoid: Ellipsoid
-    origin_degrees: tuple[float, float]
-    origin_metres: tuple[float, float]
-    scale_factor: float
-    shift_metres: tuple[float, float, float]
-    rotation_arc_seconds: tuple[float, float, float]
-    scale_ppm: float
-
-
-WGS_84 = Ellipsoid(6378137.0, 6356752.314245179)
-# The published definitions of the British National Grid and the Irish Grid.
-GRIDS = {
-    GRID: NationalGrid(
-        Ellipsoid(6377563.396, 6356256.909),
-        origin_degrees=(-2.0, 49.0),
-        origin_metres=(400000.0, -100000.0),
-        scale_factor=0.9996012717,
-        shift_metres=(446.448, -125.157, 542.060),
-        rotation_arc_seconds=(0.1502, 0.2470, 0.8421),
-        scale_ppm=-20.4894,
-    ),
-    IRISH_GRID: NationalGrid(
-        Ellipsoid(6377340.189, 6356034.447),
-        origin_degrees=(-8.0, 53.5),
-        origin_metres=(200000.0, 250000.0),
-        scale_factor=1.000035,
-        shift_metres=(482.5, -130.6, 564.6),
-        rotation_arc_seconds=(-1.042, -0.214, -0.631),
-        scale_ppm=8.15,
-    ),
-}
-KNOWN = (*GRIDS, DEGREES)
-
-_UNARY = ("sin", "cos", "sinh", "cosh", "asin", "atanh", "sqrt", "radians", "degrees")
+from hedgerow.functions import systems
+from hedgerow.functions.systems import DEGREES, ETRS_89, GRID, WGS_84, Datum, Ellipsoid, System
+
+_UNARY = ("sin", "cos", "sinh", "cosh", "tanh", "asin", "atanh", "sqrt", "exp", "log", "radians", "degrees")
 _ARITY = dict.fromkeys(_UNARY, 1) | {"atan2": 2, "hypot": 2}
 
 
@@ -122,100 +77,159 @@ def _affine(m, matrix: np.ndarray, shift: np.ndarray, point):
     return [m.let(a * x + b * y + c * z + t) for (a, b, c), t in zip(matrix.tolist(), shift.tolist())]
 
 
-class _Projection:
-    """The conversions between one national grid and degrees."""
+def _helmert(datum: Datum) -> tuple[np.ndarray, np.ndarray]:
+    rx, ry, rz = np.radians(np.array(datum.shift[3:6]) / 3600)
+    return (1 + datum.shift[6] / 1e6) * np.array([[1, -rz, ry], [rz, 1, -rx], [-ry, rx, 1]]), np.array(datum.shift[:3])
+
+
+def _from_datum(m, longitude, latitude, datum: Datum):
+    if datum in (WGS_84, ETRS_89):
+        return longitude, latitude
+    shifted = _affine(m, *_helmert(datum), _to_space(m, longitude, latitude, datum.ellipsoid))
+    return _from_space(m, *shifted, WGS_84.ellipsoid)
+
+
+def _to_datum(m, longitude, latitude, datum: Datum):
+    if datum in (WGS_84, ETRS_89):
+        return longitude, latitude
+    (matrix, shift), (a, b) = _helmert(datum), datum.ellipsoid
+    inverse = np.linalg.inv(matrix)
+
+    def unshifted(height):
+        return _affine(m, inverse, -inverse @ shift, _to_space(m, longitude, latitude, WGS_84.ellipsoid, height))
+
+    # Degrees carry no height. A first try finds the one at which the datum's ellipsoid is met.
+    u, v, w = unshifted(0.0)
+    return _from_space(m, *unshifted(m.let(a - m.hypot(m.hypot(u, v), w * (a / b)))), datum.ellipsoid)
+
 
-    def __init__(self, grid: NationalGrid):
-        self.ellipsoid, self.shift = grid.ellipsoid, np.array(grid.shift_metres)
-        n = (grid.ellipsoid.a - grid.ellipsoid.b) / (grid.ellipsoid.a + grid.ellipsoid.b)
+class _Degrees:
+    """The coordinates of a system as ``angles`` on its datum, in radians, and back."""
+
+    def __init__(self, system: System):
+        self.system = system
+
+    def angles(self, m, x, y):
+        return m.radians(x), m.radians(y)
+
+    def coordinates(self, m, longitude, latitude):
+        return m.degrees(longitude), m.degrees(latitude)
+
+
+class _Mercator(_Degrees):
+    """Isometric latitude and longitude are the plane, in units of ``radius``. The other projections bend that plane."""
+
+    def __init__(self, system: System):
+        super().__init__(system)
+        self.a, b = system.datum.ellipsoid
+        self.n = n = 0.0 if system.projection == systems.WEB_MERCATOR else (self.a - b) / (self.a + b)
         self.eccentricity = 2 * n**0.5 / (1 + n)
-        self.radius = grid.scale_factor * grid.ellipsoid.a / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+        self.to_latitude = {2: 2 * n - 2 * n**2 / 3 - 2 * n**3, 4: 7 * n**2 / 3 - 8 * n**3 / 5, 6: 56 * n**3 / 15}
+        self.meridian, latitude = map(math.radians, system.origin_degrees)
+        self.radius = system.scale_factor * self._fit(*map(math.radians, system.parallels or system.origin_degrees[1:]))
+        self.easting, northing = system.origin_metres
+        self.equator = northing - self.radius * float(self._bend(_NUMPY, self._isometric(_NUMPY, latitude), 0.0)[0])
+
+    def angles(self, m, x, y):
+        x, y = x * self.system.unit - self.easting, y * self.system.unit - self.equator
+        sine, turn = self._unbend(m, m.let(y / self.radius), m.let(x / self.radius))
+        conformal = m.let(m.asin(sine))
+        latitude = sum((c * m.sin(k * conformal) for k, c in self.to_latitude.items()), conformal)
+        return _wrapped(m, turn + self.meridian), latitude
+
+    def coordinates(self, m, longitude, latitude):
+        north, east = self._bend(m, self._isometric(m, latitude), _wrapped(m, longitude - self.meridian))
+        x, y = east * self.radius + self.easting, north * self.radius + self.equator
+        return x / self.system.unit, y / self.system.unit
+
+    def _isometric(self, m, latitude):
+        sine = m.let(m.sin(latitude))
+        return m.let(m.atanh(sine) - self.eccentricity * m.atanh(self.eccentricity * sine))
+
+    def _from_axis(self, latitude: float) -> float:
+        return self.a * math.cos(latitude) / math.sqrt(1 - (self.eccentricity * math.sin(latitude)) ** 2)
+
+    def _fit(self, *parallels: float) -> float:
+        """Set the projection's constants, and return the radius at which its scale is true."""
+        return self._from_axis(parallels[0])
+
+    def _bend(self, m, isometric, turn):
+        return isometric, turn
+
+    def _unbend(self, m, north, east):
+        """The sine of the conformal latitude, and the turn from the central meridian."""
+        return m.tanh(north), east
+
+
+class _Transverse(_Mercator):
+    def _fit(self, *parallels: float) -> float:
+        n = self.n
         self.forward = {2: n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16, 4: 13 * n**2 / 48 - 3 * n**3 / 5, 6: 61 * n**3 / 240}
         self.backward = {2: -n / 2 + 2 * n**2 / 3 - 37 * n**3 / 96, 4: -(n**2) / 48 - n**3 / 15, 6: -17 * n**3 / 480}
-        self.to_latitude = {2: 2 * n - 2 * n**2 / 3 - 2 * n**3, 4: 7 * n**2 / 3 - 8 * n**3 / 5, 6: 56 * n**3 / 15}
-        rx, ry, rz = np.radians(np.array(grid.rotation_arc_seconds) / 3600)
-        self.helmert = (1 + grid.scale_ppm / 1e6) * np.array([[1, -rz, ry], [rz, 1, -rx], [-ry, rx, 1]])
-        self.meridian, latitude = np.radians(grid.origin_degrees).tolist()
-        self.easting, northing = grid.origin_metres
-        self.equator = northing - self.radius * float(self._to_plane(_NUMPY, self.meridian, latitude)[0])
-
-    def _to_plane(self, m, longitude, latitude):
-        """Distances from the equator and the central meridian, in radii."""
-        sine, turn = m.let(m.sin(latitude)), m.let(longitude - self.meridian)
-        isometric = m.let(m.atanh(sine) - self.eccentricity * m.atanh(self.eccentricity * sine))
+        return self.a / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+
+    def _bend(self, m, isometric, turn):
         north, east = m.atan2(m.sinh(isometric), m.cos(turn)), m.atanh(m.sin(turn) / m.cosh(isometric))
         return _series(m, north, east, self.forward)
 
-    def to_degrees(self, m, x, y):
-        north, east = _series(m, (y - self.equator) / self.radius, (x - self.easting) / self.radius, self.backward)
-        conformal = m.let(m.asin(m.sin(north) / m.cosh(east)))
-        latitude = m.let(sum((c * m.sin(k * conformal) for k, c in self.to_latitude.items()), conformal))
-        longitude = m.let(m.atan2(m.sinh(east), m.cos(north)) + self.meridian)
-        shifted = _affine(m, self.helmert, self.shift, _to_space(m, longitude, latitude, self.ellipsoid))
-        return tuple(map(m.degrees, _from_space(m, *shifted, WGS_84)))
+    def _unbend(self, m, north, east):
+        north, east = _series(m, north, east, self.backward)
+        return m.sin(north) / m.cosh(east), m.atan2(m.sinh(east), m.cos(north))
 
-    def from_degrees(self, m, x, y):
-        longitude, latitude = m.let(m.radians(x)), m.let(m.radians(y))
-        inverse, a, b = np.linalg.inv(self.helmert), self.ellipsoid.a, self.ellipsoid.b
 
-        def unshifted(height):
-            return _affine(m, inverse, -inverse @ self.shift, _to_space(m, longitude, latitude, WGS_84, height))
+class _Conic(_Mercator):
+    def _fit(self, *parallels: float) -> float:
+        first, last = parallels[0], parallels[-1]
+        height, other = (float(self._isometric(_NUMPY, parallel)) for parallel in (first, last))
+        narrowing = math.log(self._from_axis(first) / self._from_axis(last))
+        self.cone = math.sin(first) if first == last else narrowing / (other - height)
+        return self._from_axis(first) * math.exp(self.cone * height) / self.cone
 
-        # Degrees carry no height. A first try finds the one at which the grid's ellipsoid is met.
-        u, v, w = unshifted(0.0)
-        height = m.let(a - m.hypot(m.hypot(u, v), w * (a / b)))
-        north, east = self._to_plane(m, *_from_space(m, *unshifted(height), self.ellipsoid))
-        return east * self.radius + self.easting, north * self.radius + self.equator
+    def _bend(self, m, isometric, turn):
+        from_apex = m.let(m.exp(-self.cone * isometric))
+        return 0.0 - from_apex * m.cos(self.cone * turn), from_apex * m.sin(self.cone * turn)
 
+    def _unbend(self, m, north, east):
+        return m.tanh(m.log(m.hypot(north, east)) / -self.cone), m.atan2(east, 0.0 - north) / self.cone
 
-def _convert(m, x, y, source: int, target: int):
-    """From one grid to another, the way is through degrees."""
-    if source not in (target, DEGREES):
-        x, y = _Projection(GRIDS[source]).to_degrees(m, x, y)
-    if target not in (source, DEGREES):
-        x, y = _Projection(GRIDS[target]).from_degrees(m, x, y)
-    return x, y
 
+_METHODS = {None: _Degrees, systems.TRANSVERSE: _Transverse, systems.CONIC: _Conic}
 
-def require_known(*codes: int) -> None:
-    """Refuse a coordinate system that cannot be converted."""
-    for code in codes:
-        if code not in KNOWN:
-            raise ValueError(f"unknown coordinate system EPSG:{code}; known are {KNOWN}")
+
+def _wrapped(m, angle):
+    """An angle brought within half a turn of zero."""
+    angle = m.let(angle)
+    return m.let(m.atan2(m.sin(angle), m.cos(angle)))
 
 
-def identify(wkt: str) -> int | None:
-    """The known system that a ``.prj`` file's text defines, by its parameters and whatever it is called; or None."""
-    named = re.findall(r'(\w+)\s*\[\s*"([^"]*)"((?:\s*,\s*[-+.0-9e]+)*)', wkt.lower())
-    # Of the two units in a grid's definition, the later is its own.
-    found = {name if kind == "parameter" else kind: list(map(float, rest.split(",")[1:])) for kind, name, rest in named}
+def _convert(m, x, y, source: int | str, target: int | str):
+    source, target = systems.resolve(source), systems.resolve(target)
+    if source == target:
+        return x, y
+    start, end = (_METHODS.get(system.projection, _Mercator)(system) for system in (source, target))
+    on_the_globe = _from_datum(m, *map(m.let, start.angles(m, x, y)), source.datum)
+    return end.coordinates(m, *map(m.let, _to_datum(m, *map(m.let, on_the_globe), target.datum)))
 
-    def defines(ellipsoid: Ellipsoid, **values: float) -> bool:
-        wanted = {name: [value] for name, value in values.items()}
-        wanted |= {"primem": [0.0], "spheroid": [ellipsoid.a, ellipsoid.a / (ellipsoid.a - ellipsoid.b)]}
-        return all(len(found.get(k, ())) == len(v) and np.allclose(found[k], v, rtol=1e-7) for k, v in wanted.items())
 
-    if not named or named[0][0] == "geogcs":
-        return DEGREES if defines(WGS_84, unit=np.radians(1)) else None
-    for code, grid in GRIDS.items():
-        names = "central_meridian", "latitude_of_origin", "false_easting", "false_northing", "scale_factor", "unit"
-        values = dict(zip(names, (*grid.origin_degrees, *grid.origin_metres, grid.scale_factor, 1.0)))
-        if ("projection", "transverse_mercator", "") in named and defines(grid.ellipsoid, **values):
-            return code
-    return None
+def require_known(*declared: int | str) -> None:
+    """Refuse a coordinate system that cannot be converted."""
+    for system in declared:
+        systems.resolve(system)
 
 
-def convert_arrays(x: np.ndarray, y: np.ndarray, source: int, target: int) -> tuple[np.ndarray, np.ndarray]:
+def convert_arrays(x: np.ndarray, y: np.ndarray, source: int | str, target: int | str) -> tuple[np.ndarray, np.ndarray]:
     """Convert coordinate arrays; x is the easting or longitude."""
-    require_known(source, target)
     return _convert(_NUMPY, x, y, source, target)
 
 
 def convert_points(
-    points: DataFrame, columns: tuple[str, str], into: tuple[str, str], source: int = GRID, target: int = DEGREES
+    points: DataFrame,
+    columns: tuple[str, str],
+    into: tuple[str, str],
+    source: int | str = GRID,
+    target: int | str = DEGREES,
 ) -> DataFrame:
     """Add the converted (x, y) ``columns`` as the columns ``into``."""
-    require_known(source, target)
     steps: dict[str, _Term] = {}
 
     def let(value: _Term) -> _Term:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions import geometry
-from hedgerow.functions.projection import GRID, require_known
+from hedgerow.functions.projection import require_known
 from hedgerow.functions.sql_text import is_among
+from hedgerow.functions.systems import GRID
 
 
 def require_columns(frame: DataFrame, needed: Iterable[str], what: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.functions import geometry
 from hedgerow.functions.numbers import parse_count
-from hedgerow.functions.projection import DEGREES, GRID
+from hedgerow.functions.systems import DEGREES, GRID
 from hedgerow.operators import crosswalks, reshape
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers

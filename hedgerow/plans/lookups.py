@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.functions import geometry, postcodes
-from hedgerow.functions.projection import DEGREES, convert_points
+from hedgerow.functions.projection import convert_points
+from hedgerow.functions.systems import DEGREES
 from hedgerow.operators import harmonise, learning, lookups
 from hedgerow.operators.batches import spread_if_small
 from hedgerow.operators.ground import Ground, trapezoids

@@ -8,7 +8,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedgerow.functions.projection import DEGREES, GRID
+from hedgerow.functions.systems import DEGREES, GRID
 from hedgerow.operators import changes, crosswalks, lookups
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.functions import geometry
-from hedgerow.functions.projection import DEGREES, GRID
+from hedgerow.functions.systems import DEGREES, GRID
 from hedgerow.operators import harmonise, names, reshape
 from hedgerow.operators.batches import spread_if_small
 from hedgerow.operators.harmonise import Publisher

@@ -23,17 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hedgerow.functions.projection import DEGREES, GRID, IRISH_GRID, require_known
+from hedgerow.functions.systems import DEGREES, resolve
 from hedgerow.operators.batches import gathered, runs, spread
 from hedgerow.session import ship_package
 from hedgerow.storage import files, tables
 
-# How the footer identifies each coordinate system, in PROJJSON.
-_CRS = {
-    GRID: {"type": "ProjectedCRS", "name": "OSGB36 / British National Grid"},
-    IRISH_GRID: {"type": "ProjectedCRS", "name": "TM75 / Irish Grid"},
-    DEGREES: {"type": "GeographicCRS", "name": "WGS 84"},
-}
 ROW_GROUP_BYTES = 64 << 20
 
 
@@ -50,9 +44,9 @@ def write(layer: DataFrame, folder: str, epsg: int, file_per: str | None = None)
     The worker of a failed task may take its cut-off input for whole. So each attempt writes under a
     name of its own, and only the files that Spark reports from successful tasks are moved into place.
     """
-    require_known(epsg)
-    spark = layer.sparkSession
-    crs = _CRS[epsg] | {"id": {"authority": "EPSG", "code": epsg}}
+    spark, system = layer.sparkSession, resolve(epsg)
+    kind = "ProjectedCRS" if system.projection else "GeographicCRS"
+    crs = {"type": kind, "name": system.name, "id": {"authority": "EPSG", "code": epsg}}
     column = {"encoding": "WKB", "geometry_types": ["Polygon", "MultiPolygon"], "crs": crs}
     footer = {"version": "1.0.0", "primary_column": "geometry", "columns": {"geometry": column}}
     schema = to_arrow_schema(layer.schema.toNullable()).with_metadata({"geo": json.dumps(footer)})

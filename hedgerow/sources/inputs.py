@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.functions.numbers import parse_count
-from hedgerow.functions.projection import DEGREES, GRID
+from hedgerow.functions.systems import DEGREES, GRID
 from hedgerow.operators.harmonise import Publisher
 from hedgerow.operators.layers import Layers
 from hedgerow.session import for_each

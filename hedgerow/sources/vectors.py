@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hedgerow.functions import geometry
-from hedgerow.functions.projection import DEGREES, KNOWN
+from hedgerow.functions import geometry, systems
+from hedgerow.functions.systems import DEGREES
 from hedgerow.operators.batches import spread
 from hedgerow.session import ship_package
 from hedgerow.sources import formats
@@ -25,8 +25,9 @@ from hedgerow.storage import scratch
 FORMATS = ("gpkg", "shp", "geojson", "parquet")
 
 # Parsing gives one row per feature, and one without a ``feature_no`` that describes the file.
+# Each has what the file has ``declared`` as its coordinate system, and whether that ``is_usable``.
 _PARSED = """file_path string, feature_no bigint, attributes map<string, string>, geometry binary,
-             epsg int, declared string, columns array<string>, problem string"""
+             epsg int, declared string, is_usable boolean, columns array<string>, problem string"""
 _FEATURE_COLLECTION = """struct<type: string, features: array<struct<
     properties: map<string, string>, geometry: struct<type: string, coordinates: string>>>>"""
 
@@ -66,24 +67,29 @@ class VectorFiles:
             parts.append(_parse_geojson(downloads))
         return cls(scratch.checkpoint(reduce(DataFrame.unionByName, parts), "features"))
 
-    def features(self, attributes: Mapping[str, str]) -> DataFrame:
+    def features(self, attributes: Mapping[str, str], shape: Column | None = None) -> DataFrame:
         """One row per feature: its ``attributes`` (name to SQL type), null where absent, and its WKB as stored."""
         typed = (_attribute(name, kind) for name, kind in attributes.items())
-        return self.rows.where("feature_no IS NOT NULL").select("file_path", "feature_no", *typed, "epsg", "geometry")
+        shape = F.col("geometry") if shape is None else shape.alias("geometry")
+        return self.rows.where("feature_no IS NOT NULL").select("file_path", "feature_no", *typed, "epsg", shape)
 
     def placed(self, attributes: Mapping[str, str], epsg: int, digits: int | None = None) -> DataFrame:
-        """The features in one coordinate system. Those of an unknown one have no ``epsg`` and no geometry."""
-        known = F.col("epsg").isin(*KNOWN)
-        shape = geometry.reproject(F.when(known, F.col("geometry")), F.coalesce("epsg", F.lit(epsg)), epsg, digits)
-        return self.features(attributes).withColumns({"geometry": shape, "epsg": F.when(known, F.col("epsg"))})
+        """The features in one coordinate system. Those of an unknown one have no ``epsg`` and no geometry.
+
+        A system that a file defines in full is converted even if it has no code.
+        """
+        usable = F.col("is_usable")
+        source = F.when(usable, F.col("declared")).otherwise(f"EPSG:{epsg}")
+        shape = geometry.reproject(F.when(usable, F.col("geometry")), source, epsg, digits)
+        return VectorFiles(self.rows.withColumn("epsg", F.when(usable, F.col("epsg")))).features(attributes, shape)
 
     def converted(self, attributes: Mapping[str, str], epsg: int, digits: int | None = None) -> DataFrame:
         """The features in one coordinate system, without those of files in an unknown one."""
-        return self.placed(attributes, epsg, digits).where("epsg IS NOT NULL").drop("epsg")
+        return VectorFiles(self.rows.where("is_usable")).placed(attributes, epsg, digits).drop("epsg")
 
     def problems(self, id_column: str | None = None) -> DataFrame:
         """The ``file_path`` and ``problem`` of files that are unreadable, in an unknown system or without the id."""
-        unknown = F.expr(f"IF(epsg IN {KNOWN}, NULL, 'unknown coordinate system ' || declared)")
+        unknown = F.expr("IF(is_usable, NULL, 'unknown coordinate system ' || declared)")
         columns = F.concat(F.lit(f"no column {id_column}; there are: "), F.array_join("columns", ", "))
         unnamed = F.when(~F.array_contains("columns", F.lit(id_column).cast("string")), columns)
         files = self.rows.where("feature_no IS NULL").withColumn("problem", F.coalesce("problem", unknown, unnamed))
@@ -162,14 +168,16 @@ def _file_batches(path: str, suffix: str, parts: Mapping[str, bytes], schema: pa
     except formats.Unreadable as error:
         yield rows(1, problem=[str(error)])
         return
-    yield rows(1, epsg=[epsg], declared=[declared], columns=[list(attributes)])
+    system = {"epsg": epsg, "declared": declared, "is_usable": systems.is_usable(declared)}
+    yield rows(1, columns=[list(attributes)], **{name: [value] for name, value in system.items()})
 
     count = len(numbers)
     row, column = np.indices((count, len(attributes))).reshape(2, -1)
     names = pa.array(list(attributes), pa.string())
     values = pa.concat_arrays([names[:0], *attributes.values()]).take(column * count + row)
     entries = pa.MapArray.from_arrays(np.arange(count + 1) * len(names), names.take(column), values)
-    yield rows(count, feature_no=numbers, attributes=entries, geometry=shapes, epsg=[epsg] * count)
+    repeated = {name: pa.repeat(pa.scalar(value, schema.field(name).type), count) for name, value in system.items()}
+    yield rows(count, feature_no=numbers, attributes=entries, geometry=shapes, **repeated)
 
 
 def _attribute(name: str, kind: str) -> Column:
@@ -208,7 +216,8 @@ def _parse_geojson(downloads: DataFrame) -> DataFrame:
     described = judged.selectExpr(
         "file_path",
         f"IF(readable, {DEGREES}, NULL) AS epsg",
-        "string(NULL) AS declared",
+        f"'EPSG:{DEGREES}' AS declared",
+        "true AS is_usable",
         f"IF(readable, {names}, NULL) AS columns",
         "IF(readable, NULL, 'not a whole FeatureCollection of polygons') AS problem",
         "concat(array(NULL), IF(readable, features, array())) AS entries",

@@ -13,6 +13,24 @@ IRISH = (
     (radians(-8), radians(53.5), 200000, 250000),
     ((482.5, -130.6, 564.6), (-1.042, -0.214, -0.631), 8.15),
 )
+BAVARIAN = (
+    (6377397.155, 6356078.963, 1.0),
+    (radians(12), 0.0, 4500000, 0),
+    ((598.1, 73.7, 418.2), (0.202, 0.045, -2.455), 6.7),
+)
+
+
+def definition_of(grid, unit=1.0):
+    """A grid as a ``.prj`` file states it, with coordinates in some unit of so many metres."""
+    (a, b, scale), (meridian, origin, east, north), (shift, rotation, ppm) = grid
+    names = "central_meridian", "latitude_of_origin", "scale_factor", "false_easting", "false_northing"
+    values = degrees(meridian), degrees(origin), scale, east / unit, north / unit
+    parameters = "".join(f'PARAMETER["{name}",{value}],' for name, value in zip(names, values))
+    return (
+        f'PROJCS["Some grid",GEOGCS["Some",DATUM["Some datum",SPHEROID["Some",{a},{a / (a - b)}],'
+        f'TOWGS84{[*shift, *rotation, ppm]}],PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433]],'
+        f'PROJECTION["Transverse_Mercator"],{parameters}UNIT["some",{unit}]]'
+    )
 
 
 def grid_to_degrees(easting, northing, grid=BRITISH):

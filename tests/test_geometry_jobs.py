@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from hedgerow.functions.projection import GRID
+from hedgerow.functions.systems import GRID
 from hedgerow.operators import overlay
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers

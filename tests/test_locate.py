@@ -1,10 +1,12 @@
+import random
 from collections import Counter
+from functools import reduce
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from hedgerow.functions.projection import DEGREES
+from hedgerow.functions.systems import DEGREES
 from hedgerow.operators import lookups
 from hedgerow.operators.grid import Grid, Sizing
 from hedgerow.operators.ground import Ground, trapezoids
@@ -103,6 +105,20 @@ def test_lookups_merge_on_any_postcode_and_need_one(spark):
         lookups.merge_lookups([])
 
 
+def test_merging_equals_a_chain_of_full_joins_and_shuffles_once(spark):
+    chance = random.Random(0)
+
+    def lookup(number):
+        keys, codes = [None, *"abcdefghij"], [None, "x", "y", "z"]
+        rows = [(chance.choice(keys), chance.choice(codes), chance.choice([None, 1])) for _ in range(16)]
+        return local_rows(spark, rows, f"postcode string, `layer.{number}` string, rank{number} int")
+
+    four = [lookup(number) for number in range(4)]
+    merged, joined = lookups.merge_lookups(four), reduce(lambda left, right: left.join(right, "postcode", "full"), four)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert merged.dtypes == joined.dtypes and Counter(merged.collect()) == Counter(joined.collect())
+
+
 def test_layers_need_their_id_column_and_one_coordinate_system(spark):
     layers = layers_of(spark, A={"a": SQUARE})
     with pytest.raises(ValueError, match="lacks the columns"):

@@ -4,7 +4,7 @@ from functools import cache
 
 import pytest
 
-from hedgerow.functions.projection import DEGREES, GRID
+from hedgerow.functions.systems import DEGREES, GRID
 from hedgerow.operators import harmonise, names
 from hedgerow.plans import seats
 from hedgerow.session import local_rows

@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from hedgerow.functions.projection import DEGREES, GRID, IRISH_GRID, convert_arrays, identify
+from hedgerow.functions.projection import convert_arrays
+from hedgerow.functions.systems import DEGREES, GRID, IRISH_GRID, identify
 from hedgerow.plans import ingest
 from hedgerow.plans.ingest import ATTRIBUTES
 from hedgerow.session import local_rows
@@ -25,7 +26,7 @@ from hedgerow.sources.inputs import SCHEMAS
 from hedgerow.sources.vectors import VectorFiles
 from tests import brute
 from tests.brute import box
-from tests.geodesy import IRISH, grid_to_degrees
+from tests.geodesy import BAVARIAN, IRISH, definition_of, grid_to_degrees
 from tests.support import assert_same_rows, downloads_of, tuples, written_files, written_rows
 
 # Shells run clockwise and holes anticlockwise, as shapefiles need.
@@ -39,11 +40,11 @@ GRID_DEFINITION = (
 )
 
 
-def geopackage(features, id_column="code", epsg=GRID):
+def geopackage(features, id_column="code", epsg=GRID, definition="undefined"):
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript(f"""
-            CREATE TABLE gpkg_spatial_ref_sys (srs_id, organization, organization_coordsys_id);
-            INSERT INTO gpkg_spatial_ref_sys VALUES (1, 'epsg', {epsg});
+            CREATE TABLE gpkg_spatial_ref_sys (srs_id, organization, organization_coordsys_id, definition);
+            INSERT INTO gpkg_spatial_ref_sys VALUES (1, 'epsg', {epsg}, '{definition}');
             CREATE TABLE gpkg_geometry_columns (table_name, column_name, srs_id);
             INSERT INTO gpkg_geometry_columns VALUES ('odd "name"', 'shape', 1);
             CREATE TABLE [odd "name"] (SHAPE, {id_column}, name, electors, number INTEGER PRIMARY KEY);
@@ -145,7 +146,7 @@ def test_a_bad_file_is_a_row_with_its_reason(spark):
 def test_a_source_wins_over_an_earlier_copy_even_when_it_is_broken(spark):
     copies = {f"layers/{stem}.parquet": parquet(FEATURES) for stem in ("both", "broken", "copy")}
     sources = {"both.gpkg": geopackage(FEATURES[:1]), "both.geojson": geojson(FEATURES), "broken.geojson": "{"}
-    sources |= {"sketch.kml": "", "foreign.gpkg": geopackage(FEATURES, epsg=3857)}
+    sources |= {"sketch.kml": "", "foreign.gpkg": geopackage(FEATURES, epsg=3035)}
     found = downloads_of(spark, copies | {f"layers/{name}": content for name, content in sources.items()})
     files = VectorFiles.read(vectors.preferred_files(found))
     counts = files.converted(ATTRIBUTES, DEGREES).groupBy("file_path").count()
@@ -358,3 +359,19 @@ def test_a_shapefile_in_an_unknown_system_is_reported_and_not_placed(spark, out)
         ("site.shp", None, True),
     }
     assert written_rows(f"{out}/unplaced_files.parquet") == [("site.shp", 'unknown coordinate system PROJCS["Site"]')]
+
+
+def test_files_are_placed_by_a_definition_that_has_no_known_code(spark):
+    corners = box(4_468_000, 5_333_000, 4_469_000, 5_334_000)[::-1]
+    features, stated = [("P1", "Far", 1, [[corners]])], definition_of(BAVARIAN)
+    files = shapefile("own", features) | shapefile("unshifted", features)
+    files |= {"own.prj": stated, "unshifted.prj": re.sub(r",TOWGS84\[.*?\]", "", stated)}
+    files["own.gpkg"] = geopackage(features, epsg=31468, definition=stated)
+    read = VectorFiles.read(downloads_of(spark, files))
+    placed = {row.file_path: row for row in read.placed({}, DEGREES).collect()}
+    assert [row.file_path for row in read.problems().collect()] == ["unshifted.shp"]
+    assert placed.pop("unshifted.shp").geometry is None
+    assert {path: row.epsg for path, row in placed.items()} == {"own.shp": None, "own.gpkg": 31468}
+    expected = np.array([grid_to_degrees(*corner, BAVARIAN) for corner in corners])
+    for row in placed.values():
+        assert np.array(brute.vertices(brute.from_wkb(row.geometry))) == pytest.approx(expected, abs=1e-7)
