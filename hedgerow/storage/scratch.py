@@ -93,9 +93,13 @@ def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> D
         return _store(build(), path)
 
 
+def plain_columns(frame: DataFrame) -> dict[str, str]:
+    """Parquet options that write measures and shapes without a dictionary."""
+    return {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind in _SELDOM_REPEATED}
+
+
 def _store(frame: DataFrame, path: str) -> DataFrame:
-    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in frame.dtypes if kind in _SELDOM_REPEATED}
-    frame.write.options(**plain).parquet(path)
+    frame.write.options(**plain_columns(frame)).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -13,22 +13,27 @@ from hedgerow.storage import files, tables
 
 @dataclass(frozen=True)
 class Stages:
-    """The tables of one build. Each is stamped with its inputs, and kept for as long as they are the same."""
+    """Tables in one folder. Each is stamped with the state of its inputs, and kept for as long as that is the same."""
 
     spark: SparkSession
     folder: str
-    stamp: str
+    state: Callable[[], object]
+    """Tells what the tables depend on. It is not asked until one is found or finished."""
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str, inputs: Iterable[str], settings: object = None) -> Stages:
         """A build from the files or folders ``inputs``, with any ``settings`` that its results depend on."""
-        state = repr([settings, *((path, files.signature(spark, path)) for path in inputs)])
-        return cls(spark, folder, "_INPUTS_" + hashlib.sha256(state.encode()).hexdigest()[:24])
+        state = [settings, *((path, files.signature(spark, path)) for path in inputs)]
+        return cls(spark, folder, lambda: state)
+
+    @property
+    def _stamp(self) -> str:
+        return "_INPUTS_" + hashlib.sha256(repr(self.state()).encode()).hexdigest()[:24]
 
     def finished(self, name: str) -> str | None:
         """The folder of a stage that was finished from these inputs."""
         path = f"{self.folder}/{name}"
-        return path if tables.exists(self.spark, path) and files.exists(self.spark, f"{path}/{self.stamp}") else None
+        return path if tables.exists(self.spark, path) and files.exists(self.spark, f"{path}/{self._stamp}") else None
 
     def run(self, name: str, write: Callable[[str], object]) -> str:
         """Let ``write`` fill the stage's folder unless it is finished, and return that folder."""
@@ -41,8 +46,12 @@ class Stages:
         frame = tables.in_order(build(), order_by)
         return tables.load(self.spark, self._write(name, frame.write.parquet), frame.schema)
 
+    def stamp(self, version: str) -> None:
+        """Mark a folder that is being written as made from these inputs. It may bear the stamps of others too."""
+        files.write_bytes(self.spark, f"{version}/{self._stamp}", b"")
+
     def _write(self, name: str, write: Callable[[str], object]) -> str:
         with tables.new_version(self.spark, path := f"{self.folder}/{name}") as version:
             write(version)
-            files.write_bytes(self.spark, f"{version}/{self.stamp}", b"")
+            self.stamp(version)
         return path

@@ -3,6 +3,8 @@
 A table is a plain folder of files. It is written in a hidden ``_versions`` folder beside its path,
 and swapped in by two renames once it is whole. The table that it replaces is not deleted but kept
 in that hidden folder. Files that someone else put into a table's folder stay there.
+
+An amendment replaces only some files. The table is moved aside while they are exchanged.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import itertools
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +23,8 @@ from hedgerow.storage import files
 
 # The names that a write put into a table's folder.
 _MANIFEST = "_PUBLISHED"
+# In an amendment: the folder of the new files, and the list of those that they replace.
+_ADDED, _OUTDATED = "added", "_OUTDATED"
 OWN_FILES = "part-*.parquet"
 
 
@@ -51,35 +55,79 @@ def _swap_in(spark: SparkSession, path: str, replaced_to: str | None = None) ->
     files.move(spark, _finished(path), path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been published. If a run was stopped between its two renames, this does the second."""
-    if not files.exists(spark, path) and files.exists(spark, _finished(path)):
+def _amendment(path: str) -> tuple[str, str]:
+    """Where a whole amendment waits, and where the table lies while that is applied."""
+    return tuple("{}/{}.{}".format(*_hidden(path), suffix) for suffix in ("amendment", "amending"))
+
+
+def _apply_amendment(spark: SparkSession, path: str) -> None:
+    """Exchange the files that the waiting amendment names. If this is stopped midway, it can simply be done again."""
+    waiting, table = _amendment(path)
+    if files.exists(spark, waiting):
+        if not files.exists(spark, table):
+            files.move(spark, path, table)
+        for name in set(load_document(spark, f"{waiting}/{_OUTDATED}")) - set(files.names_in(spark, waiting)):
+            files.move(spark, f"{table}/{name}", f"{waiting}/{name}")
+        for name in files.names_in(spark, f"{waiting}/{_ADDED}"):
+            files.move(spark, f"{waiting}/{_ADDED}/{name}", f"{table}/{name}")
+        files.move(spark, waiting, _place_to_keep(spark, path))
+    files.move(spark, table, path)
+
+
+def finish_pending(spark: SparkSession, path: str) -> None:
+    """Put in place a version or an amendment that a stopped run had finished writing."""
+    if any(files.exists(spark, place) for place in _amendment(path)):
+        _apply_amendment(spark, path)
+    if files.exists(spark, _finished(path)):
         _swap_in(spark, path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been published. If a run was stopped between its renames, this does the others."""
+    if not files.exists(spark, path):
+        finish_pending(spark, path)
     return files.exists(spark, f"{path}/{_MANIFEST}")
 
 
+@contextmanager
+def _staged(spark: SparkSession, path: str, destination: str) -> Iterator[str]:
+    """Yield a folder beside a table, which moves to ``destination`` unless an error is raised."""
+    hidden, name = _hidden(path)
+    staging = files.OwnFolder(spark, hidden, f"{name}.writing")
+    try:
+        yield (folder := f"{staging.path}/{name}")
+        files.move(spark, folder, destination)
+    finally:
+        staging.remove()
+
+
 @contextmanager
 def new_version(spark: SparkSession, path: str, replaced_to: str | None = None) -> Iterator[str]:
     """Yield a folder to fill, which becomes the table at ``path`` unless an error is raised.
 
     The table that it replaces goes to the hidden folder, or else to ``replaced_to``.
     """
-    if files.exists(spark, _finished(path)):
-        _swap_in(spark, path)
+    finish_pending(spark, path)
     if files.exists(spark, path) and not exists(spark, path):
         if not files.is_folder(spark, path) or any(name.startswith("part-") for name in files.names_in(spark, path)):
             raise FileExistsError(f"{path} holds data that this library did not write")
-    hidden, name = _hidden(path)
-    staging = files.OwnFolder(spark, hidden, f"{name}.writing")
-    try:
-        yield (folder := f"{staging.path}/{name}")
-        files.write_bytes(spark, f"{folder}/{_MANIFEST}", json.dumps(files.names_in(spark, folder)).encode())
-        files.move(spark, folder, _finished(path))
-    finally:
-        staging.remove()
+    with _staged(spark, path, _finished(path)) as folder:
+        yield folder
+        write_json(spark, f"{folder}/{_MANIFEST}", files.names_in(spark, folder))
     _swap_in(spark, path, replaced_to)
 
 
+@contextmanager
+def amendment(spark: SparkSession, path: str, kept: Collection[str]) -> Iterator[str]:
+    """Yield a folder whose files replace all of a published table's but those ``kept``, unless an error is raised."""
+    with _staged(spark, path, _amendment(path)[0]) as folder:
+        yield (added := f"{folder}/{_ADDED}")
+        write_json(spark, f"{added}/{_MANIFEST}", sorted([*kept, *files.names_in(spark, added)]))
+        own = {_MANIFEST, *load_document(spark, f"{path}/{_MANIFEST}")}.intersection(files.names_in(spark, path))
+        write_json(spark, f"{folder}/{_OUTDATED}", sorted(own.difference(kept)))
+    _apply_amendment(spark, path)
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
     """Let ``write`` fill a new version of a table, and return its path."""
     with new_version(spark, path) as folder:
@@ -121,7 +169,7 @@ def save_csv(frame: DataFrame, path: str, order_by: Sequence[str]) -> None:
     publish(frame.sparkSession, path, lambda folder: write_csv(in_order(frame, order_by), folder))
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
+def write_json(spark: SparkSession, path: str, document: dict | list) -> None:
     files.write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())
 
 
@@ -140,7 +188,7 @@ def load(spark: SparkSession, path: str, schema: StructType | None = None) -> Da
     return (spark.read.schema(schema) if schema else spark.read).parquet(path, pathGlobFilter=OWN_FILES)
 
 
-def load_document(spark: SparkSession, path: str) -> dict:
+def load_document(spark: SparkSession, path: str) -> dict | list:
     return json.loads(files.read_bytes(spark, path))
 
 
@@ -151,10 +199,13 @@ class Rolling:
         self._spark = spark
         self._written: dict[str, list[str]] = {}
 
-    def save(self, frame: DataFrame, path: str) -> DataFrame:
+    def publish(self, path: str, write: Callable[[str], object]) -> None:
         with self._bin_for(path) as outdated, new_version(self._spark, path, outdated) as folder:
-            frame.write.parquet(folder)
+            write(folder)
         self._written[path] = sorted([_MANIFEST, *load_document(self._spark, f"{path}/{_MANIFEST}")])
+
+    def save(self, frame: DataFrame, path: str) -> DataFrame:
+        self.publish(path, frame.write.parquet)
         return load(self._spark, path, frame.schema)
 
     def discard(self, path: str) -> None:
