@@ -11,11 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.functions.geometry import BOX
-from hedgerow.storage import scratch
+from hedgerow.storage import scratch, tables
 
 # How often a crowded cell may be divided.
 MAX_DIVISIONS = 6
@@ -24,7 +24,7 @@ MAX_PARTS = 64
 
 _SIDES = ("_width", "_height")
 _WORKING = (*_SIDES, "_column", "_row")
-_CELL = f"xxhash64({', '.join(_WORKING)}) AS cell"
+CELL = f"xxhash64({', '.join(_WORKING)}) AS cell"
 _CELL_BOX = (
     "_column * _width AS min_x",
     "_row * _height AS min_y",
@@ -69,8 +69,6 @@ class Grid:
     divisions: tuple[DataFrame, ...] = ()
     stacked: DataFrame | None = None
     """Cells that stay crowded because their boxes lie on top of each other, and how many times over."""
-    wanted: DataFrame | None = None
-    """The only cells that ``cover`` gives, if not all."""
 
     @classmethod
     def store_and_fit(cls, boxes: DataFrame, sizing: Sizing) -> tuple[DataFrame, Grid]:
@@ -96,18 +94,33 @@ class Grid:
         finer = crowded.where("divisible").select("cell", "_finer_width", "_finer_height")
         return replace(self, divisions=(*self.divisions, finer)).divided(boxes, sizing)
 
-    def around(self, points: DataFrame, x: str, y: str) -> Grid:
-        """This grid for joins with just these points. Boxes in other cells are dropped before they are shuffled."""
-        return replace(self, wanted=scratch.checkpoint(self.place(points, x, y).select("cell").distinct(), "cells"))
+    def write(self, spark: SparkSession, folder: str) -> None:
+        stored = {f"division{number}": finer for number, finer in enumerate(self.divisions)} | {"stacked": self.stacked}
+        names = [name for name, table in stored.items() if table]
+        for name in names:
+            stored[name].write.parquet(f"{folder}/{name}")
+        tables.write_json(spark, f"{folder}/grid.json", {"width": self.width, "height": self.height, "tables": names})
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Grid:
+        layout = tables.load_document(spark, f"{folder}/grid.json")
+        stored = {name: spark.read.parquet(f"{folder}/{name}") for name in layout["tables"]}
+        stacked = stored.pop("stacked", None)
+        return cls(layout["width"], layout["height"], tuple(stored.values()), stacked)
 
     def place(self, points: DataFrame, x: str, y: str) -> DataFrame:
         """Add each point's ``cell``."""
-        return self._cells(points, x, y, x, y).selectExpr(f"* EXCEPT ({', '.join(_WORKING)})", _CELL)
+        return self._cells(points, x, y, x, y).selectExpr(f"* EXCEPT ({', '.join(_WORKING)})", CELL)
 
-    def cover(self, boxes: DataFrame, *columns: str) -> DataFrame:
-        """Repeat some SQL columns of each box for every ``cell`` that it touches."""
-        covering = self._cells(boxes, *BOX).selectExpr(*columns, _CELL)
-        return covering.join(self.wanted, "cell", "left_semi") if self.wanted else covering
+    def cover(self, boxes: DataFrame, *columns: str, corner: tuple[str, ...] = ()) -> DataFrame:
+        """Repeat some SQL columns of each box for every ``cell`` that it touches; rows that have their cell just stay.
+
+        ``corner`` names columns for the x and y of the cell's south-western corner.
+        """
+        if "cell" in boxes.columns:
+            return boxes.selectExpr(*columns, "cell")
+        starts = (f"{start} AS {name}" for start, name in zip(("_column * _width", "_row * _height"), corner))
+        return self._cells(boxes, *BOX).selectExpr(*columns, *starts, CELL)
 
     def tile(self, boxes: DataFrame, *columns: str) -> DataFrame:
         """Repeat some SQL columns of each box for every cell that it touches, beside that cell's box."""
@@ -135,7 +148,7 @@ class Grid:
             .groupBy(*_WORKING)
             .agg(*map(F.expr, (f"ceil(count(*) / {sizing.crowded}) AS times", *sides)))
             .where("times > 1")
-            .selectExpr("*", _CELL, *_CELL_BOX, "_finer_width * _finer_height < _width * _height AS divisible")
+            .selectExpr("*", CELL, *_CELL_BOX, "_finer_width * _finer_height < _width * _height AS divisible")
         )
 
     def _cells(self, frame: DataFrame, west: str, south: str, east: str, north: str) -> DataFrame:
@@ -155,7 +168,7 @@ class Grid:
 
         cells = frame.selectExpr("*", *level(f"{self.width}D", f"{self.height}D", nested=False))
         for finer in self.divisions:
-            marked = cells.selectExpr("*", _CELL).join(finer, "cell", "left")
+            marked = cells.selectExpr("*", CELL).join(finer, "cell", "left")
             own = f"* EXCEPT ({', '.join([*finer.columns, *_WORKING])})"
             cells = marked.selectExpr(own, *level(*(f"coalesce(_finer{s}, {s})" for s in _SIDES), nested=True))
         return cells

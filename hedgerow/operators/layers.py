@@ -64,6 +64,12 @@ class Layers:
         """The layers in another coordinate system, with vertices rounded to ``digits`` if given."""
         return Layers(self.areas.withColumn("geometry", geometry.reproject("geometry", self.epsg, epsg, digits)), epsg)
 
+    def digests(self) -> dict[str, tuple]:
+        """For each layer, a value that changes with any code or geometry, but not with their order or their files."""
+        sums = (f"sum(CAST(xxhash64({seed}, area_code, geometry) AS DECIMAL(38, 0)))" for seed in (1, 2))
+        rows = self.areas.groupBy("layer").agg(F.count("*"), *map(F.expr, sums)).collect()
+        return {layer: (self.epsg, *map(int, digest)) for layer, *digest in rows}
+
     def require_metric(self) -> None:
         if self.epsg != GRID:
             raise ValueError(f"areas and distances need a metric coordinate system, not EPSG:{self.epsg}")

@@ -17,6 +17,7 @@ from hedgerow.operators.ranking import row_numbers
 from hedgerow.operators.skew import look_up
 from hedgerow.session import local_rows
 from hedgerow.storage import scratch
+from hedgerow.storage.blocks import BlockTable
 
 # Positions that one task packs, and that one line of the JSON text holds.
 POSITIONS_PER_BLOCK = 10_000
@@ -123,10 +124,15 @@ def closing_ranges(ranges: DataFrame) -> DataFrame:
     return ranked.where("_rank = 1").select(ranges.columns)
 
 
-def ranges_near(keys: DataFrame, ranges: DataFrame, closing: DataFrame) -> DataFrame:
+def in_blocks(ranges: DataFrame) -> BlockTable:
+    """Store ranges in folders by outward code."""
+    return BlockTable.checkpoint(ranges.selectExpr("*", _outward("range_start")), "outward", "ranges")
+
+
+def ranges_near(keys: DataFrame, ranges: BlockTable, closing: DataFrame) -> DataFrame:
     """Enough ranges to ``find`` a few keys: those of their outward codes, and the ``closing_ranges``."""
     touched = scratch.checkpoint(keys.selectExpr(_outward("postcode_key")).distinct(), "outward")
-    near = ranges.selectExpr("*", _outward("range_start")).join(touched, "outward", "left_semi")
+    near = ranges.near(touched, "outward").join(touched, "outward", "left_semi")
     return near.drop("outward").unionByName(closing)
 
 

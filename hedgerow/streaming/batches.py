@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from hedgerow.operators.changes import upsert
 from hedgerow.session import setting, task_count
 from hedgerow.storage import files, scratch, tables
+from hedgerow.storage.blocks import BlockTable
 
 # Batches that may pile up on a table before they are compacted.
 BATCHES_PER_SNAPSHOT = 20
@@ -96,6 +97,8 @@ class BatchTable:
     folder: str
     schema: str
     key: tuple[str, ...] = ()
+    looked_up: bool = False
+    """Whether batches read it by key. Its snapshots are then stored in blocks, so that they read only a few."""
 
     @cached_property
     def _tables(self) -> tables.Rolling:
@@ -123,7 +126,7 @@ class BatchTable:
         recent = self._finished("batch", folded, batch + 1).values()
         self._tables.save(self.spark.read.schema(self.schema).parquet(*recent), self._path("fold", batch))
 
-    def replace(self, rows: DataFrame, batch: int) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: int) -> None:
         """Store the whole table as it is after a batch.
 
         The snapshot before stays, in case the batch is run again. Anything older is no longer needed.
@@ -132,22 +135,32 @@ class BatchTable:
         taken = max(earlier, default=START)
         for path in [*self._finished("batch", START, taken + 1).values(), *(earlier[n] for n in earlier if n < taken)]:
             self._tables.discard(path)
-        return self._tables.save(rows, self._path("snapshot", batch))
+        write = partial(BlockTable.write, rows, ", ".join(self.key)) if self.looked_up else rows.write.parquet
+        self._tables.publish(self._path("snapshot", batch), write)
 
     def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
         """The table as it was before a batch, or as it is now. With ``only``, just the rows that have its keys."""
 
-        def scan(schema: str, *folders: str | None) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*filter(None, folders))
+        def chosen(rows: DataFrame) -> DataFrame:
             return rows.join(only, list(self.key), "left_semi").select(rows.columns) if only else rows
 
+        def scan(schema: str, *folders: str | None) -> DataFrame:
+            return chosen(self.spark.read.schema(schema).parquet(*filter(None, folders)))
+
         taken, snapshot = max(self._finished("snapshot", -math.inf, before).items(), default=(START, None))
         folds = self._finished("fold", taken, before)
         batches = self._finished("batch", max([taken, *folds]), before)
-        if not (self.key and batches):
+        if not self.key:
             return scan(self.schema, snapshot, *folds.values(), *batches.values())
+        if snapshot and self.looked_up:
+            blocks = BlockTable.read(self.spark, snapshot)
+            table = chosen(blocks.near(only, ", ".join(self.key))) if only else blocks.whole()
+        else:
+            table = scan(self.schema, snapshot)
+        if not batches:
+            return table
 
-        table, marked = scan(self.schema, snapshot), f"{self.schema}, deleted boolean"
+        marked = f"{self.schema}, deleted boolean"
         changes = (scan(marked, path).withColumn("batch", F.lit(number)) for number, path in batches.items())
         row = F.struct(*(name for name in table.columns if name not in self.key), F.expr("deleted IS TRUE AS deleted"))
         latest = reduce(DataFrame.union, changes).groupBy(*self.key).agg(F.max_by(row, "batch").alias("row"))

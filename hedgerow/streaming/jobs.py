@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from hedgerow.operators import changes, lookups, population, range_index
 from hedgerow.operators.converter import DEFAULT_OUTPUT, Converter, with_keys
-from hedgerow.operators.ground import Ground
 from hedgerow.operators.locate import POSITION, containing_areas, locate_once
 from hedgerow.operators.pairs import unstack
+from hedgerow.operators.tile_index import TileIndex
 from hedgerow.plans.converter import ANSWER_COLUMNS
 from hedgerow.plans.geography import Geography, named_after
 from hedgerow.session import side_by_side
@@ -33,19 +33,19 @@ def _replay(inputs: Inputs, table: str, folder: str, *columns: str) -> DataFrame
     return replay(rows, inputs.path(table), f"{folder}/deliveries", REPLAY_BATCHES)
 
 
-def _locate_batch(batch: DataFrame, ground: Ground, columns: Mapping[str, str]) -> DataFrame:
-    """Replace a batch's positions by their areas, moving only the bundles of the cells that it touches."""
+def _locate_batch(batch: DataFrame, index: TileIndex, columns: Mapping[str, str]) -> DataFrame:
+    """Replace a batch's positions by their areas, reading only the part of the index that it touches."""
     points = scratch.checkpoint(batch, "batch")
-    return locate_once(points, ground.around(points, POSITION), columns).drop(*POSITION)
+    return locate_once(points, index.around(points, POSITION), columns).drop(*POSITION)
 
 
-def follow_points(points: DataFrame, ground: Ground, columns: Mapping[str, str], folder: str) -> DataFrame:
+def follow_points(points: DataFrame, index: TileIndex, columns: Mapping[str, str], folder: str) -> DataFrame:
     """Add each postcode to a stored lookup when it first arrives. ``columns`` maps layers to column names."""
     schema = ", ".join(f"{name} string" for name in ("postcode", *columns.values()))
     lookup = BatchTable(points.sparkSession, f"{folder}/lookup", schema)
 
     def add(batch: DataFrame, number: int) -> None:
-        lookup.add(_locate_batch(batch, ground, columns), number)
+        lookup.add(_locate_batch(batch, index, columns), number)
 
     process_available(first_arrivals(points.select("postcode", *POSITION), "postcode"), folder, "append", add)
     return lookup.read()
@@ -54,23 +54,24 @@ def follow_points(points: DataFrame, ground: Ground, columns: Mapping[str, str],
 def stream_assign_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assign postcode points to seats and districts as deliveries arrive, each postcode once."""
     folder, inputs = f"{scratch.output_folder(spark, out_dir)}/assigned_points", Inputs(spark, data_dir)
-    points, ground = side_by_side(
+    points, index = side_by_side(
         spark,
         lambda: _replay(inputs, "postcode_points", folder, "postcode", *POSITION),
-        lambda: Ground.of(inputs.layers(NEW_SEATS, DISTRICTS)),
+        lambda: TileIndex.kept(inputs.layers(NEW_SEATS, DISTRICTS), folder),
     )
-    return follow_points(points, ground, {layer: layer.lower() for layer in (NEW_SEATS, DISTRICTS)}, folder)
+    return follow_points(points, index, {layer: layer.lower() for layer in (NEW_SEATS, DISTRICTS)}, folder)
 
 
 def follow_lines(lines: DataFrame, converter: Converter, folder: str) -> DataFrame:
     """Append the answer to each pasted line when it first arrives."""
     schema = "line_id bigint, list_id bigint, line_no int, area_id string, result string"
     answers = BatchTable(lines.sparkSession, f"{folder}/answers", schema)
-    closing = scratch.checkpoint(range_index.closing_ranges(converter.ranges), "closing")
+    blocks = range_index.in_blocks(converter.ranges)
+    closing = scratch.checkpoint(range_index.closing_ranges(blocks.whole().drop("outward")), "closing")
 
     def add(batch: DataFrame, number: int) -> None:
         batch = scratch.checkpoint(batch, "batch")
-        ranges = range_index.ranges_near(with_keys(batch, check_shape=converter.check_shape), converter.ranges, closing)
+        ranges = range_index.ranges_near(with_keys(batch, check_shape=converter.check_shape), blocks, closing)
         answers.add(replace(converter, ranges=ranges).convert(batch).select(*ANSWER_COLUMNS), number)
 
     process_available(first_arrivals(lines, "line_id"), folder, "append", add)
@@ -123,14 +124,14 @@ def stream_daily_usage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return follow_usage(lines, folder)
 
 
-def follow_lookup_changes(feed: DataFrame, points: DataFrame, ground: Ground, layer: str, folder: str) -> DataFrame:
+def follow_lookup_changes(feed: DataFrame, points: DataFrame, index: TileIndex, layer: str, folder: str) -> DataFrame:
     """Keep the published lookup of ``points`` current. State remembers each postcode's deciding change."""
     schema = "postcode string, short_code string, last_change_id bigint"
     lookup = BatchTable(feed.sparkSession, f"{folder}/lookup", schema, ("postcode",))
-    lookup.start_with(lambda: lookups.published_lookup(points, ground, layer))
+    lookup.start_with(lambda: lookups.published_lookup(points, index.whole(), layer))
 
     def apply(deciding: DataFrame, number: int) -> None:
-        lookup.add(_locate_batch(deciding, ground, {layer: "short_code"}), number)
+        lookup.add(_locate_batch(deciding, index, {layer: "short_code"}), number)
 
     process_available(changes.deciding_changes(lookups.publishable(feed)), folder, "update", apply)
     return lookup.read()
@@ -139,10 +140,12 @@ def follow_lookup_changes(feed: DataFrame, points: DataFrame, ground: Ground, la
 def stream_lookup_upserts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the published lookup current from a feed of changes that come late, twice or out of order."""
     folder, inputs = f"{scratch.output_folder(spark, out_dir)}/current_lookup", Inputs(spark, data_dir)
-    feed, ground = side_by_side(
-        spark, lambda: _replay(inputs, "postcode_changes", folder), lambda: Ground.of(inputs.layers(NEW_SEATS))
+    feed, index = side_by_side(
+        spark,
+        lambda: _replay(inputs, "postcode_changes", folder),
+        lambda: TileIndex.kept(inputs.layers(NEW_SEATS), folder),
     )
-    return follow_lookup_changes(feed, inputs.points(), ground, NEW_SEATS, folder)
+    return follow_lookup_changes(feed, inputs.points(), index, NEW_SEATS, folder)
 
 
 def follow_population_changes(feed: DataFrame, geography: Geography, folder: str) -> DataFrame:
@@ -152,7 +155,8 @@ def follow_population_changes(feed: DataFrame, geography: Geography, folder: str
     the difference. Weights and shares then follow from the tally, without the other postcodes.
     """
     spark, layers, crosswalk = feed.sparkSession, geography.names, f"{folder}/crosswalk"
-    points = BatchTable(spark, f"{folder}/points", "postcode string, eastings bigint, northings bigint", ("postcode",))
+    columns = "postcode string, eastings bigint, northings bigint"
+    points = BatchTable(spark, f"{folder}/points", columns, ("postcode",), looked_up=True)
     codes = ", ".join(f"`{layer}` string" for layer in layers)
     tally = BatchTable(spark, f"{folder}/tally", f"{codes}, row_count bigint, postcodes bigint")
     crosswalks = tables.Rolling(spark)
@@ -165,17 +169,18 @@ def follow_population_changes(feed: DataFrame, geography: Geography, folder: str
         leaving = points.read(before=number, only=deciding).withColumn("sign", F.lit(-1))
         arriving = deciding.where("NOT deleted").selectExpr("postcode", *POSITION, "1 AS sign")
         moves = scratch.checkpoint(leaving.unionByName(arriving), "moves")
-        moved = containing_areas(moves, ground.around(moves, POSITION), {layer: layer for layer in layers})
+        moved = containing_areas(moves, index.around(moves, POSITION), {layer: layer for layer in layers})
         difference = population.tally(moved, SMALL_AREAS, layers, by=["sign"])
-        publish(tally.replace(population.add_tallies(tally.read(before=number), difference, layers), number))
+        tally.replace(population.add_tallies(tally.read(before=number), difference, layers), number)
+        publish(tally.read(before=number + 1))
 
     def apply(batch: DataFrame, number: int) -> None:
         deciding = scratch.checkpoint(batch.drop("last_change_id"), "batch")
         side_by_side(spark, lambda: move_tally(deciding, number), lambda: points.add(deciding, number))
 
-    ground, *_ = side_by_side(
+    index, *_ = side_by_side(
         spark,
-        lambda: geography.ground,
+        lambda: TileIndex.kept(geography.layers, folder, lambda _: geography.ground),
         lambda: tally.start_with(lambda: population.tally(geography.contained(), SMALL_AREAS, layers)),
         lambda: points.start_with(geography.inputs.points().distinct),
     )
