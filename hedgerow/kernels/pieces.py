@@ -38,6 +38,12 @@ def boxes(p: np.ndarray) -> np.ndarray:
     return np.array([p["x0"], np.minimum(p["floor0"], p["floor1"]), p["x1"], np.maximum(p["roof0"], p["roof1"])])
 
 
+def corners(p: np.ndarray) -> list[np.ndarray]:
+    """The x and the y of each piece's four corners in turn, anticlockwise."""
+    names = ("x0", "x1", "x1", "x0"), ("floor0", "floor1", "roof1", "roof0")
+    return [np.column_stack([p[name] for name in axis]).ravel() for axis in names]
+
+
 class Intervals(NamedTuple):
     """Boxes laid out by ``Bands``, in the order of ``start``."""
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from hedgerow.functions.geometry import BOX
 from hedgerow.kernels.outline import valid_shapes
-from hedgerow.kernels.pieces import PIECE
+from hedgerow.kernels.pieces import PIECE, corners
 from hedgerow.kernels.shapes import Shapes
 from hedgerow.operators import borders, graph, reshape
 from hedgerow.operators.batches import spread
@@ -94,8 +94,7 @@ def _uncovered_parts(layers: Layers) -> DataFrame:
 
 def _free_polygons(box: np.ndarray, pieces: np.ndarray) -> Shapes:
     """A rectangle with some trapezoids as its holes, as one valid shape per connected part."""
-    x = np.append(box[[0, 2, 2, 0]], np.column_stack([pieces[name] for name in ("x0", "x1", "x1", "x0")]))
-    y = np.append(box[[1, 1, 3, 3]], np.column_stack([pieces[name] for name in ("floor0", "floor1", "roof1", "roof0")]))
+    x, y = map(np.append, (box[[0, 2, 2, 0]], box[[1, 1, 3, 3]]), corners(pieces))
     rings = len(pieces) + 1
     free = valid_shapes(Shapes.nested(x, y, np.full(rings, 4), np.array([rings]), np.array([1])))
     return Shapes.nested(free.x, free.y, free.ring_sizes, free.polygon_sizes, np.ones_like(free.polygon_sizes))
