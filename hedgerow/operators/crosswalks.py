@@ -28,6 +28,16 @@ def combine(area: DataFrame, population: DataFrame, keys: Sequence[str] = PAIR_K
     return area.join(population, list(keys), "left").select(*keys, *rounded)
 
 
+def changed_entries(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The entries of combined crosswalks that were ``added``, ``removed`` or ``changed``, with their new measures."""
+    measures = f"struct({', '.join([*AREA_MEASURES, *POPULATION_MEASURES])})"
+    before, after = old.selectExpr(*PAIR_KEY, f"{measures} AS old"), new.selectExpr(*PAIR_KEY, f"{measures} AS new")
+    outcome = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS outcome"
+    earlier = (f"old.{name} AS old_{name}" for name in ("overlap_area", "overlap_pop"))
+    differing = before.join(after, list(PAIR_KEY), "full").where("NOT old <=> new")
+    return differing.selectExpr(*PAIR_KEY, outcome, *earlier, "new.*")
+
+
 def best_fit(crosswalk: DataFrame) -> DataFrame:
     """For each left area the right area with most of its people, then most of its land, then the smaller code."""
     ranking = "-overlap_pop AS by_pop, -overlap_area AS by_area, right_code"

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.kernels import pieces
+from hedgerow.operators import reshape
 from hedgerow.operators.bundles import sum_over_pairs
 from hedgerow.operators.grid import Grid
 from hedgerow.operators.ground import Ground
+from hedgerow.operators.layers import Layers
 from hedgerow.operators.mask import Mask
 from hedgerow.operators.pairs import PAIR_KEY, Pair, is_pair
+from hedgerow.operators.skew import look_up
+from hedgerow.storage import scratch
 
 # A smaller share of an area's land is taken for a sliver between differently drawn borders.
 SLIVER_SHARE = 0.01
@@ -119,3 +123,19 @@ def overlaps_within_layers(ground: Ground, min_area: float) -> DataFrame:
     return shared.where(F.col("total") > min_area + AREA_NOISE).selectExpr(
         "left_layer AS layer", "left_code AS code_a", "right_code AS code_b", "total AS overlap_area"
     )
+
+
+def without_overlaps(ground: Ground) -> Layers:
+    """The layers in which each area has lost what one of its layer with a smaller code covers too.
+
+    An area that overlaps none keeps its geometry byte for byte, and one that loses everything gets null.
+    """
+    areas, keys = ground.layers.areas, ["layer", "area_code"]
+    overlaps = scratch.checkpoint(overlaps_within_layers(ground, 0.0), "overlaps")
+    claims = overlaps.selectExpr("layer", "code_b AS area_code", "struct(layer, code_a AS area_code) AS winner")
+    winners = areas.selectExpr("struct(layer, area_code) AS winner", "geometry").join(claims, "winner", "left_semi")
+    taken = scratch.checkpoint(look_up(claims, reshape.make_valid(winners), "winner", "inner", "merge"), "taken")
+    losers = areas.join(reshape.gather(taken, keys).withColumnRenamed("geometry", "taken").hint("merge"), keys)
+    rest = reshape.cut(scratch.checkpoint(losers, "losers"), "taken", keep_within=False).select(areas.columns)
+    revised = claims.select(keys).distinct().join(rest.hint("merge"), keys, "left")
+    return Layers(areas.join(claims, keys, "left_anti").unionByName(revised), ground.layers.epsg)

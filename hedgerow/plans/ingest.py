@@ -12,8 +12,8 @@ from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers
 from hedgerow.operators.locate import POSITION, locate_once, one_row_per_area
 from hedgerow.operators.pairs import unstack
+from hedgerow.plans.build import table_name
 from hedgerow.plans.geography import Geography, named_after
-from hedgerow.plans.overlaps import table_name
 from hedgerow.session import side_by_side
 from hedgerow.sources import csv_files, downloads, geoparquet, vectors
 from hedgerow.sources.inputs import DATA_ZONES, NEW_SEATS, SMALL_AREAS, Inputs

@@ -14,9 +14,12 @@ from hedgerow.operators import harmonise, learning, lookups
 from hedgerow.operators.batches import spread_if_small
 from hedgerow.operators.ground import Ground, trapezoids
 from hedgerow.operators.layers import Layers
-from hedgerow.operators.locate import POSITION, locate, locate_once, near_other_areas, nearest_area, one_row_per_area
+from hedgerow.operators.locate import POSITION, locate, locate_once, near_other_areas, nearest_area
+from hedgerow.operators.nearest import distinct_sites, nearest_site
+from hedgerow.plans.build import Build
 from hedgerow.plans.geography import LOOKUP_LAYERS, Geography, named_after
-from hedgerow.session import for_each, side_by_side
+from hedgerow.session import side_by_side
+from hedgerow.sources import point_deliveries
 from hedgerow.sources.csv_files import POINT_COLUMNS, write_point_files
 from hedgerow.sources.inputs import DATA_ZONES, NEW_SEATS, Inputs
 from hedgerow.storage import scratch, tables
@@ -62,14 +65,7 @@ def multi_layer_lookup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, layers: Sequence[str] = LOOKUP_LAYERS
 ) -> DataFrame:
     """Write a lookup of all postcode and proxy points for each layer, and merge them into a wide one."""
-    folder, geography = scratch.output_folder(spark, out_dir), Geography.of_layers(spark, data_dir, *layers)
-    contained = scratch.checkpoint(geography.contained().drop(*POSITION), "contained")
-
-    def write_lookup(layer: str) -> DataFrame:
-        lookup = named_after(one_row_per_area(contained.select("postcode", layer), layer), layer)
-        return tables.save(lookup, f"{folder}/{layer}_lookup.parquet", ["postcode"])
-
-    return tables.save(lookups.merge_lookups(for_each(spark, write_lookup, layers)), f"{folder}/wide_lookup.parquet")
+    return Build(Geography.of_layers(spark, data_dir, *layers), scratch.output_folder(spark, out_dir)).wide_lookup()
 
 
 def seat_lookup(inputs: Inputs) -> DataFrame:
@@ -148,6 +144,28 @@ def near_border_postcodes(spark: SparkSession, data_dir: str, radius: float = 10
     return named_after(flagged, own_code=NEW_SEATS)
 
 
+def reverse_geocode(spark: SparkSession, data_dir: str, deliveries_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give records that carry only coordinates their ``nearest_postcode``, however far it is, and their seat.
+
+    Each delivery is in the coordinate system that it declares. Those in an unknown one are reported and left out.
+    """
+    folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)
+    records, problems = point_deliveries.read(spark, deliveries_dir, POSITION)
+    sites = distinct_sites(inputs.points().where(lookups.has_position()), POSITION, "postcode")
+
+    def with_postcodes() -> DataFrame:
+        near = nearest_site(scratch.checkpoint(records, "records"), POSITION, sites, ("nearest_postcode", "distance_m"))
+        return scratch.checkpoint(near, "near")
+
+    near, ground, _ = side_by_side(
+        spark,
+        with_postcodes,
+        lambda: Ground.of(inputs.layers(NEW_SEATS)),
+        lambda: tables.report(problems, f"{folder}/unplaced_deliveries.parquet"),
+    )
+    return locate_once(near, ground, {NEW_SEATS: NEW_SEATS.lower()})
+
+
 def predict_seat_from_postcode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Guess each postcode's seat from its text and ward and from other postcodes, never from its position."""
     folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)

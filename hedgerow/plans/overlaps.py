@@ -2,39 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hedgerow.operators import crosswalks, gaps, lookups, overlay
+from hedgerow.operators import gaps, lookups, overlay
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.pairs import Pair, stack, unstack
+from hedgerow.plans.build import Build, rising_share, table_name
 from hedgerow.plans.geography import PAIRS, Geography, named_after
-from hedgerow.session import for_each, once
+from hedgerow.session import for_each
 from hedgerow.sources.inputs import DISTRICTS, NEW_SEATS, OLD_SEATS, SMALL_AREAS, Inputs
 from hedgerow.storage import scratch, tables
-from hedgerow.storage.stages import Stages
 
-CROSSWALK_INPUTS = ("boundaries", "postcode_points", "small_area_population")
 # Areas that share no more square metres than this only touch.
 LEAST_SHARED_AREA = 0.01
 
 
-def table_name(pair: Pair, kind: str) -> str:
-    """The name of a pair's ``area``, ``pop`` or ``combo`` table."""
-    return f"{pair[0]}_{pair[1]}_{kind}_overlap.parquet"
-
-
-def _rising_share(pair: Pair, kind: str) -> list[str]:
-    return [f"percentage_overlap_{kind}", *pair]
-
-
 def _save_per_pair(stacked: DataFrame, pairs: Sequence[Pair], kind: str, out_dir: str | None) -> DataFrame:
     spark = stacked.sparkSession
     folder, stored = scratch.output_folder(spark, out_dir), scratch.checkpoint(stacked, kind)
 
     def save(pair: Pair) -> None:
-        tables.save(unstack(stored, pair), f"{folder}/{table_name(pair, kind)}", _rising_share(pair, kind))
+        tables.save(unstack(stored, pair), f"{folder}/{table_name(pair, kind)}", rising_share(pair, kind))
 
     for_each(spark, save, pairs)
     return stored
@@ -69,40 +59,18 @@ def population_overlap(
     return _save_per_pair(geography.by_population(), geography.pairs, "pop", out_dir)
 
 
-def build_crosswalks(
-    geography: Geography, stages: Stages, contained: Callable[[], DataFrame] | None = None
-) -> dict[Pair, DataFrame]:
-    """Write each pair's area, population and combined table unless it is done; return the combined ones.
-
-    ``contained`` supplies a stored copy of the geography's placed points, if other stages need them too.
-    """
-    spark = stages.spark
-    stacked = {
-        "area": once(lambda: scratch.checkpoint(geography.by_area(), "area")),
-        "pop": once(lambda: scratch.checkpoint(geography.by_population(contained() if contained else None), "pop")),
-    }
-
-    def build_pair(pair: Pair) -> DataFrame:
-        def measured(kind: str) -> DataFrame:
-            name = table_name(pair, kind)
-            return stages.table(name, lambda: unstack(stacked[kind](), pair), _rising_share(pair, kind))
-
-        area, people = for_each(spark, measured, stacked)
-        return stages.table(table_name(pair, "combo"), lambda: crosswalks.combine(area, people, pair), pair)
-
-    return dict(zip(geography.pairs, for_each(spark, build_pair, geography.pairs)))
-
-
 def stored_crosswalks(spark: SparkSession, data_dir: str, folder: str, pairs: Sequence[Pair]) -> dict[Pair, DataFrame]:
-    """``build_crosswalks`` for the stored layers of a data folder."""
-    geography = Geography.of(spark, data_dir, *pairs)
-    return build_crosswalks(geography, Stages.over(spark, folder, map(geography.inputs.path, CROSSWALK_INPUTS)))
+    """The combined crosswalks in a folder, brought up to date with the stored layers of a data folder."""
+    return Build(Geography.of(spark, data_dir, *pairs), folder).crosswalks()
 
 
 def crosswalk_batch(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pairs: Sequence[Pair] = PAIRS
 ) -> DataFrame:
-    """Build the area, population and combined crosswalks of all layer pairs; a stopped run goes on where it was."""
+    """Build the area, population and combined crosswalks of all layer pairs, redoing only what is outdated.
+
+    A stopped run goes on where it was. New postcodes rerun no overlay, and a changed layer only those of its pairs.
+    """
     return stack(stored_crosswalks(spark, data_dir, scratch.output_folder(spark, out_dir), pairs))
 
 

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from hedgerow.functions.systems import DEGREES, GRID
 from hedgerow.operators import changes, crosswalks, lookups
-from hedgerow.operators.ground import Ground
+from hedgerow.operators.ground import Ground, trapezoids
 from hedgerow.operators.layers import Layers
 from hedgerow.operators.locate import POSITION, one_row_per_area
 from hedgerow.operators.pairs import Pair, stack, unstack
 from hedgerow.operators.quality import CHANGE_COUNTS, validate
+from hedgerow.plans.build import POINTS, Build, table_name
 from hedgerow.plans.geography import PAIRS, Geography
 from hedgerow.plans.lookups import as_point_file_rows
-from hedgerow.plans.overlaps import CROSSWALK_INPUTS, build_crosswalks, stored_crosswalks, table_name
+from hedgerow.plans.overlaps import stored_crosswalks
 from hedgerow.plans.seats import seat_rules, seat_table
 from hedgerow.session import local_rows, once, side_by_side
 from hedgerow.sources import geoparquet, packages
@@ -158,30 +159,33 @@ def release_change_log(
 def full_release_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the publishers' seats, place all postcodes and build every crosswalk against those seats.
 
-    Each stage is a written table. Started again on the same inputs and ``out_dir``, the build keeps
-    the finished ones. Failed seat rules are recorded and do not stop it.
+    Each stage is a written table. Started again with the same ``out_dir``, the build keeps those
+    whose own inputs are unchanged. Failed seat rules are recorded and do not stop it.
     """
-    inputs = Inputs(spark, data_dir)
-    sources = map(inputs.path, [*PUBLISHERS, "seat_lookups", *CROSSWALK_INPUTS])
-    stages = Stages.over(spark, scratch.output_folder(spark, out_dir), sources)
-
-    written = stages.run("seats.parquet", lambda folder: geoparquet.write(seat_table(inputs), folder, DEGREES))
+    folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)
+    of_seats = Stages.over(spark, folder, map(inputs.path, [*PUBLISHERS, "seat_lookups"]))
+    written = of_seats.run("seats.parquet", lambda version: geoparquet.write(seat_table(inputs), version, DEGREES))
     seats = geoparquet.read(spark, written, pattern=tables.OWN_FILES).drop("epsg")
     judged = _with_reason(seats)
     layers = inputs.layers(SMALL_AREAS, DISTRICTS, OLD_SEATS, DATA_ZONES) + _as_layer(judged)
-    geography = Geography(inputs, pairs=PAIRS, layers=layers)
-    contained = once(lambda: scratch.checkpoint(geography.contained().drop(*POSITION), "contained"))
+    build = Build(Geography(inputs, pairs=PAIRS, layers=layers), folder)
+
+    def wide() -> DataFrame:
+        return one_row_per_area(build.placed_points().drop(*POSITION), *build.geography.names)
+
+    def proxies() -> DataFrame:
+        return as_point_file_rows(lookups.proxy_points(trapezoids(layers.only(DATA_ZONES))))
 
     def published() -> DataFrame:
-        return lookups.published_lookup(inputs.points(), geography.ground, NEW_SEATS)
+        return lookups.published_lookup(inputs.points(), Ground.of(layers.only(NEW_SEATS)), NEW_SEATS)
 
     combined, *_ = side_by_side(
         spark,
-        lambda: build_crosswalks(geography, stages, contained),
-        lambda: stages.table("wide_lookup.parquet", lambda: one_row_per_area(contained(), *geography.names)),
-        lambda: stages.table("seat_checks.parquet", lambda: validate(seats, seat_rules())),
-        lambda: stages.table("seats_set_aside.parquet", lambda: judged.where("reason IS NOT NULL")),
-        lambda: stages.table("proxy_points.parquet", lambda: as_point_file_rows(geography.proxy_points())),
-        lambda: stages.table("postcode_seats.parquet", published, ["postcode"]),
+        build.crosswalks,
+        lambda: of_seats.table("seat_checks.parquet", lambda: validate(seats, seat_rules())),
+        lambda: of_seats.table("seats_set_aside.parquet", lambda: judged.where("reason IS NOT NULL")),
+        lambda: build.lookup_stages(build.geography.names).table("wide_lookup.parquet", wide),
+        lambda: build.stages([DATA_ZONES]).table("proxy_points.parquet", proxies),
+        lambda: build.stages([NEW_SEATS], POINTS).table("postcode_seats.parquet", published, ["postcode"]),
     )
     return stack(combined)

@@ -1,27 +1,27 @@
-"""Jobs that bring stored tables up to date with the table of postcode changes.
+"""Jobs that bring stored tables up to date with changed postcodes or corrected boundaries.
 
-That table is the whole feed so far, not only its news, so a job may be run on it any number of times.
+The table of postcode changes is the whole feed so far, not only its news, so a job may be run on it again and again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedgerow.operators import changes, converter, lookups, quality
+from hedgerow.functions.systems import GRID
+from hedgerow.operators import changes, converter, crosswalks, lookups, overlay, quality
 from hedgerow.operators.ground import Ground
-from hedgerow.operators.locate import locate_once
-from hedgerow.plans.geography import named_after
+from hedgerow.operators.layers import Layers
+from hedgerow.operators.locate import POSITION, locate_once
+from hedgerow.operators.pairs import stack
+from hedgerow.operators.tile_index import TileIndex
+from hedgerow.plans.build import POPULATION, Build
+from hedgerow.plans.geography import PAIRS, Geography, named_after
 from hedgerow.session import side_by_side
-from hedgerow.sources.inputs import NEW_SEATS, Inputs
+from hedgerow.sources import geoparquet
+from hedgerow.sources.inputs import DISTRICTS, NEW_SEATS, Inputs
 from hedgerow.storage import scratch, tables
-
-
-def _stored(spark: SparkSession, path: str, start: Callable[[], DataFrame]) -> DataFrame:
-    """The table at a path, which a first run fills with its starting rows."""
-    return tables.load(spark, path) if tables.exists(spark, path) else tables.save(start(), path)
+from hedgerow.storage.keyed import KeyedTable
 
 
 def _unchanged_points(inputs: Inputs) -> DataFrame:
@@ -33,32 +33,69 @@ def _deciding_changes(inputs: Inputs) -> DataFrame:
 
 
 def merge_postcode_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge added, moved and ended postcodes into the stored point table."""
+    """Merge added, moved and ended postcodes into the stored point table, rewriting only the files that change."""
     path, inputs = f"{scratch.output_folder(spark, out_dir)}/current_points.parquet", Inputs(spark, data_dir)
     stored, deciding = side_by_side(
-        spark, lambda: _stored(spark, path, lambda: _unchanged_points(inputs)), lambda: _deciding_changes(inputs)
+        spark,
+        lambda: KeyedTable.open(spark, path, "postcode", lambda: _unchanged_points(inputs)),
+        lambda: _deciding_changes(inputs),
     )
-    return tables.save(changes.upsert(stored, deciding), path)
+    return stored.upsert(deciding).rows
 
 
 def refresh_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the stored lookup by placing only the changed postcodes again, and report the entries that changed."""
-    path, inputs = f"{scratch.output_folder(spark, out_dir)}/postcode_seats.parquet", Inputs(spark, data_dir)
-    ground = Ground.of(inputs.layers(NEW_SEATS))
+    folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)
+    index, deciding = side_by_side(
+        spark, lambda: TileIndex.kept(inputs.layers(NEW_SEATS), folder), lambda: _deciding_changes(inputs)
+    )
 
-    def old_lookup() -> DataFrame:
-        return _stored(spark, path, lambda: lookups.published_lookup(inputs.points(), ground, NEW_SEATS))
+    def starting_rows() -> DataFrame:
+        return lookups.published_lookup(inputs.points(), index.whole(), NEW_SEATS)
 
     def placed_changes() -> DataFrame:
-        deciding = changes.deciding_changes(lookups.publishable(inputs.table("postcode_changes")))
-        return scratch.checkpoint(locate_once(deciding, ground, {NEW_SEATS: "short_code"}), "placed")
-
-    old, placed = side_by_side(spark, old_lookup, placed_changes)
-    differences = scratch.checkpoint(changes.lookup_differences(old, placed), "differences")
-    tables.save(changes.upsert(old, placed), path)
+        points = lookups.publishable(deciding)
+        placed = locate_once(points, index.around(points, POSITION), {NEW_SEATS: "short_code"})
+        return scratch.checkpoint(placed, "placed")
+
+    path = f"{folder}/postcode_seats.parquet"
+    old, placed = side_by_side(spark, lambda: KeyedTable.open(spark, path, "postcode", starting_rows), placed_changes)
+    differences = scratch.checkpoint(changes.lookup_differences(old.near(placed), placed), "differences")
+    old.upsert(differences.selectExpr("postcode", "new_code AS short_code", "outcome = 'removed' AS deleted"))
     return differences
 
 
+def correct_layer_overlaps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layer: str = DISTRICTS
+) -> DataFrame:
+    """Give land that areas of one layer share to the smallest code, and report the crosswalk entries that change.
+
+    The stored lookups and crosswalks are brought up to date. Points are placed again only in this
+    layer, and land is measured again only for its pairs. The old entries are kept in a table of their
+    own, so a rerun gives the same report and writes nothing.
+    """
+    folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)
+    old = Build(Geography(inputs, PAIRS), folder)
+    if layer not in old.geography.names:
+        raise ValueError(f"the crosswalks have no layer {layer}; they have {old.geography.names}")
+
+    def entries(build: Build) -> DataFrame:
+        return stack(side_by_side(spark, build.crosswalks, build.wide_lookup)[0])
+
+    def write_corrected(version: str) -> None:
+        geoparquet.write(overlay.without_overlaps(Ground.of(inputs.layers(layer))).areas, version, GRID)
+
+    uncorrected = old.lookup_stages(old.geography.names, POPULATION)
+    before, corrected = side_by_side(
+        spark,
+        lambda: uncorrected.table("uncorrected_crosswalks.parquet", lambda: entries(old)),
+        lambda: old.stages([layer]).run(f"{layer}_corrected.parquet", write_corrected),
+    )
+    revised = Layers.declare(geoparquet.read(spark, corrected, pattern=tables.OWN_FILES), "area_code", layer)
+    others = Layers(inputs.layers().areas.where(F.col("layer") != layer), GRID)
+    return crosswalks.changed_entries(before, entries(Build(Geography(inputs, PAIRS, layers=others + revised), folder)))
+
+
 def postcode_seat_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the history of which seat each postcode lay in, so that old records convert as of their date."""
     path, inputs = f"{scratch.output_folder(spark, out_dir)}/seat_history.parquet", Inputs(spark, data_dir)

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from hedgerow import cli
+from hedgerow.operators import crosswalks
 from hedgerow.plans import analysis, boundaries, ingest, lookups, overlaps, release, seats
 from hedgerow.plans.geography import PAIRS
 from hedgerow.storage import files, scratch, tables
@@ -157,7 +158,7 @@ def test_the_published_lookup_is_sorted_counted_and_unique(spark, tiny, tmp_path
 
 def test_a_stopped_batch_keeps_its_tables_and_its_package_appears_whole(spark, tiny, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(overlaps.crosswalks, "combine", stop)
+        patch.setattr(crosswalks, "combine", stop)
         overlaps.crosswalk_batch(spark, tiny.folder, out)
     assert len(versions(out)) == 2 * len(PAIRS)
 

@@ -44,7 +44,8 @@ def test_any_transverse_mercator_with_a_stated_shift_converts_as_by_another_seri
     metres = np.reshape(grid[1][2:], (2, 1)) + np.random.default_rng(seed).uniform(-200_000, 200_000, (2, 20))
     found = convert_arrays(*metres / unit, definition_of(grid, unit), DEGREES)
     assert np.transpose(found) == pytest.approx(np.array([grid_to_degrees(*p, grid) for p in metres.T]), abs=1e-7)
-    assert np.array(convert_arrays(*found, DEGREES, definition_of(grid, unit))) * unit == pytest.approx(metres, abs=0.005)
+    back = convert_arrays(*found, DEGREES, definition_of(grid, unit))
+    assert np.array(back) * unit == pytest.approx(metres, abs=0.005)
 
 
 # Worked examples of the EPSG guidance note on coordinate conversions, on the projection's own datum.
