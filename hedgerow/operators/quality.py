@@ -100,6 +100,8 @@ class Profile:
         columns = [f"c{index}" for index in range(len(numeric))]
         plain = table.toDF(*columns)
         values = plain.selectExpr(f"posexplode(array({', '.join(f'string({c})' for c in columns)}))")
+        # A long value, such as a geometry, is shuffled as its digest.
+        values = values.selectExpr("pos", "IF(octet_length(col) < 64, col, sha2(col, 256)) AS col")
         distinct = dict(values.where("col IS NOT NULL").distinct().groupBy("pos").count().collect())
 
         def facts(index: int, c: str) -> str:

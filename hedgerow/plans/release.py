@@ -37,12 +37,19 @@ def _crosswalk_resources(combined: Mapping[Pair, DataFrame]) -> list[Resource]:
 
 
 def publish_crosswalk_package(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = FIRST_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version: str = FIRST_VERSION,
+    about: Mapping | None = None,
 ) -> DataFrame:
-    """Publish the crosswalks as a data package of Parquet, CSV and descriptors, which appears whole or not at all."""
+    """Publish the crosswalks as a data package of Parquet, CSV and descriptors, which appears whole or not at all.
+
+    ``about`` holds titles, licences and descriptions for the descriptors, as ``packages.publish`` takes them.
+    """
     folder = scratch.output_folder(spark, out_dir)
     resources = _crosswalk_resources(stored_crosswalks(spark, data_dir, folder, PAIRS))
-    descriptors = packages.publish(spark, f"{folder}/package", "crosswalks", version, resources)
+    descriptors = packages.publish(spark, f"{folder}/package", "crosswalks", version, resources, about)
 
     def facts(descriptor: dict) -> tuple:
         left, right, *_ = descriptor["schema"]["fields"]
@@ -67,17 +74,23 @@ def _as_layer(judged: DataFrame) -> Layers:
 
 
 def publish_seat_packages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = FIRST_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version: str = FIRST_VERSION,
+    about: Mapping | None = None,
 ) -> DataFrame:
     """Publish the merged seats and their postcode lookup as two data packages, and list the fields they describe.
 
     The seat rules are checked on the packaged table. Failed ones are recorded and do not stop the job.
+    ``about`` holds titles, licences and descriptions for the descriptors, as ``packages.publish`` takes them.
     """
     folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)
     seats = scratch.checkpoint(seat_table(inputs), "seats")
 
     def publish(resource: Resource) -> dict:
-        return packages.publish(spark, f"{folder}/{resource.name}_package", resource.name, version, [resource])[0]
+        path = f"{folder}/{resource.name}_package"
+        return packages.publish(spark, path, resource.name, version, [resource], about)[0]
 
     def publish_seats() -> dict:
         descriptor = publish(Resource("seats", seats, epsg=DEGREES, enumerated=SEAT_ENUMS))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hedgerow.operators import digests
 from hedgerow.operators.quality import CHANGE_COUNTS, Profile, count_changes
 from hedgerow.session import for_each, side_by_side
 from hedgerow.sources import geoparquet
-from hedgerow.storage import tables
+from hedgerow.storage import files, tables
 
 DESCRIPTOR = "datapackage.json"
+_DIGESTS = "_digests"
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,11 @@ class Resource:
     """The coordinate system of its ``geometry``, if it has one."""
     enumerated: Sequence[str] | None = None
 
-    def write(self, package: str) -> dict:
-        """Write it as Parquet or GeoParquet, as CSV with geometry in hexadecimal, and as the descriptor returned."""
+    def write(self, package: str, notes: Mapping) -> dict:
+        """Write it as Parquet or GeoParquet, as CSV with geometry in hexadecimal, and as the descriptor returned.
+
+        A table with a key also gets digests of its key ranges.
+        """
         spark, stem, ordered = self.table.sparkSession, f"{package}/{self.name}", tables.in_order(self.table, self.key)
 
         def write_parquet() -> None:
@@ -37,21 +42,36 @@ class Resource:
                 geoparquet.write(ordered, f"{stem}.parquet", self.epsg)
             else:
                 ordered.write.parquet(f"{stem}.parquet")
+            if self.key:
+                written = spark.read.schema(ordered.schema).parquet(f"{stem}.parquet")
+                digests.range_digests(written, self.key).write.parquet(f"{package}/{_DIGESTS}/{self.name}")
 
         as_text = ordered.withColumn("geometry", F.hex("geometry")) if self.epsg else ordered
         steps = write_parquet, lambda: tables.write_csv(as_text, f"{stem}.csv")
         profile, *_ = side_by_side(spark, lambda: Profile.of(self.table, self.enumerated), *steps)
         descriptor = profile.descriptor(f"{self.name}.parquet")
         descriptor["schema"]["primaryKey"] = list(self.key)
+        descriptor |= {name: value for name, value in notes.items() if name != "fields" and name not in descriptor}
+        for field in descriptor["schema"]["fields"]:
+            if description := notes.get("fields", {}).get(field["name"]):
+                field["description"] = description
         tables.write_json(spark, f"{stem}.resource.json", descriptor)
         return descriptor
 
 
-def publish(spark: SparkSession, path: str, name: str, version: str, resources: Sequence[Resource]) -> list[dict]:
-    """Publish a package, which appears whole or not at all, and return its resources' descriptors as written."""
+def publish(
+    spark: SparkSession, path: str, name: str, version: str, resources: Sequence[Resource], about: Mapping | None = None
+) -> list[dict]:
+    """Publish a package, which appears whole or not at all, and return its resources' descriptors as written.
+
+    ``about`` adds properties such as ``title``, ``description`` and ``licenses`` to the descriptor. Under
+    ``resources`` it may do so for each resource by name, and there ``fields`` maps columns to their descriptions.
+    """
+    about = about or {}
+    notes = about.get("resources", {})
     with tables.new_version(spark, path) as package:
-        described = for_each(spark, lambda resource: resource.write(package), resources)
-        descriptor = {"name": name, "version": version, "formats": ["parquet", "csv"], "resources": described}
+        described = for_each(spark, lambda resource: resource.write(package, notes.get(resource.name, {})), resources)
+        descriptor = {"name": name, **about, "version": version, "formats": ["parquet", "csv"], "resources": described}
         tables.write_json(spark, f"{package}/{DESCRIPTOR}", descriptor)
     return describe(spark, path)["resources"]
 
@@ -65,6 +85,7 @@ def compare(spark: SparkSession, old: str, new: str) -> list[dict]:
     """Per ``resource`` of two stored packages: its ``status``, ``CHANGE_COUNTS``, and the fields added and removed.
 
     A resource that only one package has counts as empty in the other. Without a key, whole rows are matched.
+    With the same key in both, only the key ranges whose stored digests differ are read and joined.
     """
     listed = {path: {each["name"]: each for each in describe(spark, path)["resources"]} for path in (old, new)}
 
@@ -74,7 +95,17 @@ def compare(spark: SparkSession, old: str, new: str) -> list[dict]:
         latest = list(found)[-1]
         before, after = (read.get(path, read[latest].limit(0)) for path in (old, new))
         shared = [column for column in before.columns if column in after.columns]
-        counts = count_changes(before, after, found[latest]["schema"]["primaryKey"] or shared).first().asDict()
+        keys = {path: resource["schema"]["primaryKey"] for path, resource in found.items()}
+        stored = {path: f"{path}/{_DIGESTS}/{name}" for path in (old, new)}
+        differing = digests.Differences(before, after, equal_rows=0)
+        if keys.get(old) == keys.get(new) and all(files.exists(spark, folder) for folder in stored.values()):
+            versions = [
+                digests.Version(f"{path}/{found[path]['path']}", read[path], spark.read.parquet(stored[path]))
+                for path in (old, new)
+            ]
+            differing = digests.differences(*versions, keys[new])
+        counts = count_changes(differing.old, differing.new, keys[latest] or shared).first().asDict()
+        counts |= {side: counts[side] + differing.equal_rows for side in CHANGE_COUNTS[:2]}
         return {
             "resource": name,
             "status": "changed" if any(counts[kind] for kind in CHANGE_COUNTS[2:]) else "unchanged",
