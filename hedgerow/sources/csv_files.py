@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.operators.batches import spread
 from hedgerow.sources import downloads
+from hedgerow.sources.csv_splits import in_pieces
 from hedgerow.storage import files, tables
 
 # The columns of a postcode point file, in their usual order.
@@ -41,8 +42,9 @@ _RECORD = rf"((?:{_QUOTED})?+[^,\n]*+(?:,(?:{_QUOTED})?+[^,\n]*+)*+)\n"
 def read_with_headers(found: DataFrame, columns: Collection[str]) -> DataFrame:
     """``file_path`` and the named text columns of files that start with a header. Quoted fields may span lines."""
     lines = F.regexp_extract_all(F.concat(downloads.text(), F.lit("\n")), F.lit(_RECORD))
-    listed = found.select("file_path", lines.alias("lines")).select(
+    listed = in_pieces(found, with_header=True).withColumn("lines", lines).select(
         "file_path",
+        "lines_before",
         _places(F.get("lines", 0), columns).alias("places"),
         F.expr("slice(lines, 2, size(lines)) AS records"),
     )
@@ -56,8 +58,11 @@ def read_point_lines(found: DataFrame, root: str) -> DataFrame:
     ``record`` and the ``problem`` with it.
     """
     places = _places(F.substring_index(downloads.text(), "\n", 1), POINT_COLUMNS).alias("places")
-    headers = downloads.matching(found, f"{root}/*/header.csv").select(downloads.subfolder().alias("folder"), places)
-    bodies = downloads.matching(found, f"{root}/*/csv/*.csv").withColumn("folder", downloads.subfolder())
+    headers, bodies = (
+        in_pieces(downloads.matching(found, pattern), with_header=False).withColumn("folder", downloads.subfolder())
+        for pattern in (f"{root}/*/header.csv", f"{root}/*/csv/*.csv")
+    )
+    headers = headers.where("is_first").select("folder", places)
     listed = bodies.join(headers, "folder", "left").withColumn("records", F.split(downloads.text(), "\n"))
 
     numbers = {name: kind for name, kind in POINT_COLUMNS.items() if kind != "string"}
@@ -114,12 +119,13 @@ def _fields(listed: DataFrame, columns: Collection[str]) -> DataFrame:
     """From each file's ``records`` and ``places``: a row per record that is not blank, with the columns as text."""
     size = RECORDS_PER_BLOCK
     cut = f"transform(sequence(0, int(size(records) DIV {size})), block -> slice(records, block * {size} + 1, {size}))"
-    blocks = listed.selectExpr("file_path", "places", f"posexplode({cut}) AS (block, records)")
-    records = spread(blocks, "file_path", "block").selectExpr("*", "posexplode_outer(records) AS (place, raw)")
+    blocks = listed.selectExpr("file_path", "places", "lines_before", f"posexplode({cut}) AS (block, records)")
+    blocks = blocks.withColumn("lines_before", F.expr(f"lines_before + block * {size}"))
+    records = spread(blocks, "file_path", "lines_before").selectExpr("*", "posexplode_outer(records) AS (place, raw)")
     records = records.selectExpr(
         "file_path",
         "places",
-        f"block * {size} + place + 1 AS record_no",
+        "lines_before + place + 1 AS record_no",
         r"IF(endswith(raw, '\r'), left(raw, length(raw) - 1), raw) AS record",
     )
     split = records.where(r"btrim(record, ' \t') != ''").withColumn("fields", _split("record"))

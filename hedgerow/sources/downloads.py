@@ -4,19 +4,48 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hedgerow.functions.sql_text import is_among
 from hedgerow.storage import files
 
+# What one task parses of a large file.
+SPLIT_BYTES = 16 << 20
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder as ``file_path``, relative to the folder, and ``file_bytes``."""
+    """Every file below a folder: its relative ``file_path``, ``file_bytes``, ``location`` and ``file_size``.
+
+    A large CSV file, shapefile or GeoPackage has null for its bytes. Readers open it at its location
+    instead, a split per task, so it may be of any size.
+    """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     prefix = files.qualified(spark, folder) + "/"
-    return found.selectExpr(f"substring(path, {len(prefix) + 1}) AS file_path", "content AS file_bytes")
+    suffix = "substring_index(_metadata.file_name, '.', -1)"
+    is_large = f"_metadata.file_size > {SPLIT_BYTES} AND {is_among(suffix, _opened_in_place(prefix))}"
+    path, place = f"substring(path, {len(prefix) + 1}) AS file_path", ("path AS location", "length AS file_size")
+    loaded = found.where(f"NOT ({is_large})").selectExpr(path, "content AS file_bytes", *place)
+    return loaded.union(found.where(is_large).selectExpr(path, "binary(NULL)", *place))
+
+
+def _opened_in_place(folder: str) -> list[str]:
+    """The suffixes that workers can read in parts. Arrow must know the file system, and SQLite needs a mounted one."""
+    try:
+        files.for_arrow(folder)
+    except (pa.ArrowException, OSError):
+        return []
+    return ["csv", "shp", "shx", "dbf", *["gpkg"] * folder.startswith("file:")]
+
+
+def open_part(part: bytes | str) -> pa.NativeFile:
+    """Open a download that is given by its bytes or by its location."""
+    if isinstance(part, bytes):
+        return pa.BufferReader(part)
+    system, path = files.for_arrow(part)
+    return system.open_input_file(path)
 
 
 def matching(downloads: DataFrame, pattern: str) -> DataFrame:

@@ -7,7 +7,6 @@ streams its rows to a file with Arrow. Reading is Spark's Parquet scan.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from fnmatch import fnmatch
@@ -16,7 +15,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +72,7 @@ def write(layer: DataFrame, folder: str, epsg: int, file_per: str | None = None)
 
 def read(spark: SparkSession, folder: str, schema: StructType | None = None, pattern: str = "*.parquet") -> DataFrame:
     """A folder of parts of one layer, with ``geometry`` and ``epsg`` as the footer of its first file gives them."""
-    system, path = _file_system(files.qualified(spark, folder))
+    system, path = files.for_arrow(files.qualified(spark, folder))
     first = min(info.path for info in system.get_file_info(FileSelector(path)) if fnmatch(info.base_name, pattern))
     column, epsg = primary_geometry(pq.read_metadata(first, filesystem=system))
     layer = (spark.read.schema(schema) if schema else spark.read).parquet(folder, pathGlobFilter=pattern)
@@ -88,13 +87,8 @@ def primary_geometry(metadata: pq.FileMetaData) -> tuple[str, int]:
     return column, DEGREES if crs is None or crs["id"]["code"] == "CRS84" else int(crs["id"]["code"])
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a qualified Hadoop path."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@"))
-
-
 def _write_file(file: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
-    system, path = _file_system(file)
+    system, path = files.for_arrow(file)
     with pq.ParquetWriter(path, schema, filesystem=system, compression="gzip", compression_level=4) as writer:
         for rows in gathered(batches, lambda batch: batch.nbytes / ROW_GROUP_BYTES):
             writer.write_table(rows.cast(schema))

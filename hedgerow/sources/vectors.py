@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,8 +17,8 @@ from hedgerow.functions import geometry, systems
 from hedgerow.functions.systems import DEGREES
 from hedgerow.operators.batches import spread
 from hedgerow.session import ship_package
-from hedgerow.sources import formats
-from hedgerow.sources.downloads import with_json
+from hedgerow.sources import formats, splits
+from hedgerow.sources.downloads import SPLIT_BYTES, with_json
 from hedgerow.storage import scratch
 
 # Supported suffixes, from the preferred source down to an earlier converted copy.
@@ -28,6 +28,8 @@ FORMATS = ("gpkg", "shp", "geojson", "parquet")
 # Each has what the file has ``declared`` as its coordinate system, and whether that ``is_usable``.
 _PARSED = """file_path string, feature_no bigint, attributes map<string, string>, geometry binary,
              epsg int, declared string, is_usable boolean, columns array<string>, problem string"""
+# A large file first gives only a row for each ``split``, with its parts by suffix: their bytes, or where they lie.
+_SPLIT = "struct<first: bigint, end: bigint, contents: map<string, binary>, locations: map<string, string>>"
 _FEATURE_COLLECTION = """struct<type: string, features: array<struct<
     properties: map<string, string>, geometry: struct<type: string, coordinates: string>>>>"""
 
@@ -65,7 +67,10 @@ class VectorFiles:
         parts = [_parse_binary(downloads, binary)] if binary else []
         if "geojson" in suffixes:
             parts.append(_parse_geojson(downloads))
-        return cls(scratch.checkpoint(reduce(DataFrame.unionByName, parts), "features"))
+        together = reduce(DataFrame.unionByName, parts)
+        rows, planned = scratch.checkpoint_and_measure(together, "features", "count(split) AS splits")
+        whole = rows.where("split IS NULL").drop("split")
+        return cls(whole.unionByName(_parse_splits(rows, planned["splits"])) if planned["splits"] else whole)
 
     def features(self, attributes: Mapping[str, str], shape: Column | None = None) -> DataFrame:
         """One row per feature: its ``attributes`` (name to SQL type), null where absent, and its WKB as stored."""
@@ -142,32 +147,62 @@ def _parse_binary(downloads: DataFrame, suffixes: list[str]) -> DataFrame:
     named = downloads.selectExpr("*", f"{_SUFFIX} AS suffix").where(F.col("suffix").isin(*suffixes, *companions))
     main_path = F.when(F.col("suffix").isin(*suffixes), F.col("file_path")).otherwise(F.expr(f"{_STEM} || '.shp'"))
     bundles = spread(named.withColumn("file_path", main_path), "file_path").groupBy("file_path")
-    bundles = bundles.agg(F.expr("map_from_entries(collect_list(struct(suffix, file_bytes))) AS parts"))
-    schema = to_arrow_schema(StructType.fromDDL(_PARSED))
+    location = "location" if "location" in downloads.columns else "string(NULL) AS location"
+    bundles, size = bundles.agg(F.expr(f"collect_list(struct(suffix, file_bytes, {location})) AS parts")), SPLIT_BYTES
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, bundle in zip(batch["file_path"].to_pylist(), batch["parts"]):
-                suffix, parts = path.rpartition(".")[2], dict(bundle.as_py())
-                if suffix in parts:
-                    yield from _file_batches(path, suffix, parts, schema)
+    def parse(path: str, suffix: str, listed: list[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        given = "location" if any(part["file_bytes"] is None for part in listed) else "file_bytes"
+        if suffix not in (parts := {part["suffix"]: part[given] for part in listed}):
+            return
+        if not splits.is_large(suffix, parts, size):
+            yield from _file_batches(path, formats.parse(suffix, parts), schema)
+            return
+        for first, end, own in splits.plan(suffix, parts, size):
+            split = {"first": first, "end": end, "locations" if given == "location" else "contents": own}
+            yield pa.RecordBatch.from_pylist([{"file_path": path, "split": split}], schema)
 
-    ship_package(downloads.sparkSession)
-    return bundles.mapInArrow(parse, _PARSED)
+    return _for_each_file(bundles, parse, f"{_PARSED}, split {_SPLIT}")
 
 
-def _file_batches(path: str, suffix: str, parts: Mapping[str, bytes], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _parse_splits(stored: DataFrame, count: int) -> DataFrame:
+    """The rows of the files that were planned as ``count`` splits. A fault in one makes its whole file unreadable."""
+
+    def parse(path: str, suffix: str, split: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        parts = dict(split["locations"] or split["contents"])
+        return _file_batches(path, splits.parse(suffix, parts, split["first"], split["end"]), schema)
+
+    planned = stored.where("split IS NOT NULL").join(stored.where("problem IS NOT NULL"), "file_path", "left_anti")
+    dealt = planned.select("file_path", "split").repartition(count, "file_path", "split.first")
+    rows = scratch.checkpoint(_for_each_file(dealt, parse, _PARSED), "features")
+    worst = F.max_by(F.struct(*rows.columns), F.coalesce("problem", F.lit(""))).alias("row")
+    described = rows.where("feature_no IS NULL").groupBy("file_path").agg(worst).select("row.*")
+    features = rows.where("feature_no IS NOT NULL").join(rows.where("problem IS NOT NULL"), "file_path", "left_anti")
+    return described.unionByName(features)
+
+
+def _for_each_file(files: DataFrame, parse: Callable[..., Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
+    """The rows that ``parse`` makes of each path, its suffix and the value beside it, or else its ``problem``."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, value in (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1])):
+            try:
+                yield from parse(path, path.rpartition(".")[2], value.as_py(), schema)
+            except formats.Unreadable as error:
+                yield pa.RecordBatch.from_pylist([{"file_path": path, "problem": str(error)}], schema)
+
+    ship_package(files.sparkSession)
+    return files.mapInArrow(run, columns)
+
+
+def _file_batches(path: str, parsed: formats.VectorFile, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The row that describes a file, and then its features."""
 
     def rows(count: int, **columns: object) -> pa.RecordBatch:
         filled = {field.name: pa.nulls(count, field.type) for field in schema}
         return pa.record_batch(filled | {"file_path": pa.repeat(path, count)} | columns, schema)
 
-    try:
-        epsg, declared, numbers, attributes, shapes = formats.parse(suffix, parts)
-    except formats.Unreadable as error:
-        yield rows(1, problem=[str(error)])
-        return
+    epsg, declared, numbers, attributes, shapes = parsed
     system = {"epsg": epsg, "declared": declared, "is_usable": systems.is_usable(declared)}
     yield rows(1, columns=[list(attributes)], **{name: [value] for name, value in system.items()})
 
@@ -218,6 +253,7 @@ def _parse_geojson(downloads: DataFrame) -> DataFrame:
         f"IF(readable, {DEGREES}, NULL) AS epsg",
         f"'EPSG:{DEGREES}' AS declared",
         "true AS is_usable",
+        f"CAST(NULL AS {_SPLIT}) AS split",
         f"IF(readable, {names}, NULL) AS columns",
         "IF(readable, NULL, 'not a whole FeatureCollection of polygons') AS problem",
         "concat(array(NULL), IF(readable, features, array())) AS entries",
