@@ -15,6 +15,7 @@ from hedgerow.llm.corpus import map_batches
 from hedgerow.llm.hashing import mix
 from hedgerow.operators.batches import gathered
 from hedgerow.operators.skew import look_up
+from hedgerow.session import task_count
 from hedgerow.storage import scratch
 
 # Links that a task unites at a time.
@@ -27,13 +28,13 @@ def components(links: DataFrame) -> DataFrame:
     In every round, each task unites a bounded share of the links under the member of least hash.
     Every node moves to the least root that any task gave it, and links inside a root fall away.
     New hashes in each round make the number of rounds logarithmic, however long the chains are.
-    The last round is the one in which no two shares have a node in common.
+    The first round has a share for every core, and the last is the one in which no two have a node in common.
     """
     links, remaining = scratch.checkpoint_and_count(links.select("a", "b"), "links")
     labels = None
     while True:
-        shares = math.ceil(remaining / LINKS_PER_TASK)
-        offers = _unite(links.repartitionByRange(shares, "a", "b") if shares > 1 else links.coalesce(1), seed=remaining)
+        shares = max(math.ceil(remaining / LINKS_PER_TASK), 1 if labels else task_count(links.sparkSession))
+        offers = _unite(links.repartitionByRange(shares, "a", "b"), seed=remaining)
         roots = offers.groupBy("id").agg(F.min_by("root", "rank").alias("component"), F.count("*").alias("offers"))
         roots, found = scratch.checkpoint_and_measure(roots, "roots", "count_if(offers > 1) AS shared")
         roots = roots.drop("offers")

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from hedgerow.kernels.arrays import bounded_ranges, offsets
 from hedgerow.session import setting, ship_package
@@ -81,13 +81,19 @@ class Corpus:
     def of(cls, documents: DataFrame) -> Corpus:
         """Number documents by their ``doc_id``.
 
-        If ids repeat or are null, every row still counts as a document of its own: the rows are
-        numbered by id, nulls last, and then by text, in a stored copy.
+        If ids repeat, are null or are no integers, every row still counts as a document of its own:
+        the rows are numbered by id, nulls last, and then by a hash of the text, in a stored copy.
+        Rows that come out of a shuffle are stored too, since a task that is run again must see them in the same order.
         """
         number = unused_name()
-        if documents.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        if "Exchange" in documents._jdf.queryExecution().executedPlan().toString():
+            documents = scratch.checkpoint(documents, "documents")
+        unusable = documents.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+        if isinstance(documents.schema["doc_id"].dataType, IntegralType) and unusable.isEmpty():
             return cls(documents.withColumn(number, F.col("doc_id").cast("long")), number)
-        ordered = documents.orderBy(F.asc_nulls_last("doc_id"), "text")
+        # The sort's sample has no texts, and the last key spreads the copies of one row over many ranges.
+        keyed = documents.withColumn(number, F.struct(F.xxhash64("text"), F.spark_partition_id()))
+        ordered = keyed.orderBy(F.asc_nulls_last("doc_id"), number)
         return cls(scratch.checkpoint(ordered.withColumn(number, F.monotonically_increasing_id()), "numbered"), number)
 
     def select(self, *columns: str) -> DataFrame:

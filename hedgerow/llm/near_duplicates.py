@@ -29,8 +29,8 @@ class NearDuplicates:
 
     A null or blank text has no shingles and is linked with nothing. Texts of any length are read
     whole. Rows with a repeated or null ``doc_id`` are documents of their own, ordered by id, nulls
-    last, and then by text, so one of several equal rows is kept. Other columns play no part, and an
-    empty table gives an empty result.
+    last, and then by a hash of the text, so one of several equal rows is kept. Other columns play
+    no part, and an empty table gives an empty result.
     """
 
     shingle_words: int = 5
@@ -64,7 +64,8 @@ class NearDuplicates:
     def _classify(self, corpus: Corpus) -> DataFrame:
         def build() -> DataFrame:
             # ``id`` and ``check`` are two hashes of the set, so all its copies are one node of the search.
-            columns = "doc long, doc_id long, n_shingles long, id long, check long, bands binary"
+            id_type = corpus.frame.schema["doc_id"].dataType.simpleString()
+            columns = f"doc long, doc_id {id_type}, n_shingles long, id long, check long, bands binary"
             sketches = map_batches(corpus.select("doc_id", "text"), self._sketch, columns)
             sketches, count = scratch.checkpoint_and_count(sketches, "sketches")
             sketches = sketches.withColumn("digest", F.struct("id", "check"))

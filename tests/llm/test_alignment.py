@@ -20,7 +20,7 @@ MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_
 # Made-up strings on which the tokenizers differ: special tokens, runs, fallback bytes and the space marker.
 FRAGMENTS = [
     *("the", "unbelievably", "Straße", "œuvre", "2024", "1000000", "it's", "<|endoftext|>", "<s>", "</s>", "<unk>"),
-    *("<0x41>", "日本語", "🦜", "ᚠᛇᚻ", "é", "\x00", "aaaaaaa", "......", "====", " ", "　", "�"),
+    *("<0x41>", "日本語", "🦜", "ᚠᛇᚻ", "e\u0301", "\x00", "aaaaaaa", "......", "====", "\u00a0", "\u3000", "\ufffd"),
     *(" ", " ", " ", " ", " ", "  ", "     ", "\n", "\n\n", "\t", "\r\n"),
 ]
 
