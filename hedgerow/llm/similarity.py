@@ -7,6 +7,10 @@ enough links to span each group come back.
 A neighbourhood too large for one meeting, a *crowd*, is dealt into blocks. A few envoys attend all
 of them, so any number of near copies becomes one group in linear time. Members that are left
 outside a crowd's main group then meet all its other members, block by block, so no link is lost.
+
+That would be quadratic for texts made from one template, which crowd together without being linked.
+Where the outsiders fill more than a block, the members are therefore grouped anew by their rarest
+shingles, which loses no link either.
 """
 
 from __future__ import annotations
@@ -84,6 +88,10 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity)
     """
     weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_MEMBERS)) / BLOCK_BYTES
     texts = scratch.checkpoint(texts.select("id", "text", F.least(weight, F.lit(1)).alias("weight")), "texts")
+    return _groups(members, texts, similarity, may_regroup=True)
+
+
+def _groups(members: DataFrame, texts: DataFrame, similarity: Similarity, may_regroup: bool) -> DataFrame:
     weighed = scratch.checkpoint(members.join(texts.select("id", "weight"), "id"), "weighed")
     blocks = weighed.groupBy("pivot").agg(F.ceil(F.sum("weight")).alias("blocks"))
     crowds, crowd_count = scratch.checkpoint_and_count(blocks.where("blocks > 1"), "crowds")
@@ -93,10 +101,49 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity)
         return groups
     crowded = look_up(weighed, crowds.select("pivot"), "pivot", "inner").withColumn("node", F.col("id"))
     crowded = _merge_crowds(scratch.checkpoint(relabel(crowded, "node", groups), "crowded"))
-    further, found = scratch.checkpoint_and_count(_meet(_further_meetings(crowded), texts, similarity), "links")
+    loose = crowded.groupBy("crowd").agg(F.expr(f"{_OUTER_BLOCKS} > 1 AS is_loose"))
+    if may_regroup and not loose.where("is_loose").isEmpty():
+        marked = scratch.checkpoint(look_up(crowded, loose, "crowd"), "crowded")
+        regrouped = _by_rarest_shingles(texts.join(marked.where("is_loose"), "id", "left_semi"), similarity)
+        further = _meet(_further_meetings(marked.where("NOT is_loose")), texts, similarity)
+        further = further.union(_groups(regrouped, texts, similarity, may_regroup=False))
+    else:
+        further = _meet(_further_meetings(crowded), texts, similarity)
+    further, found = scratch.checkpoint_and_count(further, "links")
     return components(groups.toDF("a", "b").union(further)) if found else groups
 
 
+def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Neighbourhoods in which every two linked texts meet, by prefix and position filters (Xiao and others, 2008).
+
+    Order all shingles rarest first, and take the first that two texts share. From there on, each has
+    some shingles ``left``, and they can share no more than that. So a text joins the bucket of a shingle
+    only if what it has left there could do for the smallest other text, and what another has left could do for it.
+    """
+    percent = similarity.percent
+
+    def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for part in slices(batches, "text"):
+            sets = distinct(similarity.shingle(part["text"]))
+            yield part["id"], sets.sizes, Runs(sets.values.view(np.int64), sets.bounds).to_lists()
+
+    def build() -> DataFrame:
+        sets = scratch.checkpoint(map_batches(texts, produce, "id long, size long, shingles array<long>"), "sets")
+        elements = sets.selectExpr("id", "size", "explode(shingles) AS bucket")
+        shared = look_up(elements, elements.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
+        ranked = shared.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY count DESC, bucket) AS left")
+        # ``percent`` times the greatest size of a partner for which that is enough.
+        reach = F.expr(f"{100 + percent}L * left - {percent} * size")
+        prefixes = ranked.where(f"100L * left >= {percent} * size")
+        seated = scratch.checkpoint(prefixes.select("id", "size", "bucket", reach.alias("reach")), "seated")
+        extremes = "min(id) AS pivot", "min(size) AS smallest", "max(reach) AS farthest", "count(*) AS texts"
+        buckets = seated.groupBy("bucket").agg(*map(F.expr, extremes)).where("texts > 1")
+        hopeful = f"reach >= {percent} * smallest AND farthest >= {percent} * size"
+        return look_up(seated, buckets, "bucket", "inner").where(hopeful).select("pivot", "id").distinct()
+
+    return scratch.distil(texts.sparkSession, build, "members")
+
+
 def _first_meetings(members: DataFrame, crowds: DataFrame) -> DataFrame:
     """A meeting for each block of each neighbourhood."""
     own = "pmod(xxhash64(id), blocks)"
