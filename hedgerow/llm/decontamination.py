@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -27,17 +27,22 @@ FILTER_BITS_PER_SEED = 256
 MAX_FILTER_ORDER = 28
 # Hits are verified together for this many consecutive words of a text.
 TILE_WORDS = 64
+# A seed that the benchmark has more often than this is joined together with a further word.
+COMMON_SEED = 4
 _PAGE_BITS = 32768
 _WIDE_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 
+_Passing = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Decontamination:
     """Finds documents that share ``window`` consecutive words with a benchmark item, but for ``substitutions``.
 
     Words are runs of letters and digits in lower case, so case, punctuation and spacing do not
-    matter. An item shorter than the window must occur whole and unchanged, and one of fewer than
-    ``least_words`` words is too common to count. The masks are checked to miss no such overlap.
+    matter. An item shorter than the window must occur whole, and its substitutions are fewer in
+    proportion. The masks are checked to miss no such overlap. Items of any length count, unless
+    ``least_words`` is raised; a warning then tells how many were passed over.
 
     Seeds of documents are joined with those of the benchmark, and the words around each hit are
     compared. A bit filter of bounded size holds back seeds that cannot hit; for a huge benchmark
@@ -51,15 +56,17 @@ class Decontamination:
 
     window: int = 13
     substitutions: int = 3
-    least_words: int = 8
+    least_words: int = 1
     masks: tuple[str, ...] = MASKS
 
     def __post_init__(self):
-        cases = [(self.window, replaced) for replaced in combinations(range(self.window), self.substitutions)]
-        for size, replaced in [(self.least_words, ()), *cases]:
-            placings = (np.add(places, shift) for places in self._places for shift in range(size - places[-1]))
-            if not any(set(replaced).isdisjoint(placing) for placing in placings):
-                raise ValueError(f"no mask fits {size} words of which those at {replaced} are replaced")
+        if not 0 < self.window < TILE_WORDS:
+            raise ValueError(f"a window has 1 to {TILE_WORDS - 1} words, not {self.window}")
+        for size in range(1, self.window + 1):
+            placings = [set(np.add(places, at)) for places in self._places(size) for at in range(size - places[-1])]
+            for replaced in combinations(range(size), self.substitutions * size // self.window):
+                if not any(placing.isdisjoint(replaced) for placing in placings):
+                    raise ValueError(f"no mask fits {size} words of which those at {replaced} are replaced")
 
     def flag(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Every document with ``contaminated``, the sorted ``item_ids`` found, and its ``n_leaked_words``.
@@ -81,26 +88,41 @@ class Decontamination:
         corpus = Corpus.of(documents)
         return corpus.without(self._leaks(corpus, benchmark))
 
-    @cached_property
-    def _places(self) -> list[list[int]]:
-        return [[place for place, bit in enumerate(mask.strip("0")) if bit == "1"] for mask in self.masks]
+    def _places(self, size: int) -> list[tuple[int, ...]]:
+        """The hashed places of each mask for an overlap of so many words.
+
+        A short item is cut into two blocks more than it may have substitutions, and any two blocks make a mask.
+        """
+        if size == self.window:
+            masks = [np.flatnonzero([bit == "1" for bit in mask]) for mask in self.masks]
+        else:
+            blocks = np.array_split(np.arange(size), self.substitutions * size // self.window + 2)
+            masks = map(np.concatenate, combinations(blocks, 2))
+        return list(dict.fromkeys(tuple((places - places[0]).tolist()) for places in masks))
 
     def _leaks(self, corpus: Corpus, benchmark: DataFrame) -> DataFrame:
         spark = benchmark.sparkSession
 
         def build() -> DataFrame:
-            items = self._tiles(benchmark.select("item_id", "text").distinct(), lambda seeds: np.arange(len(seeds)))
-            items, total = scratch.checkpoint_and_measure(items, "items", "sum(size(seeds)) AS seeds")
+            every_size = range(1, self.window + 1)
+            items = self._tiles(benchmark.select("item_id", "text").distinct(), every_size)
+            passed_over = f"count_if(start = 0 AND n_words < {self.least_words}) AS passed_over"
+            measures = "sum(size(seeds)) AS seeds", passed_over, *(f"max(size = {n}) AS `{n}`" for n in every_size)
+            items, total = scratch.checkpoint_and_measure(items, "items", *measures)
+            items = items.where(F.col("n_words") >= self.least_words)
+            if total["passed_over"]:
+                logging.getLogger("hedgerow").warning("%d benchmark items are too short", total["passed_over"])
+
             known = spark.sparkContext.broadcast(_SeedFilter.of(items.selectExpr("inline(seeds)"), total["seeds"] or 0))
-            tiles = self._tiles(corpus.select("text"), lambda seeds: known.value.passing(seeds))
+            sizes = [size for size in every_size if total[str(size)]]
+            tiles = self._tiles(corpus.select("text"), sizes, lambda seeds: known.value.passing(seeds))
             tiles = scratch.checkpoint(tiles, "tiles")
             known.unpersist()
 
-            targets = items.selectExpr("tile AS item_tile", "inline(seeds) AS (seed, item_index)")
-            hits = look_up(tiles.selectExpr("tile", "inline(seeds)"), targets, "seed", "inner")
+            hits = self._hits(tiles, items)
             aligned = hits.selectExpr("tile", "item_tile", "index - item_index AS shift").distinct()
             found = scratch.checkpoint(aligned, "hits").join(tiles.select("tile", "doc", "start", "words"), "tile")
-            expected = items.selectExpr("tile AS item_tile", "item_id", "words AS expected", "n_words AS item_words")
+            expected = items.selectExpr("tile AS item_tile", "item_id", "words AS expected", "size", "allowed")
             compared = look_up(found, expected, "item_tile", "inner")
             leaked = compared.select("doc", "item_id", F.explode(self._verified_places()).alias("place"))
             return leaked.groupBy("doc").agg(
@@ -110,46 +132,75 @@ class Decontamination:
 
         return settle(spark, build, "leaks")
 
-    def _tiles(self, texts: DataFrame, passing: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """A row, after the text's first column, for each ``tile`` of a text in which seeds start that pass.
+    def _hits(self, tiles: DataFrame, items: DataFrame) -> DataFrame:
+        """The ``tile`` and ``index`` of seeds that are also at some ``item_tile`` and ``item_index``.
+
+        A stock phrase would pair all its documents with all its items. But of any words beside a seed, one
+        more than may be replaced, a true overlap keeps at least one. So a common seed is joined
+        together with such a word, and each window of an item offers those that are rarest in the benchmark.
+        """
 
-        Its ``words``, from place ``start`` on, reach far enough for every window around those ``seeds``.
+        def joined(asked: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+            targets = offered.selectExpr(key, "tile AS item_tile", "index AS item_index").distinct()
+            return look_up(asked.select(key, "tile", "index"), targets, key, "inner").drop(key)
+
+        def with_further_word(seeds: DataFrame, source: DataFrame) -> DataFrame:
+            near = f"sequence(greatest(index - {self.window}, -1) + 1, least(index + {self.window}, size(words)) - 1)"
+            placed = seeds.join(source.select("tile", "words"), "tile").selectExpr("*", f"explode({near}) AS place")
+            beside = placed.where("place < index OR bit_get(mask, place - index) = 0")
+            return beside.withColumn("key", F.expr("xxhash64(seed, place - index, words[place])"))
+
+        asked, offered = (side.selectExpr("tile", "size", "allowed", "inline(seeds)") for side in (tiles, items))
+        has_further_word = F.expr("size - bit_count(mask) > allowed")
+        common = offered.where(has_further_word).groupBy("seed").count().where(F.col("count") > COMMON_SEED)
+        common, count = scratch.checkpoint_and_count(common.selectExpr("seed", "true AS is_common"), "common")
+        if not count:
+            return joined(asked, offered, "seed")
+
+        offered, is_common = look_up(offered, common, "seed"), F.col("is_common").isNotNull() & has_further_word
+        keys = with_further_word(offered.where(is_common), items).withColumn("words", F.size("words"))
+        keys = scratch.checkpoint(keys, "keys")
+        earliest = "greatest(place + 1, index + length(bin(mask)), size) - size"
+        windows = f"explode(sequence({earliest}, least(place, index, words - size))) AS window"
+        counted = look_up(keys, keys.groupBy("key").count(), "key").where(f"{earliest} <= least(place, index)")
+        rarity = "row_number() OVER (PARTITION BY tile, index, mask, window ORDER BY count, place) AS rarity"
+        rarest = counted.selectExpr("*", windows).selectExpr("*", rarity).where("rarity <= allowed + 1")
+        further = joined(with_further_word(look_up(asked, common, "seed", "inner"), tiles), rarest, "key")
+        return joined(asked, offered.where(~is_common), "seed").union(further)
+
+    def _tiles(self, texts: DataFrame, sizes: Sequence[int], passing: _Passing | None = None) -> DataFrame:
+        """A row, after the text's first column, for each ``tile`` of a text in which ``seeds`` start.
+
+        Its ``words``, from place ``start`` on, reach far enough for every window around those. As an
+        item, the text needs an overlap of ``size`` words with some ``allowed`` substitutions.
         """
+        masks = [(size, places) for size in sizes for places in self._places(size)]
 
         def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for part in slices(batches, "text"):
                 words = _plain_words(part["text"])
-                seeds, at, row = self._seeds(words, passing)
+                seeds, mask, at, row = _seeds(words, masks, passing)
                 corners = at - (at - words.bounds[row]) % TILE_WORDS
                 corners, firsts, tile = np.unique(corners, return_index=True, return_inverse=True)
                 row = row[firsts]
                 starts = np.maximum(corners - self.window + 1, words.bounds[row])
-                sizes = np.minimum(corners + TILE_WORDS + self.window - 1, words.bounds[row + 1]) - starts
-                owner, index = expand(sizes)
-                around = Runs(words.values.view(np.int64)[starts[owner] + index], offsets(sizes))
-                placed = pa.StructArray.from_arrays([seeds, (at - starts[tile]).astype(np.int32)], ["seed", "index"])
+                lengths = np.minimum(corners + TILE_WORDS + self.window - 1, words.bounds[row + 1]) - starts
+                owner, index = expand(lengths)
+                around = Runs(words.values.view(np.int64)[starts[owner] + index], offsets(lengths))
+                fields = seeds, mask, (at - starts[tile]).astype(np.int32)
+                placed = pa.StructArray.from_arrays(fields, ["seed", "mask", "index"])
                 listed = Runs(placed, np.append(firsts, len(at))).to_lists()
                 yield part[0].take(row), words.sizes[row], starts - words.bounds[row], around.to_lists(), listed
 
-        columns = "n_words long, start long, words array<long>, seeds array<struct<seed: long, index: int>>"
+        columns = "n_words long, start long, words array<long>, seeds array<struct<seed: long, mask: long, index: int>>"
         tiles = map_batches(texts, produce, f"{' '.join(texts.dtypes[0])}, {columns}")
-        return tiles.withColumn("tile", F.monotonically_increasing_id())
-
-    def _seeds(self, words: Runs, passing: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Three rows: the seeds that pass, where they start in rising order, and their texts."""
-        found = []
-        for places in self._places:
-            seeds = spaced_hashes(words.values, places)
-            at = passing(seeds)
-            row = np.searchsorted(words.bounds, at, "right") - 1
-            found.append(np.stack([seeds[at].view(np.int64), at, row])[:, at + places[-1] < words.bounds[row + 1]])
-        together = np.concatenate(found, axis=1)
-        return together.take(np.argsort(together[1]), axis=1)
+        size = f"int(least(n_words, {self.window}))"
+        allowed = f"{self.substitutions} * {size} DIV {self.window} AS allowed"
+        return tiles.selectExpr("*", f"{size} AS size", allowed, "monotonically_increasing_id() AS tile")
 
     def _verified_places(self) -> Column:
         """The places of a tile's ``words`` in windows that match the ``expected`` words, moved on by ``shift``."""
-        size = F.least(F.col("item_words"), F.lit(self.window)).cast("int")
-        allowed = F.when(size == self.window, self.substitutions).when(size >= self.least_words, 0)
+        size, allowed = F.col("size"), F.col("allowed")
         # A word beyond either side differs by null, and so does every window that holds it.
         differences = F.zip_with(
             F.expr("slice(words, greatest(shift, 0) + 1, size(words))"),
@@ -171,6 +222,22 @@ class Decontamination:
         return let(differences, matching)
 
 
+def _seeds(words: Runs, masks: Sequence[tuple[int, Sequence[int]]], passing: _Passing | None) -> np.ndarray:
+    """Four rows: seeds, the bits of their masks, where they start in rising order, and their texts.
+
+    Documents have the seeds of all masks that are ``passing``, and items those of the masks for their own size.
+    """
+    found, longest = [np.empty((4, 0), dtype=np.int64)], max((size for size, _ in masks), default=0)
+    for size, places in masks:
+        seeds = spaced_hashes(words.values, places)
+        at = passing(seeds) if passing else np.flatnonzero(np.repeat(words.sizes.clip(0, longest) == size, words.sizes))
+        row = np.searchsorted(words.bounds, at, "right") - 1
+        at, row = np.array([at, row])[:, at + places[-1] < words.bounds[row + 1]]
+        found.append([seeds[at].view(np.int64), np.full(len(at), sum(1 << place for place in places)), at, row])
+    together = np.concatenate(found, axis=1)
+    return together.take(np.argsort(together[2]), axis=1)
+
+
 def _plain_words(texts: pa.Array) -> Runs:
     """Hashes of the runs of letters and digits, in lower case."""
     text = utf8(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " "))

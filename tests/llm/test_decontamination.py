@@ -31,24 +31,45 @@ def test_case_and_punctuation_do_not_matter_and_short_items_must_be_whole(spark)
         "Quiz: “WHICH river—flows through the\xa0old town, of århus”",
         "Which river flows through the new town of Århus?",
         "What is two and two?",
+        "Which river flows through the old town of",
+        "What is three and four?",
     ]
-    assert [row.item_ids for row in flagged(spark, texts, items)] == [[0], [], []]
+    assert [row.item_ids for row in flagged(spark, texts, items)] == [[0], [0], [1], [], []]
 
 
-def test_results_equal_a_comparison_of_all_windows_even_with_a_full_filter(spark, salting, monkeypatch):
+def test_a_least_length_is_a_choice_and_is_reported(spark, caplog):
+    benchmark = local_rows(spark, [(0, "Yes."), (1, "No, never.")], "item_id long, text string")
+    kept = Decontamination(least_words=2).drop(documents(spark, ["yes", "no never"]), benchmark)
+    assert [row.text for row in kept.collect()] == ["yes"] and "1 benchmark items are too short" in caplog.text
+
+
+@pytest.mark.parametrize("stock", ["which of the following is the", "which one of the following four is the most"])
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch, stock):
+    counts, hits = [], Decontamination._hits
+    monkeypatch.setattr(Decontamination, "_hits", lambda *given: counts.append((rows := hits(*given)).count()) or rows)
+    texts = [f"{prose(seed, 9)} {seed} {stock} {seed}a {seed}b {seed}c {prose(seed + 999, 9)}" for seed in range(600)]
+    quote = f"{stock} 7a x 7c {prose(1006, 9)}".split()[:13]
+    rows = flagged(spark, [*texts[300:], " ".join([*quote[:11], quote[11].replace("7c", "x"), "x"])], texts[:300])
+    assert [row.item_ids for row in rows if row.contaminated][-1] == [7] and counts[0] < 300
+
+
+@pytest.mark.parametrize("common", [0, 4])
+def test_results_equal_a_comparison_of_all_windows_even_with_a_full_filter(spark, salting, monkeypatch, common):
+    monkeypatch.setattr(decontamination, "COMMON_SEED", common)
     monkeypatch.setattr(decontamination, "MAX_FILTER_ORDER", 15)
     chance = random.Random(0)
     texts = [chance.choices("abc", k=chance.randrange(150)) for _ in range(30)]
-    items = [chance.choices("abc", k=size) for size in (13, 20, 30, 140)]
+    items = [chance.choices("abc", k=size) for size in (*range(1, 14), 20, 30, 140)]
 
     def leaked(text, item):
-        pairs = ((i, j) for i in range(len(text) - 12) for j in range(len(item) - 12))
-        starts = [i for i, j in pairs if sum(a != b for a, b in zip(text[i : i + 13], item[j : j + 13])) <= 3]
-        return {start + k for start in starts for k in range(13)}
+        n = min(len(item), 13)
+        pairs = ((i, j) for i in range(len(text) - n + 1) for j in range(len(item) - n + 1))
+        starts = [i for i, j in pairs if 13 * sum(a != b for a, b in zip(text[i : i + n], item[j : j + n])) <= 3 * n]
+        return {start + k for start in starts for k in range(n)}
 
     found = [[leaked(text, item) for item in items] for text in texts]
     expected = [([i for i, places in enumerate(own) if places], len(set().union(*own))) for own in found]
-    rows = flagged(spark, map(" ".join, texts), [*map(" ".join, items), prose(0, 8000)])
+    rows = flagged(spark, map(" ".join, texts), [*map(" ".join, items), prose(0, 8000 if common else 20)])
     assert [(row.item_ids, row.n_leaked_words) for row in rows] == expected
 
 
