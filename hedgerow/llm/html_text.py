@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -11,32 +12,36 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from hedgerow.llm.corpus import derive
-from hedgerow.llm.html_tree import BLOCKS, LISTS, PREFORMATTED, SPACED_BLOCKS, TABLE_PARTS, Element, parse
+from hedgerow.llm.html_style import Cascade, Matches
+from hedgerow.llm.html_tree import BLOCKS, CELLS, LISTS, PREFORMATTED, SPACED_BLOCKS, Element, parse
 
 # Elements whose content a browser does not show.
 NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title "
     "video".split()
 )
-# These bound the white space that layout adds. No text is ever left out for them.
-MAX_INDENT = 40
-MAX_COLUMN_WIDTH = 60
-MAX_ALIGNED_COLUMNS = 64
-MAX_ALIGNED_NESTING = 4
 
 _GUTTER = "  "
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+class Bounds(NamedTuple):
+    """Limits on the white space that layout adds, which could else grow with the square of a page. No text is lost."""
+
+    indent: int = 40
+    cell_width: int = 60
+    """A longer line is wrapped at its spaces, if another cell follows it. Only a word of twice this shifts it."""
+    aligned_columns: int = 64
+    aligned_nesting: int = 4
+    """In further columns and deeper tables, cells follow each other on their row's line without padding."""
+
+
+def extract_text(pages: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     """Replace each page's ``html`` by all its visible ``text``. Nothing is shuffled.
 
     Blocks start a line, and paragraphs, headings, lists and tables are set off by a blank one. List
     items get a dash or their number, and table cells are padded into columns. Not shown are scripts,
-    the head, closed ``details`` and ``dialog``, and what is hidden by attribute, by inline style, or
-    by a style sheet's rule for a single tag, class or id.
+    the head, closed ``details`` and ``dialog``, and what is hidden by attribute or by style.
 
     Null gives null, and a page without visible text the empty string. Pages of any length and depth
     are rendered whole, however broken. Each row is treated on its own, so ids may be null and rows may
@@ -45,28 +50,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     def compute(part) -> list[list[str | None]]:
-        return [[None if page is None else render(page) for page in part["html"].to_pylist()]]
+        return [[None if page is None else render(page, bounds) for page in part["html"].to_pylist()]]
 
     return derive(pages, "html", compute, "text string").drop("html")
 
 
-def render(page: str) -> str:
+def render(page: str, bounds: Bounds = Bounds()) -> str:
     """The visible text of one page."""
-    body, sheets = parse(page)
-    return "\n".join(_Layout(_style_rules(sheets), nesting=0).lines_of(body.children, _Inherited()))
-
-
-def _style_rules(sheets: Iterable[str]) -> dict[str, dict[str, str]]:
-    """The declarations that matter to layout, by selector. Rules inside ``@media`` and the like are left out."""
-    rules: dict[str, dict[str, str]] = {}
-    for sheet in sheets:
-        parts, depth = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet)), 0
-        for before, brace, after in zip(parts[::2], parts[1::2], parts[2::2]):
-            depth = max(depth + (1 if brace == "{" else -1), 0)
-            if brace == "{" and depth == 1 and (declared := dict(_DECLARATION.findall(after.lower()))):
-                for selector in before.rpartition(";")[2].split(","):
-                    rules.setdefault(selector.strip(), {}).update(declared)
-    return rules
+    root, sheets = parse(page)
+    cascade, (body,) = Cascade(sheets), root.children
+    # A page that hides its whole body does so only until its scripts have run, so the body is shown anyway.
+    _, matches = cascade.style(body, cascade.style(root, Matches())[1])
+    return "\n".join(_Layout(cascade, bounds, nesting=0).lines_of(body.children, _Inherited(matches)))
 
 
 def _number(element: Element, name: str, default: int) -> int:
@@ -96,6 +91,7 @@ class _Counter:
 
 
 class _Inherited(NamedTuple):
+    matches: Matches
     visible: bool = True
     preformatted: bool = False
     counter: _Counter | None = None
@@ -112,12 +108,13 @@ class _Cell(NamedTuple):
 class _Layout:
     """Lays out one flow of text: a page or a table cell."""
 
-    rules: dict[str, dict[str, str]]
+    cascade: Cascade
+    bounds: Bounds
     nesting: int
     _lines: list[list[str]] = field(default_factory=list)
-    # What comes before the next text: line breaks, or else a space.
+    # What comes before the next text: line breaks, or else spaces.
     _breaks: int = 0
-    _space: bool = False
+    _space: str = ""
     # What lines start with, and what the next one does if it has a list marker.
     _indent: str = ""
     _marker: str = ""
@@ -135,23 +132,15 @@ class _Layout:
                 self._text(node, state.preformatted)
         return ["".join(parts).rstrip(" \t") for parts in self._lines]
 
-    def _style(self, element: Element) -> dict[str, str]:
-        tag, attributes = element.tag, element.attributes
-        if tag in NEVER_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            return {"display": "none"}
-        style = {}
-        if self.rules:
-            classes, name = [f".{name}" for name in attributes.get("class", "").split()], f"#{attributes.get('id')}"
-            for selector in (tag, *classes, *(tag + other for other in classes), name, tag + name):
-                style.update(self.rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
-
     def _shown(self, nodes: Iterable[Element], state: _Inherited) -> Iterator[tuple[Element, dict, _Inherited]]:
         """The elements that are displayed, with their style and what their children inherit."""
         for node in nodes:
-            style, own = self._style(node), state
+            if node.tag in NEVER_SHOWN:
+                continue
+            style, matches = self.cascade.style(node, state.matches)
+            own = state if matches is state.matches else state._replace(matches=matches)
+            if "hidden" in node.attributes or (node.tag == "dialog" and "open" not in node.attributes):
+                style.setdefault("display", "none")
             if "visibility" in style:
                 own = own._replace(visible=style["visibility"] not in ("hidden", "collapse"))
             if "white-space" in style or node.tag in PREFORMATTED or node.tag == "textarea":
@@ -162,22 +151,24 @@ class _Layout:
     def _element(self, node: Element, outer: _Inherited) -> Iterator[tuple[Element | str, _Inherited]]:
         """Open an element's box, yield its children, and close the box."""
         for element, style, state in self._shown([node], outer):
-            tag, children, indent = element.tag, element.children, self._indent
+            tag, children, indent, deepest = element.tag, element.children, self._indent, self.bounds.indent
             yield from ((stray, outer) for stray in element.strays)
             margin = _margin(tag, style.get("display"), in_list=outer.counter is not None)
             self._breaks = self._breaks + 1 if tag == "br" else max(self._breaks, margin)
             if tag in LISTS:
                 state = state._replace(counter=_counter(element))
             elif tag == "li":
-                self._marker = (self._marker or indent)[:MAX_INDENT] + (state.counter or _Counter()).marker(element)
+                self._marker = (self._marker or indent)[:deepest] + (state.counter or _Counter()).marker(element)
                 self._indent = " " * len(self._marker)
             elif tag in ("blockquote", "dd"):
-                self._indent = indent[:MAX_INDENT] + "  "
+                self._indent = indent[:deepest] + "  "
             elif tag == "details" and "open" not in element.attributes:
                 children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
-            elif tag == "table" and self.nesting < MAX_ALIGNED_NESTING:
+            elif tag in CELLS:
+                self._space = _GUTTER
+            elif tag == "table" and self.nesting < self.bounds.aligned_nesting:
                 yield from ((child, state) for child in children if child.tag == "caption")
-                self._text("\n".join(_aligned(self._rows(element, state))), preformatted=True)
+                self._text("\n".join(_aligned(self._rows(element, state), self.bounds)), preformatted=True)
                 children = []
             for child in children:
                 yield child, state
@@ -192,9 +183,9 @@ class _Layout:
                 self._write(line)
         else:
             text = _SPACES.sub(" ", text)
-            self._space |= text.startswith(" ")
+            self._space = self._space or " " * text.startswith(" ")
             self._write(text.strip(" "))
-            self._space |= text.endswith(" ")
+            self._space = self._space or " " * text.endswith(" ")
 
     def _write(self, text: str) -> None:
         if not text:
@@ -202,25 +193,28 @@ class _Layout:
         if self._breaks or not self._lines:
             self._lines += [[]] * (self._breaks - 1 if self._lines else 0) + [[self._marker or self._indent]]
         elif self._space:
-            self._lines[-1].append(" ")
+            self._lines[-1].append(self._space)
         self._lines[-1].append(text)
-        self._breaks, self._space, self._marker = 0, False, ""
+        self._breaks, self._space, self._marker = 0, "", ""
 
     def _rows(self, table: Element, outer: _Inherited) -> list[list[_Cell]]:
         """Lay out each cell, and find its column past the cells that reach down from rows above."""
         sections = [child for tag in ("thead", "tbody", "tfoot") for child in table.children if child.tag == tag]
         rows: list[list[_Cell]] = []
+        widest = self.bounds.aligned_columns
         for section, _, in_section in self._shown(sections, outer._replace(counter=None)):
             taken_until: dict[int, int] = {}
             for row, _, in_row in self._shown(section.children, in_section):
-                cells, column = [], 0
-                for cell, style, state in self._shown(row.children, in_row):
+                cells, column, shown = [], 0, list(self._shown(row.children, in_row))
+                for cell, style, state in shown:
                     while taken_until.get(column, 0) > len(rows):
                         column += 1
-                    span = max(1, min(_number(cell, "colspan", 1), MAX_ALIGNED_COLUMNS - column))
+                    span = max(1, min(_number(cell, "colspan", 1), widest - column))
                     end = len(rows) + (_number(cell, "rowspan", 1) or len(section.children))
-                    taken_until.update(dict.fromkeys(range(column, min(column + span, MAX_ALIGNED_COLUMNS)), end))
-                    lines = _Layout(self.rules, self.nesting + 1).lines_of(cell.children, state)
+                    taken_until.update(dict.fromkeys(range(column, min(column + span, widest)), end))
+                    lines = _Layout(self.cascade, self.bounds, self.nesting + 1).lines_of(cell.children, state)
+                    if cell is not shown[-1][0]:
+                        lines = [part for line in lines for part in _wrapped(line, self.bounds.cell_width)]
                     align = style.get("text-align") or cell.attributes.get("align", "").lower()
                     cells.append(_Cell(column, span, align, lines))
                     column += span
@@ -234,7 +228,7 @@ def _margin(tag: str, display: str | None, in_list: bool) -> int:
         return 0
     if tag in SPACED_BLOCKS:
         return 1 if tag in LISTS and in_list else 2
-    return int(tag in BLOCKS or tag in TABLE_PARTS or tag == "option" or display in ("block", "flex", "grid"))
+    return int(tag in BLOCKS or tag in ("caption", "tr", "option") or display in ("block", "flex", "grid"))
 
 
 def _counter(element: Element) -> _Counter:
@@ -246,13 +240,17 @@ def _counter(element: Element) -> _Counter:
     return _Counter(_number(element, "start", items), step=-1)
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
+def _wrapped(line: str, width: int) -> list[str]:
+    return textwrap.wrap(line, width, break_long_words=False, break_on_hyphens=False) if len(line) > width else [line]
+
+
+def _aligned(rows: list[list[_Cell]], bounds: Bounds) -> Iterator[str]:
     """The lines of a table. Each column starts where the widest cell that ends before it allows."""
     edges = [0]
     for cell in sorted((cell for cells in rows for cell in cells), key=lambda cell: cell.column + cell.span):
         edges += edges[-1:] * (cell.column + cell.span + 1 - len(edges))
-        width = max((_width(line[:MAX_COLUMN_WIDTH]) for line in cell.lines), default=0)
-        if width and cell.column < MAX_ALIGNED_COLUMNS:
+        width = max((_width(line[: 2 * bounds.cell_width]) for line in cell.lines), default=0)
+        if width and cell.column < bounds.aligned_columns:
             edges[-1] = max(edges[-1], edges[cell.column] + width + len(_GUTTER))
 
     for cells in rows:

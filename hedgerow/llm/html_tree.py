@@ -68,8 +68,8 @@ class Element:
     ending: bool = False
 
 
-def parse(page: str) -> tuple[Element, list[str]]:
-    """A page's body and its style sheets. Any text parses, in time linear in its length."""
+def parse(page: str) -> tuple[Element, list[Element]]:
+    """A page's root, whose one child is its body, and its style sheets. Any text parses, in linear time."""
     page = page.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")
     tree, sheets, place = _TreeBuilder(), [], 0
     while found := _MARKUP.search(page, place):
@@ -81,12 +81,12 @@ def parse(page: str) -> tuple[Element, list[str]]:
         elif tag and tree.start(tag, _attributes(rest), rest.endswith("/")) and tag in _RAW_TEXT:
             raw = page[place : (place := _RAW_END[tag].search(page, place).start())]
             tree.add(_unescape(raw) if tag == "textarea" else raw)
-            if tag == "style" and "print" not in rest:
-                sheets.append(raw)
+            if tag == "style" and not tree.is_inside("template"):
+                sheets.append(Element(tag, _attributes(rest), [raw]))
         elif tag == "pre" and page.startswith("\n", place):
             place += 1
     tree.add(_unescape(page[place:]))
-    return tree.stack[0], sheets
+    return tree.root, sheets
 
 
 def _unescape(text: str) -> str:
@@ -102,6 +102,7 @@ class _TreeBuilder:
 
     def __init__(self):
         self.stack = [Element("body")]
+        self.root = Element("html", children=self.stack.copy())
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def add(self, node: Element | str) -> None:
@@ -114,6 +115,8 @@ class _TreeBuilder:
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> bool:
         """Add an element after the tags that it implies, and tell whether it stays open."""
+        if tag in ("html", "body"):
+            (self.root if tag == "html" else self.stack[0]).attributes.update(attributes)
         if tag in _IMPLIED or (tag in TABLE_PARTS and not self._make_room_in_table(tag)):
             return False
         if tag in _ENDS:
@@ -143,6 +146,9 @@ class _TreeBuilder:
         elif (depth := self._innermost({tag})) > self._innermost(_SCOPE) and not self._close({tag}, BLOCKS):
             self.stack[depth].ending = True
 
+    def is_inside(self, tag: str) -> bool:
+        return tag in self._depths
+
     def _make_room_in_table(self, tag: str) -> bool:
         """End or start rows and sections so that a part of a table fits, if a table is open."""
         table = self._innermost({"table"})

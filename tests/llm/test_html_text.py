@@ -1,3 +1,4 @@
+import random
 import time
 from collections import Counter
 
@@ -34,6 +35,18 @@ PAGES = {
     "<p class='x ad'>no<p id=n>no<p class=m>yes<style>.ad,p#n{display:none}@media print{.m{display:none}}": "yes",
     "<style>p{display:none}</style><p style='display:block'>yes<p>no": "yes",
     "<details><summary>yes</summary>no</details><details open>too</details><dialog>no</dialog>": "yes\ntoo",
+    # The cascade.
+    "<style>.tab.active{display:block}.tab{display:none}</style><p class='tab active'>yes<p class=tab>no": "yes",
+    "<style>.hide{display:none}.show{display:block}</style><p class='show hide'>yes": "yes",
+    "<style>.menu .sub{display:none}</style><div class=menu><b><p class=sub>no</div><p class=sub>yes": "yes",
+    "<style media='screen, print' id=blueprint>b{display:none}</style><style media=print>i{display:none}</style>"
+    "<b>no</b><i>yes": "yes",
+    "<style>@media (max-width:600px){i{display:none}}@media screen and (min-width:40em){b{display:none}}</style>"
+    "<b>no</b><i>yes": "yes",
+    "<style>p{display:none!important}</style><p style='display:block'>no</p>yes": "yes",
+    "<html class=js><style>.js > body p:not([lang='en']){display:none}</style><p lang=en>yes<p>no": "yes",
+    "<style>b,i{display:none}b:first-child,i:hover{display:inline}u:empty{display:none}</style>"
+    "<b>ye</b><u>s<i>no": "yes",
     # Lists.
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li><li hidden>no</ul>f": "- a\n- b\n  9. c\n     d\n  10. e\n\nf",
     "<ol reversed><li>a<li value=7>b<li>c</ol>": "3. a\n7. b\n6. c",
@@ -48,6 +61,9 @@ PAGES = {
     "<table><td>one<br>two<td>x<tr><td>日本語<td>y</table>": "one     x\ntwo\n日本語  y",
     "<table><tfoot><td>foot<tbody><tr hidden><td>no<tr><td>body</td>stray</table>": "stray\n\nbody\nfoot",
     "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>": "a  b   c  f\n   dd  e",
+    "<table><td>" * 9 + "a<td>b<tr><td>c<td>d": "a  b\nc  d",
+    f"<table><td>{'x' * 70}<td>a<tr><td>y<td>b": f"{'x' * 70}  a\n{'y':70}  b",
+    f"<table><td>{'x' * 40} {'y' * 30}<td>a<tr><td>z<td>b": f"{'x' * 40}  a\n{'y' * 30}\n{'z':40}  b",
 }
 
 
@@ -56,6 +72,51 @@ def test_a_page_is_laid_out(page):
     assert render(page) == PAGES[page]
 
 
+def random_tree(chance, depth):
+    names = [chance.choice(["div", "section"]), *chance.sample([".a", ".b", ".c", "#x"], chance.randrange(4))]
+    return names, f"w{chance.getrandbits(40)}", [random_tree(chance, depth - 1) for _ in range(depth and 2)]
+
+
+def markup(names, word, children):
+    classes, identity = " ".join(name[1:] for name in names if name[0] == "."), " id=x" * ("#x" in names)
+    return f"<{names[0]} class='{classes}'{identity}> {word} {''.join(markup(*c) for c in children)}</{names[0]}>"
+
+
+def selects(selector, path):
+    """Whether compounds and combinators, in turn, select the last element of a path."""
+    if not path or not set(selector[-1]) <= set(path[-1]):
+        return False
+    nearest = len(path) - 1
+    lengths = [nearest] if selector[-2:-1] == [" > "] else range(nearest + 1)
+    return len(selector) == 1 or any(selects(selector[:-2], path[:length]) for length in lengths)
+
+
+def shown_words(node, rules, path=(), visibility="visible"):
+    def weight(rule):
+        kinds = [name[0] if name[0] in "#." else "" for compound in rule[0][::2] for name in compound]
+        return rule[3], [kinds.count(kind) for kind in ("#", ".", "")]
+
+    path = (*path, node[0])
+    style = {name: value for selector, name, value, _ in sorted(rules, key=weight) if selects(selector, path)}
+    if style.get("display") != "none":
+        visibility = style.get("visibility", visibility)
+        yield from [node[1]] * (visibility == "visible")
+        for child in node[2]:
+            yield from shown_words(child, rules, path, visibility)
+
+
+def test_random_rules_on_random_trees_show_what_a_recursive_renderer_does():
+    declarations = [("display", "none"), ("display", "block"), ("visibility", "hidden"), ("visibility", "visible")]
+    for chance in map(random.Random, range(1000)):
+        tree, rules = random_tree(chance, 4), []
+        for _ in range(8):
+            compounds = [random_tree(chance, 0)[0][-2:] for _ in range(chance.randint(1, 3))]
+            selector = [part for compound in compounds for part in (chance.choice([" ", " > "]), compound)][1:]
+            rules.append((selector, *chance.choice(declarations), chance.choice(["", "", "", "!important"])))
+        sheet = "".join("{}{{{}:{}{}}}".format("".join(map("".join, rule[0])), *rule[1:]) for rule in rules)
+        assert render(f"<style>{sheet}</style>{markup(*tree)}").split() == list(shown_words(tree, rules))
+
+
 TAGS = "a b br button caption dd div h1 li ol option p pre select svg table tbody td tfoot th tr ul".split()
 
 
