@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,20 +26,29 @@ BOILERPLATE_PHRASES = (
     "accept cookies", "all rights reserved", "cookie policy", "enable javascript", "javascript is disabled",
     "lorem ipsum", "privacy policy", "subscribe to our newsletter", "terms of service", "terms of use",
     "use cookies", "use of cookies", "uses cookies",
+    "alle rechte vorbehalten", "todos los derechos reservados", "tous droits réservés", "все права защищены", "版权所有",
 )
+# In any language, the sign and a year.
+_COPYRIGHT = r"©\D{0,40}[12][0-9]{3}"
+_NO_WORDS = r"[^\p{L}\p{N}]*+"
 LINE_RULES = ("navigation", "boilerplate", "symbols", "shouting", "unpunctuated")
 
 
+def _any_of(phrases: tuple[str, ...]) -> str:
+    """A pattern for any of some phrases, in lower case, capitals or a mixture."""
+    return f"(?iu:{'|'.join(map(re.escape, phrases)) or '(?!)'})"
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """Removes the lines that are not prose, and then rejects documents that have lost too much.
 
     Lines end at ``\\n``, and blank ones stay. Any other fails by the first of these rules that applies:
 
-    - ``navigation``: it is just a menu label, or has two or more menu separators, one per ``menu_entry_chars``.
-    - ``boilerplate``: it has at most ``notice_chars`` characters and holds a stock phrase.
+    - ``navigation``: it is one of the ``labels``, or has two or more menu separators, one per ``menu_entry_chars``.
+    - ``boilerplate``: it has at most ``notice_chars`` characters, and a copyright notice or one of the ``phrases``.
     - ``symbols``: more than ``symbol_percent`` of it are the characters ``#*$%&|<>``.
-    - ``shouting``: it has no lower-case letter, and doubles an exclamation or question mark.
+    - ``shouting``: all its letters are capitals, and it doubles an exclamation or question mark.
     - ``unpunctuated``: more than half of it comes after its last sentence end.
 
     A document is rejected if the failed lines are more than ``loss_percent`` of its line characters.
@@ -57,6 +67,8 @@ class QualityRules:
     symbol_percent: int = 10
     menu_entry_chars: int = 30
     notice_chars: int = 200
+    labels: tuple[str, ...] = NAVIGATION_LABELS
+    phrases: tuple[str, ...] = BOILERPLATE_PHRASES
 
     def assess(self, documents: DataFrame) -> DataFrame:
         """Every document with its cleaned ``text``, the counts behind the verdict, and ``kept``.
@@ -74,16 +86,16 @@ class QualityRules:
         """The name of the first rule that a line fails, or null."""
 
         def judge(length: Column) -> Column:
-            is_label = line.rlike(rf"(?i)^\W*+(?:{'|'.join(NAVIGATION_LABELS)})\W*+$")
+            is_label = line.rlike(f"^{_NO_WORDS}{_any_of(self.labels)}{_NO_WORDS}$")
             least_separators = F.greatest(F.lit(2), length / self.menu_entry_chars)
             is_menu = F.regexp_count(line, F.lit(MENU_SEPARATORS)) >= least_separators
-            is_notice = (length <= self.notice_chars) & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
+            is_notice = (length <= self.notice_chars) & line.rlike(f"{_COPYRIGHT}|{_any_of(self.phrases)}")
             in_sentences = F.length(F.regexp_extract(line, f"(?s)^.*{_SENTENCE_END}", 0))
             tests = [
                 is_label | is_menu,
                 is_notice,
                 100.0 * F.regexp_count(line, F.lit(SYMBOLS)) > self.symbol_percent * length,
-                ~line.rlike(r"\p{Ll}") & line.rlike("[!?]{2}"),
+                ~line.rlike(r"\p{Ll}") & line.rlike("[!?]{2}") & ~line.rlike(r"\p{Lo}"),
                 2.0 * in_sentences < length,
             ]
             return F.coalesce(*(F.when(test, name) for name, test in zip(LINE_RULES, tests, strict=True)))

@@ -1,10 +1,11 @@
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from hedgerow.llm import jobs
-from hedgerow.llm.quality import QualityRules
+from hedgerow.llm.quality import BOILERPLATE_PHRASES, NAVIGATION_LABELS, QualityRules
 from tests.llm import samples
 from tests.llm.samples import documents, prose, words_of
 from tests.support import tuples
@@ -15,6 +16,12 @@ LINES = {
     "今日は晴れです。": None,
     "Write to us if anything is unclear. Thanks": None,
     "NASA AND ESA AGREE.": None,
+    "Функция print выводит текст на экран.": None,
+    "これはsearchの説明です。": None,
+    "今日は本当に楽しかった!!": None,
+    "Alle Rechte vorbehalten.": "boilerplate",
+    "© Примерная газета, 2024.": "boilerplate",
+    "КУПИ!! СЕЙЧАС!!": "shouting",
     " \t": None,
     "Home | News | Sport | Contact us.": "navigation",
     "Shop > Garden > Tools": "navigation",
@@ -34,6 +41,35 @@ def test_each_line_fails_by_its_rule(spark):
     assert dict(tuples(judged)) == LINES
 
 
+def plain_rule(line):
+    """The first rule that a line fails, from its characters one by one."""
+    letters, lower = [c for c in line if c.isalpha()], line.lower()
+    separators = sum(c in "|•·›" for c in line) + len(re.findall(" [>»/] ", line))
+    ends = (n for n in range(len(line) + 1) if re.search("[.!?]$", line[:n]) and line[n : n + 1] in " ")
+    in_sentences = max([*ends, line.rfind("。") + 1])
+    tests = {
+        "navigation": lower.strip(" .!|#>。") in NAVIGATION_LABELS or separators >= max(2, len(line) / 30),
+        "boilerplate": len(line) <= 200 and any(phrase in lower for phrase in BOILERPLATE_PHRASES),
+        "symbols": 10 * sum(c in "#*$%&|<>" for c in line) > len(line),
+        "shouting": all(c.isupper() for c in letters) and "!!" in line,
+        "unpunctuated": 2 * in_sentences < len(line),
+    }
+    return next((name for name, fails in tests.items() if fails), None) if line.strip() else None
+
+
+def test_cleaned_texts_and_verdicts_equal_their_plain_definitions(spark):
+    def verdict(text):
+        lines = text.split("\n")
+        passed, rules = [line for line in lines if not plain_rule(line)], set(map(plain_rule, lines)) - {None}
+        kept = len(words_of(text)) >= 3 and 2 * len("".join(passed)) >= len("".join(lines))
+        return "\n".join(passed), kept, sorted(rules)
+
+    parts = ["some words", "LOUD", "жук", "日本", "Home", "Terms of Use", ". ", "!!", " | ", " > ", *".。# \n"]
+    texts = ["".join(random.Random(seed).choices(parts, k=seed % 25)) for seed in range(2000)]
+    found = QualityRules(least_words=3).assess(documents(spark, texts)).orderBy("doc_id")
+    assert tuples(found.select("text", "kept", "failed_rules")) == list(map(verdict, texts))
+
+
 def test_a_document_may_lose_half_of_its_text_and_no_more(spark):
     body = prose(0, 25)
     texts = [f"{'x' * len(body)}\n\n{body}", f"{'x' * len(body)}y\n{body}", prose(1, 20), prose(1, 19)]
