@@ -22,20 +22,30 @@ class Detector:
     pattern: str
     condition: str = ""
     weak: bool = False
+    in_addresses: bool = False
+    """Whether a secret of this kind is linked with an endpoint that it overlaps."""
 
 
-_IS = r"""["']?\x20*[:=]\x20*["']?"""
-_ASSIGNMENT = rf"(?i:password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]+"
-_VALUE = rf"^[A-Za-z_]+{_IS}[A-Za-z0-9+/_.=-]"
+_IS = r"""["']?+\x20*+[:=]\x20*+["']?+"""
+_SECRET_IS = rf"(?i:password|passwd|secret|token|api_?key){_IS}"
+_KEY_CHARACTER = "[A-Za-z0-9+/_.=-]"
 _LOGIN_NAMES = "user|username|user_name|user_?id|login|account|client_?id|app_?id|key_?id"
 _HOST_NAMES = "host|hostname|server|endpoint"
 _SCHEMES = r"https?|s?ftp|ssh|s3|amqps?|rediss?|mysql|postgres(?:ql)?|mongodb(?:\+srv)?"
 
 DETECTORS = (
-    Detector("assign", SECRET, _ASSIGNMENT, _VALUE + "{8}"),
+    Detector("assign", SECRET, f"{_SECRET_IS}{_KEY_CHARACTER}+", f"^{_SECRET_IS}.{{8}}", in_addresses=True),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}"),
     Detector("hex", SECRET, "[0-9a-f]{32,}"),
-    Detector("short_assign", SECRET, _ASSIGNMENT, _VALUE + "{4,7}$", weak=True),
+    Detector(
+        "short_assign",
+        SECRET,
+        rf"""{_SECRET_IS}[^\s"',;]{{4,}}""",
+        f"^{_SECRET_IS}(?!{_KEY_CHARACTER}{{8}})",
+        weak=True,
+        in_addresses=True,
+    ),
+    Detector("url_password", SECRET, r"://[^\s/:@]*+:[^\s/@]++@", weak=True, in_addresses=True),
     Detector("bare_key", SECRET, "[A-Za-z0-9+/_]{24,}={0,2}", "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", weak=True),
     Detector("login", IDENTIFIER, rf"(?i:{_LOGIN_NAMES}){_IS}[A-Za-z0-9_.@-]{{3,}}", weak=True),
     Detector("host", ENDPOINT, rf"(?i:{_HOST_NAMES}){_IS}[A-Za-z0-9.-]{{3,}}+(?!://)(?::[0-9]+)?", weak=True),
@@ -51,8 +61,9 @@ class CredentialScan:
     """Finds identifiers, secrets and endpoints, and reports the weak ones only as parts of a credential.
 
     A secret is *linked* with each identifier and endpoint of its paragraph that lies beside it, at
-    most ``reach`` characters away. Matches of strong detectors are always reported. Those of weak
-    detectors, which alone are mostly harmless, are reported only if they are linked.
+    most ``reach`` characters away, and a password or token also with the address that it is in. Matches
+    of strong detectors are always reported. Those of weak detectors, which alone are mostly harmless,
+    are reported only if they are linked.
 
     The interval join goes by document, paragraph and stretch of ``reach`` characters, so its work is
     linear even in a document that consists of nothing but credentials.
@@ -107,7 +118,9 @@ class CredentialScan:
         secrets = stretches(self.reach, "a").where(F.col("a.role") == SECRET)
         others = stretches(0, "b").where(F.col("b.role") != SECRET)
         pairs = secrets.join(others, ["doc", "scope", "stretch"])
-        near = pairs.where(f"greatest(a.start - b.end, b.start - a.end) BETWEEN 0 AND {self.reach}")
+        gap, inner = F.expr("greatest(a.start - b.end, b.start - a.end)"), [d.in_addresses for d in self.detectors]
+        may_overlap = F.lit(inner)[F.col("a.rank")] & (F.col("b.role") == ENDPOINT)
+        near = pairs.where((gap <= self.reach) & ((gap >= 0) | may_overlap))
         ends = near.selectExpr("doc", "inline(array(a, b))")
         return ends.selectExpr("doc", "start", "rank", "true AS linked").distinct()
 

@@ -1,8 +1,11 @@
 """All keys, passwords and hosts here are made up for the tests."""
 
+import random
+import re
 from collections import Counter
+from itertools import product
 
-from hedgerow.llm.credentials import CredentialScan
+from hedgerow.llm.credentials import DETECTORS, ENDPOINT, SECRET, CredentialScan
 from tests.llm import samples
 from tests.llm.samples import documents
 
@@ -10,6 +13,8 @@ ACCESS = "AKIA" + "MADEUP00" * 2
 BARE = "madeUp0/" * 5
 HEX = "0123456789abcdef" * 2
 URL = "postgres://db.example.com:5432/shop"
+LOGIN_URL = "postgres://admin:madeUpPass99@db.example.com:5432/shop"
+TOKEN_URL = "https://api.example.com/v1?token=nope12"
 
 CASES = {
     "😀é PassWord\" = 'made-up1' x": [("assign", "PassWord\" = 'made-up1")],
@@ -32,6 +37,14 @@ CASES = {
         ("short_assign", "passwd: nope1"),
     ],
     f"host=db.example.com:22 {HEX}": [("host", "host=db.example.com:22"), ("hex", HEX)],
+    LOGIN_URL: [("url", LOGIN_URL), ("url_password", "://admin:madeUpPass99@")],
+    TOKEN_URL: [("url", TOKEN_URL), ("short_assign", "token=nope12")],
+    f"https://docs.example.com/{BARE}": [],
+    "user: nobody\nhost: example.com\npassword: m@de!Up#2024": [
+        ("login", "user: nobody"),
+        ("host", "host: example.com"),
+        ("short_assign", "password: m@de!Up#2024"),
+    ],
 }
 
 
@@ -40,6 +53,27 @@ def test_strong_parts_are_always_reported_and_weak_ones_only_when_linked(spark):
     assert {row.text: [(s.kind, row.text[s.start : s.end]) for s in row.secrets] for row in rows} == CASES
 
 
+def linked_by_all_pairs(text, reach):
+    breaks = [found.start() for found in re.finditer(r"\n *\n", text)]
+    matches = ((rank, each, found) for rank, each in enumerate(DETECTORS) for found in re.finditer(each.pattern, text))
+    parts = sorted((m.start(), rank, m.end(), each) for rank, each, m in matches if re.search(each.condition, m[0]))
+    linked = set()
+    for a, b in product(parts, repeat=2):
+        gap, apart = max(a[0] - b[2], b[0] - a[2]), any((a[0] < at) != (b[0] < at) for at in breaks)
+        beside = gap >= 0 or (a[3].in_addresses and b[3].role == ENDPOINT)
+        if a[3].role == SECRET != b[3].role and gap <= reach and beside and not apart:
+            linked |= {a, b}
+    return [(part[3].kind, part[0], part[2], part in linked) for part in parts if part in linked or not part[3].weak]
+
+
+def test_the_interval_join_links_what_a_comparison_of_all_parts_does(spark):
+    parts = [ACCESS, BARE, HEX, URL, LOGIN_URL, TOKEN_URL, "user=nobody", "secret: 'a!b#'"]
+    parts += ["\n\n", " " * 25, *[" é "] * 6]
+    texts = ["".join(random.Random(seed).choices(parts, k=seed % 20)) for seed in range(400)]
+    rows = sorted(CredentialScan(reach=30).find(documents(spark, texts)).collect())
+    assert [list(map(tuple, row.secrets)) for row in rows] == [linked_by_all_pairs(text, 30) for text in texts]
+
+
 def test_a_text_of_nothing_but_credentials_is_scanned_whole(spark):
     (row,) = CredentialScan().find(documents(spark, [f"é {ACCESS} {BARE}\n" * 20_000])).collect()
     assert Counter((row.text[s.start : s.end], s.linked) for s in row.secrets) == {
