@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hedgerow.llm.corpus import Corpus, settle
-from hedgerow.operators.ranking import row_numbers
+from hedgerow.operators.ranking import row_numbers, running_totals
+from hedgerow.operators.skew import look_up
+from hedgerow.session import for_each
 from hedgerow.storage import scratch
 
 # What a document takes up beside its text.
@@ -34,18 +36,19 @@ class KdSharding:
 
     Give either the number of ``shards``, or the ``target_bytes`` of one. A node that is to become an
     odd number of shards is split at the matching quantile instead, so all leaves weigh the same.
-    Numeric dimensions are scaled to their range in the corpus. Others are placed by a hash, which
-    keeps equal values together. Null and NaN are lowest.
+    Numeric dimensions are scaled to their range in the corpus. Any other value lies at its rank by
+    bytes, so that such a dimension is as wide as the share of the corpus that it spans. Null and NaN are lowest.
 
-    Ties are ordered by a hash of the text and then of the document. So a source or a group of copies
-    of any size is divided where balance needs it, and copies with equal metadata otherwise stay
-    together. A median is found by refining a histogram, which tasks aggregate before shuffling, until
-    the cut is off by at most ``tolerance`` of a shard, or by half a document if that is more.
+    Equal texts all take the place of the lowest among them, and ties are ordered by a hash of the
+    text and then of the document. A median is found by refining a histogram, which tasks aggregate
+    before shuffling, until the cut is off by at most ``tolerance`` of a shard, or by half a document
+    if that is more. Equal texts are divided only if it would else be off by more than ``group_tolerance``.
     """
 
     shards: int | None = None
     target_bytes: int = 256 << 20
     tolerance: float = 0.002
+    group_tolerance: float = 0.01
 
     def assign(self, documents: DataFrame, dimensions: Sequence[Column | str]) -> DataFrame:
         """Every document with its ``size``, its ``shard``, and its ``slot`` there, from 0 in order of ``doc_id``.
@@ -70,7 +73,7 @@ class KdSharding:
         points = points.withColumn("leaves", F.lit(shards))
         for _ in range((shards - 1).bit_length()):
             keyed = _along_widest(points, len(dimensions))
-            cuts = _medians(keyed, slack=self.tolerance * total / shards)
+            cuts = _medians(keyed, self.tolerance * total / shards, self.group_tolerance * total / shards)
             points = keyed.join(F.broadcast(cuts), "shard", "left").selectExpr(
                 *points.columns[:-2],
                 "int(if(key > cut, shard + leaves DIV 2, shard)) AS shard",
@@ -83,16 +86,26 @@ class KdSharding:
 def _points(corpus: Corpus, dimensions: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Each document's ``size``, whole-number ``coordinates`` and ``tie`` bits, in ``shard`` 0; and all their bytes."""
     chosen = [F.col(dimension) if isinstance(dimension, str) else dimension for dimension in dimensions]
-    values = []
-    for column, field in zip(chosen, corpus.frame.select(chosen).schema):
-        value = (column if isinstance(field.dataType, NumericType) else F.hash(column)).cast("double")
-        values.append(F.when(column.isNotNull() & (F.abs(value) < math.inf), value))
-    number = F.col(corpus.number)
-    text_bits = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 64 - _TEXT_BITS), _DOCUMENT_BITS)
-    tie = text_bits + F.shiftrightunsigned(F.xxhash64(number), 64 - _DOCUMENT_BITS)
-    raw = corpus.frame.select(number, document_size(), tie, F.array(values)).toDF("doc", "size", "tie", "raw")
-
-    axes = range(len(values))
+    numeric = [isinstance(field.dataType, NumericType) for field in corpus.frame.select(chosen).schema]
+    axes = range(len(chosen))
+    names = [f"value{axis}" for axis in axes]
+    raw = corpus.frame.select(corpus.number, document_size(), F.xxhash64("text"), *chosen)
+    raw = described = scratch.checkpoint(raw.toDF("doc", "size", "content", *names), "described")
+
+    def ranks(name: str) -> DataFrame:
+        weights = described.groupBy(name).agg(F.sum("size").alias("bytes"))
+        return running_totals(weights, [], [name], "bytes").selectExpr(name, "so_far - bytes / 2 AS rank")
+
+    categories = [name for name, is_number in zip(names, numeric) if not is_number]
+    for name, ranked in zip(categories, for_each(raw.sparkSession, ranks, categories)):
+        raw = look_up(raw, ranked, name).drop(name).withColumnRenamed("rank", name)
+    finite = (f"IF(abs(double({name})) < double('inf'), double({name}), NULL)" for name in names)
+    raw = scratch.checkpoint(raw.selectExpr("doc", "size", "content", f"array({', '.join(finite)}) AS raw"), "placed")
+    groups = raw.groupBy("content").agg(F.min("raw").alias("lowest"), F.count("*").alias("copies")).where("copies > 1")
+    text_bits = F.shiftleft(F.shiftrightunsigned("content", 64 - _TEXT_BITS), _DOCUMENT_BITS)
+    tie = (text_bits + F.shiftrightunsigned(F.xxhash64("doc"), 64 - _DOCUMENT_BITS)).alias("tie")
+    raw = look_up(raw, groups, "content").select("doc", "size", tie, F.coalesce("lowest", "raw").alias("raw"))
+
     measures = ["sum(size) AS bytes", *(f"{end}(raw[{i}]) AS {end}{i}" for i in axes for end in ("min", "max"))]
     raw, found = scratch.checkpoint_and_measure(raw.withColumn("shard", F.lit(0)), "points", *measures)
 
@@ -114,7 +127,7 @@ def _along_widest(points: DataFrame, axes: int) -> DataFrame:
     return scratch.checkpoint(placed.selectExpr(*points.columns, key), "level")
 
 
-def _medians(keyed: DataFrame, slack: float) -> DataFrame:
+def _medians(keyed: DataFrame, slack: float, group_slack: float) -> DataFrame:
     """For each node of several shards, the greatest key that goes to the left, as ``cut``.
 
     Each pass narrows a node's range ``low`` to ``high`` to the bin in which the bytes that are still
@@ -128,7 +141,8 @@ def _medians(keyed: DataFrame, slack: float) -> DataFrame:
         at_first = "sum(bytes) OVER (PARTITION BY shard) / leaves * (leaves DIV 2)"
         before = "sum(bytes) OVER (PARTITION BY shard ORDER BY low) - bytes"
         left = bins.selectExpr("shard", "low", "high", "bytes", f"coalesce(wanted, {at_first}) - ({before}) AS wanted")
-        too_coarse = f"count_if(low < high AND bytes > {2 * slack}) AS unsettled"
+        allowed = f"IF(shiftright(low ^ high, {_DOCUMENT_BITS}) = 0, {group_slack}D, {slack}D)"
+        too_coarse = f"count_if(low < high AND bytes > 2 * {allowed}) AS unsettled"
         ranges, found = scratch.checkpoint_and_measure(left.where("wanted > 0 AND wanted <= bytes"), "cuts", too_coarse)
         inside = keyed.join(F.broadcast(ranges), "shard").where("key BETWEEN low AND high")
         unsettled = found["unsettled"]

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -18,13 +19,36 @@ def by_shard(rows):
 
 def test_each_split_is_at_the_weighted_median_of_the_widest_dimension(spark):
     # The two western columns weigh as much as the six others.
-    rows = [(8 * x + y, "a" * (22 if x < 2 else 2), x, y) for x in range(8) for y in range(8)]
+    rows = [(8 * x + y, f"{x}{y}" * (11 if x < 2 else 1), x, y) for x in range(8) for y in range(8)]
     grid = local_rows(spark, rows, "doc_id long, text string, x int, y int")
     found = KdSharding(target_bytes=240).assign(grid, ["x", "y"]).collect()
     assert all(row.shard == 2 * (row.x >= 2) + (row.y >= 4) for row in found)
     assert all(own == sorted(own) for own in by_shard(found).values())
 
 
+def split_recursively(points, first, leaves):
+    """The shard of each point, which is a weight and coordinates from 0 to 1."""
+    if leaves == 1:
+        return dict.fromkeys(points, first)
+    axis = max((1, 2), key=lambda axis: max(p[axis] for p in points) - min(p[axis] for p in points))
+    ordered, left = sorted(points, key=lambda point: point[axis]), leaves // 2
+    totals = list(accumulate((point[0] for point in ordered), initial=0))
+    cut = min(reversed(range(len(totals))), key=lambda place: abs(leaves * totals[place] - left * totals[-1]))
+    return split_recursively(ordered[:cut], first, left) | split_recursively(ordered[cut:], first + left, leaves - left)
+
+
+def test_shards_are_the_leaves_of_a_recursive_tree_and_equal_texts_stay_together(spark):
+    chance = random.Random(1)
+    xs, ys = ([0, 10_000, *chance.sample(range(1, 10_000), 298)] for _ in "xy")
+    rows = [(i, f"{i} " + "a" * chance.randrange(200), x, y) for i, (x, y) in enumerate(zip(xs, ys))]
+    copies = [(1000 + i, text, x + 1, chance.randrange(10_000)) for i, text, x, _ in rows[2:60]]
+    points = {text: ((len(text) + 8) * (1 + (2 <= i < 60)), x / 10_000, y / 10_000) for i, text, x, y in rows}
+    expected = split_recursively(list(points.values()), 0, 6)
+    table = local_rows(spark, rows + copies, "doc_id long, text string, x int, y int")
+    found = KdSharding(6, tolerance=0, group_tolerance=0.1).assign(table, ["x", "y"]).collect()
+    assert len(found) == 358 and all(row.shard == expected[points[row.text]] for row in found)
+
+
 def test_a_hot_source_and_a_hot_group_of_copies_are_divided(spark):
     chance = random.Random(0)
     texts = [("é" * chance.randrange(100) + str(i), chance.choice(["hot", f"s{i % 9}", None])) for i in range(4000)]
