@@ -5,8 +5,7 @@ A store is a folder of two Parquet tables, so Spark's commit protocol and any fi
 - ``blocks``: one row per rANS block of whole documents, with the ``start`` of its ids in the corpus,
   and the ``doc_ids`` and ``sizes`` of its documents. Folders ``part=…``, in the order of their
   names, hold the blocks in ascending order of ``doc_id``.
-- ``frequencies``: the ``slots`` of each ``id`` in the table that all blocks share. It is written
-  last, so a store without it is unfinished.
+- ``frequencies``: the ``slots`` of each ``id`` in the table that all blocks share.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hedgerow.kernels.arrays import bounded_ranges, offsets
 from hedgerow.llm.corpus import map_batches, settle, slices
@@ -24,7 +24,7 @@ from hedgerow.llm.hashing import Runs
 from hedgerow.llm.rans import CorruptBlock, FrequencyTable, checksum
 from hedgerow.llm.tokenizing import text_encoder
 from hedgerow.llm.word_cache import LOOKUP_BYTES
-from hedgerow.storage import scratch
+from hedgerow.storage import scratch, tables
 
 BLOCK_IDS = 1 << 20
 BLOCKS_PER_FILE = 32
@@ -33,13 +33,22 @@ _FREQUENCIES = "id long, slots long"
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: bytes, end_id: int) -> None:
-    """Encode every ``text``, append ``end_id`` to each, and write the ids in order of ``doc_id`` to a new store.
+    """Encode every ``text``, append ``end_id`` to each, and write the ids in order of ``doc_id`` to a store.
 
     ``tokenizer`` is the content of a ``tokenizers`` file. A null or empty text is just the end id,
     and a very long one makes a larger block. Rows with a repeated or null ``doc_id`` are all
     written, ordered by id, nulls last, and then by a hash of the text. Other columns play no part.
-    An empty table gives an empty store.
+    An empty table gives an empty store. Ids that are no integers are refused.
+
+    The store appears whole or not at all, in place of any earlier one.
     """
+    if not isinstance(documents.schema["doc_id"].dataType, IntegralType):
+        raise ValueError("a token store needs an integer doc_id")
+    with tables.new_version(documents.sparkSession, path) as version:
+        _write_store(documents, version, tokenizer, end_id)
+
+
+def _write_store(documents: DataFrame, path: str, tokenizer: bytes, end_id: int) -> None:
     spark = documents.sparkSession
     with scratch.scope(spark):
         plain = settle(spark, lambda: _plain_blocks(documents, tokenizer, end_id), "ids")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import ParseException
 from tokenizers import Tokenizer
 
 from hedgerow.llm import jobs, rans, token_store, word_cache
@@ -104,3 +105,14 @@ def test_odd_rows(spark, out):
     assert [row.doc_id for row in rows] == [i for i, _ in samples.ODD_ROWS]
     assert sorted(row.ids for row in rows) == sorted([*ids_of(text), 70_000] for _, text in samples.ODD_ROWS)
     assert [row.start for row in rows[1:]] == [row.start + len(row.ids) for row in rows[:-1]]
+
+
+def test_a_rerun_replaces_the_store_and_a_stopped_run_leaves_it(spark, out, monkeypatch):
+    for texts in (["one"], ["two", "three"]):
+        token_store.write_tokens(samples.documents(spark, texts), out, DEFINITION, end_id=2)
+    with monkeypatch.context() as patch, pytest.raises(ParseException):
+        patch.setattr(token_store, "_FREQUENCIES", "no schema")
+        token_store.write_tokens(samples.documents(spark, ["four"]), out, DEFINITION, end_id=2)
+    with pytest.raises(ValueError, match="integer doc_id"):
+        token_store.write_tokens(spark.sql("SELECT 'a' AS doc_id, '' AS text"), out, DEFINITION, end_id=2)
+    assert token_store.read_tokens(spark, out).count() == 2
