@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.llm.corpus import WHITE_SPACE, Corpus, has_word, let, settle, slices, with_fields
+from hedgerow.llm.corpus import WHITE_SPACE, WORD, Corpus, has_word, let, rewritten, settle, slices, with_fields
 from hedgerow.llm.hashing import Runs, lower_code_points, shingles
 from hedgerow.llm.signatures import Banding, min_hash
 from hedgerow.llm.similarity import Similarity, neighbourhoods, similar_groups
@@ -37,17 +37,27 @@ class FuzzyLines:
 
         Blank lines stay, so a blank text is unchanged, and a null text stays null. Lines of any length
         are compared whole. Rows with a repeated or null ``doc_id`` are documents of their own, ordered
-        by id, nulls last, and then by text. Other columns are carried over, unless they have the name
-        of a result column. An empty table gives an empty result.
+        by id, nulls last, and then by a hash of the text. Other columns are carried over, unless they
+        have the name of a result column. An empty table gives an empty result.
         """
         marked, found = self._mark(documents)
         return with_fields(marked, _remainder(F.col(found)["line_numbers"])).drop(found)
 
-    def clean(self, documents: DataFrame) -> DataFrame:
-        """The documents that keep a line with a word, with their remaining ``text`` and all their other columns."""
+    def clean(self, documents: DataFrame, loss_percent: int = 100, least_words: int = 1) -> DataFrame:
+        """The documents that keep a line with a word, with their remaining ``text`` and all their other columns.
+
+        One that loses a line goes altogether if it has lost more than ``loss_percent`` of its characters
+        or has fewer than ``least_words`` left, since it is then the remnant of a copy.
+        """
+
+        def is_no_remnant(outcome: Column) -> Column:
+            enough = 100.0 * F.length(outcome["text"]) >= (100.0 - loss_percent) * F.length("text")
+            has_words = outcome["text"].rlike(rf"^(?:\s*+{WORD}+){{{least_words}}}")
+            return (outcome["n_removed_lines"] == 0) | (enough & has_words)
+
         marked, found = self._mark(documents)
         outcome = _remainder(F.col(found)["line_numbers"])
-        return marked.where(F.col(found).isNotNull()).withColumn("text", outcome["text"]).drop(found)
+        return rewritten(marked.where(F.col(found).isNotNull()), outcome, is_no_remnant).drop(found)
 
     def _mark(self, documents: DataFrame) -> tuple[DataFrame, str]:
         corpus = Corpus.of(documents)

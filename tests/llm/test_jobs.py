@@ -85,6 +85,17 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, tiny, tmp_path):
     assert [(r.doc_id, r.n_chars, r.round_trip) for r in encoded] == [(r.doc_id, r.n_chars, True) for r in found]
 
 
+def test_of_copies_with_an_edit_in_every_line_one_survives(spark, tiny, tmp_path):
+    def copy(group, number):
+        lines = (invented_words(10 * group + line, 8 if line < 2 else 40) for line in range(6))
+        return "\n".join(" ".join(samples.edited(line, 99 * number + i, 1)) + "." for i, line in enumerate(lines))
+
+    texts = [copy(group, number) for number in range(5) for group in range(3)]
+    texts.append(f"{prose(77, 19)}\n{texts[0].splitlines()[0]}")
+    folder = tiny.copy_with(tmp_path, documents=[{"doc_id": i, "text": text} for i, text in enumerate(texts)]).folder
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == [0, 1, 2]
+
+
 @pytest.mark.parametrize(
     "name, rows",
     [("quality_rules", 8), ("line_dedup", 6), ("near_dedup", 10), ("decontamination", 12), ("sentencepiece", 12)],
