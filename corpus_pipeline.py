@@ -1,6 +1,8 @@
 """From raw documents to the token ids of a clean, deduplicated and decontaminated training corpus.
 
-Each stage takes all documents that the one before it kept. All but the last return their columns unchanged.
+Each stage takes all documents that the one before it kept. All but the last return the same
+columns, whatever they are called and also if they hold nulls. Texts of any length are read whole, rows
+with a null or repeated id are documents of their own, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -19,27 +21,43 @@ from hedgerow.storage import scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that are not prose, and the documents that the rules reject, among them null and blank ones."""
+    """Remove lines that are not prose, and the documents that the rules reject.
+
+    Null and blank texts are rejected. Each row is judged on its own whole text, so repeated rows stay or go together.
+    """
     return _recounted(QualityRules().clean(docs))
 
 
 def remove_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines. A document goes if it has no word left, or had none."""
-    return _recounted(FuzzyLines().clean(docs))
+    """Keep the first of each group of similar lines, and drop the documents of which too little is left.
+
+    The limits are those of the quality rules. Without them the edited lines of a near copy would stay
+    behind, too unlike the original for the next stage. Null and blank texts go, and of repeated rows one stays.
+    """
+    return _recounted(FuzzyLines().clean(docs, QualityRules.loss_percent, QualityRules.least_words))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles; null and blank ones stay."""
+    """Keep the document of least id in each group that shares 80% of its five-word shingles.
+
+    Null and blank texts are like no other and stay. Of repeated rows one stays.
+    """
     return NearDuplicates().drop(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's ``benchmark`` table; null and blank ones stay."""
+    """Drop the documents that quote the folder's ``benchmark`` table.
+
+    Null and blank texts stay, and repeated rows stay or go together.
+    """
     return Decontamination().drop(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each ``text`` by ``ids`` and ``n_tokens``; ``round_trip`` tells whether they decode to it again."""
+    """Replace each ``text`` by ``ids`` and ``n_tokens``; ``round_trip`` tells whether they decode to it again.
+
+    A null or empty text has no ids, and every row stays. Columns of those three names are replaced.
+    """
     return SentencePieces(read_vocabulary(spark, SENTENCE_PIECE_FILE)).encode(docs).drop("text")
 
 
