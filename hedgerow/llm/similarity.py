@@ -9,7 +9,7 @@ of them, so any number of near copies becomes one group in linear time. Members
 outside a crowd's main group then meet all its other members, block by block, so no link is lost.
 
 That would be quadratic for texts made from one template, which crowd together without being linked.
-Where the outsiders fill more than a block, the members are therefore grouped anew by their rarest
+Where it would take more than a few meetings each, they are therefore grouped anew by their rarest
 shingles, which loses no link either.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -37,6 +38,8 @@ BLOCK_BYTES = 1 << 20
 BLOCK_MEMBERS = 512
 # The envoys of a crowd weigh as much as one such part of a block.
 ENVOY_PART = 32
+# Further meetings per text that cost about as much as regrouping it.
+SEATS_PER_TEXT = 4
 _MATRIX_CELLS = 1 << 21
 # Up to this many comparisons per set, merging two sets at a time is cheaper than a matrix product.
 _MERGES_PER_SET = 2
@@ -100,15 +103,13 @@ def _groups(members: DataFrame, texts: DataFrame, similarity: Similarity, may_re
     if not crowd_count:
         return groups
     crowded = look_up(weighed, crowds.select("pivot"), "pivot", "inner").withColumn("node", F.col("id"))
-    crowded = _merge_crowds(scratch.checkpoint(relabel(crowded, "node", groups), "crowded"))
-    loose = crowded.groupBy("crowd").agg(F.expr(f"{_OUTER_BLOCKS} > 1 AS is_loose"))
-    if may_regroup and not loose.where("is_loose").isEmpty():
-        marked = scratch.checkpoint(look_up(crowded, loose, "crowd"), "crowded")
-        regrouped = _by_rarest_shingles(texts.join(marked.where("is_loose"), "id", "left_semi"), similarity)
-        further = _meet(_further_meetings(marked.where("NOT is_loose")), texts, similarity)
-        further = further.union(_groups(regrouped, texts, similarity, may_regroup=False))
-    else:
-        further = _meet(_further_meetings(crowded), texts, similarity)
+    crowded = _with_blocks(_merge_crowds(scratch.checkpoint(relabel(crowded, "node", groups), "crowded")))
+    regrouped = []
+    loose = crowded.where("outer_blocks > 1").groupBy("id").agg(F.expr("sum(met_blocks) AS seats"))
+    if may_regroup and (loose.agg(F.avg("seats")).first()[0] or 0) > SEATS_PER_TEXT:
+        finer = _by_rarest_shingles(texts.join(loose, "id", "left_semi"), similarity)
+        regrouped, crowded = [_groups(finer, texts, similarity, may_regroup=False)], crowded.where("outer_blocks = 1")
+    further = reduce(DataFrame.union, regrouped, _meet(_further_meetings(crowded), texts, similarity))
     further, found = scratch.checkpoint_and_count(further, "links")
     return components(groups.toDF("a", "b").union(further)) if found else groups
 
@@ -169,14 +170,20 @@ def _merge_crowds(crowded: DataFrame) -> DataFrame:
     return scratch.checkpoint(chosen.distinct(), "crowded")
 
 
-def _further_meetings(crowded: DataFrame) -> DataFrame:
-    """Meetings of each block of a crowd's outsiders with each of its other blocks."""
+def _with_blocks(crowded: DataFrame) -> DataFrame:
+    """Add the numbers of blocks in a crowd's main group and outside it, and of those that a member has to meet."""
     inner_blocks = "ceil(sum(if(node = main, weight, 0))) AS inner_blocks"
     layout = crowded.groupBy("crowd").agg(F.expr(inner_blocks), F.expr(f"{_OUTER_BLOCKS} AS outer_blocks"))
-    seats = look_up(crowded, layout, "crowd").selectExpr(
+    met_blocks = "outer_blocks + if(node = main, 0, inner_blocks) AS met_blocks"
+    return look_up(crowded, layout, "crowd").selectExpr("*", met_blocks)
+
+
+def _further_meetings(crowded: DataFrame) -> DataFrame:
+    """Meetings of each block of a crowd's outsiders with each of its other blocks."""
+    seats = crowded.selectExpr(
         "*",
         "if(node = main, outer_blocks + pmod(xxhash64(id), inner_blocks), pmod(xxhash64(id), outer_blocks)) AS own",
-        "explode(sequence(0L, outer_blocks + if(node = main, 0, inner_blocks) - 1)) AS other",
+        "explode(sequence(0L, met_blocks - 1)) AS other",
     )
     meeting = "xxhash64(crowd, least(own, other), greatest(own, other)) AS meeting"
     return seats.where("own != other").selectExpr(meeting, "id", "node")
