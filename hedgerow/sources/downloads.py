@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +36,22 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _opened_in_place(folder: str) -> list[str]:
     """The suffixes that workers can read in parts. Arrow must know the file system, and SQLite needs a mounted one."""
     try:
-        files.for_arrow(folder)
+        for_arrow(folder)
     except (pa.ArrowException, OSError):
         return []
     return ["csv", "shp", "shx", "dbf", *["gpkg"] * folder.startswith("file:")]
 
 
+def for_arrow(location: str) -> tuple[FileSystem, str]:
+    """Arrow's view of a qualified Hadoop path, by which Python workers can open it."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
+
+
 def open_part(part: bytes | str) -> pa.NativeFile:
     """Open a download that is given by its bytes or by its location."""
     if isinstance(part, bytes):
         return pa.BufferReader(part)
-    system, path = files.for_arrow(part)
+    system, path = for_arrow(part)
     return system.open_input_file(path)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from hedgerow.functions.systems import DEGREES, resolve
 from hedgerow.operators.batches import gathered, runs, spread
 from hedgerow.session import ship_package
+from hedgerow.sources.downloads import for_arrow
 from hedgerow.storage import files, tables
 
 ROW_GROUP_BYTES = 64 << 20
@@ -72,7 +73,7 @@ def write(layer: DataFrame, folder: str, epsg: int, file_per: str | None = None)
 
 def read(spark: SparkSession, folder: str, schema: StructType | None = None, pattern: str = "*.parquet") -> DataFrame:
     """A folder of parts of one layer, with ``geometry`` and ``epsg`` as the footer of its first file gives them."""
-    system, path = files.for_arrow(files.qualified(spark, folder))
+    system, path = for_arrow(files.qualified(spark, folder))
     first = min(info.path for info in system.get_file_info(FileSelector(path)) if fnmatch(info.base_name, pattern))
     column, epsg = primary_geometry(pq.read_metadata(first, filesystem=system))
     layer = (spark.read.schema(schema) if schema else spark.read).parquet(folder, pathGlobFilter=pattern)
@@ -88,7 +89,7 @@ def primary_geometry(metadata: pq.FileMetaData) -> tuple[str, int]:
 
 
 def _write_file(file: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
-    system, path = files.for_arrow(file)
+    system, path = for_arrow(file)
     with pq.ParquetWriter(path, schema, filesystem=system, compression="gzip", compression_level=4) as writer:
         for rows in gathered(batches, lambda batch: batch.nbytes / ROW_GROUP_BYTES):
             writer.write_table(rows.cast(schema))

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -25,11 +22,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
-def for_arrow(location: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a ``qualified`` path, by which Python workers can open it."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _open(spark, path)
     return system.exists(target)

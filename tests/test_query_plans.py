@@ -8,6 +8,7 @@ from hedgerow.operators import batches
 from hedgerow.operators.locate import locate
 from hedgerow.plans import boundaries, converter, overlaps, seats
 from hedgerow.plans.geography import LOOKUP_LAYERS, PAIRS, Geography
+from hedgerow.storage import scratch
 
 
 @pytest.fixture
@@ -27,8 +28,10 @@ def steps(plan, name):
     "job",
     [boundaries.clip_layer, converter.convert_postcodes, overlaps.layer_overlap_audit, seats.unmatched_seat_names],
 )
-def test_spatial_range_and_fuzzy_joins_have_keys(job, spark, tiny, plan_of, salting):
-    plan = plan_of(job(spark, tiny.folder))
+def test_spatial_range_and_fuzzy_joins_have_keys(job, spark, tiny, plan_of, salting, monkeypatch):
+    stored, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda frame, path: stored.append(frame) or store(frame, path))
+    plan = plan_of(job(spark, tiny.folder)) + "".join(map(plan_of, stored))
     assert "Join" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
