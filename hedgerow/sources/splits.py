@@ -114,7 +114,7 @@ def _cutter(suffix: str, parts: Parts) -> Iterator[_Shapefile | _GeoPackage]:
 
 
 def is_large(suffix: str, parts: Parts, size: int) -> bool:
-    return suffix in _CUTTERS and any(isinstance(part, str) or len(part) > size for part in parts.values())
+    return suffix in _CUTTERS and any(isinstance(part, str) or len(part or b"") > size for part in parts.values())
 
 
 def plan(suffix: str, parts: Parts, size: int) -> Iterator[tuple[int, int, Parts]]:

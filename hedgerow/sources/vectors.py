@@ -151,7 +151,7 @@ def _parse_binary(downloads: DataFrame, suffixes: list[str]) -> DataFrame:
     bundles, size = bundles.agg(F.expr(f"collect_list(struct(suffix, file_bytes, {location})) AS parts")), SPLIT_BYTES
 
     def parse(path: str, suffix: str, listed: list[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        given = "location" if any(part["file_bytes"] is None for part in listed) else "file_bytes"
+        given = "location" if any(part["location"] and part["file_bytes"] is None for part in listed) else "file_bytes"
         if suffix not in (parts := {part["suffix"]: part[given] for part in listed}):
             return
         if not splits.is_large(suffix, parts, size):
