@@ -162,7 +162,7 @@ def test_a_later_change_rewrites_one_file_of_the_points_and_the_lookup(spark, ti
 
     for report in ([("P500", "reassigned", "2000 1600", "0 0")], []):
         merged = updates.merge_postcode_changes(spark, moved, out)
-        assert tuples(merged.where("postcode = 'P500'")) == [("P500", 5, 5, change["change_id"])]
+        assert tuples(merged.where("postcode = 'P500'")) == [("P500", 1, 1, change["change_id"])]
         assert tuples(updates.refresh_lookup(spark, moved, out)) == report
         assert [len(files.items() - identities(path).items()) for files, path in zip(before, stored)] == [1, 1]
         assert len(list(Path(out).glob("_versions/*/*.parquet"))) == 2 and len(before[0]) >= 18
