@@ -9,24 +9,18 @@ from __future__ import annotations
 
 import io
 import re
-from collections.abc import Callable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from hedgerow.operators.batches import spread
-from hedgerow.session import ship_package
 from hedgerow.sources import downloads
+from hedgerow.sources.byte_ranges import BEFORE, FILE, IN_FILE, ranges_of, read_each
 
 # A quote opens a field only at its start; elsewhere it is text.
 _FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
 _RECORD = re.compile(_FIELD + rb"(?:," + _FIELD + rb")*+\n")
 _RECORDS = re.compile(rb"(?:" + _RECORD.pattern + rb")*+")
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_FILE = "file_path string, location string, file_size bigint"
 
 
 def in_pieces(found: DataFrame, with_header: bool) -> DataFrame:
@@ -57,10 +51,9 @@ def in_pieces(found: DataFrame, with_header: bool) -> DataFrame:
         content = lead + file.read(row["end"] - row["start"])
         return {"file_bytes": content, "is_first": not lead, "lines_before": row["before"] - bool(lead)}
 
-    ranges = found.where("file_bytes IS NULL").selectExpr("*", f"explode(sequence(0L, file_size - 1, {size})) AS start")
     summary = "start bigint, lines bigint, ends_inside array<boolean>, first_record array<bigint>"
-    pieces = _whole_records(_read_each(ranges, summarise, f"{_FILE}, {summary}"))
-    return loaded.where("file_bytes IS NOT NULL").union(_read_each(pieces, load, loaded.schema.toNullable().toDDL()))
+    pieces = _whole_records(read_each(ranges_of(found, size), summarise, f"{FILE}, {summary}"))
+    return loaded.where("file_bytes IS NOT NULL").union(read_each(pieces, load, loaded.schema.toNullable().toDDL()))
 
 
 def _whole_records(summaries: DataFrame) -> DataFrame:
@@ -69,30 +62,15 @@ def _whole_records(summaries: DataFrame) -> DataFrame:
     A range keeps the state, turns it over, or ends in the same one however it began. So the state
     is the parity of the turns since the last range of that third kind.
     """
-    in_file = "PARTITION BY file_path ORDER BY start"
-    before = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     counted = summaries.selectExpr(
-        "*", f"coalesce(sum(int(ends_inside[0])) {before}, 0) AS turns", f"coalesce(sum(lines) {before}, 0) AS before"
+        "*", f"coalesce(sum(int(ends_inside[0])) {BEFORE}, 0) AS turns", f"coalesce(sum(lines) {BEFORE}, 0) AS before"
     )
-    forgotten = f"coalesce(max(IF(ends_inside[0] = ends_inside[1], turns, 0)) {before}, 0)"
+    forgotten = f"coalesce(max(IF(ends_inside[0] = ends_inside[1], turns, 0)) {BEFORE}, 0)"
     starts = counted.withColumn("start", F.expr(f"first_record[int((turns - {forgotten}) % 2)]"))
-    end = f"coalesce(lead(start) OVER ({in_file}), file_size) AS end"
+    end = f"coalesce(lead(start) OVER ({IN_FILE}), file_size) AS end"
     return starts.where("start < file_size").selectExpr("*", end)
 
 
-def _read_each(rows: DataFrame, read: Callable[[io.BufferedReader, dict], dict], columns: str) -> DataFrame:
-    """Deal rows out to all tasks, and complete each by what a function reads from the file at its ``location``."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            with io.BufferedReader(downloads.open_part(row["location"])) as file:
-                yield pa.RecordBatch.from_pylist([row | read(file, row)], schema)
-
-    ship_package(rows.sparkSession)
-    return spread(rows, "file_path", "start").mapInArrow(run, columns)
-
-
 def _lines_starting_in(file: io.BufferedReader, start: int, end: int) -> tuple[int, bytes]:
     """Where the first line starts that does so in a range of bytes, and all those lines with their line breaks."""
     if start:

@@ -21,7 +21,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder: its relative ``file_path``, ``file_bytes``, ``location`` and ``file_size``.
 
-    A large CSV file, shapefile or GeoPackage has null for its bytes. Readers open it at its location
+    A large CSV or vector file has null for its bytes. Readers open it at its location
     instead, a split per task, so it may be of any size.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
@@ -39,7 +39,7 @@ def _opened_in_place(folder: str) -> list[str]:
         for_arrow(folder)
     except (pa.ArrowException, OSError):
         return []
-    return ["csv", "shp", "shx", "dbf", *["gpkg"] * folder.startswith("file:")]
+    return ["csv", "geojson", "parquet", "shp", "shx", "dbf", *["gpkg"] * folder.startswith("file:")]
 
 
 def for_arrow(location: str) -> tuple[FileSystem, str]:

@@ -1,11 +1,13 @@
-"""Cutting a large shapefile or GeoPackage into small ones, which the usual parsers can then read side by side.
+"""Cutting a large binary vector file into small ones, which the usual parsers can then read side by side.
 
-A shapefile is cut by ranges of the records that its ``.shx`` lists, and a GeoPackage by ranges of row ids.
-The parts of a file are given by suffix, each as its bytes or else as the location where it lies.
+A shapefile is cut by ranges of the records that its ``.shx`` lists, a GeoPackage by ranges of row ids,
+and GeoParquet between its row groups. The parts of a file are given by suffix, each as its bytes or else
+as the location where it lies.
 """
 
 from __future__ import annotations
 
+import io
 import sqlite3
 import struct
 from collections.abc import Iterator, Mapping
@@ -13,6 +15,8 @@ from contextlib import ExitStack, closing, contextmanager
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from hedgerow.kernels.arrays import bounded_ranges, offsets
 from hedgerow.sources import downloads, formats
@@ -104,11 +108,42 @@ class _GeoPackage:
         return next(iter(self._database.execute(statement, values).fetchall()), None)
 
 
-_CUTTERS = {"shp": _Shapefile, "gpkg": _GeoPackage}
+class _Source(io.BufferedReader):
+    """Arrow reports spoilt Parquet as an ``OSError`` too, so a failing file system must raise something else."""
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise RuntimeError("the file system failed") from error
+
+
+class _GeoParquet:
+    def __init__(self, parts: Parts, opened: ExitStack):
+        source = opened.enter_context(_Source(downloads.open_part(parts["parquet"])))
+        with formats.reading():
+            self._file = pq.ParquetFile(source)
+        groups = list(map(self._file.metadata.row_group, range(self._file.num_row_groups)))
+        self._sizes = np.array([group.total_byte_size for group in groups], dtype=np.int64)
+        self._starts = offsets(np.array([group.num_rows for group in groups], dtype=np.int64))
+
+    def ranges(self, size: int) -> Iterator[tuple[int, int]]:
+        return ((int(self._starts[first]), int(self._starts[end])) for first, end in bounded_ranges(self._sizes, size))
+
+    def extract(self, first: int, end: int) -> dict[str, bytes]:
+        with formats.reading():
+            rows = self._file.read_row_groups(range(*np.searchsorted(self._starts, [first, end])), use_threads=False)
+        described = {key: value for key, value in (self._file.metadata.metadata or {}).items() if key == b"geo"}
+        written = io.BytesIO()
+        pq.write_table(rows.replace_schema_metadata(described), written, compression="none", use_dictionary=False)
+        return {"parquet": written.getvalue()}
+
+
+_CUTTERS = {"shp": _Shapefile, "gpkg": _GeoPackage, "parquet": _GeoParquet}
 
 
 @contextmanager
-def _cutter(suffix: str, parts: Parts) -> Iterator[_Shapefile | _GeoPackage]:
+def _cutter(suffix: str, parts: Parts) -> Iterator[_Shapefile | _GeoPackage | _GeoParquet]:
     with formats.reading(in_memory=isinstance(parts[suffix], bytes)), ExitStack() as opened:
         yield _CUTTERS[suffix](parts, opened)
 
@@ -133,4 +168,4 @@ def parse(suffix: str, parts: Parts, first: int, end: int) -> formats.VectorFile
         with _cutter(suffix, parts) as file:
             parts = file.extract(first, end)
     parsed = formats.parse(suffix, parts)
-    return parsed._replace(numbers=parsed.numbers + first) if suffix == "shp" else parsed
+    return parsed if suffix == "gpkg" else parsed._replace(numbers=parsed.numbers + first)

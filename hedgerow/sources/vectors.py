@@ -17,7 +17,8 @@ from hedgerow.functions import geometry, systems
 from hedgerow.functions.systems import DEGREES
 from hedgerow.operators.batches import spread
 from hedgerow.session import ship_package
-from hedgerow.sources import formats, splits
+from hedgerow.sources import formats, json_splits, splits
+from hedgerow.sources.byte_ranges import BEFORE
 from hedgerow.sources.downloads import SPLIT_BYTES, with_json
 from hedgerow.storage import scratch
 
@@ -33,6 +34,7 @@ _SPLIT = "struct<first: bigint, end: bigint, contents: map<string, binary>, loca
 _FEATURE_COLLECTION = """struct<type: string, features: array<struct<
     properties: map<string, string>, geometry: struct<type: string, coordinates: string>>>>"""
 
+_IS_COLLECTION = "type = 'FeatureCollection'"
 _SUFFIX = r"regexp_extract(file_path, r'\.([^./]*)\z')"
 _STEM = r"regexp_replace(file_path, r'\.[^./]*\z', '')"
 
@@ -224,7 +226,47 @@ def _attribute(name: str, kind: str) -> Column:
 
 
 def _parse_geojson(downloads: DataFrame) -> DataFrame:
-    documents = with_json(spread(downloads.where(f"{_SUFFIX} = 'geojson'"), "file_path"), _FEATURE_COLLECTION)
+    found, in_place = downloads.where(f"{_SUFFIX} = 'geojson'"), "location" in downloads.columns
+    loaded = (found.where("file_bytes IS NOT NULL") if in_place else found).select("file_path", "file_bytes")
+    rows = _collection_rows(spread(loaded, "file_path"), _IS_COLLECTION).drop("type", "feature_count")
+    if not in_place or found.where("file_bytes IS NULL").isEmpty():
+        return rows
+    return rows.unionByName(_parse_large_geojson(found), allowMissingColumns=True)
+
+
+def _parse_large_geojson(found: DataFrame) -> DataFrame:
+    """The rows of the files that are read in pieces. A fault in one piece makes its whole file unreadable."""
+    rows = scratch.checkpoint(_collection_rows(json_splits.in_pieces(found, "features"), "true"), "features")
+    # Only one piece names the type, and one of several has no feature only beside a stray comma.
+    whole = "OVER (PARTITION BY file_path)"
+    readable = f"""true <=> (bool_and(problem IS NULL) {whole} AND bool_and({_IS_COLLECTION}) {whole}
+                             AND (count(*) {whole} = 1 OR min(feature_count) {whole} > 0)) AS readable"""
+    before = f"coalesce(sum(feature_count) {BEFORE}, 0) AS before"
+    pieces = rows.where("feature_no IS NULL").selectExpr("file_path", "start", "columns", readable, before)
+
+    names = F.expr("array_distinct(flatten(sort_array(collect_list(struct(start, columns))).columns)) AS names")
+    described = pieces.groupBy("file_path", "readable").agg(names).selectExpr("file_path", *_description("names"))
+    numbering = pieces.where("readable").select("file_path", "start", "before")
+    features = rows.where("feature_no IS NOT NULL").join(numbering, ["file_path", "start"])
+    features = features.withColumn("feature_no", F.col("feature_no") + F.col("before"))
+    return features.drop("type", "feature_count", "start", "before").unionByName(described, allowMissingColumns=True)
+
+
+def _description(names: str) -> list[str]:
+    """SQL for what is said about a GeoJSON file with these attribute ``names``, by whether it is ``readable``."""
+    return [
+        f"IF(readable, {DEGREES}, NULL) AS epsg",
+        f"'EPSG:{DEGREES}' AS declared",
+        "true AS is_usable",
+        f"CAST(NULL AS {_SPLIT}) AS split",
+        f"IF(readable, {names}, NULL) AS columns",
+        "IF(readable, NULL, 'not a whole FeatureCollection of polygons') AS problem",
+    ]
+
+
+def _collection_rows(files: DataFrame, has_right_type: str) -> DataFrame:
+    """The rows of each JSON object, with its ``type``, its ``feature_count`` and the columns beside its bytes."""
+    documents, carried = with_json(files, _FEATURE_COLLECTION), [name for name in files.columns if name != "file_bytes"]
     # How deeply coordinates nest depends on the type beside them, so they are read as text first.
     features = """
         transform(document.features, (feature, index) -> struct(
@@ -241,21 +283,18 @@ def _parse_geojson(downloads: DataFrame) -> DataFrame:
             ) AS polygons
         )) AS features
     """
-    readable = """
-        true <=> (type = 'FeatureCollection' AND forall(features, feature -> NOT feature.has_shape OR forall(
+    readable = f"""
+        true <=> ({has_right_type} AND forall(features, feature -> NOT feature.has_shape OR forall(
             flatten(flatten(feature.polygons)), point -> size(point) >= 2 AND forall(point, c -> abs(c) < double('inf'))
         ))) AS readable
     """
-    judged = documents.selectExpr("file_path", "document.type", features).selectExpr("*", readable)
+    judged = documents.selectExpr(*carried, "document.type", features).selectExpr("*", readable)
     names = "array_distinct(flatten(array_compact(transform(features, feature -> map_keys(feature.attributes)))))"
     described = judged.selectExpr(
-        "file_path",
-        f"IF(readable, {DEGREES}, NULL) AS epsg",
-        f"'EPSG:{DEGREES}' AS declared",
-        "true AS is_usable",
-        f"CAST(NULL AS {_SPLIT}) AS split",
-        f"IF(readable, {names}, NULL) AS columns",
-        "IF(readable, NULL, 'not a whole FeatureCollection of polygons') AS problem",
+        *carried,
+        "type",
+        "array_size(features) AS feature_count",
+        *_description(names),
         "concat(array(NULL), IF(readable, features, array())) AS entries",
     )
     rows = described.selectExpr("*", "inline_outer(entries)")

@@ -1,12 +1,16 @@
 """Files that are read in splits give what they give when read whole."""
 
+import io
+import json
 import random
 import struct
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from hedgerow.plans.ingest import ATTRIBUTES
-from hedgerow.sources import csv_files, downloads, splits, vectors
+from hedgerow.sources import csv_files, downloads, json_splits, splits, vectors
 from hedgerow.sources.csv_files import POINT_COLUMNS
 from hedgerow.sources.csv_splits import in_pieces
 from hedgerow.sources.vectors import VectorFiles
@@ -34,6 +38,11 @@ def in_folder(spark, tmp_path, monkeypatch):
     spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
 
 
+def results(found):
+    read = VectorFiles.read(found)
+    return tuples(read.features(ATTRIBUTES)), tuples(read.check(found, "code").drop("problem"))
+
+
 def test_split_vector_files_keep_their_features_numbers_and_faults(spark, in_folder):
     files = {"big.gpkg": geopackage(MANY), "none.gpkg": geopackage([])} | shapefile("small", FEATURES)
     for stem in ("big", "shuffled", "short", "late", "lone"):
@@ -45,10 +54,6 @@ def test_split_vector_files_keep_their_features_numbers_and_faults(spark, in_fol
     files["late.shp"] = files["late.shp"][:-8] + struct.pack("<d", float("nan"))
     del files["lone.prj"]
 
-    def results(found):
-        read = VectorFiles.read(found)
-        return tuples(read.features(ATTRIBUTES)), tuples(read.check(found, "code").drop("problem"))
-
     features, statuses = results(downloads_of(spark, files))
     assert len(features) == 90 + 3 + 2 * 86 and sum(status == "unreadable" for _, status, *_ in statuses) == 4
     for found in (in_folder(files), downloads_of(spark, files)):
@@ -64,6 +69,82 @@ def test_splits_are_of_about_the_size_asked_for():
     assert len(ranges) > 8 and [number for bounds in ranges for number in range(*bounds)] == list(range(1, 4501))
 
 
+def random_collection(seed):
+    """Forty features whose names look like JSON, between other members with lists, in any order and spacing."""
+    chance = random.Random(seed)
+
+    def feature(number):
+        name = "".join(chance.choices(['"', "\\", "\\\\\\", "},{", "]", "ô", ',"features":['], k=6))
+        shape = {"type": "Polygon", "coordinates": [[[0, 0], [number + 1, 0], [1, 1], [0, 0]]]} if number % 5 else None
+        properties = {"code": f"P{number}", "name": name} | ({"electors": number} if number > 30 else {})
+        return {"type": "Feature", "properties": properties, "geometry": shape}
+
+    members = [("type", "FeatureCollection"), ("features", list(map(feature, range(40)))), ("bbox", [0.125] * 60)]
+    others = list(map(feature, range(4)))
+    members += [("crs", {"features": others, "b": 1}), ('old"features', others), ("fea tures", others)]
+    chance.shuffle(members)
+    separators = [(",", ":"), (" , ", "  :\t ")][seed % 2]
+    return json.dumps(dict(members), indent=seed % 3 or None, separators=separators, ensure_ascii=seed < 2).encode()
+
+
+@pytest.mark.parametrize("split_bytes", [11, 600])
+def test_geojson_keeps_its_features_numbers_and_faults_at_any_cut(spark, in_folder, split_bytes):
+    files = {f"{seed}.geojson": random_collection(seed) for seed in range(5)}
+    plain, start = files["0.geojson"], b'{"type":"FeatureCollection","features":['
+    files |= {"marked.geojson": b"\xef\xbb\xbf" + plain, "none.geojson": start + b" " * 2000 + b"]}"}
+    # These are broken on purpose, each in one place.
+    broken = {
+        "cut.geojson": plain[:-1],
+        "twice.geojson": plain + plain,
+        "type.geojson": plain.replace(b"FeatureCollection", b"Topology"),
+        "late.geojson": plain.replace(b"[40,0]", b"[40]"),
+        "bytes.geojson": plain.replace(b"P39", b"P\xff"),
+        "comma.geojson": start + b"{}," * 600 + b" " * 700 + b"," + b" " * 700 + b",{}]}",
+    }
+    features, statuses = results(downloads_of(spark, files | broken))
+    assert len(features) == 6 * 40 and {path for path, status, *_ in statuses if status == "unreadable"} == set(broken)
+    found = in_folder(files | broken, split_bytes)
+    for split, whole in zip(results(found), (features, statuses)):
+        assert_same_rows(split, whole)
+
+    pieces = sorted(tuples(json_splits.in_pieces(found.where("file_path = '0.geojson'"), "features")))
+    shares = [json.loads(content)["features"] for *_, content in pieces]
+    assert sum(shares, []) == json.loads(plain)["features"] and max(map(len, shares)) <= 1 + split_bytes // 100
+
+
+def geoparquet_file(count, **described):
+    """Triangles in row groups of seven."""
+    shapes = [struct.pack("<BIII8d", 1, 3, 1, 4, 0, 0, number + 1, 0, 1, 1, 0, 0) for number in range(count)]
+    table = pa.table({"code": pa.array(map("P{}".format, range(count)), "string"), "outline": pa.array(shapes, "binary")})
+    geo = {"primary_column": "outline", "columns": {"outline": {"encoding": "WKB", **described}}, "note": " " * 3000}
+    pq.write_table(table.replace_schema_metadata({"geo": json.dumps(geo)}), written := io.BytesIO(), row_group_size=7)
+    return written.getvalue()
+
+
+def test_geoparquet_is_split_between_its_row_groups(spark, in_folder):
+    big = geoparquet_file(90, crs={"id": {"authority": "EPSG", "code": 27700}})
+    files = {"big.parquet": big, "degrees.parquet": geoparquet_file(30), "none.parquet": geoparquet_file(0)}
+    # These are broken on purpose, one of them only in its last row group.
+    last = pq.read_metadata(io.BytesIO(big)).row_group(12).column(1).data_page_offset
+    files |= {"cut.parquet": big[:-9], "late.parquet": big[:last] + b"\xff" * 9 + big[last + 9 :]}
+    features, statuses = results(downloads_of(spark, files))
+    assert len(features) == 120 and sum(status == "unreadable" for _, status, *_ in statuses) == 2
+    for found in (in_folder(files), downloads_of(spark, files)):
+        for split, whole in zip(results(found), (features, statuses)):
+            assert_same_rows(split, whole)
+    assert len(list(splits.plan("parquet", {"parquet": big}, SPLIT_BYTES))) > 4
+
+
+def test_a_failing_file_system_is_no_fault_of_the_file(monkeypatch):
+    class Failing(io.BytesIO):
+        def readinto(self, buffer):
+            raise OSError("connection reset")
+
+    monkeypatch.setattr(downloads, "open_part", lambda location: Failing(geoparquet_file(9)))
+    with pytest.raises(RuntimeError, match="file system"):
+        splits.parse("parquet", {"parquet": "file:/a.parquet"}, 0, 7)
+
+
 def random_csv(seed):
     """Records with quoted line breaks and commas, doubled quotes, and stray quotes inside plain fields."""
     chance = random.Random(seed)
