@@ -12,14 +12,14 @@ MAX_HOT_KEYS = 100_000
 
 
 def salted(
-    facts: DataFrame, dimension: DataFrame, key: str, like: DataFrame | None = None
+    facts: DataFrame, dimension: DataFrame, key: str, like: DataFrame | None = None, by: str = "*"
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides of a join a ``salted_key`` to join on, beside ``key`` or in its place.
 
     The facts of a frequent key, null included, are dealt out over several values, and its
     dimension rows repeated for each. The deal depends only on a row and its input partition, so
     a task that is run again deals the same way. Keys are counted in a pass over the facts, or over
-    a cheaper table with keys ``like`` theirs.
+    a cheaper table with keys ``like`` theirs. Rows are dealt ``by`` all their columns, or by those named.
     """
     like = facts if like is None else like
     hashed = F.xxhash64(key)
@@ -32,14 +32,14 @@ def salted(
         return marked.withColumn("salted_key", F.xxhash64(key, "_salt")).drop("_hot_key", "_salts", "_salt")
 
     return (
-        with_salt(facts, "pmod(xxhash64(*, spark_partition_id()), _salts)"),
+        with_salt(facts, f"pmod(xxhash64({by}, spark_partition_id()), _salts)"),
         with_salt(dimension, "explode_outer(sequence(0L, _salts - 1))"),
     )
 
 
 def look_up(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", strategy: str | None = None
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", strategy: str | None = None, by: str = "*"
 ) -> DataFrame:
     """An inner or left join on one column in which the facts may be heavily skewed; ``strategy`` is a join hint."""
-    facts, dimension = salted(facts, dimension, key)
+    facts, dimension = salted(facts, dimension, key, by=by)
     return facts.join(dimension.hint(strategy) if strategy else dimension, [key, "salted_key"], how).drop("salted_key")
