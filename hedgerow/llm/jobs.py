@@ -85,7 +85,8 @@ def store_token_ids(
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it passes the quality rules, with the counts behind the verdict."""
-    return QualityRules().assess(_texts(spark, data_dir)).drop("text")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return QualityRules().assess(documents).drop("text", "source")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Line-first quality rules, in built-in column functions only. Nothing is shuffled."""
+"""Line-first quality rules, in built-in functions only."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.llm.corpus import WORD, let, rewritten, with_fields, words_of
+from hedgerow.llm.templates import SiteTemplates, in_template
 
 SYMBOLS = r"[#*$%&|<>]"
 # A sentence ends in one of these marks, perhaps inside quotes or brackets. Chinese and Japanese need no space after it.
@@ -46,7 +47,8 @@ class QualityRules:
     Lines end at ``\\n``, and blank ones stay. Any other fails by the first of these rules that applies:
 
     - ``navigation``: it is one of the ``labels``, or has two or more menu separators, one per ``menu_entry_chars``.
-    - ``boilerplate``: it has at most ``notice_chars`` characters, and a copyright notice or one of the ``phrases``.
+    - ``boilerplate``: it has at most ``notice_chars`` characters, and holds a copyright notice or one of the
+      ``phrases``, or is on many pages of its own site, as ``templates`` defines.
     - ``symbols``: more than ``symbol_percent`` of it are the characters ``#*$%&|<>``.
     - ``shouting``: all its letters are capitals, and it doubles an exclamation or question mark.
     - ``unpunctuated``: more than half of it comes after its last sentence end.
@@ -56,8 +58,8 @@ class QualityRules:
     ``repeat_percent`` of them lie in runs of ``repeat_words`` that it has more than once.
 
     A null text has no words, stays null and is rejected, like a blank one. Texts of any length are
-    read whole. Each row is judged on its text alone, so ids may be null and rows may repeat. An empty
-    table gives an empty result.
+    read whole. Each row is judged on its text and its site alone, so ids may be null and rows may repeat.
+    An empty table gives an empty result.
     """
 
     loss_percent: int = 50
@@ -69,6 +71,7 @@ class QualityRules:
     notice_chars: int = 200
     labels: tuple[str, ...] = NAVIGATION_LABELS
     phrases: tuple[str, ...] = BOILERPLATE_PHRASES
+    templates: SiteTemplates = SiteTemplates()
 
     def assess(self, documents: DataFrame) -> DataFrame:
         """Every document with its cleaned ``text``, the counts behind the verdict, and ``kept``.
@@ -76,20 +79,24 @@ class QualityRules:
         ``base_failed`` is the verdict on words and repeats alone, and ``failed_rules`` lists the rules
         that removed a line. Other columns are carried over, unless they have the name of a result column.
         """
-        return with_fields(documents, self._assessment(F.col("text")))
+        documents, template = self.templates.attach(documents, self.notice_chars)
+        return with_fields(documents, self._assessment(F.col("text"), F.col(template))).drop(template)
 
     def clean(self, documents: DataFrame) -> DataFrame:
         """The documents that are kept, with their cleaned ``text`` and all their other columns."""
-        return rewritten(documents, self._assessment(F.col("text")), lambda outcome: outcome["kept"])
+        documents, template = self.templates.attach(documents, self.notice_chars)
+        assessment = self._assessment(F.col("text"), F.col(template))
+        return rewritten(documents, assessment, lambda outcome: outcome["kept"]).drop(template)
 
-    def failed_rule(self, line: Column) -> Column:
-        """The name of the first rule that a line fails, or null."""
+    def failed_rule(self, line: Column, template: Column | None = None) -> Column:
+        """The name of the first rule that a line fails, or null. ``template`` is that of the line's site."""
+        is_stock = F.lit(False) if template is None else in_template(line, template)
 
         def judge(length: Column) -> Column:
             is_label = line.rlike(f"^{_NO_WORDS}{_any_of(self.labels)}{_NO_WORDS}$")
             least_separators = F.greatest(F.lit(2), length / self.menu_entry_chars)
             is_menu = F.regexp_count(line, F.lit(MENU_SEPARATORS)) >= least_separators
-            is_notice = (length <= self.notice_chars) & line.rlike(f"{_COPYRIGHT}|{_any_of(self.phrases)}")
+            is_notice = (length <= self.notice_chars) & (is_stock | line.rlike(f"{_COPYRIGHT}|{_any_of(self.phrases)}"))
             in_sentences = F.length(F.regexp_extract(line, f"(?s)^.*{_SENTENCE_END}", 0))
             tests = [
                 is_label | is_menu,
@@ -102,9 +109,9 @@ class QualityRules:
 
         return F.when(line.rlike(WORD), let(F.length(line).cast("long"), judge))
 
-    def _assessment(self, text: Column) -> Column:
+    def _assessment(self, text: Column, template: Column) -> Column:
         def judge(line: Column) -> Column:
-            return F.struct(line.alias("line"), self.failed_rule(line).alias("rule"))
+            return F.struct(line.alias("line"), self.failed_rule(line, template).alias("rule"))
 
         def measure_words(words: Column) -> Column:
             return F.struct(F.size(words).cast("long").alias("all"), self._repeated_words(words).alias("repeated"))
