@@ -115,7 +115,8 @@ def test_geojson_keeps_its_features_numbers_and_faults_at_any_cut(spark, in_fold
 def geoparquet_file(count, **described):
     """Triangles in row groups of seven."""
     shapes = [struct.pack("<BIII8d", 1, 3, 1, 4, 0, 0, number + 1, 0, 1, 1, 0, 0) for number in range(count)]
-    table = pa.table({"code": pa.array(map("P{}".format, range(count)), "string"), "outline": pa.array(shapes, "binary")})
+    codes = pa.array([f"P{number}" for number in range(count)], pa.string())
+    table = pa.table({"code": codes, "outline": pa.array(shapes, pa.binary())})
     geo = {"primary_column": "outline", "columns": {"outline": {"encoding": "WKB", **described}}, "note": " " * 3000}
     pq.write_table(table.replace_schema_metadata({"geo": json.dumps(geo)}), written := io.BytesIO(), row_group_size=7)
     return written.getvalue()
