@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +27,25 @@ def components(links: DataFrame) -> DataFrame:
     """For each ``id`` at either end of the links ``a``-``b``, the smallest id that it reaches, as ``component``.
 
     In every round, each task unites a bounded share of the links under the member of least hash.
-    Every node moves to the least root that any task gave it, and links inside a root fall away.
-    New hashes in each round make the number of rounds logarithmic, however long the chains are.
-    The first round has a share for every core, and the last is the one in which no two have a node in common.
+    Every node moves to the least root that any task gave it. That root and the node's others, at most
+    one for each share, are the next round's links. New hashes in each round make the number of rounds
+    logarithmic, however long the chains are.
     """
-    links, remaining = scratch.checkpoint_and_count(links.select("a", "b"), "links")
-    labels = None
+    ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    links, remaining = scratch.checkpoint_and_count(ordered, "links")
+    rounds = []
     while True:
-        shares = max(math.ceil(remaining / LINKS_PER_TASK), 1 if labels else task_count(links.sparkSession))
-        offers = _unite(links.repartitionByRange(shares, "a", "b") if shares > 1 else links.coalesce(1), seed=remaining)
-        roots = offers.groupBy("id").agg(F.min_by("root", "rank").alias("component"), F.count("*").alias("offers"))
-        roots, found = scratch.checkpoint_and_measure(roots, "roots", "count_if(offers > 1) AS shared")
-        roots = roots.drop("offers")
-        labels = roots if labels is None else scratch.checkpoint(relabel(labels, "component", roots), "labels")
-        if not found["shared"]:
+        offers = _unite(_shared_out(links, remaining), seed=len(rounds))
+        roots = offers.groupBy("id").agg(F.min_by("root", "rank"), F.collect_set("root")).toDF("id", "a", "offered")
+        roots, found = scratch.checkpoint_and_measure(roots, "roots", "count_if(size(offered) > 1) AS disputed")
+        rounds.append(roots.selectExpr("id", "a AS component"))
+        if not found["disputed"]:
             break
-        moved = relabel(relabel(links, "a", roots), "b", roots).where("a != b")
-        ordered = moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links, remaining = scratch.checkpoint_and_count(ordered.distinct(), "links")
+        rivals = roots.selectExpr("a", "explode(offered) AS b").where("a != b")
+        links, remaining = scratch.checkpoint_and_count(rivals.distinct(), "links")
+    # From the last round backwards, so that the table of all nodes is joined only once.
+    labels = reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(rounds))
+    labels = scratch.checkpoint(labels, "labels")
     smallest = labels.groupBy("component").agg(F.min("id")).toDF("id", "component")
     return relabel(labels, "component", smallest)
 
@@ -54,6 +56,13 @@ def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_label", column)).select(frame.columns)
 
 
+def _shared_out(links: DataFrame, count: int) -> DataFrame:
+    """At least a share for every core. The links of one ``a`` are divided only as far as a task's bound requires."""
+    parts = max(math.ceil(count / LINKS_PER_TASK), 1)
+    part = F.pmod(F.xxhash64("b"), F.lit(parts))
+    return links.repartitionByRange(max(parts, task_count(links.sparkSession)), "a", part)
+
+
 def _unite(links: DataFrame, seed: int) -> DataFrame:
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for share in gathered(batches, lambda batch: len(batch) / (LINKS_PER_TASK + 1)):
