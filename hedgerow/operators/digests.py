@@ -6,15 +6,18 @@ sector. That depends on nothing but the row, so versions that were written apart
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.storage import scratch
+from hedgerow.storage import scratch, tables
+from hedgerow.storage.stages import Stages
 
 _FREE_CHARACTERS = 2
+# Readers of a table skip a folder of such a name.
+_OWN_DIGESTS = "_digests/ranges"
 
 
 class Version(NamedTuple):
@@ -24,6 +27,20 @@ class Version(NamedTuple):
     rows: DataFrame
     digests: DataFrame
 
+    @classmethod
+    def kept(cls, stages: Stages, name: str, key: Sequence[str], build: Callable[[], DataFrame]) -> Version:
+        """A stage's table, published in one piece with its digests. Both are built only if its inputs have changed."""
+        spark = stages.spark
+
+        def write(folder: str) -> None:
+            # A sort samples its input first, which would compute it twice.
+            rows = scratch.checkpoint(build(), "version")
+            tables.in_order(rows, key).write.parquet(folder)
+            range_digests(spark.read.schema(rows.schema).parquet(folder), key).write.parquet(f"{folder}/{_OWN_DIGESTS}")
+
+        path = stages.run(name, write)
+        return cls(path, tables.load(spark, path), spark.read.parquet(f"{path}/{_OWN_DIGESTS}"))
+
 
 class Differences(NamedTuple):
     """The ``old`` and ``new`` rows of the ranges that differ, and how many rows each version has in the others."""

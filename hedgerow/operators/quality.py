@@ -157,11 +157,12 @@ def _as_text(value: object) -> str | None:
     return None if value is None else str(value)
 
 
-def diff_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def diff_versions(old: DataFrame, new: DataFrame, key: str, equal_rows: int = 0) -> DataFrame:
     """Per field of either version: whether it was ``added``, ``removed``, ``changed`` or is ``unchanged``.
 
     Rows are matched by a unique ``key``. For that field ``values_changed`` counts the keys of only
-    one version; for the others, the matched rows that differ.
+    one version; for the others, the matched rows that differ. ``equal_rows`` is the number of
+    further rows that are known to be the same in both.
     """
     before = old.selectExpr("*", "true AS _in_old").alias("old")
     after = new.selectExpr("*", "true AS _in_new").alias("new")
@@ -176,8 +177,8 @@ def diff_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     totals = before.join(after, F.expr(f"old.`{key}` = new.`{key}`"), "full").selectExpr(
         f"array({', '.join(map(verdict, dict.fromkeys(old.columns + new.columns)))}) AS fields",
-        "count(_in_old) AS old_rows",
-        "count(_in_new) AS new_rows",
+        f"count(_in_old) + {equal_rows} AS old_rows",
+        f"count(_in_new) + {equal_rows} AS new_rows",
     )
     return totals.selectExpr("inline(fields)", "old_rows", "new_rows")
 

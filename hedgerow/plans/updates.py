@@ -5,11 +5,13 @@ The table of postcode changes is the whole feed so far, not only its news, so a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.functions.systems import GRID
-from hedgerow.operators import changes, converter, crosswalks, lookups, overlay, quality
+from hedgerow.operators import changes, converter, crosswalks, digests, lookups, overlay, quality
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers
 from hedgerow.operators.locate import POSITION, locate_once
@@ -22,6 +24,7 @@ from hedgerow.sources import geoparquet
 from hedgerow.sources.inputs import DISTRICTS, NEW_SEATS, Inputs
 from hedgerow.storage import scratch, tables
 from hedgerow.storage.keyed import KeyedTable
+from hedgerow.storage.stages import Stages
 
 
 def _unchanged_points(inputs: Inputs) -> DataFrame:
@@ -112,17 +115,25 @@ def convert_postcodes_as_of(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def diff_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare the point table before and after the changes, and write the entry for its change log."""
-    folder, inputs = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir)
+    """Compare the point table before and after the changes, and write the entry for its change log.
+
+    A version is written again only if its inputs have changed, and only the key ranges whose digests differ are joined.
+    """
+    folder, inputs, key = scratch.output_folder(spark, out_dir), Inputs(spark, data_dir), "postcode"
 
-    def new_version() -> DataFrame:
-        merged = changes.upsert(_unchanged_points(inputs), _deciding_changes(inputs))
-        return tables.save(merged, f"{folder}/new/points.parquet")
+    def version(name: str, build: Callable[[], DataFrame], *sources: str) -> digests.Version:
+        stages = Stages.over(spark, f"{folder}/{name}", map(inputs.path, sources))
+        return digests.Version.kept(stages, "points.parquet", [key], build)
 
-    def old_version() -> DataFrame:
-        return tables.save(inputs.table("postcode_points").distinct(), f"{folder}/old/points.parquet")
+    def merged() -> DataFrame:
+        return changes.upsert(_unchanged_points(inputs), _deciding_changes(inputs))
 
-    old, new = side_by_side(spark, old_version, new_version)
-    differences = tables.save(quality.diff_versions(old, new, "postcode"), f"{folder}/differences.parquet")
+    versions = side_by_side(
+        spark,
+        lambda: version("old", inputs.table("postcode_points").distinct, "postcode_points"),
+        lambda: version("new", merged, "postcode_points", "postcode_changes"),
+    )
+    old, new, equal_rows = digests.differences(*versions, [key])
+    differences = tables.save(quality.diff_versions(old, new, key, equal_rows), f"{folder}/differences.parquet")
     tables.save_document(spark, f"{folder}/change_log.json", quality.change_log_entry(differences))
     return differences
