@@ -31,18 +31,15 @@ def components(links: DataFrame) -> DataFrame:
     one for each share, are the next round's links. New hashes in each round make the number of rounds
     logarithmic, however long the chains are.
     """
-    ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    links, remaining = scratch.checkpoint_and_count(ordered, "links")
-    rounds = []
-    while True:
+    links, remaining = scratch.checkpoint_and_count(links.select("a", "b"), "links")
+    links, rounds = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "xxhash64(a, b) AS salt"), []
+    while remaining or not rounds:
         offers = _unite(_shared_out(links, remaining), seed=len(rounds))
         roots = offers.groupBy("id").agg(F.min_by("root", "rank"), F.collect_set("root")).toDF("id", "a", "offered")
-        roots, found = scratch.checkpoint_and_measure(roots, "roots", "count_if(size(offered) > 1) AS disputed")
+        roots, found = scratch.checkpoint_and_measure(roots, "roots", "sum(size(offered) - 1) AS rivals")
         rounds.append(roots.selectExpr("id", "a AS component"))
-        if not found["disputed"]:
-            break
-        rivals = roots.selectExpr("a", "explode(offered) AS b").where("a != b")
-        links, remaining = scratch.checkpoint_and_count(rivals.distinct(), "links")
+        links = roots.selectExpr("a", "explode(offered) AS b", "xxhash64(id) AS salt").where("a != b")
+        remaining = found["rivals"]
     # From the last round backwards, so that the table of all nodes is joined only once.
     labels = reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(rounds))
     labels = scratch.checkpoint(labels, "labels")
@@ -59,8 +56,8 @@ def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _shared_out(links: DataFrame, count: int) -> DataFrame:
     """At least a share for every core. The links of one ``a`` are divided only as far as a task's bound requires."""
     parts = max(math.ceil(count / LINKS_PER_TASK), 1)
-    part = F.pmod(F.xxhash64("b"), F.lit(parts))
-    return links.repartitionByRange(max(parts, task_count(links.sparkSession)), "a", part)
+    parted = links.selectExpr("a", "b", f"pmod(salt, {parts}) AS part")
+    return parted.repartitionByRange(max(parts, task_count(links.sparkSession)), "a", "part").drop("part")
 
 
 def _unite(links: DataFrame, seed: int) -> DataFrame:
