@@ -118,10 +118,16 @@ def _plain_blocks(documents: DataFrame, tokenizer: bytes, end_id: int) -> DataFr
                 yield [[value] for value in (part["run"][0].as_py(), number, start, len(ids), *listed, *_pack(ids))]
                 number, start = number + 1, start + len(ids)
 
-    ordered = documents.select("doc_id", "text").orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     columns = "run int, number int, start long, n_ids long, doc_ids array<long>, sizes array<long>"
     columns += ", counts array<struct<id: int, count: long>>, packed binary"
-    return map_batches(ordered.withColumn("run", F.spark_partition_id()), tokenize, columns)
+    return map_batches(_in_runs(documents), tokenize, columns)
+
+
+def _in_runs(documents: DataFrame) -> DataFrame:
+    """The texts in order, each with its task's ``run``. The last key spreads the copies of one row over many runs."""
+    texts = documents.select("doc_id", "text", F.spark_partition_id().alias("run"))
+    ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "run")
+    return ordered.withColumn("run", F.spark_partition_id())
 
 
 def _pack(ids: np.ndarray) -> tuple[list, bytes]:

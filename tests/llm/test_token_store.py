@@ -116,3 +116,13 @@ def test_a_rerun_replaces_the_store_and_a_stopped_run_leaves_it(spark, out, monk
     with pytest.raises(ValueError, match="integer doc_id"):
         token_store.write_tokens(spark.sql("SELECT 'a' AS doc_id, '' AS text"), out, DEFINITION, end_id=2)
     assert token_store.read_tokens(spark, out).count() == 2
+
+
+def test_the_copies_of_one_row_are_encoded_by_several_tasks(spark, out):
+    copies = spark.range(4000, numPartitions=8).selectExpr("7L AS doc_id", "'the same' AS text")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert max(rows for _, rows in tuples(token_store._in_runs(copies).checkpoint().groupBy("run").count())) <= 1500
+        token_store.write_tokens(copies, out, DEFINITION, 2)
+    size = len(ids_of("the same")) + 1
+    found = token_store.read_checksums(spark, out).select("doc_id", "start", "n_tokens")
+    assert sorted(tuples(found)) == [(7, number * size, size) for number in range(4000)]
