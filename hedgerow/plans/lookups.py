@@ -13,6 +13,7 @@ from hedgerow.functions.systems import DEGREES
 from hedgerow.operators import harmonise, learning, lookups
 from hedgerow.operators.batches import spread_if_small
 from hedgerow.operators.ground import Ground, trapezoids
+from hedgerow.operators.isolation import strays
 from hedgerow.operators.layers import Layers
 from hedgerow.operators.locate import POSITION, locate, locate_once, near_other_areas, nearest_area
 from hedgerow.operators.nearest import distinct_sites, nearest_site
@@ -144,6 +145,19 @@ def near_border_postcodes(spark: SparkSession, data_dir: str, radius: float = 10
     return named_after(flagged, own_code=NEW_SEATS)
 
 
+def geocode_accuracy_audit(spark: SparkSession, data_dir: str, radius: float = 250.0) -> DataFrame:
+    """Flag postcodes that lie far from every other postcode of their sector, and so may be misplaced.
+
+    Each comes with the number of those others and its distance from their centre. Postcodes that
+    are malformed, have no position or are the only one of their sector are not judged.
+    """
+    cleaned = Inputs(spark, data_dir).points().withColumn("cleaned", postcodes.clean("postcode"))
+    usable = cleaned.where(lookups.has_position() & postcodes.is_well_formed("cleaned"))
+    points = usable.withColumn("sector", postcodes.sector("cleaned")).drop("cleaned").distinct()
+    found = strays(scratch.checkpoint(points, "points"), "sector", POSITION, radius)
+    return found.withColumnsRenamed({"others": "other_postcodes", "distance": "from_centre_m"})
+
+
 def reverse_geocode(spark: SparkSession, data_dir: str, deliveries_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give records that carry only coordinates their ``nearest_postcode``, however far it is, and their seat.
 
