@@ -53,6 +53,8 @@ DETECTORS = (
 )
 # A blank line ends a scope.
 _SCOPE_END = Detector("scope_end", None, r"\n[\x20\t\r]*\n")
+_MATCHES = """array<struct<rank: int, kind: string, role: string, weak: boolean,
+                           number: int, length: int, advance: int, accepted: boolean>>"""
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, linked: boolean>>"
 
 
@@ -96,9 +98,17 @@ class CredentialScan:
 
     def _parts(self, texts: DataFrame) -> DataFrame:
         """Every match with its ``start``, its ``end`` and the number of its ``scope``."""
-        found = F.concat(*(_matches(detector, rank) for rank, detector in enumerate(self.detectors)))
-        # Paragraphs matter only in the few documents that have a match.
-        marks = let(found, lambda some: F.when(F.size(some) > 0, F.concat(some, _matches(_SCOPE_END, -1))))
+        everywhere, beside_secrets = [], [_matches(_SCOPE_END, -1)]
+        for rank, detector in enumerate(self.detectors):
+            needs_secret = detector.weak and detector.role != SECRET
+            (beside_secrets if needs_secret else everywhere).append(_matches(detector, rank))
+
+        def completed(found: Column) -> Column:
+            """Paragraphs, weak identifiers and weak endpoints matter only in the few texts that may hold a secret."""
+            has_secret = F.exists(found, lambda part: part["accepted"] & (part["role"] == SECRET))
+            return F.when(has_secret, F.concat(found, *beside_secrets)).otherwise(found)
+
+        marks = let(F.concat(F.array().cast(_MATCHES), *everywhere), completed)
         matches = texts.select("doc", F.inline(marks)).repartition("doc")
 
         end = F.sum("advance").over(Window.partitionBy("doc", "rank").orderBy("number"))

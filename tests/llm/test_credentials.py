@@ -5,7 +5,9 @@ import re
 from collections import Counter
 from itertools import product
 
-from hedgerow.llm.credentials import DETECTORS, ENDPOINT, SECRET, CredentialScan
+import pytest
+
+from hedgerow.llm.credentials import DETECTORS, ENDPOINT, SECRET, CredentialScan, Detector
 from tests.llm import samples
 from tests.llm.samples import documents
 
@@ -82,6 +84,16 @@ def test_a_text_of_nothing_but_credentials_is_scanned_whole(spark):
     }
 
 
+def test_logins_and_addresses_are_sought_only_in_texts_that_may_hold_a_secret(spark):
+    # This condition is no valid pattern, so it fails the job wherever the detector finds a match.
+    tripwire = Detector("tripwire", ENDPOINT, "example", "(", weak=True)
+    scan = CredentialScan(detectors=(*DETECTORS, tripwire))
+    rows = sorted(scan.find(documents(spark, [URL, f"{URL} {ACCESS}"])).collect())
+    assert [len(row.secrets) for row in rows] == [0, 1]
+    with pytest.raises(Exception, match="INVALID_PARAMETER_VALUE.PATTERN"):
+        scan.find(documents(spark, [f"{URL} {HEX}"]))
+
+
 def test_odd_rows(spark):
     odd = samples.odd_documents(spark).replace(samples.COPIED, ACCESS, "text")
     rows = CredentialScan().find(odd).collect()
