@@ -17,6 +17,9 @@ from hedgerow.llm.signatures import Banding, min_hash
 from hedgerow.llm.similarity import Similarity, neighbourhoods, similar_groups
 from hedgerow.storage import scratch
 
+# About so many shingles of characters start in a word and the space after it.
+_SHINGLES_PER_WORD = 6
+
 
 @dataclass(frozen=True)
 class FuzzyLines:
@@ -86,7 +89,8 @@ class FuzzyLines:
         members = neighbourhoods(lines.select("id", "text"), self._band_keys, keys)
         chosen = firsts.join(members, "id", "left_semi").groupBy("id").agg(F.min("place").alias("place"))
         candidates = scratch.checkpoint(chosen, "candidates")
-        groups = similar_groups(members, _texts_of(candidates, corpus), Similarity(self._shingle, self.percent))
+        similarity = Similarity(self._shingle, self.percent, _SHINGLES_PER_WORD)
+        groups = similar_groups(members, _texts_of(candidates, corpus), similarity)
 
         grouped = groups.join(candidates, "id")
         leaders = grouped.groupBy("component").agg(F.min("place").alias("place"))

@@ -1,8 +1,8 @@
 """From MinHash bands to groups of similar texts, with every link confirmed on the full shingle sets.
 
 Candidate pairs are never listed. The texts that share a band key form a *neighbourhood*, named by
-their smallest id, and are sent to a *meeting* of bounded size. There they are compared, and only
-enough links to span each group come back.
+their smallest id. Those that pass its ``screening`` are sent to a *meeting* of bounded size. There they
+are compared, and only enough links to span each group come back.
 
 A neighbourhood too large for one meeting, a *crowd*, is dealt into blocks. A few envoys attend all
 of them, so any number of near copies becomes one group in linear time. Members that are left
@@ -10,7 +10,7 @@ outside a crowd's main group then meet all its other members, block by block, so
 
 That would be quadratic for texts made from one template, which crowd together without being linked.
 Where it would take more than a few meetings each, they are therefore grouped anew by their rarest
-shingles, which loses no link either.
+shingles, which loses no link either. That grouping is used if it sends less text to meetings.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from hedgerow.kernels.arrays import component_labels, run_starts
 from hedgerow.llm.components import components, relabel
 from hedgerow.llm.corpus import map_batches, slices
 from hedgerow.llm.hashing import Runs, distinct
+from hedgerow.llm.screening import bitmaps, possible_groups
 from hedgerow.llm.sieve import as_records, shared_records
 from hedgerow.operators.skew import look_up
 from hedgerow.storage import scratch
@@ -38,8 +39,10 @@ BLOCK_BYTES = 1 << 20
 BLOCK_MEMBERS = 512
 # The envoys of a crowd weigh as much as one such part of a block.
 ENVOY_PART = 32
-# Further meetings per text that cost about as much as regrouping it.
+# Further meetings per text that cost about as much as regrouping it, if it has one shingle per word.
 SEATS_PER_TEXT = 4
+# A neighbourhood with more members is not screened, and goes to its meetings as it is.
+SCREENED_MEMBERS = 1 << 13
 _MATRIX_CELLS = 1 << 21
 # Up to this many comparisons per set, merging two sets at a time is cheaper than a matrix product.
 _MERGES_PER_SET = 2
@@ -52,6 +55,8 @@ class Similarity:
 
     shingle: Callable[[pa.Array], Runs]
     percent: int
+    shingles_per_word: int = 1
+    """Roughly. It decides only how texts are brought together, not which are linked."""
 
     def holds(self, shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
         return 100 * shared >= self.percent * (size_a + size_b - shared)
@@ -91,9 +96,35 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity)
     """
     weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_MEMBERS)) / BLOCK_BYTES
     texts = scratch.checkpoint(texts.select("id", "text", F.least(weight, F.lit(1)).alias("weight")), "texts")
+    members = scratch.checkpoint(_screened(members, texts, similarity), "members")
     return _groups(members, texts, similarity, may_regroup=True)
 
 
+def _screened(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Neighbourhoods cut into the parts that no link can leave, without the members that are then alone."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for part in slices(batches, "text"):
+            sets = distinct(similarity.shingle(part["text"]))
+            yield part["id"], sets.sizes, bitmaps(sets).to_lists()
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for part in _whole_meetings(slices(batches, "bits")):
+            meetings, ids, sizes = (part[name].to_numpy() for name in ("meeting", "id", "size"))
+            labels = possible_groups(meetings, sizes, Runs.from_lists(part["bits"]), similarity.percent)
+            pivots, accompanied = ids.copy(), np.bincount(labels)[labels] > 1
+            np.minimum.at(pivots, labels, ids)
+            yield pivots[labels[accompanied]], ids[accompanied]
+
+    large = members.groupBy("pivot").count().where(F.col("count") > SCREENED_MEMBERS)
+    large, found = scratch.checkpoint_and_count(large, "crowds")
+    small = look_up(members, large, "pivot").where("count IS NULL") if found else members
+    seated = small.join(map_batches(texts, draw, "id long, size long, bits array<long>").hint("merge"), "id")
+    seated = seated.selectExpr("pivot AS meeting", "id", "size", "bits").repartition("meeting")
+    parts = map_batches(seated.sortWithinPartitions("meeting", "size"), screen, "pivot long, id long")
+    return (parts.union(look_up(members, large, "pivot", "inner").select("pivot", "id")) if found else parts).distinct()
+
+
 def _groups(members: DataFrame, texts: DataFrame, similarity: Similarity, may_regroup: bool) -> DataFrame:
     weighed = scratch.checkpoint(members.join(texts.select("id", "weight"), "id"), "weighed")
     blocks = weighed.groupBy("pivot").agg(F.ceil(F.sum("weight")).alias("blocks"))
@@ -105,15 +136,26 @@ def _groups(members: DataFrame, texts: DataFrame, similarity: Similarity, may_re
     crowded = look_up(weighed, crowds.select("pivot"), "pivot", "inner").withColumn("node", F.col("id"))
     crowded = _with_blocks(_merge_crowds(scratch.checkpoint(relabel(crowded, "node", groups), "crowded")))
     regrouped = []
-    loose = crowded.where("outer_blocks > 1").groupBy("id").agg(F.expr("sum(met_blocks) AS seats"))
-    if may_regroup and (loose.agg(F.avg("seats")).first()[0] or 0) > SEATS_PER_TEXT:
-        finer = _by_rarest_shingles(texts.join(loose, "id", "left_semi"), similarity)
+    if may_regroup and (finer := _regrouped(crowded.where("outer_blocks > 1"), texts, similarity)):
         regrouped, crowded = [_groups(finer, texts, similarity, may_regroup=False)], crowded.where("outer_blocks = 1")
     further = reduce(DataFrame.union, regrouped, _meet(_further_meetings(crowded), texts, similarity))
     further, found = scratch.checkpoint_and_count(further, "links")
     return components(groups.toDF("a", "b").union(further)) if found else groups
 
 
+def _regrouped(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
+    """Finer neighbourhoods for the members of some crowds, or None if their further meetings cost less.
+
+    A long text has few rare shingles of characters, and would be in thousands of such neighbourhoods.
+    """
+    loose = crowded.groupBy("id", "weight").agg(F.expr("sum(met_blocks) AS seats"))
+    seats, weight = loose.selectExpr("avg(seats)", "sum(seats * weight)").first()
+    if (seats or 0) <= SEATS_PER_TEXT * similarity.shingles_per_word:
+        return None
+    finer = _by_rarest_shingles(texts.join(loose, "id", "left_semi"), similarity)
+    return finer if (finer.join(loose, "id").agg(F.sum("weight")).first()[0] or 0) < weight else None
+
+
 def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Neighbourhoods in which every two linked texts meet, by prefix and position filters (Xiao and others, 2008).
 
