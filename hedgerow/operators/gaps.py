@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from hedgerow.functions.geometry import BOX
 from hedgerow.kernels.outline import valid_shapes
-from hedgerow.kernels.pieces import PIECE, corners
+from hedgerow.kernels.packing import unpack
+from hedgerow.kernels.pieces import corners
 from hedgerow.kernels.shapes import Shapes
 from hedgerow.operators import borders, graph, reshape
 from hedgerow.operators.batches import spread
@@ -83,7 +84,7 @@ def _uncovered_parts(layers: Layers) -> DataFrame:
 
     def cut_out(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         layer, is_open, *box = (value.as_py() for value in key)
-        pieces = np.frombuffer(b"".join(sorted(rows["pieces"].drop_null().to_pylist())), PIECE)
+        pieces, _ = unpack(sorted(rows["pieces"].drop_null().to_pylist()))
         numbers, described = reshape.described_rows(_free_polygons(np.add(box, _OFFSET), pieces))
         codes = [f"{_PART}{layer} {box[0]} {box[1]} {number}" for number in numbers]
         return pa.table([[layer] * len(codes), codes, [is_open] * len(codes), *described], schema=schema)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hedgerow.kernels import packing
 from hedgerow.operators.grid import Grid
 from hedgerow.operators.ground import Ground
 from hedgerow.operators.layers import Layers
@@ -41,7 +42,7 @@ class TileIndex:
             BlockTable.write(tiles, _coarse_cell(ground.grid, "x", "y"), f"{version}/tiles")
             ground.grid.write(spark, f"{version}/grid")
 
-        state = once(lambda: [CELLS_PER_SIDE, sorted(layers.digests().items())])
+        state = once(lambda: [CELLS_PER_SIDE, packing.FORMAT, sorted(layers.digests().items())])
         path, _ = side_by_side(spark, lambda: Stages(spark, folder, state).run("_stages/tile_index", write), state)
         return cls(layers, BlockTable.read(spark, f"{path}/tiles"), Grid.read(spark, f"{path}/grid"))
 
