@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from hedgerow.kernels.arrays import bounded_ranges, offsets
-from hedgerow.session import setting, ship_package
+from hedgerow.session import ship_package, tidy_shuffles
 from hedgerow.storage import scratch
 
 # A word is a run of anything but ASCII white space.
@@ -66,7 +66,7 @@ def rewritten(frame: DataFrame, outcome: Column, keep: Callable[[Column], Column
 
 def settle(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
     """Store the outcome of several steps. Each step's shuffle files go when it ends, and their tables at the end."""
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with tidy_shuffles(spark):
         return scratch.distil(spark, build, label)
 
 

@@ -20,7 +20,7 @@ from hedgerow.plans.geography import PAIRS, Geography
 from hedgerow.plans.lookups import as_point_file_rows
 from hedgerow.plans.overlaps import stored_crosswalks
 from hedgerow.plans.seats import seat_rules, seat_table
-from hedgerow.session import local_rows, once, side_by_side
+from hedgerow.session import local_rows, once, side_by_side, tidy_shuffles
 from hedgerow.sources import geoparquet, packages
 from hedgerow.sources.inputs import DATA_ZONES, DISTRICTS, NEW_SEATS, OLD_SEATS, PUBLISHERS, SMALL_AREAS, Inputs
 from hedgerow.sources.packages import Resource
@@ -165,8 +165,9 @@ def release_change_log(
         deciding = changes.deciding_changes(inputs.table("postcode_changes"))
         publish(new, scratch.checkpoint(changes.upsert(inputs.points().distinct(), deciding), "points"))
 
-    side_by_side(spark, publish_old, publish_new)
-    return log_changes(spark, f"{folder}/releases/{old}", f"{folder}/releases/{new}", f"{folder}/change_log")
+    with tidy_shuffles(spark), scratch.scope(spark):
+        side_by_side(spark, publish_old, publish_new)
+        return log_changes(spark, f"{folder}/releases/{old}", f"{folder}/releases/{new}", f"{folder}/change_log")
 
 
 def full_release_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,16 @@
 """What the large jobs shuffle and store."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 
 from hedgerow.kernels import packing, pieces
 from hedgerow.operators import reshape
+from hedgerow.plans import release
+from hedgerow.storage import files, scratch
 from tests.shapes import rectangle
 from tests.support import layers_of, tuples
 
@@ -14,6 +19,27 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_bytes(frame):
+    return sum(Path(urlparse(name).path).stat().st_size for name in frame.inputFiles())
+
+
+def numbered_postcodes(spark):
+    return spark.range(50_000).selectExpr("'AB' || (id DIV 400) || ' ' || conv(id % 400, 10, 26) AS postcode")
+
+
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """The path of each intermediate result, and whether its shuffle files go as soon as it is written."""
+    seen, store = {}, scratch._store
+
+    def noting(frame, path):
+        seen[path] = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "true"
+        return store(frame, path)
+
+    monkeypatch.setattr(scratch, "_store", noting)
+    return seen
+
+
 def test_packed_pieces_come_back_bit_for_bit_in_any_company():
     chance = np.random.default_rng(0)
     odd = [0.0, -0.0, np.nan, np.inf, -np.inf, 1e300, 5e-324, -0.25, 2.0**31, 1 - 2.0**31, 2.0**31 - 1]
@@ -36,3 +62,13 @@ def test_dissolved_shapes_are_shuffled_once_and_never_joined(spark):
     # The other shuffle is of the counts.
     assert len(re.findall("Exchange", plan)) == 2 and "Join" not in plan
     assert tuples(united.select("layer", "area", "area_count")) == [("A", 8.0, 2)]
+
+
+def test_an_intermediate_table_takes_few_bytes_a_row(spark):
+    assert stored_bytes(scratch.checkpoint(numbered_postcodes(spark), "postcodes")) < 3 * 50_000
+
+
+def test_comparing_releases_leaves_no_intermediate_results(spark, tiny, out, steps):
+    found = release.release_change_log(spark, tiny.folder, out)
+    assert steps and all(steps.values()) and not any(files.exists(spark, path) for path in steps)
+    assert found.count() == 7
