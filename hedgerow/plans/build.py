@@ -114,7 +114,7 @@ class Build:
         points = tables.load(self.spark, path).select("postcode", *POSITION, *placed) if placed else outdated.points()
         points = containing_areas(points, outdated.ground, dict(zip(unplaced, unplaced)), like=outdated.inputs.points())
         with tables.new_version(self.spark, path) as version:
-            points.write.parquet(version)
+            scratch.compressed(points).parquet(version)
             for name in names:
                 self.lookup_stages([name]).stamp(version)
         return tables.load(self.spark, path, points.schema).select("postcode", *POSITION, *names)

@@ -19,7 +19,7 @@ from hedgerow.operators.pairs import stack
 from hedgerow.operators.tile_index import TileIndex
 from hedgerow.plans.build import POPULATION, Build
 from hedgerow.plans.geography import PAIRS, Geography, named_after
-from hedgerow.session import side_by_side
+from hedgerow.session import side_by_side, tidy_shuffles
 from hedgerow.sources import geoparquet
 from hedgerow.sources.inputs import DISTRICTS, NEW_SEATS, Inputs
 from hedgerow.storage import scratch, tables
@@ -89,14 +89,17 @@ def correct_layer_overlaps(
         geoparquet.write(overlay.without_overlaps(Ground.of(inputs.layers(layer))).areas, version, GRID)
 
     uncorrected = old.lookup_stages(old.geography.names, POPULATION)
-    before, corrected = side_by_side(
-        spark,
-        lambda: uncorrected.table("uncorrected_crosswalks.parquet", lambda: entries(old)),
-        lambda: old.stages([layer]).run(f"{layer}_corrected.parquet", write_corrected),
-    )
+    with tidy_shuffles(spark), scratch.scope(spark):
+        before, corrected = side_by_side(
+            spark,
+            lambda: uncorrected.table("uncorrected_crosswalks.parquet", lambda: entries(old)),
+            lambda: old.stages([layer]).run(f"{layer}_corrected.parquet", write_corrected),
+        )
     revised = Layers.declare(geoparquet.read(spark, corrected, pattern=tables.OWN_FILES), "area_code", layer)
     others = Layers(inputs.layers().areas.where(F.col("layer") != layer), GRID)
-    return crosswalks.changed_entries(before, entries(Build(Geography(inputs, PAIRS, layers=others + revised), folder)))
+    with tidy_shuffles(spark), scratch.scope(spark):
+        after = entries(Build(Geography(inputs, PAIRS, layers=others + revised), folder))
+    return crosswalks.changed_entries(before, after)
 
 
 def postcode_seat_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

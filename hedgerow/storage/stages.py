@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hedgerow.storage import files, tables
+from hedgerow.storage import files, scratch, tables
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class Stages:
         if path := self.finished(name):
             return tables.load(self.spark, path)
         frame = tables.in_order(build(), order_by)
-        return tables.load(self.spark, self._write(name, frame.write.parquet), frame.schema)
+        return tables.load(self.spark, self._write(name, scratch.compressed(frame).parquet), frame.schema)
 
     def stamp(self, version: str) -> None:
         """Mark a folder that is being written as made from these inputs. It may bear the stamps of others too."""

@@ -9,8 +9,9 @@ import pytest
 
 from hedgerow.kernels import packing, pieces
 from hedgerow.operators import reshape
-from hedgerow.plans import release
+from hedgerow.plans import release, updates
 from hedgerow.storage import files, scratch
+from hedgerow.storage.stages import Stages
 from tests.shapes import rectangle
 from tests.support import layers_of, tuples
 
@@ -72,3 +73,14 @@ def test_comparing_releases_leaves_no_intermediate_results(spark, tiny, out, ste
     found = release.release_change_log(spark, tiny.folder, out)
     assert steps and all(steps.values()) and not any(files.exists(spark, path) for path in steps)
     assert found.count() == 7
+
+
+def test_a_stage_takes_few_bytes_a_row(spark, out):
+    stored = Stages(spark, out, lambda: None).table("lookup.parquet", lambda: numbered_postcodes(spark), ["postcode"])
+    assert stored_bytes(stored) < 3 * 50_000
+
+
+def test_correcting_a_layer_leaves_no_intermediate_results(spark, tiny, out, steps):
+    found = updates.correct_layer_overlaps(spark, tiny.folder, out)
+    assert steps and all(steps.values()) and not any(files.exists(spark, path) for path in steps)
+    assert {row.outcome for row in found.collect()} <= {"added", "removed", "changed"}
