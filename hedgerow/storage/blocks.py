@@ -28,7 +28,7 @@ class BlockTable:
         blocks = min(max(input_bytes(frame) // BLOCK_BYTES, MIN_BLOCKS), MAX_BLOCKS)
         # Unlike a repartition, this shares a very large block among tasks.
         placed = frame.selectExpr("*", _block(key, blocks)).hint("rebalance", "block")
-        placed.write.options(**scratch.plain_columns(frame)).parquet(folder, partitionBy="block")
+        scratch.compressed(placed).options(**scratch.plain_columns(frame)).parquet(folder, partitionBy="block")
         layout = {"blocks": blocks, "schema": placed.schema.toNullable().toDDL()}
         tables.write_json(frame.sparkSession, f"{folder}/{_LAYOUT}", layout)
 

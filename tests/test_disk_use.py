@@ -9,10 +9,11 @@ import pytest
 
 from hedgerow.kernels import packing, pieces
 from hedgerow.operators import reshape
+from hedgerow.operators.tile_index import TileIndex
 from hedgerow.plans import release, updates
 from hedgerow.storage import files, scratch
 from hedgerow.storage.stages import Stages
-from tests.shapes import rectangle
+from tests.shapes import jagged_coast, rectangle
 from tests.support import layers_of, tuples
 
 
@@ -84,3 +85,16 @@ def test_correcting_a_layer_leaves_no_intermediate_results(spark, tiny, out, ste
     found = updates.correct_layer_overlaps(spark, tiny.folder, out)
     assert steps and all(steps.values()) and not any(files.exists(spark, path) for path in steps)
     assert {row.outcome for row in found.collect()} <= {"added", "removed", "changed"}
+
+
+def bytes_a_piece(bundles):
+    packed = [row.pieces for row in bundles.select("pieces").collect()]
+    return sum(map(len, packed)) / len(packing.unpack(packed)[0])
+
+
+def test_a_tile_index_is_small_and_is_written_anew_for_another_format(spark, out, monkeypatch):
+    layers = layers_of(spark, A={"island": [[jagged_coast(2000)]]})
+    tiles = TileIndex.kept(layers, out).whole().bundles
+    assert bytes_a_piece(tiles) < pieces.PIECE.itemsize / 3
+    monkeypatch.setattr(packing, "FORMAT", packing.FORMAT + 1)
+    assert not set(tiles.inputFiles()) & set(TileIndex.kept(layers, out).whole().bundles.inputFiles())
