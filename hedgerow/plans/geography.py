@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.operators import crosswalks, lookups, overlay, population
+from hedgerow.operators.batches import distinct_rows
 from hedgerow.operators.bundles import TILES
 from hedgerow.operators.grid import Grid
 from hedgerow.operators.ground import Ground, hulls, trapezoids
@@ -87,7 +88,7 @@ class Geography:
         Other ``postcodes`` may take the place of that table.
         """
         postcodes = postcodes or self.inputs.points(*columns)
-        return postcodes.distinct().unionByName(self.proxy_points(), allowMissingColumns=True)
+        return distinct_rows(postcodes).unionByName(self.proxy_points(), allowMissingColumns=True)
 
     def contained(self, *columns: str, postcodes: DataFrame | None = None) -> DataFrame:
         """The ``points`` with, for each layer, the array of codes that they are inside."""

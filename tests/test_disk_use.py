@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 
 from hedgerow.kernels import packing, pieces
-from hedgerow.operators import reshape
+from hedgerow.operators import batches, reshape
 from hedgerow.operators.tile_index import TileIndex
 from hedgerow.plans import release, updates
+from hedgerow.plans.geography import Geography
 from hedgerow.storage import files, scratch
 from hedgerow.storage.stages import Stages
 from tests.shapes import jagged_coast, rectangle
-from tests.support import layers_of, tuples
+from tests.support import assert_same_rows, layers_of, tuples
 
 
 def plan_of(frame):
@@ -98,3 +99,12 @@ def test_a_tile_index_is_small_and_is_written_anew_for_another_format(spark, out
     assert bytes_a_piece(tiles) < pieces.PIECE.itemsize / 3
     monkeypatch.setattr(packing, "FORMAT", packing.FORMAT + 1)
     assert not set(tiles.inputFiles()) & set(TileIndex.kept(layers, out).whole().bundles.inputFiles())
+
+
+def test_copies_of_points_are_dropped_in_tasks_of_bounded_size(spark, tiny, monkeypatch):
+    geography = Geography.of_layers(spark, tiny.folder, "PARL25")
+    given, proxies = geography.inputs.points(), tuples(geography.proxy_points())
+    monkeypatch.setattr(batches, "INPUT_BYTES_PER_TASK", stored_bytes(given) // 5)
+    points = geography.points(postcodes=given.union(given))
+    assert re.search(r"HashAggregate.*\n.*HashAggregate.*\n.*hashpartitioning\(postcode.*, 10\)", plan_of(points))
+    assert_same_rows(points, [*set(tuples(given)), *proxies])
