@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hedgerow.kernels import packing, pieces
-from hedgerow.operators import batches, reshape
+from hedgerow.operators import batches, borders, reshape
 from hedgerow.operators.tile_index import TileIndex
 from hedgerow.plans import release, updates
 from hedgerow.plans.geography import Geography
@@ -108,3 +108,8 @@ def test_copies_of_points_are_dropped_in_tasks_of_bounded_size(spark, tiny, monk
     points = geography.points(postcodes=given.union(given))
     assert re.search(r"HashAggregate.*\n.*HashAggregate.*\n.*hashpartitioning\(postcode.*, 10\)", plan_of(points))
     assert_same_rows(points, [*set(tuples(given)), *proxies])
+
+
+def test_outlines_take_few_bytes_a_stretch(spark):
+    bundles, _ = borders.outlines(layers_of(spark, A={"island": [[jagged_coast(2000)]]}))
+    assert bytes_a_piece(bundles) < pieces.PIECE.itemsize / 4
