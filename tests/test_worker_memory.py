@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hedgerow.functions import geometry
-from hedgerow.functions.systems import GRID
+from hedgerow.functions.systems import DEGREES, GRID
 from tests import brute
 
 
@@ -36,3 +36,16 @@ def test_seats_are_measured_a_few_at_a_time(batch):
     assert peak < 2 * batch.nbytes
     areas = found.field("ground").field("area").to_pylist()
     assert areas[0] is None and areas[1:] == pytest.approx(np.pi * np.arange(900, 1300) ** 2, rel=1e-4)
+
+
+def test_features_are_converted_a_few_at_a_time_each_from_its_own_system(batch, monkeypatch):
+    declared = pa.array([f"EPSG:{(GRID, 3857)[row % 2]}" for row in range(len(batch))])
+
+    def converted(rows):
+        monkeypatch.setattr(F, "lit", lambda _: declared[rows])
+        return geometry.reproject(batch[rows], GRID, DEGREES, digits=7)
+
+    found, peak = with_peak_bytes(lambda: converted(slice(None)))
+    assert peak < batch.nbytes
+    assert found[-3:] == converted(slice(-3, None)) and len(found) == len(batch)
+    assert len(converted(slice(0))) == 0
