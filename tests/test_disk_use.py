@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hedgerow.kernels import packing, pieces
-from hedgerow.operators import batches, borders, reshape
+from hedgerow.operators import batches, borders, lookups, reshape
 from hedgerow.operators.tile_index import TileIndex
 from hedgerow.plans import release, updates
 from hedgerow.plans.geography import Geography
@@ -113,3 +113,14 @@ def test_copies_of_points_are_dropped_in_tasks_of_bounded_size(spark, tiny, monk
 def test_outlines_take_few_bytes_a_stretch(spark):
     bundles, _ = borders.outlines(layers_of(spark, A={"island": [[jagged_coast(2000)]]}))
     assert bytes_a_piece(bundles) < pieces.PIECE.itemsize / 4
+
+
+def test_more_lookups_are_merged_in_more_tasks(spark, monkeypatch):
+    lookup = scratch.checkpoint(numbered_postcodes(spark).selectExpr("postcode", "'a' AS code"), "lookup")
+    monkeypatch.setattr(batches, "INPUT_BYTES_PER_TASK", stored_bytes(lookup) // 3)
+
+    def tasks(count):
+        merged = lookups.merge_lookups([lookup.toDF("postcode", f"code{number}") for number in range(count)])
+        return int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan_of(merged))[1])
+
+    assert tasks(4) == 2 * tasks(2)
