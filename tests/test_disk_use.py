@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hedgerow.kernels import packing, pieces
-from hedgerow.operators import batches, borders, lookups, reshape
+from hedgerow.operators import batches, borders, lookups, nearest, reshape
 from hedgerow.operators.tile_index import TileIndex
 from hedgerow.plans import release, updates
 from hedgerow.plans.geography import Geography
@@ -124,3 +124,16 @@ def test_more_lookups_are_merged_in_more_tasks(spark, monkeypatch):
         return int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan_of(merged))[1])
 
     assert tasks(4) == 2 * tasks(2)
+
+
+def test_sites_are_not_shuffled_to_be_told_from_those_of_a_few_crowded_squares(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SITES_PER_SQUARE", 20)
+    joins, look_up = [], nearest.look_up
+    monkeypatch.setattr(nearest, "look_up", lambda *given: joins.append(given[2]) or look_up(*given))
+    sites = spark.range(400).selectExpr("id % 20 * 8 AS x", "id DIV 20 * 8 AS y", "string(id) AS label")
+    extent = spark.range(1).selectExpr("0D AS min_x", "0D AS min_y", "1900D AS max_x", "1900D AS max_y")
+    candidates = nearest.SiteSquares.of(sites, extent).candidates
+    assert not joins and "hashpartitioning" not in plan_of(candidates)
+    monkeypatch.setattr(nearest, "MAX_BROADCAST_SQUARES", 0)
+    assert_same_rows(nearest.SiteSquares.of(sites, extent).candidates, candidates)
+    assert joins
