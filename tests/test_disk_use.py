@@ -9,6 +9,7 @@ import pytest
 
 from hedgerow.kernels import packing, pieces
 from hedgerow.operators import batches, borders, lookups, nearest, reshape
+from hedgerow.operators.mask import Mask
 from hedgerow.operators.tile_index import TileIndex
 from hedgerow.plans import release, updates
 from hedgerow.plans.geography import Geography
@@ -137,3 +138,9 @@ def test_sites_are_not_shuffled_to_be_told_from_those_of_a_few_crowded_squares(s
     monkeypatch.setattr(nearest, "MAX_BROADCAST_SQUARES", 0)
     assert_same_rows(nearest.SiteSquares.of(sites, extent).candidates, candidates)
     assert joins
+
+
+def test_both_sides_of_an_overlay_take_few_bytes_a_piece(spark, tiny):
+    geography = Geography.of_layers(spark, tiny.folder, "LSOA11", "PARL25")
+    assert bytes_a_piece(geography.ground.bundles) < pieces.PIECE.itemsize / 4
+    assert bytes_a_piece(Mask.of(geography.layers).bundles()) < pieces.PIECE.itemsize / 2
