@@ -1,7 +1,7 @@
 """From MinHash bands to groups of similar texts, with every link confirmed on the full shingle sets.
 
 Candidate pairs are never listed. The texts that share a band key form a *neighbourhood*, named by
-their smallest id. Those that pass its ``screening`` are sent to a *meeting* of bounded size. There they
+their smallest id. After any ``screening``, they are sent to a *meeting* of bounded size. There they
 are compared, and only enough links to span each group come back.
 
 A neighbourhood too large for one meeting, a *crowd*, is dealt into blocks. A few envoys attend all
@@ -96,7 +96,9 @@ def similar_groups(members: DataFrame, texts: DataFrame, similarity: Similarity)
     """
     weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_MEMBERS)) / BLOCK_BYTES
     texts = scratch.checkpoint(texts.select("id", "text", F.least(weight, F.lit(1)).alias("weight")), "texts")
-    members = scratch.checkpoint(_screened(members, texts, similarity), "members")
+    # Unrelated texts share many shingles that are shorter than a word, but few of several words.
+    if similarity.shingles_per_word > 1:
+        members = scratch.checkpoint(_screened(members, texts, similarity), "members")
     return _groups(members, texts, similarity, may_regroup=True)
 
 

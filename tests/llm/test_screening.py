@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from hedgerow.kernels.arrays import offsets
 from hedgerow.llm import screening, similarity
 from hedgerow.llm.fuzzy_lines import FuzzyLines
@@ -53,3 +54,9 @@ def test_a_neighbourhood_too_large_to_screen_keeps_its_links(spark, monkeypatch)
     lines = [" ".join(edited(invented_words(seed // 20, 80), seed, 1)) for seed in range(23)]
     found = FuzzyLines().remove(documents(spark, lines))
     assert sorted(row.doc_id for row in found.where("n_removed_lines = 0").collect()) == [0, 20]
+
+
+def test_the_pipeline_sends_no_crowd_of_unrelated_lines_to_meetings(spark, tiny, seats, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_BYTES", 1 << 14)
+    kept = corpus_pipeline.remove_similar_lines(spark, documents(spark, lines_of_one_language(200)), tiny.folder)
+    assert kept.count() == 200 and sum(seats) == 0
