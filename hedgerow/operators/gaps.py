@@ -1,7 +1,8 @@
 """Gaps: land that a layer encloses but none of its areas covers.
 
 The layer is never united as a whole. Each tile cuts the ground in it out of its own rectangle, and
-the parts that remain are joined across tiles wherever they share a stretch of border.
+the parts that remain are joined across tiles wherever they share a stretch of border. Only the areas
+and postcodes near an enclosed part are then sent on to be compared with it.
 """
 
 from __future__ import annotations
@@ -20,15 +21,20 @@ from hedgerow.kernels.pieces import corners
 from hedgerow.kernels.shapes import Shapes
 from hedgerow.operators import borders, graph, reshape
 from hedgerow.operators.batches import spread
+from hedgerow.operators.bundles import trimmed
 from hedgerow.operators.grid import Grid, Sizing, widened
 from hedgerow.operators.ground import Ground, trapezoids
-from hedgerow.operators.layers import Layers
-from hedgerow.operators.locate import locate
+from hedgerow.operators.layers import Layers, require_columns
+from hedgerow.operators.locate import POSITION, locate
+from hedgerow.operators.skew import screened
+from hedgerow.session import side_by_side
 from hedgerow.storage import scratch
 
 TILES = Sizing(cell_to_box=3.0, crowded=300)
 # Tiles are cut this far beside their cell, so that no whole-metre vertex or postcode lies on a cut.
 _OFFSET = 0.38196
+# Ground further than this from a cell cannot touch its tile.
+_REACH = 1.0
 # A shorter common border is a point of contact, blurred by rounding.
 _LEAST_BORDER = 1e-6
 # The codes of uncovered parts start with this, which sorts before those of all areas.
@@ -41,32 +47,56 @@ def enclosed_gaps(layers: Layers, points: DataFrame, min_area: float) -> DataFra
     Gaps that meet only at a point are separate, and a bay that is closed at one point is a gap.
     """
     layers.require_metric()
-    parts = scratch.checkpoint(_uncovered_parts(layers), "parts")
-    both = layers + Layers.declare(parts, "area_code", F.col("layer"))
-    shared = borders.adjacency(*borders.outlines(both)).where(F.col("border_m") > _LEAST_BORDER)
-    shared = scratch.checkpoint(shared.where(F.col("code_a").startswith(_PART)), "borders")
-    between_parts = F.col("code_b").startswith(_PART)
+    covered = widened(trapezoids(layers).select("layer", "area_code", "pieces", *BOX), _REACH)
+    bundles, grid = Grid.store_and_fit(covered, TILES)
+    parts = scratch.checkpoint(_uncovered_parts(bundles, grid), "parts")
 
     is_sea = F.max("is_open").alias("is_sea")
-    joined = graph.connected_groups(parts.drop("geometry"), shared.where(between_parts), is_sea)
+    joined = graph.connected_groups(parts.drop("geometry"), _bordering(parts), is_sea)
     enclosed = scratch.checkpoint(joined.where("NOT is_sea"), "enclosed")
     extremes = (F.expr(f"{side[:3]}({side}) AS {side}") for side in BOX)
     gaps = enclosed.groupBy("layer", "group_code").agg(F.sum("area").alias("gap_area"), *extremes)
+    shapes = screened(parts.select(layers.areas.columns), enclosed, "area_code")
+    shapes = scratch.checkpoint(shapes.join(enclosed, "area_code", "left_semi"), "shapes")
 
-    shores = shared.where(~between_parts).join(enclosed, F.expr("code_a = area_code"))
+    shared, lost = side_by_side(
+        points.sparkSession,
+        lambda: _bordering(shapes.unionByName(_areas_near(enclosed, layers, bundles, grid))),
+        lambda: _points_in(shapes, points),
+    )
+    shores = shared.where(~F.col("code_b").startswith(_PART)).join(enclosed, F.expr("code_a = area_code"))
     neighbours = shores.groupBy("group_code").agg(
         F.count_distinct("code_b").alias("neighbour_count"), F.min("code_b").alias("first_neighbour")
     )
-    ground = Ground.of(Layers.declare(parts.join(enclosed, "area_code", "left_semi"), "area_code", "gaps"))
-    lost = locate(points, ground, {"gaps": "area_code"}).join(enclosed, "area_code")
+    lost = lost.join(enclosed, "area_code")
     counts = lost.groupBy("group_code").agg(F.count_distinct("postcode").alias("postcode_count"))
     described = gaps.join(neighbours, "group_code").join(counts, "group_code", "left").fillna(0, "postcode_count")
     return described.where(F.round("gap_area", 8) > min_area).drop("group_code")
 
 
-def _uncovered_parts(layers: Layers) -> DataFrame:
+def _bordering(shapes: DataFrame) -> DataFrame:
+    """The parts or areas ``code_a`` < ``code_b`` of one layer that share a stretch of border."""
+    outlines = borders.outlines(Layers.declare(shapes, "area_code", F.col("layer")))
+    return borders.adjacency(*outlines).where(F.col("border_m") > _LEAST_BORDER)
+
+
+def _areas_near(parts: DataFrame, layers: Layers, bundles: DataFrame, grid: Grid) -> DataFrame:
+    """The areas that may border some parts, judged by the boxes of their bundles."""
+    meeting = grid.pairs(parts.select("layer", *BOX), bundles.drop("pieces")).where("a.layer = b.layer")
+    near = scratch.checkpoint(meeting.select("b.layer", "b.area_code"), "near")
+    return screened(layers.areas, near, "layer", "area_code")
+
+
+def _points_in(parts: DataFrame, points: DataFrame) -> DataFrame:
+    """The points inside some parts, each with its part's ``area_code``. Those far from any are not shuffled."""
+    require_columns(points, POSITION, "the point table")
+    ground = Ground.of(Layers.declare(parts, "area_code", "gaps"))
+    near = screened(ground.grid.place(points, *POSITION), ground.grid.cover(ground.bundles), "cell")
+    return locate(near.drop("cell"), ground, {"gaps": "area_code"}).where("area_code IS NOT NULL")
+
+
+def _uncovered_parts(bundles: DataFrame, grid: Grid) -> DataFrame:
     """The connected parts of each tile that a layer leaves free. One that ``is_open`` is known to be open sea."""
-    bundles, grid = Grid.store_and_fit(widened(trapezoids(layers).select("layer", "pieces", *BOX), 1.0), TILES)
     cells = Grid(grid.width, grid.height).tile(bundles, "layer").distinct()
 
     # In a column of cells, each run of empty ones is a tile. Those beyond its first and last cell are sea.
@@ -75,8 +105,9 @@ def _uncovered_parts(layers: Layers) -> DataFrame:
     runs = "max_y, coalesce(above, max_y + 1), above IS NULL, IF(below IS NULL, min_y - 1, min_y), min_y, true"
     empty = ranked.selectExpr("layer", "min_x", "max_x", f"stack(2, {runs}) AS (south, north, is_open)")
     empty = empty.withColumnsRenamed({"south": "min_y", "north": "max_y"}).where("min_y < max_y")
+    tiles = trimmed(grid.tile(bundles, "layer", "pieces"), _REACH)
     # A divided cell may have empty parts too.
-    tiles = grid.tile(bundles, "layer", "pieces").unionByName(grid.tile(widened(cells, -0.5), "layer"), True)
+    tiles = tiles.unionByName(grid.tile(widened(cells, -0.5), "layer"), True)
     tiles = tiles.unionByName(empty, allowMissingColumns=True).fillna(False, "is_open")
 
     columns = f"layer string, area_code string, is_open boolean, {reshape.DESCRIBED}"

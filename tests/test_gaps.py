@@ -1,10 +1,12 @@
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hedgerow.operators import gaps, reshape
+from hedgerow.kernels import packing, pieces
+from hedgerow.operators import borders, bundles, gaps, reshape, skew
 from hedgerow.operators.grid import Sizing
 from hedgerow.plans import overlaps
 from hedgerow.session import local_rows
@@ -69,3 +71,37 @@ def test_every_hole_of_a_dissolved_layer_holds_a_gap_of_its_box(spark, data):
         xs, ys = zip(*hole)
         box = pytest.approx((min(xs), min(ys), max(xs), max(ys)), abs=1e-4)
         assert any(gap.layer == layer and gap[2:6] == box for gap in found)
+
+
+def test_areas_and_postcodes_far_from_any_gap_are_not_sent_on(spark, monkeypatch):
+    traced, located, outlines, locate = [], [], borders.outlines, gaps.locate
+    monkeypatch.setattr(borders, "outlines", lambda layers: traced.append(layers.areas) or outlines(layers))
+    monkeypatch.setattr(gaps, "locate", lambda points, *more: located.append(points) or locate(points, *more))
+    corners = list(product(range(0, 300, 10), repeat=2))
+    layers = layers_of(spark, A={f"{x} {y}": rectangle(x, y, x + 10, y + 10) for x, y in corners if not x == y == 70})
+    positions = [(f"{x} {y}", x + 5, y + 5) for x, y in corners]
+    points = local_rows(spark, positions, "postcode string, eastings bigint, northings bigint")
+    assert_same_rows(gaps.enclosed_gaps(layers, points, 0.01), [("A", 100.0, 70.0, 70.0, 80.0, 80.0, 4, "60 70", 1)])
+    assert sum(areas.where("area_code RLIKE '^[0-9]'").count() for areas in traced) == 8
+    assert sum(rows.count() for rows in located) < len(positions) / 10
+
+
+def test_a_tile_gets_only_the_pieces_that_reach_it(spark):
+    west, ones = np.arange(0.0, 1000, 10), np.ones(100)
+    strip = pieces.from_columns(west, west + 10, ones, ones, 5 * ones, 5 * ones, west > 300)
+    (packed,) = packing.pack(strip, np.array([100]))
+    rows = [(packed, 300.5, south, 339.5, south + 40) for south in (0.0, 5.5, 6.5)]
+    tiles = local_rows(spark, rows, "pieces binary, min_x double, min_y double, max_x double, max_y double")
+    for dealt in tiles, tiles.coalesce(1):
+        kept = dict(tuples(bundles.trimmed(dealt, 1.0).select("min_y", "pieces")))
+        assert kept.pop(6.5) is None
+        assert [packing.unpack([data])[0].tolist() for data in kept.values()] == [strip[29:35].tolist()] * 2
+
+
+@pytest.mark.parametrize("words, most", [(1 << 18, 21), (1, 400)])
+def test_a_screen_of_any_size_loses_no_wanted_row(spark, monkeypatch, words, most):
+    monkeypatch.setattr(skew, "SCREEN_WORDS", words)
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("coalesce(key, 0) % 50 = 0")
+    found = tuples(skew.screened(rows, wanted.union(wanted), "key"))
+    assert set(found) >= set(tuples(wanted)) and len(set(found)) == len(found) <= most
