@@ -14,7 +14,7 @@ from hedgerow.operators.locate import POSITION, locate_once, one_row_per_area
 from hedgerow.operators.pairs import unstack
 from hedgerow.plans.build import table_name
 from hedgerow.plans.geography import Geography, named_after
-from hedgerow.session import side_by_side
+from hedgerow.session import side_by_side, small_batches
 from hedgerow.sources import csv_files, downloads, geoparquet, vectors
 from hedgerow.sources.inputs import DATA_ZONES, NEW_SEATS, SMALL_AREAS, Inputs
 from hedgerow.sources.vectors import VectorFiles
@@ -131,7 +131,9 @@ def postcode_lookup_from_files(spark: SparkSession, data_dir: str, out_dir: str
 
     ground, lines = side_by_side(spark, parishes, lambda: _good_point_lines(inputs, folder))
     lookup = locate_once(lines.select("postcode", *POSITION), ground, {"parishes": "parish_code"})
-    return tables.save(scratch.checkpoint(lookup, "lookup"), f"{folder}/postcode_parishes.parquet", ["postcode"])
+    with small_batches(spark):
+        lookup = scratch.checkpoint(lookup, "lookup")
+    return tables.save(lookup, f"{folder}/postcode_parishes.parquet", ["postcode"])
 
 
 def crosswalk_from_files(
@@ -155,7 +157,8 @@ def crosswalk_from_files(
     files = VectorFiles.read(vectors.preferred_files(found))
     # Whole metres, like the stored layers, so that borders which are meant to be the same are.
     features = Layers.declare(files.converted({id_column: "string"}, GRID, digits=0), id_column).areas
-    own = scratch.checkpoint(reshape.dissolve(features, ["area_code"]).select("area_code", "geometry"), "areas")
+    with small_batches(spark):
+        own = scratch.checkpoint(reshape.dissolve(features, ["area_code"]).select("area_code", "geometry"), "areas")
     layers = inputs.layers(SMALL_AREAS, DATA_ZONES, right) + Layers.declare(own, "area_code", output_name)
     geography = Geography(inputs, [pair], (output_name, SMALL_AREAS, right), layers)
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from hedgerow.functions.systems import DEGREES, resolve
 from hedgerow.operators.batches import gathered, runs, spread
-from hedgerow.session import ship_package
+from hedgerow.session import ship_package, small_batches
 from hedgerow.sources.downloads import for_arrow
 from hedgerow.storage import files, tables
 
@@ -63,7 +63,8 @@ def write(layer: DataFrame, folder: str, epsg: int, file_per: str | None = None)
 
     ship_package(spark)
     arranged = spread(layer, file_per).sortWithinPartitions(file_per) if file_per else layer
-    written = arranged.mapInArrow(write_partition, "attempt string, name string").collect()
+    with small_batches(spark):
+        written = arranged.mapInArrow(write_partition, "attempt string, name string").collect()
     for attempt, name in written:
         files.move(spark, attempt, f"{folder}/part-{name}.parquet")
     own.remove()

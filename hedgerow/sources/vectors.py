@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from hedgerow.functions import geometry, systems
 from hedgerow.functions.systems import DEGREES
 from hedgerow.operators.batches import spread
-from hedgerow.session import ship_package
+from hedgerow.session import ship_package, small_batches
 from hedgerow.sources import formats, json_splits, splits
 from hedgerow.sources.byte_ranges import BEFORE
 from hedgerow.sources.downloads import SPLIT_BYTES, with_json
@@ -70,9 +70,10 @@ class VectorFiles:
         if "geojson" in suffixes:
             parts.append(_parse_geojson(downloads))
         together = reduce(DataFrame.unionByName, parts)
-        rows, planned = scratch.checkpoint_and_measure(together, "features", "count(split) AS splits")
-        whole = rows.where("split IS NULL").drop("split")
-        return cls(whole.unionByName(_parse_splits(rows, planned["splits"])) if planned["splits"] else whole)
+        with small_batches(downloads.sparkSession):
+            rows, planned = scratch.checkpoint_and_measure(together, "features", "count(split) AS splits")
+            whole = rows.where("split IS NULL").drop("split")
+            return cls(whole.unionByName(_parse_splits(rows, planned["splits"])) if planned["splits"] else whole)
 
     def features(self, attributes: Mapping[str, str], shape: Column | None = None) -> DataFrame:
         """One row per feature: its ``attributes`` (name to SQL type), null where absent, and its WKB as stored."""

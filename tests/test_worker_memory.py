@@ -1,15 +1,23 @@
 """Geometry functions need little more memory than the batch that they are given."""
 
+import json
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hedgerow import session
 from hedgerow.functions import geometry
 from hedgerow.functions.systems import DEGREES, GRID
+from hedgerow.plans import ingest
+from hedgerow.sources.csv_files import POINT_COLUMNS
 from tests import brute
+from tests.support import assert_same_rows
+
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -49,3 +57,48 @@ def test_features_are_converted_a_few_at_a_time_each_from_its_own_system(batch,
     assert peak < batch.nbytes
     assert found[-3:] == converted(slice(-3, None)) and len(found) == len(batch)
     assert len(converted(slice(0))) == 0
+
+
+def test_a_lookup_from_files_hands_its_workers_few_features_at_a_time(spark, tmp_path, out, monkeypatch):
+    # Made up for the test: 5 MB of round parishes in a row, and a postcode in the eighth.
+    circle = 400 * np.exp(np.linspace(0, 2j * np.pi, 500, endpoint=False))
+    rings = [[(z.real, z.imag) for z in (circle + 1000 * number + 300_000j).tolist()] for number in range(1, 641)]
+    parishes = {"code": [f"p{n}" for n in range(1, 641)], "geometry": [brute.to_wkb([[[*r, r[0]]]]) for r in rings]}
+    footer = {"primary_column": "geometry", "columns": {"geometry": {"crs": {"id": {"code": GRID}}}}}
+    pq.write_table(pa.table(parishes, metadata={"geo": json.dumps(footer)}), content := pa.BufferOutputStream())
+    files = {
+        "layers/round.parquet": content.getvalue().to_pybytes(),
+        "points/a/header.csv": ",".join(POINT_COLUMNS).encode(),
+        "points/a/csv/a.csv": b"ZZ1 1AA,10,8000,300000,,,,,,",
+    }
+    stored = pa.table({"file_path": list(files), "file_bytes": list(files.values())})
+    pq.write_table(stored, tmp_path / "source_files.parquet")
+
+    (sizes := tmp_path / "sizes").mkdir()
+    arrow_udf = F.arrow_udf
+
+    def noting_sizes(function, return_type):
+        def noted(*columns: pa.Array) -> pa.Array:
+            (sizes / str(columns[0].nbytes)).touch()
+            return function(*columns)
+
+        return arrow_udf(noted, return_type)
+
+    monkeypatch.setattr(F, "arrow_udf", noting_sizes)
+    found = ingest.postcode_lookup_from_files(spark, str(tmp_path), out)
+    assert_same_rows(found, [("ZZ1 1AA", 8000, 300_000, "p8")])
+    assert max(int(size.name) for size in sizes.iterdir()) < 1_200_000
+    assert spark.conf.get(BATCH_LIMIT, None) is None
+
+
+def test_batches_stay_small_until_the_last_step_ends_and_a_given_limit_is_kept(spark):
+    first, second = session.small_batches(spark), session.small_batches(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(BATCH_LIMIT) == str(session.BATCH_BYTES)
+    assert spark.conf.get(BATCH_LIMIT, None) is None
+    with session.setting(spark, BATCH_LIMIT, 5000):
+        with session.small_batches(spark):
+            assert spark.conf.get(BATCH_LIMIT) == "5000"
+        assert spark.conf.get(BATCH_LIMIT) == "5000"
