@@ -111,8 +111,15 @@ class Build:
         if not unplaced:
             return tables.load(self.spark, path).select("postcode", *POSITION, *names)
         outdated, placed = self._outdated(), [name for name in names if name not in unplaced]
-        points = tables.load(self.spark, path).select("postcode", *POSITION, *placed) if placed else outdated.points()
-        points = containing_areas(points, outdated.ground, dict(zip(unplaced, unplaced)), like=outdated.inputs.points())
+        postcodes, layers = outdated.inputs.points(), dict(zip(unplaced, unplaced))
+        if placed:
+            points = tables.load(self.spark, path).select("postcode", *POSITION, *placed)
+        else:
+            # Copies are dropped as they are placed. The mark keeps a proxy point from being taken for one.
+            proxies = outdated.proxy_points().selectExpr("*", "true AS _is_proxy")
+            points = postcodes.unionByName(proxies, allowMissingColumns=True)
+        points = containing_areas(points, outdated.ground, layers, like=postcodes, distinct=not placed)
+        points = points.drop("_is_proxy")
         with tables.new_version(self.spark, path) as version:
             scratch.compressed(points).parquet(version)
             for name in names:

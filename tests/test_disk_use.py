@@ -9,10 +9,13 @@ import pytest
 
 from hedgerow.kernels import packing, pieces
 from hedgerow.operators import batches, borders, lookups, nearest, reshape
+from hedgerow.operators.ground import Ground
+from hedgerow.operators.locate import containing_areas
 from hedgerow.operators.mask import Mask
 from hedgerow.operators.tile_index import TileIndex
 from hedgerow.plans import release, updates
-from hedgerow.plans.geography import Geography
+from hedgerow.plans.build import Build
+from hedgerow.plans.geography import PAIRS, Geography
 from hedgerow.storage import files, scratch
 from hedgerow.storage.stages import Stages
 from tests.shapes import jagged_coast, rectangle
@@ -144,3 +147,24 @@ def test_both_sides_of_an_overlay_take_few_bytes_a_piece(spark, tiny):
     geography = Geography.of_layers(spark, tiny.folder, "LSOA11", "PARL25")
     assert bytes_a_piece(geography.ground.bundles) < pieces.PIECE.itemsize / 4
     assert bytes_a_piece(Mask.of(geography.layers).bundles()) < pieces.PIECE.itemsize / 2
+
+
+def test_a_build_shuffles_its_postcodes_once(spark, tiny, out, monkeypatch, salting):
+    written, compressed = [], scratch.compressed
+    monkeypatch.setattr(scratch, "compressed", lambda frame: written.append(frame) or compressed(frame))
+    geography = Geography.of(spark, tiny.folder, *PAIRS)
+    placed = Build(geography, out).placed_points()
+    (plan,) = (plan_of(frame) for frame in written if "postcode" in frame.columns)
+    assert len(re.findall(r"Exchange hashpartitioning\(.*(?:postcode|_order)#", plan)) == 1
+    assert_same_rows(placed, geography.contained())
+
+
+def test_copies_from_all_partitions_are_placed_once(spark, any_tiling):
+    areas = {f"a{number}": rectangle(10 * number, 0, 10 * number + 15, 10) for number in range(4)}
+    stacked = {f"s{number}": rectangle(0, 0, 30, 10) for number in range(5)}
+    columns = "nullif(id % 3, 0) AS postcode", "nullif(id % 50, 7) AS eastings", "5L AS northings"
+    points = spark.range(0, 1500, 1, 4).selectExpr(*columns)
+    for layer in areas, stacked:
+        ground = Ground.of(layers_of(spark, A=layer))
+        expected = containing_areas(points.distinct(), ground, {"A": "codes"})
+        assert_same_rows(containing_areas(points, ground, {"A": "codes"}, distinct=True), expected)
