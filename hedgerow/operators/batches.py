Share passes over the postcodes in release_change_log

Symptom: release_change_log joined the postcodes to areas four times, once per lookup and crosswalk of each release, and read every resource seven times to publish it.
Evidence: On 3.7 million postcodes it read 103.2 million rows in 150 scans and 300 stages, shuffled 1,448 MB and took 285 CPU seconds; its largest task held 134 MB.
Fix: Reuse what the run already has. One join places the points of both releases for all their tables, a resource's CSV takes the ranges of its Parquet files and is profiled as it is written, each crosswalk reads only its own rows, and comparing digests also names the files to read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4493 -> 4453 s, shuffle 16.59 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 12.62 -> 6.82 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 21116 -> 18056 s, shuffle 100.17 -> 69.76 GB, spill 4.30 -> 2.28 GB, read 69.78 -> 40.20 GB, longest task 33 -> 42 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 4380 -> 3951 s, shuffle 16.59 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 12.62 -> 6.82 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -54,12 +55,15 @@ def thinned(frame: DataFrame) -> DataFrame:
     return frame.mapInArrow(distinct, frame.schema.toNullable())
 
 
-def distinct_rows(frame: DataFrame) -> DataFrame:
+def distinct_rows(frame: DataFrame, marks: Sequence[str] = ()) -> DataFrame:
     """``distinct`` for a large table with few copies, in tasks of bounded size.
 
     Spark would first hash all rows of each scanned partition, which take many times its stored size.
+    Rows that differ only in the boolean columns ``marks`` become one, which has every mark that any of them had.
     """
-    return spread(thinned(frame), *(f"`{name}`" for name in frame.columns)).distinct()
+    keys = [f"`{name}`" for name in frame.columns if name not in marks]
+    rows = spread(thinned(frame), *keys)
+    return rows.groupBy(*keys).agg(*(F.bool_or(mark).alias(mark) for mark in marks)) if marks else rows.distinct()
 
 
 def map_shapes(

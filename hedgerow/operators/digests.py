@@ -71,20 +71,25 @@ def differences(old: Version, new: Version, key: Sequence[str]) -> Differences:
 
     def per_range(version: Version, side: str) -> DataFrame:
         content = F.struct(F.sum("rows").alias("rows"), F.array(*map(F.bit_xor, shared)).alias("digests"))
-        return version.digests.groupBy("key_range").agg(content.alias(side))
+        names = F.sort_array(F.collect_list("file_name"))
+        return version.digests.groupBy("key_range").agg(content.alias(side), names.alias(f"{side}_files"))
+
+    def holding(side: str) -> str:
+        # Neighbouring ranges of a sorted table share their files, so there are about as many lists as files.
+        return f"array_distinct(flatten(collect_set(IF(_equal_rows = 0, {side}_files, NULL)))) AS {side}"
 
     ranges = per_range(old, "old").join(per_range(new, "new"), "key_range", "full")
-    ranges = ranges.selectExpr("key_range AS _differing", "IF(old = new, old.rows, 0) AS _equal_rows")
-    ranges, found = scratch.checkpoint_and_measure(ranges, "ranges", "coalesce(sum(_equal_rows), 0) AS rows")
-    differing = ranges.where("_equal_rows = 0")
+    ranges = ranges.selectExpr("* EXCEPT (old, new)", "IF(old = new, old.rows, 0) AS _equal_rows")
+    equal_rows = "coalesce(sum(_equal_rows), 0) AS rows"
+    ranges, found = scratch.checkpoint_and_measure(ranges, "ranges", equal_rows, holding("old"), holding("new"))
+    differing = ranges.where("_equal_rows = 0").selectExpr("key_range AS _differing")
 
-    def narrowed(version: Version) -> DataFrame:
-        holding = version.digests.join(differing, F.expr("key_range = _differing"), "left_semi")
-        paths = [f"{version.path}/{name}" for (name,) in holding.select("file_name").distinct().collect()]
+    def narrowed(version: Version, side: str) -> DataFrame:
+        paths = [f"{version.path}/{name}" for name in found[side]]
         rows = version.rows.sparkSession.read.schema(version.rows.schema).parquet(*paths)
         return rows.join(differing, _range_of(key) == F.col("_differing"), "left_semi")
 
-    return Differences(narrowed(old), narrowed(new), found["rows"])
+    return Differences(narrowed(old, "old"), narrowed(new, "new"), found["rows"])
 
 
 def _range_of(key: Sequence[str]) -> Column:

@@ -67,14 +67,17 @@ def locate(
 
 def locate_once(
     points: DataFrame,
-    ground: Ground,
+    ground: Ground | None,
     columns: Mapping[str, str],
     position: tuple[str, str] = POSITION,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``locate``, but of overlapping areas the smallest code wins."""
-    smallest = {name: F.array_min(name) for name in columns.values()}
-    return containing_areas(points, ground, columns, position, like).withColumns(smallest)
+    """Like ``locate``, but of overlapping areas the smallest code wins.
+
+    Without ``ground`` the points are placed already, and have each layer's array of codes under its name.
+    """
+    placed = containing_areas(points, ground, columns, position, like) if ground else points.withColumnsRenamed(columns)
+    return placed.withColumns({name: F.array_min(name) for name in columns.values()})
 
 
 def areas_within(

@@ -63,9 +63,13 @@ def publishable(points: DataFrame) -> DataFrame:
     return points.where(postcodes.is_publishable("postcode"))
 
 
-def published_lookup(points: DataFrame, ground: Ground, layer: str) -> DataFrame:
-    """Each publishable postcode once, with the ``short_code`` of its area or null."""
-    return locate_once(publishable(points).distinct(), ground, {layer: "short_code"}, like=points).drop(*POSITION)
+def published_lookup(points: DataFrame, ground: Ground | None, layer: str) -> DataFrame:
+    """Each publishable postcode once, with the ``short_code`` of its area or null.
+
+    Without ``ground`` the points are distinct and placed already, and have the layer's array of codes under its name.
+    """
+    chosen = publishable(points).distinct() if ground else publishable(points)
+    return locate_once(chosen, ground, {layer: "short_code"}, like=points).drop(*POSITION)
 
 
 def prefix_crosswalk(lookup: DataFrame, code: str = "short_code") -> DataFrame:

@@ -15,6 +15,7 @@ from hedgerow.functions.sql_text import quoted
 
 Pair = tuple[str, str]
 
+LAYER_PAIR = ("left_layer", "right_layer")
 LEFT_AREA = ("left_layer", "right_layer", "left_code")
 PAIR_KEY = (*LEFT_AREA, "right_code")
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType
 
@@ -90,16 +90,18 @@ class Profile:
     fields: list[Field]
 
     @classmethod
-    def of(cls, table: DataFrame, enumerated: Sequence[str] | None = None) -> Profile:
+    def of(
+        cls, table: DataFrame, enumerated: Sequence[str] | None = None, measure: Callable[[Column], Row] | None = None
+    ) -> Profile:
         """Profile a table in two passes; the first proves which columns have few enough values to list.
 
         Each pass collects one small entry per column. Given the ``enumerated`` columns, just their
-        values are listed. A binary column counts as text, with an empty example.
+        values are listed. A binary column counts as text, with an empty example. A caller who goes
+        through the rows anyway can make that the second pass: ``measure`` gives an aggregate's value over them.
         """
         numeric = [isinstance(field.dataType, NumericType) for field in table.schema]
-        columns = [f"c{index}" for index in range(len(numeric))]
-        plain = table.toDF(*columns)
-        values = plain.selectExpr(f"posexplode(array({', '.join(f'string({c})' for c in columns)}))")
+        columns = [f"`{name.replace('`', '``')}`" for name in table.columns]
+        values = table.selectExpr(f"posexplode(array({', '.join(f'string({c})' for c in columns)}))")
         # A long value, such as a geometry, is shuffled as its digest.
         values = values.selectExpr("pos", "IF(octet_length(col) < 64, col, sha2(col, 256)) AS col")
         distinct = dict(values.where("col IS NOT NULL").distinct().groupBy("pos").count().collect())
@@ -116,7 +118,8 @@ class Profile:
         # The hash function skips nulls, so each column also says whether it is one.
         row_hash = f"xxhash64({', '.join(f'{c} IS NULL, {c}' for c in columns)})"
         totals = "count(*)", f"sum(CAST({row_hash} AS DECIMAL(38, 0)))"
-        rows, hash_sum, *found = plain.selectExpr(*totals, *(facts(*entry) for entry in enumerate(columns))).first()
+        summary = F.struct(*map(F.expr, [*totals, *(facts(*entry) for entry in enumerate(columns))]))
+        rows, hash_sum, *found = measure(summary) if measure else table.select(summary).first()[0]
         fields = []
         for index, (name, (nulls, least, enum)) in enumerate(zip(table.columns, found)):
             kind, count = "number" if numeric[index] else "string", distinct.get(index, 0)

@@ -82,18 +82,27 @@ class Geography:
     def proxy_points(self) -> DataFrame:
         return lookups.proxy_points(self.ground.bundles_of(DATA_ZONES))
 
-    def points(self, *columns: str, postcodes: DataFrame | None = None) -> DataFrame:
+    def points(self, *columns: str, postcodes: DataFrame | None = None, marks: Sequence[str] = ()) -> DataFrame:
         """Every postcode and proxy point once, with any further SQL ``columns`` of the postcode table.
 
-        Other ``postcodes`` may take the place of that table.
+        Other ``postcodes`` may take the place of that table. Copies pool their boolean ``marks``; proxies have none.
         """
         postcodes = postcodes or self.inputs.points(*columns)
-        return distinct_rows(postcodes).unionByName(self.proxy_points(), allowMissingColumns=True)
+        return distinct_rows(postcodes, marks).unionByName(self.proxy_points(), allowMissingColumns=True)
 
-    def contained(self, *columns: str, postcodes: DataFrame | None = None) -> DataFrame:
-        """The ``points`` with, for each layer, the array of codes that they are inside."""
-        layers, like = {name: name for name in self.names}, postcodes or self.inputs.points()
-        return containing_areas(self.points(*columns, postcodes=postcodes), self.ground, layers, like=like)
+    def contained(
+        self,
+        *columns: str,
+        postcodes: DataFrame | None = None,
+        marks: Sequence[str] = (),
+        like: DataFrame | None = None,
+    ) -> DataFrame:
+        """The ``points`` with, for each layer, the array of codes that they are inside.
+
+        Crowded places are looked for in ``like``, if that is given as a cheaper table of much the same positions.
+        """
+        layers, like = {name: name for name in self.names}, like or postcodes or self.inputs.points()
+        return containing_areas(self.points(*columns, postcodes=postcodes, marks=marks), self.ground, layers, like=like)
 
     def people(self, contained: DataFrame | None = None, by: Sequence[str] = (), more: Sequence[str] = ()) -> DataFrame:
         """The weighed ``tally`` of the ``contained`` points, or of a given copy of them."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,14 @@ from hedgerow.operators import changes, crosswalks, lookups
 from hedgerow.operators.ground import Ground, trapezoids
 from hedgerow.operators.layers import Layers
 from hedgerow.operators.locate import POSITION, one_row_per_area
-from hedgerow.operators.pairs import Pair, stack, unstack
+from hedgerow.operators.pairs import LAYER_PAIR, Pair, stack, unstack
 from hedgerow.operators.quality import CHANGE_COUNTS, validate
 from hedgerow.plans.build import POINTS, Build, table_name
 from hedgerow.plans.geography import PAIRS, Geography
 from hedgerow.plans.lookups import as_point_file_rows
 from hedgerow.plans.overlaps import stored_crosswalks
 from hedgerow.plans.seats import seat_rules, seat_table
-from hedgerow.session import local_rows, once, side_by_side, tidy_shuffles
+from hedgerow.session import local_rows, side_by_side, tidy_shuffles
 from hedgerow.sources import geoparquet, packages
 from hedgerow.sources.inputs import DATA_ZONES, DISTRICTS, NEW_SEATS, OLD_SEATS, PUBLISHERS, SMALL_AREAS, Inputs
 from hedgerow.sources.packages import Resource
@@ -133,23 +134,31 @@ def release_change_log(
 ) -> DataFrame:
     """Publish a release before and after the postcode changes, and log which of its resources differ.
 
-    An ``old`` release that is already stored is compared as it is.
+    An ``old`` release that is already stored is compared as it is. A point that both releases
+    have is placed once, for the lookups and the crosswalks of both.
     """
     if old == new:
         raise ValueError("the two releases need different versions")
     folder, geography = scratch.output_folder(spark, out_dir), Geography.of(spark, data_dir, *PAIRS)
-    inputs, by_area = geography.inputs, once(lambda: scratch.checkpoint(geography.by_area(), "area"))
+    inputs = geography.inputs
     seats = inputs.table("boundaries").where(F.col("layer") == NEW_SEATS).select("area_code", "area_name", "geometry")
+    # For each release to publish, the column that marks its points.
+    marks = {new: "_in_new"} if tables.exists(spark, f"{folder}/releases/{old}") else {old: "_in_old", new: "_in_new"}
 
-    def publish(version: str, points: DataFrame) -> None:
-        def combined() -> DataFrame:
-            by_people = geography.by_population(geography.contained(postcodes=points))
-            return scratch.checkpoint(crosswalks.combine(by_area(), by_people), "combined")
-
-        def published() -> DataFrame:
-            return scratch.checkpoint(lookups.published_lookup(points, geography.ground, NEW_SEATS), "lookup")
-
-        stacked, lookup = side_by_side(spark, combined, published)
+    def place_points() -> DataFrame:
+        deciding = changes.deciding_changes(inputs.table("postcode_changes"))
+        points = {old: inputs.points(), new: changes.upsert(inputs.points().distinct(), deciding)}
+        marked = (points[version].withColumn(mark, F.lit(True)) for version, mark in marks.items())
+        postcodes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+        positions = inputs.points().select(*POSITION).union(inputs.table("postcode_changes").select(*POSITION))
+        contained = geography.contained(postcodes=postcodes, marks=list(marks.values()), like=positions)
+        return scratch.checkpoint(contained.drop(*POSITION), "placed")
+
+    def publish(version: str, placed: DataFrame, by_area: DataFrame) -> None:
+        is_own, is_proxy = F.col(marks[version]), F.coalesce(*marks.values()).isNull()
+        by_people = geography.by_population(placed.where(is_own | is_proxy))
+        stacked = scratch.checkpoint_in_parts(crosswalks.combine(by_area, by_people), "combined", *LAYER_PAIR)
+        lookup = lookups.published_lookup(placed.where(is_own).select("postcode", NEW_SEATS), None, NEW_SEATS)
         resources = [
             Resource("seat_boundaries", seats, ["area_code"], GRID, enumerated=()),
             Resource("published_lookup", lookup, ["postcode"]),
@@ -157,16 +166,10 @@ def release_change_log(
         ]
         packages.publish(spark, f"{folder}/releases/{version}", "release", version, resources)
 
-    def publish_old() -> None:
-        if not tables.exists(spark, f"{folder}/releases/{old}"):
-            publish(old, inputs.points())
-
-    def publish_new() -> None:
-        deciding = changes.deciding_changes(inputs.table("postcode_changes"))
-        publish(new, scratch.checkpoint(changes.upsert(inputs.points().distinct(), deciding), "points"))
-
     with tidy_shuffles(spark), scratch.scope(spark):
-        side_by_side(spark, publish_old, publish_new)
+        placed, by_area = side_by_side(spark, place_points, lambda: scratch.checkpoint(geography.by_area(), "area"))
+        for version in marks:
+            publish(version, placed, by_area)
         return log_changes(spark, f"{folder}/releases/{old}", f"{folder}/releases/{new}", f"{folder}/change_log")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.operators import digests
@@ -33,22 +33,27 @@ class Resource:
     def write(self, package: str, notes: Mapping) -> dict:
         """Write it as Parquet or GeoParquet, as CSV with geometry in hexadecimal, and as the descriptor returned.
 
-        A table with a key also gets digests of its key ranges.
+        A table with a key also gets digests of its key ranges, and is not read again once it is written as Parquet.
         """
         spark, stem, ordered = self.table.sparkSession, f"{package}/{self.name}", tables.in_order(self.table, self.key)
+        if self.epsg:
+            geoparquet.write(ordered, f"{stem}.parquet", self.epsg)
+        else:
+            ordered.write.parquet(f"{stem}.parquet")
+        written = spark.read.schema(ordered.schema).parquet(f"{stem}.parquet")
 
-        def write_parquet() -> None:
-            if self.epsg:
-                geoparquet.write(ordered, f"{stem}.parquet", self.epsg)
-            else:
-                ordered.write.parquet(f"{stem}.parquet")
+        def write_digests() -> None:
             if self.key:
-                written = spark.read.schema(ordered.schema).parquet(f"{stem}.parquet")
                 digests.range_digests(written, self.key).write.parquet(f"{package}/{_DIGESTS}/{self.name}")
 
-        as_text = ordered.withColumn("geometry", F.hex("geometry")) if self.epsg else ordered
-        steps = write_parquet, lambda: tables.write_csv(as_text, f"{stem}.csv")
-        profile, *_ = side_by_side(spark, lambda: Profile.of(self.table, self.enumerated), *steps)
+        def write_csv(aggregate: Column) -> Row:
+            """Write the download files, and measure their rows on the way."""
+            rows, observation = tables.in_written_order(written, self.key) if self.key else self.table, Observation()
+            rows = rows.observe(observation, aggregate.alias("value"))
+            tables.write_csv(rows.withColumn("geometry", F.hex("geometry")) if self.epsg else rows, f"{stem}.csv")
+            return observation.get["value"]
+
+        profile, _ = side_by_side(spark, lambda: Profile.of(written, self.enumerated, write_csv), write_digests)
         descriptor = profile.descriptor(f"{self.name}.parquet")
         descriptor["schema"]["primaryKey"] = list(self.key)
         descriptor |= {name: value for name, value in notes.items() if name != "fields" and name not in descriptor}

@@ -88,6 +88,13 @@ def checkpoint(frame: DataFrame, label: str) -> DataFrame:
     return _store(frame, new_path(frame.sparkSession, label))
 
 
+def checkpoint_in_parts(frame: DataFrame, label: str, *by: str) -> DataFrame:
+    """``checkpoint`` with a folder for each value of some columns, so that a step which wants one reads no other."""
+    path = new_path(frame.sparkSession, label)
+    compressed(frame).options(**plain_columns(frame)).partitionBy(*by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+
+
 def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
     """``checkpoint`` the frame that ``build`` returns, and remove the intermediate results that led to it."""
     path = new_path(spark, label)

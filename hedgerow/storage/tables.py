@@ -12,6 +12,7 @@ from __future__ import annotations
 import itertools
 import json
 import logging
+import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -26,6 +27,7 @@ _MANIFEST = "_PUBLISHED"
 # In an amendment: the folder of the new files, and the list of those that they replace.
 _ADDED, _OUTDATED = "added", "_OUTDATED"
 OWN_FILES = "part-*.parquet"
+_PART_NUMBER = r"^part-(\d+)"
 
 
 def _hidden(path: str) -> tuple[str, str]:
@@ -140,6 +142,15 @@ def in_order(frame: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return frame.orderBy(*map(F.asc_nulls_last, order_by)) if order_by else frame
 
 
+def in_written_order(written: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """``in_order`` for a table that was written so. Its parts are the ranges, for which a sort would sample it."""
+    names = (path.rpartition("/")[2] for path in written.inputFiles())
+    last = max((int(number) for name in names for number in re.findall(_PART_NUMBER, name)), default=0)
+    part = F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1).cast("int")
+    ranges = written.withColumn("_part", part).repartitionById(last + 1, "_part").drop("_part")
+    return ranges.sortWithinPartitions(*map(F.asc_nulls_last, order_by))
+
+
 def require_parquet_path(path: str) -> None:
     if not path.rstrip("/").endswith(".parquet"):
         raise ValueError(f"the output path must end in .parquet: {path}")

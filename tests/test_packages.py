@@ -3,8 +3,9 @@
 import random
 
 import pandas as pd
+import pytest
 
-from hedgerow.operators.quality import CHANGE_COUNTS
+from hedgerow.operators.quality import CHANGE_COUNTS, Profile
 from hedgerow.session import local_rows, setting
 from hedgerow.sources import packages
 from hedgerow.sources.packages import Resource
@@ -26,6 +27,32 @@ def test_descriptors_carry_titles_licences_and_field_descriptions(spark, out):
     assert "title" not in second and "description" not in second["schema"]["fields"][0]
 
 
+@pytest.mark.parametrize("size", [0, 3000])
+def test_a_resource_is_read_for_one_sort_which_orders_its_download_files_too(spark, out, size):
+    values = "IF(id % 9 = 0, NULL, id % 1000) AS code", "repeat(nullif(id % 3, 0), 70) AS a", "float(id + 0.1) AS b"
+    table = spark.range(0, size, 1, 3).selectExpr(*values, "date'2020-02-29' AS day", "string(NULL) AS nothing")
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    resource = Resource("rows", table.mapInArrow(counting, table.schema), ["code"])
+    many_tasks = setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with many_tasks, setting(spark, "spark.sql.files.maxRecordsPerFile", 150):
+        (described,) = packages.publish(spark, out, "demo", "1.0.0", [resource])
+    # A sort samples its input first.
+    assert read.value == 2 * size
+
+    expected = Profile.of(table).descriptor("rows.parquet")
+    expected["schema"]["primaryKey"] = ["code"]
+    assert described == expected
+    parts = written_files(f"{out}/rows.csv", "*.csv")
+    codes = [code for part in parts for code in pd.read_csv(part, dtype={"code": float}).code.fillna(1000)]
+    assert len(codes) == size and codes == sorted(codes) and len(parts) > size / 150
+
+
 def test_only_the_files_of_differing_key_ranges_are_read(spark, out):
     chance = random.Random(0)
     old = {(f"A{n:04}", part): tuple(chance.choices(["x", None], k=2)) for n in range(2000) for part in (1, None)}
