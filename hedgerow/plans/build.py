@@ -64,8 +64,11 @@ class Build:
     def lookup_stages(self, layers: Sequence[str], *more_inputs: str) -> Stages:
         return self.stages([*layers, DATA_ZONES], POINTS, *more_inputs)
 
-    def wide_lookup(self) -> DataFrame:
-        """Each layer's lookup of all postcode and proxy points, merged into one."""
+    def wide_lookup(self, read_back: bool = True) -> DataFrame:
+        """Each layer's lookup of all postcode and proxy points, merged into one.
+
+        They are merged as ``read_back``, or else from the placed points that they were written from.
+        """
 
         def lookup(layer: str) -> DataFrame:
             def rows() -> DataFrame:
@@ -73,9 +76,14 @@ class Build:
 
             return self.lookup_stages([layer]).table(f"{layer}_lookup.parquet", rows, ["postcode"])
 
+        def merged() -> DataFrame:
+            if read_back:
+                return lookups.merge_lookups(parts)
+            return lookups.merge_lookups(named_after(self.placed_points().drop(*POSITION), *names))
+
         names = self.geography.names
         parts, _ = side_by_side(self.spark, lambda: for_each(self.spark, lookup, names), self._digests)
-        return self.lookup_stages(names).table("wide_lookup.parquet", lambda: lookups.merge_lookups(parts))
+        return self.lookup_stages(names).table("wide_lookup.parquet", merged)
 
     def crosswalks(self) -> dict[Pair, DataFrame]:
         """Each pair's combined table, after its area and population tables."""

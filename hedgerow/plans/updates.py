@@ -83,7 +83,7 @@ def correct_layer_overlaps(
         raise ValueError(f"the crosswalks have no layer {layer}; they have {old.geography.names}")
 
     def entries(build: Build) -> DataFrame:
-        return stack(side_by_side(spark, build.crosswalks, build.wide_lookup)[0])
+        return stack(side_by_side(spark, build.crosswalks, lambda: build.wide_lookup(read_back=False))[0])
 
     def write_corrected(version: str) -> None:
         geoparquet.write(overlay.without_overlaps(Ground.of(inputs.layers(layer))).areas, version, GRID)

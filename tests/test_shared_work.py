@@ -1,14 +1,18 @@
 """Jobs that make several tables do the work that those have in common once, also on odd rows."""
 
+import random
 from datetime import datetime
 
 import pytest
 
 from hedgerow.operators import changes, locate
-from hedgerow.plans import lookups, release
+from hedgerow.operators.lookups import merge_lookups
+from hedgerow.plans import lookups, release, updates
 from hedgerow.plans.build import table_name
-from hedgerow.plans.geography import PAIRS, Geography
+from hedgerow.plans.geography import LOOKUP_LAYERS, PAIRS, Geography
+from hedgerow.session import local_rows
 from hedgerow.sources.inputs import Inputs
+from hedgerow.storage import scratch
 from tests.support import assert_same_rows, tuples, written_rows
 
 
@@ -62,3 +66,32 @@ def test_two_releases_place_their_points_once_and_equal_those_made_apart(spark,
             for pair in PAIRS:
                 found = written_rows(f"{out}/releases/{version}/{table_name(pair, 'combo')}")
                 assert_same_rows(found, [row[2:] for row in combined if row[:2] == pair])
+
+
+@pytest.mark.parametrize("size", [0, 40])
+def test_arrays_of_codes_merge_like_the_lookups_that_they_stand_for(spark, size):
+    chance, keys, codes = random.Random(0), [None, None, None, "", *"abcdefghij"], [None, [], ["x"], ["x", "x", "y"]]
+    rows = [(chance.choice(keys), *chance.choices(codes, k=3)) for _ in range(size)]
+    placed = local_rows(spark, rows + rows[:10], "postcode string, a array<string>, b array<string>, c array<string>")
+    apart = merge_lookups([locate.one_row_per_area(placed.select("postcode", name), name) for name in "abc"])
+    assert merge_lookups(placed).dtypes == apart.dtypes
+    assert_same_rows(merge_lookups(placed), apart)
+
+
+def test_a_correction_merges_its_lookups_in_one_scan_and_equals_a_rebuild(spark, odd, tmp_path, out, monkeypatch):
+    scans, compressed = [], scratch.compressed
+
+    def noting(frame):
+        if frame.columns == ["postcode", *map(str.lower, LOOKUP_LAYERS)]:
+            scans.append(frame._jdf.queryExecution().executedPlan().toString().count("FileScan"))
+        return compressed(frame)
+
+    monkeypatch.setattr(scratch, "compressed", noting)
+    updates.correct_layer_overlaps(spark, odd.folder, out)
+    assert scans == [1, 1]
+
+    districts = spark.read.parquet(f"{out}/LAD23_corrected.parquet").toArrow().to_pylist()
+    areas = [row for row in odd.rows("boundaries") if row["layer"] != "LAD23"] + districts
+    lookups.multi_layer_lookup(spark, odd.copy_with(tmp_path / "corrected", boundaries=areas).folder, f"{out}/rebuilt")
+    for name in (f"{layer}_lookup.parquet" for layer in ("wide", *LOOKUP_LAYERS)):
+        assert_same_rows(written_rows(f"{out}/{name}"), written_rows(f"{out}/rebuilt/{name}"))
