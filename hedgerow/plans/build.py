@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from hedgerow.operators import crosswalks, lookups
 from hedgerow.operators.locate import POSITION, containing_areas, one_row_per_area
-from hedgerow.operators.pairs import Pair, unstack
+from hedgerow.operators.pairs import LAYER_PAIR, Pair, unstack
 from hedgerow.plans.geography import Geography, named_after
 from hedgerow.session import for_each, once, side_by_side
 from hedgerow.sources.inputs import DATA_ZONES
@@ -30,7 +30,10 @@ from hedgerow.storage.stages import Stages
 
 POINTS, POPULATION = "postcode_points", "small_area_population"
 # Every point with its areas. It has a column and a stamp for each layer, so that one can be placed again alone.
-_PLACED_POINTS = "_stages/placed_points.parquet"
+# Its name changes with its other columns, so that a table of an earlier layout is never taken for it.
+_PLACED_POINTS = "_stages/placed_points_v2.parquet"
+# The mark is true for a proxy point, and null for a postcode.
+_POINT_COLUMNS = ("postcode", *POSITION, "_is_proxy")
 
 
 def table_name(pair: Pair, kind: str) -> str:
@@ -50,7 +53,7 @@ class Build:
         self.geography, self.folder, self.spark = geography, folder, geography.inputs.spark
         self._digests = once(geography.layers.digests)
         self._outdated = once(self._find_outdated)
-        self.placed_points = once(self._place_points)
+        self._placed = once(self._place_points)
 
     def stages(self, layers: Sequence[str], *inputs: str) -> Stages:
         """The tables that depend on just some layers and input tables."""
@@ -64,6 +67,14 @@ class Build:
     def lookup_stages(self, layers: Sequence[str], *more_inputs: str) -> Stages:
         return self.stages([*layers, DATA_ZONES], POINTS, *more_inputs)
 
+    def placed_points(self) -> DataFrame:
+        """Every postcode and proxy point once with, for each layer, the array of codes that it is inside."""
+        return self._placed().drop("_is_proxy")
+
+    def placed_postcodes(self, layer: str) -> DataFrame:
+        """The ``placed_points`` that are no proxies, with just their postcode and one layer's array."""
+        return self._placed().where("_is_proxy IS NULL").select("postcode", layer)
+
     def wide_lookup(self, read_back: bool = True) -> DataFrame:
         """Each layer's lookup of all postcode and proxy points, merged into one.
 
@@ -88,10 +99,12 @@ class Build:
     def crosswalks(self) -> dict[Pair, DataFrame]:
         """Each pair's combined table, after its area and population tables."""
         geography, of_people = self.geography, self.lookup_stages(self.geography.names, POPULATION)
-        stacked = {
-            "area": once(lambda: scratch.checkpoint(self._outdated().by_area(), "area")),
-            "pop": once(lambda: scratch.checkpoint(geography.by_population(self.placed_points()), "pop")),
-        }
+
+        def by_people() -> DataFrame:
+            # These rows come sorted by pair, so keeping the pairs apart costs nothing.
+            return scratch.checkpoint_in_parts(geography.by_population(self.placed_points()), "pop", *LAYER_PAIR)
+
+        stacked = {"area": once(lambda: scratch.checkpoint(self._outdated().by_area(), "area")), "pop": once(by_people)}
 
         def build_pair(pair: Pair) -> DataFrame:
             def measured(kind: str) -> DataFrame:
@@ -114,22 +127,21 @@ class Build:
         return Geography(whole.inputs, pairs, self._unplaced_layers(), whole.layers)
 
     def _place_points(self) -> DataFrame:
-        """Every point with, for each layer, the array of codes that it is inside."""
+        """The ``placed_points`` with the mark of the proxies."""
         path, names, unplaced = f"{self.folder}/{_PLACED_POINTS}", self.geography.names, self._unplaced_layers()
         if not unplaced:
-            return tables.load(self.spark, path).select("postcode", *POSITION, *names)
+            return tables.load(self.spark, path).select(*_POINT_COLUMNS, *names)
         outdated, placed = self._outdated(), [name for name in names if name not in unplaced]
         postcodes, layers = outdated.inputs.points(), dict(zip(unplaced, unplaced))
         if placed:
-            points = tables.load(self.spark, path).select("postcode", *POSITION, *placed)
+            points = tables.load(self.spark, path).select(*_POINT_COLUMNS, *placed)
         else:
             # Copies are dropped as they are placed. The mark keeps a proxy point from being taken for one.
             proxies = outdated.proxy_points().selectExpr("*", "true AS _is_proxy")
             points = postcodes.unionByName(proxies, allowMissingColumns=True)
         points = containing_areas(points, outdated.ground, layers, like=postcodes, distinct=not placed)
-        points = points.drop("_is_proxy")
         with tables.new_version(self.spark, path) as version:
             scratch.compressed(points).parquet(version)
             for name in names:
                 self.lookup_stages([name]).stamp(version)
-        return tables.load(self.spark, path, points.schema).select("postcode", *POSITION, *names)
+        return tables.load(self.spark, path, points.schema).select(*_POINT_COLUMNS, *names)

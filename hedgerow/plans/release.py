@@ -194,7 +194,7 @@ def full_release_build(spark: SparkSession, data_dir: str, out_dir: str | None =
         return as_point_file_rows(lookups.proxy_points(trapezoids(layers.only(DATA_ZONES))))
 
     def published() -> DataFrame:
-        return lookups.published_lookup(inputs.points(), Ground.of(layers.only(NEW_SEATS)), NEW_SEATS)
+        return lookups.published_lookup(build.placed_postcodes(NEW_SEATS), None, NEW_SEATS)
 
     combined, *_ = side_by_side(
         spark,

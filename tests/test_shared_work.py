@@ -6,9 +6,10 @@ from datetime import datetime
 import pytest
 
 from hedgerow.operators import changes, locate
-from hedgerow.operators.lookups import merge_lookups
-from hedgerow.plans import lookups, release, updates
-from hedgerow.plans.build import table_name
+from hedgerow.operators.ground import Ground
+from hedgerow.operators.lookups import merge_lookups, published_lookup
+from hedgerow.plans import lookups, release, seats, updates
+from hedgerow.plans.build import Build, table_name
 from hedgerow.plans.geography import LOOKUP_LAYERS, PAIRS, Geography
 from hedgerow.session import local_rows
 from hedgerow.sources.inputs import Inputs
@@ -95,3 +96,20 @@ def test_a_correction_merges_its_lookups_in_one_scan_and_equals_a_rebuild(spark,
     lookups.multi_layer_lookup(spark, odd.copy_with(tmp_path / "corrected", boundaries=areas).folder, f"{out}/rebuilt")
     for name in (f"{layer}_lookup.parquet" for layer in ("wide", *LOOKUP_LAYERS)):
         assert_same_rows(written_rows(f"{out}/{name}"), written_rows(f"{out}/rebuilt/{name}"))
+
+
+def test_a_release_build_publishes_its_lookup_without_placing_the_postcodes_again(spark, odd, out, placings):
+    release.full_release_build(spark, odd.folder, out)
+    assert len(placings) == 1
+
+    inputs = Inputs(spark, odd.folder)
+    ground = Ground.of(release._as_layer(release._with_reason(seats.seat_table(inputs))))
+    expected = published_lookup(inputs.points(), ground, "PARL25")
+    assert_same_rows(written_rows(f"{out}/postcode_seats.parquet"), expected)
+
+
+def test_postcodes_stay_apart_from_proxies_when_a_further_layer_is_placed(spark, odd, out):
+    postcodes = Inputs(spark, odd.folder).points().distinct().select("postcode")
+    for layers in (["LAD23"], ["LAD23", "PARL25"], ["PARL25"]):
+        placed = Build(Geography.of_layers(spark, odd.folder, *layers), out).placed_postcodes(layers[-1])
+        assert_same_rows(placed.select("postcode"), postcodes)
